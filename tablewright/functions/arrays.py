@@ -1,0 +1,61 @@
+"""Functions on list and vector columns."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+
+
+def is_finite_vector(vector: ColumnOrName, length: int) -> Column:
+    """True if a list has exactly `length` numbers, none of them null, NaN or infinite."""
+    vector = as_column(vector).cast("array<double>")
+    # A failed search gives null if the list holds a null, and NaN is the largest of all values.
+    no_gaps = ~F.array_contains(vector, -math.inf)
+    return (F.size(vector) == length) & no_gaps & (F.array_max(vector) < math.inf)
+
+
+def has_direction(vector: ColumnOrName, length: int) -> Column:
+    """True for a finite vector that is not all zero, so that it has a cosine with others."""
+    is_zero = (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
+    return is_finite_vector(vector, length) & ~is_zero
+
+
+def array_sum(values: ColumnOrName, result_type: str = "double") -> Column:
+    """The sum of the non-null entries: 0 if there are none, null for a null list."""
+    return F.aggregate(
+        values, F.lit(0).cast(result_type), lambda total, value: F.coalesce(total + value, total)
+    )
+
+
+def array_mean(values: ColumnOrName) -> Column:
+    """The mean of the non-null entries; null if there are none."""
+    return F.try_divide(array_sum(values), F.array_size(F.array_compact(values)))
+
+
+def argmax(values: ColumnOrName) -> Column:
+    """The zero-based position of the largest entry, the first one on ties."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def softmax_divisor(logits: ColumnOrName, peak: ColumnOrName) -> Column:
+    """The sum of `exp(logit - peak)`. With the largest logit as `peak` it cannot overflow."""
+    peak = as_column(peak).cast("double")
+    return F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - peak))
+
+
+def fit_length(values: ColumnOrName, length: int, filler: int) -> Column:
+    """Cut a list to `length` entries, or pad it to that many."""
+    return F.slice(F.concat(values, F.array_repeat(F.lit(filler), length)), 1, length)
+
+
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many entries of a sorted list are at most `value`, found by binary search."""
+    top_bit = F.floor(F.log2(F.size(ascending) + 1)).cast("int")
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
+
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)

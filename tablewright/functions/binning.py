@@ -1,0 +1,40 @@
+"""Turning numbers into labelled bins, and labels into numbers."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+
+
+def tier(
+    value: ColumnOrName,
+    inner_edges: Sequence[Column | float | None],
+    labels: Sequence[Any],
+    edge_goes_up: bool = False,
+) -> Column:
+    """Label a value by the rising edges between tiers; the outer tiers are open-ended.
+
+    A value on an edge takes the lowest tier possible, or the highest with `edge_goes_up`.
+    """
+    if len(labels) != len(inner_edges) + 1:
+        raise ValueError(f"{len(inner_edges)} inner edges need {len(inner_edges) + 1} labels.")
+    value = as_column(value)
+    result = F.when(value.isNull(), None)
+    for edge, label in zip(inner_edges, labels):
+        result = result.when(value < edge if edge_goes_up else value <= edge, label)
+    return result.otherwise(labels[-1])
+
+
+def cut(value: ColumnOrName, edges: Sequence[float], labels: Sequence[Any]) -> Column:
+    """Label a value by bins that exclude their lower edge; null outside all bins."""
+    value = as_column(value)
+    return F.when((value > edges[0]) & (value <= edges[-1]), tier(value, edges[1:-1], labels))
+
+
+def map_values(value: ColumnOrName, mapping: Mapping[Any, Any]) -> Column:
+    """Look a value up in a small dictionary; null if it is not listed."""
+    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    return F.try_element_at(table, as_column(value))

@@ -1,0 +1,101 @@
+"""Parsing dates and times, and calendar arithmetic. Nothing depends on the session time zone."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+
+
+class DateStyle(NamedTuple):
+    """A way to write a date: its Spark pattern, and a regular expression that recognises it."""
+
+    pattern: str
+    shape: str
+
+
+ISO_DATE = DateStyle("yyyy-MM-dd", r"\d{4}-\d\d-\d\d")
+ISO_DATE_TIME = DateStyle("yyyy-MM-dd HH:mm:ss", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
+COMMON_DATE_STYLES = (
+    ISO_DATE,
+    DateStyle("yyyy/MM/dd", r"\d{4}/\d\d/\d\d"),
+    DateStyle("dd MMM yyyy", r"\d\d [A-Za-z]{3} \d{4}"),
+    DateStyle("dd/MM/yyyy", r"\d\d/\d\d/\d{4}"),
+    ISO_DATE_TIME,
+)
+
+_FRIDAY = 4
+
+
+def _written_as(text: Column, style: DateStyle) -> Column:
+    return F.when(text.rlike(rf"\A{style.shape}\z"), text)
+
+
+def parse_date(text: ColumnOrName, styles: Sequence[DateStyle] = COMMON_DATE_STYLES) -> Column:
+    """A real date written in one of the styles, else null.
+
+    Only the style that the text looks like is tried, because a failed parse costs an exception.
+    """
+    text = as_column(text)
+    return F.coalesce(*[F.try_to_date(_written_as(text, style), style.pattern) for style in styles])
+
+
+def parse_timestamp(text: ColumnOrName) -> Column:
+    """A real wall-clock time written as `yyyy-MM-dd HH:mm:ss`, else null."""
+    return _written_as(as_column(text), ISO_DATE_TIME).try_cast("timestamp_ntz")
+
+
+def is_weekend(day: ColumnOrName) -> Column:
+    """True on Saturday and Sunday."""
+    return F.weekday(day) > _FRIDAY
+
+
+def business_day(day: ColumnOrName) -> Column:
+    """The day itself, or the Friday before a Saturday or Sunday."""
+    return F.date_sub(day, F.greatest(F.weekday(day) - _FRIDAY, F.lit(0)))
+
+
+def week_start(day: ColumnOrName) -> Column:
+    """The Monday on or before a day."""
+    return F.trunc(day, "week")
+
+
+def week_end(day: ColumnOrName) -> Column:
+    """The Sunday on or after a day."""
+    return F.date_add(week_start(day), 6)
+
+
+def month_start(day: ColumnOrName) -> Column:
+    """The first day of a day's month."""
+    return F.trunc(day, "month")
+
+
+def quarter_end(day: ColumnOrName) -> Column:
+    """The last day of a day's quarter."""
+    return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
+
+
+def calendar_fields(moment: ColumnOrName) -> dict[str, Column]:
+    """The usual calendar columns of a wall-clock time, by name."""
+    day = as_column(moment).cast("date")
+    return {
+        "cal_year": F.year(day),
+        "cal_quarter": F.quarter(day),
+        "cal_month": F.month(day),
+        "cal_day": F.dayofmonth(day),
+        "cal_hour": F.hour(moment),
+        "day_of_year": F.dayofyear(day),
+        "iso_week": F.weekofyear(day),
+        "iso_weekday": F.weekday(day) + 1,
+        "day_name": F.date_format(day, "EEEE"),
+        "is_weekend": is_weekend(day),
+        "month_start": month_start(day),
+        "week_start": week_start(day),
+    }
+
+
+def local_time(utc_time: ColumnOrName, zone: str) -> Column:
+    """The wall-clock time in `zone` at a UTC time, with daylight saving."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)

@@ -1,0 +1,31 @@
+"""Typed reads of variant columns. A value of another JSON type gives null; nothing is coerced."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions.text import parse_number
+
+
+def _typed(value: Column, json_type: str, spark_type: str) -> Column:
+    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(spark_type))
+
+
+def json_string(value: Column) -> Column:
+    """The text of a JSON string."""
+    return _typed(value, "STRING", "string")
+
+
+def json_boolean(value: Column) -> Column:
+    """JSON true or false."""
+    return _typed(value, "BOOLEAN", "boolean")
+
+
+def json_integer(value: Column) -> Column:
+    """A JSON number without point or exponent that fits into 32 bits."""
+    return _typed(value, "BIGINT", "int")
+
+
+def json_number(value: Column, allow_quoted: bool = False) -> Column:
+    """A JSON number; with `allow_quoted` also a string that holds one."""
+    number = parse_number(value.try_cast("string"))
+    return number if allow_quoted else F.when(F.schema_of_variant(value) != "STRING", number)

@@ -1,0 +1,59 @@
+"""Arithmetic that copes with nulls, NaN, infinities and zero divisors."""
+
+import math
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """False for NaN and the infinities, null for null. Spark sorts NaN above infinity."""
+    value = as_column(value)
+    return (value > -math.inf) & (value < math.inf)
+
+
+def finite(value: ColumnOrName) -> Column:
+    """The value, with NaN and the infinities turned into null."""
+    value = as_column(value)
+    return F.when(is_finite(value), value)
+
+
+def nan_to_null(value: ColumnOrName) -> Column:
+    """The value, with NaN turned into null."""
+    return F.when(~F.isnan(value), as_column(value))
+
+
+def clip(
+    value: ColumnOrName, lower: Column | float | None = None, upper: Column | float | None = None
+) -> Column:
+    """Limit a value to bounds. Unlike with `greatest` and `least`, null stays null."""
+    value = as_column(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
+
+
+def flag(condition: Column) -> Column:
+    """1 where the condition holds, else 0, also where it is null."""
+    return F.when(condition, 1).otherwise(0)
+
+
+def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """A quotient that is 0 for a zero divisor, as is usual for precision and recall."""
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """`part` as a percentage of `whole`; null for a zero divisor."""
+    return F.try_divide(as_column(part) * 100.0, whole)
+
+
+def relative_change(value: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """`value / earlier - 1`; null if `earlier` is null or 0."""
+    return F.try_divide(value, earlier) - 1
+
+
+def share_of(size: ColumnOrName, share: float) -> Column:
+    """`floor(share * size)` in decimal arithmetic, so that 0.29 of 100 is 29 and not 28."""
+    return F.floor(as_column(size) * Decimal(str(share))).cast("bigint")

@@ -1,0 +1,73 @@
+"""Unicode-aware text functions, and strict conversion of text to numbers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+
+_SPACE = r"\p{IsWhite_Space}"
+_INTEGER = r"\A\s*([+-]?[0-9]+)\s*\z"
+_DECIMAL = r"\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+
+
+def strip(text: ColumnOrName) -> Column:
+    """Remove Unicode white space from both ends; Spark's `trim` knows only the plain space."""
+    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}+\z", "")
+
+
+def title_case(text: ColumnOrName) -> Column:
+    """Lower-case the text and capitalise each letter that does not follow a letter."""
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\P{L}+"), 0)
+    titled = F.transform(
+        runs, lambda run: F.when(run.rlike(r"\A\p{L}"), F.initcap(run)).otherwise(run)
+    )
+    return F.array_join(titled, "")
+
+
+def extract(text: ColumnOrName, pattern: str) -> Column:
+    """Group 1 of the first match of a pattern; null, not empty text, if there is none."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def contains_ignoring_case(text: ColumnOrName, needle: str) -> Column:
+    """Tell whether the text holds `needle` in any case."""
+    return F.lower(text).contains(needle.lower())
+
+
+def words(text: ColumnOrName) -> Column:
+    """The runs of characters between Unicode white space; punctuation stays attached."""
+    return F.regexp_extract_all(text, F.lit(rf"[^{_SPACE}]+"), 0)
+
+
+def alphanumeric_tokens(text: ColumnOrName) -> Column:
+    """The runs of a-z and 0-9 in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
+
+
+def characters(text: ColumnOrName) -> Column:
+    """The code points of a text, each as a string."""
+    return F.array_remove(F.split(text, ""), "")
+
+
+def or_empty(text: ColumnOrName) -> Column:
+    """The text, or empty text for null."""
+    return F.coalesce(as_column(text), F.lit(""))
+
+
+def parse_integer(text: ColumnOrName) -> Column:
+    """A 32-bit integer written in digits; null for anything else."""
+    return extract(text, _INTEGER).try_cast("int")
+
+
+def parse_number(text: ColumnOrName) -> Column:
+    """A number in decimal notation; null for anything else, including `NaN` and `12d`."""
+    return extract(text, _DECIMAL).try_cast("double")
+
+
+def markdown_row(*cells: ColumnOrName) -> Column:
+    """One line of a Markdown table; nulls are blank and cell text cannot break the table."""
+    texts = F.array(*[as_column(cell).cast("string") for cell in cells])
+    safe = F.transform(
+        texts, lambda text: F.regexp_replace(F.translate(text, "\r\n", "  "), r"[|\\]", r"\\$0")
+    )
+    return F.format_string("| %s |", F.array_join(safe, " | ", ""))

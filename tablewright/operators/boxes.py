@@ -1,0 +1,91 @@
+"""Overlap and non-maximum suppression of detection boxes.
+
+An image's boxes arrive as one list of (x1, y1, x2, y2, score, category), so both operators work
+within the row and shuffle nothing.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import count_at_most
+from tablewright.functions.numeric import is_finite
+
+_CORNERS = ("x1", "y1", "x2", "y2")
+
+
+def _valid_boxes(boxes: str) -> Column:
+    """The finite boxes with a positive area, each with its `index` in the list, led by `x1`."""
+
+    def indexed(box: Column, index: Column) -> Column:
+        corners = [box[name].cast("double").alias(name) for name in _CORNERS]
+        details = [box[name].alias(name) for name in ("score", "category")]
+        return F.struct(*corners, index.alias("index"), *details)
+
+    def is_valid(box: Column) -> Column:
+        has_extent = (box.x2 > box.x1) & (box.y2 > box.y1)
+        return has_extent & is_finite(_area(box)) & is_finite(box.score)
+
+    return F.filter(F.transform(boxes, indexed), is_valid)
+
+
+def _area(box: Column) -> Column:
+    return (box.x2 - box.x1) * (box.y2 - box.y1)
+
+
+def _intersect(a: Column, b: Column) -> Column:
+    return (a.y1 < b.y2) & (b.y1 < a.y2) & (a.x1 < b.x2) & (b.x1 < a.x2)
+
+
+def _overlap_area(a: Column, b: Column) -> Column:
+    width = F.least(a.x2, b.x2) - F.greatest(a.x1, b.x1)
+    return width * (F.least(a.y2, b.y2) - F.greatest(a.y1, b.y1))
+
+
+def _iou(a: Column, b: Column) -> Column:
+    overlap = _overlap_area(a, b)
+    return overlap / (_area(a) + _area(b) - overlap)
+
+
+def overlapping_boxes(images: DataFrame, image_id: str, boxes: str) -> DataFrame:
+    """One row per two boxes of an image that share an area, with that area and their `iou`.
+
+    A sweep from left to right compares a box only with those that start before it ends.
+    """
+    box, other = F.col("box"), F.col("other")
+    started = count_at_most(F.col("left_edges"), box.x2)
+    within_reach = F.slice("swept", F.col("turn") + 2, started - F.col("turn") - 1)
+    return (
+        images.select(image_id, F.sort_array(_valid_boxes(boxes)).alias("swept"))
+        .withColumn("left_edges", F.col("swept.x1"))
+        .select("*", F.posexplode_outer("swept").alias("turn", "box"))
+        .select(image_id, "box", F.explode(within_reach).alias("other"))
+        .where(_intersect(box, other))
+        .select(
+            image_id,
+            F.least("box.index", "other.index").alias("box_a"),
+            F.greatest("box.index", "other.index").alias("box_b"),
+            _overlap_area(box, other).alias("overlap_area"),
+            _iou(box, other).alias("iou"),
+        )
+    )
+
+
+def suppress_boxes(images: DataFrame, image_id: str, boxes: str, max_iou: float) -> DataFrame:
+    """Keep boxes in order of score, except those that overlap a kept one by more than `max_iou`."""
+
+    def by_score(a: Column, b: Column) -> Column:
+        on_tie = F.when(a.score == b.score, a["index"] - b["index"])
+        return on_tie.when(a.score > b.score, -1).otherwise(1)
+
+    def consider(kept: Column, box: Column) -> Column:
+        is_covered = F.exists(kept, lambda k: _intersect(k, box) & (_iou(k, box) > max_iou))
+        return F.when(is_covered, kept).otherwise(F.array_append(kept, box))
+
+    survivors = F.aggregate("ranked", F.slice("ranked", 1, 0), consider)
+    return (
+        images.select(image_id, F.array_sort(_valid_boxes(boxes), by_score).alias("ranked"))
+        .select(image_id, F.posexplode(survivors).alias("turn", "box"))
+        .selectExpr(
+            image_id, "box.index AS box_index", "turn + 1 AS place", "box.score", "box.category"
+        )
+    )

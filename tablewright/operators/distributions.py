@@ -1,0 +1,127 @@
+"""The tables behind distribution plots. Rows without a group or a finite value are left out."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import finite
+from tablewright.functions.statistics import tukey_fences
+from tablewright.operators.joins import lookup
+from tablewright.operators.quantiles import QUARTILES, group_quantiles
+from tablewright.operators.reshape import complete_slots
+from tablewright.sources.staging import stage
+
+_CELLS_PER_BANDWIDTH = 64
+_KERNEL_REACH = 10
+
+
+def _observations(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return frame.select(*keys, finite(value).cast("double").alias("value")).dropna()
+
+
+def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+    """Count each group's values in equal bins that all groups share; the last one is closed."""
+    rows = _observations(frame, keys, value)
+    low, high = rows.selectExpr("coalesce(min(value), 0)", "coalesce(max(value), 0)").first()
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    index = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
+    counts = rows.groupBy(*keys, index.cast("int").alias("bin")).agg(F.count("*").alias("n"))
+    return complete_slots(counts, keys, "bin", bins, {"n": 0}).select(
+        *keys,
+        "bin",
+        (low + F.col("bin") * (high - low) / bins).alias("bin_start"),
+        (low + (F.col("bin") + 1) * (high - low) / bins).alias("bin_end"),
+        "n",
+    )
+
+
+def box_plot(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact quartiles, its whiskers and the number of values beyond them."""
+    rows = _observations(frame, keys, value)
+    quartiles = stage(group_quantiles(rows, keys, "value", QUARTILES))
+    lower, upper = tukey_fences("q1", "q3")
+    observed = F.col("value")
+    inside = F.when(observed.between(lower, upper), observed)
+    return (
+        lookup(rows, quartiles, keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            *[F.first(name).alias(name) for name in QUARTILES],
+            F.min(F.least(inside, "q1")).alias("whisker_low"),
+            F.max(F.greatest(inside, "q3")).alias("whisker_high"),
+            F.count_if(observed < lower).alias("outliers_low"),
+            F.count_if(observed > upper).alias("outliers_high"),
+        )
+    )
+
+
+def kernel_density(frame: DataFrame, keys: Sequence[str], value: str, points: int) -> DataFrame:
+    """A Gaussian density per group with Scott's bandwidth, on a grid three bandwidths wider.
+
+    Values are first pooled into cells of 1/64 bandwidth, and a cell adds only to the grid points
+    within ten bandwidths. That is within 0.3% of summing every value at every point, at the cost
+    of one aggregation. Groups without spread have no density and give no rows.
+    """
+    rows = _observations(frame, keys, value)
+    grids = stage(
+        rows.groupBy(*keys)
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count("*").alias("size"),
+            F.expr("stddev_samp(value) * pow(count(*), -0.2D) AS bandwidth"),
+        )
+        .where("low < high")
+        .selectExpr(
+            *keys,
+            "size",
+            "bandwidth",
+            "low - 3 * bandwidth AS origin",
+            f"(high - low + 6 * bandwidth) / {points - 1} AS step",
+        )
+    )
+    cell = F.expr(f"floor((value - origin) / bandwidth * {_CELLS_PER_BANDWIDTH})")
+    cells = (
+        lookup(rows, grids, keys, "inner")
+        .groupBy(*keys, "bandwidth", "step", cell)
+        .agg(F.count("*").alias("n"), F.expr("avg(value - origin) AS centre"))
+    )
+    within_reach = f"""sequence(
+        greatest(floor((centre - {_KERNEL_REACH} * bandwidth) / step), 0),
+        least(ceil((centre + {_KERNEL_REACH} * bandwidth) / step), {points - 1}))"""
+    masses = (
+        cells.withColumn("grid_index", F.explode(F.expr(within_reach).cast("array<int>")))
+        .groupBy(*keys, "grid_index")
+        .agg(F.expr("sum(n * exp(-pow((grid_index * step - centre) / bandwidth, 2) / 2)) AS mass"))
+    )
+    return (
+        grids.withColumn("grid_index", F.expr(f"explode(sequence(0, {points - 1}))"))
+        .join(masses, [*keys, "grid_index"], "left")
+        .selectExpr(
+            *keys,
+            "grid_index",
+            "origin + grid_index * step AS x",
+            "bandwidth",
+            f"coalesce(mass, 0) / (size * bandwidth * {math.sqrt(2 * math.pi)}D) AS density",
+        )
+    )
+
+
+def approximate_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
+    """Each group's size `n` and its `value` at each `percent`, from one pass with a small sketch.
+
+    The answer is a value of the group whose rank is off by at most 0.01% of the group's size.
+    """
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], 10_000)
+    return (
+        frame.dropna(subset=[*keys, value])
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n"), F.lit(list(percents)).alias("percent"), sketch.alias("value"))
+        .select(*keys, "n", F.inline(F.arrays_zip("percent", "value")))
+    )

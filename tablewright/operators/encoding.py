@@ -1,0 +1,64 @@
+"""Encoding categories and scaling numbers. The number of categories may grow with the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import finite, flag
+from tablewright.functions.statistics import sample_std
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import over_order, position
+from tablewright.sources.staging import stage
+
+
+def category_codes(frame: DataFrame, column: str, row_id: str, target: str) -> DataFrame:
+    """One row per non-null category: its `label` in order of first appearance, and `target_mean`."""
+    categories = (
+        frame.where(F.isnotnull(column))
+        .groupBy(column)
+        .agg(F.min(row_id).alias("first_seen"), F.avg(target).alias("target_mean"))
+    )
+    numbered = over_order(stage(categories), [], ["first_seen"], label=position())
+    return numbered.selectExpr(column, "int(label) AS label", "target_mean")
+
+
+def out_of_fold_target_mean(
+    frame: DataFrame, column: str, target: str, fold: str, output: str
+) -> DataFrame:
+    """Add each category's mean target over the other folds, so no row sees its own label."""
+    by_fold = (
+        frame.where(F.isnotnull(column))
+        .groupBy(column, fold)
+        .agg(F.expr(f"coalesce(sum({target}), 0) AS total"), F.count(target).alias("n"))
+    )
+    all_folds = Window.partitionBy(column)
+    total, n = (F.sum(name).over(all_folds) - F.col(name) for name in ("total", "n"))
+    means = by_fold.select(column, fold, F.try_divide(total, n).alias(output))
+    return lookup(frame, stage(means), [column, fold])
+
+
+def one_hot(frame: DataFrame, column: str, output: str) -> DataFrame:
+    """Add a list with one 0/1 entry per non-null category, in ascending order of the categories."""
+    categories = stage(frame.select(column).dropna().distinct())
+    numbered = over_order(categories, [], [column], _index=position())
+    zeros = F.array_repeat(F.lit(0), categories.count())
+    entries = F.transform(zeros, lambda _, index: flag(index == F.col("_index")))
+    return lookup(frame, numbered, [column]).withColumn(output, entries).drop("_index")
+
+
+def scale_columns(
+    frame: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None
+) -> DataFrame:
+    """Add `<column>_minmax` and `<column>_zscore`; both are null for a column without spread.
+
+    Pass the training rows as `fit_on` to keep the other rows out of the statistics.
+    """
+    values = {name: finite(name).cast("double") for name in columns}
+    summaries = [F.array(F.min(v), F.max(v), F.avg(v), sample_std(v)) for v in values.values()]
+    measured = (frame if fit_on is None else fit_on).agg(*summaries).first()
+    scaled = {}
+    for (name, value), (low, high, mean, std) in zip(values.items(), measured):
+        scaled[f"{name}_minmax"] = F.try_divide(value - low, F.lit(high) - low)
+        scaled[f"{name}_zscore"] = F.try_divide(value - mean, F.lit(std))
+    return frame.withColumns(scaled)

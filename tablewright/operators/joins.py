@@ -1,0 +1,147 @@
+"""Joins that hold up under hot keys, and the joins that Spark lacks."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.ordered import last_known, over_order, position
+from tablewright.sources.catalog import small_table
+from tablewright.sources.staging import is_small, stage, task_rows
+
+RELATIONS = ("1:1", "1:m", "m:1", "m:m")
+
+_SAMPLES_PER_TASK = 64
+
+
+class JoinCardinalityError(ValueError):
+    """A side that was declared to have unique keys repeats one."""
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
+
+    A table that passes the size check is broadcast. Otherwise the hot keys of `rows` are found
+    in a sample and spread over several tasks, each of which gets a copy of the key's table rows.
+    `how` is inner, left, left_semi or left_anti.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = [] if is_small(rows) else _hot_keys(rows, keys)
+    if not hot:
+        return rows.join(table, list(keys), how)
+
+    # There are at most four hot keys per shuffle partition.
+    ways = F.broadcast(small_table(rows.sparkSession, hot, "_key bigint, _ways int"))
+
+    def with_ways(side: DataFrame) -> DataFrame:
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        hashed = side.withColumn("_key", F.xxhash64(*typed_keys))
+        return hashed.join(ways, "_key", "left").fillna({"_ways": 1}).drop("_key")
+
+    # Salting by the source partition also spreads rows that are exact copies of each other.
+    salted = with_ways(rows).withColumn("_salt", F.expr("spark_partition_id() % _ways"))
+    copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
+    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hashes of the keys that overfill a task, each with the number of tasks it needs."""
+    total = rows.count()
+    per_task = task_rows(rows.sparkSession, total)
+    fraction = min(1.0, _SAMPLES_PER_TASK / per_task)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, 0).groupBy("key").count()
+    hot = counts.where(F.col("count") > per_task * fraction).collect()
+    return [(key, math.ceil(count / (per_task * fraction))) for key, count in hot]
+
+
+def join_summaries(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join two tables with one row per group, where a null key names a group too."""
+    group = F.struct(*keys)
+    keyed = right.withColumn("_group", group).drop(*keys)
+    return left.withColumn("_group", group).join(keyed, "_group", "left").drop("_group")
+
+
+def outer_join_with_presence(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join with `presence`: both, left_only or right_only.
+
+    Spark can neither broadcast a full outer join nor split its hot keys. This one is a `lookup`,
+    plus the rows of `table` that none of the distinct keys of `rows` refers to.
+    """
+    matched = lookup(rows, table.withColumn("presence", F.lit("both")), keys)
+    unused = table.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+    return matched.fillna({"presence": "left_only"}).unionByName(
+        unused.withColumn("presence", F.lit("right_only")), allowMissingColumns=True
+    )
+
+
+def join_cardinality(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that describes a join without running it, from the key counts of both sides."""
+    sides = left.selectExpr(*keys, "1 AS on_left", "0 AS on_right").union(
+        right.selectExpr(*keys, "0 AS on_left", "1 AS on_right")
+    )
+    can_match = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    per_key = (
+        sides.groupBy(*keys)
+        .agg(F.sum("on_left").alias("on_left"), F.sum("on_right").alias("on_right"))
+        .withColumn("can_match", F.expr(can_match))
+        .withColumn("pairs", F.expr("if(can_match, on_left * on_right, 0)"))
+    )
+    return per_key.selectExpr(
+        "coalesce(sum(on_left), 0) AS left_rows",
+        "coalesce(sum(on_right), 0) AS right_rows",
+        "count_if(pairs > 0) AS shared_keys",
+        "coalesce(sum(pairs), 0) AS inner_rows",
+        "coalesce(sum(if(pairs > 0, pairs, on_left + on_right)), 0) AS full_rows",
+        "coalesce(max(pairs), 0) AS max_key_rows",
+        """concat(if(bool_or(can_match AND on_left > 1), 'm', '1'), ':',
+                  if(bool_or(can_match AND on_right > 1), 'm', '1')) AS relation""",
+    )
+
+
+def require_relation(declared: str, found: str, join_name: str) -> None:
+    """Refuse a join in which a side that was declared `1` was found to be `m`."""
+    if declared not in RELATIONS:
+        raise ValueError(f"A relation is one of {', '.join(RELATIONS)}, not {declared!r}.")
+    for side, promised, actual in zip(("left", "right"), declared.split(":"), found.split(":")):
+        if (promised, actual) == ("1", "m"):
+            raise JoinCardinalityError(
+                f"The join {join_name} was declared {declared} but is {found}: "
+                f"the {side} side repeats a key."
+            )
+
+
+def validated_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], relation: str, how: str = "inner"
+) -> DataFrame:
+    """Join two tables after checking that their keys are as unique as `relation` declares."""
+    found = join_cardinality(left, right, keys).first().relation
+    require_relation(relation, found, f"on {', '.join(keys)}")
+    return left.join(right, list(keys), how)
+
+
+def asof_join(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], on: str, row_id: str
+) -> DataFrame:
+    """Give each row the other columns of its key's latest `history` entry at or before `on`.
+
+    `history` has one row per key and `on`, and `row_id` is unique in `rows`. Both tables are
+    merged into one timeline per key and the entries are carried forward along it, so no pairs
+    are formed. Rows with a null key or time stay, unmatched.
+    """
+    values = [column for column in history.columns if column not in (*keys, on)]
+    entries = history.dropna(subset=[*keys, on]).select(*keys, on, F.struct(*values).alias("_entry"))
+    # Entries have no row id, and null sorts first: they precede the rows of the same instant.
+    timeline = stage(rows.unionByName(entries, allowMissingColumns=True))
+    carried = over_order(timeline, keys, [on, row_id], _match=last_known("_entry"))
+    return carried.where("_entry IS NULL").select(*rows.columns, "_match.*")
+
+
+def zip_by_position(
+    left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str]
+) -> DataFrame:
+    """Set two tables side by side by `row_index`; the shorter one is padded with nulls."""
+    return over_order(left, [], left_order, row_index=position()).join(
+        over_order(right, [], right_order, row_index=position()), "row_index", "full"
+    )

@@ -1,0 +1,130 @@
+"""Linear algebra on tall tables: one pass reduces the rows to a matrix of columns by columns."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.joins import lookup
+from tablewright.sources.catalog import small_table
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The number of rows, the column means and the population covariance matrix."""
+
+    rows: int
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @property
+    def std(self) -> np.ndarray:
+        """The population standard deviation of each column."""
+        return np.sqrt(np.diag(self.covariance))
+
+    def correlation(self) -> np.ndarray:
+        """Pearson's correlations; NaN where a column has no spread."""
+        spread = np.where(self.std > 0, self.std, np.nan)
+        return np.clip(self.covariance / np.outer(spread, spread), -1, 1)
+
+
+def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    """The `Moments` of numeric columns without gaps. A constant column has exactly no spread."""
+    upper = np.triu_indices(len(columns))
+    rows, means, varies, products = frame.selectExpr(
+        "count(*)",
+        "array({})".format(", ".join(f"avg({name})" for name in columns)),
+        "array({})".format(", ".join(f"min({name}) < max({name})" for name in columns)),
+        "array({})".format(
+            ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper))
+        ),
+    ).first()
+    covariance = np.zeros((len(columns), len(columns)))
+    covariance[upper] = covariance.T[upper] = np.array(products, dtype=float)
+    varies = np.array(varies, dtype=bool)
+    return Moments(rows, np.array(means, float), np.where(np.outer(varies, varies), covariance, 0))
+
+
+@dataclass(frozen=True)
+class Gram:
+    """Of a matrix X: its number of rows, its column sums and the product of its transpose and X."""
+
+    rows: int
+    sums: np.ndarray
+    products: np.ndarray
+
+
+def gram_matrix(frame: DataFrame, vector: str, width: int) -> Gram:
+    """The `Gram` of a column of finite vectors of `width` values."""
+
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 1, width + 1))
+        for batch in batches:
+            values = batch[0].flatten().to_numpy().reshape(-1, width)
+            # With a column of ones, the same product also holds the sums and the row count.
+            block = np.column_stack([values, np.ones(len(values))])
+            total += block.T @ block
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = frame.select(vector).mapInArrow(partial_products, "cell bigint, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+    matrix = cells["total"].to_numpy().reshape(width + 1, width + 1)
+    matrix = (matrix + matrix.T) / 2
+    return Gram(int(matrix[-1, -1]), matrix[-1, :-1], matrix[:-1, :-1])
+
+
+def dimension_pairs(frame: DataFrame, vector: str, width: int) -> DataFrame:
+    """For every two dimensions: their dot product, covariance and Euclidean distance."""
+    schema = "dim_i int, dim_j int, dot double, mean_i double, covariance double, distance double"
+    gram = gram_matrix(frame, vector, width)
+    if not gram.rows:
+        return small_table(frame.sparkSession, [], schema)
+    i, j = np.indices((width, width)).reshape(2, -1)
+    dot, mean = gram.products[i, j], gram.sums / gram.rows
+    covariance = dot / gram.rows - mean[i] * mean[j]
+    distance = np.sqrt(np.maximum(gram.products[i, i] + gram.products[j, j] - 2 * dot, 0))
+    return small_table(frame.sparkSession, zip(i, j, dot, mean[i], covariance, distance), schema)
+
+
+def singular_components(frame: DataFrame, vector: str, width: int) -> DataFrame:
+    """The uncentred singular value decomposition, one row per component, largest first.
+
+    `residual` is the Frobenius error of the reconstruction from the components up to that one.
+    """
+    gram = gram_matrix(frame, vector, width)
+    rank = min(width, gram.rows)
+    eigenvalues, eigenvectors = np.linalg.eigh(gram.products)
+    energies = np.maximum(eigenvalues[::-1][:rank], 0)
+    total = energies.sum()
+    rows = [
+        (
+            number,
+            np.sqrt(energy),
+            energy / total if total else None,
+            np.sqrt(energies[number:].sum()),
+            eigenvectors[:, -number].tolist(),
+        )
+        for number, energy in enumerate(energies, 1)
+    ]
+    schema = """component int, singular_value double, energy_share double, residual double,
+        direction array<double>"""
+    return small_table(frame.sparkSession, rows, schema)
+
+
+def transpose(matrix: DataFrame) -> DataFrame:
+    """Transpose a matrix in long form, with the columns `i`, `j` and `value`."""
+    return matrix.selectExpr("j AS i", "i AS j", "value")
+
+
+def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Multiply a sparse matrix in long form by one with few entries in each row."""
+    terms = lookup(
+        left.selectExpr("i", "j AS k", "value"),
+        right.selectExpr("i AS k", "j", "value AS factor"),
+        ["k"],
+        "inner",
+    )
+    return terms.groupBy("i", "j").agg(F.expr("sum(value * factor) AS value"))

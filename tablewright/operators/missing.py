@@ -1,0 +1,126 @@
+"""Finding and filling missing values."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import finite, percent
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import last_known, next_known, over_order, position
+from tablewright.operators.quantiles import column_medians, column_modes, group_quantiles
+from tablewright.operators.selection import float_columns
+from tablewright.sources.staging import stage
+
+
+def null_non_finite(frame: DataFrame) -> DataFrame:
+    """Turn NaN and the infinities into null in every floating-point column."""
+    return frame.withColumns({name: finite(name) for name in float_columns(frame)})
+
+
+def missing_conditions(frame: DataFrame) -> dict[str, str]:
+    """For each column, the SQL condition that its value is null or NaN."""
+    floats = float_columns(frame)
+    return {
+        name: f"(`{name}` IS NULL OR isnan(`{name}`))" if name in floats else f"(`{name}` IS NULL)"
+        for name in frame.columns
+    }
+
+
+def missing_audit(frame: DataFrame, essential: Sequence[str]) -> DataFrame:
+    """Count nulls and NaNs per column, and the rows that each drop rule would remove, in one pass.
+
+    The rules drop a row that misses any column, all columns, or one of the `essential` ones.
+    `keep_column` is false for a column of which more than half is missing.
+    """
+    missing = missing_conditions(frame)
+    drop_rules = {
+        "(any)": " OR ".join(missing.values()),
+        "(all)": " AND ".join(missing.values()),
+        f"({' or '.join(essential)})": " OR ".join(missing[name] for name in essential),
+    }
+    subjects = [
+        F.struct(
+            F.lit(subject).alias("subject"),
+            F.expr(f"{f'count_if(`{subject}` IS NULL)' if subject in missing else 'NULL'} AS nulls"),
+            F.expr(f"count_if({condition}) AS missing"),
+        )
+        for subject, condition in (missing | drop_rules).items()
+    ]
+    counted = frame.agg(F.count("*").alias("total"), F.array(*subjects).alias("subjects"))
+    return counted.select("total", F.inline("subjects")).select(
+        "subject",
+        F.expr("nulls AS null_count"),
+        F.expr("missing - nulls AS nan_count"),
+        "missing",
+        percent("missing", "total").alias("missing_pct"),
+        F.expr("if(nulls IS NULL, NULL, total - missing >= total DIV 2) AS keep_column"),
+    )
+
+
+def drop_sparse_columns(frame: DataFrame, min_filled_share: float = 0.5) -> DataFrame:
+    """Drop the columns in which less than the given share of the rows has a value."""
+    filled = [f"count_if(NOT {condition})" for condition in missing_conditions(frame).values()]
+    total, *counts = frame.selectExpr("count(*)", *filled).first()
+    needed = int(min_filled_share * total)
+    return frame.drop(*[name for name, count in zip(frame.columns, counts) if count < needed])
+
+
+def fill_constants(frame: DataFrame, values: Mapping[str, Any]) -> DataFrame:
+    """Replace null and non-finite values per column.
+
+    Unlike with `fillna`, a fractional value widens an integer column instead of being truncated,
+    and None leaves the gaps open.
+    """
+    floats = float_columns(frame)
+    return frame.withColumns(
+        {
+            name: F.coalesce(finite(name) if name in floats else name, F.lit(value))
+            for name, value in values.items()
+        }
+    )
+
+
+def fill_with_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill each column with the exact median of its finite values."""
+    return fill_constants(frame, column_medians(frame, columns))
+
+
+def fill_with_modes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill each column with its most frequent value."""
+    return fill_constants(frame, column_modes(frame, columns))
+
+
+def fill_with_group_median(frame: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Fill a column with the exact median of its group; a group without values stays open."""
+    medians = stage(group_quantiles(frame, keys, finite(column), {"_median": 0.5}))
+    filled = F.coalesce(finite(column), "_median")
+    return lookup(frame, medians, keys).withColumn(column, filled).select(*frame.columns)
+
+
+def fill_gaps(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, limit: int = 1
+) -> DataFrame:
+    """Add five versions of a series with its null and non-finite values filled.
+
+    `forward` and `backward` repeat the closest known value, `forward_limited` for at most `limit`
+    rows. `linear` and `nearest` interpolate by row distance, ties going to the earlier value.
+    Before the first known value both are null; after the last, `linear` repeats it.
+    """
+    numbered = stage(over_order(frame, keys, order, _row=position()))
+    known = F.when(finite(value).isNotNull(), F.struct("_row", F.col(value).alias("value")))
+    flanked = over_order(numbered, keys, order, _before=last_known(known), _after=next_known(known))
+
+    before, after = F.col("_before.value"), F.col("_after.value")
+    since, until = F.expr("_row - _before._row"), F.expr("_after._row - _row")
+    on_line = before + (after - before) * F.try_divide(since, since + until)
+    return flanked.withColumns(
+        {
+            "forward": before,
+            "backward": after,
+            "forward_limited": F.when(since <= limit, before),
+            "linear": F.coalesce(on_line, before),
+            "nearest": F.when(since <= until, before).when(since > until, after),
+        }
+    ).drop("_row", "_before", "_after")

@@ -1,0 +1,212 @@
+"""Exact and approximate nearest neighbours by cosine similarity.
+
+Queries and candidates are tables with an `id` and a non-zero `vector`. No pair ever becomes a
+row: similarities exist only inside one matrix product per tile, which emits `k` rows per query.
+"""
+
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.joins import lookup
+from tablewright.operators.ranking import top_k_per_group
+from tablewright.operators.sampling import SEED
+from tablewright.operators.vectors import to_lists, to_unit_rows
+from tablewright.sources.staging import materialize, stage
+
+log = logging.getLogger(__name__)
+
+TILE_ROWS = 8192
+
+# Similarities are compared at this many decimals, so that rounding noise cannot decide a tie.
+_DECIMALS = 9
+_QUERIES_PER_PRODUCT = 128
+_PROBE_QUERIES = 400
+_MAX_HASH_TABLES = 64
+_FEWEST_BUCKETS = 16
+
+
+def _best_in_tile(tile: pa.Table, keys: Sequence[str], details: Sequence[str], k: int) -> pa.Table:
+    queries = tile.filter(tile["is_query"])
+    candidates = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
+    places = min(k, len(candidates))
+    best = np.zeros((len(queries), places), dtype=np.int64)
+    similarity = np.zeros(best.shape)
+    if best.size:
+        left, right = to_unit_rows(queries["vector"]), to_unit_rows(candidates["vector"])
+        for start in range(0, len(left), _QUERIES_PER_PRODUCT):
+            chunk = slice(start, start + _QUERIES_PER_PRODUCT)
+            cosines = left[chunk] @ right.T
+            scores, rows = cosines.round(_DECIMALS), np.arange(len(cosines))
+            for place in range(places):
+                best[chunk, place] = winners = scores.argmax(axis=1)
+                similarity[chunk, place] = cosines[rows, winners]
+                scores[rows, winners] = -np.inf
+
+    asking = queries.select([*keys, *details]).take(np.repeat(np.arange(len(queries)), places))
+    found = candidates.select(details).take(best.ravel())
+    return pa.table(
+        {name: asking[name] for name in keys}
+        | {f"query_{name}": asking[name] for name in details}
+        | {f"match_{name}": found[name] for name in details}
+        | {"similarity": similarity.ravel(), "_score": similarity.round(_DECIMALS).ravel()}
+    )
+
+
+def _tile_winners(
+    queries: DataFrame, candidates: DataFrame, keys: Sequence[str], k: int, tile_rows: int
+) -> DataFrame:
+    """Cut each group into tiles of a query block by a candidate block; give each tile's top `k`."""
+    details = [name for name in candidates.columns if name not in (*keys, "vector")]
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(
+        candidates.withColumn("is_query", F.lit(False))
+    )
+    oversized = (
+        both.groupBy(*keys)
+        .agg(
+            F.expr(f"greatest(ceil(count_if(is_query) / {tile_rows}), 1) AS down"),
+            F.expr(f"greatest(ceil(count_if(NOT is_query) / {tile_rows}), 1) AS across"),
+        )
+        .where("down * across > 1")
+    )
+    # A query goes to every tile of its row of the grid, a candidate to every tile of its column.
+    tiles = """explode(if(is_query,
+        transform(sequence(0, across - 1), c -> pmod(xxhash64(id), down) * across + c),
+        transform(sequence(0, down - 1), r -> r * across + pmod(xxhash64(id), across))))"""
+    tiled = (
+        lookup(both, stage(oversized), keys)
+        .fillna({"down": 1, "across": 1})
+        .selectExpr(*both.columns, f"{tiles} AS tile")
+    )
+    schema = both.selectExpr(
+        *keys,
+        *[f"{name} AS {side}_{name}" for side in ("query", "match") for name in details],
+        "0D AS similarity",
+        "0D AS _score",
+    ).schema
+    return tiled.groupBy(*keys, "tile").applyInArrow(
+        lambda tile: _best_in_tile(tile, keys, details, k), schema
+    )
+
+
+def _rank(winners: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    order = [F.desc("_score"), "match_id"]
+    return top_k_per_group(winners, [*keys, "query_id"], order, k).drop("_score")
+
+
+def exact_neighbors(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    keys: Sequence[str] = (),
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Each query's `k` most similar candidates with the same non-null keys; ties go to lower ids.
+
+    The result has the keys, `place`, `similarity`, and every other input column but the vector
+    twice: as `query_<name>` and `match_<name>`. The work grows with the square of a group's size
+    but spreads over any number of tasks; for one huge group see `approximate_neighbors`.
+    """
+    if not keys:
+        sides = (side.withColumn("_all", F.lit(0)) for side in (queries, candidates))
+        return exact_neighbors(*sides, k, ["_all"], tile_rows).drop("_all")
+    return _rank(_tile_winners(queries, candidates, keys, k, tile_rows), keys, k)
+
+
+@dataclass(frozen=True)
+class _Hashes:
+    """Cross-polytope hashes (Andoni et al., 2015): a vector's closest signed random axes.
+
+    `axes` has the shape (tables, digits of a bucket number, dimensions, axes per digit).
+    """
+
+    axes: np.ndarray
+
+    @classmethod
+    def draw(cls, buckets: float, width: int, seed: int) -> "_Hashes":
+        digits = math.ceil(math.log(buckets, 2 * width))
+        per_digit = min(width, math.ceil(buckets ** (1 / digits) / 2))
+        noise = np.random.default_rng(seed).normal(size=(_MAX_HASH_TABLES, digits, width, per_digit))
+        return cls(np.linalg.qr(noise)[0])
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's bucket in each table; buckets of different tables never coincide."""
+        numbers = np.tile(np.arange(len(self.axes)), (len(vectors), 1))
+        for table, rotations in enumerate(self.axes):
+            for rotation in rotations:
+                along = vectors @ rotation
+                digit = np.hstack([along, -along]).argmax(axis=1)
+                numbers[:, table] = numbers[:, table] * 2 * rotation.shape[1] + digit
+        return numbers
+
+    def spread(self, vectors: DataFrame) -> DataFrame:
+        """One row per vector and table, with its `bucket`."""
+
+        def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                buckets = self.buckets(to_unit_rows(batch["vector"]))
+                yield batch.append_column("bucket", to_lists(buckets))
+
+        schema = vectors.withColumn("bucket", F.lit(None).cast("array<bigint>")).schema
+        return vectors.mapInArrow(add_buckets, schema).withColumn("bucket", F.explode("bucket"))
+
+
+def _calibrate(
+    queries: DataFrame, candidates: DataFrame, k: int, recall: float, buckets: float, seed: int
+) -> _Hashes | None:
+    """The finest hashes that find enough true neighbours of a few probe queries.
+
+    None means that no hashing saves work: the tables needed would outnumber their buckets.
+    """
+    fraction = min(1.0, _PROBE_QUERIES / max(queries.count(), 1))
+    probes = materialize(queries.sample(fraction, seed))
+    sides = (side.withColumn("values", F.col("vector")) for side in (probes, candidates))
+    truth = exact_neighbors(*sides, k).select("query_values", "match_values").toArrow()
+    while len(truth) and buckets >= _FEWEST_BUCKETS:
+        asking, wanted = map(to_unit_rows, truth.columns)
+        hashes = _Hashes.draw(buckets, asking.shape[1], seed)
+        met = np.logical_or.accumulate(hashes.buckets(asking) == hashes.buckets(wanted), axis=1)
+        tables = 1 + np.searchsorted(met.mean(axis=0), recall)
+        if tables <= min(_MAX_HASH_TABLES, buckets / 2):
+            log.info("Searching %d hash tables of about %d buckets", tables, buckets)
+            return _Hashes(hashes.axes[:tables])
+        buckets /= 2
+    return None
+
+
+def approximate_neighbors(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    recall: float = 0.96,
+    bucket_rows: int = 512,
+    seed: int = SEED,
+) -> DataFrame:
+    """Like `exact_neighbors` without keys, but in near-linear time and with a few misses.
+
+    Vectors are compared only within hash buckets of about `bucket_rows` candidates; an overfull
+    bucket is tiled, not truncated. The number of hash tables is measured on the data so as to
+    reach `recall`. A query that meets fewer than `k` candidates is searched exactly.
+    """
+    buckets = candidates.count() / bucket_rows
+    worth_hashing = buckets >= _FEWEST_BUCKETS
+    hashes = _calibrate(queries, candidates, k, recall, buckets, seed) if worth_hashing else None
+    if hashes is None:
+        return exact_neighbors(queries, candidates, k)
+
+    winners = _tile_winners(hashes.spread(queries), hashes.spread(candidates), ["bucket"], k, TILE_ROWS)
+    distinct = winners.drop("bucket").repartition("query_id").dropDuplicates(["query_id", "match_id"])
+    found = materialize(_rank(distinct, [], k))
+    served = found.where(f"place = {k}").select("query_id")
+    unserved = materialize(queries.join(served.toDF("id"), "id", "left_anti"))
+    if unserved.isEmpty():
+        return found
+    complete = found.join(served, "query_id", "left_semi")
+    return complete.unionByName(exact_neighbors(unserved, candidates, k))

@@ -1,0 +1,66 @@
+"""Outlier rules. Each one measures a column once and returns an expression to apply to rows."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import clip, finite
+from tablewright.functions.statistics import sample_std, tukey_fences
+from tablewright.operators.quantiles import column_medians, column_quantiles
+
+Z_LIMIT = 3.0
+WINSOR_TAIL = 0.01
+
+# The modified z-score of Iglewicz and Hoaglin: its scale factor, limit and guard against MAD = 0.
+MAD_FACTOR = 0.6745
+MAD_LIMIT = 3.5
+MAD_GUARD = 1e-9
+
+
+def _number(value: float | None) -> Column:
+    return F.lit(value).cast("double")
+
+
+def _or_false(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False))
+
+
+@dataclass(frozen=True)
+class Spread:
+    """The exact quantiles of one column on which the robust rules rest."""
+
+    column: str
+    low_tail: float | None
+    q1: float | None
+    median: float | None
+    q3: float | None
+    high_tail: float | None
+
+    def outside_fences(self) -> Column:
+        """True for a value strictly beyond the Tukey fences; a null is no outlier."""
+        lower, upper = tukey_fences(_number(self.q1), _number(self.q3))
+        return _or_false(~F.col(self.column).between(lower, upper))
+
+    def winsorized(self) -> Column:
+        """The column with both tails clipped."""
+        return clip(self.column, _number(self.low_tail), _number(self.high_tail))
+
+
+def measure_spreads(frame: DataFrame, *columns: str) -> list[Spread]:
+    """The `Spread` of each column, from one pass over the table."""
+    quantiles = column_quantiles(frame, columns, [WINSOR_TAIL, 0.25, 0.5, 0.75, 1 - WINSOR_TAIL])
+    return [Spread(name, *values) for name, values in quantiles.items()]
+
+
+def z_score_rule(frame: DataFrame, column: str) -> Column:
+    """True for a value more than three standard deviations from the mean."""
+    mean, std = frame.agg(F.avg(finite(column)), sample_std(finite(column))).first()
+    return _or_false(F.try_divide(F.abs(F.col(column) - _number(mean)), _number(std)) > Z_LIMIT)
+
+
+def mad_rule(frame: DataFrame, spread: Spread) -> Column:
+    """True for a value whose modified z-score is beyond the limit."""
+    deviation = F.abs(F.col(spread.column) - _number(spread.median))
+    mad = column_medians(frame.select(deviation.alias("deviation")), ["deviation"])["deviation"]
+    return _or_false(MAD_FACTOR * deviation / (_number(mad) + MAD_GUARD) > MAD_LIMIT)

@@ -1,0 +1,173 @@
+"""Describing a table: schema and gaps, distributions, categories, correlations and contrasts."""
+
+import math
+from collections.abc import Sequence
+from itertools import combinations
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions import statistics
+from tablewright.functions.binning import map_values
+from tablewright.functions.numeric import finite
+from tablewright.operators.linalg import column_moments
+from tablewright.operators.missing import missing_conditions
+from tablewright.operators.ordered import group_size, group_sum, over_order, position
+from tablewright.operators.quantiles import QUARTILES, group_quantiles
+from tablewright.operators.ranking import rank_summary
+from tablewright.operators.reshape import for_every_name, melt_numbers
+from tablewright.sources.catalog import small_table
+from tablewright.sources.staging import stage
+
+_FENCE_TOLERANCE = 1e-9
+
+
+def column_profile(frame: DataFrame) -> DataFrame:
+    """One row per column: its type and missing values, and the table's rows and repeated rows."""
+    distinct = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    conditions = missing_conditions(frame)
+    columns = ", ".join(
+        f"""struct('{name}' AS column_name, '{data_type}' AS data_type,
+                   coalesce(sum(_copies) FILTER (WHERE {conditions[name]}), 0) AS missing)"""
+        for name, data_type in frame.dtypes
+    )
+    totals = distinct.selectExpr(
+        "coalesce(sum(_copies), 0) AS row_count",
+        "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
+        f"array({columns}) AS columns",
+    )
+    return totals.select("*", F.inline("columns")).select(
+        "column_name", "data_type", "row_count", "duplicate_rows", "missing"
+    )
+
+
+def table_summary(frame: DataFrame, **figures: str) -> dict[str, Any]:
+    """A table's `rows`, `types` and `missing` values, plus named SQL aggregates, from one scan."""
+    missing = [f"count_if({test}) AS `{name}`" for name, test in missing_conditions(frame).items()]
+    summary = frame.selectExpr(
+        "count(*) AS rows",
+        f"struct({', '.join(missing)}) AS missing",
+        *[f"{aggregate} AS {name}" for name, aggregate in figures.items()],
+    )
+    return summary.first().asDict(recursive=True) | {"types": dict(frame.dtypes)}
+
+
+def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per numeric column: moments, exact quartiles, Tukey fences and outliers.
+
+    Null and non-finite values count as `missing` and enter no other figure.
+    """
+    values = melt_numbers(frame, [], columns).withColumn("value", finite("value"))
+    lower, upper = statistics.tukey_fences("q1", "q3")
+    fences = group_quantiles(values, ["column_name"], "value", QUARTILES).withColumns(
+        {"lower_fence": lower, "upper_fence": upper}
+    )
+    excess = F.expr("greatest(lower_fence - value, value - upper_fence)")
+    summary = (
+        values.join(F.broadcast(fences), "column_name", "left")  # One row per column.
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.avg("value").alias("mean"),
+            statistics.sample_std("value").alias("std"),
+            F.min("value").alias("min_value"),
+            *[F.first(name).alias(name) for name in QUARTILES],
+            F.max("value").alias("max_value"),
+            statistics.sample_skewness("value").alias("skew"),
+            statistics.sample_kurtosis("value").alias("kurtosis"),
+            F.first("lower_fence").alias("lower_fence"),
+            F.first("upper_fence").alias("upper_fence"),
+            F.count_if(excess > _FENCE_TOLERANCE).alias("outliers"),
+        )
+    )
+    return for_every_name(summary, "column_name", columns).fillna(0, ["n", "missing", "outliers"])
+
+
+def category_profile(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """One row per text column and category: frequency, rank, and the rate of a 0/1 target."""
+    labelled = frame.select(*columns, F.expr(f"if({target} IN (0, 1), {target}, NULL) AS _target"))
+    counts = (
+        labelled.unpivot(["_target"], list(columns), "column_name", "category")
+        .where("category IS NOT NULL")
+        .groupBy("column_name", "category")
+        .agg(
+            F.count("*").alias("n"),
+            F.count("_target").alias("labelled"),
+            F.avg("_target").alias("target_rate"),
+        )
+        .withColumn("rarity", -F.col("n"))
+    )
+    ranked = over_order(
+        stage(counts),
+        ["column_name"],
+        ["rarity", "category"],
+        index=position(),
+        cardinality=group_size(),
+        filled=group_sum("n"),
+    )
+    ci_low, ci_high = statistics.proportion_interval("target_rate", "labelled")
+    return ranked.selectExpr(
+        "column_name",
+        "category",
+        "n",
+        "n / filled AS share",
+        "int(cardinality) AS cardinality",
+        "int(index + 1) AS place",
+        "labelled",
+        "target_rate",
+    ).withColumns({"ci_low": ci_low, "ci_high": ci_high})
+
+
+def correlation_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every two columns without gaps, ranked by strength in `place`."""
+    matrix = column_moments(frame, columns).correlation()
+    pairs = [
+        (first, second, None if math.isnan(matrix[i, j]) else float(matrix[i, j]))
+        for (i, first), (j, second) in combinations(enumerate(columns), 2)
+    ]
+    pairs.sort(key=lambda pair: math.inf if pair[2] is None else -abs(pair[2]))
+    return small_table(
+        frame.sparkSession,
+        [(*pair, place) for place, pair in enumerate(pairs, 1)],
+        "feature_1 string, feature_2 string, correlation double, place int",
+    )
+
+
+def class_contrast(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """One row per column: the sizes `n_0`, `n_1` and the means `mean_0`, `mean_1` of two classes."""
+    figures = []
+    for label in (0, 1):
+        figures.append(F.expr(f"count_if({target} = {label}) AS n_{label}"))
+        figures.append(F.expr(f"avg(value) FILTER (WHERE {target} = {label}) AS mean_{label}"))
+    summary = melt_numbers(frame, [target], columns).groupBy("column_name").agg(*figures)
+    return for_every_name(summary, "column_name", columns).fillna(0, ["n_0", "n_1"])
+
+
+def anova_scores(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """The one-way analysis-of-variance `f_score` of each column between the target's classes.
+
+    It is null with one class only, or without spread within the classes. `place` ranks the
+    columns, with ties in the given order.
+    """
+    spread = F.when(statistics.is_constant("value"), 0.0).otherwise(F.var_pop("value"))
+    classes = (
+        melt_numbers(frame, [target], columns)
+        .groupBy("column_name", target)
+        .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), spread.alias("spread"))
+    )
+    pooled = classes.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.expr("try_divide(sum(n * mean), sum(n)) AS grand_mean"),
+        F.expr("sum(n * spread) AS within"),
+        F.expr("collect_list(struct(n, mean)) AS classes"),
+    )
+    between = "aggregate(classes, 0D, (total, c) -> total + c.n * pow(c.mean - grand_mean, 2))"
+    scores = pooled.selectExpr(
+        "column_name",
+        f"try_divide({between} * (rows - size(classes)), within * (size(classes) - 1)) AS f_score",
+    )
+    given_order = map_values("column_name", {name: index for index, name in enumerate(columns)})
+    every_score = for_every_name(scores, "column_name", columns)
+    return rank_summary(every_score, F.col("f_score"), [given_order])

@@ -1,0 +1,44 @@
+"""Top-k selection and ranking."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName
+
+
+def top_k_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int
+) -> DataFrame:
+    """Keep each group's first `k` rows in `order`, numbered from 1 in `place`.
+
+    For `k` up to 1000 Spark applies the limit before the shuffle as well, so even a huge group
+    sends only `k` rows per input partition.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(f"place <= {k}")
+
+
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Keep each key's first row in `order`; `dropDuplicates` would keep an arbitrary one."""
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
+
+
+def rank_summary(summary: DataFrame, score: Column, ties: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows of a fixed-size summary in `place`: highest score first, nulls last.
+
+    The rows meet in one list, so this is for a top-k result or a table with a row per column.
+    Tables that grow with the data are numbered by `ordered.position`.
+    """
+    entry = F.struct(score.isNull(), -score, *ties, F.struct(*summary.columns).alias("row"))
+    ranked = summary.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return ranked.select(F.posexplode("entries")).selectExpr("col.row.*", "pos + 1 AS place")
+
+
+def top_k(frame: DataFrame, score: Column, ties: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """Keep the `k` rows with the highest score, numbered from 1 in `place`."""
+    return rank_summary(frame.orderBy(score.desc(), *ties).limit(k), score, ties)

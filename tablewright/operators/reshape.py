@@ -1,0 +1,129 @@
+"""Wide and long forms, pivots with totals, stacking and comparing tables."""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+from tablewright.sources.catalog import small_table
+
+
+def melt_numbers(
+    frame: DataFrame,
+    ids: Sequence[str],
+    columns: Sequence[str],
+    name: str = "column_name",
+    value: str = "value",
+) -> DataFrame:
+    """Turn numeric columns into one row each, with the values as doubles; nulls stay."""
+    doubles = [f"double(`{column}`) AS `{column}`" for column in columns]
+    selected = frame.selectExpr(*[f"`{column}`" for column in ids], *doubles)
+    return selected.unpivot(list(ids), list(columns), name, value)
+
+
+def widen(
+    long: DataFrame, ids: Sequence[str], name: str, value: str, columns: Sequence[str]
+) -> DataFrame:
+    """Turn a long table wide without aggregating: the job fails if a cell is given twice."""
+
+    def cell(column: str) -> Column:
+        is_cell = F.col(name) == column
+        complaint = F.concat(
+            F.lit(f"Cannot widen: '{column}' occurs more than once for "), F.to_json(F.struct(*ids))
+        )
+        only_value = F.max(F.when(is_cell, F.col(value)))
+        return F.when(F.count_if(is_cell) > 1, F.raise_error(complaint)).otherwise(only_value)
+
+    return long.groupBy(*ids).agg(*[cell(column).alias(column) for column in columns])
+
+
+def pivot_cells(
+    across: ColumnOrName,
+    headings: Mapping[str, Any],
+    aggregate: Callable[[Column], Column],
+    value: ColumnOrName,
+) -> list[Column]:
+    """One aggregate per heading, over the rows in which `across` has that heading's value.
+
+    Unlike `GroupedData.pivot`, this takes one shuffle and mixes freely with other aggregates.
+    """
+    across, value = as_column(across), as_column(value)
+    return [aggregate(F.when(across == key, value)).alias(name) for name, key in headings.items()]
+
+
+def pivot_with_totals(
+    frame: DataFrame,
+    index: str,
+    across: str,
+    headings: Mapping[str, Any],
+    aggregate: Callable[[Column], Column],
+    value: ColumnOrName,
+    total_row: str,
+    total_column: str,
+) -> DataFrame:
+    """A pivot table with a total column and a total row, which `is_total` marks.
+
+    Totals aggregate the underlying rows, never the cells. Rows without `index`, or with a value
+    of `across` that has no heading, are left out.
+    """
+    rows = frame.where(F.isnotnull(index) & F.col(across).isin(*headings.values()))
+    cells = pivot_cells(across, headings, aggregate, value)
+    cells.append(aggregate(as_column(value)).alias(total_column))
+    body = rows.groupBy(index).agg(F.lit(False).alias("is_total"), *cells)
+    total = rows.agg(F.lit(total_row).alias(index), F.lit(True).alias("is_total"), *cells)
+    return body.unionByName(total)
+
+
+def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Stack tables by column name, with their keys in `label`; absent columns are null."""
+    labelled = [table.select(F.lit(key).alias(label), "*") for key, table in tables.items()]
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), labelled)
+
+
+def compare_tables(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row that counts the `lost_rows` and `extra_rows` of a copy; null equals null.
+
+    Both directions come from one shuffle, where `exceptAll` would need two.
+    """
+    signed = source.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*source.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.selectExpr(
+        "coalesce(sum(greatest(_balance, 0)), 0) AS lost_rows",
+        "coalesce(sum(greatest(-_balance, 0)), 0) AS extra_rows",
+    )
+
+
+def require_equal(source: DataFrame, copy: DataFrame, what: str) -> None:
+    """Fail unless two tables hold the same rows equally often; `what` names the copy."""
+    lost, extra = compare_tables(source, copy).first()
+    if lost or extra:
+        raise ValueError(f"{what} should equal the source: {lost} rows are lost, {extra} are extra.")
+
+
+def for_every_name(summary: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Give a summary with at most one row for each of `names` a row for all of them."""
+    listed = small_table(summary.sparkSession, zip(names), f"{key} string")
+    return listed.join(F.broadcast(summary), key, "left")
+
+
+def complete_slots(
+    summary: DataFrame, keys: Sequence[str], slot: str, slots: int, fill: Mapping[str, Any]
+) -> DataFrame:
+    """Give every group of a summary a row for each `slot` from 0 to `slots - 1`.
+
+    `summary` has at most one row per group and slot. In added rows the other columns are taken
+    from `fill`, or are null.
+    """
+    figures = [column for column in summary.columns if column not in (*keys, slot)]
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot, F.struct(*figures))))
+    return (
+        summary.groupBy(*keys)
+        .agg(by_slot.alias("_by_slot"))
+        .withColumn(slot, F.expr(f"explode(sequence(0, {slots - 1}))"))
+        .withColumn("_figures", F.try_element_at("_by_slot", slot))
+        .select(*keys, slot, "_figures.*")
+        .fillna(dict(fill))
+    )

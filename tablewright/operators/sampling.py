@@ -1,0 +1,100 @@
+"""Splits, folds, shuffles and bootstrap samples that are the same on every run.
+
+Chance comes from hashing a row's id with a seed. `rand` and `randomSplit` depend on how rows
+are partitioned, so they change with the file layout and can change when a task is retried.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import share_of
+from tablewright.operators.ordered import group_size, over_order, position
+
+SEED = 42
+
+
+def shuffle(
+    frame: DataFrame, row_id: str, strata: Sequence[str] = (), seed: int = SEED
+) -> DataFrame:
+    """Add `slot`, a random permutation of 0 to `stratum_size - 1` within each stratum."""
+    drawn = frame.withColumn("_lot", F.xxhash64(F.lit(seed), *strata, row_id))
+    slots = over_order(drawn, strata, ["_lot", row_id], slot=position(), stratum_size=group_size())
+    return slots.drop("_lot")
+
+
+def random_split(
+    frame: DataFrame,
+    row_id: str,
+    strata: Sequence[str] = (),
+    *,
+    test_share: float = 0.2,
+    val_share: float = 0.0,
+    val_from_rest: bool = True,
+    folds: int = 0,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add `split` (train, val or test) with exact sizes in every stratum, rounded down.
+
+    `val_share` is a share of the rows left after the test rows, or of all rows without
+    `val_from_rest`. With `folds`, the rows outside the test set are also dealt into a `fold`.
+    """
+    slot, size = F.col("slot"), F.col("stratum_size")
+    tests = share_of(size, test_share)
+    vals = share_of(size - tests if val_from_rest else size, val_share)
+    split = F.when(slot < tests, "test").when(slot < tests + vals, "val").otherwise("train")
+    assigned = shuffle(frame, row_id, strata, seed).withColumn("split", split)
+    if folds:
+        assigned = assigned.withColumn("fold", F.when(slot >= tests, (slot % folds).cast("int")))
+    return assigned.drop("slot", "stratum_size")
+
+
+def ordered_split(frame: DataFrame, row_id: str, train_share: float, val_share: float) -> Column:
+    """The `split` of each row in id order: first train, then val, then test.
+
+    Only the ids are shuffled, to find the two at which the split changes.
+    """
+    ids = over_order(frame.select(row_id), [], [row_id], index=position(), size=group_size())
+    train_end = share_of("size", train_share)
+    ends = (train_end, train_end + share_of("size", val_share))
+    last_ids = [F.max(F.when(F.col("index") < end, F.col(row_id))) for end in ends]
+    last_train, last_val = ids.agg(*last_ids).first()
+    return (
+        F.when(F.col(row_id) <= last_train, "train")
+        .when(F.col(row_id) <= last_val, "val")
+        .otherwise("test")
+    )
+
+
+def digest_split(row_id: str, test_one_in: int = 5, seed: int = SEED) -> Column:
+    """A row's `split` by the MD5 of its id: any system can redo it, and new rows move no others."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(row_id).cast("string")))
+    number = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.when(number % test_one_in == 0, "test").otherwise("train")
+
+
+def epoch_batches(
+    frame: DataFrame, row_id: str, epochs: int, batch_size: int, seed: int = SEED
+) -> DataFrame:
+    """For each `epoch` from 1, a fresh `slot` for every row and the `batch_id` it falls into."""
+    repeated = frame.select(F.expr(f"explode(sequence(1, {epochs})) AS epoch"), row_id)
+    return shuffle(repeated, row_id, ["epoch"], seed).selectExpr(
+        "epoch", row_id, "slot", f"slot DIV {batch_size} AS batch_id"
+    )
+
+
+def bootstrap(
+    frame: DataFrame, row_id: str, draws: int | None = None, seed: int = SEED
+) -> DataFrame:
+    """Draw exactly `draws` rows (by default as many as there are) with replacement.
+
+    Each drawn row comes once, with `times_drawn`. `DataFrame.sample` only approximates the size.
+    """
+    size = frame.count()
+    picks = (
+        frame.sparkSession.range(size if draws is None or not size else draws)
+        .groupBy(F.pmod(F.xxhash64(F.lit(seed), "id"), size).alias("_index"))
+        .agg(F.count("*").cast("int").alias("times_drawn"))
+    )
+    return over_order(frame, [], [row_id], _index=position()).join(picks, "_index").drop("_index")

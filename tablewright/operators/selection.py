@@ -1,0 +1,71 @@
+"""Selecting columns by name or type, and rows by position.
+
+A distributed table has no row order of its own, so positions always refer to a given order.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+
+from tablewright.operators.ordered import group_size, over_order, position
+
+
+def _columns_of(frame: DataFrame, *types: type) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, types)]
+
+
+def numeric_columns(frame: DataFrame) -> list[str]:
+    """The names of the integer, decimal and floating-point columns."""
+    return _columns_of(frame, NumericType)
+
+
+def float_columns(frame: DataFrame) -> list[str]:
+    """The names of the columns that can hold NaN."""
+    return _columns_of(frame, FloatType, DoubleType)
+
+
+def text_columns(frame: DataFrame) -> list[str]:
+    """The names of the string columns."""
+    return _columns_of(frame, StringType)
+
+
+def columns_matching(frame: DataFrame, pattern: str) -> list[str]:
+    """The names that a regular expression matches in full."""
+    return [name for name in frame.columns if re.fullmatch(pattern, name)]
+
+
+def head(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """The first rows in `order`."""
+    return frame.orderBy(*order).limit(rows)
+
+
+def tail(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """The last rows in `order`, still in that order."""
+    return frame.orderBy(*map(F.desc, order)).limit(rows).orderBy(*order)
+
+
+def rows_at(frame: DataFrame, order: Sequence[str], positions: slice | Sequence[int]) -> DataFrame:
+    """The rows at a slice or list of positions, which are added as `row_index`.
+
+    As in Python, positions count from 0 and negative ones from the end.
+    """
+    numbered = over_order(frame, [], order, row_index=position(), _size=group_size())
+    index, size = F.col("row_index"), F.col("_size")
+    if not isinstance(positions, slice):
+        wanted = index.isin(*positions) | (index - size).isin(*positions)
+        return numbered.where(wanted).drop("_size")
+
+    step = 1 if positions.step is None else positions.step
+    if step < 1:
+        raise ValueError("The step of a row slice must be positive.")
+
+    def resolve(bound: int) -> Column:
+        return F.lit(bound) if bound >= 0 else F.greatest(size + bound, F.lit(0))
+
+    start = resolve(positions.start or 0)
+    stop = size if positions.stop is None else resolve(positions.stop)
+    wanted = (index >= start) & (index < stop) & ((index - start) % step == 0)
+    return numbered.where(wanted).drop("_size")

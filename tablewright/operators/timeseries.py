@@ -1,0 +1,141 @@
+"""Calendars, resampling, rolling bands and training windows for time series.
+
+Resampling reduces a series to one row per day before anything else. From there on a series is
+no longer than the calendar, however many observations it had, and plain windows are safe.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions import dates, statistics
+from tablewright.functions.numeric import share_of
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import over_order, position, preceding_values
+from tablewright.sources.staging import stage
+
+# The day that names the period of a given day, for each grain.
+PERIOD_LABELS = {
+    "business_day": dates.business_day,
+    "week": dates.week_end,
+    "month": F.last_day,
+    "quarter": dates.quarter_end,
+}
+
+
+def date_range(frame: DataFrame, day: str, step: str = "1 DAY") -> DataFrame:
+    """Every `step` from the first to the last value of the date column `day`."""
+    days = frame.agg(F.expr(f"sequence(min({day}), max({day}), INTERVAL {step}) AS days"))
+    return days.select(F.explode("days").alias(day))
+
+
+def _days_until_next_row(keys: Sequence[str], day: str) -> Column:
+    following = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    return F.sequence(day, F.coalesce(F.date_sub(following, 1), day))
+
+
+def resample(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    grains: Sequence[str] = tuple(PERIOD_LABELS),
+) -> DataFrame:
+    """Summarise each series per `grain` and `period_label`, empty periods in between included.
+
+    `order` starts with the time column. The figures are `n`, `mean`, `min`, `max` and `last`.
+    """
+
+    def label(day: Column) -> Column:
+        cases = [F.when(F.col("grain") == grain, PERIOD_LABELS[grain](day)) for grain in grains]
+        return F.coalesce(*cases)
+
+    days = frame.groupBy(*keys, F.col(order[0]).cast("date").alias("day")).agg(
+        F.count(value).alias("n"),
+        F.sum(value).alias("total"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.max_by(value, F.struct(*order)).alias("last"),
+    )
+    periods = (
+        days.repartition(*keys)
+        .withColumn("grain", F.explode(F.lit(list(grains))))
+        .groupBy(*keys, "grain", label(F.col("day")).alias("period"))
+        .agg(
+            F.struct(
+                F.sum("n").alias("n"),
+                F.try_divide(F.sum("total"), F.sum("n")).alias("mean"),
+                F.min("min").alias("min"),
+                F.max("max").alias("max"),
+                F.max_by("last", "day").alias("last"),
+            ).alias("figures")
+        )
+    )
+    return (
+        periods.withColumn("days", _days_until_next_row([*keys, "grain"], "period"))
+        .select(*keys, "grain", "figures", F.posexplode("days").alias("offset", "period_label"))
+        .where(label(F.col("period_label")) == F.col("period_label"))
+        .withColumn("figures", F.expr("if(offset = 0, figures, NULL)"))
+        .select(*keys, "grain", "period_label", "figures.*")
+        .fillna({"n": 0})
+    )
+
+
+def upsample_month_openings(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Repeat each month's first value on every `day` of it; a month without values gives null.
+
+    `order` starts with the time column. A series ends on the first day of its last month.
+    """
+    month = dates.month_start(F.col(order[0]).cast("date"))
+    openings = frame.groupBy(*keys, month.alias("month")).agg(
+        F.min_by(value, F.struct(*order)).alias("opening")
+    )
+    in_month = dates.month_start("day") == F.col("month")
+    return (
+        openings.withColumn("days", _days_until_next_row(keys, "month"))
+        .withColumn("day", F.explode("days"))
+        .select(*keys, "day", F.when(in_month, F.col("opening")).alias(value))
+    )
+
+
+def lookback_windows(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    steps: int,
+    train_share: float,
+) -> DataFrame:
+    """One row per observation with `steps` earlier ones, for training a forecaster.
+
+    `history` (oldest first) and `target` are standardised by `series_mean` and `series_std`;
+    `previous` is the last raw value. A series' earliest windows have `split` train, the rest test.
+    """
+    series = frame.groupBy(*keys).agg(
+        statistics.centre(value).alias("series_mean"),
+        statistics.scale(value).alias("series_std"),
+        share_of(F.count("*") - steps, train_share).alias("_train_windows"),
+    )
+    windows = over_order(
+        lookup(frame, stage(series), keys),
+        keys,
+        order,
+        _row=position(),
+        _earlier=preceding_values(value, steps),
+    )
+
+    def standardised(raw: Column) -> Column:
+        return (raw - F.col("series_mean")) / F.col("series_std")
+
+    return windows.where(f"_row >= {steps}").select(
+        *frame.columns,
+        F.transform("_earlier", standardised).alias("history"),
+        standardised(F.col(value)).alias("target"),
+        F.expr(f"if(_row - {steps} < _train_windows, 'train', 'test') AS split"),
+        "series_mean",
+        "series_std",
+        F.element_at("_earlier", -1).alias("previous"),
+    )

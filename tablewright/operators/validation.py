@@ -1,0 +1,66 @@
+"""Declarative checks of JSON records.
+
+A rule reads one variant field and gives its typed value, or null if the field breaks the rule.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions.json_values import json_boolean, json_number, json_string
+from tablewright.functions.numeric import is_finite
+
+
+@dataclass(frozen=True)
+class Number:
+    """A finite number within inclusive bounds. It may be quoted, and 40.0 counts as `whole`."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    whole: bool = False
+
+    def read(self, field: Column) -> Column:
+        def is_valid(number: Column) -> Column:
+            in_range = is_finite(number) & number.between(self.low, self.high)
+            return in_range & (number % 1 == 0) if self.whole else in_range
+
+        # Filtering a list of one parses the field once, not once per comparison.
+        number = F.get(F.filter(F.array(json_number(field, allow_quoted=True)), is_valid), 0)
+        return number.cast("int") if self.whole else number
+
+
+@dataclass(frozen=True)
+class Choice:
+    """Exactly one of a few strings."""
+
+    allowed: Sequence[str]
+
+    def read(self, field: Column) -> Column:
+        text = json_string(field)
+        return F.when(text.isin(*self.allowed), text)
+
+
+@dataclass(frozen=True)
+class Switch:
+    """JSON true or false; `default` if the field is absent, but not if it is null."""
+
+    default: bool = False
+
+    def read(self, field: Column) -> Column:
+        return F.when(field.isNull(), self.default).otherwise(json_boolean(field))
+
+
+Rules = Mapping[str, Number | Choice | Switch]
+
+
+def typed_record(record: Column, rules: Rules) -> Column:
+    """Apply the rules to a struct of variants, giving a struct of typed values."""
+    return F.struct(*[rule.read(record[name]).alias(name) for name, rule in rules.items()])
+
+
+def failed_fields(typed: Column, rules: Rules) -> Column:
+    """The names of the fields of a `typed_record` that broke their rule, in the rules' order."""
+    return F.array_compact(F.array(*[F.when(typed[name].isNull(), name) for name in rules]))

@@ -1,0 +1,149 @@
+"""Scores over sets of vectors. Spark cuts the sets into blocks of bounded size for NumPy."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import over_order, position
+from tablewright.sources.staging import stage
+
+MAX_CLASSES = 10_000
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix of doubles."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def to_unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like `to_matrix`, with every row scaled to length 1, so that dot products are cosines."""
+    matrix = to_matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def class_directions(frame: DataFrame, label: str, vector: str) -> pa.Table:
+    """The mean unit vector of each `label` in ascending order, without classes that cancel out."""
+    length = F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))")
+    means = (
+        frame.where(F.isnotnull(label))
+        .select(F.col(label).alias("label"), vector, length.alias("length"))
+        .select("label", "length", F.posexplode(vector).alias("dimension", "value"))
+        .groupBy("label", "dimension")
+        .agg(F.expr("avg(value / length) AS mean"))
+    )
+    classes = (
+        means.groupBy("label")
+        .agg(F.expr("sort_array(collect_list(struct(dimension, mean))).mean AS direction"))
+        .where("exists(direction, x -> x != 0)")
+        .orderBy("label")
+        .limit(MAX_CLASSES + 1)
+        .toArrow()
+    )
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for class labels.")
+    return classes
+
+
+def nearest_class(
+    frame: DataFrame, row_id: str, vector: str, classes: pa.Table, temperature: float
+) -> DataFrame:
+    """Label vectors by the softmax of their cosines with the `class_directions`."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = to_unit_rows(batch[vector]) @ to_unit_rows(classes["direction"]).T
+            probabilities = np.exp(_log_softmax(cosines / temperature))
+            yield pa.record_batch(
+                {
+                    row_id: batch[row_id],
+                    "pred_label": classes["label"].to_numpy()[probabilities.argmax(axis=1)],
+                    "confidence": probabilities.max(axis=1),
+                    "probabilities": to_lists(probabilities),
+                }
+            )
+
+    schema = f"{row_id} bigint, pred_label int, confidence double, probabilities array<double>"
+    return frame.where(F.lit(len(classes) > 0)).select(row_id, vector).mapInArrow(classify, schema)
+
+
+def contrastive_loss(
+    pairs: DataFrame,
+    key: str,
+    pair_id: str,
+    vectors: tuple[str, str],
+    batch_size: int,
+    temperature: float,
+) -> DataFrame:
+    """Per batch of consecutive pairs, how badly each side finds its partner among the batch.
+
+    `left_loss` and `right_loss` are the cross-entropies of the two directions.
+    """
+
+    def measure(batch: pa.Table) -> pa.Table:
+        left, right = (to_unit_rows(batch[name]) for name in vectors)
+        logits = left @ right.T / temperature
+        return pa.table(
+            {
+                key: batch[key][:1],
+                "batch_id": batch["batch_id"][:1],
+                "n_pairs": pa.array([len(batch)], pa.int32()),
+                "left_loss": [abs(np.diag(_log_softmax(logits)).mean())],
+                "right_loss": [abs(np.diag(_log_softmax(logits.T)).mean())],
+            }
+        )
+
+    numbered = over_order(pairs.select(key, pair_id, *vectors), [key], [pair_id], index=position())
+    batches = numbered.selectExpr(key, f"index DIV {batch_size} AS batch_id", *vectors)
+    schema = f"{key} bigint, batch_id bigint, n_pairs int, left_loss double, right_loss double"
+    return batches.groupBy(key, "batch_id").applyInArrow(measure, schema)
+
+
+def mean_pairwise_distance(
+    frame: DataFrame, key: str, row_id: str, vector: str, block_rows: int = 1024
+) -> DataFrame:
+    """Each group's `mean_distance`, the mean Euclidean distance between two of its rows.
+
+    It is exact for groups of up to `block_rows`. A larger group is dealt into random blocks and
+    every row is compared with its whole block. As all rows take part with equal weight, the
+    estimate is unbiased and its error is far below that of sampling as many pairs.
+    """
+
+    def measure(block: pa.Table) -> pa.Table:
+        points = to_matrix(block[vector])
+        points -= points[0].copy()
+        squares = (points**2).sum(axis=1)
+        distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * points @ points.T, 0))
+        np.fill_diagonal(distances, 0)
+        compared = len(points) if len(points) > 1 else 0
+        total = distances.sum() / max(len(points) - 1, 1)
+        return pa.table({key: block[key][:1], "compared": [compared], "total": [total]})
+
+    sizes = frame.groupBy(key).agg(F.expr(f"ceil(count(*) / {block_rows}) AS blocks"))
+    dealt = lookup(frame, stage(sizes.where("blocks > 1")), [key]).selectExpr(
+        key, row_id, vector, f"pmod(xxhash64({row_id}), coalesce(blocks, 1)) AS block"
+    )
+    blocks = dealt.groupBy(key, "block").applyInArrow(
+        lambda block: measure(block.sort_by(row_id)), f"{key} bigint, compared bigint, total double"
+    )
+    # Decimals add up to the same sum in any order.
+    total = "double(sum(CAST(total AS decimal(28, 16))))"
+    return blocks.groupBy(key).agg(
+        F.expr(f"coalesce(try_divide({total}, sum(compared)), 0) AS mean_distance")
+    )

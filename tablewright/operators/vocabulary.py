@@ -1,0 +1,97 @@
+"""Vocabularies and token ids. A word vocabulary grows with the corpus, so it is always a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.text import characters
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import over_order, position
+from tablewright.sources.catalog import small_table
+from tablewright.sources.staging import stage
+
+VOCABULARY_SCHEMA = "token string, token_id int, frequency bigint"
+
+ORDERS = {
+    "frequency": ["rarity", "first_seen"],
+    "first_seen": ["first_seen"],
+    "alphabetical": ["token"],
+}
+
+_FIRST_STAND_IN = 0x10000
+
+
+def build_vocabulary(
+    documents: DataFrame, document_id: str, order: str, first_id: int, min_frequency: int = 1
+) -> DataFrame:
+    """Number the distinct entries of the lists in `tokens` from `first_id`, in one of `ORDERS`."""
+    occurrences = documents.select(document_id, F.posexplode("tokens").alias("offset", "token"))
+    # One wide number in place of a (document, offset) struct keeps this a hash aggregation.
+    first_seen = F.expr(f"min(CAST({document_id} AS decimal(19, 0)) * {2**31} + offset)")
+    tokens = (
+        occurrences.groupBy("token")
+        .agg(F.count("*").alias("frequency"), first_seen.alias("first_seen"))
+        .where(f"frequency >= {min_frequency}")
+        .withColumn("rarity", -F.col("frequency"))
+        .select(*dict.fromkeys(["token", "frequency", *ORDERS[order]]))
+    )
+    numbered = over_order(stage(tokens), [], ORDERS[order], index=position())
+    return numbered.selectExpr("token", f"int(index + {first_id}) AS token_id", "frequency")
+
+
+def with_special_tokens(vocabulary: DataFrame, specials: Sequence[str]) -> DataFrame:
+    """Add the reserved tokens, numbered from 0."""
+    rows = [(token, token_id, 0) for token_id, token in enumerate(specials)]
+    return small_table(vocabulary.sparkSession, rows, VOCABULARY_SCHEMA).unionByName(vocabulary)
+
+
+def _translate(
+    documents: DataFrame, source: str, target: str, table: DataFrame, default: int | None = None
+) -> DataFrame:
+    others = [column for column in documents.columns if column != source]
+    entries = documents.select(*others, F.posexplode_outer(source).alias("_offset", "_from"))
+    entry = F.struct("_offset", F.coalesce("_to", F.lit(default)).alias("value"))
+    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("_offset"), entry)))
+    translated = lookup(entries, table.toDF("_from", "_to"), ["_from"])
+    return translated.groupBy(*others).agg(in_order["value"].alias(target))
+
+
+def encode(documents: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
+    """Replace the list `tokens` by `token_ids`. The other columns must identify a row."""
+    table = vocabulary.select("token", "token_id")
+    return _translate(documents, "tokens", "token_ids", table, unknown_id)
+
+
+def decode(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace the list `token_ids` by `tokens`, leaving out ids that stand for no token."""
+    decoded = _translate(documents, "token_ids", "tokens", vocabulary.select("token_id", "token"))
+    return decoded.withColumn("tokens", F.array_compact("tokens"))
+
+
+def alphabet(documents: DataFrame, text: str) -> str:
+    """The distinct characters of a text column in code point order; Unicode bounds their number."""
+    distinct = documents.select(F.explode(characters(text)).alias("character")).distinct()
+    return distinct.agg(F.array_join(F.sort_array(F.collect_list("character")), "")).first()[0]
+
+
+def character_blocks(
+    documents: DataFrame, document_id: str, text: str, letters: str, length: int
+) -> DataFrame:
+    """Cut texts into blocks of `input_ids`, with `target_ids` shifted by one character.
+
+    A character's id is its position in `letters`. A block needs `length + 1` characters.
+    """
+    # `translate` is Spark's hash lookup for characters: each becomes a code point holding its id.
+    stand_ins = "".join(chr(_FIRST_STAND_IN + index) for index in range(len(letters)))
+    ids = F.transform(
+        characters(F.translate(text, letters, stand_ins)),
+        lambda stand_in: F.ascii(stand_in) - _FIRST_STAND_IN,
+    )
+    blocks = f"""inline(transform(
+        sequence(0, size(ids) - {length + 1}, {length}),
+        start -> struct(start AS block_start,
+                        slice(ids, start + 1, {length}) AS input_ids,
+                        slice(ids, start + 2, {length}) AS target_ids)))"""
+    long_enough = documents.where(F.char_length(text) > length)
+    return long_enough.select(document_id, ids.alias("ids")).selectExpr(document_id, blocks)

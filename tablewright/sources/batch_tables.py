@@ -1,0 +1,92 @@
+"""Parquet tables that grow by numbered batches, each of which takes effect exactly once.
+
+Every attempt at a batch goes to a folder of its own and counts only once Spark has put its
+`_SUCCESS` marker there. A crash in mid-write is thus invisible to readers, and a batch that is
+delivered again after a restart is skipped.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.ranking import first_per_key
+from tablewright.sources import storage
+from tablewright.sources.files import Schema
+
+_BATCH = "_batch"
+_SNAPSHOT = "snapshot"
+
+
+class AppendTable:
+    """A table whose batches add rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def batches(self) -> dict[int, str]:
+        """The folder of every finished batch by its number, oldest first."""
+        markers = storage.find(self.spark, storage.join_path(self.path, "*", "_SUCCESS"))
+        names = [marker.split("/")[-2] for marker in markers]
+        return {int(name.split("-")[0]): storage.join_path(self.path, name) for name in names}
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch; the signature fits `foreachBatch`."""
+        if batch_id in self.batches():
+            # A stateful stream commits its state only if the batch is computed in full.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._store(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.spark.read.schema(self.schema).parquet(*self.batches().values())
+
+    def _store(self, rows: DataFrame, batch_id: int, kind: str = "rows") -> None:
+        name = f"{batch_id:012d}-{uuid.uuid4().hex}-{kind}"
+        rows.write.parquet(storage.join_path(self.path, name))
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per key, whose batches hold only the keys that changed.
+
+    Readers take each key's newest row. After `compact_after` batches the next one is written as
+    a full snapshot, so reads stay short and the folders before it are free to expire.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        compact_after: int = 32,
+    ):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        live = self._live_folders()
+        if not live:
+            return super().read()
+        return self._newest(self.spark.read.parquet(*live)).drop(_BATCH)
+
+    def _live_folders(self) -> list[str]:
+        folders = list(self.batches().values())
+        snapshots = [index for index, name in enumerate(folders) if name.endswith(_SNAPSHOT)]
+        return folders[max(snapshots, default=0) :]
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc(_BATCH)])
+
+    def _store(self, rows: DataFrame, batch_id: int, kind: str = "changes") -> None:
+        rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        live = self._live_folders()
+        if len(live) >= self.compact_after:
+            rows, kind = self._newest(rows.unionByName(self.spark.read.parquet(*live))), _SNAPSHOT
+        super()._store(rows, batch_id, kind)

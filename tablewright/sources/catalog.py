@@ -1,0 +1,70 @@
+"""The tables that the jobs read, with their declared schemas."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructType
+
+from tablewright.sources.storage import join_path
+
+SCHEMAS = {
+    "shop_orders": """
+        order_id bigint, customer_id bigint, product_id bigint, order_date date, quantity int,
+        discount double, ship_days int, received_at timestamp_ntz""",
+    "shop_customers": """
+        customer_id bigint, name string, email string, country string, segment string,
+        join_date date, age int, income double, score double, education string, city string,
+        vip string, note string, purchased int""",
+    "shop_products": """
+        product_id bigint, product_name string, sku string, category string, sub_category string,
+        cost_price double, sell_price double,
+        stock array<struct<warehouse: string, stock_qty: int>>,
+        reorder_points array<struct<warehouse: string, reorder_pt: int>>""",
+    "price_history": "quote_id bigint, product_id bigint, quoted_at timestamp_ntz, price double",
+    "employees": """
+        row_no bigint, emp_id bigint, name string, mgr_id bigint, dept string, job_level string,
+        country string, salary int, bonus int, age int, years_exp int, rating double,
+        hire_date date, active boolean""",
+    "credit_applications": """
+        application_id bigint, age int, income double, loan_amount double,
+        credit_utilization double, late_payments_12m double, credit_score double,
+        years_emp double, collateral double, region string, channel string,
+        home_ownership string, loan_purpose string, grade string, defaulted int""",
+    "api_requests": "request_id bigint, received_at timestamp_ntz, endpoint string, body string",
+    "raw_lines": "line_id bigint, feed string, file_name string, line string",
+    "tracking_events": """
+        event_id bigint, logged_at timestamp_ntz, experiment string, run_id string, kind string,
+        name string, text_value string, num_value double, step int, version int""",
+    "model_outputs": """
+        output_id bigint, model_name string, y_true int, y_proba double, logits array<float>,
+        feature_1 double, feature_2 double""",
+    "image_pairs": """
+        pair_id bigint, gallery_id bigint, label int, image_vec array<float>,
+        text_vec array<float>, pixels array<smallint>,
+        boxes array<struct<
+            x1: float, y1: float, x2: float, y2: float, score: double, category: int>>""",
+    "reviews": "review_id bigint, text string, label int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan `<data_dir>/<name>.parquet`, a file or a folder, without sniffing its schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+
+
+def scalar_schema(name: str) -> StructType:
+    """The columns of a table that a flat format such as CSV can hold."""
+    fields = StructType.fromDDL(SCHEMAS[name]).fields
+    return StructType([field for field in fields if not isinstance(field.dataType, ArrayType)])
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few literal rows, such as a lookup or the summary of a fit.
+
+    Going through Arrow gives a local relation: Spark knows its size and starts no Python worker.
+    """
+    declared = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(declared)
+    return spark.createDataFrame(pa.table(dict(zip(declared.names, columns))), declared)

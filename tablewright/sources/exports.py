@@ -1,0 +1,47 @@
+"""Catalog tables as the flat files in which other systems deliver and expect them."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.session import run_concurrently
+from tablewright.sources import files, storage
+from tablewright.sources.catalog import read_table, scalar_schema
+
+
+def export_csv(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Write each table's scalar columns as `<name>.csv` into a new folder, and return that."""
+    folder = storage.new_folder(spark, "export")
+
+    def export(name: str) -> None:
+        table = read_table(spark, data_dir, name).select(*scalar_schema(name).names)
+        files.write_csv(table, storage.join_path(folder, f"{name}.csv"))
+
+    run_concurrently(spark, [partial(export, name) for name in names])
+    return folder
+
+
+def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan `<folder>/<name>.csv`, a file or a folder, with the table's declared schema."""
+    path = storage.join_path(folder, f"{name}.csv")
+    storage.require(spark, path, f"Export {name} there as CSV with a header first.")
+    return files.read_csv(spark, path, scalar_schema(name))
+
+
+def export_feeds(spark: SparkSession, data_dir: str, *feeds: str) -> str:
+    """Write the lines of each feed as text files under a new landing folder, and return that."""
+    folder = storage.new_folder(spark, "landing")
+
+    def export(feed: str) -> None:
+        lines = read_table(spark, data_dir, "raw_lines").where(F.col("feed") == feed)
+        files.write_lines(lines.select("line"), storage.join_path(folder, feed))
+
+    run_concurrently(spark, [partial(export, feed) for feed in feeds])
+    return folder
+
+
+def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Scan the text files in `<folder>/<feed>` into the column `line`."""
+    path = storage.join_path(folder, feed)
+    return files.read_lines(spark, storage.require(spark, path, "Put the feed's files there."))

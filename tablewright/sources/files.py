@@ -1,0 +1,102 @@
+"""CSV, JSON, text and Parquet files, with options under which a table survives a round trip."""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Schema = StructType | str
+
+# Spark's default patterns stop at milliseconds.
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Unless some other text is named as null, Spark reads a quoted empty field as null too.
+_UNUSED_TEXT = "\0null\0"
+
+# Multi-line CSV and JSON arrays cannot be split, so their files are kept to a size one task likes.
+_CSV_ROWS_PER_FILE = 1_000_000
+_ARROW_BATCHES_PER_JSON_FILE = 10
+
+
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write RFC 4180 files with a header; null is an empty field and empty text is `""`."""
+    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", _CSV_ROWS_PER_FILE)
+    writer.options(**_CSV_DIALECT, **_MICROSECONDS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = True) -> DataFrame:
+    """Read RFC 4180 files whose header matches `schema`; a value of the wrong type is an error.
+
+    Turn `multi_line` off if no field holds a line break: large files are then read in parallel.
+    """
+    return spark.read.schema(schema).csv(
+        path,
+        multiLine=multi_line,
+        nullValue=_UNUSED_TEXT,
+        enforceSchema=False,
+        mode="FAILFAST",
+        **_CSV_DIALECT,
+    )
+
+
+def write_json_lines(frame: DataFrame, path: str) -> None:
+    """Write one JSON object per line."""
+    frame.write.mode("overwrite").options(**_MICROSECONDS).json(path, ignoreNullFields=False)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read files with one JSON object per line."""
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _as_json_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _ARROW_BATCHES_PER_JSON_FILE)):
+        objects = ",\n".join(text for batch in chunk for text in batch[0].to_pylist())
+        yield pa.record_batch({"value": [f"[{objects}]"]})
+
+
+def write_json_arrays(frame: DataFrame, path: str) -> None:
+    """Write files that each hold one JSON array of objects."""
+    objects = frame.select(F.to_json(F.struct("*"), _MICROSECONDS))
+    arrays = objects.mapInArrow(_as_json_arrays, "value string")
+    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read files that each hold one JSON array of objects."""
+    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a table of one text column as text files."""
+    lines.write.mode("overwrite").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files into the column `line`."""
+    return spark.read.text(path).toDF("line")
+
+
+def write_parquet(frame: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
+    """Write Parquet files and return a scan of them, so that later steps need not recompute."""
+    frame.write.mode("overwrite").parquet(path, compression=codec)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+    """Read Parquet files by their own schema, and fail unless it has the expected columns."""
+    stored = spark.read.parquet(path)
+    if stored.schema.simpleString() != expected.simpleString():
+        raise TypeError(f"{path} holds {stored.schema.simpleString()}, not {expected.simpleString()}.")
+    return stored

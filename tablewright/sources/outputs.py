@@ -1,0 +1,45 @@
+"""The folder in which a job leaves its tables and reports."""
+
+import logging
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.sources import files, storage
+
+log = logging.getLogger(__name__)
+
+
+class JobOutput:
+    """Named outputs of one job. Writing a name again replaces it and touches nothing else.
+
+    Without `folder`, the outputs go to a new folder under the session's shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
+        self.spark = spark
+        self.job = job
+        self.folder = str(folder) if folder else storage.new_folder(spark, job)
+        log.info("%s writes to %s", job, self.folder)
+
+    def path(self, *names: str) -> str:
+        """Where an output lies."""
+        return storage.join_path(self.folder, *names)
+
+    def table(self, name: str, frame: DataFrame, codec: str = "snappy") -> DataFrame:
+        """Store a table as Parquet and return the stored rows."""
+        return files.write_parquet(frame, self.path(name), codec)
+
+    def json_table(self, name: str, frame: DataFrame) -> DataFrame:
+        """Store a table as JSON lines and return the stored rows."""
+        files.write_json_lines(frame, self.path(name))
+        return files.read_json_lines(self.spark, self.path(name), frame.schema)
+
+    def report(self, name: str, figures: Any) -> None:
+        """Log a few figures and keep them in `<name>.json`."""
+        log.info("%s %s: %s", self.job, name, figures)
+        storage.write_json(self.spark, self.path(f"{name}.json"), figures)
+
+    def text(self, name: str, content: str) -> None:
+        """Keep a short text file."""
+        storage.write_text(self.spark, self.path(name), content)

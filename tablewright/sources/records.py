@@ -1,0 +1,109 @@
+"""Tolerant parsing of CSV and JSON lines: a bad line is marked and never stops the job."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.dates import ISO_DATE, parse_date
+from tablewright.operators.ranking import top_k_per_group
+from tablewright.operators.reshape import stack_tables
+
+NULL_TOKENS = ("", "N/A")
+
+_MISFIT = "_misfit"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def csv_data_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose `line` is empty or is the header of these columns."""
+    return lines.where(~F.col("line").isin("", ",".join(names)))
+
+
+def _split_csv(names: Sequence[str]) -> Column:
+    schema = ", ".join(f"`{name}` string" for name in [*names, _MISFIT])
+    return F.from_csv("line", schema, {"escape": '"', "columnNameOfCorruptRecord": _MISFIT})
+
+
+def parse_csv_lines(
+    lines: DataFrame,
+    converters: Mapping[str, Callable[[Column], Column]],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Turn the column `line` into one typed column per converter, plus `is_bad`.
+
+    A converter gives null for text that it cannot read. A line is bad if that happens or if it
+    has too few or too many fields; it stays in the result, beside its raw text. Spark's file
+    reader cannot do this: it knows one null token and one date format.
+    """
+    fields = F.col("_fields")
+    texts = {name: F.when(~fields[name].isin(*null_tokens), fields[name]) for name in converters}
+    is_bad = fields[_MISFIT].isNotNull()
+    for name, text in texts.items():
+        is_bad |= text.isNotNull() & F.isnull(name)
+    return (
+        csv_data_lines(lines, list(converters))
+        .withColumn("_fields", _split_csv(list(converters)))
+        .withColumns({name: convert(texts[name]) for name, convert in converters.items()})
+        .withColumn("is_bad", is_bad)
+        .drop("_fields")
+    )
+
+
+def parse_json_objects(frame: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
+    """Add `record`, a struct with one variant per top-level field of the JSON text in `column`.
+
+    It is null unless the text is exactly one complete JSON object. Variants keep the JSON type
+    and tell an absent field from a null one; `functions.json_values` reads them.
+    """
+    # Spark ignores whatever follows the first value. Inside brackets it is a syntax error.
+    bracketed = F.concat(F.lit("["), column, F.lit("]"))
+    schema = "array<struct<{}>>".format(", ".join(f"`{name}`: variant" for name in fields))
+    is_object = (F.size("_values") == 1) & F.btrim(column, F.lit(" \t\r\n")).endswith("}")
+    return (
+        frame.withColumn("_values", F.from_json(bracketed, schema, _STRICT_JSON))
+        .withColumn("record", F.when(is_object, F.get("_values", 0)))
+        .drop("_values")
+    )
+
+
+def _narrowest_type(counted: Column) -> Column:
+    kinds = F.array_join(F.sort_array(F.collect_set(F.when(counted, F.col("kind")))), ",")
+    return (
+        F.when(kinds.isin("bigint", "date"), kinds)
+        .when(kinds.isin("double", "bigint,double"), "double")
+        .otherwise("string")
+    )
+
+
+def infer_csv_types(lines: DataFrame, names: Sequence[str], head_rows: int) -> DataFrame:
+    """Infer each column's type per file, from all lines and from the first `head_rows` alone.
+
+    `lines` has `file_name`, `line_id` and `line`. The result also counts each kind of value.
+    """
+    data = csv_data_lines(lines, names).select("file_name", "line_id", "line")
+    head = top_k_per_group(data, ["file_name"], ["line_id"], head_rows).drop("place")
+    text = F.trim("text")
+    kind = (
+        F.when(text.isNull() | text.isin(*NULL_TOKENS), None)
+        .when(text.rlike(r"\A[+-]?[0-9]+\z"), "bigint")
+        .when(text.rlike(r"\A[+-]?[0-9]+\.[0-9]+\z"), "double")
+        .when(parse_date(text, [ISO_DATE]).isNotNull(), "date")
+        .otherwise("string")
+    )
+    cells = (
+        stack_tables({"file": data, "head": head}, "scope")
+        .select("file_name", "scope", _split_csv(names).alias("fields"))
+        .select("file_name", "scope", "fields.*")
+        .unpivot(["file_name", "scope"], list(names), "column_name", "text")
+        .withColumn("kind", kind)
+    )
+    in_file = F.col("scope") == "file"
+    return cells.groupBy("file_name", "column_name").agg(
+        F.count_if(in_file & F.isnotnull("kind")).alias("n_values"),
+        F.count_if(in_file & F.expr("kind = 'bigint'")).alias("n_integer"),
+        F.count_if(in_file & F.expr("kind IN ('bigint', 'double')")).alias("n_number"),
+        F.count_if(in_file & F.expr("kind = 'date'")).alias("n_date"),
+        _narrowest_type(in_file).alias("inferred_type"),
+        _narrowest_type(~in_file).alias("head_type"),
+    )

@@ -1,0 +1,46 @@
+"""Size checks, and intermediate tables for plans that read their input more than once."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.sources.files import write_parquet
+from tablewright.sources.storage import new_folder
+
+SMALL_BYTES_SETTING = "spark.tablewright.smallTableBytes"
+DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
+
+MIN_TASK_ROWS_SETTING = "spark.tablewright.minTaskRows"
+DEFAULT_MIN_TASK_ROWS = 50_000
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Tell from Spark's size estimate whether a table fits into one task or a broadcast.
+
+    The estimate comes from the sizes of the files read. Filters and aggregations do not lower it
+    and an unknown size counts as large, so it errs on the safe side.
+    """
+    limit = int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of one key may meet in a task: a quarter of an even partition's share."""
+    least = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
+    return max(least, total_rows // (4 * shuffle_partitions(spark)))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a table once into the shared folder and return a scan of it.
+
+    The copy outlives lost executors, and it has a true size from which joins are planned.
+    """
+    return write_parquet(frame, new_folder(frame.sparkSession, "stage"))
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Materialize a derived table, unless its inputs are so small that recomputing is cheaper."""
+    return frame if is_small(frame) else materialize(frame)

@@ -1,0 +1,102 @@
+"""Paths and small files on any storage that Spark can reach: HDFS, object stores, local disk."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class MissingInputError(FileNotFoundError):
+    """A job was started before the data or the model that it reads was there."""
+
+
+def join_path(folder: str, *names: str) -> str:
+    """Append names to a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str, advice: str) -> str:
+    """Return `path`, or stop with a message that says how to get what should be there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"{path} does not exist. {advice}")
+    return path
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in name order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
+def data_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write one small JSON document."""
+    write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    return json.loads(read_text(spark, path))
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for intermediate data, which every executor can reach and none takes with it.
+
+    It is the session's `spark.checkpoint.dir`. Only a single-machine session may leave that
+    unset and gets a temporary folder. Afterwards `DataFrame.checkpoint()` is usable too.
+    """
+    context = spark.sparkContext
+    active = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="tablewright-")
+    if active is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return join_path(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
