@@ -1,0 +1 @@
+"""Training, selecting, saving and evaluating models, on top of Spark MLlib."""

@@ -1,0 +1,44 @@
+"""A trained model with everything that is needed to use it later."""
+
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.ml import Model, classification, regression
+from pyspark.sql import SparkSession
+
+from tablewright.ml.preprocessing import Preprocessor
+from tablewright.sources import storage
+
+_MANIFEST = "bundle.json"
+
+
+@dataclass(frozen=True)
+class ModelBundle:
+    """An MLlib model, its preprocessing if it has any, and settings such as a threshold."""
+
+    model: Model
+    preprocessor: Preprocessor | None = None
+    settings: dict[str, Any] = field(default_factory=dict)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the bundle. The manifest comes last, so a half-written one is never loaded."""
+        self.model.write().overwrite().save(storage.join_path(folder, "model"))
+        manifest = {"model_class": type(self.model).__name__, "settings": self.settings}
+        if self.preprocessor:
+            manifest["feature_columns"] = self.preprocessor.feature_names
+            manifest["preprocessor"] = asdict(self.preprocessor)
+        storage.write_json(spark, storage.join_path(folder, _MANIFEST), manifest)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
+        """Read a stored bundle, or stop with a clear message if there is none."""
+        path = storage.join_path(folder, _MANIFEST)
+        manifest = storage.read_json(spark, storage.require(spark, path, "Train the model first."))
+        name = manifest["model_class"]
+        model_class = getattr(classification, name, None) or getattr(regression, name)
+        preprocessor = manifest.get("preprocessor")
+        return cls(
+            model_class.load(storage.join_path(folder, "model")),
+            Preprocessor(**preprocessor) if preprocessor else None,
+            manifest["settings"],
+        )

@@ -1,0 +1,93 @@
+"""Linear models.
+
+Squared error depends on the rows only through their means and covariances. Least squares and
+gradient descent therefore scan the table once, however many epochs follow.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.ml.training import LABEL
+from tablewright.operators.linalg import column_moments
+
+_NO_SPREAD = 1e-12
+
+
+def logistic_regression(rows: int, c: float = 1.0) -> LogisticRegression:
+    """Logistic regression whose L2 penalty is given as the error cost `c`, for so many rows."""
+    penalty = 1 / (c * max(rows, 1))
+    return LogisticRegression(labelCol=LABEL, regParam=penalty, standardization=False, maxIter=500)
+
+
+def linear_svm(rows: int, c: float) -> LinearSVC:
+    """A support vector classifier with error cost `c`, which standardises the rows it is fit on."""
+    return LinearSVC(labelCol=LABEL, regParam=1 / (c * max(rows, 1)))
+
+
+@dataclass(frozen=True)
+class LinearFit:
+    """An intercept and one slope per column, in the columns' own units."""
+
+    intercept: float
+    slopes: dict[str, float]
+
+    def prediction(self) -> Column:
+        """The model as an expression."""
+        return sum((F.col(name) * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
+
+
+@dataclass(frozen=True)
+class SquaredError:
+    """The mean squared error of a linear model on some rows, as a function of its weights.
+
+    Weights are those of the standardised features, after the bias in first place.
+    """
+
+    features: Sequence[str]
+    mean: np.ndarray
+    std: np.ndarray
+    gram: np.ndarray
+    target_products: np.ndarray
+    target_variance: float
+
+    @classmethod
+    def measure(cls, rows: DataFrame, features: Sequence[str]) -> "SquaredError | None":
+        """Summarise rows without gaps in one pass; None if there are no rows."""
+        moments = column_moments(rows, [*features, LABEL])
+        if not moments.rows:
+            return None
+        std = np.where(moments.std[:-1] < _NO_SPREAD, 1.0, moments.std[:-1])
+        gram = np.eye(len(features) + 1)
+        gram[1:, 1:] = moments.covariance[:-1, :-1] / np.outer(std, std)
+        products = np.r_[moments.mean[-1], moments.covariance[:-1, -1] / std]
+        return cls(features, moments.mean[:-1], std, gram, products, moments.covariance[-1, -1])
+
+    def at(self, weights: np.ndarray) -> float:
+        """The error of these weights."""
+        slopes = weights[1:]
+        explained = slopes @ (2 * self.target_products[1:] - self.gram[1:, 1:] @ slopes)
+        offset = weights[0] - self.target_products[0]
+        return float(offset**2 + max(self.target_variance - explained, 0))
+
+    def minimum(self) -> np.ndarray:
+        """The least-squares weights; the shortest ones if features are collinear."""
+        return np.linalg.lstsq(self.gram, self.target_products, rcond=_NO_SPREAD)[0]
+
+    def descend(self, learning_rate: float, epochs: int) -> tuple[np.ndarray, list[float]]:
+        """Full-batch gradient descent from zero: the final weights, and the error before each step."""
+        weights, losses = np.zeros(len(self.gram)), []
+        for _ in range(epochs):
+            losses.append(self.at(weights))
+            weights = weights - 2 * learning_rate * (self.gram @ weights - self.target_products)
+        return weights, losses
+
+    def in_own_units(self, weights: np.ndarray) -> LinearFit:
+        """The model with the standardisation folded into its coefficients."""
+        slopes = weights[1:] / self.std
+        intercept = float(weights[0] - slopes @ self.mean)
+        return LinearFit(intercept, dict(zip(self.features, slopes.tolist())))

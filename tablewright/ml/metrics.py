@@ -1,0 +1,239 @@
+"""Evaluation metrics as tables, for any number of models at once.
+
+The inputs have the label in `y_true`, and the prediction in `y_proba` (the probability of
+class 1), `y_pred` (a class) or `predicted` (a number). `keys` tell the models apart.
+"""
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import argmax, is_finite_vector, softmax_divisor
+from tablewright.functions.binning import tier
+from tablewright.functions.numeric import flag, ratio_or_zero
+from tablewright.functions.statistics import is_constant
+from tablewright.operators.ordered import group_sum, over_order, running_sum
+from tablewright.operators.reshape import complete_slots
+from tablewright.sources.staging import stage
+
+THRESHOLD = 0.5
+
+
+def predicted_class(threshold: float = THRESHOLD) -> Column:
+    """1 if `y_proba` reaches the threshold, else 0."""
+    return flag(F.col("y_proba") >= threshold)
+
+
+def precision_recall_f1(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
+    """The three figures by name; each is 0 for a zero divisor."""
+    return {
+        "precision": ratio_or_zero(tp, tp + fp),
+        "recall": ratio_or_zero(tp, tp + fn),
+        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+    }
+
+
+def score_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct score, as `threshold`: the points of the ROC and PR curves.
+
+    `ones` and `zeros` count the rows with exactly that score, `tp` and `fp` those at or above
+    it, and `positives` and `negatives` all of them.
+    """
+    counts = (
+        scored.groupBy(*keys, F.col("y_proba").alias("threshold"))
+        .agg(F.expr("count_if(y_true = 1) AS ones"), F.expr("count_if(y_true = 0) AS zeros"))
+        .withColumn("_falling", -F.col("threshold"))
+    )
+    return over_order(
+        stage(counts),
+        keys,
+        ["_falling"],
+        tp=running_sum("ones"),
+        fp=running_sum("zeros"),
+        positives=group_sum("ones"),
+        negatives=group_sum("zeros"),
+    ).drop("_falling")
+
+
+def binary_metrics(
+    scored: DataFrame, keys: Sequence[str] = (), threshold: float = THRESHOLD
+) -> DataFrame:
+    """Confusion counts and the figures that follow from them, and three exact curve areas.
+
+    The areas are null for a model that saw one class only.
+    """
+    precision = "tp / (tp + fp)"
+    precision_before = "coalesce(try_divide(tp - ones, tp + fp - ones - zeros), 1)"
+
+    def area(name: str, height: str) -> Column:
+        mean_height = f"try_divide(sum(ones * ({height})), sum(ones))"
+        return F.expr(f"if(sum(zeros) > 0, {mean_height}, NULL) AS {name}")
+
+    def count(name: str, rows: str, side: str) -> Column:
+        return F.expr(f"coalesce(sum(if(threshold {side} {threshold}D, {rows}, 0)), 0) AS {name}")
+
+    totals = (
+        score_curve(scored, keys)
+        .groupBy(*keys)
+        .agg(
+            count("tp", "ones", ">="),
+            count("fp", "zeros", ">="),
+            count("fn", "ones", "<"),
+            count("tn", "zeros", "<"),
+            area("roc_auc", "try_divide(negatives - fp + zeros / 2, negatives)"),
+            area("pr_auc", f"({precision} + {precision_before}) / 2"),
+            area("average_precision", precision),
+        )
+    )
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    figures = {"accuracy": F.try_divide(tp + tn, tp + fp + fn + tn)} | precision_recall_f1(tp, fp, fn)
+    return totals.withColumns(figures).select(
+        *keys, tp, fp, fn, tn, *figures, "roc_auc", "pr_auc", "average_precision"
+    )
+
+
+def sweep_thresholds(
+    scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float]
+) -> DataFrame:
+    """Confusion counts and F1 at each of some rising thresholds; `is_best` marks the first best.
+
+    Each row is counted once, at the highest threshold that it reaches, and the counts are summed
+    downwards from there.
+    """
+    reached = tier("y_proba", thresholds, range(len(thresholds) + 1), edge_goes_up=True)
+    counts = scored.groupBy(*keys, reached.alias("reached")).agg(
+        F.expr("count_if(y_true = 1) AS ones"), F.expr("count_if(y_true = 0) AS zeros")
+    )
+    steps = complete_slots(counts, keys, "reached", len(thresholds) + 1, {"ones": 0, "zeros": 0})
+    model = Window.partitionBy(*keys)
+    tp, fp = (F.sum(name).over(model.orderBy(F.desc("reached"))) for name in ("ones", "zeros"))
+    return (
+        steps.withColumns({"tp": tp, "fp": fp, "fn": F.sum("ones").over(model) - tp})
+        .where("reached > 0")
+        .select(
+            *keys,
+            F.expr("reached - 1 AS step"),
+            F.element_at(F.lit(list(thresholds)), F.col("reached")).alias("threshold"),
+            "tp",
+            "fp",
+            "fn",
+            precision_recall_f1(F.col("tp"), F.col("fp"), F.col("fn"))["f1"].alias("f1"),
+        )
+        .withColumn("is_best", F.row_number().over(model.orderBy(F.desc("f1"), "step")) == 1)
+    )
+
+
+def calibration_bins(scored: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Errors, positive rate and confidence in equal, right-closed bins of the score."""
+    edges = [index / bins for index in range(1, bins)]
+    is_wrong = predicted_class() != F.col("y_true")
+    summary = scored.groupBy(*keys, tier("y_proba", edges, range(bins)).alias("bin")).agg(
+        F.count("*").alias("n"),
+        F.count_if(is_wrong).alias("errors"),
+        F.avg(flag(is_wrong)).alias("error_rate"),
+        F.avg("y_true").alias("positive_rate"),
+        F.expr("avg(greatest(y_proba, 1 - y_proba)) AS mean_confidence"),
+    )
+    return complete_slots(summary, keys, "bin", bins, {"n": 0, "errors": 0})
+
+
+def _with_softmax_terms(outputs: DataFrame, classes: int) -> DataFrame:
+    return (
+        outputs.where(is_finite_vector("logits", classes))
+        .withColumn("_peak", F.array_max("logits").cast("double"))
+        .withColumn("_divisor", softmax_divisor("logits", "_peak"))
+    )
+
+
+def predictions_from_logits(outputs: DataFrame, classes: int) -> DataFrame:
+    """Add `y_pred` and the cross-entropy `loss` to the rows with usable `logits` and label."""
+    labelled = outputs.where(F.col("y_true").between(0, classes - 1))
+    loss = F.expr("_peak - logits[y_true] + ln(_divisor)")
+    with_terms = _with_softmax_terms(labelled, classes)
+    return with_terms.withColumns({"y_pred": argmax("logits"), "loss": loss}).drop("_peak", "_divisor")
+
+
+def top_classes(outputs: DataFrame, classes: int, k: int) -> DataFrame:
+    """`k` rows per row with usable `logits`: `place`, `class_id` and softmax `probability`."""
+    ranked = "sort_array(transform(logits, (logit, i) -> struct(-logit AS cost, i AS class_id)))"
+    return (
+        _with_softmax_terms(outputs, classes)
+        .selectExpr("*", f"posexplode(slice({ranked}, 1, {k})) AS (_index, _class)")
+        .selectExpr(
+            *outputs.columns,
+            "_index + 1 AS place",
+            "_class.class_id",
+            "exp(-_class.cost - _peak) / _divisor AS probability",
+        )
+    )
+
+
+def class_metrics(predictions: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
+    """One row per model and class from 0: its confusion row, precision, recall and F1.
+
+    The model's `accuracy`, `macro_f1` and mean of the input's `loss` repeat on each of its rows.
+    """
+    cells = predictions.groupBy(*keys, "y_true", "y_pred").agg(
+        F.count("*").alias("n"), F.sum("loss").alias("loss")
+    )
+    models = cells.groupBy(*keys).agg(
+        F.expr("map_from_entries(collect_list((array(y_true, y_pred), n))) AS cells"),
+        F.expr("try_divide(sum(if(y_true = y_pred, n, 0)), sum(n)) AS accuracy"),
+        F.expr("try_divide(sum(loss), sum(n)) AS loss"),
+    )
+    each_class = f"sequence(0, {classes - 1})"
+    matrix = f"transform({each_class}, t -> transform({each_class}, p -> nvl(cells[array(t, p)], 0)))"
+    tallies = """transform(matrix, (confusion, class_id) -> struct(
+        class_id AS class_id,
+        confusion AS confusion,
+        confusion[class_id] AS hits,
+        aggregate(confusion, 0L, (total, n) -> total + n) AS support,
+        aggregate(matrix, 0L, (total, other) -> total + other[class_id]) AS claimed))"""
+    f1_sum = "aggregate(tallies, 0D, (f1, c) -> f1 + 2 * c.hits / greatest(c.support + c.claimed, 1))"
+    return (
+        models.withColumn("matrix", F.expr(matrix))
+        .withColumn("tallies", F.expr(tallies))
+        .selectExpr(*keys, "accuracy", "loss", f"{f1_sum} / {classes} AS macro_f1", "inline(tallies)")
+        .selectExpr(
+            *keys,
+            "class_id",
+            "support",
+            "confusion",
+            "transform(confusion, n -> n / greatest(support, 1)) AS confusion_share",
+            "hits / greatest(claimed, 1) AS precision",
+            "hits / greatest(support, 1) AS recall",
+            "2 * hits / greatest(support + claimed, 1) AS f1",
+            "accuracy",
+            "macro_f1",
+            "loss",
+        )
+    )
+
+
+def class_report(predictions: DataFrame, names: Sequence[Any]) -> dict[str, Any]:
+    """The `class_metrics` of one model as a JSON-ready document, with the classes named."""
+    rows = sorted(class_metrics(predictions, [], len(names)).collect())
+    figures = ("precision", "recall", "f1", "support")
+    return {
+        "accuracy": rows[0].accuracy,
+        "macro_f1": rows[0].macro_f1,
+        "loss": rows[0].loss,
+        "classes": {name: {key: row[key] for key in figures} for name, row in zip(names, rows)},
+        "confusion_matrix": [row.confusion for row in rows],
+    }
+
+
+def regression_metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """`n`, `mae`, `mse`, `rmse`, `r2` and `mape`; the last skips labels that are 0."""
+    error = F.col("predicted") - F.col("y_true")
+    mse = F.avg(error * error)
+    return predictions.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.avg(F.abs(error)).alias("mae"),
+        mse.alias("mse"),
+        F.sqrt(mse).alias("rmse"),
+        F.when(~is_constant("y_true"), 1 - F.try_divide(mse, F.var_pop("y_true"))).alias("r2"),
+        (100 * F.avg(F.abs(F.try_divide(error, "y_true")))).alias("mape"),
+    )

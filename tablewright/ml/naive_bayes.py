@@ -1,0 +1,85 @@
+"""A two-class naive Bayes text model whose weights are a table.
+
+MLlib's text models hold one dense coefficient per word in a single process. This one is trained
+by an aggregation and applied by a join, so the vocabulary may be as large as it likes.
+Documents are given as `occurrences`: one row per document and distinct `token_id` in it.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.training import LABEL
+from tablewright.operators.joins import lookup
+from tablewright.sources import files, storage
+
+_COUNTS_SCHEMA = "token_id int, in_class_0 bigint, in_class_1 bigint"
+_MANIFEST = "model.json"
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """Per token the documents of each class that hold it, and the totals to compare them with."""
+
+    counts: DataFrame
+    documents: list[int]
+    occurrences: list[int]
+    tokens: int
+    smoothing: float = 1.0
+
+    @classmethod
+    def fit(cls, occurrences: DataFrame, documents: list[int], folder: str) -> "NaiveBayes":
+        """Count labelled occurrences into `folder`; `documents` is the size of each class."""
+        per_class = [F.expr(f"count_if({LABEL} = {label}) AS in_class_{label}") for label in (0, 1)]
+        counts = occurrences.where("token_id IS NOT NULL").groupBy("token_id").agg(*per_class)
+        stored = files.write_parquet(counts, storage.join_path(folder, "counts"))
+        tokens, *totals = stored.selectExpr("count(*)", "sum(in_class_0)", "sum(in_class_1)").first()
+        return cls(stored, documents, [total or 0 for total in totals], tokens)
+
+    def save(self, folder: str) -> None:
+        """Complete the model in the folder that it was fitted into."""
+        figures = {name: value for name, value in vars(self).items() if name != "counts"}
+        storage.write_json(self.counts.sparkSession, storage.join_path(folder, _MANIFEST), figures)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
+        """Read a stored model, or stop with a clear message if there is none."""
+        path = storage.require(spark, storage.join_path(folder, _MANIFEST), "Train the model first.")
+        counts = spark.read.schema(_COUNTS_SCHEMA).parquet(storage.join_path(folder, "counts"))
+        return cls(counts, **storage.read_json(spark, path))
+
+    def _log_odds(self) -> Column:
+        """Aggregate one document's occurrences, joined with the counts."""
+        negative, positive = (
+            F.log(F.col(f"in_class_{label}") + self.smoothing)
+            - math.log(self.occurrences[label] + self.smoothing * max(self.tokens, 1))
+            for label in (0, 1)
+        )
+        # Decimals add up to the same sum in any order, so equal texts get equal scores.
+        evidence = F.sum((positive - negative).cast("decimal(8, 6)")).cast("double")
+        prior = math.log((self.documents[1] + 1) / (self.documents[0] + 1))
+        return F.coalesce(evidence, F.lit(0.0)) + prior
+
+    def predict(self, occurrences: DataFrame, document: Sequence[str]) -> DataFrame:
+        """One row per `document`, with `y_proba`. Unknown tokens are evidence for neither class."""
+        probability = 1 / (1 + F.exp(-self._log_odds()))
+        weighed = lookup(occurrences, self.counts, ["token_id"])
+        return weighed.groupBy(*document).agg(probability.alias("y_proba"))
+
+    def tuned_on(
+        self, occurrences: DataFrame, document_id: str, smoothings: Sequence[float]
+    ) -> "NaiveBayes":
+        """The model with the smoothing that gets the most of these labelled documents right."""
+        models = [replace(self, smoothing=smoothing) for smoothing in smoothings]
+        verdicts = F.array(*[(model._log_odds() > 0).cast("int") for model in models])
+        hits = (
+            lookup(occurrences, self.counts, ["token_id"])
+            .groupBy(document_id, LABEL)
+            .agg(verdicts.alias("verdicts"))
+            .selectExpr(*[f"count_if(verdicts[{index}] = {LABEL})" for index in range(len(models))])
+            .first()
+        )
+        return models[hits.index(max(hits))]

@@ -1,0 +1,90 @@
+"""Feature vectors from raw columns, with statistics that are learned once and then only applied."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions import statistics
+from tablewright.operators.missing import fill_constants
+from tablewright.operators.quantiles import column_medians, column_modes
+from tablewright.operators.reshape import melt_numbers
+
+MAX_INDICATORS = 100_000
+
+
+@dataclass(frozen=True)
+class Preprocessor:
+    """Fills gaps, optionally standardises, and adds one indicator per known category.
+
+    The vector always has the layout of `feature_names`: a category that was not seen in fitting
+    sets no indicator, and one that is absent from the rows at hand keeps its place as 0.
+    """
+
+    numeric: list[str]
+    fills: dict[str, Any]
+    scales: dict[str, list[float]] = field(default_factory=dict)
+    categories: dict[str, list[str]] = field(default_factory=dict)
+
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str] = (),
+        *,
+        standardize: bool = False,
+        fill_categories: bool = False,
+    ) -> "Preprocessor":
+        """Learn exact medians, the categories and, on request, scales and modes from `train`."""
+        fills = {name: median or 0.0 for name, median in column_medians(train, numeric).items()}
+        if fill_categories:
+            fills |= column_modes(train, categorical)
+        fitted = cls(list(numeric), fills, categories=_categories(train, categorical))
+        return fitted.standardized_on(train) if standardize else fitted
+
+    def standardized_on(self, train: DataFrame) -> "Preprocessor":
+        """A copy that also scales the filled numbers to the mean 0 and variance 1 of `train`."""
+        values = melt_numbers(fill_constants(train, self.fills), [], self.numeric)
+        spread = F.array(statistics.centre("value"), statistics.scale("value"))
+        return replace(self, scales=dict(values.groupBy("column_name").agg(spread).collect()))
+
+    @property
+    def feature_names(self) -> list[str]:
+        """What each entry of the vector means."""
+        indicators = [f"{name}_{value}" for name, known in self.categories.items() for value in known]
+        return self.numeric + indicators
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add the vector column `features`; the other columns stay as they are."""
+        rows = fill_constants(frame.withColumn("_raw", F.struct(*frame.columns)), self.fills)
+        rows = rows.withColumns(
+            {name: (F.col(name) - mean) / std for name, (mean, std) in self.scales.items()}
+        )
+        indexes = [f"_{name}_index" for name in self.categories]
+        indicators = [f"_{name}_indicators" for name in self.categories]
+        if self.categories:
+            # Unknown values get the last index, which is the one that the encoder drops.
+            rows = StringIndexerModel.from_arrays_of_labels(
+                list(self.categories.values()), list(self.categories), indexes, "keep"
+            ).transform(rows)
+            rows = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=self.numeric + indicators, outputCol="features")
+        return assembler.transform(rows).select("_raw.*", "features")
+
+
+def _categories(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    if not columns:
+        return {}
+    pairs = train.unpivot([], list(columns), "name", "value").dropna().distinct()
+    found = sorted(pairs.limit(MAX_INDICATORS + 1).collect())
+    if len(found) > MAX_INDICATORS:
+        raise ValueError(
+            f"{', '.join(columns)} would need more than {MAX_INDICATORS} indicators. "
+            "Use a target encoding from operators.encoding instead."
+        )
+    known = {column: [value for name, value in found if name == column] for column in columns}
+    return {column: values for column, values in known.items() if values}

@@ -1,0 +1,99 @@
+"""Choosing among models and features: cross-validation, parameter search and elimination."""
+
+import random
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import product
+from typing import Any, TypeVar
+
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import DataFrame
+
+from tablewright.ml.linear import logistic_regression
+from tablewright.ml.training import LABEL
+from tablewright.operators.sampling import SEED
+from tablewright.session import run_concurrently
+
+Score = TypeVar("Score")
+
+
+def accuracy(model: Model, rows: DataFrame) -> float | None:
+    """The share of the rows that a classifier gets right."""
+    return model.transform(rows).selectExpr(f"avg(int(prediction = {LABEL}))").first()[0]
+
+
+def roc_auc(model: Model, rows: DataFrame) -> float:
+    """The exact area under a classifier's ROC curve."""
+    return BinaryClassificationEvaluator(labelCol=LABEL, numBins=0).evaluate(model.transform(rows))
+
+
+def mean_squared_error(model: Model, rows: DataFrame) -> float | None:
+    """The mean squared error of a regressor."""
+    return model.transform(rows).selectExpr(f"avg(pow(prediction - {LABEL}, 2))").first()[0]
+
+
+def parameter_grid(space: Mapping[str, Sequence]) -> list[dict[str, Any]]:
+    """Every combination of the given values."""
+    return [dict(zip(space, values)) for values in product(*space.values())]
+
+
+def parameter_sample(
+    space: Mapping[str, Sequence], count: int, seed: int = SEED
+) -> list[dict[str, Any]]:
+    """`count` distinct random combinations of the given values, or all if there are fewer."""
+    grid = parameter_grid(space)
+    return random.Random(seed).sample(grid, min(count, len(grid)))
+
+
+def cross_validate(
+    estimators: Sequence[Estimator],
+    rows: DataFrame,
+    folds: int,
+    score: Callable[[Model, DataFrame], Score],
+) -> list[list[Score]]:
+    """Each estimator's score on each `fold`, after training on the others.
+
+    Unlike MLlib's `CrossValidator`, this runs the folds side by side and keeps every score.
+    """
+
+    def trial(estimator: Estimator, fold: int) -> Score:
+        model = estimator.copy().fit(rows.where(f"fold != {fold}"))
+        return score(model, rows.where(f"fold = {fold}"))
+
+    trials = [partial(trial, *case) for case in product(estimators, range(folds))]
+    scores = run_concurrently(rows.sparkSession, trials)
+    return [scores[start : start + folds] for start in range(0, len(scores), folds)]
+
+
+@dataclass(frozen=True)
+class Elimination:
+    """The features dropped, in order; the coefficients of the others; accuracy before and after."""
+
+    dropped: list[str]
+    coefficients: dict[str, float]
+    accuracy_with_all: float | None
+    accuracy_with_selected: float | None
+
+
+def eliminate_features(
+    train: DataFrame, held_out: DataFrame, names: Sequence[str], keep: int
+) -> Elimination:
+    """Refit a logistic model on standardised features, dropping the weakest until `keep` remain."""
+    estimator = logistic_regression(train.count())
+    remaining, dropped, accuracies = list(names), [], []
+    while True:
+        indices = [names.index(name) for name in remaining]
+        slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=indices)
+        model = estimator.setFeaturesCol("chosen").fit(slicer.transform(train))
+        coefficients = model.coefficients.toArray()
+        is_last = len(remaining) <= keep
+        if is_last or not dropped:
+            accuracies.append(accuracy(model, slicer.transform(held_out)))
+        if is_last:
+            kept = dict(zip(remaining, coefficients.tolist()))
+            return Elimination(dropped, kept, accuracies[0], accuracies[-1])
+        dropped.append(remaining.pop(np.abs(coefficients).argmin()))

@@ -1,0 +1,70 @@
+"""Feeding MLlib estimators and reading their predictions.
+
+Every estimator here reads the vector `features` and the label `y_true`.
+"""
+
+import math
+
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import argmax
+from tablewright.sources.storage import shared_dir
+
+LABEL = "y_true"
+
+_FEWEST_ROWS_PER_TASK = 50_000
+_MOST_ROWS_PER_TASK = 2_000_000
+_SMALLEST_PROBABILITY = 1e-15
+
+
+def pin_for_training(frame: DataFrame, row_id: str) -> DataFrame:
+    """Checkpoint rows in a fixed order and in partitions sized for many passes.
+
+    A fit scans its input hundreds of times, so the steps before it must not be redone when an
+    executor is lost. MLlib samples rows by their position, so the order fixes the model.
+    """
+    spark = frame.sparkSession
+    rows = frame.count()
+    partitions = max(
+        min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+        math.ceil(rows / _MOST_ROWS_PER_TASK),
+        1,
+    )
+    shared_dir(spark)
+    return frame.repartition(partitions, row_id).sortWithinPartitions(row_id).checkpoint()
+
+
+def rows_in(frame: DataFrame, split: str) -> DataFrame:
+    """The rows of one `split`: train, val or test."""
+    return frame.where(F.col("split") == split)
+
+
+def cross_entropy(probability: Column) -> Column:
+    """The loss of giving the true class this probability; large but finite for 0 or null."""
+    return -F.log(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)))
+
+
+def _with_probabilities(model: Model, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("_p"))
+
+
+def predict_probability(model: Model, rows: DataFrame) -> DataFrame:
+    """Add `y_proba`, the probability of class 1."""
+    scored = _with_probabilities(model, rows)
+    return scored.withColumn("y_proba", F.expr("coalesce(get(_p, 1), 0)")).drop("_p")
+
+
+def predict_class(model: Model, rows: DataFrame) -> DataFrame:
+    """Add the most probable class `y_pred`, its `confidence`, and the `loss` of labelled rows."""
+    columns = {"y_pred": argmax("_p"), "confidence": F.array_max("_p")}
+    if LABEL in rows.columns:
+        columns["loss"] = cross_entropy(F.get("_p", LABEL))
+    return _with_probabilities(model, rows).withColumns(columns).drop("_p")
+
+
+def predict_number(model: Model, rows: DataFrame) -> DataFrame:
+    """Add the estimate `predicted`."""
+    return model.transform(rows).withColumnRenamed("prediction", "predicted")

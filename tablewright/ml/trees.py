@@ -1,0 +1,181 @@
+"""Tree ensembles: settings, early stopping and feature importance for MLlib's learners."""
+
+import re
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.metrics import binary_metrics
+from tablewright.ml.training import LABEL, predict_probability
+from tablewright.operators.sampling import SEED, shuffle
+from tablewright.sources.staging import stage
+
+# MLlib numbers a tree's nodes in 32 bits; this depth stands for "unlimited".
+DEEPEST = 30
+
+_FIRST_HORIZON_IN_PATIENCES = 4
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of gradient-boosted trees. Features are sampled anew for every split."""
+
+    n_estimators: int
+    max_depth: int = 4
+    learning_rate: float = 0.05
+    subsample: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_rows: int = 1
+    min_gain: float = 0.0
+    seed: int = SEED
+
+    def _parameters(self) -> dict[str, Any]:
+        return {
+            "labelCol": LABEL,
+            "maxIter": self.n_estimators,
+            "maxDepth": self.max_depth,
+            "stepSize": self.learning_rate,
+            "subsamplingRate": self.subsample,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "minInstancesPerNode": self.min_leaf_rows,
+            "minInfoGain": self.min_gain,
+            "seed": self.seed,
+        }
+
+    def classifier(self) -> GBTClassifier:
+        """An estimator with logistic loss."""
+        return GBTClassifier(**self._parameters())
+
+    def regressor(self) -> GBTRegressor:
+        """An estimator with squared error."""
+        return GBTRegressor(**self._parameters())
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The settings of a random forest. `max_features` is sqrt, log2 or all."""
+
+    n_estimators: int
+    max_depth: int | None
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    max_features: str = "sqrt"
+    seed: int = SEED
+
+    def _parameters(self) -> dict[str, Any]:
+        return {
+            "labelCol": LABEL,
+            "numTrees": self.n_estimators,
+            "maxDepth": self.max_depth or DEEPEST,
+            # MLlib limits only leaves. With leaves of half that size, no smaller node is split.
+            "minInstancesPerNode": max(self.min_leaf_rows, (self.min_split_rows + 1) // 2),
+            "featureSubsetStrategy": self.max_features,
+            "seed": self.seed,
+        }
+
+    def classifier(self) -> RandomForestClassifier:
+        """An estimator for classes numbered from 0."""
+        return RandomForestClassifier(**self._parameters())
+
+    def regressor(self) -> RandomForestRegressor:
+        """An estimator for numbers."""
+        return RandomForestRegressor(**self._parameters())
+
+
+def first_trees(
+    spark: SparkSession, model: GBTClassificationModel, count: int
+) -> GBTClassificationModel:
+    """The model as it was after `count` trees, which spares fitting it again."""
+    jvm, full = spark._jvm, model._java_obj
+    trees = jvm.java.util.Arrays.copyOf(full.trees(), count)
+    weights = jvm.java.util.Arrays.copyOf(full.treeWeights(), count)
+    constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(constructor(f"{model.uid}_{count}", trees, weights))
+
+
+def patience_runs_out(losses: Sequence[float], patience: int) -> int | None:
+    """After how many losses the last `patience` have brought no new low, if that happens."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = index
+        if index - best == patience:
+            return index + 1
+    return None
+
+
+@dataclass(frozen=True)
+class EarlyStopped:
+    """The model with the lowest validation loss, and both losses after each tree grown."""
+
+    model: GBTClassificationModel
+    best_trees: int
+    train_losses: list[float]
+    val_losses: list[float]
+
+
+def boost_with_early_stopping(
+    train: DataFrame, validation: DataFrame, settings: Boosting, patience: int
+) -> EarlyStopped:
+    """Grow trees until `patience` in a row bring no new lowest validation loss.
+
+    MLlib can only stop at the first setback and cannot continue a fit. So a generous number of
+    trees is grown, and doubled if patience has not run out; the seed repeats the earlier trees.
+    """
+
+    def losses(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
+        # MLlib's logistic loss is twice the negative log-likelihood.
+        return [loss / 2 for loss in model.evaluateEachIteration(rows)]
+
+    horizon, stop = _FIRST_HORIZON_IN_PATIENCES * patience, None
+    while stop is None:
+        trees = min(horizon, settings.n_estimators)
+        model = replace(settings, n_estimators=trees).classifier().fit(train)
+        val_losses = losses(model, validation)
+        stop = patience_runs_out(val_losses, patience)
+        if stop is None and trees == settings.n_estimators:
+            stop = trees
+        horizon *= 2
+
+    val_losses = val_losses[:stop]
+    best = val_losses.index(min(val_losses)) + 1
+    best_model = first_trees(train.sparkSession, model, best)
+    return EarlyStopped(best_model, best, losses(model, train)[:stop], val_losses)
+
+
+def split_counts(model: GBTClassificationModel) -> list[int]:
+    """How often the trees split on each feature."""
+    counts = Counter(map(int, re.findall(r"If \(feature (\d+) ", model.toDebugString)))
+    return [counts[index] for index in range(model.numFeatures)]
+
+
+def permutation_importance(
+    model: GBTClassificationModel, held_out: DataFrame, row_id: str, repeats: int
+) -> list[float | None]:
+    """For each feature, the mean fall in ROC AUC when its values are shuffled among the rows.
+
+    Every repeat gives each row a donor, the row that takes its slot in another random order.
+    All features and repeats are then scored and measured in one job.
+    """
+    width = model.numFeatures
+    rows = held_out.select(row_id, LABEL, vector_to_array("features").alias("values"))
+    copies = rows.withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
+    donors = shuffle(copies, row_id, ["repeat"]).selectExpr("repeat", "slot", "values AS donated")
+    swapped = F.expr("transform(values, (value, i) -> if(i = feature, donated[i], value))")
+    trials = (
+        stage(shuffle(rows, row_id).join(donors, "slot"))
+        .repartition("slot")
+        .withColumn("feature", F.expr(f"explode(sequence(0, {width - 1}))"))
+        .select("feature", "repeat", LABEL, array_to_vector(swapped).alias("features"))
+    )
+    intact = binary_metrics(predict_probability(model, held_out)).first().roc_auc
+    aucs = binary_metrics(predict_probability(model, trials), ["feature", "repeat"])
+    drops = dict(aucs.groupBy("feature").agg(F.lit(intact) - F.avg("roc_auc")).collect())
+    return [drops.get(feature) for feature in range(width)]

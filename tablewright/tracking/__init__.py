@@ -1,0 +1 @@
+"""Experiment tracking and a model registry, kept as tables of events."""

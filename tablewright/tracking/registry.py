@@ -1,0 +1,113 @@
+"""A model registry: versions, their stages and their aliases.
+
+The registry keeps one decisive event per version and per stage or alias that it was ever given.
+That is all the history that can still matter, also for events that arrive late, and merging it
+with new events is a plain aggregation that repeats and reordering cannot disturb.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.joins import lookup
+from tablewright.operators.ranking import first_per_key
+from tablewright.sources.batch_tables import UpsertTable
+from tablewright.sources.staging import stage
+from tablewright.sources.storage import join_path
+
+_VERSION = ["model_name", "version"]
+_DECISION = [*_VERSION, "kind", "value"]
+_DECISIONS_SCHEMA = """model_name string, version int, kind string, value string,
+    event struct<logged_at: timestamp_ntz, event_id: bigint, run_id: string>"""
+_VERSIONS_SCHEMA = """model_name string, version int, run_id string, stage string,
+    aliases array<string>, is_latest boolean"""
+
+
+def registry_events(events: DataFrame) -> DataFrame:
+    """The tracking events that concern the registry, in the shape in which it keeps them."""
+    return events.where(
+        """(kind = 'register' AND version IS NOT NULL)
+           OR (kind IN ('stage', 'alias') AND text_value IS NOT NULL)"""
+    ).selectExpr(
+        "name AS model_name",
+        "version",
+        "kind",
+        "if(kind = 'register', '', text_value) AS value",
+        "struct(logged_at, event_id, run_id) AS event",
+    )
+
+
+def _decisive(events: DataFrame) -> DataFrame:
+    """The first registration, and the last move to each stage or alias, of every version."""
+    return events.groupBy(*_DECISION).agg(
+        F.expr("if(kind = 'register', min(event), max(event)) AS event")
+    )
+
+
+def _versions(decisions: DataFrame) -> DataFrame:
+    versions = stage(
+        decisions.groupBy(*_VERSION)
+        .agg(
+            F.expr("max(event.run_id) FILTER (WHERE kind = 'register') AS run_id"),
+            F.expr("max_by(value, event) FILTER (WHERE kind = 'stage') AS last_stage"),
+            F.expr("max(event) FILTER (WHERE kind = 'stage' AND value = 'Production') AS promoted"),
+        )
+        .where("run_id IS NOT NULL")
+    )
+    models = versions.groupBy("model_name").agg(
+        F.max("version").alias("latest_version"), F.max("promoted").alias("last_promotion")
+    )
+    claims = decisions.where("kind = 'alias'").join(versions, _VERSION, "left_semi")
+    aliases = (
+        first_per_key(claims, ["model_name", "value"], [F.desc("event")])
+        .groupBy(*_VERSION)
+        .agg(F.sort_array(F.collect_list("value")).alias("aliases"))
+    )
+    return (
+        lookup(versions.join(aliases, _VERSION, "left"), stage(models), ["model_name"])
+        .selectExpr(
+            *_VERSION,
+            "run_id",
+            """CASE WHEN last_stage = 'Production' AND promoted < last_promotion THEN 'Archived'
+                    ELSE coalesce(last_stage, 'None') END AS stage""",
+            "coalesce(aliases, array()) AS aliases",
+            "version = latest_version AS is_latest",
+        )
+    )
+
+
+class ModelRegistry:
+    """The registry stored in one folder. One job at a time may merge into it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._decisions = UpsertTable(
+            spark, join_path(folder, "decisions"), _DECISIONS_SCHEMA, _DECISION
+        )
+        self._versions = UpsertTable(
+            spark, join_path(folder, "versions"), _VERSIONS_SCHEMA, _VERSION
+        )
+
+    def merge(self, events: DataFrame) -> None:
+        """Apply tracking events; only the models that they name are rewritten.
+
+        A move to Production archives the model's previous Production version, and an alias
+        belongs to the version that got it last. After a failure, merge the same events again.
+        """
+        arrivals = registry_events(events)
+        named = stage(arrivals.select("model_name").distinct())
+
+        def stored_for_named_models() -> DataFrame:
+            return lookup(self._decisions.read(), named, ["model_name"], "left_semi")
+
+        batch_id = max(self._decisions.batches(), default=-1) + 1
+        self._decisions.write(_decisive(arrivals.unionByName(stored_for_named_models())), batch_id)
+        self._versions.write(_versions(stored_for_named_models()), batch_id)
+
+    def versions(self) -> DataFrame:
+        """One row per registered version, with its stage and aliases."""
+        return self._versions.read()
+
+    def unregistered(self, events: DataFrame) -> DataFrame:
+        """The stage and alias events that name a version that the registry does not know."""
+        known = self.versions().select(*_VERSION)
+        strays = lookup(registry_events(events), known, _VERSION, "left_anti")
+        return strays.select(*_DECISION, "event.*").distinct()

@@ -1,0 +1,52 @@
+"""The current state of training runs, from their events.
+
+The newest event decides, by keys that the events carry themselves. Copies and the order of
+arrival therefore change nothing, and the same expression serves batch and streaming jobs.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import nan_to_null
+from tablewright.functions.text import markdown_row
+
+RUN_KINDS = ("status", "param", "tag", "artifact", "metric")
+
+
+def newest_event(among: Column | None = None) -> Column:
+    """Aggregate to the deciding event: for a metric the highest step, then the latest time."""
+    event = F.struct(
+        F.expr("if(kind = 'metric', step, NULL) AS metric_step"),
+        "logged_at",
+        "event_id",
+        "text_value",
+        nan_to_null("num_value").alias("num_value"),
+        "step",
+    )
+    return F.max(event if among is None else F.when(among, event))
+
+
+def run_table(events: DataFrame, metrics: Sequence[str], params: Sequence[str]) -> DataFrame:
+    """One row per run: `started_at`, `status` and a column for each named metric and param."""
+
+    def newest(kind: str, name: str, field: str) -> Column:
+        return newest_event((F.col("kind") == kind) & (F.col("name") == name))[field].alias(name)
+
+    return events.groupBy("experiment", "run_id").agg(
+        F.min("logged_at").alias("started_at"),
+        newest_event(F.col("kind") == "status")["text_value"].alias("status"),
+        *[newest("metric", name, "num_value") for name in metrics],
+        *[newest("param", name, "text_value") for name in params],
+    )
+
+
+def markdown_sections(ranked_runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One Markdown `section` per experiment in name order, with its few runs by `place`."""
+    header = f"| {' | '.join(columns)} |\n|{' --- |' * len(columns)}"
+    lines = F.sort_array(F.collect_list(F.struct("place", markdown_row(*columns).alias("line"))))
+    table = F.array_join(lines["line"], "\n")
+    section = F.format_string("## %s\n\n%s\n%s\n", "experiment", F.lit(header), table)
+    sections = ranked_runs.groupBy("experiment").agg(section.alias("section"))
+    return sections.orderBy("experiment").select("section")

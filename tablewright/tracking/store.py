@@ -1,0 +1,119 @@
+"""An append-only store of training runs: a table of events and a folder of artifacts per run."""
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from itertools import count
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.sources import storage
+from tablewright.sources.catalog import SCHEMAS, small_table
+from tablewright.tracking.runs import newest_event, run_table
+
+_EVENT_SCHEMA = SCHEMAS["tracking_events"]
+
+
+class Run:
+    """A run in progress. What it logs is stored when it ends, or on `flush`."""
+
+    def __init__(self, spark: SparkSession, store_folder: str, experiment: str):
+        identity = uuid.uuid4()
+        self.run_id = identity.hex
+        self._spark = spark
+        self._folder = store_folder
+        self._experiment = experiment
+        # Ids rise within a run and start at random, so runs need not agree on a counter.
+        self._event_ids = count(identity.int % 2**62)
+        self._pending: list[tuple] = []
+
+    def _log(
+        self,
+        kind: str,
+        name: str,
+        text: str | None = None,
+        number: float | None = None,
+        step: int | None = None,
+        version: int | None = None,
+    ) -> None:
+        now = datetime.now(UTC).replace(tzinfo=None)
+        head = (next(self._event_ids), now, self._experiment, self.run_id)
+        self._pending.append((*head, kind, name, text, number, step, version))
+
+    def log_params(self, params: Mapping[str, Any]) -> None:
+        """Record settings, as text."""
+        for name, value in params.items():
+            self._log("param", name, text=str(value))
+
+    def log_metrics(self, metrics: Mapping[str, float | None], step: int = 0) -> None:
+        """Record measurements; a metric's highest step is its current value."""
+        for name, value in metrics.items():
+            self._log("metric", name, number=None if value is None else float(value), step=step)
+
+    def set_tags(self, tags: Mapping[str, str]) -> None:
+        """Record free-form labels."""
+        for name, value in tags.items():
+            self._log("tag", name, text=value)
+
+    def register_model(self, model_name: str, version: int) -> None:
+        """Record that this run's model is a version of a registered model."""
+        self._log("register", model_name, version=version)
+
+    @contextmanager
+    def artifact(self, name: str) -> Iterator[str]:
+        """Give the path to write an artifact to, and record it once it has been written."""
+        path = storage.join_path(self._folder, "artifacts", self.run_id, name)
+        yield path
+        self._log("artifact", name, text=path)
+
+    def set_status(self, status: str) -> None:
+        """Store a new status together with everything logged before it."""
+        self._log("status", "status", text=status)
+        self.flush()
+
+    def flush(self) -> None:
+        """Append the pending events as one file, in a folder that no other run writes to."""
+        events = small_table(self._spark, self._pending, _EVENT_SCHEMA).coalesce(1)
+        events.write.mode("append").parquet(storage.join_path(self._folder, "events", self.run_id))
+        self._pending.clear()
+
+
+class RunStore:
+    """The runs kept in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @contextmanager
+    def start_run(self, experiment: str) -> Iterator[Run]:
+        """A new run: FINISHED if the block completes, FAILED if it raises, else left RUNNING."""
+        run = Run(self.spark, self.folder, experiment)
+        run.set_status("RUNNING")
+        try:
+            yield run
+        except Exception:
+            run.set_status("FAILED")
+            raise
+        run.set_status("FINISHED")
+
+    def events(self, run_id: str = "") -> DataFrame:
+        """The events of all runs, or of one."""
+        folder = storage.join_path(self.folder, "events", run_id)
+        paths = [folder] if storage.exists(self.spark, folder) else []
+        return self.spark.read.schema(_EVENT_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+
+    def runs(self, metrics: Sequence[str] = (), params: Sequence[str] = ()) -> DataFrame:
+        """One row per run with its status and the named metrics and params."""
+        return run_table(self.events(), metrics, params)
+
+    def artifact_path(self, run_id: str, name: str) -> str:
+        """Where a run's artifact lies."""
+        is_wanted = (F.col("kind") == "artifact") & (F.col("name") == name)
+        path = self.events(run_id).agg(newest_event(is_wanted)["text_value"]).first()[0]
+        if path is None:
+            raise storage.MissingInputError(f"Run {run_id} has no artifact named {name}.")
+        return path
