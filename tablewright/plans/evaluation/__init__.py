@@ -1,0 +1 @@
+"""Evaluating models from their stored outputs."""

@@ -1,0 +1,120 @@
+"""Evaluating two-class models from the probabilities that they gave on test samples."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import finite, nan_to_null
+from tablewright.functions.statistics import sample_std
+from tablewright.ml import metrics
+from tablewright.operators.joins import zip_by_position
+from tablewright.operators.ranking import top_k_per_group
+from tablewright.operators.reshape import melt_numbers
+from tablewright.sources import files
+from tablewright.sources.catalog import read_table
+from tablewright.sources.exports import export_csv, read_csv_export
+from tablewright.sources.outputs import JobOutput
+
+MODEL = ["model_name"]
+SWEPT_THRESHOLDS = tuple(np.linspace(0.05, 0.95, 50).tolist())
+CALIBRATION_BINS = 10
+LISTED_ERRORS = 5
+
+
+def usable_scores(outputs: DataFrame) -> DataFrame:
+    """The rows with a 0/1 label and a probability."""
+    return outputs.where("y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1")
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_scores(read_table(spark, data_dir, "model_outputs"))
+
+
+def _text_reports(evaluated: DataFrame) -> DataFrame:
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    lines = [F.col("model_name"), F.lit("class  precision  recall      f1    support")]
+    for label, (hits, false_alarms, misses) in enumerate([(tn, fn, fp), (tp, fp, fn)]):
+        figures = metrics.precision_recall_f1(hits, false_alarms, misses).values()
+        lines.append(F.format_string(f"{label:5d} %10.4f %7.4f %7.4f %10d", *figures, hits + misses))
+    lines.append(F.format_string("accuracy %.4f\n", "accuracy"))
+    return evaluated.sortWithinPartitions(*MODEL).select(F.concat_ws("\n", *lines))
+
+
+def run_binary_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Evaluate each model in `<input_dir>/model_outputs.csv`.
+
+    The outputs are all figures, with both curve areas, as JSON lines, and a per-class text report.
+    """
+    output = JobOutput(spark, "binary_evaluation", output_dir)
+    scores = usable_scores(read_csv_export(spark, input_dir, "model_outputs"))
+    evaluated = output.json_table("metrics", metrics.binary_metrics(scores, MODEL))
+    files.write_lines(_text_reports(evaluated), output.path("classification_report"))
+    return evaluated
+
+
+def binary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the stored predictions as CSV and evaluate each binary model from the export."""
+    return run_binary_report(spark, export_csv(spark, data_dir, "model_outputs"), output_dir)
+
+
+def curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every point of each model's ROC and precision-recall curves."""
+    return metrics.score_curve(_scores(spark, data_dir), MODEL).selectExpr(
+        *MODEL,
+        "threshold",
+        "tp",
+        "fp",
+        "try_divide(tp, positives) AS tpr",
+        "try_divide(fp, negatives) AS fpr",
+        "tp / (tp + fp) AS precision",
+    )
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try fifty decision thresholds per model and mark the one with the best F1."""
+    return metrics.sweep_thresholds(_scores(spark, data_dir), MODEL, SWEPT_THRESHOLDS)
+
+
+def error_rate_by_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each model is calibrated, in ten bins of its probability."""
+    return metrics.calibration_bins(_scores(spark, data_dir), MODEL, CALIBRATION_BINS)
+
+
+def misclassified_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the inputs of the samples that each model got wrong, and name the first few."""
+    wrong = _scores(spark, data_dir).where(metrics.predicted_class() != F.col("y_true"))
+    first_errors = (
+        top_k_per_group(wrong, MODEL, ["output_id"], LISTED_ERRORS)
+        .groupBy(*MODEL)
+        .agg(F.sort_array(F.collect_list("output_id")).alias("first_errors"))
+    )
+    described = (
+        melt_numbers(wrong, MODEL, ["feature_1", "feature_2"], "feature")
+        .withColumn("value", finite("value"))
+        .groupBy(*MODEL, "feature")
+        .agg(
+            F.count("*").alias("errors"),
+            F.avg("value").alias("mean"),
+            sample_std("value").alias("std"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+    return described.join(first_errors, MODEL).select(
+        *MODEL, "feature", "errors", "first_errors", "mean", "std", "min_value", "max_value"
+    )
+
+
+def scores_side_by_side(
+    spark: SparkSession, data_dir: str, left: str = "churn_boosted", right: str = "churn_linear"
+) -> DataFrame:
+    """Set the outputs of two models, which share no key, side by side by position."""
+    outputs = read_table(spark, data_dir, "model_outputs")
+
+    def export(side: str, model: str) -> DataFrame:
+        rows = outputs.where(F.col("model_name") == model)
+        return rows.select("output_id", nan_to_null("y_proba")).toDF(f"{side}_id", f"{side}_proba")
+
+    return zip_by_position(export("left", left), ["left_id"], export("right", right), ["right_id"])

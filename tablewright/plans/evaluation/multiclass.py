@@ -1,0 +1,28 @@
+"""Evaluating ten-class models from their logits."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.ml import metrics
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+CLASSES = 10
+LISTED_CLASSES = 3
+
+
+def multiclass_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each model's confusion matrix, per-class figures, accuracy and loss as JSON lines."""
+    output = JobOutput(spark, "multiclass_evaluation", output_dir)
+    outputs = read_table(spark, data_dir, "model_outputs")
+    predictions = metrics.predictions_from_logits(outputs, CLASSES)
+    return output.json_table("metrics", metrics.class_metrics(predictions, ["model_name"], CLASSES))
+
+
+def top_class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each sample's three most probable classes."""
+    top = metrics.top_classes(read_table(spark, data_dir, "model_outputs"), CLASSES, LISTED_CLASSES)
+    return top.selectExpr(
+        "output_id", "place", "class_id", "probability", "class_id = y_true AS is_true"
+    )

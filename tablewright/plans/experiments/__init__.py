@@ -1,0 +1 @@
+"""Reports on training runs and on the model registry."""

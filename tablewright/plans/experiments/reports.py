@@ -1,0 +1,55 @@
+"""Leaderboards, the reproducibility report and the state of the model registry."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.ranking import top_k_per_group
+from tablewright.sources.catalog import read_table
+from tablewright.sources.files import write_lines
+from tablewright.sources.outputs import JobOutput
+from tablewright.tracking.registry import ModelRegistry
+from tablewright.tracking.runs import markdown_sections, run_table
+from tablewright.tracking.store import RunStore
+
+RUNS_PER_EXPERIMENT = 5
+
+
+def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each experiment's most accurate runs with their settings."""
+    events = read_table(spark, data_dir, "tracking_events")
+    runs = run_table(events, ["accuracy", "f1_macro"], ["n_estimators", "max_depth"]).drop("status")
+    order = [F.desc_nulls_last("accuracy"), F.desc("started_at"), "run_id"]
+    best = top_k_per_group(runs, ["experiment"], order, RUNS_PER_EXPERIMENT)
+    return best.select("experiment", "place", *runs.columns[1:])
+
+
+def reproducibility_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List each experiment's latest runs, and file them as a Markdown artifact of a new run.
+
+    The report grows with the experiments, so it is a folder of text files to be read in name order.
+    """
+    output = JobOutput(spark, "reproducibility_report", output_dir)
+    events = read_table(spark, data_dir, "tracking_events")
+    runs = run_table(events, ["accuracy", "auc", "f1_macro"], ["model", "n_estimators", "max_depth"])
+    details = runs.columns[1:]
+    ranked = top_k_per_group(runs, ["experiment"], [F.desc("started_at"), "run_id"], RUNS_PER_EXPERIMENT)
+    latest = output.table("latest_runs", ranked.select("experiment", "place", *details))
+    store = RunStore(spark, output.path("run_store"))
+    with store.start_run("reproducibility_report") as run, run.artifact("report.md") as path:
+        write_lines(markdown_sections(latest, details), path)
+    return latest
+
+
+def registry_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the tracking events into the registry stored in `output_dir`, and return its versions.
+
+    Events that name a version that was never registered are listed in `unregistered_events`.
+    """
+    output = JobOutput(spark, "model_registry", output_dir)
+    events = read_table(spark, data_dir, "tracking_events")
+    registry = ModelRegistry(spark, output.path("registry"))
+    registry.merge(events)
+    output.json_table("unregistered_events", registry.unregistered(events))
+    return registry.versions()

@@ -1,0 +1 @@
+"""Raw text feeds: sign-up files and application logs."""

@@ -1,0 +1,59 @@
+"""Application logs. A field that a line lacks or garbles is null; no line stops a job."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.dates import ISO_DATE_TIME, parse_timestamp
+from tablewright.functions.text import extract
+from tablewright.sources.exports import export_feeds, read_feed
+
+LOG_FEED = "app_log"
+
+_REQUEST = r"\[REQ\] method=([^ ]+) path=([^ ]+) status=(\d{3}) latency_ms=(\d+(?:\.\d+)?)\z"
+_REQUEST_FIELDS = {"method": "string", "path": "string", "status": "int", "latency_ms": "double"}
+
+
+def _logged_at() -> Column:
+    return parse_timestamp(F.substring("line", 1, len(ISO_DATE_TIME.pattern))).alias("logged_at")
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Take each `line` apart into time, level, user, action and duration."""
+    return lines.select(
+        _logged_at(),
+        extract("line", r"\b(DEBUG|INFO|WARN|ERROR)\b").alias("level"),
+        extract("line", r"user=([\p{L}\p{Nd}_]+)").alias("user_name"),
+        extract("line", r"action=(\w+)").alias("action"),
+        extract("line", r"duration_ms=(\d+)").try_cast("bigint").alias("duration_ms"),
+    )
+
+
+def parse_request_lines(lines: DataFrame) -> DataFrame:
+    """The time, method, path, status and latency of the lines that record a whole request."""
+    fields = [
+        F.regexp_extract("line", _REQUEST, group).try_cast(data_type).alias(name)
+        for group, (name, data_type) in enumerate(_REQUEST_FIELDS.items(), 1)
+    ]
+    requests = lines.where(F.col("line").rlike(_REQUEST)).select(_logged_at(), *fields)
+    return requests.where("logged_at IS NOT NULL")
+
+
+def run_user_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise each user's activity in the log files of `<input_dir>/app_log`."""
+    return (
+        parse_log_lines(read_feed(spark, input_dir, LOG_FEED))
+        .where("user_name IS NOT NULL")
+        .groupBy("user_name")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.avg("duration_ms").alias("avg_ms"),
+            F.max("duration_ms").alias("max_ms"),
+            F.min("logged_at").alias("first_seen"),
+            F.max("logged_at").alias("last_seen"),
+        )
+    )
+
+
+def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the log files from their archived lines and summarise each user's activity."""
+    return run_user_summary(spark, export_feeds(spark, data_dir, LOG_FEED))

@@ -1,0 +1,104 @@
+"""Sign-up files, which arrive as CSV and as JSON lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions import as_column
+from tablewright.functions.dates import parse_date
+from tablewright.functions.json_values import json_boolean, json_integer, json_number, json_string
+from tablewright.functions.text import parse_integer, parse_number
+from tablewright.operators.profiling import table_summary
+from tablewright.operators.reshape import stack_tables
+from tablewright.session import run_concurrently
+from tablewright.sources import files
+from tablewright.sources.catalog import read_table
+from tablewright.sources.exports import export_feeds, read_feed
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.records import infer_csv_types, parse_csv_lines, parse_json_objects
+from tablewright.sources.staging import materialize
+
+CSV_FEED = "users_csv"
+JSON_FEED = "users_json"
+
+# The declared schema of each feed: its fields in order, and how each one is read.
+CSV_FIELDS = {
+    "user_id": as_column,
+    "signup_date": parse_date,
+    "age": parse_integer,
+    "city": as_column,
+    "income": parse_number,
+    "is_paid": parse_integer,
+}
+JSON_FIELDS = {
+    "user_id": json_string,
+    "age": json_integer,
+    "city": json_string,
+    "income": json_number,
+    "active": json_boolean,
+}
+
+# So many rows does a typical reader look at before it settles on the column types.
+SNIFFED_ROWS = 200
+
+
+def _csv_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return parse_csv_lines(read_feed(spark, landing_dir, CSV_FEED), CSV_FIELDS)
+
+
+def run_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files in `<input_dir>/users_csv` into a typed Parquet table.
+
+    Bad lines keep their row, marked by `is_bad`, and their raw text goes to `quarantine`.
+    """
+    output = JobOutput(spark, "users_csv_ingest", output_dir)
+    parsed = materialize(_csv_users(spark, input_dir))
+    typed, bad_lines = parsed.drop("line"), parsed.where("is_bad").select("line")
+    summary, *_ = run_concurrently(
+        spark,
+        [
+            lambda: table_summary(typed, distinct_user_ids="count(DISTINCT user_id)"),
+            lambda: output.table("users", typed),
+            lambda: files.write_lines(bad_lines, output.path("quarantine")),
+        ],
+    )
+    output.report("summary", summary)
+    return files.read_parquet(spark, output.path("users"), typed.schema)
+
+
+def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore the CSV sign-up files from their archived lines and ingest them."""
+    return run_csv_ingest(spark, export_feeds(spark, data_dir, CSV_FEED), output_dir)
+
+
+def run_feed_union(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stack the folders `users_csv` and `users_json` of `input_dir` into one JSON-lines table.
+
+    JSON lines that hold something other than an object go to `quarantine`.
+    """
+    output = JobOutput(spark, "users_feed_union", output_dir)
+    lines = parse_json_objects(read_feed(spark, input_dir, JSON_FEED), "line", list(JSON_FIELDS))
+    fields = [read(F.col("record")[name]).alias(name) for name, read in JSON_FIELDS.items()]
+    feeds = {
+        "csv": _csv_users(spark, input_dir).select(*CSV_FIELDS),
+        "json": lines.where("record IS NOT NULL").select(*fields),
+    }
+    bad_lines = lines.where("record IS NULL AND line != ''").select("line")
+    users, _ = run_concurrently(
+        spark,
+        [
+            lambda: output.json_table("users", stack_tables(feeds, "source")),
+            lambda: files.write_lines(bad_lines, output.path("quarantine")),
+        ],
+    )
+    return users
+
+
+def feed_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore both sign-up feeds from their archived lines and stack them."""
+    return run_feed_union(spark, export_feeds(spark, data_dir, CSV_FEED, JSON_FEED), output_dir)
+
+
+def schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the column types of each CSV file, and show where its first rows would mislead."""
+    lines = read_table(spark, data_dir, "raw_lines").where(F.col("feed") == CSV_FEED)
+    return infer_csv_types(lines, list(CSV_FIELDS), SNIFFED_ROWS)

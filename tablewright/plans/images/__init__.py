@@ -1,0 +1 @@
+"""Captioned images: retrieval, classification, detection boxes and embedding matrices."""

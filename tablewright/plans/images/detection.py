@@ -1,0 +1,18 @@
+"""From an object detector's candidate boxes to final detections."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.operators.boxes import overlapping_boxes, suppress_boxes
+from tablewright.sources.catalog import read_table
+
+MAX_IOU = 0.5
+
+
+def box_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the overlap of every two candidate boxes of an image that share an area."""
+    return overlapping_boxes(read_table(spark, data_dir, "image_pairs"), "pair_id", "boxes")
+
+
+def final_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each image's best boxes, by greedy non-maximum suppression."""
+    return suppress_boxes(read_table(spark, data_dir, "image_pairs"), "pair_id", "boxes", MAX_IOU)

@@ -1,0 +1,24 @@
+"""The embeddings as one tall matrix."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.functions.arrays import is_finite_vector
+from tablewright.operators.linalg import dimension_pairs, singular_components
+from tablewright.sources.catalog import read_table
+
+DIMENSIONS = 64
+
+
+def _matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embeddings.where(is_finite_vector("embedding", DIMENSIONS))
+
+
+def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the product, covariance and distance of every two embedding dimensions."""
+    return dimension_pairs(_matrix_rows(spark, data_dir), "embedding", DIMENSIONS)
+
+
+def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decompose the embedding matrix, to show how few dimensions would reconstruct it."""
+    return singular_components(_matrix_rows(spark, data_dir), "embedding", DIMENSIONS)

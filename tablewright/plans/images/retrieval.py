@@ -1,0 +1,96 @@
+"""Matching images and captions by their vectors in a common space."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import has_direction
+from tablewright.operators import vectors
+from tablewright.operators.neighbors import approximate_neighbors, exact_neighbors
+from tablewright.operators.reshape import stack_tables
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+DIMENSIONS = 64
+TEMPERATURE = 0.07
+BATCH_SIZE = 32
+RECALL_DEPTHS = (1, 5)
+GALLERY_MATCHES = 3
+SEARCH_MATCHES = 5
+
+# The vectors that ask and the vectors that are searched, by direction.
+DIRECTIONS = {
+    "text_to_image": ("text_vec", "image_vec"),
+    "image_to_text": ("image_vec", "text_vec"),
+}
+
+
+def _pairs(spark: SparkSession, data_dir: str, *usable: str) -> DataFrame:
+    pairs = read_table(spark, data_dir, "image_pairs")
+    for vector in usable:
+        pairs = pairs.where(has_direction(vector, DIMENSIONS))
+    return pairs
+
+
+def _side(pairs: DataFrame, vector: str, *details: str) -> DataFrame:
+    usable = pairs.where(has_direction(vector, DIMENSIONS))
+    return usable.selectExpr("pair_id AS id", f"{vector} AS vector", *details)
+
+
+def gallery_matches(pairs: DataFrame, k: int) -> DataFrame:
+    """The `k` closest partners of every image and caption within its gallery, by `direction`."""
+    sides = {name: _side(pairs, name, "gallery_id", "label") for name in ("image_vec", "text_vec")}
+    queries = stack_tables({way: sides[asks] for way, (asks, _) in DIRECTIONS.items()}, "direction")
+    searched = stack_tables({way: sides[held] for way, (_, held) in DIRECTIONS.items()}, "direction")
+    return exact_neighbors(queries, searched, k, ["direction", "gallery_id"])
+
+
+def top_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the three closest images of each caption, and captions of each image, as JSON lines."""
+    matches = gallery_matches(_pairs(spark, data_dir), GALLERY_MATCHES)
+    listed = matches.withColumn("similarity", F.round("similarity", 4)).select(
+        "direction", "query_id", "place", "match_id", "match_label", "similarity"
+    )
+    return JobOutput(spark, "retrieval_matches", output_dir).json_table("matches", listed)
+
+
+def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store per gallery how often a query finds its own label among its first results."""
+    labelled = _pairs(spark, data_dir, "image_vec", "text_vec").where("label IS NOT NULL")
+    queries = (
+        gallery_matches(labelled, max(RECALL_DEPTHS))
+        .groupBy("direction", "gallery_id", "query_id")
+        .agg(F.expr("min(place) FILTER (WHERE match_label = query_label) AS first_hit"))
+    )
+    recalls = [
+        F.expr(f"2 * count_if(direction = '{way}' AND first_hit <= {k}) / count(*) AS {name}_at_{k}")
+        for name, way in (("i2t", "image_to_text"), ("t2i", "text_to_image"))
+        for k in RECALL_DEPTHS
+    ]
+    galleries = queries.groupBy("gallery_id").agg(F.expr("count(*) DIV 2 AS n_pairs"), *recalls)
+    means = {f"mean_at_{k}": F.expr(f"(i2t_at_{k} + t2i_at_{k}) / 2") for k in RECALL_DEPTHS}
+    output = JobOutput(spark, "retrieval_recall", output_dir)
+    return output.json_table("metrics", galleries.withColumns(means))
+
+
+def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each caption's five closest images in the whole table, allowing a few misses."""
+    pairs = _pairs(spark, data_dir)
+    found = approximate_neighbors(_side(pairs, "text_vec"), _side(pairs, "image_vec"), SEARCH_MATCHES)
+    return found.select("query_id", "place", "match_id", "similarity")
+
+
+def zero_shot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each image by the class whose captions point most nearly its way."""
+    classes = vectors.class_directions(_pairs(spark, data_dir, "text_vec"), "label", "text_vec")
+    images = _pairs(spark, data_dir, "image_vec")
+    return vectors.nearest_class(images, "pair_id", "image_vec", classes, TEMPERATURE)
+
+
+def contrastive_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well images and captions are aligned by each batch's symmetric loss."""
+    sides = ("image_vec", "text_vec")
+    losses = vectors.contrastive_loss(
+        _pairs(spark, data_dir, *sides), "gallery_id", "pair_id", sides, BATCH_SIZE, TEMPERATURE
+    )
+    named = losses.withColumnsRenamed({"left_loss": "image_loss", "right_loss": "text_loss"})
+    return named.withColumn("loss", F.expr("(image_loss + text_loss) / 2"))

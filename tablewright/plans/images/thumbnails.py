@@ -1,0 +1,93 @@
+"""Working with the pixels: classifying thumbnails and comparing sets of them."""
+
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import array_sum, is_finite_vector
+from tablewright.ml.bundle import ModelBundle
+from tablewright.ml.metrics import class_report
+from tablewright.ml.selection import accuracy
+from tablewright.ml.training import LABEL, pin_for_training, predict_class, rows_in
+from tablewright.operators.sampling import random_split
+from tablewright.operators.vectors import mean_pairwise_distance
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+PIXELS = 48
+CLASSES = 10
+PENALTIES = (0.1, 0.01, 0.001)
+
+# Pixels from 0 to 255 are mapped to -1..1 around this value.
+_MID_GREY = 127.5
+
+
+def _thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "image_pairs").where(is_finite_vector("pixels", PIXELS))
+
+
+def _with_features(images: DataFrame) -> DataFrame:
+    normalised = F.transform("pixels", lambda pixel: pixel / _MID_GREY - 1)
+    return images.withColumn("features", array_to_vector(normalised))
+
+
+def _split(images: DataFrame) -> DataFrame:
+    rows = images.withColumn(LABEL, F.when(F.col("label").between(0, CLASSES - 1), F.col("label")))
+    labelled = random_split(
+        rows.dropna(subset=[LABEL]), "pair_id", test_share=0.1, val_share=0.1, val_from_rest=False
+    )
+    return labelled.unionByName(rows.where(F.isnull(LABEL)).withColumn("split", F.lit("unlabelled")))
+
+
+def _best_model(rows: DataFrame) -> ModelBundle:
+    def trial(penalty: float) -> ModelBundle:
+        estimator = LogisticRegression(labelCol=LABEL, family="multinomial", regParam=penalty)
+        model = estimator.fit(rows_in(rows, "train"))
+        settings = {"penalty": penalty, "val_accuracy": accuracy(model, rows_in(rows, "val"))}
+        return ModelBundle(model, settings=settings)
+
+    trials = run_concurrently(rows.sparkSession, [partial(trial, p) for p in PENALTIES])
+    return max(trials, key=lambda bundle: bundle.settings["val_accuracy"] or 0)
+
+
+def classify(images: DataFrame, model_folder: str) -> DataFrame:
+    """Replace `pixels` by the class `y_pred` and its `confidence`, by a stored model."""
+    model = ModelBundle.load(images.sparkSession, model_folder).model
+    return predict_class(model, _with_features(images)).drop("pixels", "features")
+
+
+def label_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train softmax classifiers on thumbnails, store the best on val, and label every image."""
+    output = JobOutput(spark, "image_classifier", output_dir)
+    images = _thumbnails(spark, data_dir).select("pair_id", "label", "pixels")
+    rows = pin_for_training(_split(images), "pair_id")
+    _best_model(_with_features(rows)).save(spark, output.path("model"))
+    predictions = output.table("predictions", classify(rows, output.path("model")))
+    output.report("test_metrics", class_report(rows_in(predictions, "test"), range(CLASSES)))
+    return predictions.selectExpr("pair_id", "label", "split", "y_pred AS pred_label", "confidence")
+
+
+def set_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each gallery's brightness, contrast and diversity, on the scale of -1 to 1."""
+    images = _thumbnails(spark, data_dir).select("gallery_id", "pair_id", "pixels")
+    squares = F.transform("pixels", lambda pixel: pixel.cast("bigint") * pixel)
+    # Whole-number sums are exact, so the variance suffers no cancellation.
+    sums = images.groupBy("gallery_id").agg(
+        F.count("*").alias("n_images"),
+        (F.count("*") * PIXELS).alias("n"),
+        F.sum(array_sum("pixels", "bigint").cast("decimal(18, 0)")).alias("total"),
+        F.sum(array_sum(squares, "bigint").cast("decimal(18, 0)")).alias("squares"),
+    )
+    distances = mean_pairwise_distance(images, "gallery_id", "pair_id", "pixels")
+    compared = sums.join(distances, "gallery_id").selectExpr(
+        "gallery_id",
+        "n_images",
+        f"double(total) / n / {_MID_GREY} - 1 AS pixel_mean",
+        f"sqrt(double(n * squares - total * total) / n / (n - 1)) / {_MID_GREY} AS pixel_std",
+        f"mean_distance / {_MID_GREY} AS diversity_l2",
+    )
+    return JobOutput(spark, "image_sets", output_dir).json_table("comparison", compared)

@@ -1,0 +1 @@
+"""Loan applications: exploration, feature selection and models of risk, grade and amount."""

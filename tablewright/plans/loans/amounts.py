@@ -1,0 +1,130 @@
+"""Predicting the amount of a loan, from linear baselines to tree ensembles."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from statistics import fmean
+
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.linear import LinearFit, SquaredError
+from tablewright.ml.metrics import regression_metrics
+from tablewright.ml.selection import cross_validate, mean_squared_error, parameter_sample
+from tablewright.ml.training import LABEL, predict_number, rows_in
+from tablewright.ml.trees import Boosting, Forest
+from tablewright.operators.missing import null_non_finite
+from tablewright.operators.sampling import digest_split
+from tablewright.plans.loans import datasets
+from tablewright.plans.loans.datasets import ROW_ID
+from tablewright.sources.catalog import small_table
+from tablewright.sources.outputs import JobOutput
+
+LINEAR_INPUTS = ("income", "credit_score", "years_emp")
+LEARNING_RATE = 0.05
+EPOCHS = 1200
+REPORTED_EPOCHS = (1, *range(100, EPOCHS + 1, 100))
+
+BOOSTED_AMOUNT = Boosting(500, max_depth=4, learning_rate=0.05, subsample=0.9, feature_share=0.9)
+
+# The forest settings among which the search draws; a depth of None is unlimited.
+FOREST_SPACE = {
+    "n_estimators": (200, 300, 500, 800),
+    "max_depth": (4, 6, 8, 12, None),
+    "min_split_rows": (2, 4, 8, 12),
+    "min_leaf_rows": (1, 2, 4, 6),
+    "max_features": ("sqrt", "log2", "all"),
+}
+FOREST_CANDIDATES = 20
+FOLDS = 5
+
+
+def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = datasets.with_amount_label(datasets.applications(spark, data_dir))
+    complete = null_non_finite(labelled.select(ROW_ID, LABEL, *LINEAR_INPUTS)).dropna()
+    return complete.withColumn("split", digest_split(ROW_ID))
+
+
+def least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit ordinary least squares on the train rows; give its coefficients and errors per split."""
+    rows = _complete_rows(spark, data_dir)
+    error = SquaredError.measure(rows_in(rows, "train"), LINEAR_INPUTS)
+    unfitted = LinearFit(0.0, dict.fromkeys(LINEAR_INPUTS, 0.0))
+    fit = error.in_own_units(error.minimum()) if error else unfitted
+    return regression_metrics(rows.withColumn("predicted", fit.prediction()), ["split"]).select(
+        "split",
+        "n",
+        F.lit(fit.intercept).alias("intercept"),
+        *[F.lit(slope).alias(f"b_{name}") for name, slope in fit.slopes.items()],
+        *["mae", "mse", "rmse", "r2", "mape"],
+    )
+
+
+def _errors_by_split(rows: DataFrame, fit: LinearFit) -> dict[str, float]:
+    splits = (
+        rows.withColumn("error", fit.prediction() - F.col(LABEL))
+        .groupBy("split")
+        .agg(
+            F.expr("avg(error * error) AS mse"),
+            F.expr("avg(abs(error)) AS mae"),
+            F.expr(f"1 - sum(error * error) / (count(*) * var_pop({LABEL}) + 1e-12) AS r2"),
+        )
+        .collect()
+    )
+    return {f"{row.split}_{name}": row[name] for row in splits for name in ("mse", "mae", "r2")}
+
+
+def gradient_descent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the linear model by full-batch gradient descent; give weights, errors and losses by name."""
+    rows = _complete_rows(spark, data_dir)
+    weights = dict.fromkeys(f"w_{name}" for name in ("bias", *LINEAR_INPUTS))
+    metrics = dict.fromkeys(f"{s}_{m}" for s in ("train", "test") for m in ("mse", "mae", "r2"))
+    history = [None] * EPOCHS
+    if error := SquaredError.measure(rows_in(rows, "train"), LINEAR_INPUTS):
+        final, history = error.descend(LEARNING_RATE, EPOCHS)
+        weights = dict(zip(weights, final.tolist()))
+        metrics |= _errors_by_split(rows, error.in_own_units(final))
+
+    losses = {f"loss_{epoch}": history[epoch - 1] for epoch in REPORTED_EPOCHS}
+    output = JobOutput(spark, "gradient_descent", output_dir)
+    output.report("results", {"weights": weights, "metrics": metrics, "loss_history": losses})
+    return small_table(spark, (weights | metrics | losses).items(), "name string, amount double")
+
+
+def _amount_table(spark: SparkSession, data_dir: str, folds: int = 0) -> DataFrame:
+    labelled = datasets.with_amount_label(datasets.applications(spark, data_dir))
+    return datasets.model_table(labelled, datasets.AMOUNT_INPUTS, stratified=False, folds=folds)
+
+
+def _store_estimates(model: Model, rows: DataFrame, output: JobOutput) -> DataFrame:
+    estimates = output.table("predictions", predict_number(model, rows).drop("features", "fold"))
+    output.report("test_metrics", regression_metrics(rows_in(estimates, "test")).first().asDict())
+    return estimates.withColumnRenamed(LABEL, "loan_amount")
+
+
+def boosted_regression(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = BOOSTED_AMOUNT,
+) -> DataFrame:
+    """Estimate every loan's amount with gradient-boosted trees, and report the test errors."""
+    rows = _amount_table(spark, data_dir)
+    model = settings.regressor().fit(rows_in(rows, "train"))
+    return _store_estimates(model, rows, JobOutput(spark, "boosted_amounts", output_dir))
+
+
+def forest_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    space: Mapping[str, Sequence] = FOREST_SPACE,
+) -> DataFrame:
+    """Cross-validate random forest settings, refit the best, and estimate every loan's amount."""
+    output = JobOutput(spark, "forest_search", output_dir)
+    rows = _amount_table(spark, data_dir, FOLDS)
+    forests = [Forest(**setting) for setting in parameter_sample(space, FOREST_CANDIDATES)]
+    scores = cross_validate([f.regressor() for f in forests], rows, FOLDS, mean_squared_error)
+    best, errors = min(zip(forests, scores), key=lambda trial: fmean(trial[1]))
+    output.report("best_setting", asdict(best) | {"cv_mse": fmean(errors)})
+    return _store_estimates(best.regressor().fit(rows_in(rows, "train")), rows, output)

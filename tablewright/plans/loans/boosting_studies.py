@@ -1,0 +1,75 @@
+"""How boosted default-risk models behave: when to stop, class weights, and what they rely on."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml import trees
+from tablewright.ml.metrics import binary_metrics
+from tablewright.ml.selection import roc_auc
+from tablewright.ml.training import LABEL, predict_probability, rows_in
+from tablewright.ml.trees import Boosting
+from tablewright.operators.ranking import rank_summary
+from tablewright.operators.reshape import stack_tables
+from tablewright.plans.loans.datasets import RISK_INPUTS, ROW_ID, risk_table
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import small_table
+
+STUDIED_MODEL = Boosting(300, max_depth=4, learning_rate=0.05)
+LONG_RUN = Boosting(2000, max_depth=4, learning_rate=0.03, subsample=0.9, feature_share=0.9)
+PATIENCE = 60
+SHUFFLES = 8
+
+
+def early_stopping(
+    spark: SparkSession, data_dir: str, settings: Boosting = LONG_RUN, patience: int = PATIENCE
+) -> DataFrame:
+    """Give the train and validation loss after each tree until the stop, and test the best model."""
+    rows = risk_table(spark, data_dir, val_share=0.2)
+    train, validation, test = (rows_in(rows, split) for split in ("train", "val", "test"))
+    run = trees.boost_with_early_stopping(train, validation, settings, patience)
+    tested = {run.best_trees: roc_auc(run.model, test)}
+    history = [
+        (count, *losses, count in tested, tested.get(count))
+        for count, losses in enumerate(zip(run.train_losses, run.val_losses), 1)
+    ]
+    schema = "boost_round int, train_loss double, val_loss double, is_best boolean, test_auc double"
+    return small_table(spark, history, schema)
+
+
+def imbalance_weighting(
+    spark: SparkSession, data_dir: str, settings: Boosting = STUDIED_MODEL
+) -> DataFrame:
+    """Compare a plain model with one in which the defaults weigh as much as all repaid loans."""
+    rows = risk_table(spark, data_dir, test_share=0.25)
+    train = rows_in(rows, "train")
+    sizes = dict(train.groupBy(LABEL).count().collect())
+    weights = {"baseline": 1.0, "weighted": sizes.get(0, 0) / max(sizes.get(1, 0), 1)}
+
+    def fit_and_score(weight: float) -> DataFrame:
+        weighted = train.withColumn("weight", F.when(F.col(LABEL) == 1, weight).otherwise(1.0))
+        model = settings.classifier().setWeightCol("weight").fit(weighted)
+        scored = predict_probability(model, rows_in(rows, "test"))
+        return scored.select(LABEL, "y_proba", F.lit(weight).alias("positive_weight"))
+
+    scored = run_concurrently(spark, [partial(fit_and_score, w) for w in weights.values()])
+    variants = stack_tables(dict(zip(weights, scored)), "variant")
+    sized = variants.withColumn("labelled_rows", F.lit(rows.count()).cast("bigint"))
+    measured = binary_metrics(sized, ["variant", "positive_weight", "labelled_rows"])
+    return measured.drop("accuracy", "pr_auc")
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: Boosting = STUDIED_MODEL
+) -> DataFrame:
+    """Rank the inputs by how much shuffling each costs, beside their splits and share of the gain."""
+    rows = risk_table(spark, data_dir)
+    model = settings.classifier().fit(rows_in(rows, "train"))
+    drops = trees.permutation_importance(model, rows_in(rows, "test"), ROW_ID, SHUFFLES)
+    features = small_table(
+        spark,
+        zip(RISK_INPUTS, trees.split_counts(model), model.featureImportances.toArray(), drops),
+        "feature string, split_count bigint, gain_share double, auc_drop double",
+    )
+    return rank_summary(features, F.col("auc_drop"), ["feature"])

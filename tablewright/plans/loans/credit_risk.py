@@ -1,0 +1,192 @@
+"""The credit risk model: preparing applications, training, and training as a tracked run."""
+
+from dataclasses import asdict
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import clip, nan_to_null
+from tablewright.ml.bundle import ModelBundle
+from tablewright.ml.metrics import THRESHOLD, binary_metrics, predicted_class
+from tablewright.ml.preprocessing import Preprocessor
+from tablewright.ml.training import LABEL, pin_for_training, predict_probability, rows_in
+from tablewright.ml.trees import Boosting
+from tablewright.operators.missing import fill_with_medians
+from tablewright.operators.profiling import table_summary
+from tablewright.operators.sampling import random_split
+from tablewright.plans.loans.datasets import ROW_ID, applications, with_default_label
+from tablewright.session import run_concurrently
+from tablewright.sources import files, storage
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import materialize
+from tablewright.tracking.runs import run_table
+from tablewright.tracking.store import RunStore
+
+# What the credit service accepts. Training clips to the same ranges.
+VALID_RANGES = {
+    "age": (18, 75),
+    "income": (15_000, 300_000),
+    "loan_amount": (1_000, 250_000),
+    "credit_utilization": (0, 1),
+    "late_payments_12m": (0, 15),
+}
+REGIONS = ("North", "South", "East", "West")
+CHANNELS = ("Branch", "Online", "Partner")
+
+DERIVED_FEATURES = {
+    "debt_to_income": "loan_amount / (income + 0.000001D)",
+    "payment_stress": "credit_utilization * (1 + late_payments_12m / 5)",
+    "is_online": "int(channel <=> 'Online')",
+}
+RISK_MODEL = Boosting(400, max_depth=4, learning_rate=0.05, subsample=0.9, feature_share=0.9)
+
+PROCESSED_FOLDER = "processed"
+MODEL_FOLDER = "model"
+PROCESSED_SCHEMA = """application_id bigint, age int, income double, loan_amount double,
+    credit_utilization double, late_payments_12m double, region string, channel string,
+    defaulted int, debt_to_income double, payment_stress double, is_online int"""
+
+
+def with_derived_features(loans: DataFrame) -> DataFrame:
+    """Add the `DERIVED_FEATURES`. Training and scoring share this, so they cannot drift apart."""
+    return loans.withColumns({name: F.expr(sql) for name, sql in DERIVED_FEATURES.items()})
+
+
+def prepare(loans: DataFrame) -> DataFrame:
+    """Clip raw applications to the valid ranges, fill income and utilisation, derive features."""
+    clipped = [clip(nan_to_null(name), *bounds).alias(name) for name, bounds in VALID_RANGES.items()]
+    in_range = loans.select(ROW_ID, *clipped, "region", "channel", "defaulted")
+    return with_derived_features(fill_with_medians(in_range, ["income", "credit_utilization"]))
+
+
+def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the processed training table as CSV, with a JSON profile of it."""
+    output = JobOutput(spark, "credit_features", output_dir)
+    raw = applications(spark, data_dir)
+    processed = prepare(raw)
+    summary, raw_rows, _ = run_concurrently(
+        spark,
+        [
+            lambda: table_summary(processed, default_rate="avg(defaulted)"),
+            raw.count,
+            lambda: files.write_csv(processed, output.path(PROCESSED_FOLDER)),
+        ],
+    )
+    profile = {
+        "raw_rows": raw_rows,
+        "processed_rows": summary["rows"],
+        "default_rate": summary["default_rate"],
+        "null_counts": summary["missing"],
+        "columns": processed.columns,
+    }
+    output.report("profile", profile)
+    return processed
+
+
+def _predict(bundle: ModelBundle, loans: DataFrame) -> DataFrame:
+    scored = predict_probability(bundle.model, bundle.preprocessor.transform(loans))
+    return scored.withColumn("y_pred", predicted_class(bundle.settings["threshold"])).drop("features")
+
+
+def fit_risk_model(
+    processed: DataFrame, settings: Boosting = RISK_MODEL
+) -> tuple[ModelBundle, DataFrame]:
+    """Split the labelled applications and fit on the train rows; return the model and the split."""
+    loans = pin_for_training(random_split(with_default_label(processed), ROW_ID, [LABEL]), ROW_ID)
+    train = rows_in(loans, "train")
+    preprocessor = Preprocessor.fit(train, [*VALID_RANGES, *DERIVED_FEATURES], ["region", "channel"])
+    model = settings.classifier().fit(preprocessor.transform(train))
+    return ModelBundle(model, preprocessor, {"threshold": THRESHOLD, **asdict(settings)}), loans
+
+
+def _test_metrics(bundle: ModelBundle, predictions: DataFrame) -> dict[str, Any]:
+    measured = binary_metrics(rows_in(predictions, "test")).first()
+    sizes = dict(predictions.groupBy("split").count().collect())
+    return {
+        **{name: measured[name] for name in ("accuracy", "precision", "recall", "f1")},
+        "auc": measured.roc_auc,
+        "train_rows": sizes.get("train", 0),
+        "test_rows": sizes.get("test", 0),
+        "labelled_rows": sum(sizes.values()),
+        "n_features": len(bundle.preprocessor.feature_names),
+    }
+
+
+def train_on_processed(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = RISK_MODEL,
+) -> DataFrame:
+    """Train on the table that `prepare_features` left in `input_dir`.
+
+    The outputs are the model with its features and threshold, the test rows with their
+    predictions as CSV, and the test metrics as JSON.
+    """
+    output = JobOutput(spark, "credit_model", output_dir)
+    path = storage.join_path(input_dir, PROCESSED_FOLDER)
+    storage.require(spark, path, "Prepare the credit features first.")
+    bundle, loans = fit_risk_model(files.read_csv(spark, path, PROCESSED_SCHEMA), settings)
+    predictions = materialize(_predict(bundle, loans))
+    run_concurrently(
+        spark,
+        [
+            lambda: bundle.save(spark, output.path(MODEL_FOLDER)),
+            lambda: files.write_csv(rows_in(predictions, "test"), output.path("test_predictions")),
+            lambda: output.report("metrics", _test_metrics(bundle, predictions)),
+        ],
+    )
+    return predictions.select(ROW_ID, LABEL, "split", "y_proba", "y_pred")
+
+
+def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the applications, then train and save the default-risk model on them."""
+    folder = JobOutput(spark, "credit_model", output_dir).folder
+    prepare_features(spark, data_dir, folder)
+    return train_on_processed(spark, folder, folder)
+
+
+def tracked_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = RISK_MODEL,
+) -> DataFrame:
+    """Train from raw rows as a new run in the run store at `output_dir`, and read that run back.
+
+    The run records its settings, its test metrics, the model and a Markdown summary, and how many
+    test predictions change when the model is loaded from the store.
+    """
+    store = RunStore(spark, JobOutput(spark, "run_store", output_dir).folder)
+    with store.start_run("credit_risk") as run:
+        run.log_params(asdict(settings))
+        bundle, loans = fit_risk_model(prepare(applications(spark, data_dir)), settings)
+        predictions = materialize(_predict(bundle, loans))
+        with run.artifact(MODEL_FOLDER) as path:
+            bundle.save(spark, path)
+        run.flush()
+
+        reloaded = ModelBundle.load(spark, store.artifact_path(run.run_id, MODEL_FOLDER))
+        test = rows_in(predictions, "test").withColumnRenamed("y_pred", "first_pred")
+        mismatches = _predict(reloaded, test).where("y_pred != first_pred").count()
+        metrics = _test_metrics(bundle, predictions) | {"reload_mismatches": mismatches}
+        run.log_metrics(metrics)
+        with run.artifact("summary.md") as path:
+            figures = "".join(f"- {name}: {value}\n" for name, value in metrics.items())
+            storage.write_text(spark, path, f"# Credit risk run {run.run_id}\n\n{figures}")
+
+    stored = run_table(store.events(run.run_id), list(metrics), list(asdict(settings)))
+    return stored.selectExpr(
+        "run_id",
+        "status",
+        "int(n_estimators) AS n_estimators",
+        "int(max_depth) AS max_depth",
+        "double(learning_rate) AS learning_rate",
+        "double(subsample) AS subsample",
+        "bigint(labelled_rows) AS labelled_rows",
+        "accuracy",
+        "f1",
+        "auc",
+        "bigint(reload_mismatches) AS reload_mismatches",
+    )

@@ -1,0 +1,79 @@
+"""The labelled tables on which the loan models are trained."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.binning import map_values
+from tablewright.functions.numeric import finite
+from tablewright.ml.preprocessing import Preprocessor
+from tablewright.ml.training import LABEL, pin_for_training, rows_in
+from tablewright.operators.sampling import random_split
+from tablewright.sources.catalog import read_table
+from tablewright.sources.staging import stage
+
+ROW_ID = "application_id"
+GRADES = ("A", "B", "C", "D", "E")
+RISK_INPUTS = (
+    "age",
+    "income",
+    "loan_amount",
+    "credit_utilization",
+    "late_payments_12m",
+    "credit_score",
+    "years_emp",
+)
+NUMERIC_FEATURES = (*RISK_INPUTS, "collateral")
+AMOUNT_INPUTS = ("age", "income", "credit_score", "years_emp")
+
+
+def applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw loan applications."""
+    return read_table(spark, data_dir, "credit_applications")
+
+
+def with_default_label(loans: DataFrame) -> DataFrame:
+    """The applications with a known outcome, which becomes the label."""
+    return loans.where("defaulted IN (0, 1)").withColumnRenamed("defaulted", LABEL)
+
+
+def with_grade_label(loans: DataFrame) -> DataFrame:
+    """The applications with one of the `GRADES`, whose position becomes the label."""
+    label = map_values("grade", {grade: index for index, grade in enumerate(GRADES)})
+    return loans.where(F.col("grade").isin(*GRADES)).withColumn(LABEL, label)
+
+
+def with_amount_label(loans: DataFrame) -> DataFrame:
+    """The applications with a finite loan amount, which becomes the label."""
+    return loans.withColumn(LABEL, finite("loan_amount")).dropna(subset=[LABEL])
+
+
+def model_table(
+    labelled: DataFrame,
+    inputs: Sequence[str],
+    *,
+    stratified: bool = True,
+    standardize: bool = False,
+    **split_options,
+) -> DataFrame:
+    """Split labelled applications and give them `features`, pinned for training.
+
+    Gaps are filled with the medians of the train rows, so every row stays and can be scored.
+    `split_options` are those of `random_split`.
+    """
+    strata = [LABEL] if stratified else []
+    rows = stage(random_split(labelled.select(ROW_ID, LABEL, *inputs), ROW_ID, strata, **split_options))
+    preprocessor = Preprocessor.fit(rows_in(rows, "train"), inputs, standardize=standardize)
+    return pin_for_training(preprocessor.transform(rows).drop(*inputs), ROW_ID)
+
+
+def risk_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The `model_table` for predicting default from the `RISK_INPUTS`."""
+    return model_table(with_default_label(applications(spark, data_dir)), RISK_INPUTS, **options)
+
+
+def split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign labelled applications to stratified train, validation and test sets and five folds."""
+    labelled = with_default_label(applications(spark, data_dir)).select(ROW_ID, LABEL)
+    return random_split(labelled, ROW_ID, [LABEL], test_share=0.2, val_share=0.2, folds=5)

@@ -1,0 +1,134 @@
+"""Getting to know the raw loan applications."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import percent
+from tablewright.operators import missing, profiling
+from tablewright.operators.quantiles import column_medians, column_modes
+from tablewright.operators.reshape import pivot_with_totals
+from tablewright.operators.selection import numeric_columns, text_columns
+from tablewright.plans.loans.datasets import GRADES, NUMERIC_FEATURES, ROW_ID, applications
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import small_table
+from tablewright.sources.outputs import JobOutput
+
+TARGET = "defaulted"
+BALANCED_RATES = (0.4, 0.6)
+STRONGEST_PAIRS = 10
+
+
+def _correlations(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return profiling.correlation_pairs(missing.fill_with_medians(loans, columns), columns)
+
+
+def _summary_text(
+    loans: DataFrame, table: Mapping[str, Any], described: Sequence[Row], strongest: Row
+) -> str:
+    def counted(counts: Mapping[str, int]) -> list[str]:
+        lines = [f"  {name}: {n} ({n / table['rows']:.1%})" for name, n in counts.items() if n]
+        return lines or ["  none"]
+
+    lines = [
+        f"Shape: {table['rows']} rows, {len(loans.columns)} columns beside the id",
+        f"Numeric: {', '.join(numeric_columns(loans))}",
+        f"Categorical: {', '.join(text_columns(loans))}",
+        "Missing values:",
+        *counted(table["missing"]),
+        "Outliers beyond the Tukey fences:",
+        *counted({row.column_name: row.outliers for row in described}),
+    ]
+    if (rate := table["default_rate"]) is not None:
+        is_balanced = BALANCED_RATES[0] < rate < BALANCED_RATES[1]
+        lines.append(f"Default rate: {rate:.2%}")
+        lines.append(f"Class balance: {'balanced' if is_balanced else 'imbalanced'}")
+    if strongest.correlation is not None:
+        pair = f"{strongest.feature_1} and {strongest.feature_2}"
+        lines.append(f"Strongest correlation: {pair}, {strongest.correlation:.3f}")
+    return "\n".join(lines) + "\n"
+
+
+def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Describe every numeric column, and write a short text summary of the whole table."""
+    loans = applications(spark, data_dir).drop(ROW_ID)
+    numeric = numeric_columns(loans)
+    described = profiling.describe(loans, numeric)
+    default_rate = f"avg({TARGET}) FILTER (WHERE {TARGET} IN (0, 1))"
+    columns, table = run_concurrently(
+        spark, [described.collect, lambda: profiling.table_summary(loans, default_rate=default_rate)]
+    )
+    filled = missing.fill_constants(loans, {row.column_name: row.median for row in columns})
+    strongest = profiling.correlation_pairs(filled, numeric).where("place = 1").first()
+    output = JobOutput(spark, "loan_eda", output_dir)
+    output.text("summary.txt", _summary_text(loans, table, columns, strongest))
+    return small_table(spark, columns, described.schema.toDDL())
+
+
+def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what is missing per column, and how many rows each drop rule would cost."""
+    return missing.missing_audit(applications(spark, data_dir).drop(ROW_ID), ["age", "income"])
+
+
+def imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill six columns, each in the way that suits it, and count the cells filled per row.
+
+    Income takes the median of its loan purpose, and the overall median where that has none.
+    """
+    columns = ["age", "loan_purpose", "credit_score", "years_emp", "home_ownership", "income"]
+    loans = missing.null_non_finite(applications(spark, data_dir).select(ROW_ID, *columns))
+    medians, modes = run_concurrently(
+        spark,
+        [
+            lambda: column_medians(loans, ["credit_score", "years_emp", "income"]),
+            lambda: column_modes(loans, ["home_ownership"]),
+        ],
+    )
+    gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
+    marked = loans.withColumn("filled_cells", gaps).fillna({"age": -1, "loan_purpose": "Unknown"})
+    by_purpose = missing.fill_with_group_median(marked, "income", ["loan_purpose"])
+    return missing.fill_constants(by_purpose, medians | modes)
+
+
+def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all pairs of numeric columns by correlation, after filling gaps with medians."""
+    pairs = _correlations(applications(spark, data_dir), [*NUMERIC_FEATURES, TARGET])
+    return pairs.withColumn("in_top_ten", F.col("place") <= STRONGEST_PAIRS)
+
+
+def target_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each numeric feature's mean differs between repaid and defaulted loans."""
+    filled = missing.fill_with_medians(applications(spark, data_dir), NUMERIC_FEATURES)
+    return profiling.class_contrast(filled, NUMERIC_FEATURES, TARGET).select(
+        F.col("column_name").alias("feature"),
+        F.col("n_0").alias("n_repaid"),
+        F.col("n_1").alias("n_defaulted"),
+        F.col("mean_0").alias("mean_repaid"),
+        F.col("mean_1").alias("mean_defaulted"),
+        percent(F.expr("mean_1 - mean_0"), "mean_0").alias("diff_pct"),
+    )
+
+
+def category_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every category's frequency and its default rate with a 95% interval."""
+    loans = applications(spark, data_dir)
+    profile = profiling.category_profile(loans, text_columns(loans), TARGET)
+    return profile.withColumnRenamed("target_rate", "default_rate")
+
+
+def grade_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate applications by region and grade, with totals and each row's shares."""
+    counts = pivot_with_totals(
+        applications(spark, data_dir),
+        index="region",
+        across="grade",
+        headings={f"n_{grade.lower()}": grade for grade in GRADES},
+        aggregate=F.count,
+        value="grade",
+        total_row="Total",
+        total_column="n_total",
+    )
+    shares = {f"share_{g}": F.try_divide(f"n_{g}", "n_total") for g in map(str.lower, GRADES)}
+    return counts.withColumns(shares)

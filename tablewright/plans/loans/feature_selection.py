@@ -1,0 +1,52 @@
+"""Which of twenty candidate features tell most about default."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.selection import eliminate_features
+from tablewright.ml.training import LABEL, rows_in
+from tablewright.operators.missing import fill_with_medians
+from tablewright.operators.profiling import anova_scores
+from tablewright.plans.loans import datasets
+from tablewright.plans.loans.credit_risk import CHANNELS, REGIONS
+from tablewright.sources.catalog import small_table
+from tablewright.sources.outputs import JobOutput
+
+FEATURES_KEPT = 10
+
+_INDICATORS = {
+    f"{column}_{value}": f"int({column} <=> '{value}')"
+    for column, values in (("region", REGIONS), ("channel", CHANNELS), ("grade", datasets.GRADES))
+    for value in values
+}
+CANDIDATES = (*datasets.NUMERIC_FEATURES, *_INDICATORS)
+
+
+def _candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = datasets.with_default_label(datasets.applications(spark, data_dir))
+    filled = fill_with_medians(labelled, datasets.NUMERIC_FEATURES)
+    return filled.withColumns({name: F.expr(sql) for name, sql in _INDICATORS.items()})
+
+
+def anova_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each candidate on its own by the F statistic, and select the best ten."""
+    scores = anova_scores(_candidate_table(spark, data_dir), CANDIDATES, LABEL)
+    return scores.selectExpr(
+        "column_name AS feature", "f_score", "place", f"place <= {FEATURES_KEPT} AS selected"
+    )
+
+
+def recursive_elimination(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Drop the weakest feature of a logistic model until ten remain; report what that costs."""
+    rows = datasets.model_table(_candidate_table(spark, data_dir), CANDIDATES, standardize=True)
+    result = eliminate_features(rows_in(rows, "train"), rows_in(rows, "test"), CANDIDATES, FEATURES_KEPT)
+    JobOutput(spark, "recursive_elimination", output_dir).report(
+        "held_out_accuracy",
+        {"all_features": result.accuracy_with_all, "selected": result.accuracy_with_selected},
+    )
+    selected = [(name, True, None, weight) for name, weight in result.coefficients.items()]
+    dropped = [(name, False, turn, None) for turn, name in enumerate(result.dropped, 1)]
+    schema = "feature string, selected boolean, dropped_round int, coefficient double"
+    return small_table(spark, selected + dropped, schema)

@@ -1,0 +1,55 @@
+"""Predicting the grade of a loan, one of five classes."""
+
+from statistics import fmean, pstdev
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.metrics import class_report
+from tablewright.ml.selection import accuracy, cross_validate
+from tablewright.ml.training import LABEL, predict_class, rows_in
+from tablewright.ml.trees import Forest
+from tablewright.plans.loans import datasets
+from tablewright.plans.loans.datasets import GRADES, ROW_ID
+from tablewright.session import run_concurrently
+from tablewright.sources.outputs import JobOutput
+
+GRADE_FOREST = Forest(500, max_depth=6)
+FOLDS = 5
+
+
+def _grade_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    labelled = datasets.with_grade_label(datasets.applications(spark, data_dir))
+    return datasets.model_table(labelled, datasets.RISK_INPUTS, folds=FOLDS, **options)
+
+
+def _grade_name(label: str) -> Column:
+    return F.get(F.lit(list(GRADES)), label)
+
+
+def forest_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Forest = GRADE_FOREST,
+) -> DataFrame:
+    """Grade every application with a random forest; report cross-validated and test quality."""
+    output = JobOutput(spark, "grade_forest", output_dir)
+    rows = _grade_table(spark, data_dir)
+
+    def fit_and_predict() -> DataFrame:
+        model = settings.classifier().fit(rows_in(rows, "train"))
+        return output.table("predictions", predict_class(model, rows).drop("features"))
+
+    predictions, (folds,) = run_concurrently(
+        spark, [fit_and_predict, lambda: cross_validate([settings.classifier()], rows, FOLDS, accuracy)]
+    )
+    output.report("cv_accuracy", {"folds": folds, "mean": fmean(folds), "std": pstdev(folds)})
+    output.report("test_metrics", class_report(rows_in(predictions, "test"), GRADES))
+    return predictions.select(
+        ROW_ID,
+        _grade_name(LABEL).alias("grade"),
+        "split",
+        _grade_name("y_pred").alias("pred_grade"),
+        "confidence",
+    )

@@ -1,0 +1,176 @@
+"""Choosing a default-risk model: comparing kinds of model, and searching their settings."""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
+from functools import partial
+from statistics import fmean, pstdev
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.ml.linear import linear_svm, logistic_regression
+from tablewright.ml.selection import accuracy, cross_validate, parameter_sample, roc_auc
+from tablewright.ml.training import rows_in
+from tablewright.ml.trees import Boosting, Forest, first_trees
+from tablewright.plans.loans.datasets import risk_table
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import small_table
+from tablewright.sources.outputs import JobOutput
+
+COMPARED_FOREST = Forest(500, max_depth=6)
+COMPARED_BOOSTING = Boosting(400, max_depth=4, learning_rate=0.05, subsample=0.8, feature_share=0.8)
+COMPARISON_FOLDS = 5
+
+# The error costs of the grid search, and the 30 log-spaced ones from which the random one draws.
+SVM_GRID = (0.1, 1.0, 10.0)
+SVM_RANGE = tuple(10 ** (-2 + 4 * step / 29) for step in range(30))
+SVM_DRAWS = 10
+SVM_FOLDS = 3
+
+
+@dataclass(frozen=True)
+class TuningStage:
+    """One random search: how many `candidates` it draws from a `space` of `Boosting` settings."""
+
+    name: str
+    candidates: int
+    space: Mapping[str, Sequence]
+
+
+TUNING_STAGES = (
+    TuningStage(
+        "rate_and_count",
+        10,
+        {"n_estimators": (10, 15, 20, 25), "learning_rate": (0.05, 0.1, 0.15, 0.2, 0.3)},
+    ),
+    TuningStage(
+        "tree_shape",
+        12,
+        {
+            "max_depth": (2, 3, 4, 5, 6, 8),
+            "min_leaf_rows": (1, 10, 25, 50),
+            "min_gain": (0.0, 0.001, 0.003, 0.005, 0.01),
+        },
+    ),
+    TuningStage(
+        "sampling",
+        12,
+        {"subsample": (0.6, 0.7, 0.8, 0.9, 1.0), "feature_share": (0.6, 0.7, 0.8, 0.9, 1.0)},
+    ),
+)
+TUNING_FOLDS = 4
+
+
+def _refit_and_test(estimator: Estimator, rows: DataFrame) -> tuple[float, float | None]:
+    """The ROC AUC and the accuracy on the test rows after fitting on all train rows."""
+    model, test = estimator.copy().fit(rows_in(rows, "train")), rows_in(rows, "test")
+    return roc_auc(model, test), accuracy(model, test)
+
+
+def classifier_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: Forest = COMPARED_FOREST,
+    boosting: Boosting = COMPARED_BOOSTING,
+) -> DataFrame:
+    """Compare a logistic model, a forest and boosted trees on the same folds and test rows."""
+    rows = risk_table(spark, data_dir, folds=COMPARISON_FOLDS, standardize=True)
+    estimators = {
+        "boosted": boosting.classifier(),
+        "forest": forest.classifier(),
+        "logistic": logistic_regression(rows_in(rows, "train").count()),
+    }
+    validate = partial(cross_validate, list(estimators.values()), rows, COMPARISON_FOLDS, roc_auc)
+    refits = [partial(_refit_and_test, estimator, rows) for estimator in estimators.values()]
+    fold_aucs, *tests = run_concurrently(spark, [validate, *refits])
+    aucs, tested = dict(zip(estimators, fold_aucs)), dict(zip(estimators, tests))
+
+    best, size = max(aucs, key=lambda name: fmean(aucs[name])), rows.count()
+    gain = tested["boosted"][0] - tested["forest"][0]
+    output = JobOutput(spark, "classifier_comparison", output_dir)
+    output.report("verdict", {"best_model": best, "test_auc_gain_of_boosted_over_forest": gain})
+    return small_table(
+        spark,
+        [(name, size, a, fmean(a), pstdev(a), *tested[name], name == best) for name, a in aucs.items()],
+        """model string, labelled_rows bigint, fold_aucs array<double>, cv_mean double,
+           cv_std double, test_auc double, test_accuracy double, is_best boolean""",
+    )
+
+
+def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune a linear support vector classifier's error cost by grid search and by random search."""
+    rows = risk_table(spark, data_dir, folds=SVM_FOLDS)
+    train, test = rows_in(rows, "train"), rows_in(rows, "test")
+    drawn = sorted(setting["c"] for setting in parameter_sample({"c": SVM_RANGE}, SVM_DRAWS))
+    searches = {"grid": SVM_GRID, "random": drawn}
+
+    costs, size = sorted({*SVM_GRID, *drawn}), train.count()
+    machines = [linear_svm(size - size // SVM_FOLDS, c) for c in costs]
+    scores = dict(zip(costs, map(fmean, cross_validate(machines, rows, SVM_FOLDS, accuracy))))
+    winners = {kind: max(tried, key=scores.get) for kind, tried in searches.items()}
+
+    def tested(c: float) -> float | None:
+        return accuracy(linear_svm(size, c).fit(train), test)
+
+    tests = run_concurrently(spark, [partial(tested, c) for c in winners.values()])
+    results = dict(zip(winners.items(), tests))
+    return small_table(
+        spark,
+        [
+            (kind, number, c, scores[c], c == winners[kind], results.get((kind, c)))
+            for kind, tried in searches.items()
+            for number, c in enumerate(tried, 1)
+        ],
+        """search_kind string, candidate int, c_value double, cv_accuracy double, is_best boolean,
+           test_accuracy double""",
+    )
+
+
+def _cross_validate_boosting(candidates: Sequence[Boosting], rows: DataFrame) -> list[float]:
+    """Each candidate's mean AUC. Those that differ only in their number of trees share one fit."""
+    families = defaultdict(list)
+    for candidate in candidates:
+        families[replace(candidate, n_estimators=0)].append(candidate)
+
+    def validate(family: Sequence[Boosting]) -> dict[Boosting, float]:
+        def aucs(model: GBTClassificationModel, held_out: DataFrame) -> list[float]:
+            stages = [first_trees(rows.sparkSession, model, c.n_estimators) for c in family]
+            return [roc_auc(stage, held_out) for stage in stages]
+
+        largest = max(family, key=lambda candidate: candidate.n_estimators)
+        (by_fold,) = cross_validate([largest.classifier()], rows, TUNING_FOLDS, aucs)
+        return dict(zip(family, map(fmean, zip(*by_fold))))
+
+    trials = [partial(validate, family) for family in families.values()]
+    scores = {c: auc for part in run_concurrently(rows.sparkSession, trials) for c, auc in part.items()}
+    return [scores[candidate] for candidate in candidates]
+
+
+def staged_tuning(
+    spark: SparkSession, data_dir: str, stages: Sequence[TuningStage] = TUNING_STAGES
+) -> DataFrame:
+    """Tune boosted trees in stages, each starting from the winner of the one before.
+
+    Returns one row per candidate. The last winner is refitted, and its row has the test figures.
+    """
+    rows = risk_table(spark, data_dir, folds=TUNING_FOLDS)
+    best, trials = Boosting(100), []
+    for number, stage in enumerate(stages, 1):
+        candidates = [replace(best, **s) for s in parameter_sample(stage.space, stage.candidates)]
+        aucs = _cross_validate_boosting(candidates, rows)
+        best = candidates[aucs.index(max(aucs))]
+        for index, (candidate, auc) in enumerate(zip(candidates, aucs), 1):
+            is_final = candidate == best and number == len(stages)
+            test = _refit_and_test(best.classifier(), rows) if is_final else (None, None)
+            trials.append((number, stage.name, index, *astuple(candidate), auc, candidate == best, *test))
+    return small_table(
+        spark,
+        trials,
+        """stage int, search string, candidate int, n_estimators int, max_depth int,
+           learning_rate double, subsample double, feature_share double, min_leaf_rows int,
+           min_gain double, seed int, cv_auc double, is_best boolean, test_auc double,
+           test_accuracy double""",
+    )

@@ -1,0 +1 @@
+"""Price series: gaps, calendars, rolling statistics and forecasts."""

@@ -1,0 +1,76 @@
+"""Forecasting a product's next price from its last ten.
+
+Prices wander, so the last one is hard to beat, except after a spike. One linear model, shared by
+all standardised series, therefore predicts the change from the last price: how much of a spike
+is undone, and otherwise how strongly prices return to the window's median.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.linear import SquaredError
+from tablewright.ml.metrics import regression_metrics
+from tablewright.ml.training import LABEL, rows_in
+from tablewright.operators.reshape import stack_tables
+from tablewright.plans.prices.series import training_windows
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import materialize
+
+# A spike is this many typical steps away from both the price before it and the median.
+SPIKE_STEPS = 6
+
+_FEATURES = ("spike", "pull")
+
+
+def _middle(values: str) -> Column:
+    return F.expr(f"sort_array({values})[int(size({values}) / 2)]")
+
+
+def window_features(windows: DataFrame) -> DataFrame:
+    """Replace `history` by its `last` value and the model's features, and add the label."""
+    steps = "transform(slice(history, 2, size(history)), (value, i) -> abs(value - history[i]))"
+    is_spike = f"least(abs(to_prior), abs(to_median)) > {SPIKE_STEPS} * typical_step"
+    return (
+        windows.withColumns({"last": F.element_at("history", -1), "steps": F.expr(steps)})
+        .withColumns(
+            {
+                "typical_step": _middle("steps"),
+                "to_median": _middle("history") - F.col("last"),
+                "to_prior": F.element_at("history", -2) - F.col("last"),
+            }
+        )
+        .selectExpr(
+            *windows.drop("history").columns,
+            "last",
+            f"if({is_spike}, to_prior, 0) AS spike",
+            f"if({is_spike}, 0, to_median) AS pull",
+            f"target - last AS {LABEL}",
+        )
+    )
+
+
+def forecast_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit on each series' earlier windows, forecast its later ones, and report the errors."""
+    output = JobOutput(spark, "price_forecast", output_dir)
+    windows = materialize(window_features(training_windows(spark, data_dir).drop("quoted_at")))
+    error = SquaredError.measure(rows_in(windows, "train"), _FEATURES)
+    change = error.in_own_units(error.minimum()).prediction() if error else F.lit(0.0)
+    standardised = windows.withColumn("predicted", change)
+    forecasts = rows_in(standardised, "test").selectExpr(
+        "quote_id",
+        "product_id",
+        "price AS actual",
+        "previous",
+        "previous + predicted * series_std AS predicted",
+    )
+
+    scales = {
+        "standardised": standardised.select("split", LABEL, "predicted"),
+        "prices": forecasts.selectExpr("'test' AS split", f"actual AS {LABEL}", "predicted"),
+    }
+    report = {}
+    for row in regression_metrics(stack_tables(scales, "scale"), ["scale", "split"]).collect():
+        names = ("mape",) if row.scale == "prices" else ("mse", "mae")
+        report |= {f"{row.split}_{name}": row[name] for name in names}
+    output.report("metrics", report)
+    return forecasts

@@ -1,0 +1,39 @@
+"""Filling the gaps of price series."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import finite
+from tablewright.functions.statistics import sample_std
+from tablewright.operators.missing import fill_gaps, fill_with_group_median
+from tablewright.plans.prices.series import ORDER, SERIES
+from tablewright.sources.catalog import read_table
+
+
+def filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill each series forward, backward, forward by one row, linearly and by the nearest price."""
+    filled = fill_gaps(read_table(spark, data_dir, "price_history"), SERIES, ORDER, "price", limit=1)
+    renamed = filled.withColumnRenamed("forward_limited", "forward_one")
+    return renamed.drop("quoted_at", "price")
+
+
+def fill_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each way of handling gaps does to the mean and spread of a series."""
+    quotes = read_table(spark, data_dir, "price_history").withColumn("median", F.col("price"))
+    filled = fill_gaps(fill_with_group_median(quotes, "median", SERIES), SERIES, ORDER, "price")
+    strategies = filled.select(
+        *SERIES,
+        finite("price").alias("drop"),
+        "median",
+        F.coalesce("forward", "backward").alias("ffill_bfill"),
+        F.col("linear").alias("interpolate"),
+    )
+    return (
+        strategies.unpivot(SERIES, None, "strategy", "price")
+        .groupBy(*SERIES, "strategy")
+        .agg(
+            F.count("price").alias("n"),
+            F.avg("price").alias("mean"),
+            sample_std("price").alias("std"),
+        )
+    )

@@ -1,0 +1,92 @@
+"""Rolling statistics, calendars and training windows of each product's price series."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import is_finite, relative_change
+from tablewright.operators import timeseries
+from tablewright.operators.ordered import lagged, over_order, position, rolling, running_sum
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+SERIES = ["product_id"]
+ORDER = ["quoted_at", "quote_id"]
+
+BAND_DEVIATIONS = 2
+BREACH_TOLERANCE = 1e-6
+LOOKBACK_STEPS = 10
+TRAIN_SHARE = 0.8
+
+
+def known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that have a finite price."""
+    return read_table(spark, data_dir, "price_history").where(is_finite("price"))
+
+
+def volatility_bands(quotes: DataFrame) -> DataFrame:
+    """Each quote's lags and moving averages, and whether it lies outside its 30-quote bands."""
+    windows = over_order(
+        quotes,
+        SERIES,
+        ORDER,
+        lag1=lagged("price", 1),
+        lag7=lagged("price", 7),
+        ma7=rolling(F.avg, "price", 7),
+        ma30=rolling(F.avg, "price", 30),
+        std30=rolling(F.stddev_samp, "price", 30),
+        total=running_sum("price"),
+        index=position(),
+    )
+    price, reach = F.col("price"), BAND_DEVIATIONS * F.col("std30")
+    upper, lower = F.col("ma30") + reach, F.col("ma30") - reach
+    breach = (
+        F.when(price - upper > BREACH_TOLERANCE, "above")
+        .when(lower - price > BREACH_TOLERANCE, "below")
+        .when(reach.isNotNull(), "inside")
+    )
+    return windows.select(
+        "quote_id",
+        "product_id",
+        "lag1",
+        "lag7",
+        relative_change("price", "lag1").alias("change1"),
+        "ma7",
+        "ma30",
+        "std30",
+        F.expr("total / (index + 1) AS running_mean"),
+        upper.alias("upper_band"),
+        lower.alias("lower_band"),
+        breach.alias("breach"),
+    )
+
+
+def rolling_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the volatility bands of all series, and report how often they were breached."""
+    output = JobOutput(spark, "rolling_bands", output_dir)
+    bands = output.table("bands", volatility_bands(known_prices(spark, data_dir)))
+    counts = [f"count_if(breach = '{side}') AS {side}" for side in ("above", "below")]
+    output.report("breaches", bands.selectExpr(*counts).first().asDict())
+    return bands
+
+
+def resampled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each series by business day, week, month and quarter, keeping empty periods."""
+    periods = timeseries.resample(known_prices(spark, data_dir), SERIES, ORDER, "price")
+    return periods.withColumnsRenamed({f: f"{f}_price" for f in ("mean", "min", "max", "last")})
+
+
+def daily_opening_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each month's opening price over a gapless daily calendar."""
+    days = timeseries.upsample_month_openings(known_prices(spark, data_dir), SERIES, ORDER, "price")
+    return days.withColumnRenamed("day", "price_date")
+
+
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with the standardised prices before it, split by time within its series."""
+    quotes = known_prices(spark, data_dir)
+    return timeseries.lookback_windows(quotes, SERIES, ORDER, "price", LOOKBACK_STEPS, TRAIN_SHARE)
+
+
+def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the standardised series into inputs and targets for a sequence model."""
+    return training_windows(spark, data_dir).drop("quoted_at", "price", "previous")

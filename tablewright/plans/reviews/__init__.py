@@ -1,0 +1 @@
+"""Review texts: vocabularies, model inputs and sentiment."""

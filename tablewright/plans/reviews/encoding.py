@@ -1,0 +1,134 @@
+"""Reviews as inputs for classifiers, encoders, sequence-to-sequence and language models."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import fit_length
+from tablewright.functions.numeric import flag
+from tablewright.functions.text import alphanumeric_tokens, or_empty, words
+from tablewright.ml.training import rows_in
+from tablewright.operators import sampling, vocabulary
+from tablewright.sources import storage
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import stage
+
+ROW_ID = "review_id"
+TRAIN_SHARE = 0.8
+VAL_SHARE = 0.1
+
+# The reserved ids of classifier vocabularies, and those of sequence models.
+SPECIAL_TOKENS = ("<PAD>", "<UNK>")
+PAD, UNKNOWN = 0, 1
+START, END, SEQUENCE_UNKNOWN, FIRST_SEQUENCE_ID = 1, 2, 3, 4
+
+# The input lengths of the models.
+CLASSIFIER_LENGTH = 32
+FRAMED_LENGTH = 10
+REVERSAL_LENGTH = 15
+BLOCK_LENGTH = 24
+
+EPOCHS = 10
+BATCH_SIZE = 32
+
+_VOCABULARY_FOLDER = "vocabulary"
+
+
+def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews with their `split`, by id order."""
+    reviews = read_table(spark, data_dir, "reviews")
+    return reviews.withColumn("split", sampling.ordered_split(reviews, ROW_ID, TRAIN_SHARE, VAL_SHARE))
+
+
+def classifier_tokens(reviews: DataFrame) -> DataFrame:
+    """Replace `text` by the `tokens` that classifiers work with."""
+    return reviews.withColumn("tokens", alphanumeric_tokens(or_empty("text"))).drop("text")
+
+
+def save_train_vocabulary(tokenised: DataFrame, output: JobOutput) -> DataFrame:
+    """Store the tokens of the train reviews, numbered by first appearance."""
+    train = rows_in(tokenised, "train")
+    tokens = vocabulary.build_vocabulary(train, ROW_ID, "first_seen", len(SPECIAL_TOKENS))
+    return output.table(_VOCABULARY_FOLDER, vocabulary.with_special_tokens(tokens, SPECIAL_TOKENS))
+
+
+def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary that `save_train_vocabulary` stored in a job's output folder."""
+    path = storage.join_path(folder, _VOCABULARY_FOLDER)
+    storage.require(spark, path, "Build the vocabulary first, by encoding or by training.")
+    return spark.read.schema(vocabulary.VOCABULARY_SCHEMA).parquet(path)
+
+
+def encoded_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split, tokenise and encode the reviews to a fixed length, and store the vocabulary."""
+    tokenised = classifier_tokens(split_reviews(spark, data_dir))
+    known = save_train_vocabulary(tokenised, JobOutput(spark, "review_dataset", output_dir))
+    inputs = tokenised.withColumns(
+        {"n_tokens": F.size("tokens"), "tokens": F.slice("tokens", 1, CLASSIFIER_LENGTH)}
+    )
+    padded = fit_length("token_ids", CLASSIFIER_LENGTH, PAD).alias("token_ids")
+    return vocabulary.encode(inputs, known, UNKNOWN).select(ROW_ID, "split", "label", padded, "n_tokens")
+
+
+def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle the train reviews anew for each epoch and deal them into mini-batches."""
+    train = rows_in(split_reviews(spark, data_dir), "train")
+    return sampling.epoch_batches(train, ROW_ID, EPOCHS, BATCH_SIZE)
+
+
+def _review_words(spark: SparkSession, data_dir: str, text: Column) -> DataFrame:
+    reviews = read_table(spark, data_dir, "reviews")
+    return reviews.select(ROW_ID, words(or_empty(text)).alias("tokens"))
+
+
+def frequency_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Number all lower-cased words by frequency, and report how long the reviews are."""
+    reviews = _review_words(spark, data_dir, F.lower("text"))
+    lengths = reviews.selectExpr("size(tokens) AS n").selectExpr(
+        "min(n) AS smallest", "max(n) AS largest", "avg(n) AS mean"
+    )
+    output = JobOutput(spark, "frequency_vocabulary", output_dir)
+    output.report("tokens_per_review", lengths.first().asDict())
+    tokens = vocabulary.build_vocabulary(reviews, ROW_ID, "frequency", len(SPECIAL_TOKENS))
+    return vocabulary.with_special_tokens(tokens, SPECIAL_TOKENS)
+
+
+def framed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each review between start and end marks, with padding and an attention mask."""
+    reviews = _review_words(spark, data_dir, F.col("text"))
+    known = stage(vocabulary.build_vocabulary(reviews, ROW_ID, "frequency", FIRST_SEQUENCE_ID))
+    inputs = reviews.withColumn("tokens", F.slice("tokens", 1, FRAMED_LENGTH))
+    framed = F.concat(F.lit([START]), "token_ids", F.lit([END]))
+    return (
+        vocabulary.encode(inputs, known, SEQUENCE_UNKNOWN)
+        .select(ROW_ID, fit_length(framed, FRAMED_LENGTH, PAD).alias("input_ids"))
+        .withColumn("attention_mask", F.transform("input_ids", lambda entry: flag(entry != PAD)))
+    )
+
+
+def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each review's words with the same words in reverse, and decode the target again."""
+    reviews = _review_words(spark, data_dir, F.col("text"))
+    known = stage(vocabulary.build_vocabulary(reviews, ROW_ID, "alphabetical", FIRST_SEQUENCE_ID))
+    # Source and target are equally long, so they are encoded as the two halves of one list.
+    halves = [F.slice(tokens, 1, REVERSAL_LENGTH) for tokens in ("tokens", F.reverse("tokens"))]
+    encoded = vocabulary.encode(reviews.withColumn("tokens", F.concat(*halves)), known, SEQUENCE_UNKNOWN)
+    half = (F.size("token_ids") / 2).cast("int")
+
+    def sequence(start: Column | int) -> Column:
+        ids = F.slice("token_ids", start, half)
+        return fit_length(F.array_append(ids, END), REVERSAL_LENGTH, PAD)
+
+    pairs = encoded.select(ROW_ID, sequence(1).alias("source_ids"), sequence(half + 1).alias("target_ids"))
+    word_ids = F.filter("target_ids", lambda entry: entry >= FIRST_SEQUENCE_ID)
+    decoded = vocabulary.decode(stage(pairs).withColumn("token_ids", word_ids), known)
+    return decoded.select(*pairs.columns, F.array_join("tokens", " ").alias("decoded_target"))
+
+
+def next_character_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the reviews into character blocks whose targets are the next characters."""
+    reviews = read_table(spark, data_dir, "reviews")
+    letters = vocabulary.alphabet(reviews, "text")
+    return vocabulary.character_blocks(reviews, ROW_ID, "text", letters, BLOCK_LENGTH)

@@ -1,0 +1,88 @@
+"""Telling positive reviews from negative ones."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.metrics import THRESHOLD, class_report
+from tablewright.ml.naive_bayes import NaiveBayes
+from tablewright.ml.training import LABEL, cross_entropy, rows_in
+from tablewright.operators.joins import lookup
+from tablewright.operators.selection import head
+from tablewright.plans.reviews import encoding
+from tablewright.plans.reviews.encoding import ROW_ID
+from tablewright.session import run_concurrently
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.storage import join_path
+
+SENTIMENTS = ("negative", "positive")
+SMOOTHINGS = (1.0, 0.3, 3.0, 10.0, 30.0)
+LISTED_ERRORS = 5
+
+_MODEL_FOLDER = "model"
+
+
+def _occurrences(tokenised: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per review and distinct token of the model's input; one with no token if empty."""
+    seen = F.array_distinct(F.slice("tokens", 1, encoding.CLASSIFIER_LENGTH))
+    tokens = tokenised.withColumn("token", F.explode_outer(seen)).drop("tokens")
+    return lookup(tokens, vocabulary.select("token", "token_id"), ["token"])
+
+
+def train(reviews: DataFrame, output: JobOutput) -> None:
+    """Store a vocabulary and a model of the train reviews, smoothed to suit the val reviews."""
+    tokenised = encoding.classifier_tokens(reviews)
+    labelled = tokenised.where("label IN (0, 1)").withColumnRenamed("label", LABEL)
+    teaching, choosing = rows_in(labelled, "train"), rows_in(labelled, "val")
+    class_sizes = teaching.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)")
+    vocabulary, documents = run_concurrently(
+        output.spark, [lambda: encoding.save_train_vocabulary(tokenised, output), class_sizes.first]
+    )
+    folder = output.path(_MODEL_FOLDER)
+    model = NaiveBayes.fit(_occurrences(teaching, vocabulary), list(documents), folder)
+    model.tuned_on(_occurrences(choosing, vocabulary), ROW_ID, SMOOTHINGS).save(folder)
+
+
+def predict(reviews: DataFrame, folder: str) -> DataFrame:
+    """Replace `text` by `p_positive`, `pred_label` and `confidence`, by what `train` stored."""
+    spark = reviews.sparkSession
+    model = NaiveBayes.load(spark, join_path(folder, _MODEL_FOLDER))
+    vocabulary = encoding.load_vocabulary(spark, folder)
+    kept = reviews.drop("text").columns
+    scored = model.predict(_occurrences(encoding.classifier_tokens(reviews), vocabulary), kept)
+    negative, positive = SENTIMENTS
+    return scored.selectExpr(
+        *kept,
+        "y_proba AS p_positive",
+        f"if(y_proba > {THRESHOLD}, '{positive}', '{negative}') AS pred_label",
+        "greatest(y_proba, 1 - y_proba) AS confidence",
+    )
+
+
+def _evaluate(predictions: DataFrame, reviews: DataFrame, output: JobOutput) -> None:
+    test = rows_in(predictions, "test").where("label IN (0, 1)")
+    judged = test.withColumns(
+        {
+            LABEL: F.col("label"),
+            "y_pred": (F.col("pred_label") == SENTIMENTS[1]).cast("int"),
+            "loss": cross_entropy(F.expr("if(label = 1, p_positive, 1 - p_positive)")),
+        }
+    )
+    errors = head(judged.where("y_pred != label").select(*test.columns), [ROW_ID], LISTED_ERRORS)
+    with_texts = reviews.select(ROW_ID, "text").join(F.broadcast(errors), ROW_ID)
+    metrics, samples = run_concurrently(
+        output.spark, [lambda: class_report(judged, SENTIMENTS), with_texts.collect]
+    )
+    output.report("test_metrics", metrics)
+    output.report("wrong_samples", [row.asDict() for row in sorted(samples)])
+
+
+def sentiment_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train and store a sentiment model, label every review with it, and report test quality."""
+    output = JobOutput(spark, "review_sentiment", output_dir)
+    reviews = encoding.split_reviews(spark, data_dir).select(ROW_ID, "split", "label", "text")
+    train(reviews, output)
+    predictions = output.table("predictions", predict(reviews, output.folder))
+    _evaluate(predictions, reviews, output)
+    return predictions

@@ -1,0 +1 @@
+"""Requests to the scoring services, validated and scored in bulk."""

@@ -1,0 +1,82 @@
+"""The credit service: requests are checked against its schema and scored by the saved model."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.bundle import ModelBundle
+from tablewright.ml.training import predict_probability
+from tablewright.operators.validation import Choice, Number, failed_fields, typed_record
+from tablewright.plans.loans import credit_risk
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.records import parse_json_objects
+from tablewright.sources.staging import materialize
+
+ENDPOINT = "/credit/predict"
+REQUEST_RULES = {
+    **{
+        name: Number(low, high, whole=name == "age")
+        for name, (low, high) in credit_risk.VALID_RANGES.items()
+    },
+    "region": Choice(credit_risk.REGIONS),
+    "channel": Choice(credit_risk.CHANNELS),
+}
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """One row per distinct credit request, with its typed `values` and its `failed_fields`."""
+    distinct = requests.where(F.col("endpoint") == ENDPOINT).select("request_id", "body").distinct()
+    failed = failed_fields(F.col("values"), REQUEST_RULES)
+    return (
+        parse_json_objects(distinct, "body", list(REQUEST_RULES))
+        .withColumn("values", typed_record(F.col("record"), REQUEST_RULES))
+        .withColumn("failed_fields", F.when(F.isnull("record"), F.lit(["body"])).otherwise(failed))
+        .withColumn("accepted", F.size("failed_fields") == 0)
+        .drop("record")
+    )
+
+
+def _sort_requests(requests: DataFrame, output: JobOutput) -> tuple[DataFrame, DataFrame]:
+    """Store the accepted and the rejected requests; return all checks and the accepted rows."""
+    checked = materialize(check_requests(requests))
+    valid = checked.where("accepted").select("request_id", "values.*")
+    invalid = checked.where("NOT accepted").select("request_id", "body", "failed_fields")
+    accepted, _ = run_concurrently(
+        output.spark,
+        [lambda: output.table("accepted", valid), lambda: output.table("quarantine", invalid)],
+    )
+    return checked, accepted
+
+
+def request_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name the failing fields of each credit request; store them as `accepted` or `quarantine`."""
+    output = JobOutput(spark, "credit_validation", output_dir)
+    checked, _ = _sort_requests(read_table(spark, data_dir, "api_requests"), output)
+    return checked.select("request_id", "accepted", "failed_fields")
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Score the valid credit requests with the risk model that training left in `output_dir`."""
+    output = JobOutput(spark, "credit_scoring", output_dir)
+    bundle = ModelBundle.load(spark, output.path(credit_risk.MODEL_FOLDER))
+    _, accepted = _sort_requests(read_table(spark, data_dir, "api_requests"), output)
+    features = bundle.preprocessor.transform(credit_risk.with_derived_features(accepted))
+    is_risky = F.col("y_proba") >= bundle.settings["threshold"]
+    return predict_probability(bundle.model, features).select(
+        "request_id",
+        *credit_risk.DERIVED_FEATURES,
+        F.round("y_proba", 4).alias("score"),
+        F.when(is_risky, "high_risk").otherwise("low_risk").alias("label"),
+    )
+
+
+def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save the risk model, then score the credit requests with the saved copy."""
+    output = JobOutput(spark, "credit_scoring", output_dir)
+    prepared = credit_risk.prepare(read_table(spark, data_dir, "credit_applications"))
+    bundle, _ = credit_risk.fit_risk_model(prepared)
+    bundle.save(spark, output.path(credit_risk.MODEL_FOLDER))
+    return score_with_saved_model(spark, data_dir, output.folder)

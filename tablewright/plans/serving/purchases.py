@@ -1,0 +1,77 @@
+"""The purchase service: single and batch requests, scored by a fixed formula."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.validation import Number, Switch, failed_fields, typed_record
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.records import parse_json_objects
+from tablewright.sources.staging import materialize
+
+SINGLE_ENDPOINT = "/predict"
+BATCH_ENDPOINT = "/predict_batch"
+MAX_BATCH_RECORDS = 200
+RECORD_RULES = {"age": Number(0, 120, whole=True), "income": Number(0), "vip": Switch()}
+
+# The service's formula: the log-odds of a purchase, and the base that it uses in place of e.
+LOG_ODDS = "-3.5D + income / 50000 + age / 80 + if(vip, 0.6D, 0)"
+LOGISTIC_BASE = 2.71828
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """One row per distinct purchase request, with its typed `records` and a `reason` if faulty.
+
+    One bad record rejects the whole request. This works on a table and on a stream.
+    """
+    distinct = (
+        requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
+        .select("request_id", "endpoint", "body")
+        .dropDuplicates(["request_id"])
+    )
+    variants = ", ".join(f"{name}: variant" for name in RECORD_RULES)
+    single = F.array(F.col("record").dropFields("items"))
+    batch = F.col("record.items").try_cast(f"array<struct<{variants}>>")
+    sent = F.when(F.col("endpoint") == SINGLE_ENDPOINT, single).otherwise(batch)
+    faults = F.flatten(F.transform("records", lambda record: failed_fields(record, RECORD_RULES)))
+    reason = f"""CASE
+        WHEN record IS NULL THEN 'the body is not a JSON object'
+        WHEN records IS NULL OR size(records) NOT BETWEEN 1 AND {MAX_BATCH_RECORDS}
+            THEN 'items is not a list of 1 to {MAX_BATCH_RECORDS} records'
+        WHEN size(faults) > 0 THEN 'invalid ' || array_join(array_distinct(faults), ', ') END"""
+    return (
+        parse_json_objects(distinct, "body", [*RECORD_RULES, "items"])
+        .withColumn("records", F.transform(sent, lambda record: typed_record(record, RECORD_RULES)))
+        .withColumn("faults", faults)
+        .selectExpr(*distinct.columns, "records", f"{reason} AS reason")
+    )
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The faulty requests, with their raw body and the reason."""
+    return checked.where("reason IS NOT NULL").drop("records")
+
+
+def score_records(checked: DataFrame) -> DataFrame:
+    """One row per record of the accepted requests, with its `probability` and `label`."""
+    return (
+        checked.where("reason IS NULL")
+        .select("request_id", F.posexplode("records").alias("item_index", "record"))
+        .select("request_id", "item_index", "record.*")
+        .withColumn("z", F.expr(LOG_ODDS))
+        .selectExpr(
+            "request_id",
+            "item_index",
+            f"1 / (1 + pow({LOGISTIC_BASE}D, -z)) AS probability",
+            "if(round(z, 9) >= 0, 'buy', 'not_buy') AS label",
+        )
+    )
+
+
+def batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every record of the valid purchase requests, and quarantine the other requests."""
+    checked = materialize(check_requests(read_table(spark, data_dir, "api_requests")))
+    JobOutput(spark, "purchase_scoring", output_dir).table("quarantine", rejected(checked))
+    return score_records(checked).selectExpr(
+        "request_id", "item_index", "round(probability, 4) AS score", "label"
+    )

@@ -1,0 +1,25 @@
+"""When the services are called."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.functions.dates import calendar_fields, local_time
+from tablewright.sources.catalog import read_table
+
+ZONES = {
+    "new_york": "America/New_York",
+    "los_angeles": "America/Los_Angeles",
+    "london": "Europe/London",
+    "tokyo": "Asia/Tokyo",
+}
+
+
+def local_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each distinct request its UTC calendar fields and its local time in the `ZONES`."""
+    local_times = {name: local_time("received_at", zone) for name, zone in ZONES.items()}
+    return (
+        read_table(spark, data_dir, "api_requests")
+        .select("request_id", "received_at")
+        .distinct()
+        .withColumns(calendar_fields("received_at") | local_times)
+        .drop("received_at")
+    )

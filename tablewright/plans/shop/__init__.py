@@ -1,0 +1 @@
+"""A web shop: orders, customers and the product catalogue."""

@@ -1,0 +1,81 @@
+"""Model features from customer profiles."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.binning import cut, map_values
+from tablewright.functions.dates import is_weekend
+from tablewright.functions.numeric import flag
+from tablewright.functions.text import contains_ignoring_case, extract, words
+from tablewright.operators.encoding import category_codes, one_hot, scale_columns
+from tablewright.operators.joins import lookup
+from tablewright.operators.missing import null_non_finite
+from tablewright.operators.profiling import table_summary
+from tablewright.operators.quantiles import quantile_tier
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+# Bin edges with their labels, and the ranks of the levels of education.
+AGE_EDGES = (0, 25, 35, 50, 100)
+AGE_GROUPS = ("Youth", "Young Adult", "Middle Age", "Senior")
+SCORE_EDGES = (299, 579, 669, 739, 799, 851)
+CREDIT_TIERS = ("Poor", "Fair", "Good", "Very Good", "Exceptional")
+INCOME_QUARTILES = ("Q1_Low", "Q2", "Q3", "Q4_High")
+EDUCATION_RANKS = {"High School": 0, "Bachelor": 1, "Master": 2, "PhD": 3}
+
+FEATURE_DATE = date(2024, 1, 1)
+
+
+def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store bins, category encodings and interaction terms per customer; report their gaps."""
+    output = JobOutput(spark, "customer_features", output_dir)
+    customers = null_non_finite(read_table(spark, data_dir, "shop_customers"))
+    cities = category_codes(customers, "city", "customer_id", "purchased")
+    income_quartile = quantile_tier(customers, "income", INCOME_QUARTILES)
+    education = map_values("education", EDUCATION_RANKS)
+    features = lookup(customers, cities, ["city"]).select(
+        "customer_id",
+        cut("age", AGE_EDGES, AGE_GROUPS).alias("age_group"),
+        cut("score", SCORE_EDGES, CREDIT_TIERS).alias("credit_tier"),
+        income_quartile.alias("income_quartile"),
+        flag(income_quartile == INCOME_QUARTILES[-1]).alias("high_income_flag"),
+        F.col("label").alias("city_label"),
+        F.col("target_mean").alias("city_target_enc"),
+        education.alias("edu_ordinal"),
+        F.expr("try_divide(income, age) AS income_per_age"),
+        F.expr("try_divide(1000 * score, income) AS score_income_ratio"),
+        (F.col("age").cast("bigint") * education).alias("age_edu_interaction"),
+    )
+    stored = output.table("features", features)
+    output.report("feature_summary", table_summary(stored))
+    return stored
+
+
+def text_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive features from each customer's e-mail address, note and join date."""
+    return read_table(spark, data_dir, "shop_customers").select(
+        "customer_id",
+        F.substr(F.regexp_substr("email", F.lit("@[^@.]*")), F.lit(2)).alias("email_domain"),
+        F.char_length("email").alias("email_len"),
+        extract("email", "user([0-9]+)@").try_cast("bigint").alias("user_number"),
+        contains_ignoring_case("note", "vip").cast("int").alias("is_vip"),
+        contains_ignoring_case("note", "churn").cast("int").alias("is_churn_risk"),
+        F.array_size(words("note")).alias("note_words"),
+        F.datediff(F.lit(FEATURE_DATE), "join_date").alias("days_since_join"),
+        F.year("join_date").alias("join_year"),
+        F.month("join_date").alias("join_month"),
+        F.quarter("join_date").alias("join_quarter"),
+        F.weekday("join_date").alias("join_weekday"),
+        is_weekend("join_date").cast("int").alias("join_is_weekend"),
+    )
+
+
+def scaled_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale age, income and score by range and by z-score, and one-hot encode the city."""
+    numeric = ["age", "income", "score"]
+    customers = read_table(spark, data_dir, "shop_customers")
+    features = one_hot(scale_columns(customers, numeric), "city", "city_one_hot")
+    scaled = [f"{name}_{method}" for method in ("minmax", "zscore") for name in numeric]
+    return features.select("customer_id", *scaled, "city_one_hot")

@@ -1,0 +1,119 @@
+"""Headline figures, customer value, breakdowns and retention."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import percent
+from tablewright.functions.statistics import sum_or_zero
+from tablewright.operators.joins import lookup
+from tablewright.operators.quantiles import quantile_tier
+from tablewright.plans.shop.orders import REPORT_DATE, clean_orders, read_priced_orders
+from tablewright.sources.catalog import read_table
+from tablewright.sources.staging import stage
+
+CUSTOMER_TIERS = ("Low", "Mid", "High", "VIP")
+FIRST_RECENT_DAY = "2024-07-01"
+COHORT_YEAR = 2022
+RETENTION_MONTHS = 6
+
+
+def _total(money: str) -> Column:
+    return sum_or_zero(money).cast("double")
+
+
+def headline_figures(priced: DataFrame) -> DataFrame:
+    """One row of totals over priced orders, with the two ratios rounded to cents."""
+    totals = priced.agg(
+        sum_or_zero("revenue").cast("decimal(22, 2)").alias("revenue"),
+        sum_or_zero("profit").cast("decimal(22, 2)").alias("profit"),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    return totals.selectExpr(
+        "double(revenue) AS total_revenue",
+        "double(profit) AS total_profit",
+        "double(100 * bround(try_divide(profit, revenue), 4)) AS margin_pct",
+        "total_orders",
+        "unique_customers",
+        "double(bround(try_divide(revenue, total_orders), 2)) AS avg_order_value",
+    )
+
+
+def value_per_customer(priced: DataFrame) -> DataFrame:
+    """Each customer's orders, revenue, recency and tenure, and their quartile by revenue."""
+    order_value = F.try_divide(_total("revenue"), F.count("revenue"))
+    customers = stage(
+        priced.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            _total("revenue").alias("total_revenue"),
+            _total("profit").alias("total_profit"),
+            order_value.alias("avg_order_value"),
+            F.datediff(F.lit(REPORT_DATE), F.max("order_date")).alias("recency_days"),
+            F.datediff(F.max("order_date"), F.min("order_date")).alias("tenure_days"),
+        )
+    )
+    clv_tier = quantile_tier(customers, "total_revenue", CUSTOMER_TIERS)
+    return customers.withColumn("clv_tier", clv_tier)
+
+
+def kpis_by(priced: DataFrame, *dimensions: str) -> DataFrame:
+    """Revenue, profit, units, orders and margin per `dimension` and non-null `member`.
+
+    Copies of an order are merged first. That one shuffle serves the distinct order counts of all
+    dimensions, and what follows is small.
+    """
+    amounts = ["revenue", "profit", "quantity"]
+    orders = priced.groupBy("order_id", *dimensions).agg(*[F.sum(a).alias(a) for a in amounts])
+    return (
+        orders.unpivot(amounts, list(dimensions), "dimension", "member")
+        .where("member IS NOT NULL")
+        .groupBy("dimension", "member")
+        .agg(
+            _total("revenue").alias("revenue"),
+            _total("profit").alias("profit"),
+            sum_or_zero("quantity").alias("units"),
+            F.count("*").alias("order_count"),
+        )
+        .withColumn("margin_pct", percent("profit", "revenue"))
+    )
+
+
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every ordering customer by frequency, revenue and recency."""
+    return value_per_customer(read_priced_orders(spark, data_dir))
+
+
+def kpi_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break sales down by customer segment, by product category and by recent month."""
+    segments = read_table(spark, data_dir, "shop_customers").select("customer_id", "segment")
+    is_recent = F.expr(f"order_date >= DATE '{FIRST_RECENT_DAY}'")
+    orders = lookup(read_priced_orders(spark, data_dir), segments, ["customer_id"])
+    dated = orders.withColumn("month", F.when(is_recent, F.date_format("order_date", "yyyy-MM")))
+    return kpis_by(dated, "segment", "category", "month")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month's new customers of the cohort year, count who ordered in the months after."""
+    horizon = f"add_months(DATE '{COHORT_YEAR}-12-01', {RETENTION_MONTHS})"
+    customers = (
+        clean_orders(read_table(spark, data_dir, "shop_orders"))
+        .where(f"customer_id IS NOT NULL AND order_date < {horizon}")
+        .groupBy("customer_id")
+        # One entry per calendar month at most, however often someone orders.
+        .agg(F.expr("collect_set(trunc(order_date, 'month')) AS months"))
+        .withColumn("first_month", F.array_min("months"))
+        .where(f"year(first_month) = {COHORT_YEAR}")
+    )
+    active = [
+        F.expr(f"count_if(array_contains(months, add_months(first_month, {offset})))")
+        for offset in range(RETENTION_MONTHS)
+    ]
+    return (
+        customers.groupBy(F.date_format("first_month", "yyyy-MM").alias("cohort"))
+        .agg(F.count("*").alias("size"), F.array(*active).alias("active"))
+        .select("cohort", "size", F.posexplode("active").alias("month_offset", "customers"))
+        .withColumn("retention_pct", percent("customers", "size"))
+        .drop("size")
+    )

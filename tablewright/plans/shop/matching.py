@@ -1,0 +1,80 @@
+"""How the shop's tables match up: unmatched rows, join sizes and market prices at order time."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import is_finite
+from tablewright.operators.joins import (
+    asof_join,
+    join_cardinality,
+    outer_join_with_presence,
+    require_relation,
+)
+from tablewright.operators.reshape import stack_tables
+from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.outputs import JobOutput
+
+# The joins that the jobs rely on: left key, right key, and the relation they are declared to have.
+DECLARED_JOINS = {
+    "orders_customers": ("shop_orders.customer_id", "shop_customers.customer_id", "m:1"),
+    "products_prices": ("shop_products.product_id", "price_history.product_id", "1:m"),
+    "orders_prices": ("shop_orders.product_id", "price_history.product_id", "m:m"),
+    "staff_managers": ("employees.mgr_id", "employees.emp_id", "m:m"),
+}
+
+
+def order_customer_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List orders with and without a known customer, and customers without orders.
+
+    The size that every kind of join would have follows from that list, and is reported.
+    """
+    output = JobOutput(spark, "order_customer_reconciliation", output_dir)
+    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "customer_id", "quantity")
+    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "segment")
+    matched = outer_join_with_presence(orders, customers, ["customer_id"])
+    stored = output.table("reconciliation", matched.select(*orders.columns, "segment", "presence"))
+    sizes = stored.selectExpr(
+        "count_if(presence = 'both') AS inner",
+        "count_if(presence != 'right_only') AS left",
+        "count_if(presence != 'left_only') AS right",
+        "count(*) AS full",
+        "count_if(presence = 'both') AS semi",
+        "count_if(presence = 'left_only') AS anti",
+    )
+    output.report("join_sizes", sizes.first().asDict())
+    return stored
+
+
+def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the `DECLARED_JOINS` without running them; fail if one breaks its relation."""
+
+    def keys(column: str) -> DataFrame:
+        table, name = column.split(".")
+        return read_table(spark, data_dir, table).selectExpr(f"{name} AS join_key")
+
+    measures = {
+        name: join_cardinality(keys(left), keys(right), ["join_key"])
+        for name, (left, right, _) in DECLARED_JOINS.items()
+    }
+    measured = stack_tables(measures, "join_name")
+    joins = measured.collect()
+    for join in joins:
+        require_relation(DECLARED_JOINS[join.join_name][-1], join.relation, join.join_name)
+    return small_table(spark, joins, measured.schema.toDDL())
+
+
+def orders_at_market_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each order at the last price quoted for its product by the end of the order's day."""
+    orders = read_table(spark, data_dir, "shop_orders")
+    distinct_orders = orders.select("order_id", "product_id", "order_date", "quantity").distinct()
+    closing_quotes = (
+        read_table(spark, data_dir, "price_history")
+        .where(is_finite("price"))
+        .groupBy("product_id", F.expr("date(quoted_at) AS order_date"))
+        .agg(F.expr("max(struct(quoted_at, quote_id, price)) AS closing"))
+        .select("product_id", "order_date", "closing.quote_id", "closing.price")
+    )
+    valued = asof_join(distinct_orders, closing_quotes, ["product_id"], "order_date", "order_id")
+    return valued.selectExpr("order_id", "quote_id", "price", "price * quantity AS market_value")

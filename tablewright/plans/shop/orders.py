@@ -1,0 +1,114 @@
+"""Cleaning orders and joining them into the analysis table."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import clip, finite
+from tablewright.operators.joins import lookup
+from tablewright.operators.missing import fill_with_modes
+from tablewright.operators.profiling import table_summary
+from tablewright.operators.quantiles import quantile_tier
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+REPORT_DATE = date(2025, 1, 1)
+LOWEST_COST = 0.01
+VALUE_TIERS = ("Small", "Medium", "Large")
+MONEY_COLUMNS = ("revenue", "cogs", "profit")
+
+
+def removal_reason() -> Column:
+    """Why `clean_orders` removes an order, `quantity` before `date`; null if it stays."""
+    by_quantity = F.when(F.col("quantity") <= 0, "quantity")
+    return by_quantity.when(F.col("order_date") > REPORT_DATE, "date")
+
+
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """Remove orders that are known to be wrong: no positive quantity, or dated in the future."""
+    return orders.where(
+        f"""(quantity > 0 OR quantity IS NULL)
+            AND (order_date <= DATE '{REPORT_DATE}' OR order_date IS NULL)"""
+    )
+
+
+def sold(orders: DataFrame) -> DataFrame:
+    """Keep only orders that are known to be right; stricter on nulls than `clean_orders`."""
+    return orders.where(f"quantity > 0 AND order_date <= DATE '{REPORT_DATE}'")
+
+
+def clean_prices(products: DataFrame) -> DataFrame:
+    """Each product's category and decimal prices, with a positive cost and no sale below cost."""
+    cost = clip(finite("cost_price"), LOWEST_COST)
+    return products.select(
+        "product_id",
+        "category",
+        cost.cast("decimal(18, 6)").alias("cost_price"),
+        clip(finite("sell_price"), cost).cast("decimal(18, 6)").alias("sell_price"),
+    )
+
+
+def _in_cents(amount: Column) -> Column:
+    return F.bround(amount, 2).cast("decimal(18, 2)")
+
+
+def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean the orders and add `category` and the `MONEY_COLUMNS`.
+
+    Money is decimal, so that totals are exact and do not depend on the order of summing.
+    """
+    list_value = (F.col("sell_price") * F.col("quantity")).cast("decimal(25, 6)")
+    paid_share = 1 - finite("discount").cast("decimal(11, 6)")
+    return (
+        lookup(clean_orders(orders), clean_prices(products), ["product_id"])
+        .withColumns(
+            {
+                "revenue": _in_cents(list_value * paid_share),
+                "cogs": _in_cents(F.col("cost_price") * F.col("quantity")),
+            }
+        )
+        .withColumn("profit", F.expr("CAST(revenue - cogs AS decimal(18, 2))"))
+    )
+
+
+def read_priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`price_orders` for the shop's tables."""
+    orders = read_table(spark, data_dir, "shop_orders")
+    return price_orders(orders, read_table(spark, data_dir, "shop_products"))
+
+
+def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the customer's `segment` and `country` (the commonest if unset) and a `value_tier`."""
+    profiles, value_tier = run_concurrently(
+        priced.sparkSession,
+        [
+            lambda: fill_with_modes(customers, ["country"]),
+            lambda: quantile_tier(priced, "revenue", VALUE_TIERS),
+        ],
+    )
+    joined = lookup(priced, profiles.select("customer_id", "country", "segment"), ["customer_id"])
+    return joined.select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_date",
+        "quantity",
+        "country",
+        "segment",
+        "category",
+        *MONEY_COLUMNS,
+        value_tier.alias("value_tier"),
+    )
+
+
+def enriched_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the analysis table of cleaned, priced orders, and report what the joins left empty."""
+    output = JobOutput(spark, "enriched_orders", output_dir)
+    customers = read_table(spark, data_dir, "shop_customers")
+    enriched = enrich_orders(read_priced_orders(spark, data_dir), customers).drop("quantity")
+    as_doubles = {name: F.col(name).cast("double") for name in MONEY_COLUMNS}
+    stored = output.table("enriched_orders", enriched.withColumns(as_doubles))
+    output.report("missing_after_joins", table_summary(stored))
+    return stored

@@ -1,0 +1,45 @@
+"""The product catalogue: names, SKUs and stock."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.arrays import array_mean, array_sum
+from tablewright.functions.text import extract, strip, title_case
+from tablewright.sources.catalog import read_table
+
+SKU_PREFIX = "SKU-"
+
+
+def catalog_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy each product's name, take its SKU apart and summarise its stock list."""
+    quantities = F.col("stock.stock_qty")
+    products = read_table(spark, data_dir, "shop_products")
+    return products.withColumn("clean_name", strip("product_name")).select(
+        "product_id",
+        "clean_name",
+        F.upper("clean_name").alias("upper_name"),
+        title_case("clean_name").alias("title_name"),
+        F.substring_index("clean_name", " ", 1).alias("first_word"),
+        F.char_length("product_name").alias("name_len"),
+        extract("sku", f"{SKU_PREFIX}([0-9]+)-").alias("sku_number"),
+        F.col("sku").startswith(SKU_PREFIX).alias("has_sku_prefix"),
+        F.array_size("stock").alias("warehouses"),
+        array_sum(quantities, "bigint").alias("stock_sum"),
+        array_mean(quantities).alias("stock_mean"),
+        F.array_max(quantities).alias("stock_max"),
+    )
+
+
+def stock_reorder_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stock in each warehouse with its reorder point there.
+
+    Both lists belong to the same row, so they are matched in place, without a shuffle.
+    """
+    points = "filter(reorder_points, point -> point.warehouse = entry.warehouse).reorder_pt"
+    return (
+        read_table(spark, data_dir, "shop_products")
+        .selectExpr("product_id", "reorder_points", "explode(stock) AS entry")
+        .where("entry IS NOT NULL")
+        .selectExpr("product_id", "entry.*", f"explode_outer({points}) AS reorder_pt")
+        .withColumn("needs_reorder", F.expr("(stock_qty < coalesce(reorder_pt, 0)) IS TRUE"))
+    )

@@ -1,0 +1,54 @@
+"""Predicting which customers take up an offer."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import flag
+from tablewright.ml.bundle import ModelBundle
+from tablewright.ml.linear import logistic_regression
+from tablewright.ml.metrics import THRESHOLD
+from tablewright.ml.preprocessing import Preprocessor
+from tablewright.ml.training import LABEL, pin_for_training, predict_probability, rows_in
+from tablewright.operators.reshape import require_equal
+from tablewright.operators.sampling import random_split
+from tablewright.sources.catalog import read_table
+from tablewright.sources.outputs import JobOutput
+
+NUMERIC_INPUTS = ("age", "income")
+CATEGORICAL_INPUTS = ("city", "vip")
+
+
+def _predict(bundle: ModelBundle, customers: DataFrame) -> DataFrame:
+    scored = predict_probability(bundle.model, bundle.preprocessor.transform(customers))
+    will_buy = flag(F.col("y_proba") > THRESHOLD)
+    return scored.select("customer_id", LABEL, "split", "y_proba", will_buy.alias("y_pred"))
+
+
+def train_purchase_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit preprocessing and a logistic model on the training customers, and score all of them.
+
+    Both are saved as one bundle; the job fails if the reloaded bundle predicts anything else.
+    """
+    output = JobOutput(spark, "purchase_model", output_dir)
+    labelled = (
+        read_table(spark, data_dir, "shop_customers")
+        .where("purchased IN (0, 1)")
+        .selectExpr("customer_id", f"purchased AS {LABEL}", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
+    )
+    customers = pin_for_training(random_split(labelled, "customer_id", [LABEL]), "customer_id")
+    train = rows_in(customers, "train")
+    preprocessor = Preprocessor.fit(
+        train, NUMERIC_INPUTS, CATEGORICAL_INPUTS, standardize=True, fill_categories=True
+    )
+    model = logistic_regression(train.count()).fit(preprocessor.transform(train))
+    bundle = ModelBundle(model, preprocessor, {"threshold": THRESHOLD})
+    bundle.save(spark, output.path("model"))
+
+    predictions = output.table("predictions", _predict(bundle, customers))
+    reloaded = ModelBundle.load(spark, output.path("model"))
+    require_equal(predictions, _predict(reloaded, customers), "The reloaded model's predictions")
+    test = rows_in(predictions, "test").selectExpr(f"avg(int(y_pred = {LABEL})) AS test_accuracy")
+    output.report("metrics", test.first().asDict())
+    return predictions

@@ -1,0 +1,81 @@
+"""The whole shop job, from three CSV exports to the files that the business reads."""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.profiling import column_profile
+from tablewright.operators.reshape import stack_tables
+from tablewright.plans.shop.kpis import headline_figures, kpis_by, value_per_customer
+from tablewright.plans.shop.orders import enrich_orders, price_orders, removal_reason
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.exports import export_csv, read_csv_export
+from tablewright.sources.files import write_csv
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import materialize
+
+SOURCES = ("shop_orders", "shop_customers", "shop_products")
+
+
+def _profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    profiles = {name: column_profile(source) for name, source in sources.items()}
+    return stack_tables(profiles, "table_name")
+
+
+def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the raw shop tables: rows, repeated rows, types and missing values of every column."""
+    return _profile_sources({name: read_table(spark, data_dir, name) for name in SOURCES})
+
+
+def _report_sources(sources: Mapping[str, DataFrame], output: JobOutput) -> None:
+    output.report("sources", [row.asDict() for row in _profile_sources(sources).collect()])
+    reasons = dict(sources["shop_orders"].groupBy(removal_reason()).count().collect())
+    cleaning = {
+        "input_rows": sum(reasons.values()),
+        "removed_for_quantity": reasons.get("quantity", 0),
+        "removed_for_date": reasons.get("date", 0),
+        "kept_rows": reasons.get(None, 0),
+    }
+    output.report("cleaning", cleaning)
+
+
+def _write_results(sources: Mapping[str, DataFrame], output: JobOutput) -> DataFrame:
+    # Five results read the priced orders; this way the CSV text is parsed for them only once.
+    priced = materialize(price_orders(sources["shop_orders"], sources["shop_products"]))
+    categories = kpis_by(priced, "category").drop("dimension").withColumnRenamed("member", "category")
+    headline = headline_figures(priced)
+    customers = sources["shop_customers"]
+    figures, *_ = run_concurrently(
+        output.spark,
+        [
+            headline.first,
+            lambda: write_csv(enrich_orders(priced, customers), output.path("enriched_orders")),
+            lambda: write_csv(value_per_customer(priced), output.path("customer_value")),
+            lambda: write_csv(categories.orderBy(F.desc("revenue")), output.path("category_kpis")),
+        ],
+    )
+    output.report("summary", figures.asDict())
+    return small_table(output.spark, [figures], headline.schema.toDDL())
+
+
+def run_sales_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validate, clean and join the shop's CSV exports, and write the sales report.
+
+    `input_dir` holds `shop_orders.csv`, `shop_customers.csv` and `shop_products.csv`. The outputs
+    are CSV tables of orders, customers and categories, and JSON reports on the sources, the
+    cleaning and the headline figures, which are also returned.
+    """
+    output = JobOutput(spark, "sales_report", output_dir)
+    sources = {name: read_csv_export(spark, input_dir, name) for name in SOURCES}
+    steps = [partial(step, sources, output) for step in (_write_results, _report_sources)]
+    return run_concurrently(spark, steps)[0]
+
+
+def sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the shop's tables as CSV and run the sales report on the exports."""
+    return run_sales_report(spark, export_csv(spark, data_dir, *SOURCES), output_dir)

@@ -1,0 +1,129 @@
+"""Sales and shipping over time. All of these count every row of a sold order."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions.dates import month_start, week_start
+from tablewright.functions.numeric import flag, relative_change
+from tablewright.functions.statistics import sum_or_zero
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import lagged, over_order, rolling
+from tablewright.operators.reshape import pivot_cells
+from tablewright.operators.timeseries import date_range
+from tablewright.plans.shop.orders import sold
+from tablewright.sources.catalog import read_table
+from tablewright.sources.staging import stage
+
+ON_TIME_DAYS = 3
+DUE_DAYS = 5
+
+# 2^14 sketch registers give a standard error of 0.8%.
+_BUYER_SKETCH_BITS = 14
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sold(read_table(spark, data_dir, "shop_orders"))
+
+
+def daily_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units for every calendar day, with moving averages, year-to-date total and weekly change."""
+    by_day = _sales(spark, data_dir).groupBy(F.col("order_date").alias("sales_date"))
+    daily = stage(by_day.agg(F.sum("quantity").alias("units")))
+    calendar = date_range(daily, "sales_date").join(daily, "sales_date", "left").fillna({"units": 0})
+    panel = over_order(
+        calendar,
+        [],
+        ["sales_date"],
+        ma7=rolling(F.avg, "units", 7),
+        ma30=rolling(F.avg, "units", 30),
+        week_before=lagged("units", 7),
+    )
+    year_so_far = Window.partitionBy(F.year("sales_date")).orderBy("sales_date")
+    return panel.withColumns(
+        {
+            "ytd_total": F.sum("units").over(year_so_far),
+            "pct_change_7d": 100 * relative_change("units", "week_before"),
+        }
+    ).drop("week_before")
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units for every category and month, sold or not, with a three-month mean and growth."""
+    sales = _sales(spark, data_dir).withColumn("month_start", month_start("order_date"))
+    catalogue = read_table(spark, data_dir, "shop_products").select("product_id", "category").dropna()
+    units = (
+        lookup(sales, catalogue, ["product_id"], "inner")
+        .groupBy("category", "month_start")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    months = sales.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
+    grid = catalogue.select("category").distinct().withColumn("months", months.scalar())
+    series = Window.partitionBy("category").orderBy("month_start")
+    return (
+        grid.select("category", F.explode("months").alias("month_start"))
+        .join(units, ["category", "month_start"], "left")
+        .fillna({"units": 0})
+        .withColumns(
+            {
+                "mean_3m": F.avg("units").over(series.rowsBetween(-2, 0)),
+                "growth_pct": 100 * relative_change("units", F.lag("units").over(series)),
+            }
+        )
+    )
+
+
+def units_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and order rows per product and year, with one column per quarter."""
+    quarter = F.quarter("order_date")
+    units, rows = ({f"{name}_q{q}": q for q in range(1, 5)} for name in ("units", "rows"))
+    return (
+        _sales(spark, data_dir)
+        .where("product_id IS NOT NULL")
+        .groupBy("product_id", F.year("order_date").alias("order_year"))
+        .agg(
+            *pivot_cells(quarter, units, sum_or_zero, "quantity"),
+            *pivot_cells(quarter, rows, F.count, "quantity"),
+        )
+    )
+
+
+def shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping speed, on-time rate and overdue orders by the week in which orders left the shop."""
+    days = F.col("ship_days")
+    return (
+        _sales(spark, data_dir)
+        .where(days >= 0)
+        .groupBy(week_start(F.date_add("order_date", days)).alias("ship_week"))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.avg(days).alias("avg_days"),
+            F.avg(flag(days <= ON_TIME_DAYS)).alias("on_time_rate"),
+            F.count_if(days > DUE_DAYS).alias("overdue"),
+            F.date_add(F.max("order_date"), DUE_DAYS).alias("last_due"),
+        )
+    )
+
+
+def approximate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate distinct buyers per month, per year and overall.
+
+    Orders update one HyperLogLog sketch per month; years and the total merge those sketches.
+    """
+    months = (
+        _sales(spark, data_dir)
+        .where("customer_id IS NOT NULL")
+        .groupBy(month_start("order_date").alias("month"))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"),
+        )
+    )
+    periods = "array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')"
+    return (
+        months.withColumn("period", F.explode(F.expr(periods)))
+        .groupBy("period")
+        .agg(
+            F.sum("order_rows").alias("order_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+        )
+    )

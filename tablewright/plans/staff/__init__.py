@@ -1,0 +1 @@
+"""A staff export: cleaning, pay statistics and file formats."""

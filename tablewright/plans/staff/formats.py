@@ -1,0 +1,77 @@
+"""The staff table in other formats and shapes, with proof that nothing is lost on the way."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import clip, nan_to_null
+from tablewright.operators.reshape import compare_tables, melt_numbers, require_equal, widen
+from tablewright.session import run_concurrently
+from tablewright.sources import files, storage
+from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.exports import export_csv, read_csv_export
+from tablewright.sources.outputs import JobOutput
+
+# How each format is written and read back.
+FORMATS = {
+    "csv": (files.write_csv, files.read_csv),
+    "json": (files.write_json_arrays, files.read_json_arrays),
+    "ndjson": (files.write_json_lines, files.read_json_lines),
+    "parquet_snappy": (partial(files.write_parquet, codec="snappy"), files.read_parquet),
+    "parquet_zstd": (partial(files.write_parquet, codec="zstd"), files.read_parquet),
+}
+MEASURES = ("salary", "bonus", "age", "years_exp", "rating")
+
+_CHECK_SCHEMA = """file_format string, lost_rows bigint, extra_rows bigint, row_count bigint,
+    null_names bigint, active_rows bigint, name_chars bigint, salary_sum bigint, last_hire date,
+    total_bytes bigint"""
+
+
+def format_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the staff table in every format, read it back, and compare it row by row."""
+    output = JobOutput(spark, "format_roundtrip", output_dir)
+    staff = read_table(spark, data_dir, "employees")
+
+    def check(file_format: str) -> tuple:
+        write, read = FORMATS[file_format]
+        path = output.path(file_format)
+        write(staff, path)
+        copy = read(spark, path, staff.schema)
+        contents = copy.selectExpr(
+            "count(*)",
+            "count_if(name IS NULL)",
+            "count_if(active)",
+            "coalesce(sum(char_length(name)), 0)",
+            "coalesce(sum(salary), 0)",
+            "max(hire_date)",
+        )
+        differences = compare_tables(staff, copy).first()
+        return file_format, *differences, *contents.first(), storage.data_bytes(spark, path)
+
+    checks = run_concurrently(spark, [partial(check, file_format) for file_format in FORMATS])
+    return small_table(spark, checks, _CHECK_SCHEMA)
+
+
+def csv_scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise well-paid US staff straight from the CSV export, with the filter in the scan."""
+    return (
+        read_csv_export(spark, export_csv(spark, data_dir, "employees"), "employees")
+        .where("country = 'US' AND salary > 80000")
+        .groupBy("dept")
+        .agg(
+            F.count("*").alias("headcount"),
+            (F.avg("salary") / 1000).alias("avg_salary_k"),
+            F.avg(F.col("salary") / clip("years_exp", 1)).alias("avg_efficiency"),
+        )
+    )
+
+
+def measures_melt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one row per staff row and measure, after checking that widening restores the source."""
+    ids = ["row_no", "emp_id"]
+    amounts = [nan_to_null(name).cast("double").alias(name) for name in MEASURES]
+    wide = read_table(spark, data_dir, "employees").select(*ids, *amounts)
+    long = melt_numbers(wide, ids, MEASURES, "measure", "amount")
+    require_equal(wide, widen(long, ids, "measure", "amount", MEASURES), "The widened table")
+    return long

@@ -1,0 +1,123 @@
+"""Pay by department. These jobs describe the export as it is: a repeated person counts again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import nan_to_null
+from tablewright.functions.statistics import sample_std, sum_or_zero
+from tablewright.operators.joins import join_summaries, lookup
+from tablewright.operators.quantiles import (
+    average_rank_descending,
+    distribution,
+    group_quantiles,
+    linear_quantile,
+)
+from tablewright.operators.reshape import pivot_with_totals
+from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.staging import stage
+
+# Each department's target salary and budget.
+DEPARTMENT_PLANS = (
+    ("Eng", 100_000, 5_000_000),
+    ("HR", 70_000, 2_000_000),
+    ("Sales", 75_000, 3_000_000),
+    ("Finance", 90_000, 2_500_000),
+    ("Legal", 85_000, 1_500_000),
+)
+JOB_LEVELS = ("Junior", "Mid", "Senior")
+HIGH_RATING = 4.0
+HIGH_PAY = 75_000
+
+
+def department_plans(spark: SparkSession) -> DataFrame:
+    """`DEPARTMENT_PLANS` as a table."""
+    return small_table(spark, DEPARTMENT_PLANS, "dept string, target bigint, budget bigint")
+
+
+def salary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe salaries per department and country, for everyone and for high performers."""
+    keys = ["dept", "country"]
+    staff = read_table(spark, data_dir, "employees")
+    is_high = nan_to_null("rating") >= HIGH_RATING
+    high_salary = F.when(is_high, F.col("salary"))
+    by_pay = F.when(F.isnotnull("salary"), F.struct("salary", F.bitwise_not("row_no")))
+    figures = staff.groupBy(*keys).agg(
+        F.count("*").alias("headcount"),
+        F.avg("salary").alias("avg_salary"),
+        sample_std("salary").alias("std_salary"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+        sum_or_zero("bonus").alias("total_bonus"),
+        F.max_by("emp_id", by_pay).alias("top_emp_id"),
+        F.count_if(is_high).alias("high_count"),
+        (F.count_if(is_high) / F.count("*")).alias("high_rate"),
+        F.avg(high_salary).alias("high_avg_salary"),
+    )
+    for name, value in (("median_salary", "salary"), ("high_median_salary", high_salary)):
+        figures = join_summaries(figures, group_quantiles(staff, keys, value, {name: 0.5}), keys)
+    leading = [*keys, "headcount", "avg_salary", "median_salary"]
+    return figures.select(*dict.fromkeys(leading + figures.columns))
+
+
+def salary_within_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each salary within its department: distance from the mean, rank and quartile band.
+
+    The figures are aggregated and joined back. A window per department would be shorter, but
+    would send the largest department through a single task.
+    """
+    staff = (
+        read_table(spark, data_dir, "employees")
+        .dropna(subset=["dept", "salary"])
+        .select("row_no", "dept", "salary", F.struct("job_level").alias("level"))
+    )
+    salaries = stage(distribution(staff, ["dept"], "salary"))
+    moments = staff.groupBy("dept").agg(
+        F.avg("salary").alias("dept_mean"), sample_std("salary").alias("dept_std")
+    )
+    quartiles = salaries.groupBy("dept").agg(
+        linear_quantile(0.25).alias("q1"), linear_quantile(0.75).alias("q3")
+    )
+    level_means = staff.groupBy("dept", "level").agg(F.avg("salary").alias("level_mean"))
+    ranks = salaries.select(
+        "dept", F.col("value").alias("salary"), average_rank_descending().alias("salary_rank")
+    )
+    placed = lookup(staff, ranks, ["dept", "salary"])
+    placed = lookup(placed, stage(moments), ["dept"])
+    placed = lookup(placed, stage(quartiles), ["dept"])
+    placed = lookup(placed, stage(level_means), ["dept", "level"])
+    return placed.selectExpr(
+        "row_no",
+        "dept",
+        "dept_mean",
+        "salary - dept_mean AS vs_mean",
+        "try_divide(salary - dept_mean, dept_std) AS salary_z",
+        "salary_rank",
+        "level_mean",
+        "CASE WHEN salary < q1 THEN 'Low' WHEN salary > q3 THEN 'High' ELSE 'Mid' END AS band",
+        f"dept_mean > {HIGH_PAY} AS high_pay_dept",
+    )
+
+
+def salary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate the mean salary by department and job level, with totals both ways."""
+    return pivot_with_totals(
+        read_table(spark, data_dir, "employees").where("salary IS NOT NULL"),
+        index="dept",
+        across="job_level",
+        headings={level.lower(): level for level in JOB_LEVELS},
+        aggregate=F.avg,
+        value="salary",
+        total_row="All",
+        total_column="all_levels",
+    )
+
+
+def target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each department's salaries with its target and its budget."""
+    staff = lookup(read_table(spark, data_dir, "employees"), department_plans(spark), ["dept"])
+    return staff.groupBy("dept", "target", "budget").agg(
+        F.count("*").alias("headcount"),
+        F.expr("count_if(salary > target) AS above_target"),
+        F.expr("avg(salary) / target - 1 AS avg_vs_target"),
+        F.expr("100 * avg(salary) / budget AS avg_budget_pct"),
+    )

@@ -1,0 +1,87 @@
+"""The shape of the salary distribution, and its outliers."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.numeric import clip
+from tablewright.functions.statistics import sample_skewness, sample_std
+from tablewright.operators import distributions
+from tablewright.operators.outliers import mad_rule, measure_spreads, z_score_rule
+from tablewright.operators.reshape import for_every_name, melt_numbers
+from tablewright.operators.sampling import bootstrap
+from tablewright.sources.catalog import read_table
+
+HISTOGRAM_BINS = 30
+DENSITY_POINTS = 200
+REPORTED_PERCENTS = (1, 25, 50, 75, 99)
+BOOTSTRAP_SEED = 13
+
+
+def _salaried(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "employees").where("salary IS NOT NULL")
+
+
+def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag each salary by the z-score, quartile and MAD rules, and winsorise it."""
+    staff = _salaried(spark, data_dir)
+    (salary,) = measure_spreads(staff, "salary")
+    return staff.select(
+        "row_no",
+        "salary",
+        z_score_rule(staff, "salary").alias("z_outlier"),
+        salary.outside_fences().alias("iqr_outlier"),
+        mad_rule(staff, salary).alias("mad_outlier"),
+        salary.winsorized().alias("winsorized"),
+    )
+
+
+def outlier_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe salaries as they are, winsorised, without outlying rows and on a log scale."""
+    staff = _salaried(spark, data_dir)
+    salary, age = measure_spreads(staff, "salary", "age")
+    strategies = {
+        "original": F.col("salary"),
+        "winsorized": salary.winsorized(),
+        "dropped": F.when(~salary.outside_fences() & ~age.outside_fences(), F.col("salary")),
+        "log": F.log1p(clip("salary", 1)),
+    }
+    values = melt_numbers(staff.withColumns(strategies), [], list(strategies), "strategy")
+    summary = values.groupBy("strategy").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        sample_std("value").alias("std"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        sample_skewness("value").alias("skew"),
+    )
+    return for_every_name(summary, "strategy", list(strategies)).fillna({"n": 0})
+
+
+def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each job level's salaries in bins that all levels share."""
+    staff = _salaried(spark, data_dir)
+    return distributions.histogram(staff, ["job_level"], "salary", HISTOGRAM_BINS)
+
+
+def salary_box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the quartiles, whiskers and outlier counts of each job level's salaries."""
+    return distributions.box_plot(_salaried(spark, data_dir), ["job_level"], "salary")
+
+
+def salary_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a smooth density curve of each job level's salaries."""
+    staff = _salaried(spark, data_dir)
+    return distributions.kernel_density(staff, ["job_level"], "salary", DENSITY_POINTS)
+
+
+def approximate_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each country's salary quantiles in a single pass."""
+    staff = _salaried(spark, data_dir)
+    sketched = distributions.approximate_quantiles(staff, ["country"], "salary", REPORTED_PERCENTS)
+    return sketched.selectExpr("country", "percent", "n", "value AS salary_at")
+
+
+def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample the export with replacement, to the same size."""
+    staff = read_table(spark, data_dir, "employees").select("row_no", "emp_id", "salary")
+    return bootstrap(staff, "row_no", seed=BOOTSTRAP_SEED)

@@ -1,0 +1,128 @@
+"""The staff job: from the raw export to one cleaned row per person, and reports on those."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.binning import tier
+from tablewright.functions.numeric import nan_to_null, percent
+from tablewright.operators.joins import lookup
+from tablewright.operators.profiling import table_summary
+from tablewright.operators.quantiles import QUARTILES, group_quantiles
+from tablewright.operators.ranking import first_per_key, top_k
+from tablewright.operators.reshape import pivot_cells
+from tablewright.session import run_concurrently
+from tablewright.sources import files
+from tablewright.sources.catalog import read_table
+from tablewright.sources.exports import export_csv, read_csv_export
+from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import stage
+
+PLAUSIBLE_SALARY = (20_000, 500_000)
+
+# The salary and the rating from which each higher band or tier starts.
+BAND_EDGES = (60_000, 100_000, 150_000)
+SALARY_BANDS = ("Low", "Mid", "High", "Executive")
+RATING_EDGES = (2.5, 4.0)
+PERFORMANCE_TIERS = ("Develop", "Solid", "Top")
+
+AT_RISK = "salary_band IN ('High', 'Executive') AND years_exp < 3 AND perf_tier = 'Develop'"
+TOP_EARNERS = 10
+
+
+def people(export: DataFrame) -> DataFrame:
+    """One row per person: the first that the export has of them."""
+    return first_per_key(export, ["emp_id"], ["row_no"])
+
+
+def enrich_staff(export: DataFrame) -> DataFrame:
+    """People with a department and a plausible salary, with `salary_band` and `perf_tier`."""
+    rated = tier(nan_to_null("rating"), RATING_EDGES, PERFORMANCE_TIERS, edge_goes_up=True)
+    return (
+        people(export)
+        .where(F.isnotnull("dept") & F.col("salary").between(*PLAUSIBLE_SALARY))
+        .withColumns(
+            {
+                "salary_band": tier("salary", BAND_EDGES, SALARY_BANDS, edge_goes_up=True),
+                "perf_tier": F.coalesce(rated, F.lit(PERFORMANCE_TIERS[0])),
+            }
+        )
+    )
+
+
+def department_summary(staff: DataFrame) -> DataFrame:
+    """Headcount, pay, experience, top performers and salary bands of each department."""
+    top_performers = F.count_if(F.col("perf_tier") == "Top")
+    bands = {f"band_{band.lower()}": band for band in SALARY_BANDS}
+    figures = staff.groupBy("dept").agg(
+        F.count("*").alias("headcount"),
+        F.avg("salary").alias("avg_salary"),
+        F.max("salary").alias("max_salary"),
+        F.avg("years_exp").alias("avg_exp"),
+        top_performers.alias("top_performers"),
+        percent(top_performers, F.count("*")).alias("top_pct"),
+        *pivot_cells("salary_band", bands, F.count, "salary"),
+    )
+    medians = group_quantiles(staff, ["dept"], "salary", {"median_salary": 0.5})
+    leading = ["dept", "headcount", "avg_salary", "median_salary"]
+    return figures.join(medians, "dept").select(*dict.fromkeys(leading + figures.columns))
+
+
+def run_workforce_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the export `employees.csv` in `input_dir`, and summarise each department.
+
+    The outputs are the enriched staff table as Parquet, the summary as CSV, and JSON reports on
+    the export and on the rows removed.
+    """
+    output = JobOutput(spark, "workforce_report", output_dir)
+    export = read_csv_export(spark, input_dir, "employees")
+    source, staff = run_concurrently(
+        spark,
+        [
+            lambda: table_summary(export),
+            lambda: output.table("enriched_staff", enrich_staff(export), codec="zstd"),
+        ],
+    )
+    kept = staff.count()
+    output.report("source", source)
+    output.report("cleaning", {"kept_rows": kept, "removed_rows": source["rows"] - kept})
+
+    summary, path = department_summary(staff), output.path("department_summary")
+    files.write_csv(summary.orderBy(F.desc("avg_salary")), path)
+    return files.read_csv(spark, path, summary.schema)
+
+
+def workforce_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the staff table as CSV and run the workforce report on the export."""
+    return run_workforce_report(spark, export_csv(spark, data_dir, "employees"), output_dir)
+
+
+def retention_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count well-paid newcomers with weak ratings, beside each department's experience quartiles."""
+    output = JobOutput(spark, "retention_risk", output_dir)
+    export = read_table(spark, data_dir, "employees")
+    staff = output.table("enriched_staff", enrich_staff(export), codec="zstd")
+    at_risk = staff.groupBy("dept").agg(
+        F.expr(f"count_if({AT_RISK}) AS at_risk_count"),
+        F.expr(f"avg(salary) FILTER (WHERE {AT_RISK}) AS at_risk_avg_salary"),
+    )
+    quartiles = {f"{name}_exp": probability for name, probability in QUARTILES.items()}
+    experience = group_quantiles(staff, ["dept"], "years_exp", quartiles, interpolate=False)
+    return at_risk.join(experience, "dept", "left")
+
+
+def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten best-paid people of the cleaned staff table."""
+    staff = enrich_staff(read_table(spark, data_dir, "employees"))
+    columns = ["emp_id", "dept", "salary", "years_exp", "perf_tier"]
+    best_paid = top_k(staff.select(*columns), F.col("salary"), ["emp_id"], TOP_EARNERS)
+    return best_paid.select("place", *columns)
+
+
+def manager_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every person their manager's name."""
+    staff = stage(people(read_table(spark, data_dir, "employees")).select("emp_id", "name", "mgr_id"))
+    managers = staff.selectExpr("emp_id AS mgr_id", "name AS manager_name", "true AS manager_found")
+    managed = lookup(staff, managers, ["mgr_id"]).fillna({"manager_found": False})
+    return managed.select(*staff.columns, "manager_name", "manager_found")

@@ -1,0 +1,68 @@
+"""Reading a landing folder as a stream, and running a stream until it has caught up."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.sources import storage
+from tablewright.sources.batch_tables import UpsertTable
+from tablewright.sources.catalog import SCHEMAS, read_table
+from tablewright.sources.files import Schema
+from tablewright.sources.outputs import JobOutput
+
+BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
+
+
+def folder_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """Stream the Parquet files that land in a folder, working off a backlog in several batches."""
+    waiting = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()
+    per_batch = min(max(math.ceil(len(waiting) / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, output: JobOutput) -> DataFrame:
+    """Stream a catalog table.
+
+    A table of several files is streamed where it lies, and files added later are picked up by the
+    next run. A single file cannot be cut into batches, so it is dealt into a landing folder once.
+    """
+    table = read_table(spark, data_dir, name)
+    landing = output.path("landing")
+    if not storage.exists(spark, output.path("landing", "_SUCCESS")):
+        if len(table.inputFiles()) > 1:
+            return folder_stream(spark, storage.join_path(data_dir, f"{name}.parquet"), SCHEMAS[name])
+        dealt = table.withColumn("drop", F.monotonically_increasing_id() % BACKLOG_BATCHES)
+        dealt.write.mode("overwrite").partitionBy("drop").parquet(landing)
+    return folder_stream(spark, landing, SCHEMAS[name])
+
+
+def catch_up(
+    stream: DataFrame, output: JobOutput, mode: str, sink: Callable[[DataFrame, int], None]
+) -> None:
+    """Feed everything that has arrived to `sink`, then stop.
+
+    Offsets and state are checkpointed beside the outputs. A later run resumes from there, and
+    hands a batch that was cut short to the sink again under the same number.
+    """
+    query = (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", output.path("checkpoint"))
+        .trigger(availableNow=True)
+        .foreachBatch(sink)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def keep_current(aggregates: DataFrame, keys: Sequence[str], output: JobOutput) -> DataFrame:
+    """Upsert the groups that each batch changes into the table `result`, and return that table."""
+    table = UpsertTable(output.spark, output.path("result"), aggregates.schema, keys)
+    catch_up(aggregates, output, "update", table.write)
+    return table.read()
