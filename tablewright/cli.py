@@ -1,0 +1,95 @@
+"""The command line: run one job on an input folder, with its outputs in another."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.plans.evaluation import binary, multiclass
+from tablewright.plans.experiments import reports
+from tablewright.plans.feeds import logs, users
+from tablewright.plans.images import retrieval, thumbnails
+from tablewright.plans.loans import credit_risk, exploration
+from tablewright.plans.prices import forecast
+from tablewright.plans.reviews import encoding, sentiment
+from tablewright.plans.serving import credit, purchases
+from tablewright.plans.shop import report
+from tablewright.plans.staff import workforce
+from tablewright.session import build_session
+from tablewright.sources.files import write_parquet
+from tablewright.sources.storage import MissingInputError, join_path
+
+Job = Callable[..., DataFrame]
+
+RESULT_FOLDER = "job_result"
+
+COMMANDS: dict[str, Job] = {
+    "sales-report": report.run_sales_report,
+    "workforce-report": workforce.run_workforce_report,
+    "ingest-users": users.run_csv_ingest,
+    "stack-user-feeds": users.run_feed_union,
+    "log-summary": logs.run_user_summary,
+    "explore-loans": exploration.eda_report,
+    "credit-prepare": credit_risk.prepare_features,
+    "credit-train": credit_risk.train_on_processed,
+    "credit-score": credit.score_with_saved_model,
+    "credit-tracked-run": credit_risk.tracked_run,
+    "score-purchases": purchases.batch_scoring,
+    "evaluate-binary": binary.run_binary_report,
+    "evaluate-multiclass": multiclass.multiclass_report,
+    "run-report": reports.reproducibility_report,
+    "update-registry": reports.registry_state,
+    "encode-reviews": encoding.encoded_dataset,
+    "review-sentiment": sentiment.sentiment_classifier,
+    "classify-images": thumbnails.label_classifier,
+    "retrieval-recall": retrieval.recall_report,
+    "forecast-prices": forecast.forecast_prices,
+}
+
+
+def _find_job(name: str) -> Job:
+    if name in COMMANDS:
+        return COMMANDS[name]
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"tablewright.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job named {name}") from None
+
+
+def _parser() -> argparse.ArgumentParser:
+    listing = [f"  {name:20} {job.__doc__.splitlines()[0]}" for name, job in COMMANDS.items()]
+    parser = argparse.ArgumentParser(
+        prog="tablewright",
+        description=f"Run a job. The table that it returns is stored as <output>/{RESULT_FOLDER}.",
+        epilog="\n".join(["commands:", *listing]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument(
+        "job", type=_find_job, help="a command, or any job by its path: plans.shop.kpis.kpi_breakdown"
+    )
+    parser.add_argument("--input", required=True, help="the folder that the job reads")
+    parser.add_argument("--output", required=True, help="the folder for the job's outputs")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job named on the command line; the result is the exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    writes_files = "output_dir" in inspect.signature(options.job).parameters
+    folders = {"output_dir": options.output} if writes_files else {}
+    try:
+        result = options.job(spark, options.input, **folders)
+    except MissingInputError as error:
+        print(error, file=sys.stderr)
+        return 1
+    write_parquet(result, join_path(options.output, RESULT_FOLDER)).show(truncate=40)
+    return 0

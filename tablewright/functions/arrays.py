@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName, as_column
+from tablewright.functions.numeric import clip
+
+MID_GREY = 127.5
 
 
 def is_finite_vector(vector: ColumnOrName, length: int) -> Column:
@@ -34,6 +37,21 @@ def array_mean(values: ColumnOrName) -> Column:
     return F.try_divide(array_sum(values), F.array_size(F.array_compact(values)))
 
 
+def l2_norm(vector: ColumnOrName) -> Column:
+    """The Euclidean length of a vector, in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def normalize_pixels(pixels: ColumnOrName) -> Column:
+    """Map pixel values from 0..255 to -1..1."""
+    return F.transform(pixels, lambda pixel: pixel / MID_GREY - 1)
+
+
+def restore_pixels(values: ColumnOrName) -> Column:
+    """Map values from -1..1 back to whole pixel values, clamping what lies outside."""
+    return F.transform(values, lambda v: F.round((clip(v, -1, 1) + 1) * MID_GREY).cast("smallint"))
+
+
 def argmax(values: ColumnOrName) -> Column:
     """The zero-based position of the largest entry, the first one on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

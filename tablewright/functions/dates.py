@@ -1,6 +1,7 @@
 """Parsing dates and times, and calendar arithmetic. Nothing depends on the session time zone."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -99,3 +100,12 @@ def calendar_fields(moment: ColumnOrName) -> dict[str, Column]:
 def local_time(utc_time: ColumnOrName, zone: str) -> Column:
     """The wall-clock time in `zone` at a UTC time, with daylight saving."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+
+
+def within_months(day: ColumnOrName, first: str, last: str | None = None) -> Column:
+    """True from the month `first` through the month `last`, both written as `yyyy-MM`.
+
+    This compares the column itself with two dates, so a scan can skip files by it.
+    """
+    start, final = (F.lit(date.fromisoformat(f"{month}-01")) for month in (first, last or first))
+    return (as_column(day) >= start) & (as_column(day) < F.add_months(final, 1))

@@ -64,18 +64,23 @@ class Preprocessor:
         rows = rows.withColumns(
             {name: (F.col(name) - mean) / std for name, (mean, std) in self.scales.items()}
         )
-        indexes = [f"_{name}_index" for name in self.categories]
-        indicators = [f"_{name}_indicators" for name in self.categories]
-        if self.categories:
-            # Unknown values get the last index, which is the one that the encoder drops.
-            rows = StringIndexerModel.from_arrays_of_labels(
-                list(self.categories.values()), list(self.categories), indexes, "keep"
-            ).transform(rows)
-            rows = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=self.numeric + indicators, outputCol="features")
+        for name, known in self.categories.items():
+            rows = _as_indicators(rows, name, known)
+        assembler = VectorAssembler(inputCols=[*self.numeric, *self.categories], outputCol="features")
         return assembler.transform(rows).select("_raw.*", "features")
 
 
+def _as_indicators(rows: DataFrame, column: str, known: Sequence[str]) -> DataFrame:
+    """Replace a text column by a sparse vector with one entry per known value."""
+    # MLlib names the entries after the values, and refuses an empty name.
+    named = rows.withColumn(column, F.concat(F.lit("is_"), column))
+    # Unknown values get the last index, which is the one that the encoder drops.
+    indexer = StringIndexerModel.from_labels([f"is_{v}" for v in known], column, "_index", "keep")
+    indexed = indexer.transform(named).drop(column)
+    encoder = OneHotEncoder(inputCol="_index", outputCol=column).fit(indexed)
+    return encoder.transform(indexed).drop("_index")
+
+
 def _categories(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     if not columns:
         return {}

@@ -25,14 +25,18 @@ _FIRST_HORIZON_IN_PATIENCES = 4
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of gradient-boosted trees. Features are sampled anew for every split."""
+    """The settings of gradient-boosted trees.
+
+    Features are sampled anew for every split. MLlib has no penalty on leaf values, so it is the
+    smallest leaf that keeps trees from fitting single rows.
+    """
 
     n_estimators: int
     max_depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 1.0
     feature_share: float = 1.0
-    min_leaf_rows: int = 1
+    min_leaf_rows: int = 50
     min_gain: float = 0.0
     seed: int = SEED
 
@@ -94,9 +98,8 @@ def first_trees(
 ) -> GBTClassificationModel:
     """The model as it was after `count` trees, which spares fitting it again."""
     jvm, full = spark._jvm, model._java_obj
-    trees = jvm.java.util.Arrays.copyOf(full.trees(), count)
-    weights = jvm.java.util.Arrays.copyOf(full.treeWeights(), count)
     constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    trees, weights = full.trees()[:count], full.treeWeights()[:count]
     return GBTClassificationModel(constructor(f"{model.uid}_{count}", trees, weights))
 
 

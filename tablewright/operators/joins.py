@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import last_known, over_order, position
 from tablewright.sources.catalog import small_table
-from tablewright.sources.staging import is_small, stage, task_rows
+from tablewright.sources.staging import fits_broadcast, is_small, stage, task_rows
 
 RELATIONS = ("1:1", "1:m", "m:1", "m:m")
 
@@ -19,16 +19,24 @@ class JoinCardinalityError(ValueError):
     """A side that was declared to have unique keys repeats one."""
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the hot keys of `rows` are found
     in a sample and spread over several tasks, each of which gets a copy of the key's table rows.
+    If `rows` is costly to compute, name a table with the same keys to sample as `keys_like`.
     `how` is inner, left, left_semi or left_anti.
     """
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = [] if is_small(rows) else _hot_keys(rows, keys)
+    sampled = rows if keys_like is None else keys_like
+    hot = [] if is_small(sampled) else _hot_keys(sampled, keys)
     if not hot:
         return rows.join(table, list(keys), how)
 

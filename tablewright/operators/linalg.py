@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
@@ -89,6 +89,15 @@ def dimension_pairs(frame: DataFrame, vector: str, width: int) -> DataFrame:
     return small_table(frame.sparkSession, zip(i, j, dot, mean[i], covariance, distance), schema)
 
 
+def standardize_vectors(frame: DataFrame, vector: str, width: int, guard: float = 1e-8) -> Column:
+    """The vectors with each dimension centred, and divided by its deviation plus `guard`."""
+    entries = frame.select(F.posexplode(vector).alias("dimension", "x"))
+    spreads = entries.groupBy("dimension").agg(F.avg("x"), F.stddev_pop("x") + guard)
+    _, means, scales = zip(*sorted(spreads.collect()) or [(0, 0.0, 1.0)] * width)
+    centred = F.zip_with(vector, F.lit(np.array(means)), lambda x, mean: x - mean)
+    return F.zip_with(centred, F.lit(np.array(scales)), lambda x, scale: x / scale)
+
+
 def singular_components(frame: DataFrame, vector: str, width: int) -> DataFrame:
     """The uncentred singular value decomposition, one row per component, largest first.
 

@@ -67,11 +67,15 @@ def ordered_split(frame: DataFrame, row_id: str, train_share: float, val_share:
     )
 
 
-def digest_split(row_id: str, test_one_in: int = 5, seed: int = SEED) -> Column:
-    """A row's `split` by the MD5 of its id: any system can redo it, and new rows move no others."""
+def digest_fold(row_id: str, folds: int, seed: int = SEED) -> Column:
+    """A row's fold by the MD5 of its id: any system can redo it, and new rows move no others."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(row_id).cast("string")))
-    number = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.when(number % test_one_in == 0, "test").otherwise("train")
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % folds).cast("int")
+
+
+def digest_split(row_id: str, test_one_in: int = 5, seed: int = SEED) -> Column:
+    """A row's `split` without any shuffle: test for its `digest_fold` 0, else train."""
+    return F.when(digest_fold(row_id, test_one_in, seed) == 0, "test").otherwise("train")
 
 
 def epoch_batches(

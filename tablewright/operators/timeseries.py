@@ -119,18 +119,13 @@ def lookback_windows(
         statistics.scale(value).alias("series_std"),
         share_of(F.count("*") - steps, train_share).alias("_train_windows"),
     )
-    windows = over_order(
-        lookup(frame, stage(series), keys),
-        keys,
-        order,
-        _row=position(),
-        _earlier=preceding_values(value, steps),
-    )
+    trails = over_order(frame, keys, order, _row=position(), _earlier=preceding_values(value, steps))
+    windows = lookup(trails.where(f"_row >= {steps}"), stage(series), keys, keys_like=frame)
 
     def standardised(raw: Column) -> Column:
         return (raw - F.col("series_mean")) / F.col("series_std")
 
-    return windows.where(f"_row >= {steps}").select(
+    return windows.select(
         *frame.columns,
         F.transform("_earlier", standardised).alias("history"),
         standardised(F.col(value)).alias("target"),

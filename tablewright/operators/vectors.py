@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.arrays import l2_norm
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import over_order, position
 from tablewright.sources.staging import stage
@@ -40,10 +41,9 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 def class_directions(frame: DataFrame, label: str, vector: str) -> pa.Table:
     """The mean unit vector of each `label` in ascending order, without classes that cancel out."""
-    length = F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))")
     means = (
         frame.where(F.isnotnull(label))
-        .select(F.col(label).alias("label"), vector, length.alias("length"))
+        .select(F.col(label).alias("label"), vector, l2_norm(vector).alias("length"))
         .select("label", "length", F.posexplode(vector).alias("dimension", "value"))
         .groupBy("label", "dimension")
         .agg(F.expr("avg(value / length) AS mean"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.arrays import is_finite_vector
-from tablewright.operators.linalg import dimension_pairs, singular_components
+from tablewright.functions.arrays import array_mean, is_finite_vector, l2_norm
+from tablewright.operators.linalg import dimension_pairs, singular_components, standardize_vectors
 from tablewright.sources.catalog import read_table
 
 DIMENSIONS = 64
@@ -22,3 +22,19 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decompose the embedding matrix, to show how few dimensions would reconstruct it."""
     return singular_components(_matrix_rows(spark, data_dir), "embedding", DIMENSIONS)
+
+
+def standardized_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale each dimension to mean 0 and variance 1; give each vector's length before and after.
+
+    A long standardised vector lies far from the others, so `z_norm` shows unusual rows.
+    """
+    rows = _matrix_rows(spark, data_dir)
+    scaled = rows.withColumn("z_scores", standardize_vectors(rows, "embedding", DIMENSIONS))
+    return scaled.select(
+        "vec_id",
+        array_mean("embedding").alias("row_mean"),
+        l2_norm("embedding").alias("norm"),
+        l2_norm("z_scores").alias("z_norm"),
+        "z_scores",
+    )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.arrays import array_sum, is_finite_vector
+from tablewright.functions.arrays import MID_GREY, array_sum, is_finite_vector, normalize_pixels
 from tablewright.ml.bundle import ModelBundle
 from tablewright.ml.metrics import class_report
 from tablewright.ml.selection import accuracy
@@ -22,17 +22,13 @@ PIXELS = 48
 CLASSES = 10
 PENALTIES = (0.1, 0.01, 0.001)
 
-# Pixels from 0 to 255 are mapped to -1..1 around this value.
-_MID_GREY = 127.5
-
 
 def _thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_pairs").where(is_finite_vector("pixels", PIXELS))
 
 
 def _with_features(images: DataFrame) -> DataFrame:
-    normalised = F.transform("pixels", lambda pixel: pixel / _MID_GREY - 1)
-    return images.withColumn("features", array_to_vector(normalised))
+    return images.withColumn("features", array_to_vector(normalize_pixels("pixels")))
 
 
 def _split(images: DataFrame) -> DataFrame:
@@ -86,8 +82,8 @@ def set_comparison(spark: SparkSession, data_dir: str, output_dir: str | None =
     compared = sums.join(distances, "gallery_id").selectExpr(
         "gallery_id",
         "n_images",
-        f"double(total) / n / {_MID_GREY} - 1 AS pixel_mean",
-        f"sqrt(double(n * squares - total * total) / n / (n - 1)) / {_MID_GREY} AS pixel_std",
-        f"mean_distance / {_MID_GREY} AS diversity_l2",
+        f"double(total) / n / {MID_GREY} - 1 AS pixel_mean",
+        f"sqrt(double(n * squares - total * total) / n / (n - 1)) / {MID_GREY} AS pixel_std",
+        f"mean_distance / {MID_GREY} AS diversity_l2",
     )
     return JobOutput(spark, "image_sets", output_dir).json_table("comparison", compared)

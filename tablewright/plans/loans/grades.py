@@ -5,6 +5,7 @@ from statistics import fmean, pstdev
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.ml.linear import logistic_regression
 from tablewright.ml.metrics import class_report
 from tablewright.ml.selection import accuracy, cross_validate
 from tablewright.ml.training import LABEL, predict_class, rows_in
@@ -12,6 +13,7 @@ from tablewright.ml.trees import Forest
 from tablewright.plans.loans import datasets
 from tablewright.plans.loans.datasets import GRADES, ROW_ID
 from tablewright.session import run_concurrently
+from tablewright.sources.catalog import small_table
 from tablewright.sources.outputs import JobOutput
 
 GRADE_FOREST = Forest(500, max_depth=6)
@@ -53,3 +55,16 @@ def forest_classifier(
         _grade_name("y_pred").alias("pred_grade"),
         "confidence",
     )
+
+
+def fold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate a logistic grade model on plain and on stratified folds; one row per fold."""
+
+    def validate(stratified: bool) -> list[tuple]:
+        rows = _grade_table(spark, data_dir, stratified=stratified, standardize=True, test_share=0)
+        estimator = logistic_regression(rows.where("fold != 0").count())
+        (scores,) = cross_validate([estimator], rows, FOLDS, accuracy)
+        return [(stratified, fold, score) for fold, score in enumerate(scores)]
+
+    plain, stratified = run_concurrently(spark, [lambda: validate(False), lambda: validate(True)])
+    return small_table(spark, plain + stratified, "stratified boolean, fold int, accuracy double")

@@ -26,7 +26,7 @@ WITH melted AS (
            avg(x) OVER (PARTITION BY feature) AS grand_mean
     FROM features
 ), scores AS (
-    SELECT feature, turn, CASE WHEN count(DISTINCT defaulted) = 2 THEN
+    SELECT feature, turn, CASE WHEN count(DISTINCT defaulted) = 2 AND min(x) < max(x) THEN
         sum((class_mean - grand_mean) ^ 2) * (count(*) - 2) / nullif(sum((x - class_mean) ^ 2), 0)
         END AS f_score
     FROM centred GROUP BY feature, turn

@@ -19,17 +19,17 @@ def filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each way of handling gaps does to the mean and spread of a series."""
-    quotes = read_table(spark, data_dir, "price_history").withColumn("median", F.col("price"))
-    filled = fill_gaps(fill_with_group_median(quotes, "median", SERIES), SERIES, ORDER, "price")
-    strategies = filled.select(
+    quotes = read_table(spark, data_dir, "price_history")
+    by_median = fill_with_group_median(quotes, "price", SERIES)
+    by_position = fill_gaps(quotes, SERIES, ORDER, "price").select(
         *SERIES,
         finite("price").alias("drop"),
-        "median",
         F.coalesce("forward", "backward").alias("ffill_bfill"),
         F.col("linear").alias("interpolate"),
     )
     return (
-        strategies.unpivot(SERIES, None, "strategy", "price")
+        by_position.unpivot(SERIES, None, "strategy", "price")
+        .unionByName(by_median.select(*SERIES, F.lit("median").alias("strategy"), "price"))
         .groupBy(*SERIES, "strategy")
         .agg(
             F.count("price").alias("n"),

@@ -9,11 +9,17 @@ from tablewright.functions.binning import cut, map_values
 from tablewright.functions.dates import is_weekend
 from tablewright.functions.numeric import flag
 from tablewright.functions.text import contains_ignoring_case, extract, words
-from tablewright.operators.encoding import category_codes, one_hot, scale_columns
+from tablewright.operators.encoding import (
+    category_codes,
+    one_hot,
+    out_of_fold_target_mean,
+    scale_columns,
+)
 from tablewright.operators.joins import lookup
 from tablewright.operators.missing import null_non_finite
 from tablewright.operators.profiling import table_summary
 from tablewright.operators.quantiles import quantile_tier
+from tablewright.operators.sampling import digest_fold
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
 
@@ -26,6 +32,7 @@ INCOME_QUARTILES = ("Q1_Low", "Q2", "Q3", "Q4_High")
 EDUCATION_RANKS = {"High School": 0, "Bachelor": 1, "Master": 2, "PhD": 3}
 
 FEATURE_DATE = date(2024, 1, 1)
+FOLDS = 5
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,3 +86,16 @@ def scaled_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     features = one_hot(scale_columns(customers, numeric), "city", "city_one_hot")
     scaled = [f"{name}_{method}" for method in ("minmax", "zscore") for name in numeric]
     return features.select("customer_id", *scaled, "city_one_hot")
+
+
+def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the city and scale the income without letting a row inform its own features.
+
+    The city's purchase rate comes from the other folds, and the scale from all but fold 0,
+    which can therefore serve as a test set.
+    """
+    customers = read_table(spark, data_dir, "shop_customers")
+    folded = customers.withColumn("fold", digest_fold("customer_id", FOLDS))
+    scaled = scale_columns(folded, ["income"], fit_on=folded.where("fold != 0"))
+    encoded = out_of_fold_target_mean(scaled, "city", "purchased", "fold", "city_target_enc")
+    return encoded.select("customer_id", "fold", "city_target_enc", "income_minmax", "income_zscore")

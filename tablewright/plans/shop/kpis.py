@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions import ColumnOrName
+from tablewright.functions.dates import within_months
 from tablewright.functions.numeric import percent
 from tablewright.functions.statistics import sum_or_zero
 from tablewright.operators.joins import lookup
 from tablewright.operators.quantiles import quantile_tier
-from tablewright.plans.shop.orders import REPORT_DATE, clean_orders, read_priced_orders
+from tablewright.operators.reshape import pivot_with_totals
+from tablewright.plans.shop.orders import REPORT_DATE, clean_orders, price_orders, read_priced_orders
 from tablewright.sources.catalog import read_table
 from tablewright.sources.staging import stage
 
@@ -17,7 +20,7 @@ COHORT_YEAR = 2022
 RETENTION_MONTHS = 6
 
 
-def _total(money: str) -> Column:
+def _total(money: ColumnOrName) -> Column:
     return sum_or_zero(money).cast("double")
 
 
@@ -85,11 +88,19 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_per_customer(read_priced_orders(spark, data_dir))
 
 
+def _orders_with_customer(
+    spark: SparkSession, data_dir: str, column: str, wanted: Column | str = "true"
+) -> DataFrame:
+    orders = read_table(spark, data_dir, "shop_orders").where(wanted)
+    priced = price_orders(orders, read_table(spark, data_dir, "shop_products"))
+    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", column)
+    return lookup(priced, customers, ["customer_id"], keys_like=orders)
+
+
 def kpi_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break sales down by customer segment, by product category and by recent month."""
-    segments = read_table(spark, data_dir, "shop_customers").select("customer_id", "segment")
     is_recent = F.expr(f"order_date >= DATE '{FIRST_RECENT_DAY}'")
-    orders = lookup(read_priced_orders(spark, data_dir), segments, ["customer_id"])
+    orders = _orders_with_customer(spark, data_dir, "segment")
     dated = orders.withColumn("month", F.when(is_recent, F.date_format("order_date", "yyyy-MM")))
     return kpis_by(dated, "segment", "category", "month")
 
@@ -117,3 +128,20 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("retention_pct", percent("customers", "size"))
         .drop("size")
     )
+
+
+def country_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate the revenue of the last full year by country and quarter, with totals."""
+    year = REPORT_DATE.year - 1
+    in_year = within_months("order_date", f"{year}-01", f"{year}-12")
+    orders = _orders_with_customer(spark, data_dir, "country", in_year)
+    return pivot_with_totals(
+        orders.withColumn("quarter", F.quarter("order_date")),
+        index="country",
+        across="quarter",
+        headings={f"q{quarter}": quarter for quarter in range(1, 5)},
+        aggregate=_total,
+        value="revenue",
+        total_row="Total",
+        total_column="whole_year",
+    )

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import array_mean, array_sum
+from tablewright.functions.dates import month_start
 from tablewright.functions.text import extract, strip, title_case
+from tablewright.operators.linalg import multiply
+from tablewright.plans.shop.orders import sold
 from tablewright.sources.catalog import read_table
+from tablewright.sources.staging import stage
 
 SKU_PREFIX = "SKU-"
 
@@ -43,3 +47,23 @@ def stock_reorder_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("product_id", "entry.*", f"explode_outer({points}) AS reorder_pt")
         .withColumn("needs_reorder", F.expr("(stock_qty < coalesce(reorder_pt, 0)) IS TRUE"))
     )
+
+
+def warehouse_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each warehouse's monthly units, if it ships a product by its share of the stock.
+
+    That is a matrix product: months by products, times products by warehouses.
+    """
+    units = (
+        sold(read_table(spark, data_dir, "shop_orders"))
+        .groupBy(month_start("order_date").alias("i"), F.col("product_id").alias("j"))
+        .agg(F.sum("quantity").alias("value"))
+    )
+    held = F.expr("filter(stock, entry -> entry.warehouse IS NOT NULL AND entry.stock_qty > 0)")
+    shares = (
+        read_table(spark, data_dir, "shop_products")
+        .select("product_id", held.alias("held"), array_sum(held["stock_qty"]).alias("total"))
+        .select("product_id", "total", F.inline("held"))
+        .selectExpr("product_id AS i", "warehouse AS j", "stock_qty / total AS value")
+    )
+    return multiply(stage(units), shares).toDF("month_start", "warehouse", "units")

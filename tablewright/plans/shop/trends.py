@@ -127,3 +127,23 @@ def approximate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
         )
     )
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how long after the end of their day orders reached the shop's records.
+
+    This tells how long a day's figures keep changing.
+    """
+    day_end = F.date_add("order_date", 1).cast("timestamp_ntz")
+    received = F.col("received_at")
+    minutes_late = F.when(received >= day_end, F.timestamp_diff("MINUTE", day_end, received))
+    return (
+        _sales(spark, data_dir)
+        .groupBy(month_start("order_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count(minutes_late).alias("late_rows"),
+            (F.avg(minutes_late) / 60).alias("avg_hours_late"),
+            F.max(minutes_late).alias("max_minutes_late"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numeric import nan_to_null
+from tablewright.functions.numeric import nan_to_null, percent
 from tablewright.functions.statistics import sample_std, sum_or_zero
 from tablewright.operators.joins import join_summaries, lookup
 from tablewright.operators.quantiles import (
@@ -12,6 +12,7 @@ from tablewright.operators.quantiles import (
     group_quantiles,
     linear_quantile,
 )
+from tablewright.operators.ranking import top_k_per_group
 from tablewright.operators.reshape import pivot_with_totals
 from tablewright.sources.catalog import read_table, small_table
 from tablewright.sources.staging import stage
@@ -27,6 +28,7 @@ DEPARTMENT_PLANS = (
 JOB_LEVELS = ("Junior", "Mid", "Senior")
 HIGH_RATING = 4.0
 HIGH_PAY = 75_000
+LISTED_PER_DEPT = 2
 
 
 def department_plans(spark: SparkSession) -> DataFrame:
@@ -82,9 +84,9 @@ def salary_within_dept(spark: SparkSession, data_dir: str) -> DataFrame:
         "dept", F.col("value").alias("salary"), average_rank_descending().alias("salary_rank")
     )
     placed = lookup(staff, ranks, ["dept", "salary"])
-    placed = lookup(placed, stage(moments), ["dept"])
-    placed = lookup(placed, stage(quartiles), ["dept"])
-    placed = lookup(placed, stage(level_means), ["dept", "level"])
+    placed = lookup(placed, stage(moments), ["dept"], keys_like=staff)
+    placed = lookup(placed, stage(quartiles), ["dept"], keys_like=staff)
+    placed = lookup(placed, stage(level_means), ["dept", "level"], keys_like=staff)
     return placed.selectExpr(
         "row_no",
         "dept",
@@ -121,3 +123,47 @@ def target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("avg(salary) / target - 1 AS avg_vs_target"),
         F.expr("100 * avg(salary) / budget AS avg_budget_pct"),
     )
+
+
+def best_paid_per_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the two highest salaries of each department."""
+    staff = read_table(spark, data_dir, "employees").dropna(subset=["dept", "salary"])
+    best = top_k_per_group(staff, ["dept"], [F.desc("salary"), "row_no"], LISTED_PER_DEPT)
+    return best.select("dept", "place", "emp_id", "job_level", "salary")
+
+
+def well_paid_engineers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the engineers who earn more than their department's target of 100,000."""
+    staff = read_table(spark, data_dir, "employees").where("dept = 'Eng' AND salary > 100000")
+    return staff.select("row_no", "emp_id", "country", "job_level", "age", "salary")
+
+
+def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each department's mean salary, best rating and number of rows."""
+    return (
+        read_table(spark, data_dir, "employees")
+        .groupBy("dept")
+        .agg(
+            F.avg("salary").alias("avg_salary"),
+            F.max(nan_to_null("rating")).alias("best_rating"),
+            F.count("*").alias("headcount"),
+        )
+    )
+
+
+def budget_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every staff row its department's budget, and the percentage of it that it takes."""
+    staff = lookup(read_table(spark, data_dir, "employees"), department_plans(spark), ["dept"])
+    share = percent("salary", "budget").alias("budget_pct")
+    return staff.select("row_no", "emp_id", "dept", "salary", "budget", share)
+
+
+def young_staff_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order departments and countries by what they pay people under forty."""
+    return (
+        read_table(spark, data_dir, "employees")
+        .where("age < 40")
+        .groupBy("dept", "country")
+        .agg(F.avg("salary").alias("avg_salary"), F.count("*").alias("headcount"))
+        .orderBy(F.desc_nulls_last("avg_salary"))
+    )

@@ -12,14 +12,26 @@ MIN_TASK_ROWS_SETTING = "spark.tablewright.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 50_000
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Tell from Spark's size estimate whether a table fits into one task or a broadcast.
+def _small_bytes(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Tell from Spark's size estimate whether a table may be broadcast.
 
-    The estimate comes from the sizes of the files read. Filters and aggregations do not lower it
-    and an unknown size counts as large, so it errs on the safe side.
+    The estimate starts from the sizes of the files read. Filters and aggregations do not lower
+    it, joins multiply it and an unknown size counts as huge, so it errs on the safe side.
     """
-    limit = int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _small_bytes(frame)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Tell whether a table, or all that it is computed from, is too small for skew to matter."""
+    if fits_broadcast(frame):
+        return True
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(sizes) <= _small_bytes(frame)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

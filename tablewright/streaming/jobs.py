@@ -17,7 +17,7 @@ from tablewright.plans.shop.orders import sold
 from tablewright.sources.batch_tables import AppendTable
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
-from tablewright.sources.staging import is_small
+from tablewright.sources.staging import fits_broadcast
 from tablewright.streaming.runner import catch_up, keep_current, table_stream
 from tablewright.tracking.runs import RUN_KINDS, newest_event
 
@@ -28,7 +28,7 @@ _LATENCY_SKETCH_ACCURACY = 1000
 
 def _with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = products.select("product_id", "category")
-    if is_small(catalogue):
+    if fits_broadcast(catalogue):
         return orders.join(F.broadcast(catalogue), "product_id", "left")
     copies = catalogue.withColumn("salt", F.expr(f"explode(sequence(0, {_CATALOGUE_COPIES - 1}))"))
     salted = orders.withColumn("salt", F.expr(f"int(pmod(xxhash64(order_id), {_CATALOGUE_COPIES}))"))
