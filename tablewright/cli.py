@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument(
-        "job", type=_find_job, help="a command, or any job by its path: plans.shop.kpis.kpi_breakdown"
+        "job", type=_find_job, help="a command, or a job's path: plans.shop.kpis.kpi_breakdown"
     )
     parser.add_argument("--input", required=True, help="the folder that the job reads")
     parser.add_argument("--output", required=True, help="the folder for the job's outputs")

@@ -1,28 +1,22 @@
 """Functions on list and vector columns."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName, as_column
-from tablewright.functions.numeric import clip
+from tablewright.functions.numeric import clip, is_finite
 
 MID_GREY = 127.5
 
 
 def is_finite_vector(vector: ColumnOrName, length: int) -> Column:
     """True if a list has exactly `length` numbers, none of them null, NaN or infinite."""
-    vector = as_column(vector).cast("array<double>")
-    # A failed search gives null if the list holds a null, and NaN is the largest of all values.
-    no_gaps = ~F.array_contains(vector, -math.inf)
-    return (F.size(vector) == length) & no_gaps & (F.array_max(vector) < math.inf)
+    return (F.size(vector) == length) & F.forall(vector, is_finite)
 
 
 def has_direction(vector: ColumnOrName, length: int) -> Column:
     """True for a finite vector that is not all zero, so that it has a cosine with others."""
-    is_zero = (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
-    return is_finite_vector(vector, length) & ~is_zero
+    return is_finite_vector(vector, length) & F.exists(vector, lambda value: value != 0)
 
 
 def array_sum(values: ColumnOrName, result_type: str = "double") -> Column:

@@ -1,0 +1,29 @@
+"""Money as whole cents, so that totals are exact and do not depend on the order of summing."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions import ColumnOrName, as_column
+
+# Below this amount, the error of a few double operations is under a millionth of a cent.
+_SAFE_IN_DOUBLES = 1e6
+
+
+def amount_in_cents(price: Column, quantity: Column, discount: Column | None = None) -> Column:
+    """`price * quantity * (1 - discount)` as decimal arithmetic gives it, rounded half-even.
+
+    Spark's wide decimals cost several microseconds a row. For everyday amounts, rounding the
+    double product to a millionth of a cent first restores the exact halves just as well.
+    """
+    paid_share = F.lit(1.0) if discount is None else 1 - discount
+    amount = price * quantity * paid_share
+    list_value = (price.cast("decimal(18, 6)") * quantity).cast("decimal(25, 6)")
+    in_decimals = F.bround(list_value * paid_share.cast("decimal(12, 6)"), 2) * 100
+    in_doubles = F.rint(F.rint(amount * 1e8) / 1e6)
+    is_everyday = F.abs(price * quantity) < _SAFE_IN_DOUBLES
+    return F.when(is_everyday, in_doubles.cast("bigint")).otherwise(in_decimals.cast("bigint"))
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """Whole cents as an amount."""
+    return as_column(cents) / 100

@@ -38,7 +38,8 @@ class LinearFit:
 
     def prediction(self) -> Column:
         """The model as an expression."""
-        return sum((F.col(name) * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
+        terms = (F.col(name) * slope for name, slope in self.slopes.items())
+        return sum(terms, F.lit(self.intercept))
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class SquaredError:
         return np.linalg.lstsq(self.gram, self.target_products, rcond=_NO_SPREAD)[0]
 
     def descend(self, learning_rate: float, epochs: int) -> tuple[np.ndarray, list[float]]:
-        """Full-batch gradient descent from zero: the final weights, and the error before each step."""
+        """Full-batch gradient descent from zero: the weights, and the error before each step."""
         weights, losses = np.zeros(len(self.gram)), []
         for _ in range(epochs):
             losses.append(self.at(weights))

@@ -88,7 +88,8 @@ def binary_metrics(
         )
     )
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    figures = {"accuracy": F.try_divide(tp + tn, tp + fp + fn + tn)} | precision_recall_f1(tp, fp, fn)
+    accuracy = F.try_divide(tp + tn, tp + fp + fn + tn)
+    figures = {"accuracy": accuracy, **precision_recall_f1(tp, fp, fn)}
     return totals.withColumns(figures).select(
         *keys, tp, fp, fn, tn, *figures, "roc_auc", "pr_auc", "average_precision"
     )
@@ -152,7 +153,7 @@ def predictions_from_logits(outputs: DataFrame, classes: int) -> DataFrame:
     labelled = outputs.where(F.col("y_true").between(0, classes - 1))
     loss = F.expr("_peak - logits[y_true] + ln(_divisor)")
     with_terms = _with_softmax_terms(labelled, classes)
-    return with_terms.withColumns({"y_pred": argmax("logits"), "loss": loss}).drop("_peak", "_divisor")
+    return with_terms.select(*outputs.columns, argmax("logits").alias("y_pred"), loss.alias("loss"))
 
 
 def top_classes(outputs: DataFrame, classes: int, k: int) -> DataFrame:
@@ -184,18 +185,20 @@ def class_metrics(predictions: DataFrame, keys: Sequence[str], classes: int) ->
         F.expr("try_divide(sum(loss), sum(n)) AS loss"),
     )
     each_class = f"sequence(0, {classes - 1})"
-    matrix = f"transform({each_class}, t -> transform({each_class}, p -> nvl(cells[array(t, p)], 0)))"
+    cell = "coalesce(cells[array(actual, predicted)], 0)"
+    matrix = f"transform({each_class}, actual -> transform({each_class}, predicted -> {cell}))"
     tallies = """transform(matrix, (confusion, class_id) -> struct(
         class_id AS class_id,
         confusion AS confusion,
         confusion[class_id] AS hits,
         aggregate(confusion, 0L, (total, n) -> total + n) AS support,
         aggregate(matrix, 0L, (total, other) -> total + other[class_id]) AS claimed))"""
-    f1_sum = "aggregate(tallies, 0D, (f1, c) -> f1 + 2 * c.hits / greatest(c.support + c.claimed, 1))"
+    f1 = "2 * class.hits / greatest(class.support + class.claimed, 1)"
+    macro_f1 = f"aggregate(tallies, 0D, (total, class) -> total + {f1}) / {classes}"
     return (
         models.withColumn("matrix", F.expr(matrix))
         .withColumn("tallies", F.expr(tallies))
-        .selectExpr(*keys, "accuracy", "loss", f"{f1_sum} / {classes} AS macro_f1", "inline(tallies)")
+        .selectExpr(*keys, "accuracy", "loss", f"{macro_f1} AS macro_f1", "inline(tallies)")
         .selectExpr(
             *keys,
             "class_id",

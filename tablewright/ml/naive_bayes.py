@@ -36,7 +36,8 @@ class NaiveBayes:
         per_class = [F.expr(f"count_if({LABEL} = {label}) AS in_class_{label}") for label in (0, 1)]
         counts = occurrences.where("token_id IS NOT NULL").groupBy("token_id").agg(*per_class)
         stored = files.write_parquet(counts, storage.join_path(folder, "counts"))
-        tokens, *totals = stored.selectExpr("count(*)", "sum(in_class_0)", "sum(in_class_1)").first()
+        sums = stored.selectExpr("count(*)", "sum(in_class_0)", "sum(in_class_1)")
+        tokens, *totals = sums.first()
         return cls(stored, documents, [total or 0 for total in totals], tokens)
 
     def save(self, folder: str) -> None:
@@ -47,7 +48,8 @@ class NaiveBayes:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
         """Read a stored model, or stop with a clear message if there is none."""
-        path = storage.require(spark, storage.join_path(folder, _MANIFEST), "Train the model first.")
+        path = storage.join_path(folder, _MANIFEST)
+        storage.require(spark, path, "Train the model first.")
         counts = spark.read.schema(_COUNTS_SCHEMA).parquet(storage.join_path(folder, "counts"))
         return cls(counts, **storage.read_json(spark, path))
 

@@ -55,7 +55,7 @@ class Preprocessor:
     @property
     def feature_names(self) -> list[str]:
         """What each entry of the vector means."""
-        indicators = [f"{name}_{value}" for name, known in self.categories.items() for value in known]
+        indicators = [f"{name}_{v}" for name, known in self.categories.items() for v in known]
         return self.numeric + indicators
 
     def transform(self, frame: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ class Preprocessor:
         )
         for name, known in self.categories.items():
             rows = _as_indicators(rows, name, known)
-        assembler = VectorAssembler(inputCols=[*self.numeric, *self.categories], outputCol="features")
+        inputs = [*self.numeric, *self.categories]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         return assembler.transform(rows).select("_raw.*", "features")
 
 

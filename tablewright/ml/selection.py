@@ -31,11 +31,6 @@ def roc_auc(model: Model, rows: DataFrame) -> float:
     return BinaryClassificationEvaluator(labelCol=LABEL, numBins=0).evaluate(model.transform(rows))
 
 
-def mean_squared_error(model: Model, rows: DataFrame) -> float | None:
-    """The mean squared error of a regressor."""
-    return model.transform(rows).selectExpr(f"avg(pow(prediction - {LABEL}, 2))").first()[0]
-
-
 def parameter_grid(space: Mapping[str, Sequence]) -> list[dict[str, Any]]:
     """Every combination of the given values."""
     return [dict(zip(space, values)) for values in product(*space.values())]

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from tablewright.sources.staging import stage
 
 # MLlib numbers a tree's nodes in 32 bits; this depth stands for "unlimited".
 DEEPEST = 30
+# A model is held and broadcast whole, so even an unlimited tree must not grow with the data.
+MOST_LEAVES = 4096
 
 _FIRST_HORIZON_IN_PATIENCES = 4
 
@@ -80,6 +82,7 @@ class Forest:
             "maxDepth": self.max_depth or DEEPEST,
             # MLlib limits only leaves. With leaves of half that size, no smaller node is split.
             "minInstancesPerNode": max(self.min_leaf_rows, (self.min_split_rows + 1) // 2),
+            "minWeightFractionPerNode": 1 / MOST_LEAVES,
             "featureSubsetStrategy": self.max_features,
             "seed": self.seed,
         }
@@ -93,6 +96,37 @@ class Forest:
         return RandomForestRegressor(**self._parameters())
 
 
+@dataclass(frozen=True)
+class ForestError:
+    """A forest's mean squared error: the part that all trees share, and the part that averages out.
+
+    The trees of a forest are independent draws, so a few of them give an unbiased estimate of the
+    error of any number.
+    """
+
+    shared: float
+    tree_variance: float
+
+    @classmethod
+    def measure(cls, model: RandomForestRegressionModel, rows: DataFrame) -> "ForestError":
+        """Measure both parts on held-out rows, with a forest of at least two trees."""
+        errors = []
+        for index, tree in enumerate(model.trees):
+            rows = tree.setPredictionCol(f"tree_{index}").transform(rows)
+            errors.append(f"(tree_{index} - {LABEL})")
+        count, squares = len(errors), [f"pow({error}, 2)" for error in errors]
+        single, together = rows.selectExpr(
+            f"avg({' + '.join(squares)}) / {count}",
+            f"avg(pow(({' + '.join(errors)}) / {count}, 2))",
+        ).first()
+        variance = (single - together) * count / (count - 1)
+        return cls(single - variance, variance)
+
+    def with_trees(self, count: int) -> float:
+        """The error to expect of a forest of `count` such trees."""
+        return self.shared + self.tree_variance / count
+
+
 def first_trees(
     spark: SparkSession, model: GBTClassificationModel, count: int
 ) -> GBTClassificationModel:

@@ -13,7 +13,7 @@ from tablewright.sources.staging import stage
 
 
 def category_codes(frame: DataFrame, column: str, row_id: str, target: str) -> DataFrame:
-    """One row per non-null category: its `label` in order of first appearance, and `target_mean`."""
+    """One row per non-null category: its `label` by first appearance, and its `target_mean`."""
     categories = (
         frame.where(F.isnotnull(column))
         .groupBy(column)

@@ -139,7 +139,8 @@ def asof_join(
     are formed. Rows with a null key or time stay, unmatched.
     """
     values = [column for column in history.columns if column not in (*keys, on)]
-    entries = history.dropna(subset=[*keys, on]).select(*keys, on, F.struct(*values).alias("_entry"))
+    entry = F.struct(*values).alias("_entry")
+    entries = history.dropna(subset=[*keys, on]).select(*keys, on, entry)
     # Entries have no row id, and null sorts first: they precede the rows of the same instant.
     timeline = stage(rows.unionByName(entries, allowMissingColumns=True))
     carried = over_order(timeline, keys, [on, row_id], _match=last_known("_entry"))

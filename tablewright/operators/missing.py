@@ -43,7 +43,7 @@ def missing_audit(frame: DataFrame, essential: Sequence[str]) -> DataFrame:
     subjects = [
         F.struct(
             F.lit(subject).alias("subject"),
-            F.expr(f"{f'count_if(`{subject}` IS NULL)' if subject in missing else 'NULL'} AS nulls"),
+            (F.count_if(F.isnull(subject)) if subject in missing else F.lit(None)).alias("nulls"),
             F.expr(f"count_if({condition}) AS missing"),
         )
         for subject, condition in (missing | drop_rules).items()

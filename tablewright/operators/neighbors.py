@@ -133,7 +133,8 @@ class _Hashes:
     def draw(cls, buckets: float, width: int, seed: int) -> "_Hashes":
         digits = math.ceil(math.log(buckets, 2 * width))
         per_digit = min(width, math.ceil(buckets ** (1 / digits) / 2))
-        noise = np.random.default_rng(seed).normal(size=(_MAX_HASH_TABLES, digits, width, per_digit))
+        shape = (_MAX_HASH_TABLES, digits, width, per_digit)
+        noise = np.random.default_rng(seed).normal(size=shape)
         return cls(np.linalg.qr(noise)[0])
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
@@ -201,8 +202,9 @@ def approximate_neighbors(
     if hashes is None:
         return exact_neighbors(queries, candidates, k)
 
-    winners = _tile_winners(hashes.spread(queries), hashes.spread(candidates), ["bucket"], k, TILE_ROWS)
-    distinct = winners.drop("bucket").repartition("query_id").dropDuplicates(["query_id", "match_id"])
+    bucketed = hashes.spread(queries), hashes.spread(candidates)
+    winners = _tile_winners(*bucketed, ["bucket"], k, TILE_ROWS).drop("bucket")
+    distinct = winners.repartition("query_id").dropDuplicates(["query_id", "match_id"])
     found = materialize(_rank(distinct, [], k))
     served = found.where(f"place = {k}").select("query_id")
     unserved = materialize(queries.join(served.toDF("id"), "id", "left_anti"))

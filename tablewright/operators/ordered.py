@@ -6,7 +6,8 @@ consecutive slices at sampled points, runs the window per slice, and then mends
 * running and whole-group results are completed from one summary row per slice;
 * trailing windows get the last few rows of the slice before.
 
-The rows are shuffled once, and the result does not depend on where the cuts fall::
+A table that passes the size check is not cut. Either way the rows are shuffled once, and the
+result does not depend on where the cuts fall::
 
     over_order(quotes, ["product_id"], ["quoted_at", "quote_id"],
                row=position(), filled=last_known("price"), previous=lagged("price"))
@@ -17,21 +18,23 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.functions import ColumnOrName, as_column
-from tablewright.functions.arrays import count_at_most
+from tablewright.functions.numeric import flag
+from tablewright.sources.files import MICROSECONDS
 from tablewright.sources.staging import is_small, task_rows
 
+Span = Literal["earlier", "later", "group"]
+
+_POINT = "_point"
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
 _SAMPLES_PER_SLICE = 16
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+# The start of the first slice: a point whose fields are all null.
+_BEFORE_ALL = "{}"
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class Carried:
     """
 
     value: Column
-    span: Literal["earlier", "later", "group"]
+    span: Span
     reduce: Callable[[Column], Column]
     summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
@@ -85,7 +88,7 @@ def group_size() -> Carried:
     return group_sum(F.lit(1))
 
 
-def _closest_known(value: ColumnOrName, span: Literal["earlier", "later"]) -> Carried:
+def _closest_known(value: ColumnOrName, span: Span) -> Carried:
     pick = F.max_by if span == "earlier" else F.min_by
     return Carried(
         as_column(value),
@@ -153,10 +156,9 @@ def over_order(
         # Explicit, or an input already partitioned by `keys` would keep its slices together.
         rows = rows.repartition(*piece)
 
-    spans = _spans(piece, order, Window.currentRow, carried)
     is_own = ~F.col(_BORROWED)
     columns = {
-        name: step.reduce(F.when(is_own, step.value)).over(spans[step.span])
+        name: step.reduce(F.when(is_own, step.value)).over(_span(piece, order, step.span, 0))
         for name, step in carried.items()
     }
     if trailing:
@@ -175,20 +177,15 @@ def _slice(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Number each row's slice. Also return the rows of the groups that were cut, if any were."""
     group = F.xxhash64(*keys) if keys else F.lit(0)
-    point = F.struct(group.alias("_group"), *order)
-    points = frame.select(point.alias("point"))
-    cuts_json, cut_groups = ("[]", []) if is_small(frame) else _sample_cuts(points, spacing)
-    if keys and not cut_groups:
+    located = frame.withColumn(_POINT, F.struct(group.alias("_group"), *order))
+    cuts = [] if is_small(frame) else _sample_cuts(located.select(_POINT), spacing)
+    if keys and not cuts:
         return frame.withColumn(_SLICE, F.lit(0)), None
-
-    # As a literal, the cuts are the same for every branch of the plan and every task retry.
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(points.schema["point"].dataType))
-    is_cut = group.isin(cut_groups) if keys else F.lit(True)
-    sliced = frame.withColumn(_SLICE, F.when(is_cut, count_at_most(cuts, point)).otherwise(0))
-    return sliced, sliced.where(is_cut) if cut_groups else None
+    sliced = _count_starts(located, [_BEFORE_ALL, *(cut.json for cut in cuts)]).drop(_POINT)
+    return sliced, sliced.where(group.isin({cut.group for cut in cuts})) if cuts else None
 
 
-def _sample_cuts(points: DataFrame, spacing: int) -> tuple[str, list[int]]:
+def _sample_cuts(points: DataFrame, spacing: int) -> list[Row]:
     """Choose every `spacing`-th sampled point of each group that is too large for one task.
 
     The sample holds about `4 * spacing` points per shuffle partition, however large the table.
@@ -197,32 +194,46 @@ def _sample_cuts(points: DataFrame, spacing: int) -> tuple[str, list[int]]:
     total = points.count()
     slice_rows = task_rows(points.sparkSession, total)
     if total <= slice_rows:
-        return "[]", []
+        return []
 
     def ends_a_full_slice(point: Column, index: Column) -> Column:
         start = F.get("sample", index - spacing)
         return (index % spacing == 0) & (start["_group"] == point["_group"])
 
-    chosen = (
+    return (
         points.sample(fraction=min(1.0, spacing / slice_rows), seed=0)
-        .agg(F.sort_array(F.collect_list("point")).alias("sample"))
-        .select(F.filter("sample", ends_a_full_slice).alias("cuts"))
-        .select(F.to_json("cuts", _EXACT_JSON), F.array_distinct("cuts._group"))
+        .agg(F.sort_array(F.collect_list(_POINT)).alias("sample"))
+        .select(F.explode(F.filter("sample", ends_a_full_slice)).alias("cut"))
+        .select(F.col("cut._group").alias("group"), F.to_json("cut", MICROSECONDS).alias("json"))
+        .collect()
     )
-    return tuple(chosen.first())
 
 
-def _spans(
-    partition: Sequence[str], order: Sequence[str], up_to: int, steps: dict[str, Carried]
-) -> dict[str, WindowSpec]:
-    """The windows that the steps need. Looking ahead is looking back in reverse order, because
-    Spark evaluates a frame that ends at the end of the partition in quadratic time."""
-    spans = {"group": Window.partitionBy(*partition)}
-    for span, direction in (("earlier", F.asc), ("later", F.desc)):
-        if any(step.span == span for step in steps.values()):
-            ordered = spans["group"].orderBy(*map(direction, order))
-            spans[span] = ordered.rowsBetween(Window.unboundedPreceding, up_to)
-    return spans
+def _count_starts(located: DataFrame, starts: Sequence[str]) -> DataFrame:
+    """Set each row's slice to the number of sorted start points, given as JSON, up to its own.
+
+    This is a binary search with one projection per step, which keeps it in generated code. As
+    literals, the starts are the same for every branch of the plan and every task retry.
+    """
+    points_type = ArrayType(located.schema[_POINT].dataType)
+    located = located.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(starts).bit_length())):
+        probed = ",".join(starts[2**bit - 1 :: 2 ** (bit + 1)])
+        start = F.get(F.from_json(F.lit(f"[{probed}]"), points_type), _SLICE)
+        located = located.withColumn(_SLICE, 2 * F.col(_SLICE) + flag(start <= F.col(_POINT)))
+    return located
+
+
+def _span(partition: Sequence[str], order: Sequence[str], span: Span, up_to: int) -> WindowSpec:
+    """The window of a span, whose near end is `up_to` rows from the current one.
+
+    Looking ahead is looking back in reverse order, because Spark needs quadratic time for a frame
+    that runs from the current row to the end.
+    """
+    direction = F.desc if span == "later" else F.asc
+    end = Window.unboundedFollowing if span == "group" else up_to
+    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
 def _tails_for_next_slice(
@@ -251,11 +262,10 @@ def _carry_across_slices(
     summaries = cut_rows.groupBy(group.alias("_group"), _SLICE).agg(
         *[step.summarise(step.value, sort_key).alias(carry[name]) for name, step in steps.items()]
     )
-    spans = _spans(["_group"], [_SLICE], -1, steps)
     carries = summaries.withColumns(
         {
-            carry[name]: step.reduce(F.col(carry[name])).over(spans[step.span])
-            for name, step in steps.items()
+            column: step.reduce(F.col(column)).over(_span(["_group"], [_SLICE], step.span, -1))
+            for column, step in zip(carry.values(), steps.values())
         }
     )
     # At most two rows per cut, and there are at most four cuts per shuffle partition.

@@ -136,7 +136,7 @@ def correlation_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def class_contrast(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """One row per column: the sizes `n_0`, `n_1` and the means `mean_0`, `mean_1` of two classes."""
+    """One row per column: the sizes `n_0`, `n_1` and means `mean_0`, `mean_1` of two classes."""
     figures = []
     for label in (0, 1):
         figures.append(F.expr(f"count_if({target} = {label}) AS n_{label}"))

@@ -100,7 +100,7 @@ def require_equal(source: DataFrame, copy: DataFrame, what: str) -> None:
     """Fail unless two tables hold the same rows equally often; `what` names the copy."""
     lost, extra = compare_tables(source, copy).first()
     if lost or extra:
-        raise ValueError(f"{what} should equal the source: {lost} rows are lost, {extra} are extra.")
+        raise ValueError(f"{what} should equal the source: {lost} rows lost, {extra} extra.")
 
 
 def for_every_name(summary: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

@@ -119,7 +119,8 @@ def lookback_windows(
         statistics.scale(value).alias("series_std"),
         share_of(F.count("*") - steps, train_share).alias("_train_windows"),
     )
-    trails = over_order(frame, keys, order, _row=position(), _earlier=preceding_values(value, steps))
+    earlier = preceding_values(value, steps)
+    trails = over_order(frame, keys, order, _row=position(), _earlier=earlier)
     windows = lookup(trails.where(f"_row >= {steps}"), stage(series), keys, keys_like=frame)
 
     def standardised(raw: Column) -> Column:

@@ -35,7 +35,8 @@ def _text_reports(evaluated: DataFrame) -> DataFrame:
     lines = [F.col("model_name"), F.lit("class  precision  recall      f1    support")]
     for label, (hits, false_alarms, misses) in enumerate([(tn, fn, fp), (tp, fp, fn)]):
         figures = metrics.precision_recall_f1(hits, false_alarms, misses).values()
-        lines.append(F.format_string(f"{label:5d} %10.4f %7.4f %7.4f %10d", *figures, hits + misses))
+        layout = f"{label:5d} %10.4f %7.4f %7.4f %10d"
+        lines.append(F.format_string(layout, *figures, hits + misses))
     lines.append(F.format_string("accuracy %.4f\n", "accuracy"))
     return evaluated.sortWithinPartitions(*MODEL).select(F.concat_ws("\n", *lines))
 

@@ -1,6 +1,6 @@
 WITH scores AS (
     SELECT *, (y_proba >= 0.5)::INT AS y_pred FROM model_outputs
-    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1
+    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1 AND NOT isnan(y_proba)
 ), curve AS (
     SELECT DISTINCT model_name, y_proba AS threshold, (sum(y_true) OVER above)::BIGINT AS tp,
            (sum(1 - y_true) OVER above)::BIGINT AS fp,

@@ -1,6 +1,6 @@
 WITH scores AS (
     SELECT *, (y_proba >= 0.5)::INT AS y_pred FROM model_outputs
-    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1
+    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1 AND NOT isnan(y_proba)
 ), binned AS (
     SELECT *, (y_proba > bin / 10 OR bin = 0) AND y_proba <= (bin + 1) / 10 AS inside
     FROM scores, range(10) bins(bin)

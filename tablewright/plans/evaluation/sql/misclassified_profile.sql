@@ -1,6 +1,6 @@
 WITH scores AS (
     SELECT *, (y_proba >= 0.5)::INT AS y_pred FROM model_outputs
-    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1
+    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1 AND NOT isnan(y_proba)
 ), wrong AS (
     SELECT model_name, output_id, unnest(['feature_1', 'feature_2']) AS feature,
            unnest([if(isfinite(x), x, NULL) FOR x IN [feature_1, feature_2]]) AS value

@@ -1,6 +1,6 @@
 WITH scores AS (
     SELECT *, (y_proba >= 0.5)::INT AS y_pred FROM model_outputs
-    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1
+    WHERE y_true IN (0, 1) AND y_proba BETWEEN 0 AND 1 AND NOT isnan(y_proba)
 ), thresholds AS (
     SELECT step, (245 + 90 * step) / 4900 AS threshold FROM range(50) steps(step)
 ), counts AS (

@@ -12,6 +12,8 @@ from tablewright.tracking.runs import markdown_sections, run_table
 from tablewright.tracking.store import RunStore
 
 RUNS_PER_EXPERIMENT = 5
+REPORTED_METRICS = ("accuracy", "auc", "f1_macro")
+REPORTED_PARAMS = ("model", "n_estimators", "max_depth")
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +34,10 @@ def reproducibility_report(
     """
     output = JobOutput(spark, "reproducibility_report", output_dir)
     events = read_table(spark, data_dir, "tracking_events")
-    runs = run_table(events, ["accuracy", "auc", "f1_macro"], ["model", "n_estimators", "max_depth"])
+    runs = run_table(events, REPORTED_METRICS, REPORTED_PARAMS)
     details = runs.columns[1:]
-    ranked = top_k_per_group(runs, ["experiment"], [F.desc("started_at"), "run_id"], RUNS_PER_EXPERIMENT)
+    newest_first = [F.desc("started_at"), "run_id"]
+    ranked = top_k_per_group(runs, ["experiment"], newest_first, RUNS_PER_EXPERIMENT)
     latest = output.table("latest_runs", ranked.select("experiment", "place", *details))
     store = RunStore(spark, output.path("run_store"))
     with store.start_run("reproducibility_report") as run, run.artifact("report.md") as path:

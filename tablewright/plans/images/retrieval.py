@@ -40,7 +40,7 @@ def gallery_matches(pairs: DataFrame, k: int) -> DataFrame:
     """The `k` closest partners of every image and caption within its gallery, by `direction`."""
     sides = {name: _side(pairs, name, "gallery_id", "label") for name in ("image_vec", "text_vec")}
     queries = stack_tables({way: sides[asks] for way, (asks, _) in DIRECTIONS.items()}, "direction")
-    searched = stack_tables({way: sides[held] for way, (_, held) in DIRECTIONS.items()}, "direction")
+    searched = stack_tables({way: sides[has] for way, (_, has) in DIRECTIONS.items()}, "direction")
     return exact_neighbors(queries, searched, k, ["direction", "gallery_id"])
 
 
@@ -62,7 +62,9 @@ def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .agg(F.expr("min(place) FILTER (WHERE match_label = query_label) AS first_hit"))
     )
     recalls = [
-        F.expr(f"2 * count_if(direction = '{way}' AND first_hit <= {k}) / count(*) AS {name}_at_{k}")
+        F.expr(f"avg(if(first_hit <= {k}, 1, 0)) FILTER (WHERE direction = '{way}')").alias(
+            f"{name}_at_{k}"
+        )
         for name, way in (("i2t", "image_to_text"), ("t2i", "text_to_image"))
         for k in RECALL_DEPTHS
     ]
@@ -75,7 +77,8 @@ def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each caption's five closest images in the whole table, allowing a few misses."""
     pairs = _pairs(spark, data_dir)
-    found = approximate_neighbors(_side(pairs, "text_vec"), _side(pairs, "image_vec"), SEARCH_MATCHES)
+    captions, images = _side(pairs, "text_vec"), _side(pairs, "image_vec")
+    found = approximate_neighbors(captions, images, SEARCH_MATCHES)
     return found.select("query_id", "place", "match_id", "similarity")
 
 

@@ -36,7 +36,8 @@ def _split(images: DataFrame) -> DataFrame:
     labelled = random_split(
         rows.dropna(subset=[LABEL]), "pair_id", test_share=0.1, val_share=0.1, val_from_rest=False
     )
-    return labelled.unionByName(rows.where(F.isnull(LABEL)).withColumn("split", F.lit("unlabelled")))
+    unlabelled = rows.where(F.isnull(LABEL)).withColumn("split", F.lit("unlabelled"))
+    return labelled.unionByName(unlabelled)
 
 
 def _best_model(rows: DataFrame) -> ModelBundle:
@@ -56,7 +57,9 @@ def classify(images: DataFrame, model_folder: str) -> DataFrame:
     return predict_class(model, _with_features(images)).drop("pixels", "features")
 
 
-def label_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train softmax classifiers on thumbnails, store the best on val, and label every image."""
     output = JobOutput(spark, "image_classifier", output_dir)
     images = _thumbnails(spark, data_dir).select("pair_id", "label", "pixels")

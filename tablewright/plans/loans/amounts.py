@@ -1,7 +1,7 @@
 """Predicting the amount of a loan, from linear baselines to tree ensembles."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from statistics import fmean
 
 from pyspark.ml import Model
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.linear import LinearFit, SquaredError
 from tablewright.ml.metrics import regression_metrics
-from tablewright.ml.selection import cross_validate, mean_squared_error, parameter_sample
+from tablewright.ml.selection import cross_validate, parameter_sample
 from tablewright.ml.training import LABEL, predict_number, rows_in
-from tablewright.ml.trees import Boosting, Forest
+from tablewright.ml.trees import Boosting, Forest, ForestError
 from tablewright.operators.missing import null_non_finite
 from tablewright.operators.sampling import digest_split
 from tablewright.plans.loans import datasets
@@ -36,6 +36,7 @@ FOREST_SPACE = {
     "max_features": ("sqrt", "log2", "all"),
 }
 FOREST_CANDIDATES = 20
+PILOT_TREES = 12
 FOLDS = 5
 
 
@@ -74,8 +75,10 @@ def _errors_by_split(rows: DataFrame, fit: LinearFit) -> dict[str, float]:
     return {f"{row.split}_{name}": row[name] for row in splits for name in ("mse", "mae", "r2")}
 
 
-def gradient_descent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the linear model by full-batch gradient descent; give weights, errors and losses by name."""
+def gradient_descent(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the linear model by full-batch gradient descent; name its weights, errors and losses."""
     rows = _complete_rows(spark, data_dir)
     weights = dict.fromkeys(f"w_{name}" for name in ("bias", *LINEAR_INPUTS))
     metrics = dict.fromkeys(f"{s}_{m}" for s in ("train", "test") for m in ("mse", "mae", "r2"))
@@ -119,12 +122,22 @@ def forest_search(
     data_dir: str,
     output_dir: str | None = None,
     space: Mapping[str, Sequence] = FOREST_SPACE,
+    pilot_trees: int | None = PILOT_TREES,
 ) -> DataFrame:
-    """Cross-validate random forest settings, refit the best, and estimate every loan's amount."""
+    """Cross-validate random forest settings, refit the best, and estimate every loan's amount.
+
+    In each fold, a setting's error at its own number of trees is estimated from `pilot_trees` of
+    them, for a small fraction of the work; None grows them all. The winner is grown in full.
+    """
     output = JobOutput(spark, "forest_search", output_dir)
     rows = _amount_table(spark, data_dir, FOLDS)
     forests = [Forest(**setting) for setting in parameter_sample(space, FOREST_CANDIDATES)]
-    scores = cross_validate([f.regressor() for f in forests], rows, FOLDS, mean_squared_error)
-    best, errors = min(zip(forests, scores), key=lambda trial: fmean(trial[1]))
-    output.report("best_setting", asdict(best) | {"cv_mse": fmean(errors)})
+    pilots = [replace(f, n_estimators=pilot_trees or f.n_estimators).regressor() for f in forests]
+    errors = {
+        forest: fmean(fold.with_trees(forest.n_estimators) for fold in folds)
+        for forest, folds in zip(forests, cross_validate(pilots, rows, FOLDS, ForestError.measure))
+    }
+    best = min(errors, key=errors.get)
+    search = {"cv_mse": errors[best], "pilot_trees": pilot_trees}
+    output.report("best_setting", asdict(best) | search)
     return _store_estimates(best.regressor().fit(rows_in(rows, "train")), rows, output)

@@ -25,7 +25,7 @@ SHUFFLES = 8
 def early_stopping(
     spark: SparkSession, data_dir: str, settings: Boosting = LONG_RUN, patience: int = PATIENCE
 ) -> DataFrame:
-    """Give the train and validation loss after each tree until the stop, and test the best model."""
+    """Give the train and validation loss after each tree until the stop; test the best model."""
     rows = risk_table(spark, data_dir, val_share=0.2)
     train, validation, test = (rows_in(rows, split) for split in ("train", "val", "test"))
     run = trees.boost_with_early_stopping(train, validation, settings, patience)
@@ -63,7 +63,7 @@ def imbalance_weighting(
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: Boosting = STUDIED_MODEL
 ) -> DataFrame:
-    """Rank the inputs by how much shuffling each costs, beside their splits and share of the gain."""
+    """Rank the inputs by what shuffling each costs, beside their splits and share of the gain."""
     rows = risk_table(spark, data_dir)
     model = settings.classifier().fit(rows_in(rows, "train"))
     drops = trees.permutation_importance(model, rows_in(rows, "test"), ROW_ID, SHUFFLES)

@@ -55,12 +55,14 @@ def with_derived_features(loans: DataFrame) -> DataFrame:
 
 def prepare(loans: DataFrame) -> DataFrame:
     """Clip raw applications to the valid ranges, fill income and utilisation, derive features."""
-    clipped = [clip(nan_to_null(name), *bounds).alias(name) for name, bounds in VALID_RANGES.items()]
+    clipped = [clip(nan_to_null(name), *ends).alias(name) for name, ends in VALID_RANGES.items()]
     in_range = loans.select(ROW_ID, *clipped, "region", "channel", "defaulted")
     return with_derived_features(fill_with_medians(in_range, ["income", "credit_utilization"]))
 
 
-def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the processed training table as CSV, with a JSON profile of it."""
     output = JobOutput(spark, "credit_features", output_dir)
     raw = applications(spark, data_dir)
@@ -86,7 +88,8 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _predict(bundle: ModelBundle, loans: DataFrame) -> DataFrame:
     scored = predict_probability(bundle.model, bundle.preprocessor.transform(loans))
-    return scored.withColumn("y_pred", predicted_class(bundle.settings["threshold"])).drop("features")
+    verdict = predicted_class(bundle.settings["threshold"])
+    return scored.withColumn("y_pred", verdict).drop("features")
 
 
 def fit_risk_model(
@@ -95,7 +98,8 @@ def fit_risk_model(
     """Split the labelled applications and fit on the train rows; return the model and the split."""
     loans = pin_for_training(random_split(with_default_label(processed), ROW_ID, [LABEL]), ROW_ID)
     train = rows_in(loans, "train")
-    preprocessor = Preprocessor.fit(train, [*VALID_RANGES, *DERIVED_FEATURES], ["region", "channel"])
+    numeric = [*VALID_RANGES, *DERIVED_FEATURES]
+    preprocessor = Preprocessor.fit(train, numeric, ["region", "channel"])
     model = settings.classifier().fit(preprocessor.transform(train))
     return ModelBundle(model, preprocessor, {"threshold": THRESHOLD, **asdict(settings)}), loans
 

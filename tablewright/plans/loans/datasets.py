@@ -63,7 +63,8 @@ def model_table(
     `split_options` are those of `random_split`.
     """
     strata = [LABEL] if stratified else []
-    rows = stage(random_split(labelled.select(ROW_ID, LABEL, *inputs), ROW_ID, strata, **split_options))
+    columns = labelled.select(ROW_ID, LABEL, *inputs)
+    rows = stage(random_split(columns, ROW_ID, strata, **split_options))
     preprocessor = Preprocessor.fit(rows_in(rows, "train"), inputs, standardize=standardize)
     return pin_for_training(preprocessor.transform(rows).drop(*inputs), ROW_ID)
 

@@ -58,7 +58,8 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     described = profiling.describe(loans, numeric)
     default_rate = f"avg({TARGET}) FILTER (WHERE {TARGET} IN (0, 1))"
     columns, table = run_concurrently(
-        spark, [described.collect, lambda: profiling.table_summary(loans, default_rate=default_rate)]
+        spark,
+        [described.collect, lambda: profiling.table_summary(loans, default_rate=default_rate)],
     )
     filled = missing.fill_constants(loans, {row.column_name: row.median for row in columns})
     strongest = profiling.correlation_pairs(filled, numeric).where("place = 1").first()

@@ -41,7 +41,8 @@ def recursive_elimination(
 ) -> DataFrame:
     """Drop the weakest feature of a logistic model until ten remain; report what that costs."""
     rows = datasets.model_table(_candidate_table(spark, data_dir), CANDIDATES, standardize=True)
-    result = eliminate_features(rows_in(rows, "train"), rows_in(rows, "test"), CANDIDATES, FEATURES_KEPT)
+    train, held_out = rows_in(rows, "train"), rows_in(rows, "test")
+    result = eliminate_features(train, held_out, CANDIDATES, FEATURES_KEPT)
     JobOutput(spark, "recursive_elimination", output_dir).report(
         "held_out_accuracy",
         {"all_features": result.accuracy_with_all, "selected": result.accuracy_with_selected},

@@ -44,7 +44,8 @@ def forest_classifier(
         return output.table("predictions", predict_class(model, rows).drop("features"))
 
     predictions, (folds,) = run_concurrently(
-        spark, [fit_and_predict, lambda: cross_validate([settings.classifier()], rows, FOLDS, accuracy)]
+        spark,
+        [fit_and_predict, lambda: cross_validate([settings.classifier()], rows, FOLDS, accuracy)],
     )
     output.report("cv_accuracy", {"folds": folds, "mean": fmean(folds), "std": pstdev(folds)})
     output.report("test_metrics", class_report(rows_in(predictions, "test"), GRADES))

@@ -1,6 +1,6 @@
 """Choosing a default-risk model: comparing kinds of model, and searching their settings."""
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -94,20 +94,25 @@ def classifier_comparison(
     output.report("verdict", {"best_model": best, "test_auc_gain_of_boosted_over_forest": gain})
     return small_table(
         spark,
-        [(name, size, a, fmean(a), pstdev(a), *tested[name], name == best) for name, a in aucs.items()],
+        [
+            (name, size, folds, fmean(folds), pstdev(folds), *tested[name], name == best)
+            for name, folds in aucs.items()
+        ],
         """model string, labelled_rows bigint, fold_aucs array<double>, cv_mean double,
            cv_std double, test_auc double, test_accuracy double, is_best boolean""",
     )
 
 
-def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_search(
+    spark: SparkSession, data_dir: str, grid: Sequence[float] = SVM_GRID, draws: int = SVM_DRAWS
+) -> DataFrame:
     """Tune a linear support vector classifier's error cost by grid search and by random search."""
     rows = risk_table(spark, data_dir, folds=SVM_FOLDS)
     train, test = rows_in(rows, "train"), rows_in(rows, "test")
-    drawn = sorted(setting["c"] for setting in parameter_sample({"c": SVM_RANGE}, SVM_DRAWS))
-    searches = {"grid": SVM_GRID, "random": drawn}
+    drawn = sorted(setting["c"] for setting in parameter_sample({"c": SVM_RANGE}, draws))
+    searches = {"grid": sorted(grid), "random": drawn}
 
-    costs, size = sorted({*SVM_GRID, *drawn}), train.count()
+    costs, size = sorted({*grid, *drawn}), train.count()
     machines = [linear_svm(size - size // SVM_FOLDS, c) for c in costs]
     scores = dict(zip(costs, map(fmean, cross_validate(machines, rows, SVM_FOLDS, accuracy))))
     winners = {kind: max(tried, key=scores.get) for kind, tried in searches.items()}
@@ -145,7 +150,7 @@ def _cross_validate_boosting(candidates: Sequence[Boosting], rows: DataFrame) ->
         return dict(zip(family, map(fmean, zip(*by_fold))))
 
     trials = [partial(validate, family) for family in families.values()]
-    scores = {c: auc for part in run_concurrently(rows.sparkSession, trials) for c, auc in part.items()}
+    scores = ChainMap(*run_concurrently(rows.sparkSession, trials))
     return [scores[candidate] for candidate in candidates]
 
 
@@ -165,7 +170,8 @@ def staged_tuning(
         for index, (candidate, auc) in enumerate(zip(candidates, aucs), 1):
             is_final = candidate == best and number == len(stages)
             test = _refit_and_test(best.classifier(), rows) if is_final else (None, None)
-            trials.append((number, stage.name, index, *astuple(candidate), auc, candidate == best, *test))
+            outcome = (auc, candidate == best, *test)
+            trials.append((number, stage.name, index, *astuple(candidate), *outcome))
     return small_table(
         spark,
         trials,

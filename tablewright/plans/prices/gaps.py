@@ -12,7 +12,8 @@ from tablewright.sources.catalog import read_table
 
 def filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each series forward, backward, forward by one row, linearly and by the nearest price."""
-    filled = fill_gaps(read_table(spark, data_dir, "price_history"), SERIES, ORDER, "price", limit=1)
+    quotes = read_table(spark, data_dir, "price_history")
+    filled = fill_gaps(quotes, SERIES, ORDER, "price", limit=1)
     renamed = filled.withColumnRenamed("forward_limited", "forward_one")
     return renamed.drop("quoted_at", "price")
 

@@ -37,7 +37,8 @@ _VOCABULARY_FOLDER = "vocabulary"
 def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews with their `split`, by id order."""
     reviews = read_table(spark, data_dir, "reviews")
-    return reviews.withColumn("split", sampling.ordered_split(reviews, ROW_ID, TRAIN_SHARE, VAL_SHARE))
+    split = sampling.ordered_split(reviews, ROW_ID, TRAIN_SHARE, VAL_SHARE)
+    return reviews.withColumn("split", split)
 
 
 def classifier_tokens(reviews: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def encoded_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
         {"n_tokens": F.size("tokens"), "tokens": F.slice("tokens", 1, CLASSIFIER_LENGTH)}
     )
     padded = fit_length("token_ids", CLASSIFIER_LENGTH, PAD).alias("token_ids")
-    return vocabulary.encode(inputs, known, UNKNOWN).select(ROW_ID, "split", "label", padded, "n_tokens")
+    encoded = vocabulary.encode(inputs, known, UNKNOWN)
+    return encoded.select(ROW_ID, "split", "label", padded, "n_tokens")
 
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +116,16 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     known = stage(vocabulary.build_vocabulary(reviews, ROW_ID, "alphabetical", FIRST_SEQUENCE_ID))
     # Source and target are equally long, so they are encoded as the two halves of one list.
     halves = [F.slice(tokens, 1, REVERSAL_LENGTH) for tokens in ("tokens", F.reverse("tokens"))]
-    encoded = vocabulary.encode(reviews.withColumn("tokens", F.concat(*halves)), known, SEQUENCE_UNKNOWN)
+    both = reviews.withColumn("tokens", F.concat(*halves))
+    encoded = vocabulary.encode(both, known, SEQUENCE_UNKNOWN)
     half = (F.size("token_ids") / 2).cast("int")
 
     def sequence(start: Column | int) -> Column:
         ids = F.slice("token_ids", start, half)
         return fit_length(F.array_append(ids, END), REVERSAL_LENGTH, PAD)
 
-    pairs = encoded.select(ROW_ID, sequence(1).alias("source_ids"), sequence(half + 1).alias("target_ids"))
+    source, target = sequence(1), sequence(half + 1)
+    pairs = encoded.select(ROW_ID, source.alias("source_ids"), target.alias("target_ids"))
     word_ids = F.filter("target_ids", lambda entry: entry >= FIRST_SEQUENCE_ID)
     decoded = vocabulary.decode(stage(pairs).withColumn("token_ids", word_ids), known)
     return decoded.select(*pairs.columns, F.array_join("tokens", " ").alias("decoded_target"))

@@ -98,4 +98,5 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = customers.withColumn("fold", digest_fold("customer_id", FOLDS))
     scaled = scale_columns(folded, ["income"], fit_on=folded.where("fold != 0"))
     encoded = out_of_fold_target_mean(scaled, "city", "purchased", "fold", "city_target_enc")
-    return encoded.select("customer_id", "fold", "city_target_enc", "income_minmax", "income_zscore")
+    features = ["city_target_enc", "income_minmax", "income_zscore"]
+    return encoded.select("customer_id", "fold", *features)

@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName
 from tablewright.functions.dates import within_months
+from tablewright.functions.money import from_cents
 from tablewright.functions.numeric import percent
 from tablewright.functions.statistics import sum_or_zero
 from tablewright.operators.joins import lookup
 from tablewright.operators.quantiles import quantile_tier
 from tablewright.operators.reshape import pivot_with_totals
-from tablewright.plans.shop.orders import REPORT_DATE, clean_orders, price_orders, read_priced_orders
+from tablewright.plans.shop.orders import (
+    REPORT_DATE,
+    clean_orders,
+    price_orders,
+    read_priced_orders,
+)
 from tablewright.sources.catalog import read_table
 from tablewright.sources.staging import stage
 
@@ -20,25 +26,34 @@ COHORT_YEAR = 2022
 RETENTION_MONTHS = 6
 
 
-def _total(money: ColumnOrName) -> Column:
-    return sum_or_zero(money).cast("double")
+def _total(cents: ColumnOrName) -> Column:
+    return from_cents(sum_or_zero(cents))
 
 
 def headline_figures(priced: DataFrame) -> DataFrame:
-    """One row of totals over priced orders, with the two ratios rounded to cents."""
-    totals = priced.agg(
-        sum_or_zero("revenue").cast("decimal(22, 2)").alias("revenue"),
-        sum_or_zero("profit").cast("decimal(22, 2)").alias("profit"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    """One row of totals over priced orders, with the two ratios rounded half-even.
+
+    An order has one customer, so counting per customer first gives both distinct counts without
+    the tripling of rows that two `count_distinct` in one aggregation cost.
+    """
+    customers = priced.groupBy("customer_id").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    totals = customers.agg(
+        sum_or_zero("revenue").cast("decimal(19, 0)").alias("revenue"),
+        sum_or_zero("profit").cast("decimal(19, 0)").alias("profit"),
+        sum_or_zero("orders").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
     )
     return totals.selectExpr(
-        "double(revenue) AS total_revenue",
-        "double(profit) AS total_profit",
+        "double(revenue / 100) AS total_revenue",
+        "double(profit / 100) AS total_profit",
         "double(100 * bround(try_divide(profit, revenue), 4)) AS margin_pct",
         "total_orders",
         "unique_customers",
-        "double(bround(try_divide(revenue, total_orders), 2)) AS avg_order_value",
+        "double(bround(try_divide(revenue, total_orders)) / 100) AS avg_order_value",
     )
 
 

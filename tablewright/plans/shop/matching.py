@@ -31,7 +31,8 @@ def order_customer_reconciliation(
     The size that every kind of join would have follows from that list, and is reported.
     """
     output = JobOutput(spark, "order_customer_reconciliation", output_dir)
-    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "customer_id", "quantity")
+    listed = ["order_id", "customer_id", "quantity"]
+    orders = read_table(spark, data_dir, "shop_orders").select(*listed)
     customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "segment")
     matched = outer_join_with_presence(orders, customers, ["customer_id"])
     stored = output.table("reconciliation", matched.select(*orders.columns, "segment", "presence"))

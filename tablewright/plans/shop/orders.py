@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.money import amount_in_cents, from_cents
 from tablewright.functions.numeric import clip, finite
 from tablewright.operators.joins import lookup
 from tablewright.operators.missing import fill_with_modes
@@ -14,6 +15,7 @@ from tablewright.session import run_concurrently
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
 
+SOURCES = ("shop_orders", "shop_customers", "shop_products")
 REPORT_DATE = date(2025, 1, 1)
 LOWEST_COST = 0.01
 VALUE_TIERS = ("Small", "Medium", "Large")
@@ -40,37 +42,21 @@ def sold(orders: DataFrame) -> DataFrame:
 
 
 def clean_prices(products: DataFrame) -> DataFrame:
-    """Each product's category and decimal prices, with a positive cost and no sale below cost."""
+    """Each product's category and prices, with a positive cost and no sale below cost."""
     cost = clip(finite("cost_price"), LOWEST_COST)
-    return products.select(
-        "product_id",
-        "category",
-        cost.cast("decimal(18, 6)").alias("cost_price"),
-        clip(finite("sell_price"), cost).cast("decimal(18, 6)").alias("sell_price"),
-    )
-
-
-def _in_cents(amount: Column) -> Column:
-    return F.bround(amount, 2).cast("decimal(18, 2)")
+    sell = clip(finite("sell_price"), cost)
+    return products.select("product_id", "category", cost.alias("cost"), sell.alias("price"))
 
 
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean the orders and add `category` and the `MONEY_COLUMNS`.
-
-    Money is decimal, so that totals are exact and do not depend on the order of summing.
-    """
-    list_value = (F.col("sell_price") * F.col("quantity")).cast("decimal(25, 6)")
-    paid_share = 1 - finite("discount").cast("decimal(11, 6)")
-    return (
-        lookup(clean_orders(orders), clean_prices(products), ["product_id"])
-        .withColumns(
-            {
-                "revenue": _in_cents(list_value * paid_share),
-                "cogs": _in_cents(F.col("cost_price") * F.col("quantity")),
-            }
-        )
-        .withColumn("profit", F.expr("CAST(revenue - cogs AS decimal(18, 2))"))
-    )
+    """Clean the orders, and add `category` and the `MONEY_COLUMNS` in whole cents."""
+    quantity = F.col("quantity")
+    amounts = {
+        "revenue": amount_in_cents(F.col("price"), quantity, finite("discount")),
+        "cogs": amount_in_cents(F.col("cost"), quantity),
+    }
+    priced = lookup(clean_orders(orders), clean_prices(products), ["product_id"])
+    return priced.withColumns(amounts).withColumn("profit", F.expr("revenue - cogs"))
 
 
 def read_priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,26 +65,29 @@ def read_priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_orders(orders, read_table(spark, data_dir, "shop_products"))
 
 
-def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the customer's `segment` and `country` (the commonest if unset) and a `value_tier`."""
-    profiles, value_tier = run_concurrently(
-        priced.sparkSession,
+def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Priced orders with a `value_tier`, and their customer's `segment` and `country`.
+
+    A known customer without a country gets the commonest one.
+    """
+    priced = price_orders(orders, products)
+    profiles = customers.select("customer_id", "country", "segment")
+    completed, value_tier = run_concurrently(
+        orders.sparkSession,
         [
-            lambda: fill_with_modes(customers, ["country"]),
+            lambda: fill_with_modes(profiles, ["country"]),
             lambda: quantile_tier(priced, "revenue", VALUE_TIERS),
         ],
     )
-    joined = lookup(priced, profiles.select("customer_id", "country", "segment"), ["customer_id"])
-    return joined.select(
+    return lookup(priced, completed, ["customer_id"], keys_like=orders).select(
         "order_id",
         "customer_id",
         "product_id",
         "order_date",
-        "quantity",
         "country",
         "segment",
         "category",
-        *MONEY_COLUMNS,
+        *[from_cents(name).alias(name) for name in MONEY_COLUMNS],
         value_tier.alias("value_tier"),
     )
 
@@ -106,9 +95,7 @@ def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
 def enriched_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the analysis table of cleaned, priced orders, and report what the joins left empty."""
     output = JobOutput(spark, "enriched_orders", output_dir)
-    customers = read_table(spark, data_dir, "shop_customers")
-    enriched = enrich_orders(read_priced_orders(spark, data_dir), customers).drop("quantity")
-    as_doubles = {name: F.col(name).cast("double") for name in MONEY_COLUMNS}
-    stored = output.table("enriched_orders", enriched.withColumns(as_doubles))
+    enriched = enrich_orders(*[read_table(spark, data_dir, name) for name in SOURCES])
+    stored = output.table("enriched_orders", enriched)
     output.report("missing_after_joins", table_summary(stored))
     return stored

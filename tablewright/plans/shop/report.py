@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.profiling import column_profile
 from tablewright.operators.reshape import stack_tables
 from tablewright.plans.shop.kpis import headline_figures, kpis_by, value_per_customer
-from tablewright.plans.shop.orders import enrich_orders, price_orders, removal_reason
+from tablewright.plans.shop.orders import SOURCES, enrich_orders, price_orders, removal_reason
 from tablewright.session import run_concurrently
 from tablewright.sources.catalog import read_table, small_table
 from tablewright.sources.exports import export_csv, read_csv_export
@@ -17,8 +17,6 @@ from tablewright.sources.files import write_csv
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.staging import materialize
 
-SOURCES = ("shop_orders", "shop_customers", "shop_products")
-
 
 def _profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     profiles = {name: column_profile(source) for name, source in sources.items()}
@@ -30,35 +28,19 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile_sources({name: read_table(spark, data_dir, name) for name in SOURCES})
 
 
-def _report_sources(sources: Mapping[str, DataFrame], output: JobOutput) -> None:
-    output.report("sources", [row.asDict() for row in _profile_sources(sources).collect()])
-    reasons = dict(sources["shop_orders"].groupBy(removal_reason()).count().collect())
-    cleaning = {
+def _cleaning_counts(orders: DataFrame) -> dict[str, int]:
+    reasons = dict(orders.groupBy(removal_reason()).count().collect())
+    return {
         "input_rows": sum(reasons.values()),
         "removed_for_quantity": reasons.get("quantity", 0),
         "removed_for_date": reasons.get("date", 0),
         "kept_rows": reasons.get(None, 0),
     }
-    output.report("cleaning", cleaning)
 
 
-def _write_results(sources: Mapping[str, DataFrame], output: JobOutput) -> DataFrame:
-    # Five results read the priced orders; this way the CSV text is parsed for them only once.
-    priced = materialize(price_orders(sources["shop_orders"], sources["shop_products"]))
-    categories = kpis_by(priced, "category").drop("dimension").withColumnRenamed("member", "category")
-    headline = headline_figures(priced)
-    customers = sources["shop_customers"]
-    figures, *_ = run_concurrently(
-        output.spark,
-        [
-            headline.first,
-            lambda: write_csv(enrich_orders(priced, customers), output.path("enriched_orders")),
-            lambda: write_csv(value_per_customer(priced), output.path("customer_value")),
-            lambda: write_csv(categories.orderBy(F.desc("revenue")), output.path("category_kpis")),
-        ],
-    )
-    output.report("summary", figures.asDict())
-    return small_table(output.spark, [figures], headline.schema.toDDL())
+def _category_kpis(priced: DataFrame) -> DataFrame:
+    figures = kpis_by(priced, "category").drop("dimension")
+    return figures.withColumnRenamed("member", "category").orderBy(F.desc("revenue"))
 
 
 def run_sales_report(
@@ -71,9 +53,26 @@ def run_sales_report(
     cleaning and the headline figures, which are also returned.
     """
     output = JobOutput(spark, "sales_report", output_dir)
-    sources = {name: read_csv_export(spark, input_dir, name) for name in SOURCES}
-    steps = [partial(step, sources, output) for step in (_write_results, _report_sources)]
-    return run_concurrently(spark, steps)[0]
+    # Six results read the orders. Parsing CSV is the dearest step, so it is done once.
+    exports = [read_csv_export(spark, input_dir, name) for name in SOURCES]
+    sources = run_concurrently(spark, [partial(materialize, export) for export in exports])
+    orders, _, products = sources
+    priced = price_orders(orders, products)
+    headline = headline_figures(priced)
+    profile = _profile_sources(dict(zip(SOURCES, sources)))
+    figures, *_ = run_concurrently(
+        spark,
+        [
+            headline.first,
+            lambda: write_csv(enrich_orders(*sources), output.path("enriched_orders")),
+            lambda: write_csv(value_per_customer(priced), output.path("customer_value")),
+            lambda: write_csv(_category_kpis(priced), output.path("category_kpis")),
+            lambda: output.report("sources", [row.asDict() for row in profile.collect()]),
+            lambda: output.report("cleaning", _cleaning_counts(orders)),
+        ],
+    )
+    output.report("summary", figures.asDict())
+    return small_table(spark, [figures], headline.schema.toDDL())
 
 
 def sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def daily_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units for every calendar day, with moving averages, year-to-date total and weekly change."""
     by_day = _sales(spark, data_dir).groupBy(F.col("order_date").alias("sales_date"))
     daily = stage(by_day.agg(F.sum("quantity").alias("units")))
-    calendar = date_range(daily, "sales_date").join(daily, "sales_date", "left").fillna({"units": 0})
+    calendar = date_range(daily, "sales_date").join(daily, "sales_date", "left").fillna(0)
     panel = over_order(
         calendar,
         [],
@@ -50,7 +50,8 @@ def daily_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units for every category and month, sold or not, with a three-month mean and growth."""
     sales = _sales(spark, data_dir).withColumn("month_start", month_start("order_date"))
-    catalogue = read_table(spark, data_dir, "shop_products").select("product_id", "category").dropna()
+    products = read_table(spark, data_dir, "shop_products")
+    catalogue = products.select("product_id", "category").dropna()
     units = (
         lookup(sales, catalogue, ["product_id"], "inner")
         .groupBy("category", "month_start")

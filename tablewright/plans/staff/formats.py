@@ -28,7 +28,9 @@ _CHECK_SCHEMA = """file_format string, lost_rows bigint, extra_rows bigint, row_
     total_bytes bigint"""
 
 
-def format_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def format_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the staff table in every format, read it back, and compare it row by row."""
     output = JobOutput(spark, "format_roundtrip", output_dir)
     staff = read_table(spark, data_dir, "employees")

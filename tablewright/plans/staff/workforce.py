@@ -93,13 +93,15 @@ def run_workforce_report(
     return files.read_csv(spark, path, summary.schema)
 
 
-def workforce_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def workforce_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the staff table as CSV and run the workforce report on the export."""
     return run_workforce_report(spark, export_csv(spark, data_dir, "employees"), output_dir)
 
 
 def retention_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count well-paid newcomers with weak ratings, beside each department's experience quartiles."""
+    """Count each department's well-paid newcomers with weak ratings; give experience quartiles."""
     output = JobOutput(spark, "retention_risk", output_dir)
     export = read_table(spark, data_dir, "employees")
     staff = output.table("enriched_staff", enrich_staff(export), codec="zstd")
@@ -122,7 +124,8 @@ def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every person their manager's name."""
-    staff = stage(people(read_table(spark, data_dir, "employees")).select("emp_id", "name", "mgr_id"))
+    export = read_table(spark, data_dir, "employees")
+    staff = stage(people(export).select("emp_id", "name", "mgr_id"))
     managers = staff.selectExpr("emp_id AS mgr_id", "name AS manager_name", "true AS manager_found")
     managed = lookup(staff, managers, ["mgr_id"]).fillna({"manager_found": False})
     return managed.select(*staff.columns, "manager_name", "manager_found")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 Schema = StructType | str
 
 # Spark's default patterns stop at milliseconds.
-_MICROSECONDS = {
+MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -32,7 +32,7 @@ _ARROW_BATCHES_PER_JSON_FILE = 10
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write RFC 4180 files with a header; null is an empty field and empty text is `""`."""
     writer = frame.write.mode("overwrite").option("maxRecordsPerFile", _CSV_ROWS_PER_FILE)
-    writer.options(**_CSV_DIALECT, **_MICROSECONDS).csv(path)
+    writer.options(**_CSV_DIALECT, **MICROSECONDS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = True) -> DataFrame:
@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool =
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
     """Write one JSON object per line."""
-    frame.write.mode("overwrite").options(**_MICROSECONDS).json(path, ignoreNullFields=False)
+    frame.write.mode("overwrite").options(**MICROSECONDS).json(path, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -68,7 +68,7 @@ def _as_json_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def write_json_arrays(frame: DataFrame, path: str) -> None:
     """Write files that each hold one JSON array of objects."""
-    objects = frame.select(F.to_json(F.struct("*"), _MICROSECONDS))
+    objects = frame.select(F.to_json(F.struct("*"), MICROSECONDS))
     arrays = objects.mapInArrow(_as_json_arrays, "value string")
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
@@ -98,5 +98,5 @@ def read_parquet(spark: SparkSession, path: str, expected: StructType) -> DataFr
     """Read Parquet files by their own schema, and fail unless it has the expected columns."""
     stored = spark.read.parquet(path)
     if stored.schema.simpleString() != expected.simpleString():
-        raise TypeError(f"{path} holds {stored.schema.simpleString()}, not {expected.simpleString()}.")
+        raise TypeError(f"{path} holds ({stored.schema.toDDL()}), not ({expected.toDDL()}).")
     return stored

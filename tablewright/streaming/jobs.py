@@ -31,7 +31,7 @@ def _with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     if fits_broadcast(catalogue):
         return orders.join(F.broadcast(catalogue), "product_id", "left")
     copies = catalogue.withColumn("salt", F.expr(f"explode(sequence(0, {_CATALOGUE_COPIES - 1}))"))
-    salted = orders.withColumn("salt", F.expr(f"int(pmod(xxhash64(order_id), {_CATALOGUE_COPIES}))"))
+    salted = orders.withColumn("salt", F.pmod(F.hash("order_id"), _CATALOGUE_COPIES))
     return salted.join(copies, ["product_id", "salt"], "left")
 
 
@@ -68,7 +68,8 @@ def moving_price(spark: SparkSession, data_dir: str, output_dir: str | None = No
             F.avg("price").alias("mean_price"),
             sample_std("price").alias("std_price"),
         )
-        .selectExpr("product_id", "date(window.start) AS window_start", "n", "mean_price", "std_price")
+        .withColumn("window", F.expr("date(window.start)"))
+        .withColumnRenamed("window", "window_start")
     )
     return keep_current(windows, ["product_id", "window_start"], output)
 
@@ -110,7 +111,9 @@ def latency_monitor(spark: SparkSession, data_dir: str, output_dir: str | None =
     return keep_current(routes, ["hour_start", "method", "path"], output)
 
 
-def run_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_store_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the current status, params, tags, artifacts and metrics of every training run."""
     output = JobOutput(spark, "run_store_upsert", output_dir)
     keys = ["experiment", "run_id", "kind", "name"]

@@ -34,7 +34,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, output: JobOutpu
     landing = output.path("landing")
     if not storage.exists(spark, output.path("landing", "_SUCCESS")):
         if len(table.inputFiles()) > 1:
-            return folder_stream(spark, storage.join_path(data_dir, f"{name}.parquet"), SCHEMAS[name])
+            folder = storage.join_path(data_dir, f"{name}.parquet")
+            return folder_stream(spark, folder, SCHEMAS[name])
         dealt = table.withColumn("drop", F.monotonically_increasing_id() % BACKLOG_BATCHES)
         dealt.write.mode("overwrite").partitionBy("drop").parquet(landing)
     return folder_stream(spark, landing, SCHEMAS[name])

@@ -58,9 +58,15 @@ class Run:
         for name, value in tags.items():
             self._log("tag", name, text=value)
 
-    def register_model(self, model_name: str, version: int) -> None:
-        """Record that this run's model is a version of a registered model."""
+    def register_model(
+        self, model_name: str, version: int, stage: str | None = None, aliases: Sequence[str] = ()
+    ) -> None:
+        """Record a model version for the registry, or move one that it already has."""
         self._log("register", model_name, version=version)
+        if stage:
+            self._log("stage", model_name, text=stage, version=version)
+        for alias in aliases:
+            self._log("alias", model_name, text=alias, version=version)
 
     @contextmanager
     def artifact(self, name: str) -> Iterator[str]:
