@@ -1,5 +1,6 @@
 """Comparing a DataFrame with expected rows, or with the result of SQL in DuckDB."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -32,7 +33,9 @@ def _in_order(rows: Iterable[Sequence], is_float: Sequence[bool]) -> list[tuple]
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float = TOLERANCE) -> None:
+def assert_rows(
+    frame: DataFrame, expected: Iterable[Sequence], tolerance: float = TOLERANCE
+) -> None:
     """The frame holds exactly these rows, in any order."""
     is_float = ["double" in data_type for _, data_type in frame.dtypes]
     actual, wanted = _in_order(frame.collect(), is_float), _in_order(expected, is_float)
@@ -57,3 +60,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None
     expected = connect(data_dir).execute(sql)
     assert frame.columns == [column[0] for column in expected.description]
     assert_rows(frame, expected.fetchall())
+
+
+def read_report(folder: Path, name: str):
+    """A JSON report that a job wrote."""
+    return json.loads((folder / f"{name}.json").read_text(encoding="utf-8"))

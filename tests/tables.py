@@ -210,7 +210,8 @@ class _Odd(random.Random):
         ]
 
     def _json_object(self, valid: dict, faulty: Sequence, fault_rate: float) -> dict:
-        fields = {k: self.choice(faulty) if self.random() < fault_rate else v for k, v in valid.items()}
+        faults = {name: self.choice(faulty) for name in valid if self.random() < fault_rate}
+        fields = valid | faults
         return {name: value for name, value in fields.items() if value != "absent"}
 
     def _json_text(self, content: dict) -> str:
@@ -219,7 +220,7 @@ class _Odd(random.Random):
         return self.choice(broken) if self.random() < 0.15 else self.pick(text, f" {text} ")
 
     def api_requests(self) -> list:
-        faulty = (None, "absent", "n/a", "40", 40.0, 33.5, -1, True, [1], {"age": 30}, "NaN", "north")
+        faulty = (None, "absent", "n/a", "40", 40.0, 33.5, -1, True, [1], {"age": 3}, "NaN", "west")
 
         def purchase() -> dict:
             record = {"age": self.pick(0, 40, 120), "income": self.pick(0, 15e4), "vip": False}
@@ -257,7 +258,7 @@ class _Odd(random.Random):
         return self.pick("", header, *[",".join(fields[: self.pick(1, 3, 7, *[6] * 9)])] * 20)
 
     def _log_line(self) -> str:
-        time = self.pick("2024-03-10 02:30:00", "2024-11-03 01:59:59", "2024-02-30 10:00:00", "2024-")
+        time = self.pick("2024-03-10 02:30:00", "2024-11-03 01:59:59", "2024-02-30 10:00:00", "20")
         user = self.pick("ann", "Ann", "zoë_2", "- user=late", "", "名前")
         duration = self.pick("5", "007", "?", "? duration_ms=9", str(10**20))
         outcome = f"status={self.pick(200, 404, 503, 99)} latency_ms={self.pick(1, 2.5, 40, '-')}"
@@ -275,8 +276,9 @@ class _Odd(random.Random):
             "users_json": lambda: self._json_text(self._json_object(user, faulty, 0.3)),
             "app_log": self._log_line,
         }
-        lines = [(feed, f"{feed}_{self.key(3)}", draw()) for feed, draw in feeds.items() for _ in range(150)]
-        steady = [("users_csv", "long", f"{n},2024-01-01,1,,{n if n < 205 else 0.5}") for n in range(210)]
+        lines = [(feed, f"{feed}_{self.key(3)}", feeds[feed]()) for feed in list(feeds) * 150]
+        incomes = [*range(205), 0.5]
+        steady = [("users_csv", "long", f"U1,2024-01-01,1,,{income}") for income in incomes]
         return [(line_id, *line) for line_id, line in enumerate(lines + steady)]
 
     def tracking_events(self) -> list:
@@ -293,13 +295,15 @@ class _Odd(random.Random):
             run = (self.pick("a", "a", "b|c"), f"run{self.key(12)}", kind, self.choice(names[kind]))
             text = self.pick("Production", "Production", "Staging", "production", "é", None)
             version = self.whole(1, 6 if kind == "register" else 8)
-            return event_id, self.moment(4), *run, text, self.number(0, 1, 1), self.whole(0, 2), version
+            value, step = self.number(0, 1, 1), self.whole(0, 2)
+            return event_id, self.moment(4), *run, text, value, step, version
 
         return self.with_copies([event(event_id) for event_id in range(400)])
 
     def vector(self, length: int, scale: float = 1.0) -> list | None:
         values = [round(self.gauss(0, 1), 1) * scale for _ in range(length)]
-        odd = (None, [], values[1:], [0.0] * length, [1.0] * length, [self.choice(NOT_FINITE), *values[1:]])
+        with_gap = [self.choice(NOT_FINITE), *values[1:]]
+        odd = (None, [], values[1:], [0.0] * length, [1.0] * length, with_gap)
         return self.choice(odd) if self.random() < 0.2 else values
 
     def model_outputs(self) -> list:
@@ -324,7 +328,8 @@ class _Odd(random.Random):
             shown = self.pick(*[pixels] * 6, None, pixels[1:], [None, *pixels[1:]], [7] * 48)
             boxes = self.pick(None, *[[box() for _ in range(self.pick(0, 1, 8, 40))]] * 5)
             gallery = 50 + pair_id if pair_id < 3 else self.key(1)
-            return pair_id, gallery, self.whole(-1, 3), self.vector(64), self.vector(64), shown, boxes
+            vectors = self.vector(64), self.vector(64)
+            return pair_id, gallery, self.whole(-1, 3), *vectors, shown, boxes
 
         return [pair(pair_id) for pair_id in range(130)]
 

@@ -1,0 +1,89 @@
+"""Salted lookups, outer and as-of joins, and cardinality checks."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from tablewright.operators import joins
+from tests.comparison import assert_rows
+from tests.tables import settings
+
+SHUFFLE_JOINS_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.fixture
+def facts(spark):
+    """Identical rows of one hot key, as many with a null key, and a few others."""
+    key = "CASE WHEN id % 100 = 0 THEN id WHEN id % 2 = 0 THEN 7 END"
+    return spark.range(0, 4000, numPartitions=16).selectExpr(f"{key} AS key")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookup_equals_a_plain_join(facts, table, how, large):
+    names = table("key int, name string", (7, "a"), (7, "b"), (100, "c"), (5, "d"), (None, "e"))
+    assert_rows(joins.lookup(facts, names, ["key"], how), facts.join(names, "key", how).collect())
+
+
+def test_lookup_spreads_a_hot_key_over_tasks(spark, facts, table, large):
+    with settings(spark, SHUFFLE_JOINS_ONLY):
+        joined = joins.lookup(facts, table("key bigint, name string", (7, "a")), ["key"], "inner")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 1000
+
+
+def test_lookup_broadcasts_only_what_passes_the_size_check(spark, facts):
+    def plan(rows: int) -> str:
+        joined = joins.lookup(facts, spark.range(rows).toDF("key"), ["key"])
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    with settings(spark, SHUFFLE_JOINS_ONLY):
+        assert "BroadcastHashJoin" in plan(1000)
+        assert "BroadcastHashJoin" not in plan(10**9)
+
+
+def test_outer_join_tells_which_sides_are_present(table):
+    left = table("k int, a string", (1, "x"), (1, None), (2, "y"), (None, "z"))
+    right = table("k int, b string", (1, None), (3, "w"))
+    assert_rows(
+        joins.outer_join_with_presence(left, right, ["k"]),
+        [
+            (1, "x", None, "both"),
+            (1, None, None, "both"),
+            (2, "y", None, "left_only"),
+            (None, "z", None, "left_only"),
+            (3, None, "w", "right_only"),
+        ],
+    )
+
+
+def test_cardinality_predicts_the_size_of_the_join(table):
+    left, right = table("k string", *"xxy", (None,)), table("k string", *"xxz", (None,))
+    assert_rows(joins.join_cardinality(left, right, ["k"]), [(4, 4, 1, 4, 8, 4, "m:m")])
+
+
+def test_join_with_a_broken_relation_is_refused(table):
+    many, unique = table("k string", *"xxy"), table("k string", *"xy", (None,), (None,))
+    assert joins.validated_join(many, unique, ["k"], "m:1").count() == 3
+    with pytest.raises(joins.JoinCardinalityError, match="the left side repeats a key"):
+        joins.validated_join(many, unique, ["k"], "1:1")
+
+
+def test_asof_join_takes_the_latest_entry_not_after_the_row(table, any_size):
+    def day(number: int) -> date:
+        return date(2024, 1, number)
+
+    quotes = [(1, day(2), 10), (1, day(5), 12), (None, day(1), 9)]
+    prices = table("k int, day date, price int", *quotes)
+    trades = [*[(1, day(n)) for n in (1, 2, 4, 9)], (2, day(9)), (None, day(9)), (1, None)]
+    rows = table("id int, k int, day date", *[(n, *trade) for n, trade in enumerate(trades)])
+    priced = joins.asof_join(rows, prices, ["k"], "day", "id").select("id", "price")
+    assert_rows(priced, enumerate([None, 10, 10, 12, None, None, None]))
+
+
+def test_zip_pads_the_shorter_table(table):
+    zipped = joins.zip_by_position(table("a int", (30,), (10,)), ["a"], table("b int", (5,)), ["b"])
+    assert_rows(zipped, [(0, 10, 5), (1, 30, None)])

@@ -1,0 +1,110 @@
+"""Selecting, reshaping, filling and multiplying tables, on hand-computed cases."""
+
+import numpy as np
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
+from tablewright.operators import linalg, missing, reshape, selection, vocabulary
+from tablewright.operators.ranking import first_per_key, rank_summary
+from tests.comparison import assert_rows
+from tests.tables import INF, NAN
+
+
+def test_columns_are_selected_by_type_and_pattern(table):
+    frame = table("name string, score_a int, score_b double, day date")
+    assert selection.numeric_columns(frame) == ["score_a", "score_b"]
+    assert selection.text_columns(frame) == ["name"]
+    assert selection.columns_matching(frame, "score.*|da") == ["score_a", "score_b"]
+
+
+@pytest.mark.parametrize("positions", [slice(1, 4), slice(-5, None, 2), slice(-99, -8), [0, 3, -1]])
+def test_rows_are_selected_by_position_as_in_python(table, positions):
+    values = np.arange(10) * 10
+    rows = selection.rows_at(table("x int", *zip(values[::-1])), ["x"], positions)
+    assert_rows(rows.select("x"), zip(values[positions].tolist()))
+
+
+def test_head_and_tail_keep_the_order(table):
+    values = table("x int", (3,), (1,), (2,))
+    assert [row.x for row in selection.head(values, ["x"], 2).collect()] == [1, 2]
+    assert [row.x for row in selection.tail(values, ["x"], 2).collect()] == [2, 3]
+
+
+def test_first_per_key_is_limited_before_the_shuffle(spark):
+    first = first_per_key(spark.range(10).selectExpr("id % 2 AS k", "id"), ["k"], [F.desc("id")])
+    assert_rows(first, [(0, 8), (1, 9)])
+    assert "Partial" in first._jdf.queryExecution().executedPlan().toString()
+
+
+def test_summary_is_ranked_with_nulls_last(table):
+    scores = table("name string, score double", ("a", None), ("c", 2.0), ("b", 2.0), ("d", -1.0))
+    ranked = rank_summary(scores, F.col("score"), ["name"]).select("place", "name")
+    assert_rows(ranked, enumerate("bcda", 1))
+
+
+def test_melting_and_widening_restore_the_table(table):
+    wide = table("id int, a double, b double", (1, 1.5, None), (2, None, None))
+    long = reshape.melt_numbers(wide, ["id"], ["a", "b"])
+    assert long.count() == 4
+    assert_rows(reshape.widen(long, ["id"], "column_name", "value", ["a", "b"]), wide.collect())
+
+
+def test_widening_refuses_a_cell_that_is_given_twice(table):
+    long = table("id int, name string, value int", (1, "a", 5), (1, "a", None))
+    with pytest.raises(SparkRuntimeException, match="'a' occurs more than once"):
+        reshape.widen(long, ["id"], "name", "value", ["a"]).collect()
+
+
+def test_pivot_totals_come_from_the_rows(table):
+    rows = table("k string, c string, x int", ("All", "p", 1), ("All", "p", 3), ("b", "q", 8))
+    pivot = reshape.pivot_with_totals(rows, "k", "c", {"p": "p", "q": "q"}, F.avg, "x", "All", "pq")
+    body = [("All", False, 2, None, 2), ("b", False, None, 8, 8)]
+    assert_rows(pivot, [*body, ("All", True, 2, 8, 4)])
+
+
+def test_stacking_fills_absent_columns(table):
+    tables = {"old": table("a int, b int", (1, 2)), "new": table("c int, a int", (3, 4))}
+    assert_rows(reshape.stack_tables(tables, "source"), [("old", 1, 2, None), ("new", 4, None, 3)])
+
+
+def test_comparison_counts_repeated_rows(table):
+    source, copy = table("x int", (1,), (1,), (None,)), table("x int", (1,), (None,), (2,), (2,))
+    assert_rows(reshape.compare_tables(source, copy), [(1, 2)])
+    with pytest.raises(ValueError, match="1 rows lost, 2 extra"):
+        reshape.require_equal(source, copy, "The copy")
+
+
+def test_gaps_are_filled_five_ways(table):
+    series = table("t int, x double", *enumerate([None, 1, None, NAN, INF, 5, None]))
+    filled = missing.fill_gaps(series, [], ["t"], "x").orderBy("t").toArrow().to_pydict()
+    assert filled["forward"] == [None, 1, 1, 1, 1, 5, 5]
+    assert filled["backward"] == [1, 1, 5, 5, 5, 5, None]
+    assert filled["forward_limited"] == [None, 1, 1, None, None, 5, 5]
+    assert filled["linear"] == [None, 1, 2, 3, 4, 5, 5]
+    assert filled["nearest"] == [None, 1, 1, 1, 5, 5, None]
+
+
+def test_median_fill_is_not_truncated_in_an_integer_column(table):
+    filled = missing.fill_with_medians(table("x int", (1,), (2,), (None,)), ["x"])
+    assert_rows(filled, [(1,), (2,), (1.5,)])
+
+
+def test_sparse_columns_are_dropped(table):
+    rows = table("half double, sparse double", (1, NAN), (2, 1), (None, None), (NAN, None))
+    assert missing.drop_sparse_columns(rows).columns == ["half"]
+
+
+def test_rare_and_unseen_tokens_are_unknown(table):
+    documents = table("id int, tokens array<string>", (2, list("baca")), (-1, ["b"]), (3, []))
+    known = vocabulary.build_vocabulary(documents, "id", "first_seen", 2, min_frequency=2)
+    encoded = vocabulary.encode(documents, known, unknown_id=1)
+    assert_rows(encoded, [(2, [2, 3, 1, 3]), (-1, [2]), (3, [])])
+    assert_rows(vocabulary.decode(encoded, known), [(2, ["b", "a", "a"]), (-1, ["b"]), (3, [])])
+
+
+def test_long_form_product_equals_numpy(table):
+    dense = np.arange(6.0).reshape(2, 3)
+    matrix = table("i int, j int, value double", *[(*at, v) for at, v in np.ndenumerate(dense)])
+    expected = [(*at, value) for at, value in np.ndenumerate(dense @ dense.T)]
+    assert_rows(linalg.multiply(matrix, linalg.transpose(matrix)), expected)
