@@ -22,7 +22,8 @@ class ModelBundle:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the bundle. The manifest comes last, so a half-written one is never loaded."""
-        self.model.write().overwrite().save(storage.join_path(folder, "model"))
+        path = storage.replaceable(spark, storage.join_path(folder, "model"))
+        self.model.write().overwrite().save(path)
         manifest = {"model_class": type(self.model).__name__, "settings": self.settings}
         if self.preprocessor:
             manifest["feature_columns"] = self.preprocessor.feature_names

@@ -19,7 +19,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import top_k_per_group
 from tablewright.operators.sampling import SEED
 from tablewright.operators.vectors import to_lists, to_unit_rows
-from tablewright.sources.staging import materialize, stage
+from tablewright.sources.staging import is_small, materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -196,6 +196,9 @@ def approximate_neighbors(
     bucket is tiled, not truncated. The number of hash tables is measured on the data so as to
     reach `recall`. A query that meets fewer than `k` candidates is searched exactly.
     """
+    # Of equal vectors only the first `k` can ever win, and the others would crowd one bucket.
+    if not is_small(candidates):
+        candidates = materialize(top_k_per_group(candidates, ["vector"], ["id"], k).drop("place"))
     buckets = candidates.count() / bucket_rows
     worth_hashing = buckets >= _FEWEST_BUCKETS
     hashes = _calibrate(queries, candidates, k, recall, buckets, seed) if worth_hashing else None

@@ -17,7 +17,7 @@ from tablewright.sources.staging import stage
 ON_TIME_DAYS = 3
 DUE_DAYS = 5
 
-# 2^14 sketch registers give a standard error of 0.8%.
+# A sketch of 2^14 hashes is exact up to that many buyers, and off by about 0.8% beyond.
 _BUYER_SKETCH_BITS = 14
 
 
@@ -108,7 +108,8 @@ def shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct buyers per month, per year and overall.
 
-    Orders update one HyperLogLog sketch per month; years and the total merge those sketches.
+    Orders update one theta sketch per month; years and the total merge those sketches. Such a
+    sketch keeps the smallest hashes, so neither repeats nor the order of the rows affect it.
     """
     months = (
         _sales(spark, data_dir)
@@ -116,16 +117,17 @@ def approximate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_start("order_date").alias("month"))
         .agg(
             F.count("*").alias("order_rows"),
-            F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"),
+            F.theta_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"),
         )
     )
     periods = "array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')"
+    merged = F.theta_union_agg("sketch", _BUYER_SKETCH_BITS)
     return (
         months.withColumn("period", F.explode(F.expr(periods)))
         .groupBy("period")
         .agg(
             F.sum("order_rows").alias("order_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+            F.theta_sketch_estimate(merged).alias("buyers"),
         )
     )
 

@@ -4,10 +4,12 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.sources.storage import replaceable
+
 Schema = StructType | str
 
 # Spark's default patterns stop at milliseconds.
@@ -29,9 +31,14 @@ _CSV_ROWS_PER_FILE = 1_000_000
 _ARROW_BATCHES_PER_JSON_FILE = 10
 
 
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    replaceable(frame.sparkSession, path)
+    return frame.write.mode("overwrite")
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write RFC 4180 files with a header; null is an empty field and empty text is `""`."""
-    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", _CSV_ROWS_PER_FILE)
+    writer = _replacing(frame, path).option("maxRecordsPerFile", _CSV_ROWS_PER_FILE)
     writer.options(**_CSV_DIALECT, **MICROSECONDS).csv(path)
 
 
@@ -50,9 +57,14 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool =
     )
 
 
+def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
+    """Work out a schema for unfamiliar CSV files from all their rows, at the cost of one scan."""
+    return spark.read.csv(path, multiLine=True, inferSchema=True, **_CSV_DIALECT).schema
+
+
 def write_json_lines(frame: DataFrame, path: str) -> None:
     """Write one JSON object per line."""
-    frame.write.mode("overwrite").options(**MICROSECONDS).json(path, ignoreNullFields=False)
+    _replacing(frame, path).options(**MICROSECONDS).json(path, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -70,7 +82,7 @@ def write_json_arrays(frame: DataFrame, path: str) -> None:
     """Write files that each hold one JSON array of objects."""
     objects = frame.select(F.to_json(F.struct("*"), MICROSECONDS))
     arrays = objects.mapInArrow(_as_json_arrays, "value string")
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    _replacing(arrays, path).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -80,7 +92,7 @@ def read_json_arrays(spark: SparkSession, path: str, schema: Schema) -> DataFram
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a table of one text column as text files."""
-    lines.write.mode("overwrite").text(path)
+    _replacing(lines, path).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +102,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(frame: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
     """Write Parquet files and return a scan of them, so that later steps need not recompute."""
-    frame.write.mode("overwrite").parquet(path, compression=codec)
+    _replacing(frame, path).parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

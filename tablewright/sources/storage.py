@@ -49,6 +49,15 @@ def data_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return `path` if it is free or holds an earlier Spark output; refuse to touch other data."""
+    if exists(spark, path):
+        markers = find(spark, join_path(path, "{_SUCCESS,_temporary,metadata/_SUCCESS}"))
+        if not markers and data_bytes(spark, path):
+            raise FileExistsError(f"{path} holds files that no job wrote. Choose another folder.")
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -37,7 +37,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, output: JobOutpu
             folder = storage.join_path(data_dir, f"{name}.parquet")
             return folder_stream(spark, folder, SCHEMAS[name])
         dealt = table.withColumn("drop", F.monotonically_increasing_id() % BACKLOG_BATCHES)
-        dealt.write.mode("overwrite").partitionBy("drop").parquet(landing)
+        dealt.write.mode("overwrite").partitionBy("drop").parquet(
+            storage.replaceable(spark, landing)
+        )
     return folder_stream(spark, landing, SCHEMAS[name])
 
 

@@ -33,6 +33,21 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
         files.read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
+def test_csv_schema_is_inferred_from_all_rows(spark, tmp_path):
+    (tmp_path / "new.csv").write_text("n,day\n" + "1,2024-01-01\n" * 500 + "1.5,\n")
+    assert files.infer_csv_schema(spark, str(tmp_path)).toDDL() == "n DOUBLE,day DATE"
+
+
+def test_writing_replaces_an_earlier_output_but_no_other_files(table, tmp_path):
+    for value in (1, 2):
+        stored = files.write_parquet(table("a int", (value,)), str(tmp_path / "ours"))
+    assert_rows(stored, [(2,)])
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_csv(stored, str(path))
+
+
 def test_parquet_with_other_types_is_refused(spark, table, tmp_path):
     files.write_parquet(table("a int", (1,)), str(tmp_path / "t"))
     with pytest.raises(TypeError, match="holds"):
