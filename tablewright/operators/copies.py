@@ -1,0 +1,24 @@
+"""Removing rows that were delivered more than once."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(frame: DataFrame, row_id: str) -> DataFrame:
+    """Keep one of the identical rows that share a non-null `row_id`, in a table or a stream.
+
+    On a table Spark thins copies out before it shuffles. On a stream it does not, and a retry
+    storm would land in one task, so each Arrow batch is thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    if frame.isStreaming:
+        frame = frame.mapInArrow(thin_out, frame.schema)
+    return frame.dropDuplicates([row_id])

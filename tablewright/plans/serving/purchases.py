@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.copies import drop_copies
 from tablewright.operators.validation import Number, Switch, failed_fields, typed_record
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
@@ -24,11 +25,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     One bad record rejects the whole request. This works on a table and on a stream.
     """
-    distinct = (
-        requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
-        .select("request_id", "endpoint", "body")
-        .dropDuplicates(["request_id"])
-    )
+    purchases = requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
+    distinct = drop_copies(purchases.select("request_id", "endpoint", "body"), "request_id")
     variants = ", ".join(f"{name}: variant" for name in RECORD_RULES)
     single = F.array(F.col("record").dropFields("items"))
     batch = F.col("record.items").try_cast(f"array<struct<{variants}>>")

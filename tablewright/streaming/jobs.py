@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import month_start
 from tablewright.functions.numeric import is_finite
 from tablewright.functions.statistics import sample_std
+from tablewright.operators.copies import drop_copies
 from tablewright.operators.reshape import stack_tables
 from tablewright.plans.feeds.logs import parse_request_lines
 from tablewright.plans.serving import purchases
@@ -38,11 +39,9 @@ def _with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep orders and units per month and category, counting a resent order once."""
     output = JobOutput(spark, "monthly_orders", output_dir)
-    orders = (
-        sold(table_stream(spark, data_dir, "shop_orders", output))
-        .select("order_id", "product_id", "order_date", "quantity")
-        .dropDuplicates(["order_id"])
-    )
+    arrivals = sold(table_stream(spark, data_dir, "shop_orders", output))
+    needed = arrivals.select("order_id", "product_id", "order_date", "quantity")
+    orders = drop_copies(needed, "order_id")
     figures = (
         _with_category(orders, read_table(spark, data_dir, "shop_products"))
         .fillna({"category": "Unknown"})
@@ -118,10 +117,9 @@ def run_store_upsert(
     output = JobOutput(spark, "run_store_upsert", output_dir)
     keys = ["experiment", "run_id", "kind", "name"]
     fields = ["event_id", "logged_at", "text_value", "num_value", "step"]
+    events = table_stream(spark, data_dir, "tracking_events", output)
     current = (
-        table_stream(spark, data_dir, "tracking_events", output)
-        .where(F.col("kind").isin(*RUN_KINDS))
-        .dropDuplicates(["event_id"])
+        drop_copies(events.where(F.col("kind").isin(*RUN_KINDS)), "event_id")
         .groupBy(*keys)
         .agg(newest_event().alias("event"), F.count("*").alias("n_events"))
         .select(*keys, *[f"event.{field}" for field in fields], "n_events")
