@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import last_known, over_order, position
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.staging import fits_broadcast, is_small, stage, task_rows
 
 RELATIONS = ("1:1", "1:m", "m:1", "m:m")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 
 
 @dataclass(frozen=True)
@@ -32,20 +32,23 @@ class Moments:
 
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
-    """The `Moments` of numeric columns without gaps. A constant column has exactly no spread."""
-    upper = np.triu_indices(len(columns))
-    rows, means, varies, products = frame.selectExpr(
-        "count(*)",
-        "array({})".format(", ".join(f"avg({name})" for name in columns)),
-        "array({})".format(", ".join(f"min({name}) < max({name})" for name in columns)),
-        "array({})".format(
-            ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper))
-        ),
-    ).first()
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[upper] = covariance.T[upper] = np.array(products, dtype=float)
-    varies = np.array(varies, dtype=bool)
-    return Moments(rows, np.array(means, float), np.where(np.outer(varies, varies), covariance, 0))
+    """The `Moments` of numeric columns without gaps.
+
+    Values are measured from those of one row. Plain sums of products are then accurate, and much
+    cheaper than `covar_pop` for every pair, and a constant column has exactly no spread.
+    """
+    width = len(columns)
+    origin = np.nan_to_num(np.array(frame.select(*columns).first() or [0] * width, dtype=float))
+    offsets = [f"double(`{name}`) - {origin[i]}D AS x{i}" for i, name in enumerate(columns)]
+    upper = np.triu_indices(width)
+    terms = [f"x{i}" for i in range(width)] + [f"x{i} * x{j}" for i, j in zip(*upper)]
+    sums = frame.selectExpr(*offsets).selectExpr("count(*)", *[f"sum({term})" for term in terms])
+    rows, *totals = sums.first()
+
+    means = np.nan_to_num(np.array(totals, dtype=float)) / max(rows, 1)
+    mean, products = means[:width], np.zeros((width, width))
+    products[upper] = products.T[upper] = means[width:]
+    return Moments(rows, origin + mean, products - np.outer(mean, mean))
 
 
 @dataclass(frozen=True)

@@ -27,28 +27,36 @@ TILE_ROWS = 8192
 
 # Similarities are compared at this many decimals, so that rounding noise cannot decide a tie.
 _DECIMALS = 9
-_QUERIES_PER_PRODUCT = 128
+_QUERIES_PER_PRODUCT = 64
 _PROBE_QUERIES = 400
 _MAX_HASH_TABLES = 64
 _FEWEST_BUCKETS = 16
+# With fewer buckets than this, the exact search is done before hashes would be calibrated.
+_BUCKETS_WORTH_CALIBRATING = 128
+
+
+def _closest(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+    """For each unit query, the positions of its `k` closest unit candidates, the first on ties."""
+    best = np.empty((len(queries), k), dtype=np.int64)
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        chunk = slice(start, start + _QUERIES_PER_PRODUCT)
+        scores = queries[chunk] @ candidates.T
+        scores.round(_DECIMALS, out=scores)
+        for place in range(k):
+            best[chunk, place] = scores.argmax(axis=1)
+            scores[np.arange(len(scores)), best[chunk, place]] = -np.inf
+    return best
 
 
 def _best_in_tile(tile: pa.Table, keys: Sequence[str], details: Sequence[str], k: int) -> pa.Table:
     queries = tile.filter(tile["is_query"])
     candidates = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
     places = min(k, len(candidates))
-    best = np.zeros((len(queries), places), dtype=np.int64)
-    similarity = np.zeros(best.shape)
-    if best.size:
+    best, similarity = np.zeros(0, dtype=np.int64), np.zeros(0)
+    if len(queries) and places:
         left, right = to_unit_rows(queries["vector"]), to_unit_rows(candidates["vector"])
-        for start in range(0, len(left), _QUERIES_PER_PRODUCT):
-            chunk = slice(start, start + _QUERIES_PER_PRODUCT)
-            cosines = left[chunk] @ right.T
-            scores, rows = cosines.round(_DECIMALS), np.arange(len(cosines))
-            for place in range(places):
-                best[chunk, place] = winners = scores.argmax(axis=1)
-                similarity[chunk, place] = cosines[rows, winners]
-                scores[rows, winners] = -np.inf
+        best = _closest(left, right, places)
+        similarity = np.einsum("qd,qkd->qk", left, right[best])
 
     asking = queries.select([*keys, *details]).take(np.repeat(np.arange(len(queries)), places))
     found = candidates.select(details).take(best.ravel())
@@ -200,7 +208,7 @@ def approximate_neighbors(
     if not is_small(candidates):
         candidates = materialize(top_k_per_group(candidates, ["vector"], ["id"], k).drop("place"))
     buckets = candidates.count() / bucket_rows
-    worth_hashing = buckets >= _FEWEST_BUCKETS
+    worth_hashing = buckets >= _BUCKETS_WORTH_CALIBRATING
     hashes = _calibrate(queries, candidates, k, recall, buckets, seed) if worth_hashing else None
     if hashes is None:
         return exact_neighbors(queries, candidates, k)

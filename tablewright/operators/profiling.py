@@ -17,7 +17,7 @@ from tablewright.operators.ordered import group_size, group_sum, over_order, pos
 from tablewright.operators.quantiles import QUARTILES, group_quantiles
 from tablewright.operators.ranking import rank_summary
 from tablewright.operators.reshape import for_every_name, melt_numbers
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.staging import stage
 
 _FENCE_TOLERANCE = 1e-9

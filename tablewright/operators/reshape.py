@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName, as_column
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 
 
 def melt_numbers(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import characters
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import over_order, position
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.staging import stage
 
 VOCABULARY_SCHEMA = "token string, token_id int, frequency bigint"
@@ -26,7 +26,9 @@ def build_vocabulary(
     documents: DataFrame, document_id: str, order: str, first_id: int, min_frequency: int = 1
 ) -> DataFrame:
     """Number the distinct entries of the lists in `tokens` from `first_id`, in one of `ORDERS`."""
-    occurrences = documents.select(document_id, F.posexplode("tokens").alias("offset", "token"))
+    # Ahead of a plain explode Spark tests each list for emptiness, which would tokenise twice.
+    entries = F.posexplode_outer("tokens").alias("offset", "token")
+    occurrences = documents.select(document_id, entries).where("token IS NOT NULL")
     # One wide number in place of a (document, offset) struct keeps this a hash aggregation.
     first_seen = F.expr(f"min(CAST({document_id} AS decimal(19, 0)) * {2**31} + offset)")
     tokens = (

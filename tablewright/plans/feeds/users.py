@@ -7,6 +7,7 @@ from tablewright.functions import as_column
 from tablewright.functions.dates import parse_date
 from tablewright.functions.json_values import json_boolean, json_integer, json_number, json_string
 from tablewright.functions.text import parse_integer, parse_number
+from tablewright.operators.parsing import infer_csv_types, parse_csv_lines, parse_json_objects
 from tablewright.operators.profiling import table_summary
 from tablewright.operators.reshape import stack_tables
 from tablewright.session import run_concurrently
@@ -14,7 +15,6 @@ from tablewright.sources import files
 from tablewright.sources.catalog import read_table
 from tablewright.sources.exports import export_feeds, read_feed
 from tablewright.sources.outputs import JobOutput
-from tablewright.sources.records import infer_csv_types, parse_csv_lines, parse_json_objects
 from tablewright.sources.staging import materialize
 
 CSV_FEED = "users_csv"

@@ -17,7 +17,7 @@ from tablewright.operators.missing import null_non_finite
 from tablewright.operators.sampling import digest_split
 from tablewright.plans.loans import datasets
 from tablewright.plans.loans.datasets import ROW_ID
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
 
 LINEAR_INPUTS = ("income", "credit_score", "years_emp")

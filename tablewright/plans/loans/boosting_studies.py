@@ -14,7 +14,7 @@ from tablewright.operators.ranking import rank_summary
 from tablewright.operators.reshape import stack_tables
 from tablewright.plans.loans.datasets import RISK_INPUTS, ROW_ID, risk_table
 from tablewright.session import run_concurrently
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 
 STUDIED_MODEL = Boosting(300, max_depth=4, learning_rate=0.05)
 LONG_RUN = Boosting(2000, max_depth=4, learning_rate=0.03, subsample=0.9, feature_share=0.9)

@@ -13,18 +13,15 @@ from tablewright.operators.reshape import pivot_with_totals
 from tablewright.operators.selection import numeric_columns, text_columns
 from tablewright.plans.loans.datasets import GRADES, NUMERIC_FEATURES, ROW_ID, applications
 from tablewright.session import run_concurrently
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import spread
 
 TARGET = "defaulted"
 BALANCED_RATES = (0.4, 0.6)
 STRONGEST_PAIRS = 10
 
 
-def _correlations(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return profiling.correlation_pairs(missing.fill_with_medians(loans, columns), columns)
-
-
 def _summary_text(
     loans: DataFrame, table: Mapping[str, Any], described: Sequence[Row], strongest: Row
 ) -> str:
@@ -53,7 +50,7 @@ def _summary_text(
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every numeric column, and write a short text summary of the whole table."""
-    loans = applications(spark, data_dir).drop(ROW_ID)
+    loans = spread(applications(spark, data_dir), ROW_ID).drop(ROW_ID)
     numeric = numeric_columns(loans)
     described = profiling.describe(loans, numeric)
     default_rate = f"avg({TARGET}) FILTER (WHERE {TARGET} IN (0, 1))"
@@ -95,7 +92,9 @@ def imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all pairs of numeric columns by correlation, after filling gaps with medians."""
-    pairs = _correlations(applications(spark, data_dir), [*NUMERIC_FEATURES, TARGET])
+    columns = [*NUMERIC_FEATURES, TARGET]
+    filled = missing.fill_with_medians(applications(spark, data_dir), columns)
+    pairs = profiling.correlation_pairs(filled, columns)
     return pairs.withColumn("in_top_ten", F.col("place") <= STRONGEST_PAIRS)
 
 

@@ -9,7 +9,7 @@ from tablewright.operators.missing import fill_with_medians
 from tablewright.operators.profiling import anova_scores
 from tablewright.plans.loans import datasets
 from tablewright.plans.loans.credit_risk import CHANNELS, REGIONS
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
 
 FEATURES_KEPT = 10

@@ -13,7 +13,7 @@ from tablewright.ml.trees import Forest
 from tablewright.plans.loans import datasets
 from tablewright.plans.loans.datasets import GRADES, ROW_ID
 from tablewright.session import run_concurrently
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
 
 GRADE_FOREST = Forest(500, max_depth=6)

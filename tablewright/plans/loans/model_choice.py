@@ -16,7 +16,7 @@ from tablewright.ml.training import rows_in
 from tablewright.ml.trees import Boosting, Forest, first_trees
 from tablewright.plans.loans.datasets import risk_table
 from tablewright.session import run_concurrently
-from tablewright.sources.catalog import small_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
 
 COMPARED_FOREST = Forest(500, max_depth=6)

@@ -11,7 +11,7 @@ from tablewright.operators import sampling, vocabulary
 from tablewright.sources import storage
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
-from tablewright.sources.staging import stage
+from tablewright.sources.staging import spread, stage
 
 ROW_ID = "review_id"
 TRAIN_SHARE = 0.8
@@ -38,7 +38,7 @@ def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews with their `split`, by id order."""
     reviews = read_table(spark, data_dir, "reviews")
     split = sampling.ordered_split(reviews, ROW_ID, TRAIN_SHARE, VAL_SHARE)
-    return reviews.withColumn("split", split)
+    return spread(reviews, ROW_ID).withColumn("split", split)
 
 
 def classifier_tokens(reviews: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _review_words(spark: SparkSession, data_dir: str, text: Column) -> DataFrame:
-    reviews = read_table(spark, data_dir, "reviews")
+    reviews = spread(read_table(spark, data_dir, "reviews"), ROW_ID)
     return reviews.select(ROW_ID, words(or_empty(text)).alias("tokens"))
 
 
@@ -133,6 +133,6 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_character_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the reviews into character blocks whose targets are the next characters."""
-    reviews = read_table(spark, data_dir, "reviews")
+    reviews = spread(read_table(spark, data_dir, "reviews"), ROW_ID)
     letters = vocabulary.alphabet(reviews, "text")
     return vocabulary.character_blocks(reviews, ROW_ID, "text", letters, BLOCK_LENGTH)

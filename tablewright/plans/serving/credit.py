@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.bundle import ModelBundle
 from tablewright.ml.training import predict_probability
+from tablewright.operators.parsing import parse_json_objects
 from tablewright.operators.validation import Choice, Number, failed_fields, typed_record
 from tablewright.plans.loans import credit_risk
 from tablewright.session import run_concurrently
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
-from tablewright.sources.records import parse_json_objects
-from tablewright.sources.staging import materialize
+from tablewright.sources.staging import materialize, spread
 
 ENDPOINT = "/credit/predict"
 REQUEST_RULES = {
@@ -39,7 +39,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def _sort_requests(requests: DataFrame, output: JobOutput) -> tuple[DataFrame, DataFrame]:
     """Store the accepted and the rejected requests; return all checks and the accepted rows."""
-    checked = materialize(check_requests(requests))
+    checked = materialize(check_requests(spread(requests, "request_id")))
     valid = checked.where("accepted").select("request_id", "values.*")
     invalid = checked.where("NOT accepted").select("request_id", "body", "failed_fields")
     accepted, _ = run_concurrently(

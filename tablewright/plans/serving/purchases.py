@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.copies import drop_copies
+from tablewright.operators.parsing import parse_json_objects
 from tablewright.operators.validation import Number, Switch, failed_fields, typed_record
 from tablewright.sources.catalog import read_table
 from tablewright.sources.outputs import JobOutput
-from tablewright.sources.records import parse_json_objects
-from tablewright.sources.staging import materialize
+from tablewright.sources.staging import materialize, spread
 
 SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict_batch"
@@ -68,7 +68,8 @@ def score_records(checked: DataFrame) -> DataFrame:
 
 def batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every record of the valid purchase requests, and quarantine the other requests."""
-    checked = materialize(check_requests(read_table(spark, data_dir, "api_requests")))
+    requests = spread(read_table(spark, data_dir, "api_requests"), "request_id")
+    checked = materialize(check_requests(requests))
     JobOutput(spark, "purchase_scoring", output_dir).table("quarantine", rejected(checked))
     return score_records(checked).selectExpr(
         "request_id", "item_index", "round(probability, 4) AS score", "label"

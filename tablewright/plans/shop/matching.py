@@ -11,7 +11,8 @@ from tablewright.operators.joins import (
     require_relation,
 )
 from tablewright.operators.reshape import stack_tables
-from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.catalog import read_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
 
 # The joins that the jobs rely on: left key, right key, and the relation they are declared to have.

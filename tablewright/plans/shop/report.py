@@ -11,9 +11,10 @@ from tablewright.operators.reshape import stack_tables
 from tablewright.plans.shop.kpis import headline_figures, kpis_by, value_per_customer
 from tablewright.plans.shop.orders import SOURCES, enrich_orders, price_orders, removal_reason
 from tablewright.session import run_concurrently
-from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.catalog import read_table
 from tablewright.sources.exports import export_csv, read_csv_export
 from tablewright.sources.files import write_csv
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
 from tablewright.sources.staging import materialize
 

@@ -9,9 +9,11 @@ from tablewright.functions.numeric import clip, nan_to_null
 from tablewright.operators.reshape import compare_tables, melt_numbers, require_equal, widen
 from tablewright.session import run_concurrently
 from tablewright.sources import files, storage
-from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.catalog import read_table
 from tablewright.sources.exports import export_csv, read_csv_export
+from tablewright.sources.literals import small_table
 from tablewright.sources.outputs import JobOutput
+from tablewright.sources.staging import spread
 
 # How each format is written and read back.
 FORMATS = {
@@ -33,7 +35,7 @@ def format_roundtrip(
 ) -> DataFrame:
     """Write the staff table in every format, read it back, and compare it row by row."""
     output = JobOutput(spark, "format_roundtrip", output_dir)
-    staff = read_table(spark, data_dir, "employees")
+    staff = spread(read_table(spark, data_dir, "employees"), "row_no")
 
     def check(file_format: str) -> tuple:
         write, read = FORMATS[file_format]

@@ -14,7 +14,8 @@ from tablewright.operators.quantiles import (
 )
 from tablewright.operators.ranking import top_k_per_group
 from tablewright.operators.reshape import pivot_with_totals
-from tablewright.sources.catalog import read_table, small_table
+from tablewright.sources.catalog import read_table
+from tablewright.sources.literals import small_table
 from tablewright.sources.staging import stage
 
 # Each department's target salary and budget.

@@ -8,10 +8,9 @@ delivered again after a restart is skipped.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.ranking import first_per_key
 from tablewright.sources import storage
 from tablewright.sources.files import Schema
 
@@ -82,7 +81,8 @@ class UpsertTable(AppendTable):
         return folders[max(snapshots, default=0) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc(_BATCH)])
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _store(self, rows: DataFrame, batch_id: int, kind: str = "changes") -> None:
         rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))

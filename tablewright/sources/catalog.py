@@ -1,8 +1,5 @@
 """The tables that the jobs read, with their declared schemas."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
@@ -58,13 +55,3 @@ def scalar_schema(name: str) -> StructType:
     """The columns of a table that a flat format such as CSV can hold."""
     fields = StructType.fromDDL(SCHEMAS[name]).fields
     return StructType([field for field in fields if not isinstance(field.dataType, ArrayType)])
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few literal rows, such as a lookup or the summary of a fit.
-
-    Going through Arrow gives a local relation: Spark knows its size and starts no Python worker.
-    """
-    declared = StructType.fromDDL(schema)
-    columns = list(zip(*rows)) or [()] * len(declared)
-    return spark.createDataFrame(pa.table(dict(zip(declared.names, columns))), declared)

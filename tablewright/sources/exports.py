@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tablewright.session import run_concurrently
 from tablewright.sources import files, storage
 from tablewright.sources.catalog import read_table, scalar_schema
+from tablewright.sources.staging import spread
 
 
 def export_csv(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Write each table's scalar columns as `<name>.csv` into a new folder, and return that."""
-    folder = storage.new_folder(spark, "export")
+    folder = storage.scratch_folder(spark, "export")
 
     def export(name: str) -> None:
         table = read_table(spark, data_dir, name).select(*scalar_schema(name).names)
-        files.write_csv(table, storage.join_path(folder, f"{name}.csv"))
+        files.write_csv(spread(table, table.columns[0]), storage.join_path(folder, f"{name}.csv"))
 
     run_concurrently(spark, [partial(export, name) for name in names])
     return folder
@@ -31,11 +32,11 @@ def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def export_feeds(spark: SparkSession, data_dir: str, *feeds: str) -> str:
     """Write the lines of each feed as text files under a new landing folder, and return that."""
-    folder = storage.new_folder(spark, "landing")
+    folder = storage.scratch_folder(spark, "landing")
 
     def export(feed: str) -> None:
         lines = read_table(spark, data_dir, "raw_lines").where(F.col("feed") == feed)
-        files.write_lines(lines.select("line"), storage.join_path(folder, feed))
+        files.write_lines(spread(lines, "line_id").select("line"), storage.join_path(folder, feed))
 
     run_concurrently(spark, [partial(export, feed) for feed in feeds])
     return folder

@@ -1,0 +1,17 @@
+"""Tables that are written down in code or computed from a few figures."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few literal rows, such as a lookup or the summary of a fit.
+
+    Going through Arrow gives a local relation: Spark knows its size and starts no Python worker.
+    """
+    declared = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(declared)
+    return spark.createDataFrame(pa.table(dict(zip(declared.names, columns))), declared)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.files import write_parquet
-from tablewright.sources.storage import new_folder
+from tablewright.sources.storage import scratch_folder
 
 SMALL_BYTES_SETTING = "spark.tablewright.smallTableBytes"
 DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
@@ -11,6 +11,13 @@ DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
 MIN_TASK_ROWS_SETTING = "spark.tablewright.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 50_000
 
+_LEAST_BYTES_WORTH_A_TASK = 256 * 1024
+_TYPICAL_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def _small_bytes(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
@@ -22,7 +29,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     The estimate starts from the sizes of the files read. Filters and aggregations do not lower
     it, joins multiply it and an unknown size counts as huge, so it errs on the safe side.
     """
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _small_bytes(frame)
+    return _estimated_bytes(frame) <= _small_bytes(frame)
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -45,12 +52,24 @@ def task_rows(spark: SparkSession, total_rows: int) -> int:
     return max(least, total_rows // (4 * shuffle_partitions(spark)))
 
 
+def spread(frame: DataFrame, row_id: str) -> DataFrame:
+    """Deal a table of modest size out to all cores, ahead of costly work on each row.
+
+    One task reads a whole Parquet row group, so such a table would keep only a few cores busy.
+    A large table has row groups for all of them and is left as it is.
+    """
+    size, cores = _estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    parts = min(cores, size // _LEAST_BYTES_WORTH_A_TASK)
+    is_modest = size < cores * _TYPICAL_ROW_GROUP_BYTES
+    return frame.repartition(parts, row_id) if parts > 1 and is_modest else frame
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder and return a scan of it.
 
     The copy outlives lost executors, and it has a true size from which joins are planned.
     """
-    return write_parquet(frame, new_folder(frame.sparkSession, "stage"))
+    return write_parquet(frame, scratch_folder(frame.sparkSession, "stage"))
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -109,3 +109,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
     return join_path(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a `new_folder` for intermediate data, which goes when the application ends."""
+    folder = new_folder(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

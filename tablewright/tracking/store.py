@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources import storage
-from tablewright.sources.catalog import SCHEMAS, small_table
+from tablewright.sources.catalog import SCHEMAS
+from tablewright.sources.literals import small_table
 from tablewright.tracking.runs import newest_event, run_table
 
 _EVENT_SCHEMA = SCHEMAS["tracking_events"]
