@@ -13,7 +13,7 @@ from tablewright.plans.evaluation import binary, multiclass
 from tablewright.plans.experiments import reports
 from tablewright.plans.feeds import logs, users
 from tablewright.plans.images import retrieval, thumbnails
-from tablewright.plans.loans import credit_risk, exploration
+from tablewright.plans.loans import credit_risk, exploration, grade_release
 from tablewright.plans.prices import forecast
 from tablewright.plans.reviews import encoding, sentiment
 from tablewright.plans.serving import credit, purchases
@@ -38,6 +38,8 @@ COMMANDS: dict[str, Job] = {
     "credit-train": credit_risk.train_on_processed,
     "credit-score": credit.score_with_saved_model,
     "credit-tracked-run": credit_risk.tracked_run,
+    "grade-release": grade_release.release_best_model,
+    "grade-loans": grade_release.grade_with_champion,
     "score-purchases": purchases.batch_scoring,
     "evaluate-binary": binary.run_binary_report,
     "evaluate-multiclass": multiclass.multiclass_report,

@@ -16,6 +16,8 @@ from tablewright.ml.training import LABEL
 from tablewright.operators.linalg import column_moments
 
 _NO_SPREAD = 1e-12
+# The hinge loss has a kink, so its last digits take many passes and hardly move a prediction.
+_HINGE_TOLERANCE = 1e-4
 
 
 def logistic_regression(rows: int, c: float = 1.0) -> LogisticRegression:
@@ -26,7 +28,7 @@ def logistic_regression(rows: int, c: float = 1.0) -> LogisticRegression:
 
 def linear_svm(rows: int, c: float) -> LinearSVC:
     """A support vector classifier with error cost `c`, which standardises the rows it is fit on."""
-    return LinearSVC(labelCol=LABEL, regParam=1 / (c * max(rows, 1)))
+    return LinearSVC(labelCol=LABEL, regParam=1 / (c * max(rows, 1)), tol=_HINGE_TOLERANCE)
 
 
 @dataclass(frozen=True)

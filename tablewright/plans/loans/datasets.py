@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.binning import map_values
@@ -44,6 +44,11 @@ def with_grade_label(loans: DataFrame) -> DataFrame:
     return loans.where(F.col("grade").isin(*GRADES)).withColumn(LABEL, label)
 
 
+def grade_name(label: str) -> Column:
+    """The grade that a label or a predicted class stands for."""
+    return F.get(F.lit(list(GRADES)), label)
+
+
 def with_amount_label(loans: DataFrame) -> DataFrame:
     """The applications with a finite loan amount, which becomes the label."""
     return loans.withColumn(LABEL, finite("loan_amount")).dropna(subset=[LABEL])

@@ -1,0 +1,85 @@
+"""From experiment to production: compare tracked runs, promote the best, and serve it by alias."""
+
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.bundle import ModelBundle
+from tablewright.ml.metrics import class_report
+from tablewright.ml.preprocessing import Preprocessor
+from tablewright.ml.training import LABEL, pin_for_training, predict_class, rows_in
+from tablewright.ml.trees import Forest
+from tablewright.operators.ranking import top_k
+from tablewright.operators.sampling import random_split
+from tablewright.plans.loans import datasets
+from tablewright.plans.loans.datasets import GRADES, RISK_INPUTS, ROW_ID
+from tablewright.session import run_concurrently
+from tablewright.sources.outputs import JobOutput
+from tablewright.tracking.registry import ModelRegistry
+from tablewright.tracking.store import Run, RunStore
+
+MODEL_NAME = "loan_grade"
+CHAMPION = "champion"
+CANDIDATES = (Forest(50, max_depth=4), Forest(100, max_depth=6), Forest(50, max_depth=8))
+
+_MODEL_ARTIFACT = "model"
+
+
+def _stores(output: JobOutput) -> tuple[RunStore, ModelRegistry]:
+    spark = output.spark
+    return RunStore(spark, output.path("run_store")), ModelRegistry(spark, output.path("registry"))
+
+
+def _tracked_fit(store: RunStore, rows: DataFrame, inputs: Preprocessor, forest: Forest) -> Run:
+    with store.start_run(MODEL_NAME) as run:
+        run.set_tags({"model": "random_forest"})
+        run.log_params(asdict(forest))
+        train, test = (inputs.transform(rows_in(rows, split)) for split in ("train", "test"))
+        model = forest.classifier().fit(train)
+        report = class_report(predict_class(model, test), GRADES)
+        run.log_metrics({"accuracy": report["accuracy"], "f1_macro": report["macro_f1"]})
+        with run.artifact(_MODEL_ARTIFACT) as path:
+            ModelBundle(model, inputs, asdict(forest)).save(store.spark, path)
+    return run
+
+
+def release_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[Forest] = CANDIDATES,
+) -> DataFrame:
+    """Train grade forests as tracked runs and make the most accurate the production version.
+
+    The winner becomes the model's next version and its champion; an earlier production version in
+    `output_dir` is archived. Returns the new runs by `place`, with the winner's version and stage.
+    """
+    store, registry = _stores(JobOutput(spark, "grade_release", output_dir))
+    labelled = datasets.with_grade_label(datasets.applications(spark, data_dir))
+    columns = labelled.select(ROW_ID, LABEL, *RISK_INPUTS)
+    rows = pin_for_training(random_split(columns, ROW_ID, [LABEL]), ROW_ID)
+    fit = partial(_tracked_fit, store, rows, Preprocessor.fit(rows_in(rows, "train"), RISK_INPUTS))
+    finished = run_concurrently(spark, [partial(fit, forest) for forest in candidates])
+    runs = {run.run_id: run for run in finished}
+
+    recorded = store.runs(["accuracy", "f1_macro"], ["n_estimators", "max_depth"])
+    new = recorded.where(F.col("run_id").isin(*runs)).drop("experiment", "started_at")
+    ranking = top_k(new, F.col("accuracy"), ["run_id"], len(runs))
+    winner = runs[ranking.where("place = 1").first().run_id]
+    winner.register_model(MODEL_NAME, registry.next_version(MODEL_NAME), "Production", [CHAMPION])
+    winner.flush()
+    registry.merge(store.events(winner.run_id))
+    return ranking.join(registry.versions().select("run_id", "version", "stage"), "run_id", "left")
+
+
+def grade_with_champion(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Grade every application with whichever model is the champion in `output_dir`."""
+    store, registry = _stores(JobOutput(spark, "grade_release", output_dir))
+    path = store.artifact_path(registry.run_of(MODEL_NAME, CHAMPION), _MODEL_ARTIFACT)
+    bundle = ModelBundle.load(spark, path)
+    features = bundle.preprocessor.transform(datasets.applications(spark, data_dir))
+    graded = predict_class(bundle.model, features)
+    return graded.select(ROW_ID, datasets.grade_name("y_pred").alias("pred_grade"), "confidence")

@@ -2,8 +2,7 @@
 
 from statistics import fmean, pstdev
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.ml.linear import logistic_regression
 from tablewright.ml.metrics import class_report
@@ -25,10 +24,6 @@ def _grade_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return datasets.model_table(labelled, datasets.RISK_INPUTS, folds=FOLDS, **options)
 
 
-def _grade_name(label: str) -> Column:
-    return F.get(F.lit(list(GRADES)), label)
-
-
 def forest_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -51,9 +46,9 @@ def forest_classifier(
     output.report("test_metrics", class_report(rows_in(predictions, "test"), GRADES))
     return predictions.select(
         ROW_ID,
-        _grade_name(LABEL).alias("grade"),
+        datasets.grade_name(LABEL).alias("grade"),
         "split",
-        _grade_name("y_pred").alias("pred_grade"),
+        datasets.grade_name("y_pred").alias("pred_grade"),
         "confidence",
     )
 

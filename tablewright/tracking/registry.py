@@ -12,7 +12,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import first_per_key
 from tablewright.sources.batch_tables import UpsertTable
 from tablewright.sources.staging import stage
-from tablewright.sources.storage import join_path
+from tablewright.sources.storage import MissingInputError, join_path
 
 _VERSION = ["model_name", "version"]
 _DECISION = [*_VERSION, "kind", "value"]
@@ -62,16 +62,14 @@ def _versions(decisions: DataFrame) -> DataFrame:
         .groupBy(*_VERSION)
         .agg(F.sort_array(F.collect_list("value")).alias("aliases"))
     )
-    return (
-        lookup(versions.join(aliases, _VERSION, "left"), stage(models), ["model_name"])
-        .selectExpr(
-            *_VERSION,
-            "run_id",
-            """CASE WHEN last_stage = 'Production' AND promoted < last_promotion THEN 'Archived'
-                    ELSE coalesce(last_stage, 'None') END AS stage""",
-            "coalesce(aliases, array()) AS aliases",
-            "version = latest_version AS is_latest",
-        )
+    named = versions.join(aliases, _VERSION, "left")
+    return lookup(named, stage(models), ["model_name"], keys_like=versions).selectExpr(
+        *_VERSION,
+        "run_id",
+        """CASE WHEN last_stage = 'Production' AND promoted < last_promotion THEN 'Archived'
+                ELSE coalesce(last_stage, 'None') END AS stage""",
+        "coalesce(aliases, array()) AS aliases",
+        "version = latest_version AS is_latest",
     )
 
 
@@ -106,6 +104,19 @@ class ModelRegistry:
         """One row per registered version, with its stage and aliases."""
         return self._versions.read()
 
+    def next_version(self, model_name: str) -> int:
+        """The number under which to register a model's next version."""
+        known = self.versions().where(F.col("model_name") == model_name)
+        return (known.agg(F.max("version")).first()[0] or 0) + 1
+
+    def run_of(self, model_name: str, alias: str) -> str:
+        """The run that produced the version with this alias; its artifacts hold the model."""
+        is_wanted = (F.col("model_name") == model_name) & F.array_contains("aliases", alias)
+        version = self.versions().where(is_wanted).first()
+        if version is None:
+            raise MissingInputError(f"No version of {model_name} has the alias {alias}.")
+        return version.run_id
+
     def unregistered(self, events: DataFrame) -> DataFrame:
         """The stage and alias events that name a version that the registry does not know."""
         known = self.versions().select(*_VERSION)

@@ -68,6 +68,13 @@ def test_one_giant_group_is_spread_even_if_it_arrives_in_one_partition(spark, la
         assert max(row[1] for row in tasks.collect()) < 7_000
 
 
+def test_thousands_of_slices_still_give_exact_positions(spark, large):
+    rows = spark.range(60_000).selectExpr("id", "-id AS falling")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        numbered = over_order(rows, [], ["falling"], position=ordered.position())
+        assert numbered.where("position + id = 59999").count() == 60_000
+
+
 def test_rolling_is_null_until_its_window_is_full(table):
     values = table("id int, x int", (1, 100), (2, 120), (3, 110))
     means = over_order(values, [], ["id"], mean=ordered.rolling(F.avg, "x", 2))

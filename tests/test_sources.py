@@ -11,7 +11,7 @@ from tablewright.plans.staff.formats import FORMATS
 from tablewright.plans.staff.pay import well_paid_engineers
 from tablewright.sources import files, storage
 from tablewright.sources.batch_tables import AppendTable, UpsertTable
-from tablewright.sources.staging import materialize
+from tablewright.sources.staging import materialize, spread
 from tests.comparison import assert_rows
 from tests.tables import INF, NAN, ODD_TEXTS
 
@@ -66,6 +66,13 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark, table):
     assert spark.conf.get(storage.CHECKPOINT_SETTING) in stored
 
 
+@pytest.mark.parametrize(("rows", "is_dealt"), [(10, False), (10**6, True), (10**12, False)])
+def test_only_modest_tables_are_dealt_out(spark, rows, is_dealt):
+    frame = spark.range(rows)
+    has_cores = spark.sparkContext.defaultParallelism > 1
+    assert (spread(frame, "id") is not frame) == (is_dealt and has_cores)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

@@ -4,9 +4,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tablewright.ml.trees import Forest
 from tablewright.plans.experiments.reports import reproducibility_report
+from tablewright.plans.loans import grade_release
 from tablewright.sources import storage
-from tablewright.sources.catalog import SCHEMAS
+from tablewright.sources.catalog import SCHEMAS, read_table
 from tablewright.tracking.registry import ModelRegistry
 from tablewright.tracking.store import RunStore
 from tests.comparison import assert_rows
@@ -34,13 +36,22 @@ def test_runs_are_kept_apart_and_a_broken_one_never_finishes(spark, tmp_path):
         store.artifact_path(second.run_id, "note.txt")
 
 
-def test_a_run_can_register_its_model(spark, tmp_path):
-    store = RunStore(spark, f"{tmp_path}/runs")
-    registry = ModelRegistry(spark, f"{tmp_path}/models")
-    with store.start_run("demo") as run:
-        run.register_model("risk", 1, stage="Staging", aliases=["candidate"])
-    registry.merge(store.events())
-    assert_rows(registry.versions(), [("risk", 1, run.run_id, "Staging", ["candidate"], True)])
+def test_a_release_promotes_the_best_run_and_archives_the_last(spark, medium_data, tmp_path):
+    stump, deep = Forest(1, max_depth=1), Forest(10, max_depth=5)
+    with pytest.raises(storage.MissingInputError, match="alias champion"):
+        grade_release.grade_with_champion(spark, medium_data, tmp_path)
+    first = grade_release.release_best_model(spark, medium_data, tmp_path, [stump]).first()
+    ranking = grade_release.release_best_model(spark, medium_data, tmp_path, [stump, deep])
+    assert_rows(
+        ranking.select("place", "max_depth", "version", "stage"),
+        [(1, "5", 2, "Production"), (2, "1", None, None)],
+    )
+    earlier = ModelRegistry(spark, f"{tmp_path}/registry").versions().where("version = 1")
+    assert_rows(earlier, [(grade_release.MODEL_NAME, 1, first.run_id, "Archived", [], False)])
+
+    graded = grade_release.grade_with_champion(spark, medium_data, tmp_path)
+    known = graded.join(read_table(spark, medium_data, "credit_applications"), "application_id")
+    assert known.selectExpr("avg(int(grade = pred_grade))").first()[0] >= 0.6
 
 
 def test_registry_is_unmoved_by_late_and_repeated_events(spark, table, tmp_path):
