@@ -20,16 +20,18 @@ _MOST_ROWS_PER_TASK = 2_000_000
 _SMALLEST_PROBABILITY = 1e-15
 
 
-def pin_for_training(frame: DataFrame, row_id: str) -> DataFrame:
+def pin_for_training(frame: DataFrame, row_id: str, work_per_row: int = 1) -> DataFrame:
     """Checkpoint rows in a fixed order and in partitions sized for many passes.
 
     A fit scans its input hundreds of times, so the steps before it must not be redone when an
     executor is lost. MLlib samples rows by their position, so the order fixes the model.
+    `work_per_row` is how often a pass visits each row, such as the number of trees of a forest.
     """
     spark = frame.sparkSession
     rows = frame.count()
+    worthwhile_tasks = max(rows / _FEWEST_ROWS_PER_TASK, rows * work_per_row / _MOST_ROWS_PER_TASK)
     partitions = max(
-        min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+        min(math.ceil(worthwhile_tasks), spark.sparkContext.defaultParallelism),
         math.ceil(rows / _MOST_ROWS_PER_TASK),
         1,
     )

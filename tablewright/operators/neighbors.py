@@ -29,7 +29,7 @@ TILE_ROWS = 8192
 _DECIMALS = 9
 _QUERIES_PER_PRODUCT = 64
 _PROBE_QUERIES = 400
-_MAX_HASH_TABLES = 64
+_MAX_HASH_TABLES = 256
 _FEWEST_BUCKETS = 16
 # With fewer buckets than this, the exact search is done before hashes would be calibrated.
 _BUCKETS_WORTH_CALIBRATING = 128
@@ -155,7 +155,7 @@ class _Hashes:
                 numbers[:, table] = numbers[:, table] * 2 * rotation.shape[1] + digit
         return numbers
 
-    def spread(self, vectors: DataFrame) -> DataFrame:
+    def assign(self, vectors: DataFrame) -> DataFrame:
         """One row per vector and table, with its `bucket`."""
 
         def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,11 +198,12 @@ def approximate_neighbors(
     bucket_rows: int = 512,
     seed: int = SEED,
 ) -> DataFrame:
-    """Like `exact_neighbors` without keys, but in near-linear time and with a few misses.
+    """Like `exact_neighbors` without keys, but far below quadratic cost and with a few misses.
 
     Vectors are compared only within hash buckets of about `bucket_rows` candidates; an overfull
     bucket is tiled, not truncated. The number of hash tables is measured on the data so as to
-    reach `recall`. A query that meets fewer than `k` candidates is searched exactly.
+    reach `recall`. A query that meets fewer than `k` candidates is searched exactly, and so are
+    all queries if there are few candidates, or if neighbours are too far apart for hashing to pay.
     """
     # Of equal vectors only the first `k` can ever win, and the others would crowd one bucket.
     if not is_small(candidates):
@@ -213,7 +214,7 @@ def approximate_neighbors(
     if hashes is None:
         return exact_neighbors(queries, candidates, k)
 
-    bucketed = hashes.spread(queries), hashes.spread(candidates)
+    bucketed = hashes.assign(queries), hashes.assign(candidates)
     winners = _tile_winners(*bucketed, ["bucket"], k, TILE_ROWS).drop("bucket")
     distinct = winners.repartition("query_id").dropDuplicates(["query_id", "match_id"])
     found = materialize(_rank(distinct, [], k))

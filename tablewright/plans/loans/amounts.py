@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.ml.linear import LinearFit, SquaredError
 from tablewright.ml.metrics import regression_metrics
 from tablewright.ml.selection import cross_validate, parameter_sample
-from tablewright.ml.training import LABEL, predict_number, rows_in
+from tablewright.ml.training import LABEL, pin_for_training, predict_number, rows_in
 from tablewright.ml.trees import Boosting, Forest, ForestError
 from tablewright.operators.missing import null_non_finite
 from tablewright.operators.sampling import digest_split
@@ -140,4 +140,5 @@ def forest_search(
     best = min(errors, key=errors.get)
     search = {"cv_mse": errors[best], "pilot_trees": pilot_trees}
     output.report("best_setting", asdict(best) | search)
-    return _store_estimates(best.regressor().fit(rows_in(rows, "train")), rows, output)
+    train = pin_for_training(rows_in(rows, "train"), ROW_ID, work_per_row=best.n_estimators)
+    return _store_estimates(best.regressor().fit(train), rows, output)

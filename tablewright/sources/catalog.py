@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from tablewright.sources.storage import join_path
+from tablewright.sources.storage import join_path, require
 
 SCHEMAS = {
     "shop_orders": """
@@ -46,9 +46,15 @@ SCHEMAS = {
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: `<data_dir>/<name>.parquet`, a file or a folder."""
+    path = join_path(data_dir, f"{name}.parquet")
+    return require(spark, path, f"This job reads the table {name}.")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan `<data_dir>/<name>.parquet`, a file or a folder, without sniffing its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    """Scan a table by its declared schema, which spares Spark a job to find it out."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def scalar_schema(name: str) -> StructType:

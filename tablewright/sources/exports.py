@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablewright.session import run_concurrently
 from tablewright.sources import files, storage
@@ -27,7 +28,9 @@ def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan `<folder>/<name>.csv`, a file or a folder, with the table's declared schema."""
     path = storage.join_path(folder, f"{name}.csv")
     storage.require(spark, path, f"Export {name} there as CSV with a header first.")
-    return files.read_csv(spark, path, scalar_schema(name))
+    schema = scalar_schema(name)
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return files.read_csv(spark, path, schema, multi_line=has_text)
 
 
 def export_feeds(spark: SparkSession, data_dir: str, *feeds: str) -> str:

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def require(spark: SparkSession, path: str, advice: str) -> str:
     """Return `path`, or stop with a message that says how to get what should be there."""
     if not exists(spark, path):

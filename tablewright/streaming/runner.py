@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.sources import storage
 from tablewright.sources.batch_tables import UpsertTable
-from tablewright.sources.catalog import SCHEMAS, read_table
+from tablewright.sources.catalog import SCHEMAS, read_table, table_path
 from tablewright.sources.files import Schema
 from tablewright.sources.outputs import JobOutput
 
@@ -27,19 +27,16 @@ def folder_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame
 def table_stream(spark: SparkSession, data_dir: str, name: str, output: JobOutput) -> DataFrame:
     """Stream a catalog table.
 
-    A table of several files is streamed where it lies, and files added later are picked up by the
+    A table that is a folder is streamed where it lies, and files added later are picked up by the
     next run. A single file cannot be cut into batches, so it is dealt into a landing folder once.
     """
-    table = read_table(spark, data_dir, name)
-    landing = output.path("landing")
-    if not storage.exists(spark, output.path("landing", "_SUCCESS")):
-        if len(table.inputFiles()) > 1:
-            folder = storage.join_path(data_dir, f"{name}.parquet")
-            return folder_stream(spark, folder, SCHEMAS[name])
-        dealt = table.withColumn("drop", F.monotonically_increasing_id() % BACKLOG_BATCHES)
-        dealt.write.mode("overwrite").partitionBy("drop").parquet(
-            storage.replaceable(spark, landing)
-        )
+    source, landing = table_path(spark, data_dir, name), output.path("landing")
+    if storage.is_folder(spark, source):
+        return folder_stream(spark, source, SCHEMAS[name])
+    if not storage.exists(spark, storage.join_path(landing, "_SUCCESS")):
+        drop = F.monotonically_increasing_id() % BACKLOG_BATCHES
+        writer = read_table(spark, data_dir, name).withColumn("drop", drop).write
+        writer.mode("overwrite").partitionBy("drop").parquet(storage.replaceable(spark, landing))
     return folder_stream(spark, landing, SCHEMAS[name])
 
 

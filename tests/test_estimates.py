@@ -102,7 +102,7 @@ def assert_good_matches(found, queries: dict, candidates: dict, recall: float) -
     assert (similarity >= np.sort(cosines)[:, [-5]] - 1e-9).mean() >= recall
 
 
-def test_hashed_search_finds_most_true_neighbors(table, caplog):
+def test_hashed_search_finds_most_true_neighbors(table, caplog, any_size):
     rng = np.random.default_rng(0)
     centres = np.repeat(rng.normal(size=(150, 32)), 12, axis=0)
     near = [centres + 0.2 * rng.normal(size=centres.shape) for _ in range(2)]

@@ -72,6 +72,7 @@ def test_sales_report_from_the_command_line_replaces_its_outputs(spark, tmp_path
     ("command", "advice"),
     [
         ("workforce-report", "Export employees"),
+        ("explore-loans", "reads the table credit_applications"),
         ("evaluate-binary", "Export model_outputs"),
         ("ingest-users", "Put the feed's files there"),
         ("credit-train", "Prepare the credit features first"),

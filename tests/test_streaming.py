@@ -77,3 +77,10 @@ def test_latency_monitor_runs_in_batches_and_a_rerun_changes_nothing(spark, odd_
     for _ in range(2):
         assert_rows(jobs.latency_monitor(spark, odd_data, tmp_path), expected)
     assert expected and len(list((tmp_path / "result").iterdir())) == 3
+
+
+def test_a_folder_that_starts_with_one_file_takes_in_later_ones(spark, tmp_path):
+    for row_no in (9, 1):
+        write_table(tmp_path, "employees", [{"row_no": row_no, "emp_id": 7}], part=str(row_no))
+        people = jobs.first_employee_record(spark, str(tmp_path), tmp_path / "out")
+    assert_rows(people.select("emp_id", "row_no", "times_seen"), [(7, 1, 2)])
