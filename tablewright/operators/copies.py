@@ -1,10 +1,16 @@
-"""Removing rows that were delivered more than once."""
+"""Rows that were delivered more than once."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_copies(frame: DataFrame) -> DataFrame:
+    """One row per distinct row, with the number of its `copies`."""
+    return frame.groupBy(*frame.columns).agg(F.count("*").alias("copies"))
 
 
 def drop_copies(frame: DataFrame, row_id: str) -> DataFrame:

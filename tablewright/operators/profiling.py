@@ -23,18 +23,21 @@ from tablewright.sources.staging import stage
 _FENCE_TOLERANCE = 1e-9
 
 
-def column_profile(frame: DataFrame) -> DataFrame:
-    """One row per column: its type and missing values, and the table's rows and repeated rows."""
-    distinct = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+def column_profile(distinct: DataFrame) -> DataFrame:
+    """One row per column: its type and missing values, and the table's rows and repeated rows.
+
+    The table is given as its `count_copies`.
+    """
+    frame = distinct.drop("copies")
     conditions = missing_conditions(frame)
     columns = ", ".join(
         f"""struct('{name}' AS column_name, '{data_type}' AS data_type,
-                   coalesce(sum(_copies) FILTER (WHERE {conditions[name]}), 0) AS missing)"""
+                   coalesce(sum(copies) FILTER (WHERE {conditions[name]}), 0) AS missing)"""
         for name, data_type in frame.dtypes
     )
     totals = distinct.selectExpr(
-        "coalesce(sum(_copies), 0) AS row_count",
-        "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
+        "coalesce(sum(copies), 0) AS row_count",
+        "coalesce(sum(copies - 1), 0) AS duplicate_rows",
         f"array({columns}) AS columns",
     )
     return totals.select("*", F.inline("columns")).select(

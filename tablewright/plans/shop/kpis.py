@@ -1,22 +1,22 @@
-"""Headline figures, customer value, breakdowns and retention."""
+"""Headline figures, customer value, breakdowns and retention.
+
+A resent order adds to the amounts each time, but is one order. The figures are therefore computed
+from the `count_copies` of priced orders, which saves each of them a distinct count.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import ColumnOrName
+from tablewright.functions import ColumnOrName, as_column
 from tablewright.functions.dates import within_months
 from tablewright.functions.money import from_cents
-from tablewright.functions.numeric import percent
+from tablewright.functions.numeric import flag, percent
 from tablewright.functions.statistics import sum_or_zero
+from tablewright.operators.copies import count_copies
 from tablewright.operators.joins import lookup
 from tablewright.operators.quantiles import quantile_tier
 from tablewright.operators.reshape import pivot_with_totals
-from tablewright.plans.shop.orders import (
-    REPORT_DATE,
-    clean_orders,
-    price_orders,
-    read_priced_orders,
-)
+from tablewright.plans.shop.orders import REPORT_DATE, clean_orders, price_orders
 from tablewright.sources.catalog import read_table
 from tablewright.sources.staging import stage
 
@@ -25,27 +25,24 @@ FIRST_RECENT_DAY = "2024-07-01"
 COHORT_YEAR = 2022
 RETENTION_MONTHS = 6
 
+_AMOUNTS = ("revenue", "profit", "quantity")
 
-def _total(cents: ColumnOrName) -> Column:
-    return from_cents(sum_or_zero(cents))
 
+def _sum_over_copies(value: ColumnOrName) -> Column:
+    return sum_or_zero(as_column(value) * F.col("copies"))
 
-def headline_figures(priced: DataFrame) -> DataFrame:
-    """One row of totals over priced orders, with the two ratios rounded half-even.
 
-    An order has one customer, so counting per customer first gives both distinct counts without
-    the tripling of rows that two `count_distinct` in one aggregation cost.
-    """
-    customers = priced.groupBy("customer_id").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.count_distinct("order_id").alias("orders"),
-    )
-    totals = customers.agg(
-        sum_or_zero("revenue").cast("decimal(19, 0)").alias("revenue"),
-        sum_or_zero("profit").cast("decimal(19, 0)").alias("profit"),
-        sum_or_zero("orders").alias("total_orders"),
-        F.count("customer_id").alias("unique_customers"),
+def _money(cents: str) -> Column:
+    return from_cents(_sum_over_copies(cents))
+
+
+def headline_figures(orders: DataFrame) -> DataFrame:
+    """One row of totals, with the two ratios rounded half-even."""
+    totals = orders.agg(
+        _sum_over_copies("revenue").cast("decimal(19, 0)").alias("revenue"),
+        _sum_over_copies("profit").cast("decimal(19, 0)").alias("profit"),
+        F.count("*").alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
     )
     return totals.selectExpr(
         "double(revenue / 100) AS total_revenue",
@@ -57,17 +54,17 @@ def headline_figures(priced: DataFrame) -> DataFrame:
     )
 
 
-def value_per_customer(priced: DataFrame) -> DataFrame:
+def value_per_customer(orders: DataFrame) -> DataFrame:
     """Each customer's orders, revenue, recency and tenure, and their quartile by revenue."""
-    order_value = F.try_divide(_total("revenue"), F.count("revenue"))
+    rows_with_revenue = _sum_over_copies(flag(F.isnotnull("revenue")))
     customers = stage(
-        priced.where("customer_id IS NOT NULL")
+        orders.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            _total("revenue").alias("total_revenue"),
-            _total("profit").alias("total_profit"),
-            order_value.alias("avg_order_value"),
+            F.count("*").alias("total_orders"),
+            _money("revenue").alias("total_revenue"),
+            _money("profit").alias("total_profit"),
+            F.try_divide(_money("revenue"), rows_with_revenue).alias("avg_order_value"),
             F.datediff(F.lit(REPORT_DATE), F.max("order_date")).alias("recency_days"),
             F.datediff(F.max("order_date"), F.min("order_date")).alias("tenure_days"),
         )
@@ -76,22 +73,16 @@ def value_per_customer(priced: DataFrame) -> DataFrame:
     return customers.withColumn("clv_tier", clv_tier)
 
 
-def kpis_by(priced: DataFrame, *dimensions: str) -> DataFrame:
-    """Revenue, profit, units, orders and margin per `dimension` and non-null `member`.
-
-    Copies of an order are merged first. That one shuffle serves the distinct order counts of all
-    dimensions, and what follows is small.
-    """
-    amounts = ["revenue", "profit", "quantity"]
-    orders = priced.groupBy("order_id", *dimensions).agg(*[F.sum(a).alias(a) for a in amounts])
+def kpis_by(orders: DataFrame, *dimensions: str) -> DataFrame:
+    """Revenue, profit, units, orders and margin per `dimension` and non-null `member`."""
     return (
-        orders.unpivot(amounts, list(dimensions), "dimension", "member")
+        orders.unpivot([*_AMOUNTS, "copies"], list(dimensions), "dimension", "member")
         .where("member IS NOT NULL")
         .groupBy("dimension", "member")
         .agg(
-            _total("revenue").alias("revenue"),
-            _total("profit").alias("profit"),
-            sum_or_zero("quantity").alias("units"),
+            _money("revenue").alias("revenue"),
+            _money("profit").alias("profit"),
+            _sum_over_copies("quantity").alias("units"),
             F.count("*").alias("order_count"),
         )
         .withColumn("margin_pct", percent("profit", "revenue"))
@@ -100,7 +91,10 @@ def kpis_by(priced: DataFrame, *dimensions: str) -> DataFrame:
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every ordering customer by frequency, revenue and recency."""
-    return value_per_customer(read_priced_orders(spark, data_dir))
+    orders = read_table(spark, data_dir, "shop_orders")
+    priced = price_orders(orders, read_table(spark, data_dir, "shop_products"))
+    needed = priced.select("order_id", "customer_id", "order_date", "revenue", "profit")
+    return value_per_customer(count_copies(needed))
 
 
 def _orders_with_customer(
@@ -117,7 +111,8 @@ def kpi_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     is_recent = F.expr(f"order_date >= DATE '{FIRST_RECENT_DAY}'")
     orders = _orders_with_customer(spark, data_dir, "segment")
     dated = orders.withColumn("month", F.when(is_recent, F.date_format("order_date", "yyyy-MM")))
-    return kpis_by(dated, "segment", "category", "month")
+    dimensions = ("segment", "category", "month")
+    return kpis_by(count_copies(dated.select("order_id", *_AMOUNTS, *dimensions)), *dimensions)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +150,7 @@ def country_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         index="country",
         across="quarter",
         headings={f"q{quarter}": quarter for quarter in range(1, 5)},
-        aggregate=_total,
+        aggregate=lambda cents: from_cents(sum_or_zero(cents)),
         value="revenue",
         total_row="Total",
         total_column="whole_year",

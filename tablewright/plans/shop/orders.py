@@ -59,12 +59,6 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     return priced.withColumns(amounts).withColumn("profit", F.expr("revenue - cogs"))
 
 
-def read_priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`price_orders` for the shop's tables."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    return price_orders(orders, read_table(spark, data_dir, "shop_products"))
-
-
 def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Priced orders with a `value_tier`, and their customer's `segment` and `country`.
 

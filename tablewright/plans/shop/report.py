@@ -1,11 +1,11 @@
 """The whole shop job, from three CSV exports to the files that the business reads."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.copies import count_copies
 from tablewright.operators.profiling import column_profile
 from tablewright.operators.reshape import stack_tables
 from tablewright.plans.shop.kpis import headline_figures, kpis_by, value_per_customer
@@ -19,14 +19,13 @@ from tablewright.sources.outputs import JobOutput
 from tablewright.sources.staging import materialize
 
 
-def _profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    profiles = {name: column_profile(source) for name, source in sources.items()}
-    return stack_tables(profiles, "table_name")
+def _profile_sources(*counted: DataFrame) -> DataFrame:
+    return stack_tables(dict(zip(SOURCES, map(column_profile, counted))), "table_name")
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw shop tables: rows, repeated rows, types and missing values of every column."""
-    return _profile_sources({name: read_table(spark, data_dir, name) for name in SOURCES})
+    return _profile_sources(*[count_copies(read_table(spark, data_dir, name)) for name in SOURCES])
 
 
 def _cleaning_counts(orders: DataFrame) -> dict[str, int]:
@@ -54,13 +53,14 @@ def run_sales_report(
     cleaning and the headline figures, which are also returned.
     """
     output = JobOutput(spark, "sales_report", output_dir)
-    # Six results read the orders. Parsing CSV is the dearest step, so it is done once.
+    # Six results read the orders, so parsing them and finding their copies is done just once.
     exports = [read_csv_export(spark, input_dir, name) for name in SOURCES]
     sources = run_concurrently(spark, [partial(materialize, export) for export in exports])
-    orders, _, products = sources
-    priced = price_orders(orders, products)
+    orders, customers, products = sources
+    distinct_orders = materialize(count_copies(orders))
+    priced = price_orders(distinct_orders, products)
     headline = headline_figures(priced)
-    profile = _profile_sources(dict(zip(SOURCES, sources)))
+    profile = _profile_sources(distinct_orders, count_copies(customers), count_copies(products))
     figures, *_ = run_concurrently(
         spark,
         [

@@ -1,0 +1,31 @@
+"""Running actions side by side."""
+
+from threading import Barrier
+
+import pytest
+
+from tablewright.session import run_concurrently
+
+
+def test_actions_overlap_and_keep_their_order(spark):
+    both_started = Barrier(2, timeout=30)
+
+    def meet(name: str) -> str:
+        both_started.wait()
+        return name
+
+    assert run_concurrently(spark, [lambda: meet("a"), lambda: meet("b")]) == ["a", "b"]
+
+
+def test_actions_belong_to_the_callers_job_group(spark):
+    context, group = spark.sparkContext, "spark.jobGroup.id"
+    context.setLocalProperty(group, "nightly")
+    try:
+        assert run_concurrently(spark, [lambda: context.getLocalProperty(group)]) == ["nightly"]
+    finally:
+        context.setLocalProperty(group, None)
+
+
+def test_a_failure_reaches_the_caller(spark):
+    with pytest.raises(ZeroDivisionError):
+        run_concurrently(spark, [lambda: 1, lambda: 1 / 0])

@@ -1,0 +1,31 @@
+"""Parsing JSON text and checking its fields. All bodies are made up, many of them broken."""
+
+from pyspark.sql import functions as F
+
+from tablewright.operators.parsing import parse_json_objects
+from tablewright.operators.validation import Choice, Number, Switch, failed_fields, typed_record
+from tests.comparison import assert_rows
+
+RULES = {"age": Number(18, 75, whole=True), "plan": Choice(["1", "b"]), "vip": Switch()}
+
+
+def test_only_one_complete_object_is_a_record(table):
+    objects = ["{}", ' {"age": 1, "age": 2}\n']
+    others = [None, "", "null", "[]", "[{}]", "{} x", "{},{}", "{}]", '{"age": 1', "{'age': 1}"]
+    parsed = parse_json_objects(table("body string", *zip(objects + others)), "body", ["age"])
+    assert_rows(parsed.where("record IS NOT NULL").select("body"), zip(objects))
+
+
+def test_fields_that_break_their_rule_are_named_in_order(table):
+    cases = {
+        '{"age": 18, "plan": "b"}': [],
+        '{"age": "75", "plan": "1", "vip": true, "other": 1}': [],
+        '{"age": 40.0, "plan": "B"}': ["plan"],
+        '{"age": 33.5, "plan": 1, "vip": null}': ["age", "plan", "vip"],
+        '{"age": true, "plan": "b", "vip": "true"}': ["age", "vip"],
+        '{"age": 1e999, "plan": "b "}': ["age", "plan"],
+        '{"nested": {"age": 30, "plan": "b"}}': ["age", "plan"],
+    }
+    parsed = parse_json_objects(table("body string", *zip(cases)), "body", list(RULES))
+    failed = failed_fields(typed_record(F.col("record"), RULES), RULES)
+    assert_rows(parsed.select("body", failed), cases.items())
