@@ -1,7 +1,119 @@
-"""`python -m tablewright`."""
+"""The command line: run one job on an input folder, with its outputs in another."""
 
+import argparse
+import importlib
+import inspect
+import logging
 import sys
+from collections.abc import Callable, Sequence
 
-from tablewright.cli import main
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-sys.exit(main())
+from tablewright.plans import (
+    credit_risk,
+    image_analysis,
+    loan_exploration,
+    loan_grades,
+    model_evaluation,
+    price_series,
+    raw_feeds,
+    retrieval,
+    review_texts,
+    run_tracking,
+    sales,
+    service_requests,
+    workforce,
+)
+from tablewright.sources.folders import output_folder
+
+Job = Callable[..., DataFrame]
+
+RESULT_FOLDER = "job_result"
+
+COMMANDS: dict[str, Job] = {
+    "sales-report": sales.run_sales_report,
+    "workforce-report": workforce.run_workforce_report,
+    "ingest-users": raw_feeds.run_csv_ingest,
+    "stack-user-feeds": raw_feeds.run_feed_union,
+    "log-summary": raw_feeds.run_user_summary,
+    "explore-loans": loan_exploration.eda_report,
+    "credit-prepare": credit_risk.prepare_features,
+    "credit-train": credit_risk.train_on_processed,
+    "credit-score": credit_risk.score_with_saved_model,
+    "credit-tracked-run": credit_risk.tracked_run,
+    "grade-release": loan_grades.release_best_model,
+    "grade-loans": loan_grades.grade_with_champion,
+    "score-purchases": service_requests.batch_scoring,
+    "evaluate-binary": model_evaluation.run_binary_report,
+    "evaluate-multiclass": model_evaluation.multiclass_report,
+    "run-report": run_tracking.reproducibility_report,
+    "update-registry": run_tracking.registry_state,
+    "encode-reviews": review_texts.encoded_dataset,
+    "review-sentiment": review_texts.sentiment_classifier,
+    "classify-images": image_analysis.label_classifier,
+    "retrieval-recall": retrieval.recall_report,
+    "forecast-prices": price_series.forecast_prices,
+}
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state lives on disk, not in the heap, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def _find_job(name: str) -> Job:
+    if name in COMMANDS:
+        return COMMANDS[name]
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"tablewright.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job named {name}") from None
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job named on the command line; the result is the exit status."""
+    listing = [f"  {name:20} {job.__doc__.splitlines()[0]}" for name, job in COMMANDS.items()]
+    parser = argparse.ArgumentParser(
+        prog="tablewright",
+        description=f"Run a job. The table that it returns is stored as <output>/{RESULT_FOLDER}.",
+        epilog="\n".join(["commands:", *listing]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument(
+        "job", type=_find_job, help="a command, or a job's path such as plans.sales.kpi_breakdown"
+    )
+    parser.add_argument("--input", required=True, help="the folder that the job reads")
+    parser.add_argument("--output", required=True, help="the folder for the job's outputs")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("tablewright").config(map=SESSION_SETTINGS)
+    spark = (builder.master(options.master) if options.master else builder).getOrCreate()
+
+    writes_files = "output_dir" in inspect.signature(options.job).parameters
+    try:
+        output_dir = output_folder(spark, options.output, RESULT_FOLDER)
+        result = options.job(spark, options.input, *([output_dir] if writes_files else []))
+    except (FileNotFoundError, FileExistsError, AnalysisException) as error:
+        print(error, file=sys.stderr)
+        return 1
+    result.write.mode("overwrite").parquet(f"{output_dir}/{RESULT_FOLDER}")
+    spark.read.parquet(f"{output_dir}/{RESULT_FOLDER}").show(truncate=40)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

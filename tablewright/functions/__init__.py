@@ -1,11 +1 @@
-"""Column expressions built from Spark's own functions; none of them runs Python per row."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column name wherever a column is expected, as Spark's functions do."""
-    return F.col(value) if isinstance(value, str) else value
+"""Column expressions that several jobs need, built from Spark's own functions."""

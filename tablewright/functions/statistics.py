@@ -1,70 +1,36 @@
-"""Aggregates with the conventions of descriptive statistics.
+"""Sample moments with the conventions of descriptive statistics.
 
-Merging partial moments can leave a rounding residue for a constant column, which then blows up
-z-scores and skewness. The aggregates here give exactly 0 in that case.
+Spark's `skewness` and `kurtosis` are the population forms. And when Spark merges the partial
+moments of a constant column, a rounding residue can remain, which then blows up z-scores and
+skewness. The aggregates here are bias-corrected, and exactly 0 for a constant column.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions import ColumnOrName, as_column
 
-TUKEY_FACTOR = 1.5
-Z_95 = 1.96
+def _guarded(statistic: Column, column: str, fewest_values: int) -> Column:
+    return (
+        F.when(F.count(column) < fewest_values, None)
+        .when(F.min(column) == F.max(column), 0.0)
+        .otherwise(statistic)
+    )
 
 
-def is_constant(value: ColumnOrName) -> Column:
-    """True if all non-null values are equal; null without values."""
-    return F.min(value) == F.max(value)
-
-
-def sum_or_zero(value: ColumnOrName) -> Column:
-    """A sum that is 0, not null, without values."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def _moment(value: ColumnOrName, fewest_values: int, statistic: Column) -> Column:
-    guarded = F.when(is_constant(value), 0.0).otherwise(statistic)
-    return F.when(F.count(value) >= fewest_values, guarded)
-
-
-def sample_std(value: ColumnOrName) -> Column:
+def sample_std(column: str) -> Column:
     """The standard deviation with divisor n - 1; null below two values."""
-    return _moment(value, 2, F.stddev_samp(value))
+    return _guarded(F.stddev_samp(column), column, fewest_values=2)
 
 
-def sample_skewness(value: ColumnOrName) -> Column:
+def sample_skewness(column: str) -> Column:
     """The bias-corrected skewness G1; null below three values."""
-    n = F.count(value).cast("double")
-    return _moment(value, 3, F.skewness(value) * F.try_divide(F.sqrt(n * (n - 1)), n - 2))
+    n = F.count(column).cast("double")
+    correction = F.try_divide(F.sqrt(n * (n - 1)), n - 2)
+    return _guarded(F.skewness(column) * correction, column, fewest_values=3)
 
 
-def sample_kurtosis(value: ColumnOrName) -> Column:
+def sample_kurtosis(column: str) -> Column:
     """The bias-corrected excess kurtosis G2; null below four values."""
-    n = F.count(value).cast("double")
+    n = F.count(column).cast("double")
     correction = F.try_divide(n - 1, (n - 2) * (n - 3))
-    return _moment(value, 4, ((n + 1) * F.kurtosis(value) + 6) * correction)
-
-
-def centre(value: ColumnOrName) -> Column:
-    """The mean, exact for a constant column so that centred values are exactly 0."""
-    return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
-
-
-def scale(value: ColumnOrName) -> Column:
-    """The population standard deviation, or 1 where there is no spread to divide by."""
-    return F.when(~is_constant(value), F.stddev_pop(value)).otherwise(1.0)
-
-
-def tukey_fences(q1: ColumnOrName, q3: ColumnOrName) -> tuple[Column, Column]:
-    """The lower and upper bound outside which a value is an outlier by the quartile rule."""
-    q1, q3 = as_column(q1), as_column(q3)
-    reach = TUKEY_FACTOR * (q3 - q1)
-    return q1 - reach, q3 + reach
-
-
-def proportion_interval(rate: ColumnOrName, trials: ColumnOrName) -> tuple[Column, Column]:
-    """The ends of the normal-approximation 95% interval of a proportion."""
-    rate = as_column(rate)
-    margin = Z_95 * F.sqrt(F.try_divide(rate * (1 - rate), trials))
-    return rate - margin, rate + margin
+    return _guarded(((n + 1) * F.kurtosis(column) + 6) * correction, column, fewest_values=4)

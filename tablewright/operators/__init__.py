@@ -1 +1 @@
-"""Table operators: functions from DataFrames to DataFrames that know no particular data set."""
+"""Algorithms that several jobs need and that know no particular data set."""

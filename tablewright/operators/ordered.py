@@ -14,7 +14,7 @@ result does not depend on where the cuts fall::
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
@@ -22,10 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablewright.functions import ColumnOrName, as_column
-from tablewright.functions.numeric import flag
-from tablewright.sources.files import MICROSECONDS
-from tablewright.sources.staging import is_small, task_rows
+from tablewright.operators.parallelism import is_small, task_rows
 
 Span = Literal["earlier", "later", "group"]
 
@@ -35,6 +32,11 @@ _BORROWED = "_borrowed"
 _SAMPLES_PER_SLICE = 16
 # The start of the first slice: a point whose fields are all null.
 _BEFORE_ALL = "{}"
+# Cuts travel as JSON, and Spark's default patterns would drop their microseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -66,32 +68,34 @@ def _add(within: Column, carried: Column) -> Column:
     return F.coalesce(within + carried, within, carried)
 
 
-def running_sum(value: ColumnOrName) -> Carried:
+def _prefer_carried(within: Column, carried: Column) -> Column:
+    return F.coalesce(carried, within)
+
+
+def running_sum(value: str) -> Carried:
     """The sum over the group's rows up to and including this one."""
-    return Carried(as_column(value), "earlier", F.sum, lambda v, _: F.sum(v), _add)
+    return Carried(F.col(value), "earlier", F.sum, lambda v, _: F.sum(v), _add)
 
 
 def position() -> Carried:
     """The row's position in its group, counted from 0."""
-    return replace(running_sum(F.lit(1)), finish=lambda rows_so_far: rows_so_far - 1)
+    return Carried(F.lit(1), "earlier", F.sum, lambda v, _: F.sum(v), _add, lambda rows: rows - 1)
 
 
-def group_sum(value: ColumnOrName) -> Carried:
+def group_sum(value: str) -> Carried:
     """The sum over all rows of the group."""
-    return Carried(
-        as_column(value), "group", F.sum, lambda v, _: F.sum(v), lambda a, b: F.coalesce(b, a)
-    )
+    return Carried(F.col(value), "group", F.sum, lambda v, _: F.sum(v), _prefer_carried)
 
 
 def group_size() -> Carried:
     """The number of rows in the group."""
-    return group_sum(F.lit(1))
+    return Carried(F.lit(1), "group", F.sum, lambda v, _: F.sum(v), _prefer_carried)
 
 
-def _closest_known(value: ColumnOrName, span: Span) -> Carried:
+def _closest_known(value: str, span: Span) -> Carried:
     pick = F.max_by if span == "earlier" else F.min_by
     return Carried(
-        as_column(value),
+        F.col(value),
         span,
         partial(F.last, ignorenulls=True),
         lambda v, sort_key: pick(v, F.when(v.isNotNull(), sort_key)),
@@ -99,29 +103,29 @@ def _closest_known(value: ColumnOrName, span: Span) -> Carried:
     )
 
 
-def last_known(value: ColumnOrName) -> Carried:
+def last_known(value: str) -> Carried:
     """The closest non-null value at or before this row."""
     return _closest_known(value, "earlier")
 
 
-def next_known(value: ColumnOrName) -> Carried:
+def next_known(value: str) -> Carried:
     """The closest non-null value at or after this row."""
     return _closest_known(value, "later")
 
 
-def lagged(value: ColumnOrName, rows: int = 1) -> Trailing:
+def lagged(value: str, rows: int = 1) -> Trailing:
     """The value `rows` rows earlier."""
     return Trailing(rows, F.lag(value, rows).over)
 
 
-def preceding_values(value: ColumnOrName, rows: int) -> Trailing:
+def preceding_values(value: str, rows: int) -> Trailing:
     """The list of the non-null values in the `rows` rows before this one, oldest first."""
     return Trailing(rows, lambda window: F.collect_list(value).over(window.rowsBetween(-rows, -1)))
 
 
 def rolling(
-    aggregate: Callable[[ColumnOrName], Column],
-    value: ColumnOrName,
+    aggregate: Callable[[str], Column],
+    value: str,
     rows: int,
     min_values: int | None = None,
 ) -> Trailing:
@@ -141,7 +145,7 @@ def over_order(
     """Add one column per output, computed along `order` within the groups of `keys`.
 
     `order` is ascending, nulls first, and must be unique within a group. Without keys the whole
-    table is one group. A large input is scanned more than once, so `stage` a costly one first.
+    table is one group. A large input is scanned more than once, so stage a costly one first.
     """
     trailing = {name: step for name, step in outputs.items() if isinstance(step, Trailing)}
     carried = {name: step for name, step in outputs.items() if isinstance(step, Carried)}
@@ -204,7 +208,7 @@ def _sample_cuts(points: DataFrame, spacing: int) -> list[Row]:
         points.sample(fraction=min(1.0, spacing / slice_rows), seed=0)
         .agg(F.sort_array(F.collect_list(_POINT)).alias("sample"))
         .select(F.explode(F.filter("sample", ends_a_full_slice)).alias("cut"))
-        .select(F.col("cut._group").alias("group"), F.to_json("cut", MICROSECONDS).alias("json"))
+        .select(F.col("cut._group").alias("group"), F.to_json("cut", _EXACT_TIMES).alias("json"))
         .collect()
     )
 
@@ -220,7 +224,8 @@ def _count_starts(located: DataFrame, starts: Sequence[str]) -> DataFrame:
     for bit in reversed(range(len(starts).bit_length())):
         probed = ",".join(starts[2**bit - 1 :: 2 ** (bit + 1)])
         start = F.get(F.from_json(F.lit(f"[{probed}]"), points_type), _SLICE)
-        located = located.withColumn(_SLICE, 2 * F.col(_SLICE) + flag(start <= F.col(_POINT)))
+        has_begun = F.when(start <= F.col(_POINT), 1).otherwise(0)
+        located = located.withColumn(_SLICE, 2 * F.col(_SLICE) + has_begun)
     return located
 
 

@@ -1,98 +1,66 @@
-"""Exact quantiles, ranks and modes for groups of any size.
+"""Exact quantiles for groups of any size.
 
 Spark's `percentile` and `median` gather a group's distinct values in the memory of one task.
 Here the values are counted, the counts are summed in value order by sliced windows, and the
 value at a wanted rank is read off the running sum.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import ColumnOrName, as_column
-from tablewright.functions.binning import tier
-from tablewright.functions.numeric import finite, is_finite
 from tablewright.operators.ordered import group_sum, over_order, running_sum
-from tablewright.operators.ranking import first_per_key
-from tablewright.operators.reshape import melt_numbers
-from tablewright.sources.staging import stage
+from tablewright.operators.parallelism import stage_if_large
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-
-def distribution(frame: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """One row per group and distinct non-null `value`.
+def distribution(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """One row per group and distinct non-null `value` of a column.
 
     `n` counts its rows, `through` the group's rows up to that value and `size` all of them.
     """
-    counts = (
-        frame.select(*keys, as_column(value).alias("value"))
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "value")
+    counts = stage_if_large(
+        frame.where(F.col(column).isNotNull())
+        .groupBy(*keys, F.col(column).alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    return over_order(stage(counts), keys, ["value"], through=running_sum("n"), size=group_sum("n"))
+    return over_order(counts, keys, ["value"], through=running_sum("n"), size=group_sum("n"))
 
 
 def linear_quantile(probability: float) -> Column:
     """Aggregate a `distribution` to the linearly interpolated quantile."""
-    rank = f"(size - 1) * {probability!r}D"
-    below = f"double(min(if(through > floor({rank}), value, NULL)))"
-    above = f"double(min(if(through > ceil({rank}), value, NULL)))"
-    return F.expr(f"{below} + ({above} - {below}) * max({rank} - floor({rank}))")
-
-
-def nearest_quantile(probability: float) -> Column:
-    """Aggregate a `distribution` to the value nearest to the quantile, the higher one on a tie."""
-    return F.expr(f"min(if(through > floor((size - 1) * {probability!r}D + 0.5D), value, NULL))")
-
-
-def average_rank_descending() -> Column:
-    """In a `distribution`: the rank from the top, tied rows sharing the mean of their places."""
-    return F.expr("size - through + (n + 1) / 2")
+    rank = (F.col("size") - 1) * float(probability)
+    value = F.col("value").cast("double")
+    below = F.min(F.when(F.col("through") > F.floor(rank), value))
+    above = F.min(F.when(F.col("through") > F.ceil(rank), value))
+    return below + (above - below) * F.max(rank - F.floor(rank))
 
 
 def group_quantiles(
-    frame: DataFrame,
-    keys: Sequence[str],
-    value: ColumnOrName,
-    probabilities: Mapping[str, float],
-    interpolate: bool = True,
+    frame: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
     """One row per group that has values, with one column per named probability."""
-    quantile = linear_quantile if interpolate else nearest_quantile
-    columns = [quantile(probability).alias(name) for name, probability in probabilities.items()]
-    return distribution(frame, keys, value).groupBy(*keys).agg(*columns)
+    quantiles = [linear_quantile(share).alias(name) for name, share in probabilities.items()]
+    return distribution(frame, keys, column).groupBy(*keys).agg(*quantiles)
 
 
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """The quantiles of each column's finite values, in one pass; None where there are none."""
-    values = melt_numbers(frame, [], columns).where(is_finite("value"))
+    values = (
+        frame.select(*[F.col(name).cast("double") for name in columns])
+        .unpivot([], list(columns), "column_name", "value")
+        .where(F.abs("value") < math.inf)
+    )
     named = {f"q{index}": probability for index, probability in enumerate(probabilities)}
     rows = group_quantiles(values, ["column_name"], "value", named).collect()
     found = {name: quantiles for name, *quantiles in rows}
     return {name: found.get(name, [None] * len(named)) for name in columns}
 
 
-def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The median of each column's finite values."""
-    return {name: median for name, (median,) in column_quantiles(frame, columns, [0.5]).items()}
-
-
-def quantile_tier(frame: DataFrame, column: str, labels: Sequence[Any]) -> Column:
-    """Label a column by equal-frequency tiers. Unlike with `ntile`, equal values share a tier."""
-    shares = [index / len(labels) for index in range(1, len(labels))]
-    edges = column_quantiles(frame, [column], shares)[column]
-    return tier(finite(F.col(column).cast("double")), edges, labels)
-
-
-def column_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
-    """The most frequent non-null value of columns of one type, the smallest one on ties."""
-    values = frame.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
-    counts = values.groupBy("column_name", "value").count()
-    modes = first_per_key(counts, ["column_name"], [F.desc("count"), "value"])
-    return dict.fromkeys(columns) | dict(modes.select("column_name", "value").collect())
+def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The median of each column that has finite values, in the form that `fillna` takes."""
+    medians = column_quantiles(frame, columns, [0.5])
+    return {name: median for name, (median,) in medians.items() if median is not None}

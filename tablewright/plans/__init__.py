@@ -1,6 +1,6 @@
-"""The batch jobs, one package per subject.
+"""The batch jobs, one module per subject.
 
 A job takes a session and the folder of the input tables and returns a DataFrame. Jobs that also
-leave files behind take an `output_dir`. The `sql` folder of a package states the results of its
+leave files behind take an `output_dir`. The files in `sql/<module>` state the results of a module's
 jobs a second time, in DuckDB's SQL, for the tests to compare with.
 """

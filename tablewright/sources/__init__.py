@@ -1 +1 @@
-"""Reading and writing: declared schemas, file formats, shared storage and job outputs."""
+"""Declared schemas, the folders that jobs write to, and two stores on Parquet files."""

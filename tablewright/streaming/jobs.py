@@ -1,130 +1,272 @@
-"""The streaming jobs. Run one again with the same `output_dir` to take in new files.
+"""Streaming jobs that keep stored tables up to date.
 
-These jobs promise exact results however late a row or its copy arrives, so they set no
-watermark and their state keeps every key. On a cluster, use the RocksDB state store.
+Each job takes in everything that has arrived and then stops. Its offsets and state are
+checkpointed beside its outputs, so running it again with the same `output_dir` resumes: new files
+are taken in, and a batch that was cut short is handed to the sink again under the same number.
+
+The results are exact however late a row or its copy arrives. The jobs therefore set no watermark,
+and their state keeps every key. On a cluster, use the RocksDB state store.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import month_start
-from tablewright.functions.numeric import is_finite
 from tablewright.functions.statistics import sample_std
-from tablewright.operators.copies import drop_copies
-from tablewright.operators.reshape import stack_tables
-from tablewright.plans.feeds.logs import parse_request_lines
-from tablewright.plans.serving import purchases
-from tablewright.plans.shop.orders import sold
-from tablewright.sources.batch_tables import AppendTable
-from tablewright.sources.catalog import read_table
-from tablewright.sources.outputs import JobOutput
-from tablewright.sources.staging import fits_broadcast
-from tablewright.streaming.runner import catch_up, keep_current, table_stream
-from tablewright.tracking.runs import RUN_KINDS, newest_event
-
-# Streaming joins get no adaptive skew handling, so a large catalogue is copied this many times.
-_CATALOGUE_COPIES = 32
-_LATENCY_SKETCH_ACCURACY = 1000
-
-
-def _with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
-    catalogue = products.select("product_id", "category")
-    if fits_broadcast(catalogue):
-        return orders.join(F.broadcast(catalogue), "product_id", "left")
-    copies = catalogue.withColumn("salt", F.expr(f"explode(sequence(0, {_CATALOGUE_COPIES - 1}))"))
-    salted = orders.withColumn("salt", F.pmod(F.hash("order_id"), _CATALOGUE_COPIES))
-    return salted.join(copies, ["product_id", "salt"], "left")
+from tablewright.operators.parallelism import is_small
+from tablewright.plans.raw_feeds import LOG_TIME
+from tablewright.plans.sales import REPORT_DATE
+from tablewright.plans.service_requests import (
+    BATCH_ENDPOINT,
+    SINGLE_ENDPOINT,
+    check_purchases,
+    score_purchases,
+)
+from tablewright.sources.folders import find_paths, output_folder
+from tablewright.sources.schemas import (
+    API_REQUESTS,
+    EMPLOYEES,
+    PRICE_HISTORY,
+    RAW_LINES,
+    SHOP_ORDERS,
+    SHOP_PRODUCTS,
+    TRACKING_EVENTS,
+)
+from tablewright.sources.stores import UpsertTable
+
+BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
+
+# A stream cannot be sampled for hot keys, so a large catalogue is copied this many times.
+CATALOGUE_SALTS = 32
+
+REQUEST_LINE = r"\[REQ\] method=([^ ]+) path=([^ ]+) status=(\d{3}) latency_ms=(\d+(?:\.\d+)?)\z"
+LATENCY_SKETCH_ACCURACY = 1000
+RUN_KINDS = ["status", "param", "tag", "artifact", "metric"]
+
+
+def plan_backlog(spark: SparkSession, table_path: str, output_dir: str) -> tuple[str, int]:
+    """The folder to stream a table from, and how many files make a batch of its backlog.
+
+    A table that is a folder is streamed where it lies. A single file cannot be cut into batches,
+    so the first run cuts it into a few files in `<output_dir>/landing`.
+    """
+    folder, table = table_path, spark.read.parquet(table_path)
+    if not find_paths(spark, f"{table_path}/*"):
+        folder = f"{output_dir}/landing"
+        if not find_paths(spark, f"{folder}/_SUCCESS"):
+            rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    files_per_batch = math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES)
+    return folder, min(files_per_batch, MAX_FILES_PER_BATCH)
+
+
+def thin_out_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch.
+
+    On a stream, `dropDuplicates` shuffles every copy, so a retry storm would land in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(first_of_each, stream.schema)
 
 
 def monthly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep orders and units per month and category, counting a resent order once."""
-    output = JobOutput(spark, "monthly_orders", output_dir)
-    arrivals = sold(table_stream(spark, data_dir, "shop_orders", output))
-    needed = arrivals.select("order_id", "product_id", "order_date", "quantity")
-    orders = drop_copies(needed, "order_id")
+    output_dir = output_folder(spark, output_dir, "landing")
+    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/shop_orders.parquet", output_dir)
+    arrivals = (
+        spark.readStream.schema(SHOP_ORDERS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+        .where((F.col("quantity") > 0) & (F.col("order_date") <= REPORT_DATE))
+        .select("order_id", "product_id", "order_date", "quantity")
+    )
+    orders = thin_out_copies(arrivals, "order_id").dropDuplicates(["order_id"])
+
+    products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
+    catalogue = products.select("product_id", "category")
+    if is_small(catalogue):
+        categorised = orders.join(F.broadcast(catalogue), "product_id", "left")
+    else:
+        salted = orders.withColumn("salt", F.pmod(F.hash("order_id"), CATALOGUE_SALTS))
+        repeated = catalogue.withColumn("salt", F.explode(F.lit(list(range(CATALOGUE_SALTS)))))
+        categorised = salted.join(repeated, ["product_id", "salt"], "left")
+
     figures = (
-        _with_category(orders, read_table(spark, data_dir, "shop_products"))
-        .fillna({"category": "Unknown"})
-        .groupBy(month_start("order_date").alias("month_start"), "category")
+        categorised.fillna({"category": "Unknown"})
+        .groupBy(F.trunc("order_date", "month").alias("month_start"), "category")
         .agg(
             F.count("*").alias("order_count"),
             F.sum("quantity").alias("units"),
             F.avg("quantity").alias("avg_quantity"),
         )
     )
-    return keep_current(figures, ["month_start", "category"], output)
+
+    result = UpsertTable(spark, f"{output_dir}/result", figures.schema, ["month_start", "category"])
+    query = (
+        figures.writeStream.outputMode("update")
+        .foreachBatch(result.upsert)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return result.current_rows()
 
 
 def moving_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the mean and spread of each product's price over seven days, sliding by one day."""
-    output = JobOutput(spark, "moving_price", output_dir)
+    output_dir = output_folder(spark, output_dir, "landing")
+    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/price_history.parquet", output_dir)
     windows = (
-        table_stream(spark, data_dir, "price_history", output)
-        .where(is_finite("price"))
+        spark.readStream.schema(PRICE_HISTORY)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+        .where(F.abs("price") < math.inf)
         .groupBy("product_id", F.window("quoted_at", "7 days", "1 day"))
         .agg(
             F.count("*").alias("n"),
             F.avg("price").alias("mean_price"),
             sample_std("price").alias("std_price"),
         )
-        .withColumn("window", F.expr("date(window.start)"))
-        .withColumnRenamed("window", "window_start")
+        .withColumn("window_start", F.col("window.start").cast("date"))
+        .select("product_id", "window_start", "n", "mean_price", "std_price")
     )
-    return keep_current(windows, ["product_id", "window_start"], output)
+
+    keys = ["product_id", "window_start"]
+    result = UpsertTable(spark, f"{output_dir}/result", windows.schema, keys)
+    query = (
+        windows.writeStream.outputMode("update")
+        .foreachBatch(result.upsert)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return result.current_rows()
 
 
 def first_employee_record(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each employee's earliest row of the export, even if a later one arrives first."""
-    output = JobOutput(spark, "first_employee_record", output_dir)
+    output_dir = output_folder(spark, output_dir, "landing")
+    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/employees.parquet", output_dir)
     record = F.struct("row_no", "name", "dept", "salary", "rating")
     people = (
-        table_stream(spark, data_dir, "employees", output)
+        spark.readStream.schema(EMPLOYEES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
         .groupBy("emp_id")
         .agg(F.min(record).alias("first"), F.count("*").alias("times_seen"))
         .select("emp_id", "first.*", "times_seen")
     )
-    return keep_current(people, ["emp_id"], output)
+
+    result = UpsertTable(spark, f"{output_dir}/result", people.schema, ["emp_id"])
+    query = (
+        people.writeStream.outputMode("update")
+        .foreachBatch(result.upsert)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return result.current_rows()
 
 
 def latency_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep requests, errors and latency per hour and route; the percentiles come from a sketch."""
-    output = JobOutput(spark, "latency_monitor", output_dir)
-    lines = table_stream(spark, data_dir, "raw_lines", output).where("feed = 'app_log'")
-    percentiles = F.percentile_approx("latency_ms", [0.5, 0.95], _LATENCY_SKETCH_ACCURACY)
-    into_hour = F.make_dt_interval(mins=F.minute("logged_at"), secs=F.second("logged_at"))
-    routes = (
-        parse_request_lines(lines)
-        .groupBy((F.col("logged_at") - into_hour).alias("hour_start"), "method", "path")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
-            F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
-            F.avg("latency_ms").alias("avg_ms"),
-            F.max("latency_ms").alias("max_ms"),
-            percentiles[0].alias("p50_ms"),
-            percentiles[1].alias("p95_ms"),
+    output_dir = output_folder(spark, output_dir, "landing")
+    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/raw_lines.parquet", output_dir)
+    requests = (
+        spark.readStream.schema(RAW_LINES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+        .where((F.col("feed") == "app_log") & F.col("line").rlike(REQUEST_LINE))
+        .select(
+            F.regexp_substr("line", F.lit(LOG_TIME)).try_cast("timestamp_ntz").alias("logged_at"),
+            F.regexp_extract("line", REQUEST_LINE, 1).alias("method"),
+            F.regexp_extract("line", REQUEST_LINE, 2).alias("path"),
+            F.regexp_extract("line", REQUEST_LINE, 3).try_cast("int").alias("status"),
+            F.regexp_extract("line", REQUEST_LINE, 4).try_cast("double").alias("latency_ms"),
         )
+        .where(F.col("logged_at").isNotNull())
     )
-    return keep_current(routes, ["hour_start", "method", "path"], output)
+
+    # `date_trunc` would go through the session's time zone and its daylight saving gaps.
+    into_hour = F.make_dt_interval(mins=F.minute("logged_at"), secs=F.second("logged_at"))
+    hour_start = (F.col("logged_at") - into_hour).alias("hour_start")
+    percentiles = F.percentile_approx("latency_ms", [0.5, 0.95], LATENCY_SKETCH_ACCURACY)
+    routes = requests.groupBy(hour_start, "method", "path").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.avg("latency_ms").alias("avg_ms"),
+        F.max("latency_ms").alias("max_ms"),
+        percentiles[0].alias("p50_ms"),
+        percentiles[1].alias("p95_ms"),
+    )
+
+    keys = ["hour_start", "method", "path"]
+    result = UpsertTable(spark, f"{output_dir}/result", routes.schema, keys)
+    query = (
+        routes.writeStream.outputMode("update")
+        .foreachBatch(result.upsert)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return result.current_rows()
 
 
 def run_store_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the current status, params, tags, artifacts and metrics of every training run."""
-    output = JobOutput(spark, "run_store_upsert", output_dir)
+    output_dir = output_folder(spark, output_dir, "landing")
+    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/tracking_events.parquet", output_dir)
+    events = (
+        spark.readStream.schema(TRACKING_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+        .where(F.col("kind").isin(RUN_KINDS))
+        .withColumn("num_value", F.nanvl("num_value", F.lit(None)))
+    )
+
+    # For a metric the highest step decides; after that, and for other kinds, the latest time.
     keys = ["experiment", "run_id", "kind", "name"]
-    fields = ["event_id", "logged_at", "text_value", "num_value", "step"]
-    events = table_stream(spark, data_dir, "tracking_events", output)
+    metric_step = F.when(F.col("kind") == "metric", F.col("step")).alias("metric_step")
+    event = F.struct(metric_step, "logged_at", "event_id", "text_value", "num_value", "step")
     current = (
-        drop_copies(events.where(F.col("kind").isin(*RUN_KINDS)), "event_id")
+        thin_out_copies(events, "event_id")
+        .dropDuplicates(["event_id"])
         .groupBy(*keys)
-        .agg(newest_event().alias("event"), F.count("*").alias("n_events"))
-        .select(*keys, *[f"event.{field}" for field in fields], "n_events")
+        .agg(F.max(event).alias("event"), F.count("*").alias("n_events"))
+        .select(*keys, "event.*", "n_events")
+        .select(*keys, "event_id", "logged_at", "text_value", "num_value", "step", "n_events")
+    )
+
+    result = UpsertTable(spark, f"{output_dir}/result", current.schema, keys)
+    query = (
+        current.writeStream.outputMode("update")
+        .foreachBatch(result.upsert)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    return keep_current(current, keys, output)
+    query.awaitTermination()
+    return result.current_rows()
 
 
 def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,23 +274,49 @@ def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns one row per request, read back from those two tables.
     """
-    output = JobOutput(spark, "request_scoring", output_dir)
-    checked = purchases.check_requests(table_stream(spark, data_dir, "api_requests", output))
-    scores = AppendTable(spark, output.path("scores"), purchases.score_records(checked).schema)
-    quarantine = AppendTable(spark, output.path("quarantine"), purchases.rejected(checked).schema)
+    output_dir = output_folder(spark, output_dir, "landing")
+    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/api_requests.parquet", output_dir)
+    arrivals = (
+        spark.readStream.schema(API_REQUESTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+        .where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
+        .select("request_id", "endpoint", "body")
+    )
+    requests = thin_out_copies(arrivals, "request_id").dropDuplicates(["request_id"])
+    checked = check_purchases(requests)
+
+    scores = UpsertTable(
+        spark, f"{output_dir}/scores", score_purchases(checked).schema, ["request_id", "item_index"]
+    )
+    quarantine = UpsertTable(
+        spark, f"{output_dir}/quarantine", checked.drop("records").schema, ["request_id"]
+    )
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            scores.write(purchases.score_records(batch), batch_id)
-            quarantine.write(purchases.rejected(batch), batch_id)
+            scores.upsert(score_purchases(batch), batch_id)
+            quarantine.upsert(batch.where(F.col("reason").isNotNull()).drop("records"), batch_id)
         finally:
             batch.unpersist()
 
-    catch_up(checked, output, "append", route)
-    stored = stack_tables({"scores": scores.read(), "quarantine": quarantine.read()}, "stored_in")
-    return stored.groupBy("request_id", F.expr("stored_in = 'scores' AS accepted")).agg(
-        F.count("probability").cast("int").alias("n_records"),
-        F.count_if(F.col("label") == "buy").cast("int").alias("n_buy"),
-        F.avg("probability").alias("mean_score"),
+    query = (
+        checked.writeStream.foreachBatch(route)
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+    accepted = scores.current_rows().withColumn("accepted", F.lit(True))
+    rejected = quarantine.current_rows().select("request_id", F.lit(False).alias("accepted"))
+    return (
+        accepted.unionByName(rejected, allowMissingColumns=True)
+        .groupBy("request_id", "accepted")
+        .agg(
+            F.count("probability").cast("int").alias("n_records"),
+            F.count_if(F.col("label") == "buy").cast("int").alias("n_buy"),
+            F.avg("probability").alias("mean_score"),
+        )
     )

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tablewright.sources.catalog import SCHEMAS
+from tests.tables import SCHEMAS
 
 TOLERANCE = 1e-8
 
@@ -45,7 +45,7 @@ def assert_rows(
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each catalog table in the folder."""
+    """An in-memory DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
@@ -62,6 +62,18 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None
     assert_rows(frame, expected.fetchall())
 
 
-def read_report(folder: Path, name: str):
-    """A JSON report that a job wrote."""
-    return json.loads((folder / f"{name}.json").read_text(encoding="utf-8"))
+def read_lines(folder: Path) -> list[str]:
+    """The lines of the text files that Spark wrote into a folder."""
+    parts = sorted(folder.glob("part-*"))
+    return "".join(part.read_text(encoding="utf-8") for part in parts).split("\n")[:-1]
+
+
+def read_records(folder: Path) -> list[dict]:
+    """The objects of the JSON lines that Spark wrote into a folder."""
+    return [json.loads(line) for line in read_lines(folder)]
+
+
+def read_report(folder: Path, name: str) -> dict:
+    """A report that a job wrote as one JSON object."""
+    (report,) = read_records(folder / name)
+    return report

@@ -7,19 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import build_session
+from tablewright.__main__ import SESSION_SETTINGS
 from tests.tables import as_if_large, frame_of, write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

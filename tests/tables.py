@@ -1,4 +1,4 @@
-"""Building input tables for tests, among them a small, hostile copy of the whole catalog.
+"""Building input tables for tests, among them a small, hostile version of every table.
 
 Every row here is made up for the tests, including the broken requests and log lines.
 """
@@ -17,8 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.sources.catalog import SCHEMAS
-from tablewright.sources.staging import MIN_TASK_ROWS_SETTING, SMALL_BYTES_SETTING
+from tablewright.operators.parallelism import MIN_TASK_ROWS_SETTING, SMALL_BYTES_SETTING
+from tablewright.sources import schemas
+
+SCHEMAS = {
+    "shop_orders": schemas.SHOP_ORDERS,
+    "shop_customers": schemas.SHOP_CUSTOMERS,
+    "shop_products": schemas.SHOP_PRODUCTS,
+    "price_history": schemas.PRICE_HISTORY,
+    "employees": schemas.EMPLOYEES,
+    "credit_applications": schemas.APPLICATIONS,
+    "api_requests": schemas.API_REQUESTS,
+    "raw_lines": schemas.RAW_LINES,
+    "tracking_events": schemas.TRACKING_EVENTS,
+    "model_outputs": schemas.MODEL_OUTPUTS,
+    "image_pairs": schemas.IMAGE_PAIRS,
+    "reviews": schemas.REVIEWS,
+    "embeddings": schemas.EMBEDDINGS,
+}
 
 NAN, INF = math.nan, math.inf
 NOT_FINITE = (None, NAN, INF, -INF)
@@ -70,7 +86,7 @@ def frame_of(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict])
 
 
 def write_table(folder: Path, name: str, rows: Iterable[Sequence | dict], part: str = "") -> str:
-    """Write a catalog table as one file, or add the file `part` to a table of several."""
+    """Write an input table as one file, or add the file `part` to a table of several."""
     path = folder / f"{name}.parquet"
     if part:
         path.mkdir(parents=True, exist_ok=True)
@@ -349,6 +365,6 @@ class _Odd(random.Random):
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
-    """Write every catalog table full of nulls, NaN, ties, copies, hot keys and broken text."""
+    """Write every input table full of nulls, NaN, ties, copies, hot keys and broken text."""
     for name in SCHEMAS:
         write_table(folder, name, getattr(_Odd(seed), name)())

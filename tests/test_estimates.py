@@ -5,15 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablewright.operators.distributions import kernel_density
-from tablewright.operators.neighbors import approximate_neighbors, exact_neighbors
-from tablewright.operators.vectors import mean_pairwise_distance
-from tablewright.plans.images import detection, embedding_matrix, retrieval, thumbnails
-from tablewright.plans.shop.trends import approximate_buyers
-from tablewright.plans.staff import salary_shape
-from tablewright.sources.catalog import read_table
+from tablewright.plans import image_analysis, retrieval, salaries
+from tablewright.plans.orders_and_stock import approximate_buyers
+from tablewright.plans.retrieval import approximate_neighbors, exact_neighbors
 from tests.comparison import assert_rows, connect
-from tests.tables import NAN
+from tests.tables import write_table
 
 VECTORS = "id bigint, vector array<float>"
 
@@ -38,28 +34,28 @@ def assert_density_is_close(curve, values: np.ndarray) -> None:
 
 def test_salary_density(spark, small_data):
     staff = connect(small_data).sql("SELECT job_level, salary FROM employees").df().dropna()
-    densities = salary_shape.salary_density(spark, small_data).toPandas()
+    densities = salaries.salary_density(spark, small_data).toPandas()
     curves = dict(list(densities.groupby("job_level")))
     for level, rows in staff.groupby("job_level"):
         assert_density_is_close(curves[level], rows.salary.to_numpy(float))
 
 
-def test_density_with_a_far_outlier_and_groups_without_spread(table):
-    values = np.append(np.random.default_rng(0).normal(size=5000), 1e4)
-    odd = [("flat", 1.0), ("flat", 1.0), ("one", 2.0), (None, 3.0), ("a", None), ("a", NAN)]
-    rows = table("k string, x double", *[("a", value) for value in values], *odd)
-    curve = kernel_density(rows, ["k"], "x", 200).toPandas()
-    assert set(curve.k) == {"a"}
+def test_density_with_a_far_outlier_and_groups_without_spread(spark, tmp_path):
+    values = np.append(np.random.default_rng(0).normal(0, 1e4, size=5000), 1e8).astype(int)
+    odd = [("flat", 1), ("flat", 1), ("one", 2), (None, 3), ("a", None)]
+    rows = [{"job_level": k, "salary": x} for k, x in [*[("a", value) for value in values], *odd]]
+    curve = salaries.salary_density(spark, write_table(tmp_path, "employees", rows)).toPandas()
+    assert set(curve.job_level) == {"a"}
     assert_density_is_close(curve, values)
 
 
 def test_approximate_quantiles_have_nearly_the_right_rank(spark, odd_data):
     staff = connect(odd_data).sql("SELECT country, salary FROM employees").df().dropna()
-    salaries = {country: rows.salary.to_numpy() for country, rows in staff.groupby("country")}
-    rows = salary_shape.approximate_salary_quantiles(spark, odd_data).collect()
-    assert len(rows) == 5 * len(salaries)
+    by_country = {country: rows.salary.to_numpy() for country, rows in staff.groupby("country")}
+    rows = salaries.approximate_salary_quantiles(spark, odd_data).collect()
+    assert len(rows) == 5 * len(by_country)
     for country, percent, n, salary in rows:
-        values = salaries[country]
+        values = by_country[country]
         assert n == len(values) and salary in values
         assert (values < salary).sum() <= percent * n / 100 <= (values <= salary).sum() + 1
 
@@ -116,7 +112,7 @@ def test_hashed_search_finds_most_true_neighbors(table, caplog, any_size):
 
 
 def test_search_skips_unusable_vectors(spark, odd_data):
-    pairs = read_table(spark, odd_data, "image_pairs").orderBy("pair_id").collect()
+    pairs = spark.read.parquet(f"{odd_data}/image_pairs.parquet").orderBy("pair_id").collect()
     captions, images = (
         {row.pair_id: row[side] for row in pairs if usable(row[side], 64) and any(row[side])}
         for side in ("text_vec", "image_vec")
@@ -130,7 +126,7 @@ def mean_distance(points: np.ndarray) -> float:
 
 def test_image_sets(spark, odd_data):
     galleries = {}
-    for row in read_table(spark, odd_data, "image_pairs").collect():
+    for row in spark.read.parquet(f"{odd_data}/image_pairs.parquet").collect():
         if usable(row.pixels, 48):
             mapped = (np.array(row.pixels) / 255 - 0.5) / 0.5
             galleries.setdefault(row.gallery_id, []).append(mapped)
@@ -138,15 +134,16 @@ def test_image_sets(spark, odd_data):
         (gallery, len(images), np.mean(images), np.std(images, ddof=1), mean_distance(images))
         for gallery, images in galleries.items()
     ]
-    assert_rows(thumbnails.set_comparison(spark, odd_data), expected)
+    assert_rows(image_analysis.set_comparison(spark, odd_data), expected)
 
 
-def test_blocked_diversity_is_close_even_if_few_rows_carry_it(table):
-    points = np.zeros((600, 4))
-    points[:6] = np.random.default_rng(0).integers(0, 255, (6, 4))
-    rows = table(f"k bigint, {VECTORS}", *[(1, *entry) for entry in enumerate(points.tolist())])
-    (row,) = mean_pairwise_distance(rows, "k", "id", "vector", block_rows=64).collect()
-    assert row.mean_distance == pytest.approx(mean_distance(points), rel=0.01)
+def test_blocked_diversity_is_close_even_if_few_rows_carry_it(spark, tmp_path):
+    images = np.zeros((600, 48), int)
+    images[:6] = np.random.default_rng(0).integers(0, 255, (6, 48))
+    rows = [{"pair_id": n, "gallery_id": 1, "pixels": p} for n, p in enumerate(images.tolist())]
+    data = write_table(tmp_path, "image_pairs", rows)
+    (row,) = image_analysis.set_comparison(spark, data, block_rows=64).collect()
+    assert row.diversity_l2 == pytest.approx(mean_distance(images / 127.5), rel=0.01)
 
 
 def greedy_suppression(boxes: list) -> list[int]:
@@ -168,18 +165,18 @@ def greedy_suppression(boxes: list) -> list[int]:
 def test_box_suppression(spark, odd_data):
     expected = [
         (row.pair_id, index, place, row.boxes[index].score, row.boxes[index].category)
-        for row in read_table(spark, odd_data, "image_pairs").collect()
+        for row in spark.read.parquet(f"{odd_data}/image_pairs.parquet").collect()
         for place, index in enumerate(greedy_suppression(row.boxes or []), 1)
     ]
-    assert_rows(detection.final_detections(spark, odd_data), expected)
+    assert_rows(image_analysis.final_detections(spark, odd_data), expected)
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_singular_values(spark, request, data):
     folder = request.getfixturevalue(data)
-    rows = read_table(spark, folder, "embeddings").collect()
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").collect()
     matrix = np.array([row.embedding for row in rows if usable(row.embedding, 64)])
-    found = embedding_matrix.singular_values(spark, folder).toPandas().sort_values("component")
+    found = image_analysis.singular_values(spark, folder).toPandas().sort_values("component")
     values, directions = np.linalg.svd(matrix, compute_uv=False), np.stack(found.direction)
     assert np.allclose(found.singular_value, values, atol=1e-6)
     assert np.allclose(found.energy_share, values**2 / (values**2).sum())

@@ -1,40 +1,15 @@
-"""Column functions, on hand-computed cases."""
+"""Column functions, on hand-computed cases. All JSON texts are made up, many of them broken."""
 
+import math
 import random
-from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
-from tablewright.functions import arrays, binning, dates, numeric, statistics, text
-from tablewright.functions.money import amount_in_cents
-from tests.comparison import assert_rows, same
-from tests.tables import INF, NAN
-
-
-@pytest.fixture
-def check(table):
-    """Assert that an expression of the column `x` maps each input to its expected value."""
-
-    def run(expression, data_type: str, *cases: tuple) -> None:
-        inputs = table(f"x {data_type}", *[(given,) for given, _ in cases])
-        results = [row[0] for row in inputs.select(expression).collect()]
-        assert same(results, [expected for _, expected in cases]), results
-
-    return run
-
-
-def test_finite_nulls_nan_and_infinities(check):
-    check(numeric.finite("x"), "double", (1.5, 1.5), (NAN, None), (INF, None), (-INF, None))
-
-
-def test_clip_keeps_null(check):
-    check(numeric.clip("x", 0, 10), "int", (-1, 0), (5, 5), (11, 10), (None, None))
-
-
-def test_share_is_not_cut_short_by_binary_fractions(check):
-    check(numeric.share_of("x", 0.29), "bigint", (100, 29), (3, 0))
+from tablewright.functions.json_records import json_number, json_object
+from tablewright.functions.statistics import sample_kurtosis, sample_skewness, sample_std
+from tablewright.plans.sales import amount_in_cents
+from tests.comparison import assert_rows
 
 
 def test_amounts_equal_decimal_arithmetic_at_any_size(table):
@@ -51,108 +26,33 @@ def test_amounts_equal_decimal_arithmetic_at_any_size(table):
 
 
 def test_moments_are_bias_corrected(table):
-    moments = [statistics.sample_std, statistics.sample_skewness, statistics.sample_kurtosis]
     values = table("x int", (1,), (2,), (3,), (10,), (None,))
-    assert_rows(values.agg(*[moment("x") for moment in moments]), [(4.0824829, 1.76363261, 3.228)])
+    moments = values.agg(sample_std("x"), sample_skewness("x"), sample_kurtosis("x"))
+    assert_rows(moments, [(4.0824829, 1.76363261, 3.228)])
 
 
 def test_constant_column_has_exactly_no_spread(spark):
     values = spark.range(0, 1001, numPartitions=7).select(F.lit(0.1).alias("x"))
-    figures = values.agg(
-        statistics.sample_std("x"), statistics.sample_skewness("x"), statistics.centre("x")
-    )
-    assert tuple(figures.first()) == (0.0, 0.0, 0.1)
-
-
-def test_strip_knows_unicode_white_space(check):
-    check(text.strip("x"), "string", (" a  b\t\n", "a  b"), (" 　", ""), (None, None))
-
-
-def test_title_case_starts_after_any_non_letter(check):
-    titled = ("o'NEIL élan-vital 3d", "O'Neil Élan-Vital 3D")
-    check(text.title_case("x"), "string", titled, ("", ""))
-
-
-def test_tokenisers(check):
-    check(text.words("x"), "string", ("Hi, you\n", ["Hi,", "you"]), (" ", []))
-    check(text.alphanumeric_tokens("x"), "string", ("Naïve X1!", ["na", "ve", "x1"]))
-    check(text.characters("x"), "string", ("a😀\n", ["a", "😀", "\n"]), ("", []))
-
-
-def test_numbers_are_parsed_strictly(check):
-    check(text.parse_integer("x"), "string", (" -7 ", -7), ("7.0", None), ("3000000000", None))
-    check(text.parse_number("x"), "string", ("1e3", 1e3), (".5", 0.5), ("12d", None), ("NaN", None))
-
-
-def test_markdown_cells_cannot_break_the_table(check):
-    row = text.markdown_row("x", F.lit(1))
-    check(row, "string", ("a|b\n", "| a\\|b  | 1 |"), (None, "|  | 1 |"))
-
-
-def test_dates_are_parsed_in_every_style(check):
-    styles = ("2024-03-09", "2024/03/09", "09 Mar 2024", "09/03/2024", "2024-03-09 14:30:00")
-    unreal = [(written, None) for written in ("2023-02-29", "2024-03-09 24:30:00", "bad-date")]
-    check(dates.parse_date("x"), "string", *[(s, date(2024, 3, 9)) for s in styles], *unreal)
-
-
-def test_period_labels(check):
-    labels = F.array(dates.business_day("x"), dates.week_end("x"), dates.quarter_end("x"))
-    sunday, monday = date(2024, 3, 31), date(2024, 4, 1)
-    check(
-        labels,
-        "date",
-        (sunday, [date(2024, 3, 29), sunday, sunday]),
-        (monday, [monday, date(2024, 4, 7), date(2024, 6, 30)]),
-    )
-
-
-def test_month_selection_includes_the_whole_last_month(check):
-    edges = [(datetime(2024, 3, 31, 23, 59), True), (datetime(2024, 4, 1), False)]
-    in_march = dates.within_months("x", "2024-03")
-    check(in_march, "timestamp_ntz", (datetime(2024, 3, 1), True), *edges)
-
-
-def test_local_time_follows_daylight_saving(check):
-    check(
-        dates.local_time("x", "America/New_York"),
-        "timestamp_ntz",
-        (datetime(2024, 3, 10, 6, 59), datetime(2024, 3, 10, 1, 59)),
-        (datetime(2024, 3, 10, 7, 0), datetime(2024, 3, 10, 3, 0)),
-    )
-
-
-def test_list_statistics_skip_nulls(check):
-    figures = F.array(arrays.array_sum("x"), arrays.array_mean("x"))
-    check(figures, "array<int>", ([10, None, 20], [30, 15]), ([], [0, None]), (None, [None, None]))
-
-
-def test_only_finite_non_zero_vectors_have_a_direction(check):
-    unusable = [(vector, 0) for vector in ([0, 0], [1], [1, None], [1, NAN], [-INF, 1], None)]
-    check(numeric.flag(arrays.has_direction("x", 2)), "array<float>", ([0, -1], 1), *unusable)
-
-
-def test_fit_length_cuts_and_pads(check):
-    check(arrays.fit_length("x", 2, 0), "array<int>", ([7], [7, 0]), ([1, 2, 3], [1, 2]))
-
-
-def test_pixels_survive_normalising(check):
-    every_value = list(range(256))
-    restored = arrays.restore_pixels(arrays.normalize_pixels("x"))
-    check(restored, "array<smallint>", (every_value, every_value), ([-9, 300], [0, 255]))
-
-
-def test_binary_search_counts_like_a_scan(check):
-    lists = [sorted([1, 3, 3, 5, 2, 9, 3, 0][:length]) for length in range(9)]
-    cases = [(values, sum(value <= 3 for value in values)) for values in lists]
-    check(arrays.count_at_most(F.col("x"), F.lit(3)), "array<int>", *cases)
-
-
-def test_bins_are_closed_on_the_right(check):
-    cases = [(0, None), (1, "low"), (10, "low"), (20, "high"), (21, None), (None, None)]
-    check(binning.cut("x", [0, 10, 20], ["low", "high"]), "int", *cases)
-    check(binning.tier("x", [10], ["low", "high"], edge_goes_up=True), "int", (10, "high"))
-
-
-def test_tiers_need_one_more_label_than_edges(spark):
-    with pytest.raises(ValueError, match="need 2 labels"):
-        binning.tier("x", [1], ["only"])
+    moments = values.agg(sample_std("x"), sample_skewness("x"), sample_kurtosis("x"))
+    assert tuple(moments.first()) == (0.0, 0.0, 0.0)
+
+
+def test_only_one_complete_object_is_a_record(table):
+    objects = ["{}", ' {"age": 1, "age": 2}\n']
+    others = [None, "", "null", "[]", "[{}]", "{} x", "{},{}", "{}]", '{"age": 1', "{'age': 1}"]
+    texts = table("body string", *zip(objects + others))
+    assert_rows(texts.where(json_object("body", ["age"]).isNotNull()), zip(objects))
+
+
+def test_numbers_may_be_quoted_but_must_be_finite_and_in_range(table):
+    cases = {
+        "40.0": (40, 40),
+        '" 1e1 "': (10, 10),
+        '".5"': (0.5, None),
+        "76": (76, None),
+        **dict.fromkeys(["-1", "1e999", '"12d"', '"NaN"', "true", "null", "[1]"], (None, None)),
+    }
+    texts = table("text string, body string", *[(text, f'{{"x": {text}}}') for text in cases])
+    field = json_object("body", ["x"]).x
+    numbers = [json_number(field, 0, math.inf), json_number(field, 0, 75, whole=True)]
+    assert_rows(texts.select("text", *numbers), [(text, *read) for text, read in cases.items()])

@@ -5,20 +5,21 @@ import json
 from pathlib import Path
 
 import pytest
-
-from tablewright import cli
-from tablewright.plans.evaluation.binary import binary_report
-from tablewright.plans.feeds import users
-from tablewright.plans.loans import credit_risk, exploration
-from tablewright.plans.serving import credit, purchases
-from tablewright.plans.shop.matching import order_customer_reconciliation
-from tablewright.plans.staff import formats, workforce
-from tablewright.sources.catalog import read_table, scalar_schema
-from tests.comparison import assert_rows, connect, read_report
-
-
-def read_lines(folder: Path) -> list[str]:
-    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablewright import __main__ as cli
+from tablewright.plans import (
+    credit_risk,
+    loan_exploration,
+    raw_feeds,
+    sales,
+    service_requests,
+    workforce,
+)
+from tablewright.plans.model_evaluation import binary_report
+from tablewright.plans.orders_and_stock import order_customer_reconciliation
+from tests.comparison import assert_rows, connect, read_lines, read_records, read_report
 
 
 def read_csv_rows(folder: Path) -> list[dict]:
@@ -28,7 +29,7 @@ def read_csv_rows(folder: Path) -> list[dict]:
 
 def write_export(folder: Path, name: str, rows: list[dict]) -> None:
     with (folder / f"{name}.csv").open("w", newline="") as file:
-        writer = csv.DictWriter(file, scalar_schema(name).names)
+        writer = csv.DictWriter(file, StructType.fromDDL(sales.EXPORT_SCHEMAS[name]).names)
         writer.writeheader()
         writer.writerows(rows)
 
@@ -62,7 +63,7 @@ def test_sales_report_from_the_command_line_replaces_its_outputs(spark, tmp_path
         "avg_order_value": 17.02,
     }
     assert list(read_report(output, "cleaning").values()) == [5, 1, 1, 3]
-    assert read_report(output, "sources")[0]["duplicate_rows"] == 1
+    assert read_records(output / "sources")[0]["duplicate_rows"] == 1
     assert [row["category"] for row in read_csv_rows(output / "category_kpis")] == ["Audio", "Toys"]
     assert len(read_csv_rows(output / "enriched_orders")) == 3
     assert len(read_csv_rows(output / "customer_value")) == 2
@@ -72,10 +73,10 @@ def test_sales_report_from_the_command_line_replaces_its_outputs(spark, tmp_path
     ("command", "advice"),
     [
         ("workforce-report", "Export employees"),
-        ("explore-loans", "reads the table credit_applications"),
-        ("evaluate-binary", "Export model_outputs"),
-        ("ingest-users", "Put the feed's files there"),
-        ("credit-train", "Prepare the credit features first"),
+        ("explore-loans", "credit_applications.parquet"),
+        ("evaluate-binary", "Export the predictions"),
+        ("ingest-users", "Put the sign-up files"),
+        ("credit-train", "Prepare the features first"),
         ("credit-score", "Train the model first"),
     ],
 )
@@ -86,7 +87,7 @@ def test_missing_input_stops_a_command_with_advice(spark, tmp_path, capsys, comm
 
 def test_any_job_runs_by_its_path(spark, small_data, tmp_path):
     folders = ["--input", small_data, "--output", str(tmp_path)]
-    assert cli.main(["plans.staff.workforce.top_earners", *folders]) == 0
+    assert cli.main(["plans.workforce.top_earners", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / cli.RESULT_FOLDER)).count() == 10
     with pytest.raises(SystemExit):
         cli.main(["no-such-job", *folders])
@@ -97,9 +98,11 @@ def test_workforce_report_files(spark, odd_data, tmp_path):
     means = [float(row["avg_salary"]) for row in read_csv_rows(tmp_path / "department_summary")]
     assert len(means) > 1 and means == sorted(means, reverse=True)
     assert list((tmp_path / "enriched_staff").glob("*.zstd.parquet"))
-    rows = read_table(spark, odd_data, "employees").count()
-    assert read_report(tmp_path, "source")["rows"] == rows
-    assert sum(read_report(tmp_path, "cleaning").values()) == rows
+    rows = spark.read.parquet(f"{odd_data}/employees.parquet").count()
+    kept = spark.read.parquet(f"{tmp_path}/enriched_staff").count()
+    source = read_report(tmp_path, "source")
+    assert (source["rows"], source["removed_rows"]) == (rows, rows - kept)
+    assert source["columns"]["row_no"] == {"type": "bigint", "nulls": 0}
 
 
 def test_staff_table_survives_every_format(spark, odd_data, tmp_path):
@@ -108,8 +111,9 @@ def test_staff_table_survives_every_format(spark, odd_data, tmp_path):
                   sum(salary), max(hire_date) FROM employees"""
     )
     (expected,) = contents.fetchall()
-    checks = formats.format_roundtrip(spark, odd_data, tmp_path).where("total_bytes > 0")
-    assert_rows(checks.drop("total_bytes"), [(name, 0, 0, *expected) for name in formats.FORMATS])
+    checks = workforce.format_roundtrip(spark, odd_data, tmp_path).where(F.col("total_bytes") > 0)
+    lossless = [(name, 0, 0, *expected) for name in workforce.FILE_FORMATS]
+    assert_rows(checks.drop("total_bytes"), lossless)
     arrays = [json.loads(part.read_text()) for part in (tmp_path / "json").glob("part-*")]
     assert sum(map(len, arrays)) == expected[0]
 
@@ -118,17 +122,17 @@ def test_bad_feed_lines_are_quarantined_as_they_came(spark, tmp_path):
     # Made-up sign-ups, some of them broken on purpose.
     bad_csv, bad_json = ["U2,2024-02-30,1,,1,1", "U3,,"], ['{"user_id": "U', "[]"]
     feeds = {
-        users.CSV_FEED: [",".join(users.CSV_FIELDS), "U1,09 Mar 2024,31,N/A,5,1", "", *bad_csv],
-        users.JSON_FEED: ['{"user_id": "U4", "age": "31"}', "", *bad_json],
+        "users_csv": [raw_feeds.CSV_HEADER, "U1,09 Mar 2024,31,N/A,5,1", "", *bad_csv],
+        "users_json": ['{"user_id": "U4", "age": "31"}', "", *bad_json],
     }
     for feed, lines in feeds.items():
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "delivery").write_text("\r\n".join(lines))
 
-    assert users.run_csv_ingest(spark, tmp_path, tmp_path / "ingest").count() == 3
+    assert raw_feeds.run_csv_ingest(spark, tmp_path, tmp_path / "ingest").count() == 3
     assert read_lines(tmp_path / "ingest" / "quarantine") == bad_csv
     assert read_report(tmp_path / "ingest", "summary")["distinct_user_ids"] == 3
-    assert users.run_feed_union(spark, tmp_path, tmp_path / "union").count() == 4
+    assert raw_feeds.run_feed_union(spark, tmp_path, tmp_path / "union").count() == 4
     assert read_lines(tmp_path / "union" / "quarantine") == bad_json
 
 
@@ -137,17 +141,18 @@ def request_ids(frame) -> list[int]:
 
 
 def test_every_request_is_either_served_or_quarantined(spark, odd_data, tmp_path):
-    requests = read_table(spark, odd_data, "api_requests")
-    scored = purchases.batch_scoring(spark, odd_data, tmp_path / "purchases")
-    credit.request_validation(spark, odd_data, tmp_path / "credit")
+    requests = spark.read.parquet(f"{odd_data}/api_requests.parquet")
+    scored = service_requests.batch_scoring(spark, odd_data, tmp_path / "purchases")
+    credit_risk.request_validation(spark, odd_data, tmp_path / "credit")
     services = {
-        "purchases": (scored, "endpoint LIKE '/predict%'"),
-        "credit": (spark.read.parquet(f"{tmp_path}/credit/accepted"), "endpoint LIKE '/credit%'"),
+        "purchases": (scored, "/predict"),
+        "credit": (spark.read.parquet(f"{tmp_path}/credit/accepted"), "/credit"),
     }
-    for name, (served, endpoints) in services.items():
+    for name, (served, endpoint) in services.items():
         rejected = request_ids(spark.read.parquet(f"{tmp_path}/{name}/quarantine"))
         assert rejected and not served.dropna().isEmpty()
-        assert sorted(request_ids(served) + rejected) == request_ids(requests.where(endpoints))
+        sent = requests.where(F.col("endpoint").startswith(endpoint))
+        assert sorted(request_ids(served) + rejected) == request_ids(sent)
 
 
 def test_reported_join_sizes_are_those_of_the_joins(spark, odd_data, tmp_path):
@@ -161,15 +166,15 @@ def test_reported_join_sizes_are_those_of_the_joins(spark, odd_data, tmp_path):
 def test_processed_credit_table_and_profile(spark, odd_data, tmp_path):
     processed = credit_risk.prepare_features(spark, odd_data, tmp_path)
     profile = read_report(tmp_path, "profile")
-    stored = read_csv_rows(tmp_path / credit_risk.PROCESSED_FOLDER)
+    stored = read_csv_rows(tmp_path / "processed")
     assert profile["raw_rows"] == profile["processed_rows"] == len(stored)
     assert profile["columns"] == processed.columns == list(stored[0])
     assert profile["null_counts"]["income"] == 0 < profile["null_counts"]["age"]
 
 
 def test_text_reports(spark, small_data, tmp_path):
-    exploration.eda_report(spark, small_data, tmp_path)
-    summary = (tmp_path / "summary.txt").read_text()
+    loan_exploration.eda_report(spark, small_data, tmp_path)
+    summary = "\n".join(read_lines(tmp_path / "summary"))
     for topic in ("Shape", "collateral", "Outliers", "imbalanced", "Strongest correlation"):
         assert topic in summary
 

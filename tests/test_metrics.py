@@ -2,9 +2,10 @@
 
 import math
 
-from tablewright.ml import metrics
+from tablewright.operators import metrics
+from tablewright.plans import model_evaluation
 from tests.comparison import assert_rows, same
-from tests.tables import NAN
+from tests.tables import NAN, write_table
 
 SCORES = "y_true int, y_proba double"
 
@@ -21,28 +22,24 @@ def test_one_class_gives_no_areas_and_no_division_by_zero(table):
     assert_rows(report, [(0, 0, 0, 1, 1, 0, 0, 0, None, None, None)])
 
 
-def test_a_score_on_a_threshold_reaches_it_and_the_first_best_wins(table):
-    scored = table(f"model string, {SCORES}", ("m", 1, 0.6), ("m", 0, 0.2), ("m", 1, 0.1))
-    swept = metrics.sweep_thresholds(scored, ["model"], [0.2, 0.4, 0.6, 0.8])
-    assert_rows(
-        swept.select("step", "tp", "fp", "fn", "is_best"),
-        [(0, 1, 1, 1, False), (1, 1, 0, 1, True), (2, 1, 0, 1, False), (3, 0, 0, 2, False)],
-    )
-
-
-def test_huge_logits_give_a_finite_loss_and_absent_classes_a_row(table):
-    outputs = table(
-        "y_true int, logits array<float>",
-        (0, [1e4, 1e4, 0]),
-        (1, [1e4, 0, 0]),
-        (1, [NAN, 0, 0]),
-        (3, [0, 0, 0]),
-    )
-    report = metrics.class_report(metrics.predictions_from_logits(outputs, 3), "abc")
-    assert report["confusion_matrix"] == [[1, 0, 0], [1, 0, 0], [0, 0, 0]]
-    assert report["classes"]["c"] == {"precision": 0, "recall": 0, "f1": 0, "support": 0}
-    figures = [report[name] for name in ("accuracy", "macro_f1", "loss")]
-    assert same(figures, [1 / 2, 2 / 9, (math.log(2) + 1e4) / 2])
+def test_a_score_on_a_threshold_reaches_it_and_the_first_best_wins(spark, tmp_path):
+    outputs = [(1, "m", 1, model_evaluation.SWEPT_THRESHOLDS[2]), (2, "m", 0, 0.05), (3, "m", 1, 0)]
+    swept = model_evaluation.threshold_sweep(spark, write_table(tmp_path, "model_outputs", outputs))
+    expected = [(0, 1, 1, 1, False), (1, 1, 0, 1, True), (2, 1, 0, 1, False)]
+    expected += [(step, 0, 0, 2, False) for step in range(3, 50)]
+    assert_rows(swept.select("step", "tp", "fp", "fn", "is_best"), expected)
+
+
+def test_huge_logits_give_a_finite_loss_and_absent_classes_a_row(spark, tmp_path):
+    samples = [(0, [1e4, 1e4]), (1, [1e4, 0]), (1, [NAN, 0]), (10, [0, 0])]
+    outputs = [{"model_name": "m", "y_true": y, "logits": two + [0] * 8} for y, two in samples]
+    data = write_table(tmp_path, "model_outputs", outputs)
+    classes = sorted(model_evaluation.multiclass_report(spark, data).collect())
+    assert [row.confusion for row in classes] == [[1] + [0] * 9] * 2 + [[0] * 10] * 8
+    absent = classes[-1]
+    assert (absent.precision, absent.recall, absent.f1, absent.support) == (0, 0, 0, 0)
+    figures = [absent.accuracy, absent.macro_f1, absent.loss]
+    assert same(figures, [1 / 2, 2 / 30, (math.log(2) + 1e4) / 2])
 
 
 def test_regression_metrics(table):

@@ -8,33 +8,29 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
-from tablewright.ml import trees
-from tablewright.ml.preprocessing import Preprocessor
-from tablewright.ml.training import rows_in
-from tablewright.ml.trees import Boosting, Forest
-from tablewright.plans.images import thumbnails
-from tablewright.plans.loans import (
-    amounts,
-    boosting_studies,
+from tablewright.operators.training import feature_vectors
+from tablewright.plans import (
     credit_risk,
-    datasets,
-    feature_selection,
-    grades,
-    model_choice,
+    customers,
+    default_models,
+    image_analysis,
+    loan_amounts,
+    loan_grades,
+    price_series,
+    review_texts,
 )
-from tablewright.plans.prices import forecast, series
-from tablewright.plans.reviews import sentiment
-from tablewright.plans.serving import credit
-from tablewright.plans.shop.purchase_model import train_purchase_model
-from tablewright.sources.storage import MissingInputError
-from tablewright.tracking.store import RunStore
-from tests.comparison import assert_rows, connect, read_report
+from tests.comparison import assert_rows, connect, read_lines, read_records, read_report
 from tests.tables import INF
 
-SMALL_BOOSTING = Boosting(8, max_depth=3, learning_rate=0.2, subsample=0.9, feature_share=0.9)
-SMALL_FOREST = Forest(15, max_depth=5)
+SMALL_BOOSTING = credit_risk.RISK_MODEL | {"maxIter": 8, "maxDepth": 3, "stepSize": 0.2}
+SMALL_FOREST = {"numTrees": 15, "maxDepth": 5}
 
 
 def pairwise_auc(rows) -> float:
@@ -43,16 +39,11 @@ def pairwise_auc(rows) -> float:
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
-def test_preprocessing_applies_only_what_it_learned(table):
-    schema = "x double, flat int, c string"
-    train = table(schema, (1, 5, "b"), (3, 5, "b"), (None, 5, ""), (INF, 5, None))
-    fitted = Preprocessor.fit(train, ["x", "flat"], ["c"], standardize=True, fill_categories=True)
-    assert fitted.feature_names == ["x", "flat", "c_", "c_b"]
-    vectors = fitted.transform(table(schema, (None, 5, None), (4, 6, "unseen")))
-    assert_rows(
-        vectors.withColumn("features", vector_to_array("features")),
-        [(None, 5, None, [0, 0, 0, 1]), (4, 6, "unseen", [8**0.5, 1, 0, 0])],
-    )
+def test_gaps_are_filled_from_the_train_rows_only(table):
+    train = [(1, "train", 1, None), (2, "train", 2, None), (3, "train", None, INF)]
+    rows = table("id int, split string, a int, b double", *train, (4, "test", 90, 7), (5, "test"))
+    vectors = feature_vectors(rows, "id", ["a", "b"]).select("id", vector_to_array("features"))
+    assert_rows(vectors, enumerate([[1, 0], [2, 0], [1.5, 0], [90, 7], [1.5, 0]], 1))
 
 
 def linear_splits(data_dir: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -85,7 +76,7 @@ def test_gradient_descent_equals_descending_on_the_rows(spark, request, data):
         errors = x @ weights - y
         expected[f"{name}_mse"], expected[f"{name}_mae"] = np.mean(errors**2), np.abs(errors).mean()
         expected[f"{name}_r2"] = 1 - np.mean(errors**2) / y.var()
-    assert_rows(amounts.gradient_descent(spark, folder), expected.items())
+    assert_rows(loan_amounts.gradient_descent(spark, folder), expected.items())
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
@@ -94,7 +85,7 @@ def test_least_squares_equals_numpy(spark, request, data):
     splits = linear_splits(folder)
     designs = {name: (np.c_[np.ones(len(x)), x], y) for name, (x, y) in splits.items()}
     best = np.linalg.lstsq(*designs["train"], rcond=None)[0]
-    fits = {row.split: row for row in amounts.least_squares(spark, folder).collect()}
+    fits = {row.split: row for row in loan_amounts.least_squares(spark, folder).collect()}
     for name, (x, y) in designs.items():
         fit, errors = fits[name], x @ best - y
         assert np.allclose(x @ fit[2:6], x @ best)
@@ -104,53 +95,71 @@ def test_least_squares_equals_numpy(spark, request, data):
 
 
 def test_price_forecast_keeps_up_with_the_last_price(spark, medium_data, odd_data, tmp_path):
-    windows = rows_in(series.lookback_windows(spark, medium_data), "test")
-    forecasts = forecast.forecast_prices(spark, medium_data, tmp_path)
+    windows = price_series.lookback_windows(spark, medium_data).where(F.col("split") == "test")
+    forecasts = price_series.forecast_prices(spark, medium_data, tmp_path)
     rows = forecasts.join(windows.select("quote_id", "series_std"), "quote_id", "full").toPandas()
     model, naive = (
         (((rows[guess] - rows.actual) / rows.series_std) ** 2).mean(skipna=False)
         for guess in ("predicted", "previous")
     )
     assert model <= 1.05 * naive
-    assert read_report(tmp_path, "metrics")["test_mse"] == pytest.approx(model)
-    assert np.isfinite(forecast.forecast_prices(spark, odd_data).toPandas().predicted).all()
+    reported = {row["split"]: row["standardised_mse"] for row in read_records(tmp_path / "metrics")}
+    assert reported["test"] == pytest.approx(model) and "train" in reported
+    assert np.isfinite(price_series.forecast_prices(spark, odd_data).toPandas().predicted).all()
 
 
 def test_sentiment_model(spark, table, medium_data, tmp_path):
-    rows = sentiment.sentiment_classifier(spark, medium_data, tmp_path).toPandas()
+    rows = review_texts.sentiment_classifier(spark, medium_data, tmp_path).toPandas()
     test = rows[(rows.split == "test") & rows.label.notna()]
     accuracy = ((test.pred_label == "positive") == (test.label == 1)).mean()
     assert rows.review_id.is_unique and rows.p_positive.between(0, 1).all()
     assert accuracy >= 0.75
-    assert read_report(tmp_path, "test_metrics")["accuracy"] == pytest.approx(accuracy)
-    assert len(read_report(tmp_path, "wrong_samples")) == 5
+    assert read_records(tmp_path / "test_metrics")[0]["accuracy"] == pytest.approx(accuracy)
+    assert len(read_records(tmp_path / "wrong_samples")) == 5
 
     unseen = table("review_id int, text string", (1, None), (2, ""), (3, "😀 qqqqq"))
-    scores = [row.p_positive for row in sentiment.predict(unseen, str(tmp_path)).collect()]
-    assert len(scores) == 3 and len(set(scores)) == 1
-    with pytest.raises(MissingInputError, match="Train the model first"):
-        sentiment.predict(unseen, str(tmp_path / "elsewhere"))
+    scored = review_texts.predict_sentiment(unseen, f"{tmp_path}/model").collect()
+    assert len(scored) == 3 and len({row.p_positive for row in scored}) == 1
+    with pytest.raises(FileNotFoundError, match="Train the model first"):
+        review_texts.predict_sentiment(unseen, f"{tmp_path}/elsewhere")
 
 
 def test_image_model(spark, medium_data, tmp_path):
-    rows = thumbnails.label_classifier(spark, medium_data, tmp_path).toPandas()
+    rows = image_analysis.label_classifier(spark, medium_data, tmp_path).toPandas()
     test, labelled = rows[rows.split == "test"], rows.label.between(0, 9).sum()
     assert len(test) == (rows.split == "val").sum() == labelled // 10
     assert (rows.split == "unlabelled").sum() == len(rows) - labelled
     assert rows.confidence.between(0.1, 1).all()
     accuracy = (test.pred_label == test.label).mean()
-    assert read_report(tmp_path, "test_metrics")["accuracy"] == accuracy
+    assert read_records(tmp_path / "test_metrics")[0]["accuracy"] == accuracy
     assert accuracy >= 0.5
 
 
-def test_purchase_model(spark, medium_data):
-    rows = train_purchase_model(spark, medium_data).toPandas()
+def test_purchase_model(spark, table, medium_data, tmp_path):
+    rows = customers.train_purchase_model(spark, medium_data, tmp_path).toPandas()
     assert (rows.y_pred == (rows.y_proba > 0.5)).all()
     assert pairwise_auc(rows[rows.split == "test"]) >= 0.68
 
+    stranger = table("age double, income double, city string, vip string", (30, 1, "unseen", None))
+    encoded = PipelineModel.load(f"{tmp_path}/model/pipeline").transform(stranger).first()
+    assert not encoded.city_indicators.numNonzeros()
+
+
+@pytest.mark.parametrize(
+    ("job", "row_id", "score"),
+    [
+        (customers.train_purchase_model, "customer_id", "y_proba"),
+        (review_texts.sentiment_classifier, "review_id", "p_positive"),
+        (image_analysis.label_classifier, "pair_id", "confidence"),
+    ],
+)
+def test_hostile_rows_all_get_a_probability(spark, odd_data, job, row_id, score):
+    rows = job(spark, odd_data).toPandas()
+    assert len(rows) and rows[row_id].is_unique and rows[score].between(0, 1).all()
+
 
 def test_elimination_keeps_the_features_that_drive_default(spark, medium_data, tmp_path):
-    rows = feature_selection.recursive_elimination(spark, medium_data, tmp_path).toPandas()
+    rows = default_models.recursive_elimination(spark, medium_data, tmp_path).toPandas()
     rows = rows.set_index("feature")
     assert sorted(rows.dropped_round.dropna()) == list(range(1, 11))
     assert (rows.selected == rows.coefficient.notna()).all() and rows.selected.sum() == 10
@@ -159,14 +168,15 @@ def test_elimination_keeps_the_features_that_drive_default(spark, medium_data, t
 
 
 def test_svm_search_beats_always_saying_repaid(spark, medium_data):
-    rows = model_choice.svm_search(spark, medium_data, grid=[1.0], draws=1).toPandas()
-    (repaid,) = datasets.applications(spark, medium_data).selectExpr("1 - avg(defaulted)").first()
+    rows = default_models.svm_search(spark, medium_data, grid=[1.0], draws=1).toPandas()
+    tables = connect(medium_data)
+    [(repaid,)] = tables.sql("SELECT 1 - avg(defaulted) FROM credit_applications").fetchall()
     assert list(rows.search_kind[rows.is_best]) == ["grid", "random"]
     assert (rows.cv_accuracy > repaid + 0.01).all() and (rows.test_accuracy > repaid).all()
 
 
 def test_both_kinds_of_folds_give_useful_scores(spark, small_data):
-    scores = grades.fold_comparison(spark, small_data).toPandas().groupby("stratified").accuracy
+    scores = loan_grades.fold_comparison(spark, small_data).toPandas().groupby("stratified").accuracy
     assert list(scores.size()) == [5, 5] and (scores.mean() > 0.5).all()
 
 
@@ -175,50 +185,53 @@ def test_risk_model_from_preparation_to_scoring(spark, medium_data, tmp_path):
     rows = credit_risk.train_on_processed(spark, tmp_path, tmp_path, SMALL_BOOSTING).toPandas()
     auc = pairwise_auc(rows[rows.split == "test"])
     assert auc >= 0.75 and read_report(tmp_path, "metrics")["auc"] == pytest.approx(auc)
-    assert "region_North" in read_report(tmp_path / "model", "bundle")["feature_columns"]
+    pipeline, settings = credit_risk.load_model(spark, f"{tmp_path}/model")
+    assert "region_North" in settings["features"]
+    assert len(settings["features"]) == pipeline.stages[-1].numFeatures
 
-    scores = credit.score_with_saved_model(spark, medium_data, tmp_path).toPandas()
-    assert len(scores) == credit.request_validation(spark, medium_data).where("accepted").count()
+    scores = credit_risk.score_with_saved_model(spark, medium_data, tmp_path).toPandas()
+    accepted = credit_risk.request_validation(spark, medium_data).where(F.col("accepted"))
+    assert len(scores) == accepted.count()
     assert scores.score.corr(scores.payment_stress) > 0.3
     assert scores.score[scores.label == "low_risk"].max() <= 0.5
     assert scores.score[scores.label == "high_risk"].min() >= 0.5
 
 
 def test_tracked_run_on_hostile_rows(spark, odd_data, tmp_path):
-    settings = Boosting(2, max_depth=2, min_leaf_rows=5)
-    (run,) = credit_risk.tracked_run(spark, odd_data, tmp_path, settings).collect()
-    labelled = datasets.with_default_label(datasets.applications(spark, odd_data)).count()
+    params = credit_risk.RISK_MODEL | {"maxIter": 2, "maxDepth": 2, "minInstancesPerNode": 5}
+    (run,) = credit_risk.tracked_run(spark, odd_data, tmp_path, params).collect()
+    labelled = default_models.split_and_folds(spark, odd_data).count()
     assert (run.status, run.n_estimators, run.labelled_rows) == ("FINISHED", 2, labelled)
     assert run.reload_mismatches == 0 and 0 <= run.auc <= 1
-    summary = RunStore(spark, str(tmp_path)).artifact_path(run.run_id, "summary.md")
-    assert run.run_id in spark.read.text(summary).first().value
+    assert run.run_id in read_lines(tmp_path / "artifacts" / run.run_id / "summary.md")[0]
 
 
 @pytest.mark.parametrize(
     ("losses", "stop"), [([3, 2, 2, 2, 1], 4), ([3, 4, 2, 5, 1, 1], None), ([1, 2, 3, 0], 3)]
 )
 def test_patience_counts_from_the_first_lowest_loss(losses, stop):
-    assert trees.patience_runs_out(losses, 2) == stop
+    assert default_models.patience_runs_out(losses, 2) == stop
 
 
 def test_early_stopping_keeps_the_model_with_the_lowest_loss(spark, medium_data):
-    settings = Boosting(40, max_depth=2, learning_rate=0.4)
-    history = boosting_studies.early_stopping(spark, medium_data, settings, patience=2).toPandas()
+    params = default_models.BOOSTING | {"maxIter": 40, "maxDepth": 2, "stepSize": 0.4}
+    history = default_models.early_stopping(spark, medium_data, params, patience=2).toPandas()
     (best,) = history[history.is_best].itertuples()
     assert list(history.boost_round) == list(range(1, best.boost_round + 3))
     assert best.val_loss == history.val_loss.min() and best.test_auc >= 0.75
 
 
-def test_truncated_model_has_the_loss_recorded_for_it(spark, small_data):
-    rows = datasets.risk_table(spark, small_data)
-    model = Boosting(4, max_depth=2).classifier().fit(rows)
-    scored = trees.first_trees(spark, model, 2).transform(rows).collect()
-    loss = np.mean([-np.log(row.probability[row.y_true]) for row in scored])
-    assert loss == pytest.approx(model.evaluateEachIteration(rows)[1] / 2)
+def test_the_first_trees_score_like_a_model_of_only_those(spark, small_data):
+    rows = default_models.risk_rows(spark.read.parquet(f"{small_data}/credit_applications.parquet"))
+    short, long = [GBTClassifier(labelCol="y_true", maxIter=n, maxDepth=3).fit(rows) for n in (3, 5)]
+    auc = BinaryClassificationEvaluator(labelCol="y_true", numBins=0).evaluate(short.transform(rows))
+    assert default_models.auc_of_first_trees(long, rows, 3) == pytest.approx(auc)
+    loss = np.mean([-np.log(row.probability[row.y_true]) for row in short.transform(rows).collect()])
+    assert loss == pytest.approx(long.evaluateEachIteration(rows)[2] / 2)
 
 
 def test_weighting_the_rare_class_raises_recall(spark, medium_data):
-    rows = boosting_studies.imbalance_weighting(spark, medium_data, SMALL_BOOSTING)
+    rows = default_models.imbalance_weighting(spark, medium_data, SMALL_BOOSTING)
     baseline, weighted = sorted(rows.collect())
     assert baseline.positive_weight == 1 < weighted.positive_weight
     assert baseline.recall < weighted.recall and min(baseline.roc_auc, weighted.roc_auc) >= 0.75
@@ -226,7 +239,7 @@ def test_weighting_the_rare_class_raises_recall(spark, medium_data):
 
 
 def test_utilisation_is_among_the_most_important_inputs(spark, medium_data):
-    rows = boosting_studies.feature_importance(spark, medium_data, SMALL_BOOSTING).toPandas()
+    rows = default_models.feature_importance(spark, medium_data, SMALL_BOOSTING).toPandas()
     utilisation = rows.set_index("feature").loc["credit_utilization"]
     assert utilisation.place <= 2 and utilisation.auc_drop > 0.03
     assert rows.gain_share.sum() == pytest.approx(1)
@@ -234,7 +247,7 @@ def test_utilisation_is_among_the_most_important_inputs(spark, medium_data):
 
 
 def test_classifier_comparison(spark, medium_data):
-    compared = model_choice.classifier_comparison(
+    compared = default_models.classifier_comparison(
         spark, medium_data, None, SMALL_FOREST, SMALL_BOOSTING
     )
     rows = compared.toPandas()
@@ -244,43 +257,51 @@ def test_classifier_comparison(spark, medium_data):
 
 
 def test_each_tuning_stage_starts_from_the_last_winner(spark, medium_data):
-    stages = [
-        model_choice.TuningStage("count", 2, {"n_estimators": (1, 5), "learning_rate": (0.2,)}),
-        model_choice.TuningStage("shape", 2, {"max_depth": (1, 3)}),
-    ]
-    rows = model_choice.staged_tuning(spark, medium_data, stages).toPandas()
-    assert list(rows.n_estimators[rows.is_best]) == [5, 5]
+    stages = {
+        "count": (2, {"maxIter": [1, 5], "stepSize": [0.2]}),
+        "shape": (2, {"maxDepth": [1, 3]}),
+    }
+    trials = default_models.staged_tuning(spark, medium_data, stages)
+    rows = trials.withColumn("trees", F.get_json_object("params", "$.maxIter")).toPandas()
+    assert list(rows.trees[rows.is_best]) == ["5", "5"]
     assert list(rows.is_best) == list(rows.cv_auc == rows.groupby("stage").cv_auc.transform("max"))
     (test_auc,) = rows.test_auc.dropna()
     assert test_auc >= 0.75
 
 
 def test_grade_forest(spark, medium_data, tmp_path):
-    rows = grades.forest_classifier(spark, medium_data, tmp_path, SMALL_FOREST).toPandas()
+    rows = loan_grades.forest_classifier(spark, medium_data, tmp_path, SMALL_FOREST).toPandas()
     test = rows[rows.split == "test"]
     assert (test.grade == test.pred_grade).mean() >= 0.6 and rows.confidence.between(0.2, 1).all()
     assert len(read_report(tmp_path, "cv_accuracy")["folds"]) == 5
 
 
 def test_a_few_trees_tell_the_error_of_many(spark, medium_data):
-    labelled = datasets.with_amount_label(datasets.applications(spark, medium_data))
-    rows = datasets.model_table(labelled, datasets.AMOUNT_INPUTS, stratified=False, test_share=0.8)
-    train, test = rows_in(rows, "train"), rows_in(rows, "test")
-    pilot, full = (Forest(count, max_depth=8).regressor().fit(train) for count in (12, 200))
-    of_pilot, of_full = (
-        model.transform(test).selectExpr("avg(pow(prediction - y_true, 2))").first()[0]
-        for model in (pilot, full)
-    )
-    error = trees.ForestError.measure(pilot, test)
-    assert error.with_trees(12) == pytest.approx(of_pilot)
-    assert error.with_trees(200) == pytest.approx(of_full, rel=0.05)
+    rows = loan_amounts.amount_rows(spark.read.parquet(f"{medium_data}/credit_applications.parquet"))
+    # The smaller part trains, so that the error is measured on many rows.
+    train, test = rows.where(F.col("split") == "test"), rows.where(F.col("split") == "train")
+    forest = RandomForestRegressor(labelCol="y_true", maxDepth=8, featureSubsetStrategy="sqrt")
+    pilot, full = [forest.setSeed(42).setNumTrees(trees).fit(train) for trees in (12, 200)]
+    mse = RegressionEvaluator(labelCol="y_true", metricName="mse")
+    shared, variance = loan_amounts.split_forest_error(pilot, test)
+    assert shared + variance / 12 == pytest.approx(mse.evaluate(pilot.transform(test)))
+    assert shared + variance / 200 == pytest.approx(mse.evaluate(full.transform(test)), rel=0.05)
 
 
 @pytest.mark.parametrize(
     ("job", "settings"),
     [
-        (amounts.boosted_regression, SMALL_BOOSTING),
-        (amounts.forest_search, {"n_estimators": (10,), "max_depth": (1, 5)}),
+        (loan_amounts.boosted_regression, SMALL_BOOSTING),
+        (
+            loan_amounts.forest_search,
+            {
+                "trees": [10],
+                "max_depth": [1, 5],
+                "min_split_rows": [2],
+                "min_leaf_rows": [1],
+                "split_features": ["sqrt"],
+            },
+        ),
     ],
 )
 def test_tree_models_explain_loan_amounts(spark, medium_data, tmp_path, job, settings):

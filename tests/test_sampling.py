@@ -6,13 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablewright.operators import sampling
-from tablewright.plans.loans.datasets import split_and_folds
-from tablewright.plans.reviews.encoding import epoch_batches
-from tablewright.plans.staff.salary_shape import bootstrap_sample
-from tablewright.sources.catalog import read_table
+from tablewright.operators.training import random_split
+from tablewright.plans.default_models import split_and_folds
+from tablewright.plans.review_texts import epoch_batches
+from tablewright.plans.salaries import bootstrap_sample
 from tests.comparison import assert_rows
-from tests.tables import as_if_large
+from tests.tables import as_if_large, write_table
 
 
 def test_split_and_fold_sizes_are_exact_in_each_class(spark, odd_data):
@@ -27,18 +26,26 @@ def test_split_and_fold_sizes_are_exact_in_each_class(spark, odd_data):
         assert len(folds) == 5 and folds.max() - folds.min() <= 1
 
 
-@pytest.mark.parametrize("draw", [sampling.random_split, sampling.bootstrap])
-def test_draws_do_not_depend_on_partitioning_or_slicing(spark, draw):
+def test_splits_do_not_depend_on_partitioning_or_slicing(spark):
     rows = spark.range(500)
-    plain = draw(rows, "id").collect()
+    plain = random_split(rows, "id").collect()
     with as_if_large(spark):
-        assert_rows(draw(rows.repartition(5), "id"), plain)
-    assert sorted(draw(rows, "id", seed=1).collect()) != sorted(plain)
+        assert_rows(random_split(rows.repartition(5), "id"), plain)
+    assert sorted(random_split(rows, "id", seed=1).collect()) != sorted(plain)
+
+
+def test_bootstrap_does_not_depend_on_files_or_slicing(spark, odd_data, tmp_path):
+    plain = bootstrap_sample(spark, odd_data).collect()
+    staff = spark.read.parquet(f"{odd_data}/employees.parquet")
+    staff.repartition(5).write.parquet(f"{tmp_path}/employees.parquet")
+    with as_if_large(spark):
+        assert_rows(bootstrap_sample(spark, tmp_path), plain)
+    assert sorted(bootstrap_sample(spark, odd_data, seed=1).collect()) != sorted(plain)
 
 
 def test_each_epoch_is_a_fresh_permutation(spark, odd_data, any_size):
     batches = epoch_batches(spark, odd_data).toPandas()
-    ids = sorted(row.review_id for row in read_table(spark, odd_data, "reviews").collect())
+    ids = sorted(spark.read.parquet(f"{odd_data}/reviews.parquet").toPandas().review_id)
     slots = batches.pivot(index="review_id", columns="epoch", values="slot")
     assert list(slots.index) == ids[: len(ids) * 4 // 5]
     assert list(slots.columns) == list(range(1, 11))
@@ -48,12 +55,12 @@ def test_each_epoch_is_a_fresh_permutation(spark, odd_data, any_size):
 
 
 def test_bootstrap_draws_as_many_rows_as_there_are(spark, medium_data):
-    size = read_table(spark, medium_data, "employees").count()
+    size = spark.read.parquet(f"{medium_data}/employees.parquet").count()
     sample = bootstrap_sample(spark, medium_data).toPandas()
     assert sample.times_drawn.sum() == size and sample.row_no.is_unique
     assert abs(len(sample) - (1 - 1 / math.e) * size) < 2 * math.sqrt(size)
 
 
-def test_bootstrap_of_any_size(table):
-    assert_rows(sampling.bootstrap(table("id int", (7,)), "id", draws=5), [(7, 5)])
-    assert sampling.bootstrap(table("id int"), "id", draws=5).isEmpty()
+@pytest.mark.parametrize(("rows", "drawn"), [([(7, 1)], [(7, 1, None, 1)]), ([], [])])
+def test_bootstrap_of_one_row_or_none(spark, tmp_path, rows, drawn):
+    assert_rows(bootstrap_sample(spark, write_table(tmp_path, "employees", rows)), drawn)

@@ -1,4 +1,4 @@
-"""File formats, shared storage and batch tables."""
+"""The CSV dialect, output folders and the upsert table."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -7,92 +7,64 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.plans.staff.formats import FORMATS
-from tablewright.plans.staff.pay import well_paid_engineers
-from tablewright.sources import files, storage
-from tablewright.sources.batch_tables import AppendTable, UpsertTable
-from tablewright.sources.staging import materialize, spread
+from tablewright.sources.folders import CHECKPOINT_SETTING, output_folder, shared_folder
+from tablewright.sources.schemas import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tablewright.sources.stores import UpsertTable
 from tests.comparison import assert_rows
 from tests.tables import INF, NAN, ODD_TEXTS
 
 
-@pytest.mark.parametrize("file_format", FORMATS)
-def test_every_value_survives_a_round_trip(spark, table, tmp_path, file_format):
+def test_every_value_survives_the_csv_dialect(spark, table, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(text, 0.1 + 0.2, date(1999, 12, 31), moment) for text in (*ODD_TEXTS, '"', "a\rb")]
     rows += [(None, None, None, None), ("", NAN, None, None), ("", -INF, None, None)]
     source = table("text string, x double, day date, at timestamp_ntz", *rows)
-    write, read = FORMATS[file_format]
-    write(source, str(tmp_path / "copy"))
-    assert_rows(read(spark, str(tmp_path / "copy"), source.schema), rows)
+    source.write.options(**CSV_WRITE_OPTIONS).csv(f"{tmp_path}/copy")
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    assert_rows(reader.csv(f"{tmp_path}/copy", source.schema, multiLine=True), rows)
 
 
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        files.read_csv(spark, str(tmp_path), "a int, b int").collect()
+        spark.read.options(**CSV_READ_OPTIONS).csv(str(tmp_path), "a int, b int").collect()
 
 
-def test_csv_schema_is_inferred_from_all_rows(spark, tmp_path):
-    (tmp_path / "new.csv").write_text("n,day\n" + "1,2024-01-01\n" * 500 + "1.5,\n")
-    assert files.infer_csv_schema(spark, str(tmp_path)).toDDL() == "n DOUBLE,day DATE"
-
-
-def test_writing_replaces_an_earlier_output_but_no_other_files(table, tmp_path):
-    for value in (1, 2):
-        stored = files.write_parquet(table("a int", (value,)), str(tmp_path / "ours"))
-    assert_rows(stored, [(2,)])
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+def test_an_earlier_output_may_be_replaced_but_no_other_files(spark, table, tmp_path):
+    table("a int", (1,)).write.parquet(f"{tmp_path}/ours")
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep me")
+    assert output_folder(spark, tmp_path, "ours", "new") == str(tmp_path)
+    for name in ("theirs", "theirs/notes.txt"):
         with pytest.raises(FileExistsError):
-            files.write_csv(stored, str(path))
-
-
-def test_parquet_with_other_types_is_refused(spark, table, tmp_path):
-    files.write_parquet(table("a int", (1,)), str(tmp_path / "t"))
-    with pytest.raises(TypeError, match="holds"):
-        files.read_parquet(spark, str(tmp_path / "t"), table("a bigint").schema)
-
-
-def test_filters_and_columns_reach_the_scan(spark, small_data):
-    plan = well_paid_engineers(spark, small_data)._jdf.queryExecution().sparkPlan()
-    scan = plan.collectLeaves().head().metadata()
-    assert "GreaterThan(salary,100000)" in scan.apply("PushedFilters")
-    assert "hire_date" not in scan.apply("ReadSchema")
-
-
-def test_intermediate_tables_go_to_the_checkpoint_folder(spark, table):
-    (stored,) = materialize(table("a int", (1,))).inputFiles()
-    assert spark.conf.get(storage.CHECKPOINT_SETTING) in stored
+            output_folder(spark, tmp_path, name)
 
 
-@pytest.mark.parametrize(("rows", "is_dealt"), [(10, False), (10**6, True), (10**12, False)])
-def test_only_modest_tables_are_dealt_out(spark, rows, is_dealt):
-    frame = spark.range(rows)
-    has_cores = spark.sparkContext.defaultParallelism > 1
-    assert (spread(frame, "id") is not frame) == (is_dealt and has_cores)
+def test_outputs_without_a_folder_go_to_a_new_shared_one(spark):
+    first, second = output_folder(spark, None), output_folder(spark, None)
+    assert first != second and first.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, table, tmp_path):
-    stored = AppendTable(spark, str(tmp_path), "a int")
-    assert stored.read().isEmpty()
+    stored = UpsertTable(spark, str(tmp_path), "a int", ["a"])
+    assert stored.current_rows().isEmpty()
     with pytest.raises(Exception, match="disk full"):
-        stored.write(spark.range(1).select(F.raise_error("disk full").cast("int").alias("a")), 0)
-    stored.write(table("a int", (1,)), 0)
-    stored.write(table("a int", (1,)), 0)
-    stored.write(table("a int", (2,)), 1)
-    assert_rows(stored.read(), [(1,), (2,)])
+        stored.upsert(spark.range(1).select(F.raise_error("disk full").cast("int").alias("a")), 0)
+    stored.upsert(table("a int", (1,)), 0)
+    stored.upsert(table("a int", (9,)), 0)
+    stored.upsert(table("a int", (2,)), 1)
+    assert_rows(stored.current_rows(), [(1,), (2,)])
 
 
 def test_upserts_keep_the_newest_row_across_compactions(spark, table, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), "k string, v int", ["k"], compact_after=2)
     for batch_id, key in enumerate(["a", "b", "a", None, None]):
-        stored.write(table("k string, v int", (key, batch_id)), batch_id)
-    assert_rows(stored.read(), [("a", 2), ("b", 1), (None, 4)])
-    assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 2
+        stored.upsert(table("k string, v int", (key, batch_id)), batch_id)
+    assert_rows(stored.current_rows(), [("a", 2), ("b", 1), (None, 4)])
+    assert len({Path(name).parent for name in stored.current_rows().inputFiles()}) <= 2

@@ -20,12 +20,9 @@ SQL_FILES = {path.stem: path for path in sorted(PACKAGE.rglob("*.sql"))}
 
 
 def job_beside(sql_file: Path) -> Callable:
-    """The function that has the file's name, in the package that holds the `sql` folder."""
-    for source in sorted(sql_file.parent.parent.glob("[a-z]*.py")):
-        name = ".".join(source.relative_to(PACKAGE.parent).with_suffix("").parts)
-        if job := getattr(importlib.import_module(name), sql_file.stem, None):
-            return job
-    raise LookupError(f"No job belongs to {sql_file}")
+    """The job that `<package>/sql/<module>/<function>.sql` restates."""
+    package, _, module, _ = sql_file.relative_to(PACKAGE).parts
+    return getattr(importlib.import_module(f"tablewright.{package}.{module}"), sql_file.stem)
 
 
 def check_selected_jobs(request, spark, data_dir: str) -> dict[str, Future]:

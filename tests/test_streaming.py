@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewright.sources.batch_tables import AppendTable
+from tablewright.sources.stores import UpsertTable
 from tablewright.streaming import jobs
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.tables import settings, write_table
@@ -42,19 +42,19 @@ def test_crash_and_new_files_leave_the_exact_result(
     write_table(data, "shop_products", shuffled_rows(odd_data, "shop_products"))
     write_table(data, name, rows[0::3], part="first")
     write_table(data, name, rows[1::3], part="second")
-    write = AppendTable.write
+    upsert = UpsertTable.upsert
 
     def write_then_crash(table, batch, batch_id):
-        write(table, batch, batch_id)
+        upsert(table, batch, batch_id)
         if batch_id == 1:
             raise OSError("lost before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-        patch.setattr(AppendTable, "write", write_then_crash)
+        patch.setattr(UpsertTable, "upsert", write_then_crash)
         job(spark, str(data), output)
 
     write_table(data, name, rows[2::3], part="third")
-    sql = Path(jobs.__file__).with_name("sql") / f"{job.__name__}.sql"
+    sql = Path(jobs.__file__).with_name("sql") / "jobs" / f"{job.__name__}.sql"
     assert_matches_sql(job(spark, str(data), output), sql.read_text(), data)
 
 

@@ -3,58 +3,63 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.ml.trees import Forest
-from tablewright.plans.experiments.reports import reproducibility_report
-from tablewright.plans.loans import grade_release
-from tablewright.sources import storage
-from tablewright.sources.catalog import SCHEMAS, read_table
-from tablewright.tracking.registry import ModelRegistry
-from tablewright.tracking.store import RunStore
-from tests.comparison import assert_rows
+from tablewright.plans import loan_grades, run_tracking
+from tablewright.sources.schemas import TRACKING_EVENTS
+from tablewright.sources.stores import TrackedRun, UpsertTable
+from tests.comparison import assert_rows, read_lines, read_records
+from tests.tables import write_table
 
 
-def test_runs_are_kept_apart_and_a_broken_one_never_finishes(spark, tmp_path):
-    store = RunStore(spark, str(tmp_path))
-    assert store.runs().isEmpty()
-    with store.start_run("demo") as first:
+def stored_events(spark, store_dir):
+    return spark.read.schema(TRACKING_EVENTS).parquet(f"{store_dir}/events/*")
+
+
+def test_runs_are_kept_apart_and_a_broken_one_never_finishes(spark, table, tmp_path):
+    with TrackedRun(spark, str(tmp_path), "demo") as first:
         first.log_params({"depth": 4})
-        first.set_tags({"owner": "risk"})
+        first.log("tag", "owner", "risk")
         first.log_metrics({"auc": 0.9}, step=2)
         first.log_metrics({"auc": 0.1}, step=1)
-        with first.artifact("note.txt") as path:
-            storage.write_text(spark, path, "fine")
-        assert store.runs().first().status == "RUNNING"
-    with pytest.raises(ZeroDivisionError), store.start_run("demo") as second:
-        with second.artifact("note.txt"):
+        with first.artifact("note") as path:
+            table("text string", ("fine",)).write.text(path)
+        running = run_tracking.run_table(stored_events(spark, tmp_path), [], [])
+        assert running.first().status == "RUNNING"
+    with pytest.raises(ZeroDivisionError), TrackedRun(spark, str(tmp_path), "demo") as second:
+        with second.artifact("note"):
             second.log_metrics({"auc": 1 / 0})
 
-    runs = store.runs(["auc"], ["depth"]).select("run_id", "status", "auc", "depth")
+    events = stored_events(spark, tmp_path)
+    runs = run_tracking.run_table(events, ["auc"], ["depth"]).drop("experiment", "started_at")
     assert_rows(runs, [(first.run_id, "FINISHED", 0.9, "4"), (second.run_id, "FAILED", None, None)])
-    assert storage.read_text(spark, store.artifact_path(first.run_id, "note.txt")) == "fine"
-    with pytest.raises(storage.MissingInputError):
-        store.artifact_path(second.run_id, "note.txt")
+    (artifact,) = events.where(F.col("kind") == "artifact").collect()
+    assert artifact.run_id == first.run_id
+    assert spark.read.text(artifact.text_value).first().value == "fine"
 
 
 def test_a_release_promotes_the_best_run_and_archives_the_last(spark, medium_data, tmp_path):
-    stump, deep = Forest(1, max_depth=1), Forest(10, max_depth=5)
-    with pytest.raises(storage.MissingInputError, match="alias champion"):
-        grade_release.grade_with_champion(spark, medium_data, tmp_path)
-    first = grade_release.release_best_model(spark, medium_data, tmp_path, [stump]).first()
-    ranking = grade_release.release_best_model(spark, medium_data, tmp_path, [stump, deep])
+    stump, deep = {"numTrees": 1, "maxDepth": 1}, {"numTrees": 10, "maxDepth": 5}
+    with pytest.raises(FileNotFoundError, match="alias champion"):
+        loan_grades.grade_with_champion(spark, medium_data, tmp_path)
+    first = loan_grades.release_best_model(spark, medium_data, tmp_path, [stump]).first()
+    ranking = loan_grades.release_best_model(spark, medium_data, tmp_path, [stump, deep])
     assert_rows(
         ranking.select("place", "max_depth", "version", "stage"),
         [(1, "5", 2, "Production"), (2, "1", None, None)],
     )
-    earlier = ModelRegistry(spark, f"{tmp_path}/registry").versions().where("version = 1")
-    assert_rows(earlier, [(grade_release.MODEL_NAME, 1, first.run_id, "Archived", [], False)])
+    schema, key = run_tracking.VERSIONS_SCHEMA, run_tracking.VERSION_KEY
+    versions = UpsertTable(spark, f"{tmp_path}/registry/versions", schema, key).current_rows()
+    earlier = versions.where(F.col("version") == 1)
+    assert_rows(earlier, [(loan_grades.MODEL_NAME, 1, first.run_id, "Archived", [], False)])
 
-    graded = grade_release.grade_with_champion(spark, medium_data, tmp_path)
-    known = graded.join(read_table(spark, medium_data, "credit_applications"), "application_id")
-    assert known.selectExpr("avg(int(grade = pred_grade))").first()[0] >= 0.6
+    graded = loan_grades.grade_with_champion(spark, medium_data, tmp_path)
+    loans = spark.read.parquet(f"{medium_data}/credit_applications.parquet")
+    is_right = (F.col("grade") == F.col("pred_grade")).cast("int")
+    assert graded.join(loans, "application_id").agg(F.avg(is_right)).first()[0] >= 0.6
 
 
-def test_registry_is_unmoved_by_late_and_repeated_events(spark, table, tmp_path):
+def test_registry_is_unmoved_by_late_and_repeated_events(spark, tmp_path):
     history = [
         ("register", None, 1),
         ("register", None, 2),
@@ -66,33 +71,30 @@ def test_registry_is_unmoved_by_late_and_repeated_events(spark, table, tmp_path)
         ("stage", "Production", 3),
     ]
     start = datetime(2024, 1, 1)
-    events = table(
-        SCHEMAS["tracking_events"],
-        *[
-            (turn, start + timedelta(turn), "e", f"run{turn}", kind, "m", text, None, None, version)
-            for turn, (kind, text, version) in enumerate(history)
-        ],
-    )
-    registry = ModelRegistry(spark, str(tmp_path))
-    registry.merge(events.where("event_id != 1"))
-    assert_rows(registry.versions(), [("m", 1, "run0", "Production", ["champion"], True)])
+    events = [
+        (turn, start + timedelta(turn), "e", f"run{turn}", kind, "m", text, None, None, version)
+        for turn, (kind, text, version) in enumerate(history)
+    ]
+
+    def merge(arrivals: list):
+        data = write_table(tmp_path, "tracking_events", arrivals)
+        return run_tracking.registry_state(spark, data, tmp_path / "out")
 
+    early = [("m", 1, "run0", "Production", ["champion"], True)]
+    assert_rows(merge(events[:1] + events[2:]), early)
     final = [
         ("m", 1, "run0", "Archived", [], False),
         ("m", 2, "run1", "Staging", ["champion"], True),
     ]
-    for arrivals in (events.where("event_id = 1"), events.where("event_id < 4")):
-        registry.merge(arrivals)
-        assert_rows(registry.versions(), final)
-    assert_rows(registry.unregistered(events).select("event_id"), [(7,)])
+    for arrivals in (events[1:2], events[:4], [], events):
+        assert_rows(merge(arrivals), final)
+    assert [row["event_id"] for row in read_records(tmp_path / "out/unregistered_events")] == [7]
 
 
 def test_report_is_an_artifact_with_a_table_per_experiment(spark, odd_data, tmp_path):
-    latest = reproducibility_report(spark, odd_data, tmp_path).collect()
-    store = RunStore(spark, f"{tmp_path}/run_store")
-    (run,) = store.runs().collect()
-    report = spark.read.text(store.artifact_path(run.run_id, "report.md"))
-    lines = [row.value for row in report.collect()]
+    latest = run_tracking.reproducibility_report(spark, odd_data, tmp_path).collect()
+    (run,) = run_tracking.run_table(stored_events(spark, tmp_path / "run_store"), [], []).collect()
+    lines = read_lines(tmp_path / "run_store" / "artifacts" / run.run_id / "report.md")
     assert run.status == "FINISHED"
     assert [line for line in lines if line.startswith("#")] == ["## a", "## b|c"]
     assert sum(line.startswith("| run") and "run_id" not in line for line in lines) == len(latest)
