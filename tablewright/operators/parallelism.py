@@ -36,10 +36,8 @@ def _estimated_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Tell whether a table, or all that it is computed from, is too small for skew to matter."""
+    """Tell whether all that a table is computed from is too small for skew to matter."""
     limit = int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    if _estimated_bytes(frame) <= limit:
-        return True
     inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
 

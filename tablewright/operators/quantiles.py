@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import group_sum, over_order, running_sum
-from tablewright.operators.parallelism import stage_if_large
+from tablewright.operators.parallelism import is_small, stage_if_large
+
+# A sketch's rank is off by at most one part in its accuracy. A bracket reaches ten times as far to
+# either side, so with at least that many rows it holds the two values around the true quantile.
+_SKETCH_ACCURACY = 10_000
+_BRACKET_REACH = 10 / _SKETCH_ACCURACY
 
 
 def distribution(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -45,15 +50,41 @@ def group_quantiles(
     return distribution(frame, keys, column).groupBy(*keys).agg(*quantiles)
 
 
+def _keep_only_brackets(finite: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Move the values that lie far from every wanted quantile to the edge of a bracket around one.
+
+    No value passes another, so the quantiles stay exact. But only a few thousandths of the
+    distinct values remain to be shuffled and sorted, at the price of one pass for a sketch.
+    """
+    shares = [
+        min(max(probability + offset, 0.0), 1.0)
+        for probability in sorted(probabilities)
+        for offset in (-_BRACKET_REACH, _BRACKET_REACH)
+    ]
+    sketches = [
+        F.struct(F.count(name), F.percentile_approx(name, shares, _SKETCH_ACCURACY))
+        for name in finite.columns
+    ]
+    moved = {}
+    for name, (rows, edges) in zip(finite.columns, finite.agg(*sketches).first()):
+        if rows >= _SKETCH_ACCURACY:
+            value = F.col(name)
+            cases = F.when(value.isNull(), None)
+            for low, high in zip(edges[::2], edges[1::2]):
+                cases = cases.when(value <= high, F.greatest(value, F.lit(low)))
+            moved[name] = cases.otherwise(edges[-1])
+    return finite.withColumns(moved)
+
+
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
-    """The quantiles of each column's finite values, in one pass; None where there are none."""
-    values = (
-        frame.select(*[F.col(name).cast("double") for name in columns])
-        .unpivot([], list(columns), "column_name", "value")
-        .where(F.abs("value") < math.inf)
-    )
+    """The quantiles of each column's finite values; None where there are none."""
+    doubles = frame.select(*[F.col(name).cast("double") for name in columns])
+    finite = doubles.withColumns({c: F.when(F.abs(c) < math.inf, F.col(c)) for c in columns})
+    if not is_small(finite):
+        finite = _keep_only_brackets(finite, probabilities)
+    values = finite.unpivot([], list(columns), "column_name", "value")
     named = {f"q{index}": probability for index, probability in enumerate(probabilities)}
     rows = group_quantiles(values, ["column_name"], "value", named).collect()
     found = {name: quantiles for name, *quantiles in rows}

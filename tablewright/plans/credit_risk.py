@@ -309,6 +309,7 @@ def request_validation(
         text = record[name].try_cast("string")
         values[name] = F.when(text.isin(choices), text)
     null_fields = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in values]))
+    failed_fields = F.when(record.isNull(), F.lit(["body"])).otherwise(null_fields)
 
     checked = (
         spread_over_cores(requests, "request_id")
@@ -317,7 +318,7 @@ def request_validation(
         .distinct()
         .withColumn("record", json_object("body", list(values)))
         .withColumns(values)
-        .withColumn("failed_fields", F.coalesce(F.when(record.isNull(), F.lit(["body"])), null_fields))
+        .withColumn("failed_fields", failed_fields)
         .withColumn("accepted", F.size("failed_fields") == 0)
         .drop("record")
     )

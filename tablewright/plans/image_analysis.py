@@ -22,7 +22,9 @@ from tablewright.operators.training import pin_for_training, shuffle
 from tablewright.sources.folders import find_paths, output_folder
 from tablewright.sources.schemas import EMBEDDINGS, IMAGE_PAIRS
 
-PIXELS = 48
+# A thumbnail lists its pixels channel by channel, and each channel row by row.
+CHANNELS, SIDE = 3, 4
+PIXELS = CHANNELS * SIDE * SIDE
 MID_GREY = 127.5
 CLASSES = 10
 PENALTIES = (0.1, 0.01, 0.001)
@@ -36,6 +38,29 @@ SCALE_GUARD = 1e-8
 _SMALLEST_PROBABILITY = 1e-15
 
 
+def channel_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each channel of a thumbnail: its mean by row, by column and overall, and a preview.
+
+    Means are on the scale of -1 to 1. The preview takes every second pixel of every second row.
+    """
+    pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
+    images = pairs.where((F.size("pixels") == PIXELS) & F.forall("pixels", F.isnotnull))
+
+    area = SIDE * SIDE
+    planes = F.array(*[F.slice("pixels", channel * area + 1, area) for channel in range(CHANNELS)])
+    pixels = [F.col("plane")[index].cast("int") for index in range(area)]
+    rows = [pixels[start : start + SIDE] for start in range(0, area, SIDE)]
+    columns = [pixels[start::SIDE] for start in range(SIDE)]
+    return images.select("pair_id", F.posexplode(planes).alias("channel", "plane")).select(
+        "pair_id",
+        "channel",
+        (sum(pixels) / area / MID_GREY - 1).alias("mean"),
+        F.array(*[sum(row) / SIDE / MID_GREY - 1 for row in rows]).alias("row_means"),
+        F.array(*[sum(column) / SIDE / MID_GREY - 1 for column in columns]).alias("column_means"),
+        F.array(*[pixel for row in rows[::2] for pixel in row[::2]]).alias("preview"),
+    )
+
+
 def classify_thumbnails(images: DataFrame, model_dir: str) -> DataFrame:
     """Add the class `y_pred` and the list of class `probabilities`, by the saved model."""
     if not find_paths(images.sparkSession, f"{model_dir}/settings/_SUCCESS"):
@@ -356,12 +381,13 @@ def standardized_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     z_scores = F.zip_with("embedding", "dimensions", lambda x, own: (x - own.centre) / own.scale)
     zero = F.lit(0.0)
+    row_sum = F.aggregate("embedding", zero, lambda total, x: total + x)
     return (
         embeddings.withColumn("dimensions", dimensions.scalar())
         .withColumn("z_scores", z_scores)
         .select(
             "vec_id",
-            (F.aggregate("embedding", zero, lambda sum_, x: sum_ + x) / DIMENSIONS).alias("row_mean"),
+            (row_sum / DIMENSIONS).alias("row_mean"),
             F.sqrt(F.aggregate("embedding", zero, lambda total, x: total + x * x)).alias("norm"),
             F.sqrt(F.aggregate("z_scores", zero, lambda total, z: total + z * z)).alias("z_norm"),
             "z_scores",

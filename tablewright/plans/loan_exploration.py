@@ -191,6 +191,19 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave a table without gaps: drop the columns that are mostly missing, then incomplete rows.
+
+    Dropping the rows first would sacrifice most of them to the sparse columns.
+    """
+    loans = spark.read.schema(APPLICATIONS).parquet(f"{data_dir}/credit_applications.parquet")
+    doubles = [name for name, data_type in loans.dtypes if data_type == "double"]
+    loans = loans.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+    rows, *filled = loans.agg(F.count("*"), *map(F.count, loans.columns)).first()
+    sparse = [name for name, values in zip(loans.columns, filled) if values < rows // 2]
+    return loans.drop(*sparse).dropna()
+
+
 def imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill six columns, each in the way that suits it, and count the cells filled per row.
 

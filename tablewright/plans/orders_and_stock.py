@@ -124,6 +124,25 @@ def units_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stacked_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the quarters of `units_quarter_pivot` into rows, each with its share of the year.
+
+    Unlike a plain aggregation by quarter, this panel also has the quarters without a sale.
+    """
+    wide = units_quarter_pivot(spark, data_dir)
+    year_units = sum(F.col(name) for name in wide.select(wide.colRegex("`units_q.`")).columns)
+    quarters = [
+        F.struct(
+            F.make_date("order_year", F.lit(3 * number - 2), F.lit(1)).alias("quarter_start"),
+            F.col(f"units_q{number}").alias("units"),
+            F.col(f"rows_q{number}").alias("order_rows"),
+            (F.col(f"units_q{number}") / year_units).alias("year_share"),
+        )
+        for number in range(1, 5)
+    ]
+    return wide.select("product_id", F.inline(F.array(*quarters)))
+
+
 def approximate_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct buyers per month, per year and overall.
 

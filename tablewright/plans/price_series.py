@@ -32,6 +32,7 @@ SERIES = ["product_id"]
 ORDER = ["quoted_at", "quote_id"]
 GRAINS = ["business_day", "week", "month", "quarter"]
 
+END_QUOTES = 3
 BAND_DEVIATIONS = 2
 BREACH_TOLERANCE = 1e-6
 LOOKBACK_STEPS = 10
@@ -43,6 +44,21 @@ SPIKE_STEPS = 6
 _FRIDAY = 4
 
 
+def series_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how every series starts and ends: its first and last quotes, counted from that end.
+
+    Spark applies each limit before the shuffle as well, so even the longest series sends only a
+    few rows per input partition.
+    """
+    quotes = spark.read.schema(PRICE_HISTORY).parquet(f"{data_dir}/price_history.parquet")
+    series = Window.partitionBy("product_id")
+    from_start = F.row_number().over(series.orderBy("quoted_at", "quote_id"))
+    from_end = F.row_number().over(series.orderBy(F.desc("quoted_at"), F.desc("quote_id")))
+    head = quotes.withColumns({"side": F.lit("head"), "place": from_start})
+    tail = quotes.withColumns({"side": F.lit("tail"), "place": from_end})
+    return head.unionByName(tail).where(F.col("place") <= END_QUOTES)
+
+
 def fill_gaps(quotes: DataFrame) -> DataFrame:
     """Add five versions of each series with its null prices filled.
 

@@ -184,8 +184,8 @@ def _calibrate_axes(true_pairs: pa.Table, buckets: float, recall: float) -> np.n
         width = asking.shape[1]
         digits = math.ceil(math.log(buckets, 2 * width))
         per_digit = min(width, math.ceil(buckets ** (1 / digits) / 2))
-        noise = np.random.default_rng(SEED).normal(size=(_MAX_HASH_TABLES, digits, width, per_digit))
-        axes = np.linalg.qr(noise)[0]
+        shape = (_MAX_HASH_TABLES, digits, width, per_digit)
+        axes, _ = np.linalg.qr(np.random.default_rng(SEED).normal(size=shape))
 
         in_same_bucket = _hash_buckets(asking, axes) == _hash_buckets(wanted, axes)
         recall_by_tables = np.logical_or.accumulate(in_same_bucket, axis=1).mean(axis=0)
@@ -300,11 +300,11 @@ def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
     n_pairs = F.count_if(F.col("direction") == "image_to_text")
-    recalls = {
-        f"{name}_at_{k}": F.count_if((F.col("direction") == way) & (F.col("first_hit") <= k)) / n_pairs
-        for name, way in (("i2t", "image_to_text"), ("t2i", "text_to_image"))
-        for k in RECALL_DEPTHS
-    }
+    recalls = {}
+    for name, direction in (("i2t", "image_to_text"), ("t2i", "text_to_image")):
+        for k in RECALL_DEPTHS:
+            hits = F.count_if((F.col("direction") == direction) & (F.col("first_hit") <= k))
+            recalls[f"{name}_at_{k}"] = hits / n_pairs
     for k in RECALL_DEPTHS:
         recalls[f"mean_at_{k}"] = (recalls[f"i2t_at_{k}"] + recalls[f"t2i_at_{k}"]) / 2
     galleries = queries.groupBy("gallery_id").agg(
@@ -364,7 +364,7 @@ def zero_shot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contrastive_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch of consecutive pairs, measure how badly each side finds its partner in the batch."""
+    """Measure how badly images and captions find their partners within each batch of pairs."""
     pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
     pairs = pairs.where(is_usable("image_vec") & is_usable("text_vec"))
     pairs = pairs.select("gallery_id", "pair_id", "image_vec", "text_vec")

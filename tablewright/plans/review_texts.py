@@ -1,7 +1,6 @@
 """Reviews as inputs for classifiers, encoders and language models, and a sentiment model.
 
-A word vocabulary grows with the corpus, so it is always a table and is applied by a join. The
-commonest words make up much of every text, which is why that join is salted.
+A word vocabulary grows with the corpus, so it is always a table and is applied by a join.
 """
 
 import math
@@ -13,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.metrics import THRESHOLD, class_metrics
 from tablewright.operators.ordered import group_size, over_order, position
-from tablewright.operators.parallelism import salt_hot_keys, spread_over_cores, stage_if_large
+from tablewright.operators.parallelism import (
+    is_small,
+    salt_hot_keys,
+    spread_over_cores,
+    stage_if_large,
+)
 from tablewright.operators.training import shuffle
 from tablewright.sources.folders import find_paths, output_folder
 from tablewright.sources.schemas import REVIEWS
@@ -40,6 +44,10 @@ BATCH_SIZE = 32
 SMOOTHINGS = (1.0, 0.3, 3.0, 10.0, 30.0)
 LISTED_ERRORS = 5
 
+# The part of a large vocabulary that is broadcast: about 10 MB at most.
+COMMON_TOKENS = 200_000
+COMMON_TOKEN_BYTES = 32
+
 _FIRST_STAND_IN = 0x10000
 _SMALLEST_PROBABILITY = 1e-15
 
@@ -87,18 +95,37 @@ def build_vocabulary(
     return numbered.select("token", token_id.alias("token_id"), "frequency")
 
 
+def match_vocabulary(entries: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+    """Give each entry the other columns of its token's vocabulary row, or nulls if it has none.
+
+    A few tokens make up nearly all of any text. Of a large vocabulary only those are broadcast,
+    and only the entries of the remaining tokens are shuffled.
+    """
+    table = vocabulary.drop("frequency")
+    if is_small(vocabulary):
+        return entries.join(F.broadcast(table), key, "left")
+
+    common = stage_if_large(
+        vocabulary.where(F.octet_length("token") <= COMMON_TOKEN_BYTES)
+        .orderBy(F.desc("frequency"), "token")
+        .limit(COMMON_TOKENS)
+        .drop("frequency")
+    )
+    of_common_tokens = entries.join(F.broadcast(common), key)
+    remaining = stage_if_large(entries.join(F.broadcast(common), key, "left_anti"))
+    # A token that the vocabulary lacks may still be frequent.
+    remaining, table = salt_hot_keys(remaining, table, [key])
+    return of_common_tokens.unionByName(remaining.join(table, [key, "salt"], "left").drop("salt"))
+
+
 def encode_tokens(reviews: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
     """Replace the list `tokens` by the list `token_ids`, keeping its order."""
     others = reviews.drop("tokens").columns
     entries = reviews.select(*others, F.posexplode_outer("tokens").alias("offset", "token"))
     entry = F.struct("offset", F.coalesce("token_id", F.lit(unknown_id)).alias("token_id"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("offset").isNotNull(), entry)))
-    entries, vocabulary = salt_hot_keys(entries, vocabulary.select("token", "token_id"), ["token"])
-    return (
-        entries.join(vocabulary, ["token", "salt"], "left")
-        .groupBy(*others)
-        .agg(in_order.token_id.alias("token_ids"))
-    )
+    matched = match_vocabulary(entries, vocabulary, "token")
+    return matched.groupBy(*others).agg(in_order.token_id.alias("token_ids"))
 
 
 def encoded_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -208,9 +235,8 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     word_ids = F.filter("target_ids", lambda entry: entry >= FIRST_SEQUENCE_ID)
     entries = pairs.select("*", F.posexplode_outer(word_ids).alias("offset", "token_id"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token")))
-    entries, words = salt_hot_keys(entries, vocabulary.select("token_id", "token"), ["token_id"])
     return (
-        entries.join(words, ["token_id", "salt"], "left")
+        match_vocabulary(entries, vocabulary, "token_id")
         .groupBy("review_id", "source_ids", "target_ids")
         .agg(F.array_join(in_order.token, " ").alias("decoded_target"))
     )
@@ -292,10 +318,9 @@ def train_sentiment(reviews: DataFrame, model_dir: str) -> None:
         return F.log(if_positive / if_negative).cast("decimal(8, 6)")
 
     log_odds = [F.coalesce(F.sum(weight(each)), F.lit(0)) + prior for each in SMOOTHINGS]
-    val, known = salt_hot_keys(occurrences.where(F.col("split") == "val"), vocabulary, ["token"])
     is_right = [(F.col("log_odds")[index] > 0) == (label == 1) for index in range(len(SMOOTHINGS))]
     hits = (
-        val.join(known, ["token", "salt"], "left")
+        match_vocabulary(occurrences.where(F.col("split") == "val"), vocabulary, "token")
         .groupBy("review_id", "label")
         .agg(F.array(*log_odds).alias("log_odds"))
         .agg(*map(F.count_if, is_right))
@@ -303,7 +328,7 @@ def train_sentiment(reviews: DataFrame, model_dir: str) -> None:
     )
     smoothing = SMOOTHINGS[hits.index(max(hits))]
 
-    weights = vocabulary.select("token_id", weight(smoothing).alias("weight")).dropna()
+    weights = vocabulary.select("token", "frequency", weight(smoothing).alias("weight")).dropna()
     weights.write.mode("overwrite").parquet(f"{model_dir}/weights")
     settings = spark.createDataFrame(pa.table({"prior": [prior], "smoothing": [smoothing]}))
     settings.write.mode("overwrite").json(f"{model_dir}/settings")
@@ -318,9 +343,7 @@ def predict_sentiment(reviews: DataFrame, model_dir: str) -> DataFrame:
     if not find_paths(spark, f"{model_dir}/settings/_SUCCESS"):
         raise FileNotFoundError(f"There is no model in {model_dir}. Train the model first.")
     prior = spark.read.schema("prior double").json(f"{model_dir}/settings").first().prior
-    vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{model_dir}/vocabulary")
-    weights = spark.read.schema("token_id int, weight decimal(8, 6)").parquet(f"{model_dir}/weights")
-    evidence = stage_if_large(vocabulary.join(weights, "token_id").select("token", "weight"))
+    weights = spark.read.parquet(f"{model_dir}/weights")
 
     others = reviews.drop("text").columns
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(ALPHANUMERIC_RUN), 0)
@@ -329,9 +352,8 @@ def predict_sentiment(reviews: DataFrame, model_dir: str) -> DataFrame:
 
     log_odds = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)) + prior
     p_positive = F.col("p_positive")
-    occurrences, evidence = salt_hot_keys(occurrences, evidence, ["token"])
     return (
-        occurrences.join(evidence, ["token", "salt"], "left")
+        match_vocabulary(occurrences, weights, "token")
         .groupBy(*others)
         .agg((1 / (1 + F.exp(-log_odds))).alias("p_positive"))
         .withColumn("pred_label", F.when(p_positive > THRESHOLD, "positive").otherwise("negative"))

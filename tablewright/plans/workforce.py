@@ -23,6 +23,7 @@ SALARY_BANDS = ("Low", "Mid", "High", "Executive")
 TOP_EARNERS = 10
 
 FILE_FORMATS = ("csv", "json", "ndjson", "parquet_snappy", "parquet_zstd")
+SNIFFED_SHARE = 0.1
 MEASURES = ("salary", "bonus", "age", "years_exp", "rating")
 
 # A file that is one JSON array cannot be split, so it is kept to a size that one task likes.
@@ -199,6 +200,33 @@ def csv_scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inferred_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a reader without the schema makes of the CSV export, one row per column.
+
+    Beside the declared type stand the ones guessed from all rows and from a tenth of them, and
+    the number of values that such a reader finds missing.
+    """
+    export_path = f"{scratch_folder(spark)}/employees.csv"
+    staff = spark.read.schema(EMPLOYEES).parquet(f"{data_dir}/employees.parquet")
+    spread_over_cores(staff, "row_no").write.options(**CSV_WRITE_OPTIONS).csv(export_path)
+
+    options = CSV_READ_OPTIONS | {"multiLine": True, "inferSchema": True}
+    from_all_rows = spark.read.options(**options).csv(export_path)
+    from_sample = spark.read.options(**options).csv(export_path, samplingRatio=SNIFFED_SHARE)
+    inferred, sampled = dict(from_all_rows.dtypes), dict(from_sample.dtypes)
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(declared).alias("declared_type"),
+            F.lit(inferred[name]).alias("inferred_type"),
+            F.lit(sampled[name]).alias("sampled_type"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+        )
+        for name, declared in staff.dtypes
+    ]
+    return from_all_rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def _as_json_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join JSON objects into a few JSON arrays; Spark itself writes only one object per line."""
     while chunk := list(islice(batches, _ARROW_BATCHES_PER_JSON_FILE)):

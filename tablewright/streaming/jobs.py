@@ -49,21 +49,24 @@ LATENCY_SKETCH_ACCURACY = 1000
 RUN_KINDS = ["status", "param", "tag", "artifact", "metric"]
 
 
-def plan_backlog(spark: SparkSession, table_path: str, output_dir: str) -> tuple[str, int]:
+def plan_backlog(
+    spark: SparkSession, table_path: str, schema: str, output_dir: str
+) -> tuple[str, int]:
     """The folder to stream a table from, and how many files make a batch of its backlog.
 
     A table that is a folder is streamed where it lies. A single file cannot be cut into batches,
     so the first run cuts it into a few files in `<output_dir>/landing`.
     """
-    folder, table = table_path, spark.read.parquet(table_path)
-    if not find_paths(spark, f"{table_path}/*"):
+    folder, table = table_path, spark.read.schema(schema).parquet(table_path)
+    is_one_file = table.inputFiles() and not find_paths(spark, f"{table_path}/*")
+    if is_one_file:
         folder = f"{output_dir}/landing"
         if not find_paths(spark, f"{folder}/_SUCCESS"):
             rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
             table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        table = spark.read.schema(table.schema).parquet(folder)
+        table = spark.read.schema(schema).parquet(folder)
     files_per_batch = math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES)
-    return folder, min(files_per_batch, MAX_FILES_PER_BATCH)
+    return folder, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)
 
 
 def thin_out_copies(stream: DataFrame, row_id: str) -> DataFrame:
@@ -83,7 +86,8 @@ def thin_out_copies(stream: DataFrame, row_id: str) -> DataFrame:
 def monthly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep orders and units per month and category, counting a resent order once."""
     output_dir = output_folder(spark, output_dir, "landing")
-    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/shop_orders.parquet", output_dir)
+    table_path = f"{data_dir}/shop_orders.parquet"
+    folder, files_per_batch = plan_backlog(spark, table_path, SHOP_ORDERS, output_dir)
     arrivals = (
         spark.readStream.schema(SHOP_ORDERS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -127,7 +131,8 @@ def monthly_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 def moving_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the mean and spread of each product's price over seven days, sliding by one day."""
     output_dir = output_folder(spark, output_dir, "landing")
-    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/price_history.parquet", output_dir)
+    table_path = f"{data_dir}/price_history.parquet"
+    folder, files_per_batch = plan_backlog(spark, table_path, PRICE_HISTORY, output_dir)
     windows = (
         spark.readStream.schema(PRICE_HISTORY)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -161,7 +166,8 @@ def first_employee_record(
 ) -> DataFrame:
     """Keep each employee's earliest row of the export, even if a later one arrives first."""
     output_dir = output_folder(spark, output_dir, "landing")
-    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/employees.parquet", output_dir)
+    table_path = f"{data_dir}/employees.parquet"
+    folder, files_per_batch = plan_backlog(spark, table_path, EMPLOYEES, output_dir)
     record = F.struct("row_no", "name", "dept", "salary", "rating")
     people = (
         spark.readStream.schema(EMPLOYEES)
@@ -187,7 +193,8 @@ def first_employee_record(
 def latency_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep requests, errors and latency per hour and route; the percentiles come from a sketch."""
     output_dir = output_folder(spark, output_dir, "landing")
-    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/raw_lines.parquet", output_dir)
+    table_path = f"{data_dir}/raw_lines.parquet"
+    folder, files_per_batch = plan_backlog(spark, table_path, RAW_LINES, output_dir)
     requests = (
         spark.readStream.schema(RAW_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -235,7 +242,8 @@ def run_store_upsert(
 ) -> DataFrame:
     """Keep the current status, params, tags, artifacts and metrics of every training run."""
     output_dir = output_folder(spark, output_dir, "landing")
-    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/tracking_events.parquet", output_dir)
+    table_path = f"{data_dir}/tracking_events.parquet"
+    folder, files_per_batch = plan_backlog(spark, table_path, TRACKING_EVENTS, output_dir)
     events = (
         spark.readStream.schema(TRACKING_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -275,7 +283,8 @@ def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns one row per request, read back from those two tables.
     """
     output_dir = output_folder(spark, output_dir, "landing")
-    folder, files_per_batch = plan_backlog(spark, f"{data_dir}/api_requests.parquet", output_dir)
+    table_path = f"{data_dir}/api_requests.parquet"
+    folder, files_per_batch = plan_backlog(spark, table_path, API_REQUESTS, output_dir)
     arrivals = (
         spark.readStream.schema(API_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -286,18 +295,14 @@ def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     requests = thin_out_copies(arrivals, "request_id").dropDuplicates(["request_id"])
     checked = check_purchases(requests)
 
-    scores = UpsertTable(
-        spark, f"{output_dir}/scores", score_purchases(checked).schema, ["request_id", "item_index"]
-    )
-    quarantine = UpsertTable(
-        spark, f"{output_dir}/quarantine", checked.drop("records").schema, ["request_id"]
-    )
-
     def route(batch: DataFrame, batch_id: int) -> None:
+        """Append a partition to each table. A batch that is repeated replaces its own."""
         batch.persist()
         try:
-            scores.upsert(score_purchases(batch), batch_id)
-            quarantine.upsert(batch.where(F.col("reason").isNotNull()).drop("records"), batch_id)
+            scores = score_purchases(batch)
+            scores.write.mode("overwrite").parquet(f"{output_dir}/scores/batch={batch_id}")
+            rejects = batch.where(F.col("reason").isNotNull()).drop("records")
+            rejects.write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -309,8 +314,8 @@ def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     query.awaitTermination()
 
-    accepted = scores.current_rows().withColumn("accepted", F.lit(True))
-    rejected = quarantine.current_rows().select("request_id", F.lit(False).alias("accepted"))
+    accepted = spark.read.parquet(f"{output_dir}/scores").withColumn("accepted", F.lit(True))
+    rejected = spark.read.parquet(f"{output_dir}/quarantine").withColumn("accepted", F.lit(False))
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)
         .groupBy("request_id", "accepted")

@@ -176,7 +176,8 @@ def test_svm_search_beats_always_saying_repaid(spark, medium_data):
 
 
 def test_both_kinds_of_folds_give_useful_scores(spark, small_data):
-    scores = loan_grades.fold_comparison(spark, small_data).toPandas().groupby("stratified").accuracy
+    folds = loan_grades.fold_comparison(spark, small_data).toPandas()
+    scores = folds.groupby("stratified").accuracy
     assert list(scores.size()) == [5, 5] and (scores.mean() > 0.5).all()
 
 
@@ -223,10 +224,12 @@ def test_early_stopping_keeps_the_model_with_the_lowest_loss(spark, medium_data)
 
 def test_the_first_trees_score_like_a_model_of_only_those(spark, small_data):
     rows = default_models.risk_rows(spark.read.parquet(f"{small_data}/credit_applications.parquet"))
-    short, long = [GBTClassifier(labelCol="y_true", maxIter=n, maxDepth=3).fit(rows) for n in (3, 5)]
-    auc = BinaryClassificationEvaluator(labelCol="y_true", numBins=0).evaluate(short.transform(rows))
+    booster = GBTClassifier(labelCol="y_true", maxDepth=3)
+    short, long = [booster.setMaxIter(trees).fit(rows) for trees in (3, 5)]
+    scored = short.transform(rows)
+    auc = BinaryClassificationEvaluator(labelCol="y_true", numBins=0).evaluate(scored)
     assert default_models.auc_of_first_trees(long, rows, 3) == pytest.approx(auc)
-    loss = np.mean([-np.log(row.probability[row.y_true]) for row in short.transform(rows).collect()])
+    loss = np.mean([-np.log(row.probability[row.y_true]) for row in scored.collect()])
     assert loss == pytest.approx(long.evaluateEachIteration(rows)[2] / 2)
 
 
@@ -277,7 +280,8 @@ def test_grade_forest(spark, medium_data, tmp_path):
 
 
 def test_a_few_trees_tell_the_error_of_many(spark, medium_data):
-    rows = loan_amounts.amount_rows(spark.read.parquet(f"{medium_data}/credit_applications.parquet"))
+    loans = spark.read.parquet(f"{medium_data}/credit_applications.parquet")
+    rows = loan_amounts.amount_rows(loans)
     # The smaller part trains, so that the error is measured on many rows.
     train, test = rows.where(F.col("split") == "test"), rows.where(F.col("split") == "train")
     forest = RandomForestRegressor(labelCol="y_true", maxDepth=8, featureSubsetStrategy="sqrt")

@@ -90,6 +90,17 @@ def test_quantiles_equal_numpy(series, any_size):
     assert_rows(quantiles.group_quantiles(series, ["key"], "x", probabilities), expected)
 
 
+def test_quantiles_stay_exact_when_a_sketch_narrows_them_down(table, large):
+    draw = np.random.default_rng(0)
+    spread_out, tied = draw.lognormal(size=30_002), draw.integers(0, 2, 30_002) * draw.random()
+    sparse = np.where(draw.random(30_002) < 0.001, spread_out, NAN)
+    rows = table("a double, b double, c double", *zip(spread_out, tied, sparse)).repartition(7)
+    shares = [0.99, 0.0, 1 / 3, 0.5, 0.5005, 1.0]
+    found = quantiles.column_quantiles(rows, ["a", "b", "c"], shares)
+    for name, values in zip("abc", (spread_out, tied, sparse)):
+        assert found[name] == pytest.approx(np.nanquantile(values, shares), rel=1e-12)
+
+
 def test_medians_ignore_what_is_missing(table):
     rows = table("a double, b double", (1, None), (2, NAN), (INF, None), (None, None))
     assert quantiles.column_medians(rows, ["a", "b"]) == {"a": 1.5}

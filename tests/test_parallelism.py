@@ -39,7 +39,8 @@ def test_salted_join_equals_a_plain_join(facts, table, how, large):
 def test_salt_spreads_a_hot_key_over_tasks(spark, facts, table, large):
     with settings(spark, SHUFFLE_JOINS_ONLY):
         salted, names = salt_hot_keys(facts, table("key bigint, name string", (7, "a")), ["key"])
-        tasks = salted.join(names, ["key", "salt"]).groupBy(F.spark_partition_id()).count().collect()
+        joined = salted.join(names, ["key", "salt"])
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in tasks) < 1000
 
 

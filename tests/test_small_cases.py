@@ -139,6 +139,23 @@ def test_median_fill_is_not_truncated_in_an_integer_column(spark, tmp_path):
     assert_rows(ages, [("age", 2, 1, 1.5, 1.5, 0)])
 
 
+def test_sparse_columns_go_before_incomplete_rows(spark, tmp_path):
+    rows = [(1, 30, NAN), (2, 40, 1.0), (3, None, None), (4, None, NAN)]
+    data = write_table(tmp_path, "credit_applications", rows)
+    complete = loan_exploration.complete_cases(spark, data)
+    assert complete.columns == ["application_id", "age"]
+    assert_rows(complete, [(1, 30), (2, 40)])
+
+
+def test_csv_types_are_inferred_from_all_rows(spark, tmp_path):
+    names, days = ["1"] * 500 + ["1.5"], [date(2024, 1, 1)] * 500 + [None]
+    types = workforce.inferred_csv_types(spark, staff(tmp_path, name=names, hire_date=days))
+    assert_rows(
+        types.where(F.col("column_name").isin("name", "hire_date")).drop("sampled_type"),
+        [("name", "string", "double", 0), ("hire_date", "date", "date", 1)],
+    )
+
+
 def test_sign_up_dates_are_parsed_in_every_style(table):
     styles = ("2024-03-09", "2024/03/09", "09 Mar 2024", "09/03/2024", "2024-03-09 14:30:00")
     unreal = ("2023-02-29", "2024-03-09 24:30:00", "bad-date")
@@ -199,7 +216,8 @@ def test_local_time_follows_daylight_saving(spark, tmp_path):
     assert_rows(times.select("request_id", "new_york"), expected)
 
 
-def test_rare_and_unseen_tokens_are_unknown(table):
+def test_rare_and_unseen_tokens_are_unknown(table, any_size, monkeypatch):
+    monkeypatch.setattr(review_texts, "COMMON_TOKENS", 1)
     reviews = table("review_id int, tokens array<string>", (2, list("baca")), (-1, ["b"]), (3, []))
     known = review_texts.build_vocabulary(reviews, ["first_seen"], first_id=2, min_frequency=2)
     encoded = review_texts.encode_tokens(reviews, known, unknown_id=1)

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from tablewright.sources.stores import UpsertTable
 from tablewright.streaming import jobs
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.tables import settings, write_table
@@ -42,15 +42,15 @@ def test_crash_and_new_files_leave_the_exact_result(
     write_table(data, "shop_products", shuffled_rows(odd_data, "shop_products"))
     write_table(data, name, rows[0::3], part="first")
     write_table(data, name, rows[1::3], part="second")
-    upsert = UpsertTable.upsert
+    write = DataFrameWriter.parquet
 
-    def write_then_crash(table, batch, batch_id):
-        upsert(table, batch, batch_id)
-        if batch_id == 1:
+    def write_then_crash(writer, path):
+        write(writer, path)
+        if path.endswith("/batch=1") or f"/{1:012d}-" in path:
             raise OSError("lost before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-        patch.setattr(UpsertTable, "upsert", write_then_crash)
+        patch.setattr(DataFrameWriter, "parquet", write_then_crash)
         job(spark, str(data), output)
 
     write_table(data, name, rows[2::3], part="third")
