@@ -64,8 +64,27 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
+def _highest_products(
+    queries: np.ndarray, candidates: np.ndarray, places: int, decimals: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the positions and the values of its highest products, the first on ties."""
+    positions = np.zeros((len(queries), places), dtype=np.int64)
+    values = np.zeros(positions.shape)
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        chunk = slice(start, start + _QUERIES_PER_PRODUCT)
+        products = queries[chunk] @ candidates.T
+        if decimals:
+            products.round(decimals, out=products)
+        every_row = np.arange(len(products))
+        for place in range(places):
+            highest = products.argmax(axis=1)
+            positions[chunk, place], values[chunk, place] = highest, products[every_row, highest]
+            products[every_row, highest] = -np.inf
+    return positions, values
+
+
 def _best_in_tile(tile: pa.Table, keys: Sequence[str], details: Sequence[str], k: int) -> pa.Table:
-    """The `k` closest candidates of each query in a tile, the lowest id first on ties."""
+    """The `k` closest candidates of each query in a tile; a tie goes to the lowest id."""
     queries = tile.filter(tile["is_query"])
     candidates = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
     places = min(k, len(candidates))
@@ -73,13 +92,12 @@ def _best_in_tile(tile: pa.Table, keys: Sequence[str], details: Sequence[str], k
     similarity = np.zeros(best.shape)
     if best.size:
         asking, searched = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
-        for start in range(0, len(asking), _QUERIES_PER_PRODUCT):
-            chunk = slice(start, start + _QUERIES_PER_PRODUCT)
-            scores = asking[chunk] @ searched.T
-            scores.round(_DECIMALS, out=scores)
-            for place in range(places):
-                best[chunk, place] = scores.argmax(axis=1)
-                scores[np.arange(len(scores)), best[chunk, place]] = -np.inf
+        # Single precision is more than twice as fast. It settles every query whose last winner
+        # leads the runner-up by more than its error; the few others are searched again in double.
+        best, rough = _highest_products(np.float32(asking), np.float32(searched), places + 1)
+        error_bound = 4 * asking.shape[1] * np.finfo(np.float32).eps
+        best, is_close = best[:, :places], rough[:, -2] - rough[:, -1] < error_bound
+        best[is_close], _ = _highest_products(asking[is_close], searched, places, _DECIMALS)
         similarity = np.einsum("qd,qkd->qk", asking, searched[best])
 
     asked = queries.select([*keys, *details]).take(np.repeat(np.arange(len(queries)), places))

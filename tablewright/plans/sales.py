@@ -6,7 +6,7 @@ copies of an order into one row with their number, which also spares them a dist
 """
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,7 +215,7 @@ def run_sales_report(
         return spark.read.schema(export.schema).parquet(f"{parsed_dir}/{name}")
 
     orders, customers, products = run_concurrently(
-        spark, [lambda name=name: parse_export(name) for name in EXPORT_SCHEMAS]
+        spark, [partial(parse_export, name) for name in EXPORT_SCHEMAS]
     )
     counted = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
     counted.write.parquet(f"{parsed_dir}/distinct_orders")
@@ -296,7 +296,7 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
         writer = spread_over_cores(table, table.columns[0]).write.options(**CSV_WRITE_OPTIONS)
         writer.csv(f"{export_dir}/{name}.csv")
 
-    run_concurrently(spark, [lambda name=name: export(name) for name in EXPORT_SCHEMAS])
+    run_concurrently(spark, [partial(export, name) for name in EXPORT_SCHEMAS])
     return run_sales_report(spark, export_dir, output_dir)
 
 

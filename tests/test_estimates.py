@@ -86,6 +86,13 @@ def test_exact_neighbors_do_not_depend_on_the_tiles(table, tile_rows):
     assert_rows(found.select("query_id", "place", "match_id"), expected)
 
 
+def test_exact_neighbors_tell_apart_what_single_precision_cannot(table):
+    nearly_parallel = [[1.0, 1e-4 + 1e-5 * step] for step in range(12, 0, -2)]
+    candidates = table(VECTORS, *enumerate(nearly_parallel))
+    found = exact_neighbors(table(VECTORS, (0, [1.0, 0.0])), candidates, 2)
+    assert_rows(found.select("place", "match_id"), [(1, 5), (2, 4)])
+
+
 def assert_good_matches(found, queries: dict, candidates: dict, recall: float) -> None:
     cosines = unit(list(queries.values())) @ unit(list(candidates.values())).T
     found = found.toPandas().sort_values(["query_id", "place"])

@@ -153,7 +153,7 @@ def test_purchase_model(spark, table, medium_data, tmp_path):
         (image_analysis.label_classifier, "pair_id", "confidence"),
     ],
 )
-def test_hostile_rows_all_get_a_probability(spark, odd_data, job, row_id, score):
+def test_hostile_rows_all_get_a_probability(spark, odd_data, job, row_id, score, large):
     rows = job(spark, odd_data).toPandas()
     assert len(rows) and rows[row_id].is_unique and rows[score].between(0, 1).all()
 

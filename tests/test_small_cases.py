@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.plans import (
     credit_risk,
     customers,
+    default_models,
     loan_exploration,
     orders_and_stock,
     price_series,
@@ -139,6 +140,20 @@ def test_median_fill_is_not_truncated_in_an_integer_column(spark, tmp_path):
     assert_rows(ages, [("age", 2, 1, 1.5, 1.5, 0)])
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (loan_exploration.eda_report, 9),
+        (loan_exploration.missing_value_audit, 17),
+        (loan_exploration.correlation_pairs, 36),
+        (loan_exploration.target_contrast, 8),
+        (default_models.anova_selection, 20),
+    ],
+)
+def test_reports_on_columns_keep_their_rows_for_an_empty_table(spark, tmp_path, job, rows):
+    assert len(job(spark, write_table(tmp_path, "credit_applications", [])).collect()) == rows
+
+
 def test_sparse_columns_go_before_incomplete_rows(spark, tmp_path):
     rows = [(1, 30, NAN), (2, 40, 1.0), (3, None, None), (4, None, NAN)]
     data = write_table(tmp_path, "credit_applications", rows)
