@@ -105,16 +105,17 @@ def salt_hot_keys(
     return salted.drop("_key", "_salts"), repeated.drop("_key", "_salts")
 
 
-def spread_over_cores(frame: DataFrame, row_id: str) -> DataFrame:
+def spread_over_cores(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a table of modest size out to all cores, ahead of costly work on each row.
 
     One task reads a whole Parquet row group, so such a table would keep only a few cores busy.
-    A large table has row groups for all of them and is left as it is.
+    A large table has row groups for all of them and is left as it is. Dealing by a `unique_key`
+    is a little cheaper than dealing in turn, for which Spark first sorts the rows.
     """
     size, cores = _estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     parts = min(cores, size // _LEAST_BYTES_WORTH_A_TASK)
     is_modest = size < cores * _TYPICAL_ROW_GROUP_BYTES
-    return frame.repartition(parts, row_id) if parts > 1 and is_modest else frame
+    return frame.repartition(parts, *unique_key) if parts > 1 and is_modest else frame
 
 
 def stage_if_large(frame: DataFrame) -> DataFrame:

@@ -298,6 +298,8 @@ def request_validation(
     """Name the failing fields of each credit request; store them as `accepted` or `quarantine`."""
     output_dir = output_folder(spark, output_dir, "checked", "accepted", "quarantine")
     requests = spark.read.schema(API_REQUESTS).parquet(f"{data_dir}/api_requests.parquet")
+    requests = requests.where(F.col("endpoint") == "/credit/predict")
+    distinct_requests = requests.select("request_id", "body").distinct()
 
     # A field that breaks its rule becomes null.
     record = F.col("record")
@@ -312,10 +314,7 @@ def request_validation(
     failed_fields = F.when(record.isNull(), F.lit(["body"])).otherwise(null_fields)
 
     checked = (
-        spread_over_cores(requests, "request_id")
-        .where(F.col("endpoint") == "/credit/predict")
-        .select("request_id", "body")
-        .distinct()
+        spread_over_cores(distinct_requests, "request_id")
         .withColumn("record", json_object("body", list(values)))
         .withColumns(values)
         .withColumn("failed_fields", failed_fields)

@@ -45,12 +45,14 @@ _BUCKETS_WORTH_CALIBRATING = 128
 
 
 def is_usable(vector: str) -> Column:
-    """True for a vector of the full length that is finite and not all zero, so it has cosines."""
-    return (
-        (F.size(vector) == DIMENSIONS)
-        & F.forall(vector, lambda value: F.abs(value) < math.inf)
-        & F.exists(vector, lambda value: value != 0)
-    )
+    """True for a vector of the full length that is finite and not all zero, so it has cosines.
+
+    Unlike `forall`, these functions run in generated code. NaN counts as the largest value, and
+    `array_contains` gives null, not false, for a list that holds a null.
+    """
+    largest, smallest = F.array_max(vector), F.array_min(vector)
+    is_finite = (largest < math.inf) & ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
+    return (F.size(vector) == DIMENSIONS) & is_finite & ((largest > 0) | (smallest < 0))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -110,15 +112,14 @@ def _best_in_tile(tile: pa.Table, keys: Sequence[str], details: Sequence[str], k
     )
 
 
-def _tile_winners(
-    queries: DataFrame, candidates: DataFrame, keys: Sequence[str], k: int, tile_rows: int
-) -> DataFrame:
-    """Cut each group into tiles of a query block by a candidate block; give each tile's top `k`."""
-    details = [name for name in candidates.columns if name not in (*keys, "vector")]
+def _tile_winners(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) -> DataFrame:
+    """Cut each group into tiles of a query block by a candidate block; give each tile's top `k`.
+
+    `is_query` tells the queries from the candidates. The result has the keys, `similarity`, its
+    rounded `score`, and every other column but the vector as `query_<name>` and `match_<name>`.
+    """
+    details = vectors.drop(*keys, "vector", "is_query").columns
     is_query, down, across = F.col("is_query"), F.col("down"), F.col("across")
-    vectors = queries.withColumn("is_query", F.lit(True)).unionByName(
-        candidates.withColumn("is_query", F.lit(False))
-    )
     large_groups = stage_if_large(
         vectors.groupBy(*keys)
         .agg(
@@ -152,27 +153,24 @@ def _tile_winners(
 
 
 def exact_neighbors(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    keys: Sequence[str] = (),
-    tile_rows: int = TILE_ROWS,
+    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Each query's `k` most similar candidates with the same non-null keys; ties go to lower ids.
+    """Each query's `k` most similar candidates by `place`; ties go to lower ids.
 
-    The result has the keys, `place`, `similarity`, and every other input column but the vector
-    twice: as `query_<name>` and `match_<name>`. The work grows with the square of a group's size
-    but spreads over any number of tasks; for one huge group see `approximate_neighbors`.
+    The work is quadratic but spreads over any number of tasks. For large tables on both sides,
+    see `approximate_neighbors`.
     """
-    if not keys:
-        sides = [side.withColumn("everything", F.lit(0)) for side in (queries, candidates)]
-        return exact_neighbors(*sides, k, ["everything"], tile_rows).drop("everything")
-    closest_first = Window.partitionBy(*keys, "query_id").orderBy(F.desc("score"), "match_id")
+    vectors = (
+        queries.withColumn("is_query", F.lit(True))
+        .unionByName(candidates.withColumn("is_query", F.lit(False)))
+        .withColumn("everything", F.lit(0))
+    )
+    closest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
     return (
-        _tile_winners(queries, candidates, keys, k, tile_rows)
+        _tile_winners(vectors, ["everything"], k, tile_rows)
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= k)
-        .drop("score")
+        .drop("everything", "score")
     )
 
 
@@ -218,7 +216,7 @@ def _calibrate_axes(true_pairs: pa.Table, buckets: float, recall: float) -> np.n
 def approximate_neighbors(
     queries: DataFrame, candidates: DataFrame, k: int, recall: float = 0.96, bucket_rows: int = 512
 ) -> DataFrame:
-    """Like `exact_neighbors` without keys, but far below quadratic cost and with a few misses.
+    """Like `exact_neighbors`, but far below quadratic cost and with a few misses.
 
     Vectors are compared only within hash buckets of about `bucket_rows` candidates; an overfull
     bucket is tiled, not truncated. The number of hash tables is measured on the data so as to
@@ -250,11 +248,14 @@ def approximate_neighbors(
         numbers = _hash_buckets(_unit_rows(vectors), axes)
         return pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * len(axes), numbers.ravel())
 
-    bucket = F.explode_outer(buckets_of("vector"))
-    bucketed = [side.withColumn("bucket", bucket) for side in (queries, candidates)]
+    bucketed = (
+        queries.withColumn("is_query", F.lit(True))
+        .unionByName(candidates.withColumn("is_query", F.lit(False)))
+        .withColumn("bucket", F.explode_outer(buckets_of("vector")))
+    )
     closest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
     matches = (
-        _tile_winners(*bucketed, ["bucket"], k, TILE_ROWS)
+        _tile_winners(bucketed, ["bucket"], k, TILE_ROWS)
         .drop("bucket")
         .repartition("query_id")
         .dropDuplicates(["query_id", "match_id"])
@@ -276,19 +277,28 @@ def approximate_neighbors(
 
 def gallery_matches(pairs: DataFrame, k: int) -> DataFrame:
     """The `k` closest partners of every image and caption within its gallery, by `direction`."""
-
-    def side(direction: str, vector: str) -> DataFrame:
-        return pairs.where(is_usable(vector)).select(
+    # Every vector asks in one direction and is searched in the other.
+    roles = [
+        F.struct(
             F.lit(direction).alias("direction"),
-            "gallery_id",
-            F.col("pair_id").alias("id"),
-            "label",
+            F.lit(vector == asking).alias("is_query"),
             F.col(vector).alias("vector"),
         )
-
-    queries = side("text_to_image", "text_vec").unionByName(side("image_to_text", "image_vec"))
-    candidates = side("text_to_image", "image_vec").unionByName(side("image_to_text", "text_vec"))
-    return exact_neighbors(queries, candidates, k, ["direction", "gallery_id"])
+        for direction, asking in (("text_to_image", "text_vec"), ("image_to_text", "image_vec"))
+        for vector in ("text_vec", "image_vec")
+    ]
+    vectors = (
+        pairs.withColumnRenamed("pair_id", "id")
+        .select("gallery_id", "id", "label", F.inline(F.array(*roles)))
+        .where(is_usable("vector"))
+    )
+    keys = ["direction", "gallery_id"]
+    closest_first = Window.partitionBy(*keys, "query_id").orderBy(F.desc("score"), "match_id")
+    return (
+        _tile_winners(vectors, keys, k, TILE_ROWS)
+        .withColumn("place", F.row_number().over(closest_first))
+        .where(F.col("place") <= k)
+    )
 
 
 def top_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

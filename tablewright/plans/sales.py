@@ -293,8 +293,7 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     def export(name: str) -> None:
         table = spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-        writer = spread_over_cores(table, table.columns[0]).write.options(**CSV_WRITE_OPTIONS)
-        writer.csv(f"{export_dir}/{name}.csv")
+        spread_over_cores(table).write.options(**CSV_WRITE_OPTIONS).csv(f"{export_dir}/{name}.csv")
 
     run_concurrently(spark, [partial(export, name) for name in EXPORT_SCHEMAS])
     return run_sales_report(spark, export_dir, output_dir)

@@ -83,12 +83,10 @@ def batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Score every record of the valid purchase requests, and quarantine the other requests."""
     output_dir = output_folder(spark, output_dir, "checked", "quarantine")
     requests = spark.read.schema(API_REQUESTS).parquet(f"{data_dir}/api_requests.parquet")
-    checked = check_purchases(
-        spread_over_cores(requests, "request_id")
-        .where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
-        .select("request_id", "endpoint", "body")
-        .distinct()
-    )
+    requests = requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
+    distinct_requests = requests.select("request_id", "endpoint", "body").distinct()
+
+    checked = check_purchases(spread_over_cores(distinct_requests, "request_id"))
     checked.write.mode("overwrite").parquet(f"{output_dir}/checked")
     stored = spark.read.schema(checked.schema).parquet(f"{output_dir}/checked")
 
