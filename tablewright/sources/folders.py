@@ -1,9 +1,9 @@
 """Where jobs keep their files, on any storage that Spark can reach: HDFS, object stores, disk."""
 
 import logging
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
@@ -22,19 +22,26 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume, for readers other than Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach and none takes with it.
 
-    It is the session's `spark.checkpoint.dir`. Only a single-machine session may leave that
-    unset and gets a temporary folder. Afterwards `DataFrame.checkpoint()` is usable too.
+    It is the session's `spark.checkpoint.dir`. Only a session that runs in one process may leave
+    that unset; it then uses the folder that Spark keeps for the application in `spark.local.dir`
+    and removes at the end. Afterwards `DataFrame.checkpoint()` is usable too.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
+        folder = SparkFiles.getRootDirectory()
     if active is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
