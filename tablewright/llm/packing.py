@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import text_chunks
-from tablewright.llm.tokenizing import ENCODER_CHUNK_BYTES, Encoder, read_tokenizer
+from tablewright.llm.tokenizing import ENCODER_CHUNK_BYTES, encoder_per_worker
 from tablewright.sources.folders import shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -53,14 +53,12 @@ def cut_into_pieces(
     Returns `doc_id`, `piece`, `start` in the document, `length`, and the `ids` as little-endian
     unsigned 32-bit integers in one binary value. Other input columns are ignored.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    get_encoder = encoder_per_worker(documents.sparkSession, tokenizer_file, end_id)
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value, end_id)
             for rows, texts in text_chunks(batch["text"], ENCODER_CHUNK_BYTES):
-                ids, offsets = encoder.encode(texts)
+                ids, offsets = get_encoder().encode(texts)
                 n_pieces = -(-np.diff(offsets) // max_tokens)
                 owners = np.repeat(np.arange(len(texts)), n_pieces)
                 n_later = np.cumsum(n_pieces)[owners] - np.arange(len(owners)) - 1

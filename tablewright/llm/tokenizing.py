@@ -1,24 +1,29 @@
-"""Encoding texts as token ids inside a task, with each distinct word tokenised only once."""
+"""Encoding texts as token ids inside tasks, with each distinct word tokenised only once."""
 
 import os
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tablewright.llm.text import utf8_bytes
 
-# Larger chunks than usual, since the remembered words are hashed again for each one.
-ENCODER_CHUNK_BYTES = 4 * 2**20
-REMEMBERED_BYTES = 4 * 2**20
-WORDS_PER_CALL = 8192
+ENCODER_CHUNK_BYTES = 2 * 2**20
+# An encoder starts afresh once the words that it remembers take this much memory with their ids.
+REMEMBERED_BYTES = 64 * 2**20
+WORDS_PER_CALL = 256
 
 # The bytes that white space can begin with in UTF-8: ASCII, U+0085, U+00A0, U+1680, U+2000-U+205F
 # and U+3000.
 WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-PROBE = "It's one of the  first 1234 lines.\n\n And\tit's in a (café's) list ! "
+# A rare word that parts the words of one call to the tokenizer.
+SEPARATOR = " ^"
+PROBE = "It's one, of the  first 1234 lines.\n\n And\tit's in a (café's) list... e.g. a,b ! "
 
 
 def read_tokenizer(file: str) -> str:
@@ -29,9 +34,9 @@ def read_tokenizer(file: str) -> str:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    Common BPE tokenizers never merge across the space before a word, so a text can be cut there
-    and put together from the ids of its words. A tokenizer that encodes a probe text differently
-    in that way gets whole texts.
+    Common BPE tokenizers never merge across the space before a word, nor a letter with the comma
+    or full stop after it. So a text can be cut there and put together from the ids of its words.
+    A tokenizer that encodes a probe text differently in that way gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -40,54 +45,105 @@ class Encoder:
         self.tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(self.tokenizer.get_vocab_size() - 1, end_id)
-        self.known_words = pa.array([], pa.large_string())
-        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self._forget()
 
+        added = self.tokenizer.get_added_tokens_decoder().values()
         self.starts_word = np.ones(256, bool)
-        self.starts_word[WHITE_SPACE_LEADS] = False
-        for added in self.tokenizer.get_added_tokens_decoder().values():
-            self.starts_word[added.content.encode()[0]] = False
-            if " " in added.content or added.rstrip:
-                self.starts_word[:] = False
+        self.starts_word[WHITE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        self.may_cut = not any(token.rstrip or set(token.content) & set(" ,.") for token in added)
         by_words, _ = self.encode(pa.array([PROBE], pa.large_string()))
         if by_words[:-1].tolist() != self.tokenizer.encode(PROBE, add_special_tokens=False).ids:
-            self.starts_word[:] = False
+            self.may_cut = False
+            self._forget()
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where the texts begin and end."""
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self.starts_word[data[spaces + 1]]
-        # What follows the last byte of a text belongs to the next one.
-        is_cut[offsets - 1] = False
+        if self.may_cut:
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            is_cut[spaces] = self.starts_word[data[spaces + 1]]
+            # What follows the last byte of a text belongs to the next one.
+            is_cut[offsets - 1] = False
+            stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+            is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-
-        # A dictionary lists its values in order of appearance, so the known words come first.
-        n_known = len(self.known_words)
-        encoded = pa.concat_arrays([self.known_words, words]).dictionary_encode()
-        vocabulary = encoded.dictionary
-        new_ids = [
-            self._tokenize(vocabulary[first : first + WORDS_PER_CALL])
-            for first in range(n_known, len(vocabulary), WORDS_PER_CALL)
-        ]
-        vocabulary_ids = pa.concat_arrays([self.known_ids, *new_ids])
-        n_remembered = int(np.searchsorted(utf8_bytes(vocabulary)[1][1:], REMEMBERED_BYTES))
-        self.known_words, self.known_ids = vocabulary[:n_remembered], vocabulary_ids[:n_remembered]
+        ).dictionary_encode()
 
-        word_ids = vocabulary_ids.take(encoded.indices[n_known:])
+        word_ids = self._ids_of(words.dictionary).take(words.indices)
         bounds = word_ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         ids = np.insert(word_ids.flatten().to_numpy(), bounds[1:], self.end_id)
         return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
-    def _tokenize(self, words: pa.Array) -> pa.LargeListArray:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = self.tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return pa.LargeListArray.from_arrays(
-            np.cumsum([0, *map(len, ids)]), np.fromiter(chain.from_iterable(ids), np.uint32)
-        )
+    def _forget(self) -> None:
+        self.words = pa.array([""], pa.large_string())
+        self.ids = pa.array([[]], pa.list_(pa.uint32()))
+        # The words' hashes in order, and the row of each. The last entry ends every search.
+        self.hashes = np.array([2**64 - 1], np.uint64)
+        self.rows = np.zeros(1, np.int32)
+
+    def _ids_of(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Look distinct words up, after tokenising and remembering those that are new."""
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        spellings = words.to_numpy(zero_copy_only=False)
+        hashes = pd.util.hash_array(spellings, categorize=False)
+        by_hash, places = np.argsort(hashes), np.empty(len(words), np.intp)
+        places[by_hash] = np.searchsorted(self.hashes, hashes[by_hash])
+        rows = self.rows[places]
+        is_new = pc.not_equal(self.words.take(rows), words).to_numpy(zero_copy_only=False)
+
+        data, offsets = utf8_bytes(words)
+        second_bytes = data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        may_follow = self.may_cut & (data[offsets[:-1]] == ord(" ")) & self.starts_word[second_bytes]
+        alone, together = np.flatnonzero(is_new & ~may_follow), np.flatnonzero(is_new & may_follow)
+        new_ids = [self._tokenize_each(spellings[alone].tolist())] + [
+            self._tokenize_joined(spellings[together[first : first + WORDS_PER_CALL]].tolist())
+            for first in range(0, len(together), WORDS_PER_CALL)
+        ]
+
+        added = np.append(alone, together)
+        rows[added] = len(self.words) + np.arange(len(added))
+        self.words = pa.concat_arrays([self.words, words.take(added)])
+        self.ids = pa.concat_arrays([self.ids, *new_ids])
+        pa.default_memory_pool().release_unused()
+        added = by_hash[is_new[by_hash]]
+        self.hashes = np.insert(self.hashes, places[added], hashes[added])
+        self.rows = np.insert(self.rows, places[added], rows[added])
+        return self.ids.take(rows)
+
+    def _tokenize_each(self, words: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self.ids.type)
+
+    def _tokenize_joined(self, words: list[str]) -> pa.ListArray:
+        """The same in one call, which is faster, unless a word holds the separator itself."""
+        text = SEPARATOR.join([*words, ""])
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else []
+        if len(ends) != len(words):
+            return self._tokenize_each(words)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+
+def encoder_per_worker(spark: SparkSession, file: str, end_id: int) -> Callable[[], Encoder]:
+    """A function for tasks to call, which gives the one encoder of their Python worker.
+
+    A worker keeps a broadcast value from task to task, and with it the words already tokenised.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(file)})
+
+    def get_encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            # Spark gives a task one core, so the library must not start threads of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return get_encoder

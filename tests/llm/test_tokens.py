@@ -43,18 +43,20 @@ def plain_ids(definition: str, texts) -> list[bytes]:
 def assert_encoder_is_exact(definition: str) -> None:
     rng = random.Random(0)
     parts = [*" " * 8, *"\n\t  \u0085́aBé1.'s—中🙂", "'ll", "<|endoftext|>", "the"]
+    parts += [",", "...", "word"]
     encoder = Encoder(definition, 2)
     for _ in range(3):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(2000)]
-        texts += ODD_TEXTS[1:]
+        texts += [*ODD_TEXTS[1:], "a caret ^ as in x^2"]
         ids, offsets = encoder.encode(pa.array(["skipped", *texts], pa.large_string())[1:])
         found = [own.tobytes() for own in np.split(ids, offsets[1:-1])]
         assert found == plain_ids(definition, texts)
 
 
 @pytest.mark.parametrize("file", [token_store.TOKENIZER_FILE, packing.TOKENIZER_FILE])
-def test_encoding_by_words_equals_encoding_whole_texts(file, monkeypatch):
-    monkeypatch.setattr("tablewright.llm.tokenizing.REMEMBERED_BYTES", 2000)
+@pytest.mark.parametrize("memory", [2000, 2**26])
+def test_encoding_by_words_equals_encoding_whole_texts(file, memory, monkeypatch):
+    monkeypatch.setattr("tablewright.llm.tokenizing.REMEMBERED_BYTES", memory)
     assert_encoder_is_exact(read_tokenizer(file))
 
 
