@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import run_starts, text_chunks
-from tablewright.llm.tokenizing import ENCODER_CHUNK_BYTES, Encoder, read_tokenizer
+from tablewright.llm.tokenizing import ENCODER_CHUNK_BYTES, encoder_per_worker
 from tablewright.operators.ordered import over_order, running_sum
 from tablewright.sources.folders import find_paths, full_uri, scratch_folder, shared_folder
 
@@ -166,17 +166,17 @@ def write_token_store(
     if find_paths(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds a token store. Choose another folder.")
     uri = full_uri(spark, path)
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    get_encoder = encoder_per_worker(spark, tokenizer_file, end_id)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), None
+        part = TaskContext.get().partitionId()
         chunks = (
             (batch["doc_id"][rows], texts)
             for batch in batches
             for rows, texts in text_chunks(batch["text"], ENCODER_CHUNK_BYTES)
         )
         for number, first_chunk in enumerate(chunks):
-            encoder = encoder or Encoder(definition.value, end_id)
+            encoder = get_encoder()
             id_bytes = 2 if encoder.largest_id < 2**16 else 4
             name = f"tokens-{part:06}-{number:04}-{uuid.uuid4().hex}.bin"
             file_system, folder = FileSystem.from_uri(uri)
