@@ -15,17 +15,27 @@ DECIMAL_NUMBER = r"\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(column: str, fields: Sequence[str]) -> Column:
-    """A struct with one variant per top-level field; null unless the text is one whole object."""
-    # Inside brackets, anything that follows the first value is a second entry or a syntax error.
-    bracketed = F.concat(F.lit("["), column, F.lit("]"))
-    schema = "array<struct<{}>>".format(", ".join(f"`{name}`: variant" for name in fields))
-    parsed = F.from_json(bracketed, schema, _STRICT_JSON)
+def json_object(column: str, fields: Sequence[str], listed_under: str | None = None) -> Column:
+    """A struct with one variant per top-level field; null unless the text is one whole object.
+
+    With `listed_under`, the struct has that one field instead: a list of records with `fields`.
+    """
+    layout = ", ".join(f"`{name}`: variant" for name in fields)
+    if listed_under:
+        layout = f"`{listed_under}`: array<struct<{layout}>>"
+    # The text is parsed as the first entry of a list whose second is its own digest. No text can
+    # hold that, so the parser reaches it only if the text is exactly one value.
+    digest = F.sha2(column, 256)
+    sealed = F.concat(F.lit("["), column, F.lit(',{"_seal":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<{layout}, _seal: string>>", _STRICT_JSON)
+
+    def only_value(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)["_seal"] == digest)
+        return F.when(is_whole, F.get(values, 0))
+
     # As the only entry of a list, the parsed text can be used twice without parsing it twice.
-    only_value = F.transform(
-        F.array(parsed), lambda values: F.when(F.size(values) == 1, F.get(values, 0))
-    )
-    return F.when(F.btrim(column, F.lit(" \t\r\n")).endswith("}"), F.get(only_value, 0))
+    value = F.get(F.transform(F.array(parsed), only_value), 0)
+    return F.when(F.btrim(column, F.lit(" \t\r\n")).endswith("}"), value)
 
 
 def json_number(field: Column, low: float, high: float, whole: bool = False) -> Column:

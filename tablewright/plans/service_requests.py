@@ -42,22 +42,23 @@ def check_purchases(requests: DataFrame) -> DataFrame:
         age = json_number(sent.age, 0, 120, whole=True).alias("age")
         return F.struct(age, json_number(sent.income, 0, math.inf).alias("income"), vip)
 
-    single = F.array(F.col("content").dropFields("items"))
-    batch = F.col("content.items").try_cast(
-        "array<struct<age: variant, income: variant, vip: variant>>"
+    content = json_object("body", RECORD_FIELDS)
+    items = json_object("body", RECORD_FIELDS, listed_under="items")["items"]
+    is_single = F.col("endpoint") == SINGLE_ENDPOINT
+    records = F.when(is_single, F.transform(F.array(content), typed)).otherwise(
+        F.transform(items, typed)
     )
-    sent_records = F.when(F.col("endpoint") == SINGLE_ENDPOINT, single).otherwise(batch)
 
     faults = [F.when(F.exists(f"records.{name}", F.isnull), name) for name in RECORD_FIELDS]
     has_right_size = F.coalesce(F.array_size("records"), F.lit(0)).between(1, MAX_BATCH_RECORDS)
     reason = (
-        F.when(F.col("content").isNull(), "the body is not a JSON object")
+        F.when(has_right_size & (F.col("faults") == ""), None)
+        .when(content.isNull(), "the body is not a JSON object")
         .when(~has_right_size, f"items is not a list of 1 to {MAX_BATCH_RECORDS} records")
-        .when(F.col("faults") != "", F.concat(F.lit("invalid "), "faults"))
+        .otherwise(F.concat(F.lit("invalid "), "faults"))
     )
     return (
-        requests.withColumn("content", json_object("body", [*RECORD_FIELDS, "items"]))
-        .withColumn("records", F.transform(sent_records, typed))
+        requests.withColumn("records", records)
         .withColumn("faults", F.concat_ws(", ", *faults))
         .select("request_id", "endpoint", "body", "records", reason.alias("reason"))
     )

@@ -120,7 +120,7 @@ def test_staff_table_survives_every_format(spark, odd_data, tmp_path):
 
 def test_bad_feed_lines_are_quarantined_as_they_came(spark, tmp_path):
     # Made-up sign-ups, some of them broken on purpose.
-    bad_csv, bad_json = ["U2,2024-02-30,1,,1,1", "U3,,"], ['{"user_id": "U', "[]"]
+    bad_csv, bad_json = ["U2,2024-02-30,1,,1,1", "U3,,"], ['{"user_id": "U', "[]", "{}] junk }"]
     feeds = {
         "users_csv": [raw_feeds.CSV_HEADER, "U1,09 Mar 2024,31,N/A,5,1", "", *bad_csv],
         "users_json": ['{"user_id": "U4", "age": "31"}', "", *bad_json],

@@ -203,6 +203,7 @@ def test_fields_that_break_their_rule_are_named_in_order(spark, tmp_path):
         '"age": true, "region": ["West"], "channel": "Online"': ["age", "region"],
         '"nested": {"age": 30, "region": "West"}, "channel": "Online"': ["age", "region"],
         '"age": ': ["body"],
+        '"age": 18, "region": "West", "channel": "Online"}] junk ': ["body"],
     }
     bodies = [f"{{{amounts}, {fields}}}" for fields in cases]
     requests = [(n, datetime(2024, 1, 1), "/credit/predict", body) for n, body in enumerate(bodies)]
@@ -218,7 +219,15 @@ def test_a_rejected_purchase_gets_a_reason(table):
         ("/predict", "[]", "the body is not a JSON object"),
         ("/predict_batch", '{"items": [{"age": 1, "income": 1}, {"age": 1}]}', "invalid income"),
         ("/predict_batch", '{"items": []}', "items is not a list of 1 to 200 records"),
+        ("/predict_batch", '{"items": 5}', "items is not a list of 1 to 200 records"),
+        ("/predict", '{"age": 30, "income": 1}] junk }', "the body is not a JSON object"),
+        ("/predict", '{"age": 30, "income": 1, "x": 1, "x": 2, "items": 5}', None),
+        ("/predict_batch", '{"items": [{"age": 30, "income": 1, "x": 1, "x": 2}]}', None),
     ]
+    record = '{"age": 30, "income": 1}'
+    for items in (record, f"[{record}, 5]", f'[5, {{"items": [{record}]}}]', f"[[{record}]]"):
+        body = f'{{"items": {items}}}'
+        cases.append(("/predict_batch", body, "items is not a list of 1 to 200 records"))
     requests = table("request_id int, endpoint string, body string", *[(1, *c) for c in cases])
     checked = service_requests.check_purchases(requests)
     assert_rows(checked.select("endpoint", "body", "reason"), cases)
