@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.statistics import sample_std
 from tablewright.operators.metrics import THRESHOLD, binary_metrics, class_metrics, score_curve
 from tablewright.operators.ordered import over_order, position
-from tablewright.sources.folders import find_paths, output_folder, scratch_folder
+from tablewright.sources.folders import (
+    find_paths,
+    has_quoted_line_breaks,
+    output_folder,
+    scratch_folder,
+)
 from tablewright.sources.schemas import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
@@ -33,11 +38,12 @@ def run_binary_report(
 
     The outputs are all figures, with both curve areas, as JSON lines, and a per-class text report.
     """
-    if not find_paths(spark, f"{input_dir}/predictions.csv"):
-        raise FileNotFoundError(f"Export the predictions to {input_dir}/predictions.csv first.")
+    path = f"{input_dir}/predictions.csv"
+    if not find_paths(spark, path):
+        raise FileNotFoundError(f"Export the predictions to {path} first.")
     output_dir = output_folder(spark, output_dir, "metrics", "classification_report")
     predictions = spark.read.options(**CSV_READ_OPTIONS).csv(
-        f"{input_dir}/predictions.csv", PREDICTIONS_EXPORT, multiLine=True
+        path, PREDICTIONS_EXPORT, multiLine=has_quoted_line_breaks(spark, path)
     )
 
     scores = predictions.where(F.col("y_true").isin(0, 1) & F.col("y_proba").between(0, 1))

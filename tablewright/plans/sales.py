@@ -18,7 +18,12 @@ from tablewright.operators.parallelism import (
     stage_if_large,
 )
 from tablewright.operators.quantiles import column_quantiles
-from tablewright.sources.folders import find_paths, output_folder, scratch_folder
+from tablewright.sources.folders import (
+    find_paths,
+    has_quoted_line_breaks,
+    output_folder,
+    scratch_folder,
+)
 from tablewright.sources.schemas import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
@@ -34,6 +39,7 @@ FIRST_RECENT_DAY = date(2024, 7, 1)
 COHORT_YEAR = 2022
 RETENTION_MONTHS = 6
 LOWEST_COST = 0.01
+COPIES_PER_RUN = 10_000
 
 EXPORT_SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
@@ -41,21 +47,34 @@ EXPORT_SCHEMAS = {
     "shop_products": SHOP_PRODUCTS_EXPORT,
 }
 
-# Below this amount, the error of a few double operations is under a millionth of a cent.
-_SAFE_IN_DOUBLES = 1e6
+# The few double operations behind an amount are off by less than this share of their operands.
+_DOUBLE_ERROR = 1e-14
 
 
 def amount_in_cents(price: Column, quantity: Column, discount: Column) -> Column:
     """`price * quantity * (1 - discount)` as decimal arithmetic gives it, rounded half-even.
 
-    Spark's wide decimals cost several microseconds a row. For everyday amounts, rounding the
-    double product to a millionth of a cent first restores the exact halves just as well.
+    Prices count to ten decimals and discounts to eighteen, and amounts may reach 10^16. A plain
+    product of those would exceed Spark's 38 digits and be rounded twice, so whole numbers and
+    fractions are multiplied apart. That costs several microseconds a row, and is spared wherever
+    the double product is too far from half a cent for its error to matter.
     """
-    in_doubles = F.rint(F.rint(price * quantity * (1 - discount) * 1e8) / 1e6)
-    list_value = (price.cast("decimal(18, 6)") * quantity).cast("decimal(25, 6)")
-    in_decimals = F.bround(list_value * (1 - discount).cast("decimal(12, 6)"), 2) * 100
-    is_everyday = F.abs(price * quantity) < _SAFE_IN_DOUBLES
-    return F.when(is_everyday, in_doubles.cast("bigint")).otherwise(in_decimals.cast("bigint"))
+    list_value = (price.cast("decimal(26, 10)") * quantity).cast("decimal(26, 10)")
+    cents, rate = (list_value * 100).cast("decimal(26, 8)"), discount.cast("decimal(28, 18)")
+    cents_fraction = (cents % 1).cast("decimal(8, 8)")
+    rate_fraction = (rate % 1).cast("decimal(18, 18)")
+    in_decimals = (
+        (cents * (1 - rate.cast("bigint")).cast("decimal(11, 0)")).cast("decimal(36, 18)")
+        - (cents.cast("bigint").cast("decimal(18, 0)") * rate_fraction).cast("decimal(36, 18)")
+        - (cents_fraction * rate_fraction).cast("decimal(36, 18)")
+    )
+
+    in_doubles = 100 * price * quantity * (1 - discount)
+    error = _DOUBLE_ERROR * F.abs(100 * price * quantity) * (1 + F.abs(discount))
+    is_in_doubt = F.abs(in_doubles - F.rint(in_doubles)) >= 0.5 - error
+    return F.when(is_in_doubt, F.bround(in_decimals).cast("bigint")).otherwise(
+        F.rint(in_doubles).cast("bigint")
+    )
 
 
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -89,12 +108,11 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Priced orders with a `value_tier`, and their customer's `segment` and `country`.
+def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give priced orders a `value_tier`, and their customer's `segment` and `country`.
 
-    A known customer without a country gets the commonest one.
+    A known customer without a country gets the commonest one. `priced` is read several times.
     """
-    priced = price_orders(orders, products)
     small_up_to, medium_up_to = column_quantiles(priced, ["revenue"], [1 / 3, 2 / 3])["revenue"]
     value_tier = (
         F.when(F.col("revenue") <= small_up_to, "Small")
@@ -114,7 +132,7 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
         "customer_id", F.coalesce("country", commonest_country.scalar()).alias("country"), "segment"
     )
 
-    priced, profiles = salt_hot_keys(priced, profiles, ["customer_id"], sample_from=orders)
+    priced, profiles = salt_hot_keys(priced, profiles, ["customer_id"])
     return priced.join(profiles, ["customer_id", "salt"], "left").select(
         "order_id",
         "customer_id",
@@ -203,27 +221,29 @@ def run_sales_report(
     tables = ("enriched_orders", "customer_value", "category_kpis")
     output_dir = output_folder(spark, output_dir, *tables, "sources", "cleaning", "summary")
 
-    # Six results read the exports, so they are parsed once, and so are the copies of orders found.
-    parsed_dir = scratch_folder(spark)
+    # Six results follow, so each export is parsed once and the orders are priced once.
+    work_dir = scratch_folder(spark)
 
-    def parse_export(name: str) -> DataFrame:
-        # Orders hold no text and thus no line breaks, so their files can be split among tasks.
-        export = spark.read.options(**CSV_READ_OPTIONS, multiLine=name != "shop_orders").csv(
-            f"{input_dir}/{name}.csv", EXPORT_SCHEMAS[name]
+    def distinct_rows(name: str) -> DataFrame:
+        path = f"{input_dir}/{name}.csv"
+        # Orders hold no text and thus no line breaks.
+        multi_line = name != "shop_orders" and has_quoted_line_breaks(spark, path)
+        export = spark.read.options(**CSV_READ_OPTIONS).csv(
+            path, EXPORT_SCHEMAS[name], multiLine=multi_line
         )
-        export.write.parquet(f"{parsed_dir}/{name}")
-        return spark.read.schema(export.schema).parquet(f"{parsed_dir}/{name}")
+        counted = export.groupBy(*export.columns).agg(F.count("*").alias("copies"))
+        counted.write.parquet(f"{work_dir}/{name}")
+        return spark.read.schema(counted.schema).parquet(f"{work_dir}/{name}")
 
-    orders, customers, products = run_concurrently(
-        spark, [partial(parse_export, name) for name in EXPORT_SCHEMAS]
-    )
-    counted = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
-    counted.write.parquet(f"{parsed_dir}/distinct_orders")
-    distinct_orders = spark.read.schema(counted.schema).parquet(f"{parsed_dir}/distinct_orders")
-    priced = price_orders(distinct_orders, products)
+    sources = run_concurrently(spark, [partial(distinct_rows, name) for name in EXPORT_SCHEMAS])
+    orders, customers, products = sources
+    priced = price_orders(orders, products).drop("discount", "ship_days", "received_at")
+    priced.write.parquet(f"{work_dir}/priced")
+    priced = spark.read.schema(priced.schema).parquet(f"{work_dir}/priced")
 
-    revenue = F.coalesce(F.sum(F.col("revenue") * F.col("copies")), F.lit(0)).cast("decimal(19, 0)")
-    profit = F.coalesce(F.sum(F.col("profit") * F.col("copies")), F.lit(0)).cast("decimal(19, 0)")
+    copies = F.col("copies")
+    revenue = F.coalesce(F.sum(F.col("revenue") * copies), F.lit(0)).cast("decimal(19, 0)")
+    profit = F.coalesce(F.sum(F.col("profit") * copies), F.lit(0)).cast("decimal(19, 0)")
     order_value = F.bround(F.try_divide(revenue, F.count("*")))
     summary = priced.agg(
         (revenue / 100).cast("double").alias("total_revenue"),
@@ -235,10 +255,7 @@ def run_sales_report(
     )
 
     def write_source_checks() -> None:
-        profile = profile_source("shop_orders", distinct_orders)
-        for name, source in (("shop_customers", customers), ("shop_products", products)):
-            distinct_rows = source.groupBy(*source.columns).agg(F.count("*").alias("copies"))
-            profile = profile.unionByName(profile_source(name, distinct_rows))
+        profile = reduce(DataFrame.unionByName, map(profile_source, EXPORT_SCHEMAS, sources))
         profile.write.mode("overwrite").json(f"{output_dir}/sources")
 
     def write_cleaning_counts() -> None:
@@ -248,14 +265,23 @@ def run_sales_report(
             .otherwise("kept")
         )
         orders.agg(
-            F.count("*").alias("input_rows"),
-            F.count_if(verdict == "quantity").alias("removed_for_quantity"),
-            F.count_if(verdict == "date").alias("removed_for_date"),
-            F.count_if(verdict == "kept").alias("kept_rows"),
-        ).write.mode("overwrite").json(f"{output_dir}/cleaning")
+            F.sum(copies).alias("input_rows"),
+            F.sum(F.when(verdict == "quantity", copies)).alias("removed_for_quantity"),
+            F.sum(F.when(verdict == "date", copies)).alias("removed_for_date"),
+            F.sum(F.when(verdict == "kept", copies)).alias("kept_rows"),
+        ).fillna(0).write.mode("overwrite").json(f"{output_dir}/cleaning")
 
     def write_orders() -> None:
-        writer = enrich_orders(orders, customers, products).write.options(**CSV_WRITE_OPTIONS)
+        # Resent rows are restored in runs, which spreads an endlessly repeated order over tasks.
+        run_length = F.least(copies - F.col("run"), F.lit(COPIES_PER_RUN))
+        resent = (
+            priced.where(copies > 1)
+            .withColumn("run", F.explode(F.sequence(F.lit(1), copies - 1, F.lit(COPIES_PER_RUN))))
+            .repartition("order_id", "run")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), run_length)))
+        )
+        every_copy = priced.unionByName(resent.select(*priced.columns))
+        writer = enrich_orders(every_copy, customers).write.options(**CSV_WRITE_OPTIONS)
         writer.mode("overwrite").csv(f"{output_dir}/enriched_orders")
 
     def write_customers() -> None:
@@ -269,7 +295,7 @@ def run_sales_report(
             .agg(
                 (revenue / 100).cast("double").alias("revenue"),
                 (profit / 100).cast("double").alias("profit"),
-                F.coalesce(F.sum(F.col("quantity") * F.col("copies")), F.lit(0)).alias("units"),
+                F.coalesce(F.sum(F.col("quantity") * copies), F.lit(0)).alias("units"),
                 F.count("*").alias("order_count"),
                 (100 * F.try_divide(profit, revenue)).cast("double").alias("margin_pct"),
             )
@@ -317,7 +343,7 @@ def enriched_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     customers = spark.read.schema(SHOP_CUSTOMERS).parquet(f"{data_dir}/shop_customers.parquet")
     products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
 
-    enriched = enrich_orders(orders, customers, products)
+    enriched = enrich_orders(stage_if_large(price_orders(orders, products)), customers)
     enriched.write.mode("overwrite").parquet(f"{output_dir}/enriched_orders")
 
     stored = spark.read.schema(enriched.schema).parquet(f"{output_dir}/enriched_orders")

@@ -15,7 +15,12 @@ from tablewright.operators.parallelism import (
     stage_if_large,
 )
 from tablewright.operators.quantiles import distribution, group_quantiles
-from tablewright.sources.folders import find_paths, output_folder, scratch_folder
+from tablewright.sources.folders import (
+    find_paths,
+    has_quoted_line_breaks,
+    output_folder,
+    scratch_folder,
+)
 from tablewright.sources.schemas import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EMPLOYEES
 
 PLAUSIBLE_SALARY = (20_000, 500_000)
@@ -61,12 +66,15 @@ def run_workforce_report(
     The outputs are the enriched staff table as Parquet, the summary as CSV, and a JSON report on
     the export's rows, types and nulls and on the rows removed.
     """
-    if not find_paths(spark, f"{input_dir}/employees.csv"):
-        raise FileNotFoundError(f"Export employees to {input_dir}/employees.csv first.")
+    path = f"{input_dir}/employees.csv"
+    if not find_paths(spark, path):
+        raise FileNotFoundError(f"Export employees to {path} first.")
     output_dir = output_folder(spark, output_dir, "enriched_staff", "department_summary", "source")
     export = spark.read.options(**CSV_READ_OPTIONS).csv(
-        f"{input_dir}/employees.csv", EMPLOYEES, multiLine=True
+        path, EMPLOYEES, multiLine=has_quoted_line_breaks(spark, path)
     )
+    # Two outputs read the export, and parsing is the costly part.
+    export = stage_if_large(export)
 
     enriched = enrich_staff(export)
     enriched.write.mode("overwrite").parquet(f"{output_dir}/enriched_staff", compression="zstd")
@@ -187,7 +195,9 @@ def csv_scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = spark.read.schema(EMPLOYEES).parquet(f"{data_dir}/employees.parquet")
     spread_over_cores(staff, "row_no").write.options(**CSV_WRITE_OPTIONS).csv(export_path)
 
-    export = spark.read.options(**CSV_READ_OPTIONS).csv(export_path, EMPLOYEES, multiLine=True)
+    export = spark.read.options(**CSV_READ_OPTIONS).csv(
+        export_path, EMPLOYEES, multiLine=has_quoted_line_breaks(spark, export_path)
+    )
     years = F.when(F.col("years_exp") < 1, 1).otherwise(F.col("years_exp"))
     return (
         export.where((F.col("country") == "US") & (F.col("salary") > 80_000))
@@ -210,7 +220,8 @@ def inferred_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = spark.read.schema(EMPLOYEES).parquet(f"{data_dir}/employees.parquet")
     spread_over_cores(staff, "row_no").write.options(**CSV_WRITE_OPTIONS).csv(export_path)
 
-    options = CSV_READ_OPTIONS | {"multiLine": True, "inferSchema": True}
+    multi_line = has_quoted_line_breaks(spark, export_path)
+    options = CSV_READ_OPTIONS | {"multiLine": multi_line, "inferSchema": True}
     from_all_rows = spark.read.options(**options).csv(export_path)
     from_sample = spark.read.options(**options).csv(export_path, samplingRatio=SNIFFED_SHARE)
     inferred, sampled = dict(from_all_rows.dtypes), dict(from_sample.dtypes)

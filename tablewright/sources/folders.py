@@ -5,6 +5,7 @@ import uuid
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,17 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def has_quoted_line_breaks(spark: SparkSession, csv_path: str) -> bool:
+    """Tell whether CSV files need the reader's `multiLine` option.
+
+    With that option one task reads a whole file, however large. This scan, which is split among
+    tasks, looks for a line that leaves a quote open; without one the files can be split too.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not spark.read.text(csv_path).where(quotes % 2 == 1).isEmpty()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host that Spark would assume, for readers other than Spark."""
     file_system, location = _locate(spark, path)

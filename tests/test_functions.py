@@ -2,7 +2,7 @@
 
 import math
 import random
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -16,12 +16,16 @@ def test_amounts_equal_decimal_arithmetic_at_any_size(table):
     draw = random.Random(0)
     lines = [
         (Decimal(draw.randrange(10 ** draw.randint(1, 11))) / 100, draw.randint(1, 500), Decimal(d))
-        for d in ("0", "0.05", "0.15", "0.5", "0.125")
+        for d in ("0", "0.05", "0.15", "0.5", "0.125", "0.1234567", "0.30000000000000004", "-12.5")
         for _ in range(400)
     ]
+    edges = [("5000", 199), ("5000", 200), ("1e12", 3), ("0.05", 1), ("0.125", 1), ("-0.35", 3)]
+    for discount in ("0", "0.1234567", "0.30000000000000004", "0.5"):
+        lines += [(Decimal(price), quantity, Decimal(discount)) for price, quantity in edges]
     rows = table("p double, q int, d double", *[(float(p), q, float(d)) for p, q, d in lines])
     cents = [row[0] for row in rows.select(amount_in_cents(*map(F.col, "pqd"))).collect()]
-    exact = [(100 * p * q * (1 - d)).to_integral_value(ROUND_HALF_EVEN) for p, q, d in lines]
+    with localcontext(prec=60):
+        exact = [(100 * p * q * (1 - d)).to_integral_value(ROUND_HALF_EVEN) for p, q, d in lines]
     assert cents == exact
 
 
@@ -40,6 +44,7 @@ def test_constant_column_has_exactly_no_spread(spark):
 def test_only_one_complete_object_is_a_record(table):
     objects = ["{}", ' {"age": 1, "age": 2}\n']
     others = [None, "", "null", "[]", "[{}]", "{} x", "{},{}", "{}]", '{"age": 1', "{'age': 1}"]
+    others += ['{"age": 1}] junk }', '{},{"_seal": "x"}] }', '{"age": [{}', "{} {}"]
     texts = table("body string", *zip(objects + others))
     assert_rows(texts.where(json_object("body", ["age"]).isNotNull()), zip(objects))
 

@@ -7,7 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.sources.folders import CHECKPOINT_SETTING, output_folder, shared_folder
+from tablewright.sources.folders import (
+    CHECKPOINT_SETTING,
+    has_quoted_line_breaks,
+    output_folder,
+    shared_folder,
+)
 from tablewright.sources.schemas import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tablewright.sources.stores import UpsertTable
 from tests.comparison import assert_rows
@@ -24,6 +29,13 @@ def test_every_value_survives_the_csv_dialect(spark, table, tmp_path):
     assert_rows(reader.csv(f"{tmp_path}/copy", source.schema, multiLine=True), rows)
 
 
+def test_only_files_with_a_line_break_in_a_field_must_be_read_whole(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text('a,b\n"say ""hi"", twice",""\n')
+    (tmp_path / "broken.csv").write_text('a,b\n"two\nlines",1\n')
+    assert not has_quoted_line_breaks(spark, f"{tmp_path}/plain.csv")
+    assert has_quoted_line_breaks(spark, f"{tmp_path}/broken.csv")
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
