@@ -41,9 +41,6 @@ from tablewright.sources.stores import UpsertTable
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-# A stream cannot be sampled for hot keys, so a large catalogue is copied this many times.
-CATALOGUE_SALTS = 32
-
 REQUEST_LINE = r"\[REQ\] method=([^ ]+) path=([^ ]+) status=(\d{3}) latency_ms=(\d+(?:\.\d+)?)\z"
 LATENCY_SKETCH_ACCURACY = 1000
 RUN_KINDS = ["status", "param", "tag", "artifact", "metric"]
@@ -100,26 +97,36 @@ def monthly_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
     catalogue = products.select("product_id", "category")
     if is_small(catalogue):
-        categorised = orders.join(F.broadcast(catalogue), "product_id", "left")
-    else:
-        salted = orders.withColumn("salt", F.pmod(F.hash("order_id"), CATALOGUE_SALTS))
-        repeated = catalogue.withColumn("salt", F.explode(F.lit(list(range(CATALOGUE_SALTS)))))
-        categorised = salted.join(repeated, ["product_id", "salt"], "left")
-
-    figures = (
-        categorised.fillna({"category": "Unknown"})
-        .groupBy(F.trunc("order_date", "month").alias("month_start"), "category")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("quantity").alias("units"),
-            F.avg("quantity").alias("avg_quantity"),
+        catalogue = F.broadcast(catalogue)
+    keys = ["month_start", "category"]
+    schema = "month_start date, category string, order_count bigint, units bigint"
+    result = UpsertTable(spark, f"{output_dir}/result", f"{schema}, avg_quantity double", keys)
+
+    def add_to_totals(new_orders: DataFrame, batch_id: int) -> None:
+        # Summed by month first, even a best seller is only a few rows of the join.
+        additions = (
+            new_orders.groupBy(F.trunc("order_date", "month").alias("month_start"), "product_id")
+            .agg(F.count("*").alias("order_count"), F.sum("quantity").alias("units"))
+            .join(catalogue, "product_id", "left")
+            .fillna({"category": "Unknown"})
+            .select(*keys, "order_count", "units", F.lit(True).alias("is_new"))
         )
-    )
+        changed = (
+            additions.unionByName(result.current_rows(), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                F.sum("units").alias("units"),
+                (F.sum("units") / F.sum("order_count")).alias("avg_quantity"),
+                F.bool_or("is_new").alias("is_new"),
+            )
+            .where(F.col("is_new"))
+            .drop("is_new")
+        )
+        result.upsert(changed, batch_id)
 
-    result = UpsertTable(spark, f"{output_dir}/result", figures.schema, ["month_start", "category"])
     query = (
-        figures.writeStream.outputMode("update")
-        .foreachBatch(result.upsert)
+        orders.writeStream.foreachBatch(add_to_totals)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
