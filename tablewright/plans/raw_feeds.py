@@ -34,9 +34,9 @@ WHOLE_NUMBER = r"\A\s*[+-]?[0-9]+\s*\z"
 # The time that starts a log line, and the other fields, each as group 1 of its pattern.
 LOG_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 LOG_FIELDS = {
-    "level": r"\b(DEBUG|INFO|WARN|ERROR)\b",
+    "level": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d ([\p{L}\p{Nd}_]+)",
     "user_name": r"user=([\p{L}\p{Nd}_]+)",
-    "action": r"action=(\w+)",
+    "action": r"action=([\p{L}\p{Nd}_]+)",
     "duration_ms": r"duration_ms=(\d+)",
 }
 
@@ -44,6 +44,21 @@ LOG_FIELDS = {
 SNIFFED_ROWS = 200
 
 
+def restore_files(archive: DataFrame, feed: str, landing_dir: str) -> None:
+    """Write each archived file of a feed as it came: in one piece, and line by line in order.
+
+    A file gets a subfolder of `<landing_dir>/<feed>` that is named after it.
+    """
+    (
+        archive.where(F.col("feed") == feed)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "line_id")
+        .select("file_name", "line")
+        .write.partitionBy("file_name")
+        .text(f"{landing_dir}/{feed}")
+    )
+
+
 def parse_csv_users(lines: DataFrame) -> DataFrame:
     """Turn each data `line` of the CSV feed into typed columns, plus `is_bad`.
 
@@ -87,7 +102,8 @@ def run_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     # Three outputs need the parsed lines, and parsing is the costly part.
     parsed_path = f"{scratch_folder(spark)}/parsed"
-    parsed = parse_csv_users(spark.read.text(f"{input_dir}/users_csv").toDF("line"))
+    lines = spark.read.text(f"{input_dir}/users_csv", recursiveFileLookup=True).toDF("line")
+    parsed = parse_csv_users(lines)
     parsed.write.parquet(parsed_path)
     parsed = spark.read.schema(parsed.schema).parquet(parsed_path)
 
@@ -118,8 +134,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Restore the CSV sign-up files from their archived lines and ingest them."""
     landing_dir = scratch_folder(spark)
     archive = spark.read.schema(RAW_LINES).parquet(f"{data_dir}/raw_lines.parquet")
-    lines = spread_over_cores(archive.where(F.col("feed") == "users_csv"), "line_id")
-    lines.select("line").write.text(f"{landing_dir}/users_csv")
+    restore_files(archive, "users_csv", landing_dir)
     return run_csv_ingest(spark, landing_dir, output_dir)
 
 
@@ -133,11 +148,11 @@ def run_feed_union(spark: SparkSession, input_dir: str, output_dir: str | None =
             raise FileNotFoundError(f"Put the sign-up files into {input_dir}/{feed} first.")
     output_dir = output_folder(spark, output_dir, "users", "quarantine")
 
-    csv_lines = spark.read.text(f"{input_dir}/users_csv").toDF("line")
+    csv_lines = spark.read.text(f"{input_dir}/users_csv", recursiveFileLookup=True).toDF("line")
     csv_users = parse_csv_users(csv_lines).select(F.lit("csv").alias("source"), *CSV_COLUMNS)
 
     names = ["user_id", "age", "city", "income", "active"]
-    json_lines = spark.read.text(f"{input_dir}/users_json").toDF("line")
+    json_lines = spark.read.text(f"{input_dir}/users_json", recursiveFileLookup=True).toDF("line")
     json_lines = json_lines.withColumn("record", json_object("line", names))
     record = F.col("record")
     kind = {name: F.schema_of_variant(record[name]) for name in names}
@@ -166,8 +181,7 @@ def feed_union(spark: SparkSession, data_dir: str, output_dir: str | None = None
     landing_dir = scratch_folder(spark)
     archive = spark.read.schema(RAW_LINES).parquet(f"{data_dir}/raw_lines.parquet")
     for feed in ("users_csv", "users_json"):
-        lines = spread_over_cores(archive.where(F.col("feed") == feed), "line_id")
-        lines.select("line").write.text(f"{landing_dir}/{feed}")
+        restore_files(archive, feed, landing_dir)
     return run_feed_union(spark, landing_dir, output_dir)
 
 
@@ -223,20 +237,41 @@ def schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_user_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise each user's activity in the log files of `<input_dir>/app_log`."""
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Replace each `line` by its time, level, user, action and duration, each null if absent."""
+    logged_at = F.regexp_substr("line", F.lit(LOG_TIME)).try_cast("timestamp_ntz")
+    fields = {
+        name: F.nullif(F.regexp_extract("line", pattern, 1), F.lit(""))
+        for name, pattern in LOG_FIELDS.items()
+    }
+    fields["duration_ms"] = fields["duration_ms"].try_cast("bigint")
+    return lines.withColumn("logged_at", logged_at).withColumns(fields).drop("line")
+
+
+def parsed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archived application log as a typed table, with one row for every line."""
+    output_dir = output_folder(spark, output_dir, "parsed_log")
+    archive = spark.read.schema(RAW_LINES).parquet(f"{data_dir}/raw_lines.parquet")
+    lines = archive.where(F.col("feed") == "app_log").select("line_id", "file_name", "line")
+    parsed = parse_log_lines(spread_over_cores(lines, "line_id"))
+    parsed.write.mode("overwrite").parquet(f"{output_dir}/parsed_log")
+    return spark.read.schema(parsed.schema).parquet(f"{output_dir}/parsed_log")
+
+
+def run_user_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Parse the log files of `<input_dir>/app_log` into a table, and summarise it per user."""
     if not find_paths(spark, f"{input_dir}/app_log"):
         raise FileNotFoundError(f"Put the log files into {input_dir}/app_log first.")
-    lines = spark.read.text(f"{input_dir}/app_log").toDF("line")
+    output_dir = output_folder(spark, output_dir, "parsed_log")
+    lines = spark.read.text(f"{input_dir}/app_log", recursiveFileLookup=True).toDF("line")
+    parsed = parse_log_lines(lines)
+    parsed.write.mode("overwrite").parquet(f"{output_dir}/parsed_log")
 
-    logged_at = F.regexp_substr("line", F.lit(LOG_TIME)).try_cast("timestamp_ntz")
-    fields = [
-        F.nullif(F.regexp_extract("line", pattern, 1), F.lit("")).alias(name)
-        for name, pattern in LOG_FIELDS.items()
-    ]
     return (
-        lines.select(logged_at.alias("logged_at"), *fields)
-        .withColumn("duration_ms", F.col("duration_ms").try_cast("bigint"))
+        spark.read.schema(parsed.schema)
+        .parquet(f"{output_dir}/parsed_log")
         .where(F.col("user_name").isNotNull())
         .groupBy("user_name")
         .agg(
@@ -249,10 +284,11 @@ def run_user_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the log files from their archived lines and summarise each user's activity."""
+def user_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the archived log lines as text files and summarise each user's activity from those."""
     landing_dir = scratch_folder(spark)
     archive = spark.read.schema(RAW_LINES).parquet(f"{data_dir}/raw_lines.parquet")
+    # Log lines have no header and stand alone, so it does not matter which file holds them.
     lines = spread_over_cores(archive.where(F.col("feed") == "app_log"), "line_id")
     lines.select("line").write.text(f"{landing_dir}/app_log")
-    return run_user_summary(spark, landing_dir)
+    return run_user_summary(spark, landing_dir, output_dir)

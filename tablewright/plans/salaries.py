@@ -19,6 +19,7 @@ from tablewright.operators.quantiles import (
     group_quantiles,
     linear_quantile,
 )
+from tablewright.sources.folders import output_folder
 from tablewright.sources.schemas import EMPLOYEES
 
 # Each department's target salary and budget.
@@ -38,6 +39,8 @@ LISTED_PER_DEPT = 2
 Z_LIMIT = 3.0
 TUKEY_FACTOR = 1.5
 WINSOR_TAIL = 0.01
+CAPPED_TAILS = {"age": 0.005, "salary": WINSOR_TAIL}
+OUTLIER_RULES = ("z", "iqr", "mad")
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor, limit and guard against MAD = 0.
 MAD_FACTOR = 0.6745
@@ -271,6 +274,55 @@ def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     ).fillna({"z_outlier": False})
 
 
+def outlier_treatment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Screen age and salary by the three rules; store the staff capped, and without outliers.
+
+    A row is kept unless one of its values lies beyond the quartile fences. The `report` has each
+    column's fences, caps and outliers by rule, and the number of rows removed.
+    """
+    output_dir = output_folder(spark, output_dir, "capped_staff", "kept_staff", "report")
+    staff = spark.read.schema(EMPLOYEES).parquet(f"{data_dir}/employees.parquet")
+
+    screened, findings = staff, []
+    for name, tail in CAPPED_TAILS.items():
+        value, rules = F.col(name), f"{name}_rules"
+        mean, std = staff.agg(F.avg(name), sample_std(name)).first()
+        quantiles = column_quantiles(staff, [name], [tail, 0.25, 0.5, 0.75, 1 - tail])[name]
+        low_cap, q1, median, q3, high_cap = [F.lit(q).cast("double") for q in quantiles]
+        deviation = F.abs(value - median)
+        mad = column_medians(staff.select(deviation.alias("mad")), ["mad"]).get("mad", 0.0)
+
+        low_fence, high_fence = q1 - TUKEY_FACTOR * (q3 - q1), q3 + TUKEY_FACTOR * (q3 - q1)
+        broken = F.array(
+            F.when(F.try_divide(F.abs(value - mean), F.lit(std)) > Z_LIMIT, "z"),
+            F.when(~value.between(low_fence, high_fence), "iqr"),
+            F.when(MAD_FACTOR * deviation / (mad + MAD_GUARD) > MAD_LIMIT, "mad"),
+        )
+        capped = F.when(value.isNotNull(), F.least(F.greatest(value, low_cap), high_cap))
+        screened = screened.withColumns({rules: F.array_compact(broken), f"{name}_capped": capped})
+        findings.append(
+            F.struct(
+                F.array(low_fence, high_fence).alias("fences"),
+                F.array(low_cap, high_cap).alias("caps"),
+                *[F.count_if(F.array_contains(rules, rule)).alias(rule) for rule in OUTLIER_RULES],
+            ).alias(name)
+        )
+    is_kept = ~F.array_contains(F.concat("age_rules", "salary_rules"), "iqr")
+    screened = screened.withColumn("kept", is_kept)
+
+    report = screened.agg(*findings, F.count_if(~F.col("kept")).alias("removed_rows"))
+    report.write.mode("overwrite").json(f"{output_dir}/report")
+    with_caps = screened.withColumns({name: F.col(f"{name}_capped") for name in CAPPED_TAILS})
+    with_caps.select(*staff.columns).write.mode("overwrite").parquet(f"{output_dir}/capped_staff")
+    kept = screened.where(F.col("kept")).select(*staff.columns)
+    kept.write.mode("overwrite").parquet(f"{output_dir}/kept_staff")
+    return screened.select(
+        "row_no", "age_rules", "salary_rules", "age_capped", "salary_capped", "kept"
+    )
+
+
 def outlier_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe salaries as they are, winsorised, without outlying rows and on a log scale."""
     salary = F.col("salary")
