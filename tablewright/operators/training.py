@@ -28,6 +28,7 @@ SEED = 42
 
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 2_000_000
+_MOST_SMALL_TASKS = 64
 
 
 def shuffle(
@@ -70,23 +71,21 @@ def pin_for_training(frame: DataFrame, row_id: str, work_per_row: int = 1) -> Da
 
     A fit scans its input hundreds of times, so the steps before it must not be redone when an
     executor is lost. MLlib samples rows by their position, so the order fixes the model.
+    The partitions follow from the data alone, so the model is the same on any cluster.
     `work_per_row` is how often a pass visits each row, such as the number of trees of a forest.
     """
-    spark = frame.sparkSession
     rows = frame.count()
-    worthwhile_tasks = max(rows / _FEWEST_ROWS_PER_TASK, rows * work_per_row / _MOST_ROWS_PER_TASK)
+    if not rows:
+        raise ValueError("There are no usable labelled rows to train on.")
     partitions = max(
-        min(math.ceil(worthwhile_tasks), spark.sparkContext.defaultParallelism),
-        math.ceil(rows / _MOST_ROWS_PER_TASK),
-        1,
+        min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), _MOST_SMALL_TASKS),
+        math.ceil(rows * work_per_row / _MOST_ROWS_PER_TASK),
     )
-    shared_folder(spark)
+    shared_folder(frame.sparkSession)
     return frame.repartition(partitions, row_id).sortWithinPartitions(row_id).checkpoint()
 
 
-def feature_vectors(
-    split_rows: DataFrame, row_id: str, inputs: Sequence[str], work_per_row: int = 1
-) -> DataFrame:
+def feature_vectors(split_rows: DataFrame, row_id: str, inputs: Sequence[str]) -> DataFrame:
     """Replace the numeric `inputs` by the vector `features`, and pin the rows for training.
 
     MLlib takes no missing values. Gaps get the exact median of the rows whose `split` is train,
@@ -97,7 +96,7 @@ def feature_vectors(
     medians = column_medians(rows.where(F.col("split") == "train"), inputs)
     filled = rows.fillna(dict.fromkeys(inputs, 0.0) | medians)
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(filled)
-    return pin_for_training(assembled.drop(*inputs), row_id, work_per_row)
+    return pin_for_training(assembled.drop(*inputs), row_id)
 
 
 def cross_validate(

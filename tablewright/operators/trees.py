@@ -1,0 +1,168 @@
+"""Tree ensembles beyond what MLlib's models expose: their nodes, and forests grown in batches.
+
+A tree without a depth limit has about as many nodes as it has rows, so hundreds of them do not fit
+into one model. The trees of a forest are independent, though. They are grown a batch at a time,
+and each batch adds its votes to a table before the next is grown.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.training import pin_for_training
+from tablewright.sources.folders import scratch_folder
+
+# MLlib numbers a tree's nodes in 32 bits; this depth stands for "unlimited".
+DEEPEST = 30
+# A batch has as many trees as are sure to stay within this many nodes, and at least one.
+BATCH_NODES = 400_000
+
+_PATHS_PER_STEP = 2**20
+
+
+class Cut(NamedTuple):
+    """A forest within a larger one: its first trees, ended at a depth and at too small nodes.
+
+    How a node splits does not depend on what is grown below it. So cutting gives the forest that
+    these limits would have grown, and settings that differ only in them share one fit.
+    """
+
+    trees: int
+    max_depth: int = DEEPEST
+    min_split_rows: int = 2
+
+
+def smallest_leaf(train_rows: int) -> int:
+    """The rows that a leaf of a boosted tree must hold: 50, or a fiftieth of a small table.
+
+    MLlib has no penalty on leaf values, so this is what keeps the trees from fitting single rows.
+    """
+    return min(max(train_rows // 50, 1), 50)
+
+
+def node_table(spark: SparkSession, ensemble: Model) -> DataFrame:
+    """One row per node of a fitted ensemble, from the table that MLlib saves.
+
+    A leaf has -1 as its children. `stats` are a classifier's weights per class.
+    """
+    path = f"{scratch_folder(spark)}/model"
+    ensemble.save(path)
+    node = F.col("nodeData")
+    return spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"),
+        node["id"].alias("node"),
+        node["leftChild"].alias("left"),
+        node["rightChild"].alias("right"),
+        node["split"]["featureIndex"].alias("input"),
+        F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
+        node["rawCount"].alias("rows"),
+        node["gain"].alias("gain"),
+        node["prediction"].alias("prediction"),
+        node["impurityStats"].alias("stats"),
+    )
+
+
+def _sum_votes(nodes: dict[str, np.ndarray], features: np.ndarray, cut: Cut) -> np.ndarray:
+    """Lead every row down the trees of a cut, and add up the votes of the nodes where it ends."""
+    roots = np.flatnonzero(nodes["node"] == 0)[: cut.trees]
+    may_split = (nodes["left"] >= 0) & (nodes["rows"] >= cut.min_split_rows)
+    at = np.tile(roots, (len(features), 1))
+    for _ in range(cut.max_depth):
+        values = np.take_along_axis(features, nodes["input"][at], axis=1)
+        child = np.where(values <= nodes["threshold"][at], nodes["left"][at], nodes["right"][at])
+        at = np.where(may_split[at], roots + child, at)
+    return nodes["vote"][at].sum(axis=1)
+
+
+def _store_votes(nodes: pa.Table, rows: DataFrame, cuts: dict[int, Cut], path: str) -> None:
+    """Write the summed votes of one batch of trees for every row and cut."""
+    arrays = {name: nodes[name].to_numpy() for name in nodes.column_names if name != "vote"}
+    arrays["vote"] = pc.list_flatten(nodes["vote"]).to_numpy().reshape(len(nodes), -1)
+    shared = rows.sparkSession.sparkContext.broadcast(arrays)
+    step = max(_PATHS_PER_STEP // max(cut.trees for cut in cuts.values()), 1)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                part = batch.slice(first, step)
+                features = part["features"].flatten().to_numpy().reshape(len(part), -1)
+                for number, cut in cuts.items():
+                    sums = pa.array(list(_sum_votes(shared.value, features, cut)))
+                    numbers = pa.array(np.full(len(part), number, np.int32))
+                    kept = part.drop_columns("features")
+                    yield kept.append_column("cut", numbers).append_column("votes", sums)
+
+    schema = f"{rows.drop('features').schema.toDDL()}, cut int, votes array<double>"
+    as_arrays = rows.withColumn("features", vector_to_array("features"))
+    as_arrays.mapInArrow(vote, schema).write.parquet(path)
+    shared.unpersist()
+
+
+def forest_votes(
+    forest: RandomForestClassifier | RandomForestRegressor,
+    cuts: Sequence[Cut],
+    train: DataFrame,
+    rows: DataFrame,
+    row_id: str,
+    width: int = 1,
+) -> DataFrame:
+    """Grow a forest on `train` and replace the `features` of `rows` by its mean `votes`.
+
+    There is one result per row and `cut`, which is the position in `cuts`. The votes are the
+    probabilities of `width` classes, or a regression's one estimate.
+    """
+    spark = rows.sparkSession
+    most_leaves = max(train.count() // forest.getMinInstancesPerNode(), 1)
+    total, batches, grown = max(cut.trees for cut in cuts), [], 0
+    while grown < total:
+        depth, needed = max((cut.max_depth, cut.trees - grown) for cut in cuts if cut.trees > grown)
+        trees = min(max(BATCH_NODES // (2 * min(most_leaves, 2**depth)), 1), needed)
+        batches.append((grown, trees, depth))
+        grown += trees
+    train = pin_for_training(train, row_id, work_per_row=max(trees for _, trees, _ in batches))
+
+    if isinstance(forest, RandomForestClassifier):
+        vote = F.transform("stats", lambda weight: F.try_divide(weight, F.col("rows")))
+    else:
+        vote = F.array("prediction")
+    # The bootstrap of a tiny table can be empty. Such a tree votes for nothing.
+    vote = F.transform(vote, lambda value: F.nanvl(F.coalesce(value, F.lit(0.0)), F.lit(0.0)))
+    folder = scratch_folder(spark)
+    for grown, trees, depth in batches:
+        # With cached node ids, MLlib need not send the trees so far along with every level.
+        grower = forest.copy().setParams(
+            numTrees=trees,
+            maxDepth=depth,
+            seed=forest.getSeed() + (grown << 20),
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            maxMemoryInMB=64,
+        )
+        nodes = node_table(spark, grower.fit(train)).withColumn("vote", vote)
+        nodes = nodes.drop("gain", "prediction", "stats").toArrow()
+        open_cuts = {
+            number: cut._replace(trees=min(cut.trees - grown, trees))
+            for number, cut in enumerate(cuts)
+            if cut.trees > grown
+        }
+        in_order = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+        _store_votes(in_order, rows, open_cuts, f"{folder}/batch={grown}")
+
+    # Decimals add up to the same sum in any order.
+    sums = [F.sum(F.get("votes", place).cast("decimal(38, 12)")) for place in range(width)]
+    n_trees = F.get(F.lit([cut.trees for cut in cuts]), "cut")
+    means = [F.coalesce(total.cast("double"), F.lit(0.0)) / n_trees for total in sums]
+    return (
+        spark.read.parquet(folder)
+        .groupBy(*rows.drop("features").columns, "cut")
+        .agg(F.array(*means).alias("votes"))
+    )

@@ -20,7 +20,8 @@ from tablewright.operators.metrics import THRESHOLD, binary_metrics
 from tablewright.operators.parallelism import run_concurrently, spread_over_cores
 from tablewright.operators.quantiles import column_medians
 from tablewright.operators.training import SEED, pin_for_training, random_split
-from tablewright.sources.folders import find_paths, output_folder
+from tablewright.operators.trees import smallest_leaf
+from tablewright.sources.folders import find_paths, has_quoted_line_breaks, output_folder
 from tablewright.sources.schemas import (
     API_REQUESTS,
     APPLICATIONS,
@@ -50,20 +51,14 @@ PROCESSED_SCHEMA = """
     late_payments_12m double, region string, channel string, defaulted int,
     debt_to_income double, payment_stress double, is_online int"""
 
-# MLlib has no penalty on leaf values, so it is the smallest leaf that keeps trees from fitting
-# single rows.
 RISK_MODEL = {
     "maxIter": 400,
     "maxDepth": 4,
     "stepSize": 0.05,
     "subsamplingRate": 0.9,
     "featureSubsetStrategy": "0.9",
-    "minInstancesPerNode": 50,
 }
 
-# A fitted model lists its categories and is held whole, so their number needs a bound.
-MAX_INDICATORS = 100_000
-
 
 def with_derived_features(loans: DataFrame) -> DataFrame:
     """Add the `DERIVED_FEATURES`. Training and scoring share this, so they cannot drift apart."""
@@ -146,9 +141,7 @@ def fit_and_save(processed: DataFrame, model_dir: str, params: Mapping[str, Any]
     train = loans.where(F.col("split") == "train")
 
     fills = dict.fromkeys(NUMERIC_FEATURES, 0.0) | column_medians(train, NUMERIC_FEATURES)
-    sizes = train.agg(*[F.approx_count_distinct(name) for name in VALID_CHOICES]).first()
-    if sum(sizes) > MAX_INDICATORS:
-        raise ValueError("Regions and channels have too many values for one indicator each.")
+    sizes = train.agg(*[F.count(name) for name in VALID_CHOICES]).first()
 
     # A null or unseen category gets the last index, which is the one that the encoder drops. The
     # vector thus always has the layout of the saved feature list, whatever rows are scored.
@@ -160,7 +153,8 @@ def fit_and_save(processed: DataFrame, model_dir: str, params: Mapping[str, Any]
             stages.append(OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_indicators"))
             vector_parts.append(f"{name}_indicators")
     stages.append(VectorAssembler(inputCols=vector_parts, outputCol="features"))
-    stages.append(GBTClassifier(labelCol="y_true", seed=SEED, **params))
+    booster = GBTClassifier(labelCol="y_true", seed=SEED, **params)
+    stages.append(booster.setMinInstancesPerNode(smallest_leaf(train.count())))
     pipeline = Pipeline(stages=stages).fit(_pipeline_inputs(train, fills))
 
     indicators = [label for stage in pipeline.stages for label in getattr(stage, "labels", [])]
@@ -195,8 +189,9 @@ def train_on_processed(
         raise FileNotFoundError(f"{input_dir}/processed is absent. Prepare the features first.")
     outputs = ("model/pipeline", "model/settings", "test_predictions", "metrics")
     output_dir = output_folder(spark, output_dir, *outputs)
+    path = f"{input_dir}/processed"
     processed = spark.read.options(**CSV_READ_OPTIONS).csv(
-        f"{input_dir}/processed", PROCESSED_SCHEMA, multiLine=True
+        path, PROCESSED_SCHEMA, multiLine=has_quoted_line_breaks(spark, path)
     )
 
     predictions = fit_and_save(processed, f"{output_dir}/model", params)
@@ -218,11 +213,16 @@ def train_on_processed(
     return predictions.select("application_id", "y_true", "split", "y_proba", "y_pred")
 
 
-def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: Mapping[str, Any] = RISK_MODEL,
+) -> DataFrame:
     """Prepare the applications, then train and save the default-risk model on them."""
     output_dir = output_folder(spark, output_dir)
     prepare_features(spark, data_dir, output_dir)
-    return train_on_processed(spark, output_dir, output_dir)
+    return train_on_processed(spark, output_dir, output_dir, params)
 
 
 def tracked_run(
@@ -344,9 +344,14 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str)
     )
 
 
-def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: Mapping[str, Any] = RISK_MODEL,
+) -> DataFrame:
     """Train and save the risk model, then score the credit requests with the saved copy."""
     output_dir = output_folder(spark, output_dir, "model/pipeline", "model/settings")
     raw = spark.read.schema(APPLICATIONS).parquet(f"{data_dir}/credit_applications.parquet")
-    fit_and_save(prepare(raw), f"{output_dir}/model", RISK_MODEL)
+    fit_and_save(prepare(raw), f"{output_dir}/model", params)
     return score_with_saved_model(spark, data_dir, output_dir)

@@ -23,9 +23,6 @@ EDUCATION_RANKS = {"High School": 0, "Bachelor": 1, "Master": 2, "PhD": 3}
 FEATURE_DATE = date(2024, 1, 1)
 FOLDS = 5
 
-# A fitted model lists its categories and is held whole, so their number needs a bound.
-MAX_INDICATORS = 100_000
-
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store bins, category encodings and interaction terms per customer; report their gaps."""
@@ -207,10 +204,7 @@ def train_purchase_model(
     for name in ("city", "vip"):
         counts = train.where(F.col(name).isNotNull()).groupBy(name).count()
         commonest = F.min_by(name, F.struct(-F.col("count"), name))
-        categories, mode = counts.agg(F.count("*"), commonest).first()
-        if categories > MAX_INDICATORS:
-            raise ValueError(f"{name} has {categories} values; give it a target encoding instead.")
-        fills[name] = mode or "unknown"
+        fills[name] = counts.agg(commonest).first()[0] or "unknown"
 
     # An unseen value gets the last index, which is the one that the encoder drops.
     indices, indicators = ["city_index", "vip_index"], ["city_indicators", "vip_indicators"]

@@ -5,17 +5,18 @@ here. The quality bars are the ones that the full-size settings must meet as wel
 """
 
 import hashlib
+import inspect
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tablewright.operators.training import feature_vectors
+from tablewright.operators.trees import Cut
 from tablewright.plans import (
     credit_risk,
     customers,
@@ -27,10 +28,10 @@ from tablewright.plans import (
     review_texts,
 )
 from tests.comparison import assert_rows, connect, read_lines, read_records, read_report
-from tests.tables import INF
+from tests.tables import INF, write_table
 
 SMALL_BOOSTING = credit_risk.RISK_MODEL | {"maxIter": 8, "maxDepth": 3, "stepSize": 0.2}
-SMALL_FOREST = {"numTrees": 15, "maxDepth": 5}
+SMALL_FOREST = Cut(trees=15, max_depth=5)
 
 
 def pairwise_auc(rows) -> float:
@@ -182,8 +183,7 @@ def test_both_kinds_of_folds_give_useful_scores(spark, small_data):
 
 
 def test_risk_model_from_preparation_to_scoring(spark, medium_data, tmp_path):
-    credit_risk.prepare_features(spark, medium_data, tmp_path)
-    rows = credit_risk.train_on_processed(spark, tmp_path, tmp_path, SMALL_BOOSTING).toPandas()
+    rows = credit_risk.train_model(spark, medium_data, tmp_path, SMALL_BOOSTING).toPandas()
     auc = pairwise_auc(rows[rows.split == "test"])
     assert auc >= 0.75 and read_report(tmp_path, "metrics")["auc"] == pytest.approx(auc)
     pipeline, settings = credit_risk.load_model(spark, f"{tmp_path}/model")
@@ -199,7 +199,7 @@ def test_risk_model_from_preparation_to_scoring(spark, medium_data, tmp_path):
 
 
 def test_tracked_run_on_hostile_rows(spark, odd_data, tmp_path):
-    params = credit_risk.RISK_MODEL | {"maxIter": 2, "maxDepth": 2, "minInstancesPerNode": 5}
+    params = credit_risk.RISK_MODEL | {"maxIter": 2, "maxDepth": 2}
     (run,) = credit_risk.tracked_run(spark, odd_data, tmp_path, params).collect()
     labelled = default_models.split_and_folds(spark, odd_data).count()
     assert (run.status, run.n_estimators, run.labelled_rows) == ("FINISHED", 2, labelled)
@@ -228,7 +228,7 @@ def test_the_first_trees_score_like_a_model_of_only_those(spark, small_data):
     short, long = [booster.setMaxIter(trees).fit(rows) for trees in (3, 5)]
     scored = short.transform(rows)
     auc = BinaryClassificationEvaluator(labelCol="y_true", numBins=0).evaluate(scored)
-    assert default_models.auc_of_first_trees(long, rows, 3) == pytest.approx(auc)
+    assert default_models.aucs_of_first_trees(long, rows, [3]) == pytest.approx([auc])
     loss = np.mean([-np.log(row.probability[row.y_true]) for row in scored.collect()])
     assert loss == pytest.approx(long.evaluateEachIteration(rows)[2] / 2)
 
@@ -279,19 +279,6 @@ def test_grade_forest(spark, medium_data, tmp_path):
     assert len(read_report(tmp_path, "cv_accuracy")["folds"]) == 5
 
 
-def test_a_few_trees_tell_the_error_of_many(spark, medium_data):
-    loans = spark.read.parquet(f"{medium_data}/credit_applications.parquet")
-    rows = loan_amounts.amount_rows(loans)
-    # The smaller part trains, so that the error is measured on many rows.
-    train, test = rows.where(F.col("split") == "test"), rows.where(F.col("split") == "train")
-    forest = RandomForestRegressor(labelCol="y_true", maxDepth=8, featureSubsetStrategy="sqrt")
-    pilot, full = [forest.setSeed(42).setNumTrees(trees).fit(train) for trees in (12, 200)]
-    mse = RegressionEvaluator(labelCol="y_true", metricName="mse")
-    shared, variance = loan_amounts.split_forest_error(pilot, test)
-    assert shared + variance / 12 == pytest.approx(mse.evaluate(pilot.transform(test)))
-    assert shared + variance / 200 == pytest.approx(mse.evaluate(full.transform(test)), rel=0.05)
-
-
 @pytest.mark.parametrize(
     ("job", "settings"),
     [
@@ -314,3 +301,87 @@ def test_tree_models_explain_loan_amounts(spark, medium_data, tmp_path, job, set
     r2 = 1 - ((test.predicted - test.loan_amount) ** 2).mean() / test.loan_amount.var(ddof=0)
     assert len(test) == len(rows) // 5 and np.isfinite(rows.predicted).all()
     assert r2 >= 0.4 and read_report(tmp_path, "test_metrics")["r2"] == pytest.approx(r2)
+
+
+def test_requests_are_scored_by_a_freshly_trained_model(spark, small_data):
+    scores = credit_risk.score_requests(spark, small_data, params=SMALL_BOOSTING).toPandas()
+    assert len(scores) and scores.request_id.is_unique and scores.score.between(0, 1).all()
+
+
+def test_grid_numbers_and_ranks_every_combination(spark, medium_data, tmp_path):
+    params = default_models.GRID_BOOSTING | {"maxIter": 3}
+    rows = sorted(default_models.parameter_grid(spark, medium_data, tmp_path, params).collect())
+    grid = [(d, rate, share) for d in (2, 4, 6) for rate in (0.03, 0.1) for share in (0.7, 1)]
+    assert [row[:4] for row in rows] == [(n, *setting) for n, setting in enumerate(grid, 1)]
+    ranked = sorted(rows, key=lambda row: -row.roc_auc)
+    assert [row.place for row in ranked] == list(range(1, 13)) and ranked[0].roc_auc >= 0.75
+    reported = read_records(tmp_path / "best_settings")
+    assert [row["candidate"] for row in reported] == [row.candidate for row in ranked[:5]]
+
+
+def test_the_second_fit_reaches_past_the_lowest_loss():
+    rounds = np.arange(2000)
+    losses = 0.4 + 0.1 * np.exp(-rounds / 90) + 4e-5 * rounds
+    stop = default_models.patience_runs_out(losses, 60)
+    assert 180 < stop <= default_models.expected_stop(losses[:180], 60) < 2 * stop
+
+
+def few_applications(spark, data_dir: str, folder, **changes) -> str:
+    rows = spark.read.parquet(f"{data_dir}/credit_applications.parquet").head(120)
+    return write_table(folder, "credit_applications", [row.asDict() | changes for row in rows])
+
+
+def test_trees_split_even_a_small_table(spark, small_data, tmp_path):
+    data = few_applications(spark, small_data, tmp_path)
+    rows = default_models.feature_importance(spark, data, SMALL_BOOSTING | {"maxIter": 3})
+    assert rows.toPandas().gain_share.sum() == pytest.approx(1)
+
+
+def test_one_class_gives_no_splits_and_no_auc(spark, small_data, tmp_path):
+    data = few_applications(spark, small_data, tmp_path, defaulted=0)
+    rows = default_models.feature_importance(spark, data, SMALL_BOOSTING | {"maxIter": 1})
+    assert_rows(rows.select("split_count", "gain_share", "auc_drop"), [(0, 0, None)] * 7)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        customers.train_purchase_model,
+        default_models.recursive_elimination,
+        default_models.classifier_comparison,
+        default_models.svm_search,
+        loan_grades.fold_comparison,
+    ],
+)
+def test_training_without_labelled_rows_stops_with_a_message(spark, tmp_path, job):
+    write_table(tmp_path, "shop_customers", [(1,)])
+    with pytest.raises(ValueError, match="no usable labelled rows"):
+        job(spark, write_table(tmp_path, "credit_applications", [(1,)]))
+
+
+def test_the_jobs_default_to_full_size_ensembles():
+    def default(job, name: str = "params"):
+        return inspect.signature(job).parameters[name].default
+
+    boosted = {
+        credit_risk.train_model: (400, 4, 0.05),
+        credit_risk.score_requests: (400, 4, 0.05),
+        credit_risk.tracked_run: (400, 4, 0.05),
+        default_models.early_stopping: (2000, 4, 0.03),
+        default_models.imbalance_weighting: (300, 4, 0.05),
+        default_models.feature_importance: (300, 4, 0.05),
+        default_models.parameter_grid: (250, None, None),
+        loan_amounts.boosted_regression: (500, 4, 0.05),
+    }
+    for job, expected in boosted.items():
+        assert tuple(map(default(job).get, ["maxIter", "maxDepth", "stepSize"])) == expected
+    assert default(default_models.classifier_comparison, "boosting")["maxIter"] == 400
+    assert default(default_models.classifier_comparison, "forest") == Cut(500, 30, 2)
+    assert default(loan_grades.forest_classifier, "size") == Cut(500, 30, 2)
+
+    stages = list(default(default_models.staged_tuning, "stages").values())
+    assert [draws for draws, _ in stages] == [10, 12, 12]
+    assert stages[0][1]["maxIter"] == [200, 300, 500, 800] and stages[0][1]["stepSize"][0] == 0.01
+    settings = loan_amounts.draw_forest_settings(default(loan_amounts.forest_search, "space"))
+    assert len({tuple(setting.values()) for setting in settings}) == 20
+    assert {setting["trees"] for setting in settings} == {200, 300, 500, 800}

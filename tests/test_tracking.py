@@ -56,7 +56,8 @@ def test_a_release_promotes_the_best_run_and_archives_the_last(spark, medium_dat
     graded = loan_grades.grade_with_champion(spark, medium_data, tmp_path)
     loans = spark.read.parquet(f"{medium_data}/credit_applications.parquet")
     is_right = (F.col("grade") == F.col("pred_grade")).cast("int")
-    assert graded.join(loans, "application_id").agg(F.avg(is_right)).first()[0] >= 0.6
+    assert graded.count() == loans.count() and graded.agg(F.avg(is_right)).first()[0] >= 0.6
+    assert_rows(graded.select("model_version").distinct(), [(2,)])
 
 
 def test_registry_is_unmoved_by_late_and_repeated_events(spark, tmp_path):

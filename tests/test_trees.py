@@ -1,0 +1,76 @@
+"""Forests grown in batches and cut afterwards, against MLlib's own models."""
+
+import numpy as np
+import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
+
+from tablewright.operators import trees
+from tablewright.operators.training import SEED, feature_vectors
+from tablewright.operators.trees import Cut, forest_votes
+from tablewright.plans import default_models, loan_amounts
+from tests.comparison import assert_rows, read_records, read_report
+
+
+def test_batches_vote_like_the_forests_they_are(spark, small_data, monkeypatch):
+    monkeypatch.setattr(trees, "BATCH_NODES", 3 * 2 * 2**4)
+    rows = default_models.risk_rows(spark.read.parquet(f"{small_data}/credit_applications.parquet"))
+    forest = RandomForestClassifier(labelCol="y_true", seed=SEED, numTrees=3, maxDepth=4)
+    voted = forest_votes(forest, [Cut(6, 4), Cut(3, 4)], rows, rows, "application_id", width=2)
+
+    def probabilities(frame, column) -> np.ndarray:
+        return np.array(frame.orderBy("application_id").select(column).collect())
+
+    first, second = (
+        probabilities(forest.setSeed(seed).fit(rows).transform(rows), vector_to_array("probability"))
+        for seed in (SEED, SEED + (3 << 20))
+    )
+    assert np.allclose(probabilities(voted.where(F.col("cut") == 0), "votes"), (first + second) / 2)
+    assert np.allclose(probabilities(voted.where(F.col("cut") == 1), "votes"), first)
+
+
+def test_a_cut_ends_at_its_depth_and_at_nodes_too_small_to_split(table):
+    points = [(n, "train", float(n), y) for n, y in enumerate([0.0, 1.0, 5.0, 100.0, 110.0])]
+    rows = feature_vectors(table("id int, split string, x double, y double", *points), "id", ["x"])
+    tree = RandomForestRegressor(labelCol="y", seed=SEED, bootstrap=False)
+    cuts = {
+        Cut(1): [0, 1, 5, 100, 110],
+        Cut(1, max_depth=1): [2, 2, 2, 105, 105],
+        Cut(1, min_split_rows=3): [0.5, 0.5, 5, 105, 105],
+    }
+    voted = forest_votes(tree, list(cuts), rows, rows, "id")
+    expected = [(cut, n, [y]) for cut, ys in enumerate(cuts.values()) for n, y in enumerate(ys)]
+    assert_rows(voted.select("cut", "id", "votes"), expected)
+
+
+def test_the_reported_error_is_measured_on_every_fold(spark, small_data, tmp_path):
+    space = {
+        "trees": [10],
+        "max_depth": [1, 4],
+        "min_split_rows": [2],
+        "min_leaf_rows": [2],
+        "split_features": ["all"],
+    }
+    loan_amounts.forest_search(spark, small_data, tmp_path, space)
+    loans = spark.read.parquet(f"{small_data}/credit_applications.parquet")
+    rows = loan_amounts.amount_rows(loans, 5)
+    mse = RegressionEvaluator(labelCol="y_true", metricName="mse")
+    settings = read_records(tmp_path / "settings")
+    for setting in settings:
+        forest = RandomForestRegressor(
+            labelCol="y_true",
+            seed=SEED,
+            numTrees=10,
+            maxDepth=setting["max_depth"],
+            minInstancesPerNode=2,
+            featureSubsetStrategy="all",
+        )
+        errors = [
+            mse.evaluate(forest.fit(rows.where(~is_held_out)).transform(rows.where(is_held_out)))
+            for is_held_out in (F.col("fold") == fold for fold in range(5))
+        ]
+        assert setting["cv_mse"] == pytest.approx(np.mean(errors))
+    assert read_report(tmp_path, "best_setting") == min(settings, key=lambda s: s["cv_mse"])
