@@ -7,6 +7,7 @@ embedding jobs reduce all rows to one small matrix of dimensions by dimensions i
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.metrics import class_metrics
 from tablewright.operators.parallelism import run_concurrently, salt_hot_keys, stage_if_large
 from tablewright.operators.training import pin_for_training, shuffle
-from tablewright.sources.folders import find_paths, output_folder
+from tablewright.sources.folders import find_paths, output_folder, shared_folder
 from tablewright.sources.schemas import EMBEDDINGS, IMAGE_PAIRS
 
 # A thumbnail lists its pixels channel by channel, and each channel row by row.
@@ -29,6 +30,8 @@ MID_GREY = 127.5
 CLASSES = 10
 PENALTIES = (0.1, 0.01, 0.001)
 DISTANCE_BLOCK_ROWS = 1024
+# A gallery's diversity is final once five standard errors are within 2% of it.
+DIVERSITY_ERROR = 0.02 / 5
 
 MAX_IOU = 0.5
 
@@ -127,20 +130,66 @@ def label_classifier(
 
 
 def _distances_in_block(block: pa.Table) -> pa.Table:
-    """Sum, over the images of a block, each one's mean distance to the others."""
-    block = block.sort_by("pair_id")
-    points = pc.list_flatten(block["pixels"]).to_numpy().astype(np.float64).reshape(len(block), -1)
+    """Sum each image's mean distance to the others of its block, and estimate that sum's variance.
+
+    What an image adds to all of its distances counts in full whichever block it lands in. Chance
+    acts only on the rest, which is peculiar to each pair.
+    """
+    block, size = block.sort_by("pair_id"), len(block)
+    points = pc.list_flatten(block["pixels"]).to_numpy().astype(np.float64).reshape(size, -1)
     squares = (points**2).sum(axis=1)
     distances = np.sqrt(squares[:, None] + squares - 2 * points @ points.T)
+    peculiar, partners = distances, max(size - 1, 1)
+    if size > 3:
+        shares = (distances.sum(axis=1) - distances.sum() / (2 * partners)) / (size - 2)
+        peculiar = (distances - shares[:, None] - shares) * math.sqrt(partners / (size - 3))
+        np.fill_diagonal(peculiar, 0)
+    is_whole_gallery = block["blocks"][0].as_py() == 1
     return pa.table(
         {
             "gallery_id": block["gallery_id"][:1],
-            "compared": [len(block) if len(block) > 1 else 0],
-            "distance_sum": [distances.sum() / max(len(block) - 1, 1)],
+            "compared": [size if size > 1 else 0],
+            "distance_sum": [distances.sum() / partners],
+            "variance": [0.0 if is_whole_gallery else 2 * (peculiar**2).sum() / partners**2],
         }
     )
 
 
+def _mean_distances(images: DataFrame, galleries: DataFrame, block_rows: int) -> DataFrame:
+    """Each gallery's `mean_distance` between two images, to within `DIVERSITY_ERROR`.
+
+    A gallery is dealt into random blocks, and every image is compared with its whole block. As all
+    images take part with equal weight, the estimate is unbiased; for one block it is exact. While
+    its measured error is too large, a gallery is dealt again, twice as often each round.
+    """
+    shared_folder(images.sparkSession)
+    blocks = F.ceil(F.col("n_images") / block_rows).alias("blocks")
+    unsettled = galleries.select("gallery_id", blocks)
+    schema = "gallery_id long, compared long, distance_sum double, variance double"
+    # Decimals add up to the same sum in any order.
+    sums = [
+        F.sum(F.col(name).cast("decimal(28, 10)")).cast("double").alias(name)
+        for name in ("compared", "distance_sum", "variance")
+    ]
+    totals = None
+    for turn in count():
+        salted, wanted = salt_hot_keys(images, unsettled, ["gallery_id"])
+        measured = (
+            salted.join(wanted, ["gallery_id", "salt"])
+            .withColumn("deal", F.explode(F.sequence(F.lit(2**turn), F.lit(2 ** (turn + 1) - 1))))
+            .withColumn("block", F.pmod(F.xxhash64("pair_id", "deal"), "blocks"))
+            .groupBy("gallery_id", "deal", "block")
+            .applyInArrow(_distances_in_block, schema)
+        )
+        measured = measured if totals is None else measured.unionByName(totals)
+        totals = measured.groupBy("gallery_id").agg(*sums).checkpoint()
+        in_doubt = totals.where(F.sqrt("variance") > DIVERSITY_ERROR * F.col("distance_sum"))
+        if in_doubt.isEmpty():
+            mean_distance = F.coalesce(F.try_divide("distance_sum", "compared"), F.lit(0.0))
+            return totals.select("gallery_id", mean_distance.alias("mean_distance"))
+        unsettled = galleries.join(in_doubt, "gallery_id", "left_semi").select("gallery_id", blocks)
+
+
 def set_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -149,10 +198,7 @@ def set_comparison(
 ) -> DataFrame:
     """Store each gallery's brightness, contrast and diversity, on the scale of -1 to 1.
 
-    Diversity is the mean distance between two images. It is exact for galleries of up to
-    `block_rows`. A larger one is dealt into random blocks, and every image is compared with its
-    whole block. As all images take part with equal weight, the estimate is unbiased and its error
-    is far below that of sampling as many pairs.
+    Diversity is the mean distance between two images, to within 2%.
     """
     output_dir = output_folder(spark, output_dir, "comparison")
     pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
@@ -171,21 +217,7 @@ def set_comparison(
         )
     )
 
-    large = galleries.where(F.col("n_images") > block_rows).select(
-        "gallery_id", F.ceil(F.col("n_images") / block_rows).alias("blocks")
-    )
-    # Decimals add up to the same sum in any order.
-    distance_sum = F.sum(F.col("distance_sum").cast("decimal(28, 16)")).cast("double")
-    images, large = salt_hot_keys(images, large, ["gallery_id"])
-    diversity = (
-        images.join(large, ["gallery_id", "salt"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("pair_id"), F.coalesce("blocks", F.lit(1))))
-        .groupBy("gallery_id", "block")
-        .applyInArrow(_distances_in_block, "gallery_id long, compared long, distance_sum double")
-        .groupBy("gallery_id")
-        .agg(F.try_divide(distance_sum, F.sum("compared")).alias("mean_distance"))
-        .fillna({"mean_distance": 0.0})
-    )
+    diversity = _mean_distances(images, galleries, block_rows)
 
     n, total = F.col("n_images") * PIXELS, F.col("total")
     variance = (n * F.col("squares") - total * total).cast("double") / n / (n - 1)
@@ -290,15 +322,17 @@ def final_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _gram_with_sums(embeddings: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+def gram_with_sums(
+    embeddings: DataFrame, dimensions: int = DIMENSIONS
+) -> tuple[int, np.ndarray, np.ndarray]:
     """Of the matrix X of whole, finite embeddings: its row count, its column sums and X'X."""
-    width = DIMENSIONS + 1
+    width = dimensions + 1
 
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
             flat = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
-            values = flat.reshape(-1, DIMENSIONS)
+            values = flat.reshape(-1, dimensions)
             values = values[np.isfinite(values).all(axis=1)]
             # With a column of ones, the same product also holds the sums and the row count.
             block = np.column_stack([values, np.ones(len(values))])
@@ -306,7 +340,7 @@ def _gram_with_sums(embeddings: DataFrame) -> tuple[int, np.ndarray, np.ndarray]
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
     cells = (
-        embeddings.where(F.size("embedding") == DIMENSIONS)
+        embeddings.where(F.size("embedding") == dimensions)
         .select("embedding")
         .mapInArrow(partial_products, "cell bigint, part double")
         .groupBy("cell")
@@ -321,7 +355,7 @@ def _gram_with_sums(embeddings: DataFrame) -> tuple[int, np.ndarray, np.ndarray]
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the product, covariance and distance of every two embedding dimensions."""
     embeddings = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
-    rows, sums, products = _gram_with_sums(embeddings)
+    rows, sums, products = gram_with_sums(embeddings)
 
     size = DIMENSIONS if rows else 0
     i, j = np.indices((size, size), dtype=np.int32).reshape(2, -1)
@@ -343,7 +377,7 @@ def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     `residual` is the Frobenius error of the reconstruction from the components up to that one.
     """
     embeddings = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
-    rows, _, products = _gram_with_sums(embeddings)
+    rows, _, products = gram_with_sums(embeddings)
 
     rank = min(DIMENSIONS, rows)
     eigenvalues, eigenvectors = np.linalg.eigh(products)

@@ -3,22 +3,25 @@
 No pair of vectors ever becomes a row. Spark cuts the vectors into tiles of bounded size, and the
 similarities exist only inside one matrix product per tile, which emits `k` rows per query. For
 the searches, queries and candidates are tables with an `id` and a non-zero `vector`.
+
+A group of more candidates than a tile holds is first divided into cells of nearby vectors. A query
+then meets only the cells that could still improve on what its own cell gave it. This is exact.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import over_order, position
 from tablewright.operators.parallelism import is_small, salt_hot_keys, stage_if_large
 from tablewright.operators.training import SEED
-from tablewright.sources.folders import output_folder, scratch_folder
+from tablewright.sources.folders import output_folder, scratch_folder, shared_folder
 from tablewright.sources.schemas import IMAGE_PAIRS
 
 log = logging.getLogger(__name__)
@@ -31,8 +34,8 @@ GALLERY_MATCHES = 3
 SEARCH_MATCHES = 5
 
 TILE_ROWS = 8192
-# The class vectors travel to every task, so their number needs a bound.
-MAX_CLASSES = 10_000
+# The class vectors travel to every task, this many at a time.
+CLASSES_PER_PASS = 2048
 
 # Similarities are compared at this many decimals, so that rounding noise cannot decide a tie.
 _DECIMALS = 9
@@ -40,8 +43,9 @@ _QUERIES_PER_PRODUCT = 64
 _PROBE_QUERIES = 400
 _MAX_HASH_TABLES = 256
 _FEWEST_BUCKETS = 16
-# With fewer buckets than this, the exact search is done before hashes would be calibrated.
-_BUCKETS_WORTH_CALIBRATING = 128
+_BALLS_PER_CELL = 16
+# A bound on a cosine is widened by this much, far more than rounding can move it.
+_BOUND_SLACK = 1e-5
 
 
 def is_usable(vector: str) -> Column:
@@ -112,13 +116,11 @@ def _best_in_tile(tile: pa.Table, keys: Sequence[str], details: Sequence[str], k
     )
 
 
-def _tile_winners(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) -> DataFrame:
-    """Cut each group into tiles of a query block by a candidate block; give each tile's top `k`.
+def _tiles(vectors: DataFrame, keys: Sequence[str], tile_rows: int) -> GroupedData:
+    """Cut each group into tiles of a block of queries by a block of candidates.
 
-    `is_query` tells the queries from the candidates. The result has the keys, `similarity`, its
-    rounded `score`, and every other column but the vector as `query_<name>` and `match_<name>`.
+    `is_query` tells the queries from the candidates.
     """
-    details = vectors.drop(*keys, "vector", "is_query").columns
     is_query, down, across = F.col("is_query"), F.col("down"), F.col("across")
     large_groups = stage_if_large(
         vectors.groupBy(*keys)
@@ -134,22 +136,148 @@ def _tile_winners(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: in
     tiles_of_row = F.sequence(own_row * across, (own_row + 1) * across - 1)
     tiles_of_column = F.sequence(own_column, down * across - 1, across)
     salted, large_groups = salt_hot_keys(vectors, large_groups, keys)
-    tiled = (
+    return (
         salted.join(large_groups, [*keys, "salt"], "left")
         .fillna({"down": 1, "across": 1})
         .withColumn("tile", F.explode(F.when(is_query, tiles_of_row).otherwise(tiles_of_column)))
         .select(*vectors.columns, "tile")
+        .groupBy(*keys, "tile")
     )
 
+
+def _tile_winners(
+    vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int | None
+) -> DataFrame:
+    """Compare all queries and candidates of each group, and give each tile's top `k`.
+
+    The result has the keys, `similarity`, its rounded `score`, and every other column but the
+    vector as `query_<name>` and `match_<name>`. Without `tile_rows`, each group is one tile.
+    """
+    details = vectors.drop(*keys, "vector", "is_query").columns
     schema = vectors.select(
         *keys,
         *[F.col(name).alias(f"{side}_{name}") for side in ("query", "match") for name in details],
         F.lit(0.0).alias("similarity"),
         F.lit(0.0).alias("score"),
     ).schema
-    return tiled.groupBy(*keys, "tile").applyInArrow(
-        lambda tile: _best_in_tile(tile, keys, details, k), schema
+    tiles = _tiles(vectors, keys, tile_rows) if tile_rows else vectors.groupBy(*keys)
+    return tiles.applyInArrow(lambda tile: _best_in_tile(tile, keys, details, k), schema)
+
+
+def _cover_with_balls(cell: pa.Table) -> pa.Table:
+    """Cover a cell's vectors with a few balls: a centre as `vector`, and its lowest cosine `bar`.
+
+    Each ball starts from the vector farthest from those before, so strays get balls of their own.
+    """
+    points = _unit_rows(cell["vector"])
+    seeds, closeness, owners = [], np.full(len(points), -np.inf), np.zeros(len(points), int)
+    while len(seeds) < _BALLS_PER_CELL and closeness.min() < 1 - _BOUND_SLACK:
+        seeds.append(closeness.argmin())
+        cosines = points @ points[seeds[-1]]
+        owners[cosines > closeness] = seeds[-1]
+        closeness = np.maximum(closeness, cosines)
+    centres = [np.float32(points[owners == seed].mean(axis=0)).tolist() for seed in seeds]
+    directions = _unit_rows(pa.array(centres))
+    bars = [(points[owners == seed] @ centre).min() for seed, centre in zip(seeds, directions)]
+    balls = cell.take(seeds).drop_columns(["tile", "vector"]).append_column("bar", pa.array(bars))
+    return balls.append_column("vector", pa.array(centres, cell["vector"].type))
+
+
+def _cells_within_reach(tile: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Pair each query of a tile with the other cells in which a ball could reach its `bar`.
+
+    By the triangle inequality, no vector of a ball is closer to the query than the angle to the
+    ball's centre less the ball's own radius.
+    """
+    queries, balls = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+    balls = balls.sort_by("cell")
+    cells, firsts = np.unique(balls["cell"].to_numpy(), return_index=True)
+    reaches = np.zeros((len(queries), len(cells)), bool)
+    if reaches.size:
+        asking, centres = _unit_rows(queries["vector"]), _unit_rows(balls["vector"])
+        ranges, radii = (
+            np.arccos((side["bar"].to_numpy() - _BOUND_SLACK).clip(-1, 1))
+            for side in (queries, balls)
+        )
+        for start in range(0, len(asking), _QUERIES_PER_PRODUCT):
+            chunk = slice(start, start + _QUERIES_PER_PRODUCT)
+            gaps = np.arccos((asking[chunk] @ centres.T).clip(-1, 1)) - radii
+            reaches[chunk] = np.minimum.reduceat(gaps, firsts, axis=1) <= ranges[chunk, None]
+    asked, reached = np.nonzero(reaches & (queries["cell"].to_numpy()[:, None] != cells))
+    return queries.select([*keys, "id"]).take(asked).append_column("cell", pa.array(cells[reached]))
+
+
+def _winners_by_cells(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) -> DataFrame:
+    """Search large groups cell by cell. Rows marked `is_pivot` are the centres of the cells."""
+    is_query, cell_keys = F.col("is_query"), [*keys, "cell"]
+    roles = vectors.select(*keys, "id", "vector", is_query.alias("asks"), "is_pivot")
+    homing = roles.withColumn("is_query", F.lit(True)).unionByName(
+        roles.where(F.col("is_pivot")).withColumn("is_query", F.lit(False))
+    )
+    homes = (
+        _tile_winners(homing.drop("is_pivot"), keys, 1, tile_rows)
+        .groupBy(*keys, F.col("query_id").alias("id"), F.col("query_asks").alias("is_query"))
+        .agg(F.max(F.struct("score", "match_id"))["match_id"].alias("cell"))
+    )
+    placed = vectors.drop("is_pivot").join(homes, [*keys, "id", "is_query"]).checkpoint()
+    queries, candidates = placed.where(is_query), placed.where(~is_query)
+
+    closest_first = Window.partitionBy(*keys, "query_id").orderBy(F.desc("score"), "match_id")
+    at_home = (
+        _tile_winners(placed, cell_keys, k, tile_rows)
+        .withColumn("place", F.row_number().over(closest_first))
+        .where(F.col("place") <= k)
+        .checkpoint()
+    )
+    bars = at_home.where(F.col("place") == k).select(
+        *keys, F.col("query_id").alias("id"), F.col("score").alias("bar")
+    )
+    outline = [*cell_keys, "id", "is_query", "vector"]
+    asking = queries.select(*outline).join(bars, [*keys, "id"], "left").fillna({"bar": -1.0})
+    balls = _tiles(candidates.select(*outline), cell_keys, tile_rows).applyInArrow(
+        _cover_with_balls, asking.schema
+    )
+    visits = (
+        _tiles(asking.unionByName(balls).checkpoint(), keys, tile_rows)
+        .applyInArrow(
+            lambda tile: _cells_within_reach(tile, keys), placed.select(*keys, "id", "cell").schema
+        )
+        .distinct()
+        .checkpoint()
     )
+    visitors = queries.drop("cell").join(visits, [*keys, "id"])
+    abroad = _tile_winners(visitors.unionByName(candidates), cell_keys, k, tile_rows)
+    return at_home.drop("place").unionByName(abroad).drop("cell")
+
+
+def _closest(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) -> DataFrame:
+    """Each query's `k` closest candidates within its group, exactly, numbered by `place`."""
+    shared_folder(vectors.sparkSession)
+    is_query = F.col("is_query")
+    large_groups = (
+        vectors.groupBy(*keys)
+        .agg(F.count("*").alias("rows"), F.min(F.when(~is_query, F.col("id"))).alias("first_id"))
+        .where(F.col("rows") > 2 * tile_rows)
+    )
+    large_groups = stage_if_large(large_groups)
+    if large_groups.isEmpty():
+        winners = _tile_winners(vectors, keys, k, None)
+    else:
+        salted, large_groups = salt_hot_keys(vectors, large_groups, keys)
+        small = salted.join(large_groups, [*keys, "salt"], "left_anti").select(*vectors.columns)
+        # Every vector meets every pivot, so cells grow once there would be more of them than rows
+        # in one.
+        cell_rows = F.greatest(F.lit(tile_rows), F.floor(F.sqrt("rows")))
+        is_drawn = F.pmod(F.xxhash64(F.lit(SEED), "id"), cell_rows) == 0
+        is_pivot = ~is_query & (is_drawn | (F.col("id") == F.col("first_id")))
+        large = salted.join(large_groups, [*keys, "salt"])
+        large = large.select(*vectors.columns, is_pivot.alias("is_pivot")).checkpoint()
+        winners = _tile_winners(small, keys, k, None).unionByName(
+            _winners_by_cells(large, keys, k, tile_rows)
+        )
+    closest_first = Window.partitionBy(*keys, "query_id").orderBy(F.desc("score"), "match_id")
+    numbered = winners.withColumn("place", F.row_number().over(closest_first))
+    return numbered.where(F.col("place") <= k)
 
 
 def exact_neighbors(
@@ -157,21 +285,15 @@ def exact_neighbors(
 ) -> DataFrame:
     """Each query's `k` most similar candidates by `place`; ties go to lower ids.
 
-    The work is quadratic but spreads over any number of tasks. For large tables on both sides,
-    see `approximate_neighbors`.
+    Where the vectors form no clusters, no cell can be skipped and the work is quadratic, though
+    spread over any number of tasks. For large tables of that kind, see `approximate_neighbors`.
     """
     vectors = (
         queries.withColumn("is_query", F.lit(True))
         .unionByName(candidates.withColumn("is_query", F.lit(False)))
         .withColumn("everything", F.lit(0))
     )
-    closest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
-    return (
-        _tile_winners(vectors, ["everything"], k, tile_rows)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= k)
-        .drop("everything", "score")
-    )
+    return _closest(vectors, ["everything"], k, tile_rows).drop("everything", "score")
 
 
 def _hash_buckets(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -190,13 +312,14 @@ def _hash_buckets(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _calibrate_axes(true_pairs: pa.Table, buckets: float, recall: float) -> np.ndarray | None:
+def _calibrate_axes(true_pairs: pa.Table, buckets: float, recall: float) -> np.ndarray:
     """The axes of the finest hashes under which enough of the true neighbours share a bucket.
 
-    None means that no hashing saves work: the tables needed would outnumber their buckets.
+    Hashes are made coarser while the tables that they need would outnumber half their buckets.
     """
-    while len(true_pairs) and buckets >= _FEWEST_BUCKETS:
-        asking, wanted = map(_unit_rows, true_pairs.columns)
+    asking, wanted = map(_unit_rows, true_pairs.columns)
+    while True:
+        buckets = max(buckets, _FEWEST_BUCKETS)
         width = asking.shape[1]
         digits = math.ceil(math.log(buckets, 2 * width))
         per_digit = min(width, math.ceil(buckets ** (1 / digits) / 2))
@@ -206,11 +329,10 @@ def _calibrate_axes(true_pairs: pa.Table, buckets: float, recall: float) -> np.n
         in_same_bucket = _hash_buckets(asking, axes) == _hash_buckets(wanted, axes)
         recall_by_tables = np.logical_or.accumulate(in_same_bucket, axis=1).mean(axis=0)
         tables = 1 + np.searchsorted(recall_by_tables, recall)
-        if tables <= min(_MAX_HASH_TABLES, buckets / 2):
+        if tables <= min(_MAX_HASH_TABLES, buckets / 2) or buckets == _FEWEST_BUCKETS:
             log.info("Searching %d hash tables of about %d buckets", tables, buckets)
             return axes[:tables]
         buckets /= 2
-    return None
 
 
 def approximate_neighbors(
@@ -220,8 +342,7 @@ def approximate_neighbors(
 
     Vectors are compared only within hash buckets of about `bucket_rows` candidates; an overfull
     bucket is tiled, not truncated. The number of hash tables is measured on the data so as to
-    reach `recall`. A query that meets fewer than `k` candidates is searched exactly, and so are
-    all queries if there are few candidates, or if neighbours are too far apart for hashing to pay.
+    reach `recall`. A query that meets fewer than `k` candidates is searched exactly.
     """
     spark = queries.sparkSession
     if not is_small(candidates):
@@ -229,9 +350,6 @@ def approximate_neighbors(
         turn = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         numbered = candidates.withColumn("turn", turn)
         candidates = stage_if_large(numbered.where(F.col("turn") <= k).drop("turn"))
-    buckets = candidates.count() / bucket_rows
-    if buckets < _BUCKETS_WORTH_CALIBRATING:
-        return exact_neighbors(queries, candidates, k)
 
     work_dir = scratch_folder(spark)
     probe_share = min(1.0, _PROBE_QUERIES / max(queries.count(), 1))
@@ -239,9 +357,9 @@ def approximate_neighbors(
     probes = spark.read.schema(queries.schema).parquet(f"{work_dir}/probes")
     with_values = [side.withColumn("values", F.col("vector")) for side in (probes, candidates)]
     true_pairs = exact_neighbors(*with_values, k).select("query_values", "match_values").toArrow()
-    axes = _calibrate_axes(true_pairs, buckets, recall)
-    if axes is None:
-        return exact_neighbors(queries, candidates, k)
+    if not len(true_pairs):
+        return exact_neighbors(queries.limit(0), candidates.limit(0), k)
+    axes = _calibrate_axes(true_pairs, candidates.count() / bucket_rows, recall)
 
     @F.arrow_udf("array<bigint>")
     def buckets_of(vectors: pa.Array) -> pa.Array:
@@ -275,7 +393,7 @@ def approximate_neighbors(
     return complete.unionByName(exact_neighbors(unserved, candidates, k))
 
 
-def gallery_matches(pairs: DataFrame, k: int) -> DataFrame:
+def gallery_matches(pairs: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The `k` closest partners of every image and caption within its gallery, by `direction`."""
     # Every vector asks in one direction and is searched in the other.
     roles = [
@@ -292,13 +410,7 @@ def gallery_matches(pairs: DataFrame, k: int) -> DataFrame:
         .select("gallery_id", "id", "label", F.inline(F.array(*roles)))
         .where(is_usable("vector"))
     )
-    keys = ["direction", "gallery_id"]
-    closest_first = Window.partitionBy(*keys, "query_id").orderBy(F.desc("score"), "match_id")
-    return (
-        _tile_winners(vectors, keys, k, TILE_ROWS)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= k)
-    )
+    return _closest(vectors, ["direction", "gallery_id"], k, tile_rows)
 
 
 def top_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -314,10 +426,8 @@ def top_matches(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return spark.read.schema(matches.schema).json(f"{output_dir}/matches")
 
 
-def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store per gallery how often a query finds its own label among its first results."""
-    output_dir = output_folder(spark, output_dir, "recall")
-    pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
+def gallery_recall(pairs: DataFrame) -> DataFrame:
+    """Per gallery, how often a query finds its own label among its first results."""
     pairs = pairs.where(F.col("label").isNotNull() & is_usable("image_vec") & is_usable("text_vec"))
 
     hit_place = F.when(F.col("match_label") == F.col("query_label"), F.col("place"))
@@ -335,9 +445,16 @@ def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
             recalls[f"{name}_at_{k}"] = hits / n_pairs
     for k in RECALL_DEPTHS:
         recalls[f"mean_at_{k}"] = (recalls[f"i2t_at_{k}"] + recalls[f"t2i_at_{k}"]) / 2
-    galleries = queries.groupBy("gallery_id").agg(
+    return queries.groupBy("gallery_id").agg(
         n_pairs.alias("n_pairs"), *[recall.alias(name) for name, recall in recalls.items()]
     )
+
+
+def recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each gallery's recall at 1 and at 5, from images to captions and the other way."""
+    output_dir = output_folder(spark, output_dir, "recall")
+    pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
+    galleries = gallery_recall(pairs)
     galleries.write.mode("overwrite").json(f"{output_dir}/recall")
     return spark.read.schema(galleries.schema).json(f"{output_dir}/recall")
 
@@ -351,6 +468,20 @@ def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("query_id", "place", "match_id", "similarity")
 
 
+def _class_weights(image: Column, classes: pa.Table) -> Column:
+    """An image's softmax `weights` for some classes before normalising, and the best `label`."""
+    directions, labels = _unit_rows(classes["vector"]), classes["label"].to_numpy()
+
+    @F.arrow_udf("weights array<double>, label int")
+    def weigh(images: pa.Array) -> pa.Array:
+        weights = np.exp(_unit_rows(images) @ directions.T / TEMPERATURE)
+        lists = pa.ListArray.from_arrays(np.arange(len(images) + 1) * len(labels), weights.ravel())
+        best = labels[weights.argmax(axis=1)]
+        return pa.StructArray.from_arrays([lists, best], ["weights", "label"])
+
+    return weigh(image)
+
+
 def zero_shot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each image by the softmax of its cosines with the mean caption of every class."""
     pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
@@ -365,35 +496,41 @@ def zero_shot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("label")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "mean")))["mean"].alias("vector"))
         .where(is_usable("vector"))
-        .orderBy("label")
-        .limit(MAX_CLASSES + 1)
-        .toArrow()
     )
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"There are more than {MAX_CLASSES} labels, too many to be classes.")
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cosines = _unit_rows(batch["image_vec"]) @ _unit_rows(classes["vector"]).T
-            probabilities = np.exp(_log_softmax(cosines / TEMPERATURE))
-            offsets = np.arange(len(batch) + 1) * len(classes)
-            yield pa.record_batch(
-                {
-                    "pair_id": batch["pair_id"],
-                    "pred_label": classes["label"].to_numpy()[probabilities.argmax(axis=1)],
-                    "confidence": probabilities.max(axis=1),
-                    "probabilities": pa.ListArray.from_arrays(offsets, probabilities.ravel()),
-                }
-            )
-
-    images = pairs.where(is_usable("image_vec") & F.lit(len(classes) > 0))
-    schema = "pair_id bigint, pred_label int, confidence double, probabilities array<double>"
-    return images.select("pair_id", "image_vec").mapInArrow(classify, schema)
+    shared_folder(spark)
+    classes = over_order(stage_if_large(classes), [], ["label"], rank=position()).checkpoint()
+    n_classes = classes.count()
+
+    images = pairs.where(is_usable("image_vec") & F.lit(n_classes > 0)).select(
+        "pair_id",
+        "image_vec",
+        F.lit(None).cast("int").alias("pred_label"),
+        F.array().cast("array<double>").alias("weights"),
+    )
+    is_ahead = F.array_max("weights") >= F.array_max("more.weights")
+    leader = F.when(is_ahead, F.col("pred_label")).otherwise(F.col("more.label"))
+    for first in range(0, n_classes, CLASSES_PER_PASS):
+        some = classes.where(F.col("rank").between(first, first + CLASSES_PER_PASS - 1)).toArrow()
+        images = (
+            (images.checkpoint() if first else images)
+            .withColumn("more", _class_weights(F.col("image_vec"), some.sort_by("label")))
+            .withColumns({"pred_label": leader, "weights": F.concat("weights", "more.weights")})
+            .drop("more")
+        )
+
+    probabilities = F.aggregate(
+        "weights",
+        F.lit(0.0),
+        lambda total, weight: total + weight,
+        lambda total: F.transform("weights", lambda weight: weight / total),
+    )
+    return images.withColumn("probabilities", probabilities).select(
+        "pair_id", "pred_label", F.array_max("probabilities").alias("confidence"), "probabilities"
+    )
 
 
-def contrastive_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how badly images and captions find their partners within each batch of pairs."""
-    pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
+def batch_losses(pairs: DataFrame) -> DataFrame:
+    """Cut each gallery into batches by `pair_id`, and give their symmetric contrastive losses."""
     pairs = pairs.where(is_usable("image_vec") & is_usable("text_vec"))
     pairs = pairs.select("gallery_id", "pair_id", "image_vec", "text_vec")
 
@@ -409,7 +546,8 @@ def contrastive_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
 
-    schema = "gallery_id bigint, batch_id bigint, n_pairs int, image_loss double, text_loss double"
+    schema = pairs.select("gallery_id").schema.toDDL()
+    schema += ", batch_id bigint, n_pairs int, image_loss double, text_loss double"
     return (
         over_order(pairs, ["gallery_id"], ["pair_id"], index=position())
         .withColumn("batch_id", F.floor(F.col("index") / BATCH_SIZE))
@@ -417,3 +555,8 @@ def contrastive_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         .applyInArrow(cross_entropies, schema)
         .withColumn("loss", (F.col("image_loss") + F.col("text_loss")) / 2)
     )
+
+
+def contrastive_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how badly images and captions find their partners within each batch of pairs."""
+    return batch_losses(spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet"))

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import image_analysis, retrieval, salaries
 from tablewright.plans.orders_and_stock import approximate_buyers
@@ -11,7 +12,8 @@ from tablewright.plans.retrieval import approximate_neighbors, exact_neighbors
 from tests.comparison import assert_rows, connect
 from tests.tables import write_table
 
-VECTORS = "id bigint, vector array<float>"
+VECTOR = "array<float>"
+VECTORS = f"id bigint, vector {VECTOR}"
 
 
 def usable(values: list | None, length: int) -> bool:
@@ -86,6 +88,34 @@ def test_exact_neighbors_do_not_depend_on_the_tiles(table, tile_rows):
     assert_rows(found.select("query_id", "place", "match_id"), expected)
 
 
+def test_work_on_a_clustered_gallery_grows_far_slower_than_its_pairs(table, monkeypatch):
+    compare, compared = retrieval._tile_winners, []
+
+    def counting(vectors, keys, *arguments):
+        pairs = F.count_if("is_query") * F.count_if(~F.col("is_query"))
+        compared[-1] += sum(row[-1] for row in vectors.groupBy(*keys).agg(pairs).collect())
+        return compare(vectors, keys, *arguments)
+
+    monkeypatch.setattr(retrieval, "_tile_winners", counting)
+    rng = np.random.default_rng(0)
+    schema = f"pair_id long, gallery_id long, label int, image_vec {VECTOR}, text_vec {VECTOR}"
+    for clusters in (20, 40):
+        centres = np.repeat(rng.normal(size=(clusters, 64)), 60, axis=0)
+        images, texts = centres + 0.2 * rng.normal(size=(2, *centres.shape))
+        images[1::20] = images[::20]
+        rows = [(n, 1, 0, *both) for n, both in enumerate(zip(images.tolist(), texts.tolist()))]
+        cosines = (unit(images) @ unit(texts).T).round(9)
+        expected = [
+            (direction, query, place + 1, int(match))
+            for direction, scores in (("image_to_text", cosines), ("text_to_image", cosines.T))
+            for (query, place), match in np.ndenumerate(np.argsort(-scores, kind="stable")[:, :3])
+        ]
+        compared.append(0)
+        found = retrieval.gallery_matches(table(schema, *rows), 3, tile_rows=120)
+        assert_rows(found.select("direction", "query_id", "place", "match_id"), expected)
+    assert compared[1] < 2.8 * compared[0] and compared[1] < 0.15 * 2 * len(rows) ** 2
+
+
 def test_exact_neighbors_tell_apart_what_single_precision_cannot(table):
     nearly_parallel = [[1.0, 1e-4 + 1e-5 * step] for step in range(12, 0, -2)]
     candidates = table(VECTORS, *enumerate(nearly_parallel))
@@ -118,13 +148,24 @@ def test_hashed_search_finds_most_true_neighbors(table, caplog, any_size):
     assert_good_matches(found, queries, candidates, recall=0.92)
 
 
-def test_search_skips_unusable_vectors(spark, odd_data):
-    pairs = spark.read.parquet(f"{odd_data}/image_pairs.parquet").orderBy("pair_id").collect()
+@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
+def test_search_hashes_at_any_size_and_skips_unusable_vectors(spark, request, caplog, data):
+    folder = request.getfixturevalue(data)
+    pairs = spark.read.parquet(f"{folder}/image_pairs.parquet").orderBy("pair_id").collect()
     captions, images = (
         {row.pair_id: row[side] for row in pairs if usable(row[side], 64) and any(row[side])}
         for side in ("text_vec", "image_vec")
     )
-    assert_good_matches(retrieval.approximate_search(spark, odd_data), captions, images, recall=0.9)
+    with caplog.at_level("INFO", "tablewright"):
+        found = retrieval.approximate_search(spark, folder)
+    assert "hash tables" in caplog.text
+    assert_good_matches(found, captions, images, recall=0.9)
+
+
+def test_zero_shot_labels_do_not_depend_on_the_classes_per_pass(spark, small_data, monkeypatch):
+    at_once = retrieval.zero_shot_labels(spark, small_data).collect()
+    monkeypatch.setattr(retrieval, "CLASSES_PER_PASS", 3)
+    assert_rows(retrieval.zero_shot_labels(spark, small_data), at_once)
 
 
 def mean_distance(points: np.ndarray) -> float:
@@ -153,6 +194,18 @@ def test_blocked_diversity_is_close_even_if_few_rows_carry_it(spark, tmp_path):
     assert row.diversity_l2 == pytest.approx(mean_distance(images / 127.5), rel=0.01)
 
 
+def test_a_gallery_is_dealt_again_until_its_diversity_is_certain(spark, tmp_path):
+    images = np.repeat([[0] * 48, [255] * 48], 20, axis=0)
+    rows = [
+        {"pair_id": 100 * gallery + n, "gallery_id": gallery, "pixels": pixels}
+        for gallery in range(5)
+        for n, pixels in enumerate(images.tolist())
+    ]
+    data = write_table(tmp_path, "image_pairs", rows)
+    found = [row.diversity_l2 for row in image_analysis.set_comparison(spark, data, None, 20).collect()]
+    assert found == pytest.approx([mean_distance(images / 127.5)] * 5, rel=0.012)
+
+
 def greedy_suppression(boxes: list) -> list[int]:
     def area(x1, y1, x2, y2) -> float:
         return max(x2 - x1, 0) * max(y2 - y1, 0)
