@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import (
     credit_risk,
     image_analysis,
+    image_models,
     loan_exploration,
     loan_grades,
     model_evaluation,
@@ -21,6 +22,7 @@ from tablewright.plans import (
     retrieval,
     review_texts,
     run_tracking,
+    salaries,
     sales,
     service_requests,
     workforce,
@@ -34,6 +36,7 @@ RESULT_FOLDER = "job_result"
 COMMANDS: dict[str, Job] = {
     "sales-report": sales.run_sales_report,
     "workforce-report": workforce.run_workforce_report,
+    "treat-outliers": salaries.outlier_treatment,
     "ingest-users": raw_feeds.run_csv_ingest,
     "stack-user-feeds": raw_feeds.run_feed_union,
     "log-summary": raw_feeds.run_user_summary,
@@ -52,6 +55,8 @@ COMMANDS: dict[str, Job] = {
     "encode-reviews": review_texts.encoded_dataset,
     "review-sentiment": review_texts.sentiment_classifier,
     "classify-images": image_analysis.label_classifier,
+    "embed-pairs": image_models.dual_encoder,
+    "encode-images": image_models.latent_reconstruction,
     "retrieval-recall": retrieval.recall_report,
     "forecast-prices": price_series.forecast_prices,
 }
