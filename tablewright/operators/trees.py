@@ -144,7 +144,7 @@ def forest_votes(
             maxDepth=depth,
             seed=forest.getSeed() + (grown << 20),
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=5,
             maxMemoryInMB=64,
         )
         nodes = node_table(spark, grower.fit(train)).withColumn("vote", vote)
