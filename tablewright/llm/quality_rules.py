@@ -170,14 +170,17 @@ def _judge(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFrame:
             F.when(total >= least, jensen_shannon_distance(F.col(histogram), total, usual)), 6
         )
 
-    def is_too_far(name: str, limit: float, bins: int) -> Column:
+    def strain(name: str, limit: float, bins: int) -> Column:
+        """A histogram's divergence as a share of what is allowed for it; 0 if it is not judged."""
         # Characters come word by word, so both histograms have as many free draws as words.
         noise = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), n_words)
-        return (F.col(name) > F.sqrt(limit**2 + rules.noise_allowance * noise)).eqNullSafe(True)
+        return F.coalesce(F.col(name) ** 2 / (limit**2 + rules.noise_allowance * noise), F.lit(0))
 
-    diverges = is_too_far(
-        "character_distance", rules.max_character_distance, len(character_shares)
-    ) | is_too_far("word_distance", rules.max_word_distance, len(word_shares))
+    # One histogram beyond its limit rejects a text, and so do two that both come close.
+    overall = F.hypot(
+        strain("character_distance", rules.max_character_distance, len(character_shares)),
+        strain("word_distance", rules.max_word_distance, len(word_shares)),
+    )
     distances = {
         "character_distance": distance("characters", n_characters, rules.min_histogram_characters),
         "word_distance": distance("words", n_words, rules.min_histogram_words),
@@ -185,7 +188,7 @@ def _judge(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFrame:
     return (
         profiles.join(F.broadcast(references), "reference_lang", "left")
         .withColumns(distances)
-        .withColumn("kept", ~F.col("base_failed") & ~diverges)
+        .withColumn("kept", ~F.col("base_failed") & (overall <= 1))
     )
 
 
