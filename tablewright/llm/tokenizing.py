@@ -99,7 +99,8 @@ class Encoder:
 
         data, offsets = utf8_bytes(words)
         second_bytes = data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
-        may_follow = self.may_cut & (data[offsets[:-1]] == ord(" ")) & self.starts_word[second_bytes]
+        has_space = data[offsets[:-1]] == ord(" ")
+        may_follow = self.may_cut & has_space & self.starts_word[second_bytes]
         alone, together = np.flatnonzero(is_new & ~may_follow), np.flatnonzero(is_new & may_follow)
         new_ids = [self._tokenize_each(spellings[alone].tolist())] + [
             self._tokenize_joined(spellings[together[first : first + WORDS_PER_CALL]].tolist())

@@ -77,7 +77,9 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
-def write_corpus(folder: Path, documents: Iterable[Sequence], labels: Iterable[Sequence] = ()) -> str:
+def write_corpus(
+    folder: Path, documents: Iterable[Sequence], labels: Iterable[Sequence] = ()
+) -> str:
     """Write rows of (doc_id, text, lang, source) and of (doc_id, quality) as input tables."""
     long, string = pa.int64(), pa.string()
     tables = {

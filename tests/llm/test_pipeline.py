@@ -19,7 +19,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     folder = write_corpus(tmp_path, [*rows, rows[50]], labels)
 
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
-    stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     columns = spark.read.parquet(f"{folder}/documents.parquet").dtypes
     assert all(stage.dtypes == columns for stage in stages[:-1])
     good, unique, distinct, mixed, _ = (Counter(row.doc_id for row in s.collect()) for s in stages)

@@ -148,9 +148,11 @@ def test_each_histogram_rejects_what_diverges_and_spares_what_it_cannot_judge(ta
     verdicts = dict(zip(cases, found))
     assert [row.kept for row in found] == [False] * 3 + [True] * (len(rows) - 3)
     assert not any(row.base_failed for row in found)
-    assert verdicts["shouting"].word_distance < 0.3 and verdicts["keywords"].character_distance < 0.2
+    assert verdicts["shouting"].word_distance < 0.3
+    assert verdicts["keywords"].character_distance < 0.2
     assert verdicts["undeclared"].reference_lang == "de"
-    assert verdicts["rare language"].word_distance is verdicts["short keywords"].word_distance is None
+    assert verdicts["rare language"].word_distance is None
+    assert verdicts["short keywords"].word_distance is None
 
 
 def test_jensen_shannon_distance(table):

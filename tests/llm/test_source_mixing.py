@@ -26,7 +26,7 @@ def expected_targets(rows) -> dict:
     weights, targets = {name: 1 + n % 3 for n, name in enumerate(names)}, {}
     while weights:
         level = (sizes.total() - sum(targets.values())) / sum(weights.values())
-        capped = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        capped = {s: 3 * sizes[s] for s, weight in weights.items() if level * weight > 3 * sizes[s]}
         targets |= capped or {name: level * weight for name, weight in weights.items()}
         weights = {name: weight for name, weight in weights.items() if name not in targets}
     return {name: targets[name] for name in names}

@@ -78,7 +78,8 @@ def test_elias_fano_selects_any_range_in_near_minimal_space():
     values = np.cumsum(rng.geometric(1 / 1000, 20_000))
     encoded = EliasFano.encode(values)
     assert 8 * len(encoded) / len(values) <= 2.2 + math.log2(values[-1] / len(values))
-    for first, end in [(0, 256), (255, 257), (256, 512), *np.sort(rng.integers(0, 20_001, (50, 2)))]:
+    ranges = np.sort(rng.integers(0, 20_001, (50, 2)))
+    for first, end in [(0, 256), (255, 257), (256, 512), *ranges]:
         assert EliasFano(encoded).select(first, end).tolist() == values[first:end].tolist()
 
 
