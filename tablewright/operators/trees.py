@@ -24,7 +24,7 @@ from tablewright.sources.folders import scratch_folder
 # MLlib numbers a tree's nodes in 32 bits; this depth stands for "unlimited".
 DEEPEST = 30
 # A batch has as many trees as are sure to stay within this many nodes, and at least one.
-BATCH_NODES = 400_000
+BATCH_NODES = 160_000
 
 _PATHS_PER_STEP = 2**20
 

@@ -202,7 +202,8 @@ def test_a_gallery_is_dealt_again_until_its_diversity_is_certain(spark, tmp_path
         for n, pixels in enumerate(images.tolist())
     ]
     data = write_table(tmp_path, "image_pairs", rows)
-    found = [row.diversity_l2 for row in image_analysis.set_comparison(spark, data, None, 20).collect()]
+    galleries = image_analysis.set_comparison(spark, data, block_rows=20).collect()
+    found = [gallery.diversity_l2 for gallery in galleries]
     assert found == pytest.approx([mean_distance(images / 127.5)] * 5, rel=0.012)
 
 

@@ -39,7 +39,8 @@ def test_codes_restore_thumbnails_far_better_than_the_mean(spark, medium_data, t
     assert read_report(tmp_path, "errors")["val_mse"] == pytest.approx(val_mse)
     samples = np.stack(spark.read.parquet(f"{tmp_path}/samples").toPandas().image)
     assert samples.shape == (16, 48) and 0 <= samples.min() < samples.max() <= 1
-    assert read_report(tmp_path, "sample_statistics")["std"] == pytest.approx(2 * true.std(), rel=0.3)
+    spread = read_report(tmp_path, "sample_statistics")["std"]
+    assert spread == pytest.approx(2 * true.std(), rel=0.3)
 
 
 def test_a_single_pair_still_gets_finite_results(spark, tmp_path):

@@ -24,9 +24,9 @@ def test_batches_vote_like_the_forests_they_are(spark, small_data, monkeypatch):
     def probabilities(frame, column) -> np.ndarray:
         return np.array(frame.orderBy("application_id").select(column).collect())
 
+    models = [forest.setSeed(seed).fit(rows) for seed in (SEED, SEED + (3 << 20))]
     first, second = (
-        probabilities(forest.setSeed(seed).fit(rows).transform(rows), vector_to_array("probability"))
-        for seed in (SEED, SEED + (3 << 20))
+        probabilities(model.transform(rows), vector_to_array("probability")) for model in models
     )
     assert np.allclose(probabilities(voted.where(F.col("cut") == 0), "votes"), (first + second) / 2)
     assert np.allclose(probabilities(voted.where(F.col("cut") == 1), "votes"), first)

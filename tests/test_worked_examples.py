@@ -91,7 +91,8 @@ def test_salaries_within_a_department(spark, tmp_path):
     people = [("a", "Mid", 10), ("a", None, 40), ("a", "Mid", 40), ("a", None, 70)]
     people += [("A", "Mid", 75_001), ("b", None, 75_000), ("b", None, 75_000)]
     people += [("a", "Mid", None), (None, "Mid", 5)]
-    rows = [dict(zip(["row_no", "dept", "job_level", "salary"], (n, *p))) for n, p in enumerate(people)]
+    names = ["dept", "job_level", "salary"]
+    rows = [dict(zip(names, person), row_no=n) for n, person in enumerate(people)]
     z = 30 / math.sqrt(600)
     expected = [
         (0, "a", 40, -30, -z, 4, 25, "Low", False),
