@@ -27,14 +27,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
+def small_data(samples) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(samples) -> str:
     """Enough rows for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
