@@ -14,7 +14,7 @@ passages therefore get the same symbols, except near their ends. The job has thr
 2. Only the windows at shared anchors are named in full and verified against each other.
 3. The words of the verified windows are cut from the texts.
 
-No repeat is missed. A false one would need both a 48-bit anchor and a 64-bit name to collide.
+No repeat is missed. A false one would need both a 64-bit name and 32 bits of anchor to collide.
 
 A null text counts as empty. A text shorter than a window stays whole. Rows with the same `doc_id`
 take nothing from each other, and a row without one neither loses words nor makes others lose any.
@@ -194,14 +194,14 @@ def _repeated_windows(candidates: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "name": keys,
-                        "anchor": anchors[starts[emitted]],
+                        "anchor": anchors[starts[emitted]].astype(np.int32),
                         "doc_id": doc_ids[emitted],
                         "variant": batch["variant"][rows].take(owners[emitted]),
                         "start": (starts - words.offsets[owners])[emitted].astype(np.int32),
                     }
                 )
 
-    schema = "name long, anchor long, doc_id long, variant long, start int"
+    schema = "name long, anchor int, doc_id long, variant long, start int"
     return (
         candidates.mapInArrow(name_partition, schema)
         .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("name", "anchor")))
@@ -216,10 +216,11 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     the word after its last.
     """
     shared_folder(documents.sparkSession)
-    # The variant tells apart different texts that have the same id.
-    rows = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant"), "text"
-    )
+    # The variant tells apart different texts that have the same id. Where no id is repeated, a
+    # constant does that as well and takes no room in the shuffles.
+    repeated_ids = documents.groupBy("doc_id").count().where(F.col("count") > 1)
+    variant = F.xxhash64("text") if repeated_ids.count() else F.lit(0).cast("long")
+    rows = documents.select(F.col("doc_id").cast("long"), variant.alias("variant"), "text")
     identified = rows.where(F.col("doc_id").isNotNull())
     shared = _gather_masks(_shared_anchors(identified.drop("variant"), window_words), ["doc_id"])
     repeated = _repeated_windows(identified.join(shared, "doc_id"), window_words)
