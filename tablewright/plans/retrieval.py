@@ -30,6 +30,7 @@ DIMENSIONS = 64
 TEMPERATURE = 0.07
 BATCH_SIZE = 32
 RECALL_DEPTHS = (1, 5)
+DIRECTIONS = ["text_to_image", "image_to_text"]
 GALLERY_MATCHES = 3
 SEARCH_MATCHES = 5
 
@@ -393,24 +394,66 @@ def approximate_neighbors(
     return complete.unionByName(exact_neighbors(unserved, candidates, k))
 
 
-def gallery_matches(pairs: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The `k` closest partners of every image and caption within its gallery, by `direction`."""
-    # Every vector asks in one direction and is searched in the other.
-    roles = [
-        F.struct(
-            F.lit(direction).alias("direction"),
-            F.lit(vector == asking).alias("is_query"),
-            F.col(vector).alias("vector"),
+def _best_both_ways(gallery: pa.Table, k: int) -> pa.Table:
+    """Rank the `k` closest images of each caption of a whole gallery, and the other way round."""
+    rankings = []
+    for direction, asks in zip(DIRECTIONS, [gallery["is_text"], pc.invert(gallery["is_text"])]):
+        tile = gallery.append_column("is_query", asks)
+        best = _best_in_tile(tile, ["gallery_id"], ["id", "label"], k).sort_by(
+            [("query_id", "ascending"), ("score", "descending"), ("match_id", "ascending")]
         )
-        for direction, asking in (("text_to_image", "text_vec"), ("image_to_text", "image_vec"))
+        query_ids = best["query_id"].to_numpy()
+        places = np.arange(len(best)) - np.searchsorted(query_ids, query_ids) + 1
+        best = best.add_column(0, "direction", pa.repeat(direction, len(best)))
+        rankings.append(best.append_column("place", pa.array(places, pa.int32())))
+    return pa.concat_tables(rankings)
+
+
+def gallery_matches(pairs: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The `k` closest partners of every image and caption within its gallery, by `direction`.
+
+    A gallery that fits a tile is shuffled once, and one task ranks it in both directions. A larger
+    one is searched cell by cell, where each direction has cells of its own.
+    """
+    sides = [
+        F.struct(F.lit(vector == "text_vec").alias("is_text"), F.col(vector).alias("vector"))
         for vector in ("text_vec", "image_vec")
     ]
     vectors = (
         pairs.withColumnRenamed("pair_id", "id")
-        .select("gallery_id", "id", "label", F.inline(F.array(*roles)))
+        .select("gallery_id", "id", "label", F.inline(F.array(*sides)))
         .where(is_usable("vector"))
     )
-    return _closest(vectors, ["direction", "gallery_id"], k, tile_rows)
+    schema = vectors.select(
+        F.lit("").alias("direction"),
+        "gallery_id",
+        *[F.col(c).alias(f"{side}_{c}") for side in ("query", "match") for c in ("id", "label")],
+        F.lit(0.0).alias("similarity"),
+        F.lit(0.0).alias("score"),
+        F.lit(0).alias("place"),
+    ).schema
+
+    def rank_gallery(gallery: pa.Table) -> pa.Table:
+        return _best_both_ways(gallery, k)
+
+    large = stage_if_large(pairs.groupBy("gallery_id").count().where(F.col("count") > tile_rows))
+    if large.isEmpty():
+        return vectors.groupBy("gallery_id").applyInArrow(rank_gallery, schema)
+
+    salted, large = salt_hot_keys(vectors, large, ["gallery_id"])
+    # In a large gallery every vector asks in one direction and is searched in the other.
+    directed = (
+        salted.join(large, ["gallery_id", "salt"], "left_semi")
+        .withColumn("direction", F.explode(F.lit(DIRECTIONS)))
+        .withColumn("is_query", F.col("is_text") == (F.col("direction") == "text_to_image"))
+        .drop("salt", "is_text")
+    )
+    return (
+        salted.join(large, ["gallery_id", "salt"], "left_anti")
+        .groupBy("gallery_id")
+        .applyInArrow(rank_gallery, schema)
+        .unionByName(_closest(directed, ["direction", "gallery_id"], k, tile_rows))
+    )
 
 
 def top_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
