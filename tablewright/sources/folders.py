@@ -12,14 +12,15 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
@@ -36,7 +37,7 @@ def has_quoted_line_breaks(spark: SparkSession, csv_path: str) -> bool:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host that Spark would assume, for readers other than Spark."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
@@ -62,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared one, which is removed when the application ends."""
     folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
@@ -80,7 +81,7 @@ def output_folder(spark: SparkSession, requested: str | None, *outputs: str) ->
         return folder
     for name in outputs:
         path = f"{requested}/{name}"
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         if find_paths(spark, f"{path}/{{_SUCCESS,_temporary,metadata/_SUCCESS}}"):
             continue
         if file_system.exists(location) and file_system.getContentSummary(location).getLength():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.sources.folders import find_paths
+from tablewright.sources.folders import find_paths, locate
 from tablewright.sources.schemas import TRACKING_EVENTS
 
 
@@ -22,7 +22,11 @@ class UpsertTable:
     A batch holds only the keys that changed, and readers take each key's newest row. Every attempt
     at a batch goes to a folder of its own and counts only once Spark has put its `_SUCCESS` marker
     there, so a crash in mid-write is invisible. After `compact_after` batches the next one is
-    written as a full snapshot, which keeps reads short and frees the folders before it to expire.
+    written as a full snapshot, which keeps reads short.
+
+    A writer removes the folders that it wrote itself once two snapshots have followed them, so a
+    stream that runs for months keeps a bounded number, and readers have time to finish. Folders of
+    earlier runs are never removed.
     """
 
     def __init__(
@@ -38,6 +42,7 @@ class UpsertTable:
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._own_folders: set[str] = set()
 
     def batches(self) -> dict[int, str]:
         """The folder of every finished batch by its number, oldest first."""
@@ -52,9 +57,17 @@ class UpsertTable:
             changes.write.format("noop").mode("append").save()
             return
         rows, kind = changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), "changes"
-        if len(self._live_folders()) >= self.compact_after:
+        live = self._live_folders()
+        if len(live) >= self.compact_after:
             rows, kind = self._newest(rows.unionByName(self._versions())), "snapshot"
-        rows.write.parquet(f"{self.path}/{batch_id:012d}-{uuid.uuid4().hex}-{kind}")
+        folder = f"{self.path}/{batch_id:012d}-{uuid.uuid4().hex}-{kind}"
+        rows.write.parquet(folder)
+        if kind == "snapshot":
+            for expired in self._own_folders.difference(live):
+                file_system, location = locate(self.spark, expired)
+                file_system.delete(location, True)
+                self._own_folders.remove(expired)
+        self._own_folders.add(folder)
 
     def current_rows(self) -> DataFrame:
         """The newest row of every key."""

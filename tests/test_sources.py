@@ -80,3 +80,15 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, table, tmp_path):
         stored.upsert(table("k string, v int", (key, batch_id)), batch_id)
     assert_rows(stored.current_rows(), [("a", 2), ("b", 1), (None, 4)])
     assert len({Path(name).parent for name in stored.current_rows().inputFiles()}) <= 2
+
+
+def test_a_writer_expires_its_own_old_folders_and_no_others(spark, table, tmp_path):
+    earlier_run = UpsertTable(spark, str(tmp_path), "k int, v int", ["k"])
+    earlier_run.upsert(table("k int, v int", (9, 0)), 0)
+    stored = UpsertTable(spark, str(tmp_path), "k int, v int", ["k"], compact_after=2)
+    for batch_id in range(1, 7):
+        reader = stored.current_rows()
+        stored.upsert(table("k int, v int", (batch_id % 2, batch_id)), batch_id)
+    assert list(stored.batches()) == [0, 4, 5, 6]
+    assert_rows(reader, [(9, 0), (1, 5), (0, 4)])
+    assert_rows(stored.current_rows(), [(9, 0), (1, 5), (0, 6)])
