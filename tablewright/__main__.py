@@ -102,6 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     )
     parser.add_argument("--input", required=True, help="the folder that the job reads")
     parser.add_argument("--output", required=True, help="the folder for the job's outputs")
+    parser.add_argument("--where", help="keep only the result rows that meet this SQL condition")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -114,6 +115,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         output_dir = output_folder(spark, options.output, RESULT_FOLDER)
         result = options.job(spark, options.input, *([output_dir] if writes_files else []))
+        if options.where:
+            result = result.where(options.where)
     except (FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1

@@ -93,6 +93,17 @@ def test_any_job_runs_by_its_path(spark, small_data, tmp_path):
         cli.main(["no-such-job", *folders])
 
 
+def test_a_condition_given_as_text_filters_the_result(spark, small_data, tmp_path, capsys):
+    command = ["plans.workforce.top_earners", "--input", small_data, "--output", str(tmp_path)]
+    earners = workforce.top_earners(spark, small_data).collect()
+    lowest = min(row.salary for row in earners)
+    assert cli.main([*command, "--where", f"salary > {lowest}"]) == 0
+    stored = spark.read.parquet(str(tmp_path / cli.RESULT_FOLDER))
+    assert_rows(stored, [row for row in earners if row.salary > lowest])
+    assert cli.main([*command, "--where", "wage > 0"]) == 1
+    assert "wage" in capsys.readouterr().err
+
+
 def test_workforce_report_files(spark, odd_data, tmp_path):
     workforce.workforce_report(spark, odd_data, tmp_path)
     means = [float(row["avg_salary"]) for row in read_csv_rows(tmp_path / "department_summary")]
