@@ -15,6 +15,8 @@ passages therefore get the same symbols, except near their ends. The job has thr
 3. The words of the verified windows are cut from the texts.
 
 No repeat is missed. A false one would need both a 64-bit name and 32 bits of anchor to collide.
+The texts stay where they are while the positions found fit a broadcast. Beyond that they are
+shuffled once, or twice if ids repeat.
 
 A null text counts as empty. A text shorter than a window stays whole. Rows with the same `doc_id`
 take nothing from each other, and a row without one neither loses words nor makes others lose any.
@@ -117,20 +119,20 @@ def _spread_frequent(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray,
 
 
 def _gather_masks(positions: DataFrame, keys: list[str]) -> DataFrame:
-    """Fold rows of `start` positions into one row of `masks` per text, ready to be joined to it.
-
-    A small result is broadcast, which spares the texts a shuffle.
-    """
+    """Fold rows of `start` positions into one row of `masks` per text."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("start") % MASK_BITS)
-    gathered = (
+    return (
         positions.groupBy(*keys, F.floor(F.col("start") / MASK_BITS).alias("block"))
         .agg(F.bit_or(bit).alias("bits"))
         .groupBy(*keys)
         .agg(F.collect_list(F.shiftleft("block", MASK_BITS) + F.col("bits")).alias("masks"))
-        .checkpoint()
     )
-    n_bytes = gathered.agg(F.sum(64 + 8 * F.size("masks").cast("long"))).first()[0] or 0
-    return F.broadcast(gathered) if n_bytes <= MAX_BROADCAST_BYTES else gathered
+
+
+def _join_strategy(masks: DataFrame) -> str:
+    """Broadcast stored masks if they are small. Otherwise hash them, so that no text is sorted."""
+    n_bytes = masks.agg(F.sum(64 + 8 * F.size("masks").cast("long"))).first()[0] or 0
+    return "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
 
 
 def _masked_positions(masks: pa.Array, words: Words) -> np.ndarray:
@@ -155,19 +157,21 @@ def _shared_anchors(documents: DataFrame, width: int) -> DataFrame:
                 starts = starts[run_starts(anchors[starts]) | run_starts(words.owners[starts])]
                 owners = words.owners[starts]
                 doc_ids = batch["doc_id"][rows].to_numpy()[owners]
-                emitted, keys = _spread_frequent(anchors[starts], doc_ids)
+                # In the top of its long, the anchor lies right beside the start in a shuffled row.
+                # One run of varying bytes compresses better than two.
+                emitted, keys = _spread_frequent(anchors[starts] << (64 - ANCHOR_BITS), doc_ids)
                 yield pa.record_batch(
                     {
                         "anchor": keys,
-                        "doc_id": doc_ids[emitted],
                         "start": (starts - words.offsets[owners])[emitted].astype(np.int32),
+                        "doc_id": doc_ids[emitted],
                     }
                 )
 
     same_anchor = Window.partitionBy("anchor")
     is_shared = F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)
     return (
-        documents.mapInArrow(anchor_partition, "anchor long, doc_id long, start int")
+        documents.mapInArrow(anchor_partition, "anchor long, start int, doc_id long")
         .withColumn("is_shared", is_shared)
         .where(F.col("is_shared"))
     )
@@ -193,15 +197,15 @@ def _repeated_windows(candidates: DataFrame, width: int) -> DataFrame:
                 emitted, keys = _spread_frequent(names[starts].astype(np.int64), doc_ids)
                 yield pa.record_batch(
                     {
+                        "anchor": anchors[starts[emitted]] << 32,
                         "name": keys,
-                        "anchor": anchors[starts[emitted]].astype(np.int32),
+                        "start": (starts - words.offsets[owners])[emitted].astype(np.int32),
                         "doc_id": doc_ids[emitted],
                         "variant": batch["variant"][rows].take(owners[emitted]),
-                        "start": (starts - words.offsets[owners])[emitted].astype(np.int32),
                     }
                 )
 
-    schema = "name long, anchor int, doc_id long, variant long, start int"
+    schema = "anchor long, name long, start int, doc_id long, variant long"
     return (
         candidates.mapInArrow(name_partition, schema)
         .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("name", "anchor")))
@@ -216,15 +220,26 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     the word after its last.
     """
     shared_folder(documents.sparkSession)
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    identified = rows.where(F.col("doc_id").isNotNull())
     # The variant tells apart different texts that have the same id. Where no id is repeated, a
     # constant does that as well and takes no room in the shuffles.
-    repeated_ids = documents.groupBy("doc_id").count().where(F.col("count") > 1)
-    variant = F.xxhash64("text") if repeated_ids.count() else F.lit(0).cast("long")
-    rows = documents.select(F.col("doc_id").cast("long"), variant.alias("variant"), "text")
-    identified = rows.where(F.col("doc_id").isNotNull())
-    shared = _gather_masks(_shared_anchors(identified.drop("variant"), window_words), ["doc_id"])
-    repeated = _repeated_windows(identified.join(shared, "doc_id"), window_words)
-    removals = _gather_masks(repeated, ["doc_id", "variant"])
+    ids_repeat = identified.groupBy("doc_id").count().where(F.col("count") > 1).count() > 0
+    variant = F.xxhash64("text") if ids_repeat else F.lit(0).cast("long")
+    text_key = ["doc_id", "variant"] if ids_repeat else ["doc_id"]
+
+    shared = _gather_masks(_shared_anchors(identified, window_words), ["doc_id"]).checkpoint()
+    strategy = _join_strategy(shared)
+    candidates = identified.join(shared.hint(strategy), "doc_id").withColumn("variant", variant)
+    removals = _gather_masks(_repeated_windows(candidates, window_words), text_key)
+    # Once the texts had to be shuffled, both joins stay in one plan and share that shuffle.
+    if strategy == "broadcast":
+        removals = removals.checkpoint()
+        strategy = _join_strategy(removals)
+    masked = rows.where(F.col("doc_id").isNull()).unionByName(
+        identified.withColumn("variant", variant).join(removals.hint(strategy), text_key, "left"),
+        allowMissingColumns=True,
+    )
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,7 +275,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
         "doc_id long, n_words long, n_removed long, text string, "
         "removed_spans array<struct<start: long, end: long>>"
     )
-    return rows.join(removals, ["doc_id", "variant"], "left").mapInArrow(cut_partition, schema)
+    return masked.drop("variant").mapInArrow(cut_partition, schema)
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = [
     *["row", "salt", "size", "count", "kept", "score", "features", "digest", "start", "name"],
     *["word", "mask", "masks", "node", "hub", "slot", "length", "taken", "held_out", "odd.name"],
+    *["row_key", "leads", "variant"],
 ]
 
 
@@ -77,6 +78,17 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
+def shuffles_of(collected: DataFrame, column: str) -> int:
+    """How many shuffles carried a column in the plan that ran. A reused shuffle counts once."""
+    explained = collected.sparkSession._jvm.PythonSQLUtils.explainString(
+        collected._jdf.queryExecution(), "formatted"
+    )
+    final_steps = set(re.findall(r" Exchange \((\d+)\)", explained.split("== Initial Plan ==")[0]))
+    exchanges = re.findall(r"^\((\d+)\) Exchange\nInput \[\d+\]: (.*)", explained, re.MULTILINE)
+    carriers = {step for step, inputs in exchanges if re.search(rf"\b{column}#", inputs)}
+    return len(carriers & final_steps)
+
+
 def write_corpus(
     folder: Path, documents: Iterable[Sequence], labels: Iterable[Sequence] = ()
 ) -> str:

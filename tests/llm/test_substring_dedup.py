@@ -14,7 +14,8 @@ from tablewright.llm.substring_dedup import (
     window_anchors,
 )
 from tablewright.llm.text import run_starts, scramble, window_hashes
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, shuffles_of, with_clashing_columns, words_of
+from tests.tables import settings
 
 
 def all_windows(rows, width: int) -> list[tuple]:
@@ -80,6 +81,15 @@ def test_sample_corpus(spark, medium_data):
     ]
 
 
+def test_texts_are_shuffled_once_when_nothing_fits_a_broadcast(spark, small_data, monkeypatch):
+    expected = sorted(passage_removals(spark, small_data).collect())
+    monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = passage_removals(spark, small_data)
+        assert sorted(result.collect()) == expected
+    assert shuffles_of(result, "text") == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(table, rows):
     found = remove_repeated_passages(table(TEXTS, *rows)).collect()
