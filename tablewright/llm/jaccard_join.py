@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import run_starts, scramble, split_words, text_chunks, window_hashes
+from tablewright.operators.parallelism import salt_hot_keys
 from tablewright.sources.folders import scratch_folder
 
 # Each text is represented by its smallest shingle under this many random orders.
@@ -65,6 +66,11 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
+def _row_key(doc_id: Column, digest: Column) -> Column:
+    """What whole rows are joined on. It keeps the copies of a text apart and matches null ids."""
+    return F.struct(doc_id.cast("long").alias("doc_id"), digest.alias("digest")).alias("row_key")
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingle hashes of all texts, end to end, and how many each has: at least one."""
     words = split_words(texts)
@@ -309,7 +315,8 @@ def _verify(
     Per pair of tiles, a linked text gives one row: a `hub` that it is connected with, and the
     number of documents there that it is linked to.
     """
-    members = neighbourhoods.join(texts.select("node", "digest", "copies", "n_shingles"), "node")
+    first_copy = _row_key(F.col("first_id"), F.col("digest"))
+    members = neighbourhoods.join(texts.select("node", first_copy, "copies", "n_shingles"), "node")
     weight = F.sum(F.greatest("n_shingles", F.lit(MIN_TILE_WEIGHT)))
     tilings = members.groupBy("hub").agg(
         F.least(F.ceil(weight / settings.tile_words), F.count("*")).alias("n_tiles")
@@ -330,9 +337,9 @@ def _verify(
         return found.take(np.flatnonzero(n_links))
 
     return (
-        documents.select(_digest().alias("digest"), "text")
-        .join(members, "digest")
-        .drop("digest")
+        documents.select(_row_key(F.col("doc_id"), _digest()), "text")
+        .join(members, "row_key")
+        .drop("row_key")
         .dropDuplicates(["node"])
         .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
@@ -343,8 +350,8 @@ def _verify(
     )
 
 
-def _classify_texts(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Returns each document's `digest`, and the class and links of each text that has a link."""
+def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each row's `doc_id` and `digest`, with its class and links, which are null if it has none."""
     spark = documents.sparkSession
     folder = scratch_folder(spark)
     _sample_shingles(documents, settings).write.parquet(f"{folder}/sampled")
@@ -378,9 +385,15 @@ def _classify_texts(documents: DataFrame, settings: JoinSettings) -> tuple[DataF
         F.sum("copies").alias("class_size"),
         F.min_by("digest", precedence).alias("class_digest"),
     )
-    return sampled.select("doc_id", "digest"), linked.join(classes.checkpoint(), "hub").select(
-        "digest", "class_id", "class_size", "class_digest", "n_links"
+    (
+        linked.join(classes.checkpoint(), "hub")
+        .select("digest", "class_id", "class_size", "class_digest", "n_links")
+        .write.parquet(f"{folder}/classes")
     )
+    rows, classes = salt_hot_keys(
+        sampled.select("doc_id", "digest"), spark.read.parquet(f"{folder}/classes"), ["digest"]
+    )
+    return rows.join(classes, ["digest", "salt"], "left").drop("salt")
 
 
 def jaccard_self_join(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -389,8 +402,7 @@ def jaccard_self_join(documents: DataFrame, settings: JoinSettings = JoinSetting
     `n_links` counts the other documents at or above the threshold, copies included. A class is a
     connected component of the links, named by its smallest `doc_id`. Other columns are ignored.
     """
-    digests, classes = _classify_texts(documents, settings)
-    return digests.join(classes, "digest", "left").select(
+    return _classify(documents, settings).select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -402,19 +414,26 @@ def drop_near_duplicates(
     documents: DataFrame, settings: JoinSettings = JoinSettings()
 ) -> DataFrame:
     """One row of each class, that with the smallest `doc_id`, with all columns under any names."""
-    classes = _classify_texts(documents, settings)[1].checkpoint()
-    leaders = classes.where(F.col("digest") == F.col("class_digest")).select("digest", "class_id")
-    linked = classes.select("digest")
-    if classes.count() <= MAX_BROADCAST_TEXTS:
-        leaders, linked = F.broadcast(leaders), F.broadcast(linked)
-
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", _digest().alias("digest"))
-    staying = (
-        rows.join(leaders, "digest")
-        .where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .dropDuplicates(["digest"])
+    has_class_id = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    leads = has_class_id & (F.col("digest") == F.col("class_digest"))
+    # The rows that go, and the leaders that occur more than once. All others pass untouched.
+    affected = (
+        _classify(documents, settings)
+        .where(F.col("n_links").isNotNull())
+        .groupBy(_row_key(F.col("doc_id"), F.col("digest")), leads.alias("leads"))
+        .count()
+        .where(~F.col("leads") | (F.col("count") > 1))
+        .checkpoint()
     )
-    return rows.join(linked, "digest", "left_anti").select("row.*").union(staying.select("row.*"))
+    n_affected, n_repeated_leaders = affected.agg(F.count("*"), F.count_if("leads")).first()
+    affected = affected.hint("broadcast" if n_affected <= MAX_BROADCAST_TEXTS else "shuffle_hash")
+
+    rows = documents.select(F.struct("*").alias("row"), _row_key(F.col("doc_id"), _digest()))
+    staying = rows.join(affected, "row_key", "left_anti")
+    if n_repeated_leaders:
+        leaders = rows.join(affected.where(F.col("leads")), "row_key", "left_semi")
+        staying = staying.unionByName(leaders.dropDuplicates(["row_key"]))
+    return staying.select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,15 @@ from tablewright.llm.jaccard_join import (
     jaccard_self_join,
     near_duplicate_classes,
 )
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    TEXTS,
+    prose,
+    shuffles_of,
+    with_clashing_columns,
+    words_of,
+    write_corpus,
+)
 
 
 def all_pairs(rows) -> list[tuple]:
@@ -99,5 +107,17 @@ def test_one_row_of_each_class_stays(table):
     assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
 
 
+def test_copies_of_one_text_never_meet_in_one_task(spark, tmp_path, large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_TEXTS", 0)
+    rng = random.Random(3)
+    texts = [prose(rng, 200) for _ in range(100)]
+    texts += [texts[7]] * 200 + [edited(rng, texts[7], 1)]
+    folder = write_corpus(tmp_path, [(n, text, None, None) for n, text in enumerate(texts)])
+    kept = drop_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+    assert shuffles_of(kept, "row") == 1
+    assert "hashpartitioning(row_key#" in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(table):
     assert jaccard_self_join(table(TEXTS)).collect() == []
