@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import junk, prose, write_corpus
+from tests.llm.corpus import DOCUMENTS, junk, prose, with_clashing_columns, write_corpus
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -32,3 +34,53 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+@pytest.fixture
+def stage_on_odd_rows(spark, table, tmp_path):
+    """Run one stage by itself on nulls, empty and long texts, ties and clashing column names."""
+    rng = random.Random(1)
+    tied, unnamed = prose(rng, 300), prose(rng, 300)
+    rows = [(n, prose(rng, 300), "en", "a", 0) for n in range(60)]
+    rows += [(60, prose(rng, 30_000), None, None, None), (None, unnamed, None, "a", None)]
+    rows += [(61, tied, "en", "a", 0)] * 2 + [(62, tied, "en", "a", 0)]
+    rows += [(63, None, None, None, None), (64, "", "en", "a", 0), (65, " \n", "en", "a", 2)]
+    documents = with_clashing_columns(table(DOCUMENTS, *rows))
+    folder = write_corpus(tmp_path, [], [(n, 1) for n in range(0, 62, 2)] + [(None, 1), (1, None)])
+
+    def run(stage) -> list:
+        result = stage(spark, documents, folder)
+        if stage is not corpus_pipeline.pack_sequences:
+            assert result.dtypes == documents.dtypes
+        return result.collect()
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "stage, odd_ids_kept",
+    [
+        (corpus_pipeline.filter_by_quality, [61, 61, 62]),
+        (corpus_pipeline.remove_copies, [62, 64, 65]),
+        (corpus_pipeline.remove_near_copies, [61, 63]),
+    ],
+)
+def test_filtering_stages_on_odd_rows(stage_on_odd_rows, stage, odd_ids_kept):
+    kept = stage_on_odd_rows(stage)
+    assert Counter(row.doc_id for row in kept) == Counter([*range(61), None, *odd_ids_kept])
+    assert {(row.digest, row.salt, row.score) for row in kept} == {("digest", "salt", "score")}
+
+
+def test_mixing_on_odd_rows_takes_no_empty_text_and_favours_the_heavier_source(stage_on_odd_rows):
+    taken = Counter(row.doc_id for row in stage_on_odd_rows(corpus_pipeline.mix_sources))
+    assert taken[60] == 1 and not taken.keys() & {63, 64, 65}
+    # Source "a" weighs 1 against 2, so it gives a third of the 49,200 words, 300 at a time.
+    assert taken.total() - 1 == round(49_200 / 3 / 300)
+
+
+def test_packing_on_odd_rows_places_every_row(stage_on_odd_rows):
+    pieces = stage_on_odd_rows(corpus_pipeline.pack_sequences)
+    firsts = Counter(row.doc_id for row in pieces if row.piece == 0)
+    assert firsts == Counter([*range(66), 61, None])
+    assert [row.length for row in pieces if row.doc_id in (63, 64)] == [1, 1]
+    assert max(row.offset + row.length for row in pieces) == 1024
