@@ -49,6 +49,33 @@ ANCHOR_BITS = 48
 MASK_BITS = 32
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What `passage_removals` returns for unique ids, stated for DuckDB by listing every window.
+PASSAGE_REMOVALS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS width
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, width = 13 AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+    FROM judged
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def recompress(symbols: np.ndarray, rounds: int) -> Iterator[tuple[np.ndarray, ...]]:
     """After each round, describe the seams that are left between symbols.

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -81,6 +82,14 @@ def test_sample_corpus(spark, medium_data):
     ]
 
 
+def test_removals_equal_their_sql(spark, small_data):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
+    expected = connection.execute(substring_dedup.PASSAGE_REMOVALS_SQL).fetchall()
+    assert sorted(passage_removals(spark, small_data).collect()) == sorted(expected)
+    assert any(n_removed for _, _, n_removed, _ in expected)
+
+
 def test_texts_are_shuffled_once_when_nothing_fits_a_broadcast(spark, small_data, monkeypatch):
     expected = sorted(passage_removals(spark, small_data).collect())
     monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_BYTES", -1)
