@@ -63,50 +63,16 @@ def _filter_of_repeats(hashes: DataFrame, n_words: int, max_words: int) -> DataF
     )
 
 
-def _judge(rows: DataFrame, hashes: DataFrame, max_words: int) -> DataFrame:
-    """Add `keep_id`, `group_size`, `kept` and `was_candidate` to the rows behind `hashes`."""
+def _flag_candidates(rows: DataFrame, hashes: DataFrame, max_words: int) -> DataFrame:
+    """Both passes: build the filter from the stored `hashes`, and add `was_candidate` to `rows`."""
     n_words = hashes.count() // ROWS_PER_WORD + 1
     repeats = _filter_of_repeats(hashes, n_words, max_words).checkpoint()
-
-    def probe(frame: DataFrame) -> DataFrame:
-        is_hit = F.col("repeated").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-        return (
-            frame.withColumns({"word": _word(n_words) % max_words, "mask": _mask()})
-            .join(F.broadcast(repeats), "word", "left")
-            .select(*frame.columns, is_hit.alias("was_candidate"))
-        )
-
-    unique = (
-        probe(rows)
-        .where(~F.col("was_candidate"))
-        .withColumns(
-            {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-        )
-    )
-
-    # A group of copies is dealt over many salts, and only one row per salt meets in a task.
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2 + 1
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(n_salts))
-    same_text = Window.partitionBy("text_sha256")
-    groups = (
-        probe(hashes)
-        .where(F.col("was_candidate"))
-        .groupBy("text_sha256", salt.alias("salt"))
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .withColumn("keep_id", F.max("keep_id").over(same_text))
-        .withColumn("group_size", F.sum("group_size").over(same_text))
-    )
-    from_largest = Window.partitionBy("text_sha256", "salt").orderBy(F.desc("doc_id"))
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(from_largest) == 1)
-    candidates = (
-        probe(rows)
-        .where(F.col("was_candidate"))
-        .withColumn("salt", salt)
-        .join(groups, ["text_sha256", "salt"])
-        .withColumn("kept", stays)
-        .drop("salt")
+    is_hit = F.col("repeated").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+    return (
+        rows.withColumns({"word": _word(n_words) % max_words, "mask": _mask()})
+        .join(F.broadcast(repeats), "word", "left")
+        .select(*rows.columns, is_hit.alias("was_candidate"))
     )
-    return unique.unionByName(candidates)
 
 
 def find_exact_duplicates(
@@ -117,11 +83,39 @@ def find_exact_duplicates(
     `was_candidate` tells whether the filter sent the row through the shuffle. Columns other than
     `doc_id` and `text` are ignored.
     """
-    shared_folder(documents.sparkSession)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    hashes = documents.select("doc_id", digest).checkpoint()
-    return _judge(hashes, hashes, max_broadcast_words).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256", "was_candidate"
+    spark = documents.sparkSession
+    shared_folder(spark)
+    # The checkpoint fixes `arrival` for all retries. It tells apart rows that are otherwise equal.
+    hashes = documents.select(
+        "doc_id",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
+        F.monotonically_increasing_id().alias("arrival"),
+    ).checkpoint()
+    flagged = _flag_candidates(hashes, hashes, max_broadcast_words)
+    precedence = F.struct("doc_id", "arrival")
+    unique = flagged.where(~F.col("was_candidate")).withColumns(
+        {"keeper": precedence, "group_size": F.lit(1).cast("long")}
+    )
+
+    # A group of copies is dealt over many salts, and only one row per salt meets in a task.
+    n_salts = int(spark.conf.get("spark.sql.shuffle.partitions")) // 2 + 1
+    salt = F.pmod(F.xxhash64("arrival"), F.lit(n_salts))
+    candidates = flagged.where(F.col("was_candidate")).withColumn("salt", salt)
+    same_text = Window.partitionBy("text_sha256")
+    groups = (
+        candidates.groupBy("text_sha256", "salt")
+        .agg(F.max(precedence).alias("keeper"), F.count("*").alias("group_size"))
+        .withColumn("keeper", F.max("keeper").over(same_text))
+        .withColumn("group_size", F.sum("group_size").over(same_text))
+    )
+    grouped = candidates.join(groups, ["text_sha256", "salt"]).drop("salt")
+    return unique.unionByName(grouped).select(
+        "doc_id",
+        F.col("keeper.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("keeper.arrival") == F.col("arrival")).alias("kept"),
+        "text_sha256",
+        "was_candidate",
     )
 
 
@@ -132,8 +126,17 @@ def drop_exact_duplicates(
     shared_folder(documents.sparkSession)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
     rows = documents.select("doc_id", digest, F.struct("*").alias("row"))
-    hashes = rows.drop("row").checkpoint()
-    return _judge(rows, hashes, max_broadcast_words).where(F.col("kept")).select("row.*")
+    flagged = _flag_candidates(rows, rows.select("text_sha256").checkpoint(), max_broadcast_words)
+
+    # Spark applies the limit before the shuffle as well, so a task sends one copy of each text.
+    from_largest = Window.partitionBy("text_sha256").orderBy(F.desc("doc_id"))
+    keepers = (
+        flagged.where(F.col("was_candidate"))
+        .withColumn("place", F.row_number().over(from_largest))
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+    return flagged.where(~F.col("was_candidate")).unionByName(keepers).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

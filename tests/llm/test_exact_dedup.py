@@ -1,6 +1,7 @@
 """Exact deduplication against a dictionary of the texts."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -56,5 +57,25 @@ def test_one_row_stays_among_repeated_rows_and_null_ids(table):
     assert {row.kept for row in found} == {"kept"}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_of_many_identical_rows_is_kept(table, doc_id):
+    documents = table(TEXTS, *[(doc_id, "same")] * 500, (8, "other")).repartition(4)
+    found = Counter(row[:4] for row in find_exact_duplicates(documents).collect())
+    assert found == {
+        (doc_id, doc_id, 500, True): 1,
+        (doc_id, doc_id, 500, False): 499,
+        (8, 8, 1, True): 1,
+    }
+
+
+def test_copies_are_dropped_before_the_shuffle(table):
+    documents = table(TEXTS, *enumerate(["same"] * 500)).repartition(4)
+    kept = drop_exact_duplicates(documents)
+    assert kept.collect() == [(499, "same")]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", plan)
+
+
 def test_empty_table(table):
+    assert find_exact_duplicates(table(TEXTS)).collect() == []
     assert drop_exact_duplicates(table(TEXTS)).collect() == []
