@@ -8,8 +8,9 @@ them. Runs are repeated until a pair at the threshold is found with the target p
 Pairs never become rows. Identical texts are joined once. A bucket compares sketches and reports
 only which of its texts hang together. The neighbourhoods that this gives are then compared exactly,
 tile by tile, and a tile reports a count of links and one link per text. So no false link is made,
-and rows stay linear in the input, although counting the links among `n` near copies that all
-differ takes time in `n * n`, spread over any number of tasks.
+and rows stay linear in the input. In a large neighbourhood, the texts close to its centre are
+proved to be all linked and are not compared with each other. Only the others, its rim, meet every
+tile. That takes time in the rim's size times the neighbourhood's, spread over any number of tasks.
 
 Words are compared as they are. A text that is shorter than a shingle is one shingle, so null and
 empty texts and those of white space alone are copies of each other. Rows that are repeated, or
@@ -282,13 +283,20 @@ def _candidate_edges(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, edges)
 
 
-def _similarities(texts: pa.Array, shingle_words: int) -> np.ndarray:
+def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles, and which texts hold which: codes into them, in order, and owners."""
+    contents = texts.cast(pa.large_string()).fill_null("").combine_chunks()
+    shingles, counts = _shingles(contents, width)
+    encoded = pa.array(shingles).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    cells = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
+    return encoded.dictionary.to_numpy(), *np.divmod(cells[run_starts(cells)], len(texts))
+
+
+def _similarities(texts: pa.ChunkedArray, shingle_words: int) -> np.ndarray:
     """The exact Jaccard similarity of every two of the texts."""
     size = len(texts)
-    shingles, counts = _shingles(texts, shingle_words)
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
-    cells = np.sort(codes * size + np.repeat(np.arange(size), counts))
-    codes, owners = np.divmod(cells[run_starts(cells)], size)
+    _, codes, owners = _shingle_sets(texts, shingle_words)
     set_sizes = np.bincount(owners, minlength=size)
 
     # Only shingles that two texts have can add to an overlap. They are multiplied out in slabs.
@@ -307,47 +315,106 @@ def _similarities(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.divide(overlaps, unions, out=overlaps)
 
 
-def _verify(
-    documents: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, settings: JoinSettings
-) -> DataFrame:
-    """Compare the texts of each neighbourhood exactly, every pair in just one pair of tiles.
+def _tiles_needed(is_counted: Column, settings: JoinSettings) -> Column:
+    """An aggregate: how many tiles those texts of a group fill that meet the condition."""
+    weight = F.when(is_counted, F.greatest("n_shingles", F.lit(MIN_TILE_WEIGHT))).otherwise(0)
+    return F.least(F.ceil(F.sum(weight) / settings.tile_words), F.count_if(is_counted))
+
+
+def _core_nodes(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """In each neighbourhood of several tiles, find texts of which every two must be linked.
 
-    Per pair of tiles, a linked text gives one row: a `hub` that it is connected with, and the
-    number of documents there that it is linked to.
+    For any set C, the sets A and B share at least |A & C| + |B & C| - |C| elements. A text is in
+    the core if that bound reaches the threshold with itself as both A and B; it then does so for
+    any two such texts. C holds the shingles of most texts in one tile. A poor choice of it makes
+    the core smaller, never wrong.
     """
-    first_copy = _row_key(F.col("first_id"), F.col("digest"))
-    members = neighbourhoods.join(texts.select("node", first_copy, "copies", "n_shingles"), "node")
-    weight = F.sum(F.greatest("n_shingles", F.lit(MIN_TILE_WEIGHT)))
-    tilings = members.groupBy("hub").agg(
-        F.least(F.ceil(weight / settings.tile_words), F.count("*")).alias("n_tiles")
+
+    def find_centre(tile: pa.Table) -> pa.Table:
+        shingles, codes, _ = _shingle_sets(tile["text"], settings.shingle_words)
+        centre = shingles[2 * np.bincount(codes) > len(tile)].tobytes()
+        return tile.select(["hub", "n_tiles"])[:1].append_column("centre", pa.array([centre]))
+
+    def select_core(tile: pa.Table, centres: pa.Table) -> pa.Table:
+        if not len(tile):
+            return tile.select(["node"])
+        centre = np.frombuffer(centres["centre"][0].as_py(), np.uint64)
+        shingles, codes, owners = _shingle_sets(tile["text"], settings.shingle_words)
+        overlaps = 2 * np.bincount(owners, np.isin(shingles, centre)[codes]) - len(centre)
+        least_similarity = overlaps / (2 * np.bincount(owners) - overlaps)
+        return tile.select(["node"]).filter(least_similarity >= settings.threshold)
+
+    tilings = members.groupBy("hub").agg(_tiles_needed(F.lit(True), settings).alias("n_tiles"))
+    tilings = tilings.where(F.col("n_tiles") > 1).checkpoint()
+    if tilings.count() <= MAX_BROADCAST_TEXTS:
+        tilings = F.broadcast(tilings)
+    tiled = members.join(tilings, "hub").withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
+    centres = (
+        tiled.where(F.col("tile") == F.pmod(F.xxhash64("hub"), "n_tiles"))
+        .groupBy("hub")
+        .applyInArrow(find_centre, "hub long, n_tiles long, centre binary")
+        .checkpoint()
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    )
+    tiles_with_centres = tiled.groupBy("hub", "tile").cogroup(centres.groupBy("hub", "tile"))
+    return tiles_with_centres.applyInArrow(select_core, "node long")
+
+
+def _verify(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Count the links within each neighbourhood exactly, every pair in just one place.
+
+    That place is the core, or else a pair of tiles. In each, a linked text gives one row: a `hub`
+    that it is connected with, and the number of documents there that it is linked to.
+    """
+    in_core = F.col("in_core")
+    flagged = (
+        members.drop("text")
+        .join(_core_nodes(members, settings).withColumn("in_core", F.lit(True)), "node", "left")
+        .fillna({"in_core": False})
+        .checkpoint()
+    )
+    layouts = flagged.groupBy("hub").agg(
+        _tiles_needed(in_core, settings).alias("core_tiles"),
+        _tiles_needed(~in_core, settings).alias("rim_tiles"),
+        F.min(F.when(in_core, F.col("node"))).alias("core_hub"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_size"),
+    )
+    placed = flagged.join(layouts.checkpoint(), "hub")
+    core_links = placed.where(in_core).select(
+        "node",
+        F.col("core_hub").alias("hub"),
+        (F.col("core_size") - F.col("copies")).alias("n_links"),
     )
-    members = members.drop("n_shingles").join(tilings.checkpoint(), "hub")
-    if neighbourhoods.count() <= MAX_BROADCAST_TEXTS:
-        members = F.broadcast(members)
 
     def compare_tiles(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
         nodes, tiles, copies = (rows[name].to_numpy() for name in ("node", "tile", "copies"))
-        contents = rows["text"].cast(pa.large_string()).fill_null("").combine_chunks()
-        is_linked = _similarities(contents, settings.shingle_words) >= settings.threshold
+        is_linked = _similarities(rows["text"], settings.shingle_words) >= settings.threshold
         hubs = nodes[_spanning_hubs(is_linked)]
         sides = nodes if rows["first_tile"][0] == rows["second_tile"][0] else tiles
         n_links = (is_linked & (sides[:, None] != sides)) @ copies
         found = pa.table({"node": nodes, "hub": hubs, "n_links": n_links})
         return found.take(np.flatnonzero(n_links))
 
-    return (
-        documents.select(_row_key(F.col("doc_id"), _digest()), "text")
-        .join(members, "row_key")
-        .drop("row_key")
-        .dropDuplicates(["node"])
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    # The core's tiles have negative numbers and meet only those of the rim.
+    tile = F.when(in_core, -1 - F.pmod(F.xxhash64("node"), "core_tiles")).otherwise(
+        F.pmod(F.xxhash64("node"), "rim_tiles")
+    )
+    others = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_tiles")), F.col("rim_tiles") - 1)
+    compared = placed.where(F.col("rim_tiles") > 0)
+    if flagged.count() <= MAX_BROADCAST_TEXTS:
+        compared = F.broadcast(compared)
+    tile_links = (
+        members.select("node", "text")
+        .join(compared, "node")
+        .withColumn("tile", tile)
+        .select("hub", "node", "copies", "text", "tile", F.explode(others).alias("other"))
         .withColumn("first_tile", F.least("tile", "other"))
         .withColumn("second_tile", F.greatest("tile", "other"))
         .groupBy("hub", "first_tile", "second_tile")
         .applyInArrow(compare_tiles, f"{EDGE_SCHEMA}, n_links long")
     )
+    return core_links.unionByName(tile_links)
 
 
 def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -369,7 +436,19 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = spark.read.parquet(f"{folder}/texts")
 
     neighbourhoods = connected_components(_candidate_edges(texts, settings), settings.block_edges)
-    links = _verify(documents, texts, neighbourhoods, settings).checkpoint()
+    first_copy = _row_key(F.col("first_id"), F.col("digest"))
+    members = neighbourhoods.join(texts.select("node", first_copy, "copies", "n_shingles"), "node")
+    if neighbourhoods.count() <= MAX_BROADCAST_TEXTS:
+        members = F.broadcast(members)
+    (
+        documents.select(_row_key(F.col("doc_id"), _digest()), "text")
+        .join(members, "row_key")
+        .drop("row_key")
+        .dropDuplicates(["node"])
+        .write.parquet(f"{folder}/members", compression="zstd")
+    )
+    links = _verify(spark.read.parquet(f"{folder}/members"), settings).checkpoint()
+
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = (
         texts.select("node", "digest", "copies", "first_id")

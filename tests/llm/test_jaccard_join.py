@@ -72,6 +72,30 @@ def test_crowded_buckets_tiles_chains_and_pairs_at_the_threshold(table, monkeypa
     assert sorted(found.collect()) == all_pairs(rows)
 
 
+def test_close_copies_are_linked_without_comparing_their_tiles(table):
+    rng = random.Random(4)
+    original = prose(rng, 200)
+    rows = [(node, 0, 2, 196, edited(rng, original, 1)) for node in range(300)]
+    members = table("node long, hub long, copies long, n_shingles long, text string", *rows)
+    # Had the 30 tiles been compared, each text would have given 30 rows.
+    links = jaccard_join._verify(members, JoinSettings(tile_words=5120))
+    assert sorted(links.collect()) == [(node, 0, 598) for node in range(300)]
+
+
+def test_links_across_core_and_rim_are_each_counted_once(table):
+    rng = random.Random(5)
+    original = prose(rng, 200)
+    texts = [edited(rng, original, rng.randint(1, 5)) for _ in range(150)] + [None, "one"]
+    rows = [(node, 0, 1, 196, text) for node, text in enumerate(texts)]
+    members = table("node long, hub long, copies long, n_shingles long, text string", *rows)
+    settings = JoinSettings(tile_words=10_000)
+    assert 30 < jaccard_join._core_nodes(members, settings).count() < 120
+    found = Counter()
+    for link in jaccard_join._verify(members, settings).collect():
+        found[link.node] += link.n_links
+    assert found == Counter({node: n_links for node, _, n_links, _ in all_pairs(enumerate(texts))})
+
+
 def test_more_runs_follow_when_the_paths_went_deep(table, monkeypatch):
     batches = []
 
