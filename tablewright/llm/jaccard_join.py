@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.components import connected_components, label_components
 from tablewright.llm.text import run_starts, scramble, split_words, text_chunks, window_hashes
 from tablewright.operators.parallelism import salt_hot_keys
 from tablewright.sources.folders import scratch_folder
@@ -109,58 +110,12 @@ def _sample_shingles(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     return identified.mapInArrow(sample_partition, schema)
 
 
-def _label_components(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` nodes, the smallest one that the edges connect it with."""
-    labels = np.arange(size)
-    while (is_open := left != right).any():
-        left, right = left[is_open], right[is_open]
-        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
-        while ((jumped := labels[labels]) != labels).any():
-            labels = jumped
-        left, right = labels[left], labels[right]
-    return labels
-
-
 def _spanning_hubs(is_close: np.ndarray) -> np.ndarray:
-    """The same for a symmetric matrix with a true diagonal, without listing all of its edges."""
+    """Label the components of a symmetric matrix with a true diagonal, from few of its edges."""
     size = len(is_close)
-    labels = _label_components(np.arange(size), is_close.argmax(axis=1), size)
+    labels = label_components(np.arange(size), is_close.argmax(axis=1), size)
     left, right = np.nonzero(is_close & (labels[:, None] < labels))
-    return _label_components(labels[left], labels[right], size)[labels]
-
-
-def connected_components(edges: DataFrame, block_edges: int) -> DataFrame:
-    """Give every `node` of the edges (`node`, `hub`) the smallest node it reaches as its `hub`.
-
-    A round merges each block of edges into stars and then moves every edge on to its hub's hub.
-    Edges are dealt by their larger end, so the spokes of a huge star spread over all blocks.
-    """
-
-    def merge_block(block: pa.Table) -> pa.Table:
-        ends = np.concatenate([block["node"].to_numpy(), block["hub"].to_numpy()])
-        nodes, codes = np.unique(ends, return_inverse=True)
-        hubs = nodes[_label_components(*np.split(codes, 2), len(nodes))]
-        return pa.table({"node": nodes, "hub": hubs})
-
-    edges = edges.select(
-        F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")
-    )
-    edges = edges.distinct().checkpoint()
-    n_blocks = edges.count() // block_edges + 1
-    while True:
-        stars = (
-            edges.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)))
-            .groupBy("block")
-            .applyInArrow(merge_block, EDGE_SCHEMA)
-            .checkpoint()
-        )
-        # A hub points to itself, so the stars are final once no node is claimed by two of them.
-        claims = stars.groupBy("node").agg(F.min("hub").alias("hub"), F.max("hub").alias("rival"))
-        claims = claims.checkpoint()
-        if not claims.where(F.col("hub") != F.col("rival")).count():
-            return claims.drop("rival")
-        onward = claims.select(F.col("node").alias("hub"), F.col("hub").alias("next_hub"))
-        edges = stars.join(onward, "hub").select("node", F.col("next_hub").alias("hub"))
+    return label_components(labels[left], labels[right], size)[labels]
 
 
 def _miss_rate(threshold: float, depths: list[int]) -> float:

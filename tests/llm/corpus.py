@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -44,7 +45,8 @@ ODD_TEXTS = [
 CLASHING_NAMES = [
     *["row", "salt", "size", "count", "kept", "score", "features", "digest", "start", "name"],
     *["word", "mask", "masks", "node", "hub", "slot", "length", "taken", "held_out", "odd.name"],
-    *["row_key", "leads", "variant"],
+    *["row_key", "leads", "variant", "text_sha256", "was_candidate", "address", "bucket", "draw"],
+    *["slice", "result", "vector", "rows", "block", "number", "ruling", "domain", "tags", "base"],
 ]
 
 
@@ -89,6 +91,13 @@ def shuffles_of(collected: DataFrame, column: str) -> int:
     return len(carriers & final_steps)
 
 
+def stated_rows(sql: str, data_dir: str, table: str = "documents") -> list[tuple]:
+    """What DuckDB computes from one of the input tables."""
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return connection.execute(sql).fetchall()
+
+
 def write_corpus(
     folder: Path, documents: Iterable[Sequence], labels: Iterable[Sequence] = ()
 ) -> str:
