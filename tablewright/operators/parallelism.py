@@ -118,19 +118,22 @@ def spread_over_cores(frame: DataFrame, *unique_key: str) -> DataFrame:
     return frame.repartition(parts, *unique_key) if parts > 1 and is_modest else frame
 
 
-def stage_if_large(frame: DataFrame) -> DataFrame:
-    """Compute a table that is needed several times only once, unless recomputing is cheaper.
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute a table that is needed several times only once.
 
     The copy in the shared folder outlives lost executors. Unlike a checkpoint it also has a true
     size, so a small summary of a huge table can pass the size check for a broadcast.
     """
-    if is_small(frame):
-        return frame
     path = f"{scratch_folder(frame.sparkSession)}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stage_if_large(frame: DataFrame) -> DataFrame:
+    """`stage` a table, unless its inputs are so small that recomputing it is cheaper."""
+    return frame if is_small(frame) else stage(frame)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one fills the slots another leaves idle.
 

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -11,6 +13,9 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Hadoop names a scheme after its connector, and PyArrow after the store.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as Hadoop names it."""
@@ -35,10 +40,13 @@ def has_quoted_line_breaks(spark: SparkSession, csv_path: str) -> bool:
     return not spark.read.text(csv_path).where(quotes % 2 == 1).isEmpty()
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """A path with the scheme and host that Spark would assume, for readers other than Spark."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume, in the form that PyArrow takes."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.toUri().getAuthority():
+        location = locate(spark, path)[0].makeQualified(location)
+    scheme, rest = location.toUri().toASCIIString().split(":", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +64,10 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = SparkFiles.getRootDirectory()
     if active is None:
+        # This makes a new subfolder, which is of no use once the application has ended.
         context.setCheckpointDir(folder)
+        file_system, location = locate(spark, context.getCheckpointDir())
+        file_system.deleteOnExit(location)
     return folder.rstrip("/")
 
 
@@ -69,6 +80,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a scratch folder that is removed as soon as the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, requested: str | None, *outputs: str) -> str:
     """The folder in which a job may overwrite the named outputs without harming other data.
 
