@@ -25,6 +25,7 @@ from tablewright.sources.schemas import NOT_FINITE
 Score = TypeVar("Score")
 
 SEED = 42
+NO_ROWS = "There are no usable labelled rows to train on."
 
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -76,7 +77,7 @@ def pin_for_training(frame: DataFrame, row_id: str, work_per_row: int = 1) -> Da
     """
     rows = frame.count()
     if not rows:
-        raise ValueError("There are no usable labelled rows to train on.")
+        raise ValueError(NO_ROWS)
     partitions = max(
         min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), _MOST_SMALL_TASKS),
         math.ceil(rows * work_per_row / _MOST_ROWS_PER_TASK),

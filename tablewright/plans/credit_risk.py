@@ -1,26 +1,21 @@
 """The credit risk model from end to end: prepare, train, track, then validate and score requests.
 
-A saved model is a folder with the fitted `pipeline` and one row of `settings`: the threshold, the
-list of features, and the values that fill their gaps.
+A saved model is a folder with the boosted `trees` and one row of `settings`: the threshold, the
+list of features, and the values of each category that have an indicator.
 """
 
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.json_records import json_number, json_object
 from tablewright.operators.metrics import THRESHOLD, binary_metrics
 from tablewright.operators.parallelism import run_concurrently, spread_over_cores
 from tablewright.operators.quantiles import column_medians
-from tablewright.operators.training import SEED, pin_for_training, random_split
-from tablewright.operators.trees import smallest_leaf
+from tablewright.operators.training import pin_for_training, random_split
 from tablewright.sources.folders import find_paths, has_quoted_line_breaks, output_folder
 from tablewright.sources.schemas import (
     API_REQUESTS,
@@ -30,6 +25,8 @@ from tablewright.sources.schemas import (
     TRACKING_EVENTS,
 )
 from tablewright.sources.stores import TrackedRun
+from tablewright.trees.booster import Booster
+from tablewright.trees.boosting import Boosting, Fit, boost
 
 # What the credit service accepts. Training clips to the same ranges.
 VALID_RANGES = {
@@ -51,13 +48,9 @@ PROCESSED_SCHEMA = """
     late_payments_12m double, region string, channel string, defaulted int,
     debt_to_income double, payment_stress double, is_online int"""
 
-RISK_MODEL = {
-    "maxIter": 400,
-    "maxDepth": 4,
-    "stepSize": 0.05,
-    "subsamplingRate": 0.9,
-    "featureSubsetStrategy": "0.9",
-}
+ENDPOINT = "/credit/predict"
+RISK_MODEL = Boosting(trees=400, max_depth=4, learning_rate=0.05, row_share=0.9, input_share=0.9)
+MODEL_PARTS = ("model/trees/nodes", "model/trees/settings", "model/settings")
 
 
 def with_derived_features(loans: DataFrame) -> DataFrame:
@@ -113,23 +106,33 @@ def prepare_features(
     return processed
 
 
-def _pipeline_inputs(loans: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """Add the columns that the pipeline reads: numbers without gaps, and named categories."""
-    numbers = {f"{name}_filled": F.coalesce(name, F.lit(fill)) for name, fill in fills.items()}
-    categories = {f"{name}_named": F.concat(F.lit(f"{name}_"), name) for name in VALID_CHOICES}
-    return loans.withColumns(numbers | categories)
+def _indicators(categories: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """One column per listed value. They are numbered, as a value need not be a valid name."""
+    return {
+        f"{name}_{number}": F.col(name).eqNullSafe(value).cast("int")
+        for name in VALID_CHOICES
+        for number, value in enumerate(categories[name])
+    }
 
 
-def predict(loans: DataFrame, pipeline: PipelineModel, settings: Mapping[str, Any]) -> DataFrame:
-    """Add the probability of default `y_proba`, and the verdict `y_pred`."""
-    scored = pipeline.transform(_pipeline_inputs(loans, settings["fills"]))
-    y_proba = vector_to_array("probability")[1]
-    return scored.select(*loans.columns, y_proba.alias("y_proba")).withColumn(
-        "y_pred", (F.col("y_proba") >= settings["threshold"]).cast("int")
-    )
+class RiskModel(NamedTuple):
+    """The trees, the values of each category that they know, and the decision threshold."""
+
+    trees: Booster
+    categories: Mapping[str, Sequence[str]]
+    threshold: float
+
+    def predict(self, loans: DataFrame) -> DataFrame:
+        """Add the probability of default `y_proba`, and the verdict `y_pred`.
 
+        The indicators are those of training whatever rows are scored, and all 0 for a new value.
+        """
+        aligned = loans.withColumns(_indicators(self.categories))
+        scored = aligned.select(*loans.columns, self.trees.prediction().alias("y_proba"))
+        return scored.withColumn("y_pred", (F.col("y_proba") >= self.threshold).cast("int"))
 
-def fit_and_save(processed: DataFrame, model_dir: str, params: Mapping[str, Any]) -> DataFrame:
+
+def fit_and_save(processed: DataFrame, model_dir: str, settings: Boosting) -> DataFrame:
     """Split the labelled applications, fit on the train rows and save the model.
 
     Returns all labelled applications with their `split` and the model's predictions.
@@ -140,45 +143,35 @@ def fit_and_save(processed: DataFrame, model_dir: str, params: Mapping[str, Any]
     loans = pin_for_training(random_split(labelled, "application_id", ["y_true"]), "application_id")
     train = loans.where(F.col("split") == "train")
 
-    fills = dict.fromkeys(NUMERIC_FEATURES, 0.0) | column_medians(train, NUMERIC_FEATURES)
-    sizes = train.agg(*[F.count(name) for name in VALID_CHOICES]).first()
-
-    # A null or unseen category gets the last index, which is the one that the encoder drops. The
-    # vector thus always has the layout of the saved feature list, whatever rows are scored.
-    stages, vector_parts = [], [f"{name}_filled" for name in NUMERIC_FEATURES]
-    for name, size in zip(VALID_CHOICES, sizes):
-        if size:
-            indexer = StringIndexer(inputCol=f"{name}_named", outputCol=f"{name}_index")
-            stages.append(indexer.setHandleInvalid("keep").setStringOrderType("alphabetAsc"))
-            stages.append(OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_indicators"))
-            vector_parts.append(f"{name}_indicators")
-    stages.append(VectorAssembler(inputCols=vector_parts, outputCol="features"))
-    booster = GBTClassifier(labelCol="y_true", seed=SEED, **params)
-    stages.append(booster.setMinInstancesPerNode(smallest_leaf(train.count())))
-    pipeline = Pipeline(stages=stages).fit(_pipeline_inputs(train, fills))
-
-    indicators = [label for stage in pipeline.stages for label in getattr(stage, "labels", [])]
-    settings = {"threshold": THRESHOLD, "features": NUMERIC_FEATURES + indicators, "fills": fills}
+    seen = [F.sort_array(F.collect_set(name)).alias(name) for name in VALID_CHOICES]
+    categories = train.agg(*seen).first().asDict()
+    indicators = _indicators(categories)
+    inputs = [*NUMERIC_FEATURES, *indicators]
+    (trees,) = boost(train.withColumns(indicators), "application_id", inputs, [Fit(settings)])
+
+    named = [f"{name}_{value}" for name in VALID_CHOICES for value in categories[name]]
+    saved = {"threshold": THRESHOLD, "features": NUMERIC_FEATURES + named, "categories": categories}
     # The settings come last, so a half-written model is never taken for a whole one.
-    pipeline.write().overwrite().save(f"{model_dir}/pipeline")
-    settings_row = spark.createDataFrame(pa.Table.from_pylist([settings]))
+    trees.save(spark, f"{model_dir}/trees")
+    settings_row = spark.createDataFrame(pa.Table.from_pylist([saved]))
     settings_row.write.mode("overwrite").json(f"{model_dir}/settings")
-    return predict(loans, pipeline, settings).checkpoint()
+    return RiskModel(trees, categories, THRESHOLD).predict(loans).checkpoint()
 
 
-def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, dict[str, Any]]:
-    """The pipeline and the settings that `fit_and_save` left in a folder."""
+def load_model(spark: SparkSession, model_dir: str) -> RiskModel:
+    """The model that `fit_and_save` left in a folder."""
     if not find_paths(spark, f"{model_dir}/settings/_SUCCESS"):
         raise FileNotFoundError(f"There is no model in {model_dir}. Train the model first.")
-    settings = spark.read.json(f"{model_dir}/settings").first().asDict(recursive=True)
-    return PipelineModel.load(f"{model_dir}/pipeline"), settings
+    schema = "categories map<string, array<string>>, threshold double"
+    categories, threshold = spark.read.json(f"{model_dir}/settings", schema).first()
+    return RiskModel(Booster.load(spark, f"{model_dir}/trees"), categories, threshold)
 
 
 def train_on_processed(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    params: Mapping[str, Any] = RISK_MODEL,
+    settings: Boosting = RISK_MODEL,
 ) -> DataFrame:
     """Train on the table that `prepare_features` left in `input_dir`.
 
@@ -187,14 +180,13 @@ def train_on_processed(
     """
     if not find_paths(spark, f"{input_dir}/processed"):
         raise FileNotFoundError(f"{input_dir}/processed is absent. Prepare the features first.")
-    outputs = ("model/pipeline", "model/settings", "test_predictions", "metrics")
-    output_dir = output_folder(spark, output_dir, *outputs)
+    output_dir = output_folder(spark, output_dir, *MODEL_PARTS, "test_predictions", "metrics")
     path = f"{input_dir}/processed"
     processed = spark.read.options(**CSV_READ_OPTIONS).csv(
         path, PROCESSED_SCHEMA, multiLine=has_quoted_line_breaks(spark, path)
     )
 
-    predictions = fit_and_save(processed, f"{output_dir}/model", params)
+    predictions = fit_and_save(processed, f"{output_dir}/model", settings)
     test = predictions.where(F.col("split") == "test")
     test.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{output_dir}/test_predictions")
 
@@ -217,19 +209,19 @@ def train_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    params: Mapping[str, Any] = RISK_MODEL,
+    settings: Boosting = RISK_MODEL,
 ) -> DataFrame:
     """Prepare the applications, then train and save the default-risk model on them."""
     output_dir = output_folder(spark, output_dir)
     prepare_features(spark, data_dir, output_dir)
-    return train_on_processed(spark, output_dir, output_dir, params)
+    return train_on_processed(spark, output_dir, output_dir, settings)
 
 
 def tracked_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    params: Mapping[str, Any] = RISK_MODEL,
+    settings: Boosting = RISK_MODEL,
 ) -> DataFrame:
     """Train from raw rows as a new run in the run store at `output_dir`, and read that run back.
 
@@ -242,19 +234,19 @@ def tracked_run(
     with TrackedRun(spark, store_dir, "credit_risk") as run:
         run.log_params(
             {
-                "n_estimators": params["maxIter"],
-                "max_depth": params["maxDepth"],
-                "learning_rate": params["stepSize"],
-                "subsample": params["subsamplingRate"],
+                "n_estimators": settings.trees,
+                "max_depth": settings.max_depth,
+                "learning_rate": settings.learning_rate,
+                "subsample": settings.row_share,
             }
         )
         with run.artifact("model") as path:
-            predictions = fit_and_save(prepare(raw), path, params)
+            predictions = fit_and_save(prepare(raw), path, settings)
 
         test = predictions.where(F.col("split") == "test")
-        pipeline, settings = load_model(spark, f"{store_dir}/artifacts/{run.run_id}/model")
+        reloaded = load_model(spark, f"{store_dir}/artifacts/{run.run_id}/model")
         unscored = test.drop("y_proba").withColumnRenamed("y_pred", "first_pred")
-        rescored = predict(unscored, pipeline, settings)
+        rescored = reloaded.predict(unscored)
         measured = binary_metrics(test).first()
         metrics = {
             "labelled_rows": predictions.count(),
@@ -292,16 +284,8 @@ def tracked_run(
     )
 
 
-def request_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Name the failing fields of each credit request; store them as `accepted` or `quarantine`."""
-    output_dir = output_folder(spark, output_dir, "checked", "accepted", "quarantine")
-    requests = spark.read.schema(API_REQUESTS).parquet(f"{data_dir}/api_requests.parquet")
-    requests = requests.where(F.col("endpoint") == "/credit/predict")
-    distinct_requests = requests.select("request_id", "body").distinct()
-
-    # A field that breaks its rule becomes null.
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Add each `body`'s fields, its `failed_fields` and `accepted`. A failed field is null."""
     record = F.col("record")
     values = {
         name: json_number(record[name], low, high, whole=name == "age")
@@ -312,31 +296,38 @@ def request_validation(
         values[name] = F.when(text.isin(choices), text)
     null_fields = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in values]))
     failed_fields = F.when(record.isNull(), F.lit(["body"])).otherwise(null_fields)
-
-    checked = (
-        spread_over_cores(distinct_requests, "request_id")
-        .withColumn("record", json_object("body", list(values)))
+    return (
+        requests.withColumn("record", json_object("body", list(values)))
         .withColumns(values)
         .withColumn("failed_fields", failed_fields)
         .withColumn("accepted", F.size("failed_fields") == 0)
         .drop("record")
     )
+
+
+def request_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name the failing fields of each credit request; store them as `accepted` or `quarantine`."""
+    output_dir = output_folder(spark, output_dir, "checked", "accepted", "quarantine")
+    requests = spark.read.schema(API_REQUESTS).parquet(f"{data_dir}/api_requests.parquet")
+    requests = requests.where(F.col("endpoint") == ENDPOINT)
+    distinct_requests = requests.select("request_id", "body").distinct()
+
+    checked = check_requests(spread_over_cores(distinct_requests, "request_id"))
     checked.write.mode("overwrite").parquet(f"{output_dir}/checked")
     stored = spark.read.schema(checked.schema).parquet(f"{output_dir}/checked")
 
-    valid = stored.where(F.col("accepted")).select("request_id", *values)
+    valid = stored.where(F.col("accepted")).select("request_id", *VALID_RANGES, *VALID_CHOICES)
     invalid = stored.where(~F.col("accepted")).select("request_id", "body", "failed_fields")
     valid.write.mode("overwrite").parquet(f"{output_dir}/accepted")
     invalid.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     return stored.select("request_id", "accepted", "failed_fields")
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Score the valid credit requests with the risk model that training left in `output_dir`."""
-    pipeline, settings = load_model(spark, f"{output_dir}/model")
-    request_validation(spark, data_dir, output_dir)
-    requests = with_derived_features(spark.read.parquet(f"{output_dir}/accepted"))
-    return predict(requests, pipeline, settings).select(
+def score_accepted(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """The service's answer to each valid request: its derived features, `score` and `label`."""
+    return model.predict(with_derived_features(requests)).select(
         "request_id",
         *DERIVED_FEATURES,
         F.round("y_proba", 4).alias("score"),
@@ -344,14 +335,21 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str)
     )
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Score the valid credit requests with the risk model that training left in `output_dir`."""
+    model = load_model(spark, f"{output_dir}/model")
+    request_validation(spark, data_dir, output_dir)
+    return score_accepted(spark.read.parquet(f"{output_dir}/accepted"), model)
+
+
 def score_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    params: Mapping[str, Any] = RISK_MODEL,
+    settings: Boosting = RISK_MODEL,
 ) -> DataFrame:
     """Train and save the risk model, then score the credit requests with the saved copy."""
-    output_dir = output_folder(spark, output_dir, "model/pipeline", "model/settings")
+    output_dir = output_folder(spark, output_dir, *MODEL_PARTS)
     raw = spark.read.schema(APPLICATIONS).parquet(f"{data_dir}/credit_applications.parquet")
-    fit_and_save(prepare(raw), f"{output_dir}/model", params)
+    fit_and_save(prepare(raw), f"{output_dir}/model", settings)
     return score_with_saved_model(spark, data_dir, output_dir)
