@@ -1,11 +1,13 @@
 """Getting to know the raw loan applications: distributions, gaps, correlations and categories."""
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -40,6 +42,12 @@ Z_95 = 1.96
 BALANCED_RATES = (0.4, 0.6)
 STRONGEST_PAIRS = 10
 
+STRETCHED_ONLINE_BORROWERS = (
+    "channel == 'Online' and credit_utilization > 0.6"
+    " and (late_payments_12m >= 3 or loan_amount > 0.5 * income)"
+)
+EXTRACTED_COLUMNS = ("channel", "credit_utilization", "late_payments_12m", "loan_amount", "income")
+
 
 def correlate(loans: DataFrame, columns: Sequence[str], medians: Mapping[str, float]) -> DataFrame:
     """Pearson's correlation of every two columns, with gaps at the median; `place` ranks them.
@@ -333,3 +341,32 @@ def grade_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     letters = [grade.lower() for grade in GRADES]
     shares = {f"share_{letter}": F.try_divide(f"n_{letter}", "n_total") for letter in letters}
     return regions.unionByName(total).withColumns(shares)
+
+
+def rows_meeting(frame: DataFrame, condition: str) -> DataFrame:
+    """The rows for which a condition in Spark's SQL is true, with NaN made null beforehand.
+
+    Spark would take NaN as larger than any number. The text is run as it is, like any query, so it
+    must come from someone who may read the session's tables.
+    """
+    try:
+        return frame.replace(math.nan, None).where(condition)
+    except ParseException as error:
+        raise ValueError(f"The condition {condition!r} is malformed.") from error
+    except AnalysisException as error:
+        if (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            unknown = error.getMessageParameters()["objectName"]
+            known = ", ".join(frame.columns)
+            raise ValueError(f"There is no column {unknown}. The columns are {known}.") from error
+        raise ValueError(f"{condition!r} is no valid condition: {error.getMessage()}") from error
+
+
+def condition_extract(
+    spark: SparkSession,
+    data_dir: str,
+    condition: str = STRETCHED_ONLINE_BORROWERS,
+    columns: Sequence[str] = EXTRACTED_COLUMNS,
+) -> DataFrame:
+    """Extract the applications that meet a condition, given as text over any of their columns."""
+    loans = spark.read.schema(APPLICATIONS).parquet(f"{data_dir}/credit_applications.parquet")
+    return rows_meeting(loans, condition).select("application_id", *columns)

@@ -4,6 +4,7 @@ These jobs describe the staff export as it is: a person who is listed again coun
 """
 
 import math
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from tablewright.operators.quantiles import (
     group_quantiles,
     linear_quantile,
 )
+from tablewright.operators.reducers import Reducer, gini, reduce_groups, trimmed_mean
 from tablewright.sources.folders import output_folder
 from tablewright.sources.schemas import EMPLOYEES
 
@@ -34,6 +36,7 @@ JOB_LEVELS = ("Junior", "Mid", "Senior")
 HIGH_RATING = 4.0
 HIGH_PAY = 75_000
 LISTED_PER_DEPT = 2
+PAY_REDUCERS = {"gini": gini(), "trimmed_mean": trimmed_mean(0.1)}
 
 # The outlier rules: standard deviations, interquartile ranges, and the share clipped at each end.
 Z_LIMIT = 3.0
@@ -226,6 +229,17 @@ def salary_within_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pay_inequality(
+    spark: SparkSession, data_dir: str, reducers: Mapping[str, Reducer] = PAY_REDUCERS
+) -> DataFrame:
+    """Reduce each department's positive salaries to their Gini coefficient and trimmed mean.
+
+    Other `reducers` give other columns.
+    """
+    staff = spark.read.schema(EMPLOYEES).parquet(f"{data_dir}/employees.parquet")
+    return reduce_groups(staff.where(F.col("salary") > 0), ["dept"], "salary", reducers)
+
+
 def salary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the mean salary by department and job level, with totals both ways.
 

@@ -108,18 +108,8 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give priced orders a `value_tier`, and their customer's `segment` and `country`.
-
-    A known customer without a country gets the commonest one. `priced` is read several times.
-    """
-    small_up_to, medium_up_to = column_quantiles(priced, ["revenue"], [1 / 3, 2 / 3])["revenue"]
-    value_tier = (
-        F.when(F.col("revenue") <= small_up_to, "Small")
-        .when(F.col("revenue") <= medium_up_to, "Medium")
-        .when(F.col("revenue").isNotNull(), "Large")
-    )
-
+def customer_profiles(customers: DataFrame) -> DataFrame:
+    """Each customer's `country` and `segment`. One without a country gets the commonest."""
     commonest_country = (
         customers.where(F.col("country").isNotNull())
         .groupBy("country")
@@ -128,11 +118,23 @@ def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
         .select("country")
         .limit(1)
     )
-    profiles = customers.select(
+    return customers.select(
         "customer_id", F.coalesce("country", commonest_country.scalar()).alias("country"), "segment"
     )
 
-    priced, profiles = salt_hot_keys(priced, profiles, ["customer_id"])
+
+def enrich_orders(priced: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give priced orders a `value_tier`, and their customer's `segment` and `country`.
+
+    `priced` is read several times.
+    """
+    small_up_to, medium_up_to = column_quantiles(priced, ["revenue"], [1 / 3, 2 / 3])["revenue"]
+    value_tier = (
+        F.when(F.col("revenue") <= small_up_to, "Small")
+        .when(F.col("revenue") <= medium_up_to, "Medium")
+        .when(F.col("revenue").isNotNull(), "Large")
+    )
+    priced, profiles = salt_hot_keys(priced, customer_profiles(customers), ["customer_id"])
     return priced.join(profiles, ["customer_id", "salt"], "left").select(
         "order_id",
         "customer_id",
@@ -447,3 +449,37 @@ def country_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     body = by_quarter.groupBy("country").agg(F.lit(False).alias("is_total"), *cells)
     total = by_quarter.agg(F.lit("Total").alias("country"), F.lit(True).alias("is_total"), *cells)
     return body.unionByName(total).fillna(0)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by country, category and quarter, with every subtotal and the grand total.
+
+    A null is a missing value unless the dimension's flag says that the row spans all of them. The
+    orders are scanned once and summed by cell, so only the cells are expanded into the subtotals.
+    """
+    orders = spark.read.schema(SHOP_ORDERS).parquet(f"{data_dir}/shop_orders.parquet")
+    customers = spark.read.schema(SHOP_CUSTOMERS).parquet(f"{data_dir}/shop_customers.parquet")
+    products = spark.read.schema(SHOP_PRODUCTS).parquet(f"{data_dir}/shop_products.parquet")
+
+    priced, profiles = price_orders(orders, products), customer_profiles(customers)
+    priced, profiles = salt_hot_keys(priced, profiles, ["customer_id"], sample_from=orders)
+    quarter = F.concat(F.year("order_date"), F.lit("-Q"), F.quarter("order_date"))
+    cells = (
+        priced.join(profiles, ["customer_id", "salt"], "left")
+        .groupBy("country", "category", quarter.alias("quarter"))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count("revenue").alias("priced_rows"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).alias("cents"),
+        )
+    )
+    # The last dimension is the lowest bit of the grouping id.
+    flags = {"all_countries": 2, "all_categories": 1, "all_quarters": 0}
+    return cells.cube("country", "category", "quarter").agg(
+        *[(F.getbit(F.grouping_id(), F.lit(bit)) == 1).alias(name) for name, bit in flags.items()],
+        F.sum("order_rows").alias("order_rows"),
+        F.sum("units").alias("units"),
+        (F.sum("cents") / 100).alias("revenue"),
+        (F.try_divide(F.sum("cents"), F.sum("priced_rows")) / 100).alias("avg_revenue"),
+    )
