@@ -20,6 +20,7 @@ from tablewright.plans import (
     price_series,
     raw_feeds,
     retrieval,
+    review_generation,
     review_texts,
     run_tracking,
     salaries,
@@ -28,6 +29,7 @@ from tablewright.plans import (
     workforce,
 )
 from tablewright.sources.folders import output_folder
+from tablewright.streaming import credit_service, expiring
 
 Job = Callable[..., DataFrame]
 
@@ -45,6 +47,10 @@ COMMANDS: dict[str, Job] = {
     "credit-train": credit_risk.train_on_processed,
     "credit-score": credit_risk.score_with_saved_model,
     "credit-tracked-run": credit_risk.tracked_run,
+    "credit-publish": credit_service.publish_model,
+    "credit-serve": credit_service.serve_requests,
+    "close-days": expiring.close_days,
+    "archive-requests": expiring.archive_requests,
     "grade-release": loan_grades.release_best_model,
     "grade-loans": loan_grades.grade_with_champion,
     "score-purchases": service_requests.batch_scoring,
@@ -54,6 +60,7 @@ COMMANDS: dict[str, Job] = {
     "update-registry": run_tracking.registry_state,
     "encode-reviews": review_texts.encoded_dataset,
     "review-sentiment": review_texts.sentiment_classifier,
+    "review-language": review_generation.character_model,
     "classify-images": image_analysis.label_classifier,
     "embed-pairs": image_models.dual_encoder,
     "encode-images": image_models.latent_reconstruction,
@@ -66,6 +73,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A checkpoint is removed once nothing refers to its table any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives on disk, not in the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -117,7 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.job(spark, options.input, *([output_dir] if writes_files else []))
         if options.where:
             result = result.where(options.where)
-    except (FileNotFoundError, FileExistsError, AnalysisException) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     result.write.mode("overwrite").parquet(f"{output_dir}/{RESULT_FOLDER}")

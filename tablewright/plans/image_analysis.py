@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.metrics import class_metrics
 from tablewright.operators.parallelism import run_concurrently, salt_hot_keys, stage_if_large
-from tablewright.operators.training import pin_for_training, shuffle
+from tablewright.operators.training import SEED, pin_for_training, shuffle
 from tablewright.sources.folders import find_paths, output_folder, shared_folder
 from tablewright.sources.schemas import EMBEDDINGS, IMAGE_PAIRS
 
@@ -28,6 +28,7 @@ CHANNELS, SIDE = 3, 4
 PIXELS = CHANNELS * SIDE * SIDE
 MID_GREY = 127.5
 CLASSES = 10
+EPOCHS = 8
 PENALTIES = (0.1, 0.01, 0.001)
 DISTANCE_BLOCK_ROWS = 1024
 # A gallery's diversity is final once five standard errors are within 2% of it.
@@ -64,6 +65,48 @@ def channel_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shift_and_mirror(pixels: Column, dy: Column, dx: Column, flipped: Column) -> Column:
+    """A thumbnail as seen `dy` rows down and `dx` columns right, black outside, then mirrored."""
+
+    def pixel(place: Column) -> Column:
+        y, x = F.floor(place / SIDE) % SIDE, place % SIDE
+        from_x = F.when(flipped, SIDE - 1 - x).otherwise(x) + dx
+        is_inside = (y + dy).between(0, SIDE - 1) & from_x.between(0, SIDE - 1)
+        return F.when(is_inside, F.get(pixels, place + dy * SIDE + from_x - x)).otherwise(0)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(PIXELS - 1)), pixel)
+
+
+def epoch_augmentation(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Shift and mirror each labelled thumbnail anew for every epoch, and scale it to -1..1.
+
+    A tenth of the images, at least one, is kept unchanged for validation. Each move is drawn from a
+    hash of the image and the epoch, so any epoch can be rebuilt alone.
+    """
+    pairs = spark.read.schema(IMAGE_PAIRS).parquet(f"{data_dir}/image_pairs.parquet")
+    is_whole = (F.size("pixels") == PIXELS) & F.forall("pixels", F.isnotnull)
+    images = pairs.where(is_whole & F.col("label").between(0, CLASSES - 1))
+    is_train = F.col("slot") >= F.greatest(F.floor(F.col("stratum_size") / 10), F.lit(1))
+
+    def draw(name: str, outcomes: int) -> Column:
+        lot = F.xxhash64(F.lit(SEED), F.lit(name), "pair_id", "epoch")
+        return F.pmod(lot, F.lit(outcomes)).cast("int")
+
+    moves = {
+        "dy": F.when(is_train, draw("dy", 3) - 1).otherwise(0),
+        "dx": F.when(is_train, draw("dx", 3) - 1).otherwise(0),
+        "flipped": is_train & (draw("flipped", 2) == 1),
+    }
+    moved = shift_and_mirror(*map(F.col, ["pixels", *moves]))
+    return (
+        shuffle(images.select("pair_id", "label", "pixels"), "pair_id")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+        .withColumns(moves | {"split": F.when(is_train, "train").otherwise("val")})
+        .withColumn("augmented", F.transform(moved, lambda pixel: (pixel / 255 - 0.5) / 0.5))
+        .select("pair_id", "epoch", "label", "split", *moves, "augmented")
+    )
+
+
 def classify_thumbnails(images: DataFrame, model_dir: str) -> DataFrame:
     """Add the class `y_pred` and the list of class `probabilities`, by the saved model."""
     if not find_paths(images.sparkSession, f"{model_dir}/settings/_SUCCESS"):
