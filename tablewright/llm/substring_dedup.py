@@ -3,27 +3,26 @@
 A word goes if it lies in a window of consecutive words that also occurs in a document with a
 smaller `doc_id`. Windows are judged on the input, not on what is left of it.
 
-Recompression (Jeż, 2015) shortens a text in rounds: runs of one symbol become a new symbol, and so
-do pairs of a "left" and a "right" symbol. A symbol is named by a hash of its parts, and its name
-decides its side, so all tasks build the same grammar without exchanging a dictionary. Equal
-passages therefore get the same symbols, except near their ends. The job has three steps:
-
-1. Every window is filed under an anchor, the highest-level symbols that its own words determine.
-   Equal windows have equal anchors, and neighbouring windows mostly share one. A shuffle of the
-   anchors reveals those that several documents hold.
-2. Only the windows at shared anchors are named in full and verified against each other.
-3. The words of the verified windows are cut from the texts.
-
-No repeat is missed. A false one would need both a 64-bit name and 32 bits of anchor to collide.
-The texts stay where they are while the positions found fit a broadcast. Beyond that they are
-shuffled once, or twice if ids repeat.
-
-A null text counts as empty. A text shorter than a window stays whole. Rows with the same `doc_id`
-take nothing from each other, and a row without one neither loses words nor makes others lose any.
-Every input row gives one output row, and further input columns are ignored.
+The texts are parsed into a grammar whose runs and pairs have global names (see `recompression`).
+Three Spark rounds then go down its levels. Each shuffles names to learn which documents share them:
+
+1. Long symbols. One that an earlier document holds verifies a long repeat, such as a copy, at once,
+   and the windows inside it take no further part.
+2. Anchors, the highest symbols within each remaining window. Those that several documents hold
+   reveal where shorter repeats can be.
+3. The windows at these anchors, spelt out in their symbols, which verifies them.
+
+No repeat is missed, and a false one would need 96 bits of names to collide. The texts stay where
+they are while what was found fits a broadcast; beyond that they are shuffled once.
+
+A null text counts as empty. A text shorter than a window stays whole, and a very long one is parsed
+whole by one task. Rows with the same `doc_id` take nothing from each other, and a row without one
+neither loses words nor makes others lose any. Every input row gives one output row, and further
+input columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,23 +30,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import (
-    Words,
-    covered_by_windows,
-    run_starts,
-    scramble,
-    split_words,
-    text_chunks,
-    window_hashes,
-)
+from tablewright.llm.recompression import ANCHOR_BITS, long_symbols, window_anchors, window_symbols
+from tablewright.llm.text import Words, covered_by_windows, run_starts, split_words, text_chunks
 from tablewright.sources.folders import shared_folder
 
+# Given a chunk's words and rows: the first word of each of its symbols, and their other columns.
+Namer = Callable[[Words, pa.RecordBatch], tuple[np.ndarray, dict[str, np.ndarray]]]
+
 WINDOW_WORDS = 13
-ANCHOR_BITS = 48
 # Positions in a text travel as masks: a block number in the upper half of a long, and one bit for
 # each of the block's 32 positions in the lower.
 MASK_BITS = 32
 MAX_BROADCAST_BYTES = 64 * 2**20
+# The most frequent names in a sample of the documents are spread over all tasks.
+SAMPLED_DOCUMENTS = 2048
+SPREAD_NAMES = 2**16
 
 # What `passage_removals` returns for unique ids, stated for DuckDB by listing every window.
 PASSAGE_REMOVALS_SQL = r"""
@@ -77,74 +74,6 @@ GROUP BY doc_id
 """
 
 
-def recompress(symbols: np.ndarray, rounds: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """After each round, describe the seams that are left between symbols.
-
-    Whether a seam lasts a round depends only on the two symbols that meet at it, and so on the
-    words that made those. Yields, per seam, the first of these words, the end of them, and a name
-    made of the symbols that span them. Wherever the same words occur, the same seam arises.
-    """
-    firsts = ends = np.arange(len(symbols) + 1)
-    seams = np.zeros(len(symbols) + 1, np.uint64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            return
-        runs = np.flatnonzero(run_starts(symbols))
-        is_left = (symbols[runs] & np.uint64(1)).astype(bool)
-        run_names = scramble(symbols[runs] + np.diff(runs, append=len(symbols)).astype(np.uint64))
-
-        pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
-        run_names[pairs] = scramble(scramble(run_names[pairs]) + run_names[pairs + 1])
-        is_kept = np.ones(len(runs), bool)
-        is_kept[pairs + 1] = False
-
-        # The outermost symbols might have merged with what lies beyond, so they are dropped.
-        left = runs[is_kept][1:] - 1
-        seams = scramble(
-            scramble(scramble(seams[left] + symbols[left]) + symbols[left + 1]) + seams[left + 2]
-        )
-        firsts, ends, symbols = firsts[left], ends[left + 2], run_names[is_kept][1:-1]
-        yield firsts, ends, seams
-
-
-def window_anchors(words: np.ndarray, names: np.ndarray, width: int) -> np.ndarray:
-    """For each window of the word hashes, an anchor that depends on its words alone.
-
-    It is the seam with the smallest name among those of the last round that the window determines,
-    or else of the round before. A window with neither, such as a run, has its own name as anchor.
-    """
-    # A round keeps three seams in four, so after r rounds a seam rests on about
-    # 6 * ((4/3)^r - 1) words. That should be two thirds of a window.
-    rounds = max(int(np.log(1 + width / 9) / np.log(4 / 3)), 1)
-    spare_bits = np.uint64(64 - ANCHOR_BITS)
-    anchors = (names >> spare_bits).astype(np.int64) + (2 << ANCHOR_BITS)
-    for done, (firsts, ends, seams) in enumerate(recompress(words, rounds), 1):
-        if done >= rounds - 1:
-            lowest, highest = (ends - width).clip(0), firsts.clip(max=len(names) - 1)
-            counts = (highest - lowest + 1).clip(0)
-            windows = np.arange(counts.sum()) + np.repeat(highest + 1 - np.cumsum(counts), counts)
-            ranks = (seams >> spare_bits).astype(np.int64) + ((rounds - done) << ANCHOR_BITS)
-            np.minimum.at(anchors, windows, np.repeat(ranks, counts))
-    return anchors & (2**ANCHOR_BITS - 1)
-
-
-def _spread_frequent(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Salt the keys that several documents of a chunk hold. Returns rows to emit and their keys.
-
-    Only the chunk's earliest document meets the rest of the corpus under the plain key. The others
-    meet it under a salted one, so a passage that is everywhere does not pile up in one task.
-    """
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(keys), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, doc_ids)
-    is_earliest = doc_ids == earliest[codes]
-    is_shared = np.zeros(len(keys), bool)
-    is_shared[codes[~is_earliest]] = True
-    plain, salted = np.flatnonzero(is_earliest), np.flatnonzero(is_shared[codes])
-    salts = scramble(earliest[codes[salted]]).astype(np.int64)
-    return np.append(plain, salted), np.append(keys[plain], keys[salted] ^ salts)
-
-
 def _gather_masks(positions: DataFrame, keys: list[str]) -> DataFrame:
     """Fold rows of `start` positions into one row of `masks` per text."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("start") % MASK_BITS)
@@ -156,90 +85,149 @@ def _gather_masks(positions: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _join_strategy(masks: DataFrame) -> str:
-    """Broadcast stored masks if they are small. Otherwise hash them, so that no text is sorted."""
-    n_bytes = masks.agg(F.sum(64 + 8 * F.size("masks").cast("long"))).first()[0] or 0
-    return "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
-
-
 def _masked_positions(masks: pa.Array, words: Words) -> np.ndarray:
     """The positions in a chunk's words that its texts' lists of masks name."""
-    values = masks.flatten().to_numpy()
-    owners = np.repeat(np.arange(len(masks)), masks.value_lengths().fill_null(0).to_numpy())
+    values, owners = masks.flatten().to_numpy(), pc.list_parent_indices(masks).to_numpy()
     bits = np.unpackbits(values.astype("<u4").view(np.uint8), bitorder="little")
     mask, bit = np.divmod(np.flatnonzero(bits), MASK_BITS)
-    positions = words.offsets[owners[mask]] + (values[mask] >> MASK_BITS) * MASK_BITS + bit
-    return positions[positions < words.offsets[owners[mask] + 1]]
+    return words.offsets[owners[mask]] + (values[mask] >> MASK_BITS) * MASK_BITS + bit
 
 
-def _shared_anchors(documents: DataFrame, width: int) -> DataFrame:
-    """The `start` of each stretch of windows whose anchor another document holds too."""
+def _inside_spans(spans: pa.Array, words: Words, width: int) -> np.ndarray:
+    """Flag where `width` words begin that lie in one span: a start and a length in one long."""
+    starts, lengths = np.divmod(spans.flatten().to_numpy(), 2**32)
+    starts = starts + words.offsets[pc.list_parent_indices(spans).to_numpy()]
+    opened, closed = (
+        np.bincount(places, minlength=len(words.codes) + 1)
+        for places in (starts, starts + lengths - width + 1)
+    )
+    return np.cumsum(opened - closed)[:-1] > 0
 
-    def anchor_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                words = split_words(texts)
-                hashes, starts = words.hashes(), words.window_starts(width)
-                anchors = window_anchors(hashes, window_hashes(hashes, width), width)
-                starts = starts[run_starts(anchors[starts]) | run_starts(words.owners[starts])]
-                owners = words.owners[starts]
-                doc_ids = batch["doc_id"][rows].to_numpy()[owners]
-                # In the top of its long, the anchor lies right beside the start in a shuffled row.
-                # One run of varying bytes compresses better than two.
-                emitted, keys = _spread_frequent(anchors[starts] << (64 - ANCHOR_BITS), doc_ids)
-                yield pa.record_batch(
-                    {
-                        "anchor": keys,
-                        "start": (starts - words.offsets[owners])[emitted].astype(np.int32),
-                        "doc_id": doc_ids[emitted],
-                    }
-                )
 
-    same_anchor = Window.partitionBy("anchor")
-    is_shared = F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)
-    return (
-        documents.mapInArrow(anchor_partition, "anchor long, start int, doc_id long")
-        .withColumn("is_shared", is_shared)
-        .where(F.col("is_shared"))
-    )
+def _name_long_symbols(width: int, words: Words, rows: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+    hashes = words.hashes()
+    starts, ends, names = long_symbols(hashes, words.offsets, width)
+    totals = np.append(np.uint64(0), np.cumsum(hashes)).view(np.int64)
+    check = totals[ends] - totals[starts]
+    return starts, {"length": ends - starts, "check": check, "name": names.view(np.int64)}
 
 
-def _repeated_windows(candidates: DataFrame, width: int) -> DataFrame:
-    """The `start` of each window in the masked stretches that an earlier document holds."""
+def _open_windows(width: int, words: Words, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The word hashes, and the starts and anchors of the windows that no long repeat holds.
+
+    The last array flags those that open a stretch of windows with the same anchor.
+    """
+    hashes, starts = words.hashes(), words.window_starts(width)
+    if "spans" in rows.column_names:
+        starts = starts[~_inside_spans(rows["spans"], words, width)[starts]]
+    anchors = window_anchors(hashes, width)[starts]
+    return hashes, starts, anchors, run_starts(anchors) | run_starts(words.owners[starts])
+
+
+def _name_anchors(width: int, words: Words, rows: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+    _, starts, anchors, opens = _open_windows(width, words, rows)
+    # In the top of its long, the anchor lies right beside the start in a shuffled row. One run of
+    # varying bytes compresses better than two.
+    return starts[opens], {"name": anchors[opens] << (64 - ANCHOR_BITS)}
+
+
+def _name_windows(width: int, words: Words, rows: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+    hashes, starts, anchors, opens = _open_windows(width, words, rows)
+    if "masks" in rows.column_names:
+        is_masked = np.zeros(len(hashes), bool)
+        is_masked[_masked_positions(rows["masks"], words)] = True
+        is_candidate = is_masked[starts[opens]][np.cumsum(opens) - 1]
+        starts, anchors = starts[is_candidate], anchors[is_candidate]
+    names = window_symbols(hashes, starts, width)
+    return starts, {"check": anchors << 32, "name": names.view(np.int64)}
+
+
+def _symbols(texts: DataFrame, keys: list[str], namer: Namer, columns: list[str]) -> DataFrame:
+    """One row per symbol that the namer finds: its `columns`, its `start` and its text's keys."""
 
     def name_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                words = split_words(texts)
-                hashes, starts = words.hashes(), words.window_starts(width)
-                names = window_hashes(hashes, width)
-                anchors = window_anchors(hashes, names, width)
-                opens_stretch = run_starts(anchors[starts]) | run_starts(words.owners[starts])
-                is_masked = np.zeros(len(hashes), bool)
-                is_masked[_masked_positions(batch["masks"][rows], words)] = True
-                starts = starts[is_masked[starts[opens_stretch]][np.cumsum(opens_stretch) - 1]]
-
+            for chunk, contents in text_chunks(batch["text"]):
+                words, rows = split_words(contents), batch[chunk]
+                starts, named = namer(words, rows)
                 owners = words.owners[starts]
-                doc_ids = batch["doc_id"][rows].to_numpy()[owners]
-                emitted, keys = _spread_frequent(names[starts].astype(np.int64), doc_ids)
-                yield pa.record_batch(
-                    {
-                        "anchor": anchors[starts[emitted]] << 32,
-                        "name": keys,
-                        "start": (starts - words.offsets[owners])[emitted].astype(np.int32),
-                        "doc_id": doc_ids[emitted],
-                        "variant": batch["variant"][rows].take(owners[emitted]),
-                    }
-                )
+                named["start"] = (starts - words.offsets[owners]).astype(np.int32)
+                yield pa.record_batch(named | {key: rows[key].take(owners) for key in keys})
 
-    schema = "anchor long, name long, start int, doc_id long, variant long"
-    return (
-        candidates.mapInArrow(name_partition, schema)
-        .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("name", "anchor")))
-        .where(F.col("earliest") < F.col("doc_id"))
+    fields = [*(f"`{name}` long" for name in columns), "start int", *(f"{k} long" for k in keys)]
+    return texts.mapInArrow(name_partition, ", ".join(fields))
+
+
+def _compare_names(symbols: DataFrame, sampled: DataFrame | None) -> DataFrame:
+    """Tell if another document `shares` each symbol, and if it `repeats` an earlier document's.
+
+    A frequent name's first holder in the sample answers that for all later ones. Those need not
+    meet, so a passage that is everywhere is spread by document instead of piling up in one task.
+    """
+    name = [column for column in ("check", "name") if column in symbols.columns]
+    # Null for a name that is not frequent.
+    doc_id, is_later = F.col("doc_id"), F.lit(None).cast("boolean")
+    if sampled is not None:
+        frequent = (
+            sampled.groupBy(*name)
+            .agg(F.min(doc_id).alias("holder"), F.count("*").alias("n"))
+            .where(F.col("n") > 1)
+            .orderBy(F.desc("n"))
+            .limit(SPREAD_NAMES)
+            .drop("n")
+            .checkpoint()
+        )
+        is_later = F.col("is_later")
+        symbols = (
+            symbols.join(F.broadcast(frequent), name, "left")
+            .withColumn("is_later", F.col("holder") < doc_id)
+            .withColumn("name", F.when(is_later, F.xxhash64(doc_id)).otherwise(F.col("name")))
+            .select(*symbols.columns, "is_later")
+        )
+    first, last = (bound(doc_id).over(Window.partitionBy(*name)) for bound in (F.min, F.max))
+    return symbols.withColumns(
+        {"shares": is_later.isNotNull() | (first < last), "repeats": is_later | (first < doc_id)}
     )
 
 
+def _find_repeats(texts: DataFrame, width: int) -> DataFrame:
+    """Give texts the `spans` of their long repeats, and `masks` of the other repeated windows."""
+    spark = texts.sparkSession
+    n_ids, n_texts = texts.groupBy("doc_id").count().agg(F.count("*"), F.sum("count")).first()
+    keys, sample = ["doc_id"], None
+    if n_ids < (n_texts or 0):
+        keys, texts = [*keys, "variant"], texts.withColumn("variant", F.xxhash64("text"))
+    sample_size = max(SAMPLED_DOCUMENTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if sample_size < (n_texts or 0):
+        sample = texts.sample(sample_size / n_texts, seed=0).checkpoint()
+
+    def compare(candidates: DataFrame, namer: Callable, *columns: str) -> DataFrame:
+        name = partial(_symbols, keys=keys, namer=partial(namer, width), columns=columns)
+        return _compare_names(name(candidates), None if sample is None else name(sample))
+
+    strategy = "broadcast"
+
+    def prepared(found: DataFrame) -> DataFrame:
+        """Hash what is too large to broadcast. From then on, one plan shares the texts' shuffle."""
+        nonlocal strategy
+        if strategy == "broadcast":
+            found = found.checkpoint()
+            (n_bytes,) = found.agg(F.sum(64 + 8 * F.size(found.columns[-1]).cast("long"))).first()
+            strategy = strategy if (n_bytes or 0) <= MAX_BROADCAST_BYTES else "shuffle_hash"
+        return found.hint(strategy)
+
+    shares, repeats = F.col("shares"), F.col("repeats")
+    long_repeats = compare(texts, _name_long_symbols, "length", "check", "name").where(repeats)
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
+    spans = long_repeats.groupBy(*keys).agg(F.collect_set(span).alias("spans"))
+    texts = texts.join(prepared(spans), keys, "left")
+
+    shared = _gather_masks(compare(texts, _name_anchors, "name").where(shares), keys)
+    candidates = texts.join(prepared(shared), keys)
+    repeated = compare(candidates, _name_windows, "check", "name").where(repeats)
+    return texts.join(prepared(_gather_masks(repeated, keys)), keys, "left").drop("variant")
+
+
 def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_removed`, the kept `text` and the `removed_spans`.
 
@@ -247,26 +235,12 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     the word after its last.
     """
     shared_folder(documents.sparkSession)
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    identified = rows.where(F.col("doc_id").isNotNull())
-    # The variant tells apart different texts that have the same id. Where no id is repeated, a
-    # constant does that as well and takes no room in the shuffles.
-    ids_repeat = identified.groupBy("doc_id").count().where(F.col("count") > 1).count() > 0
-    variant = F.xxhash64("text") if ids_repeat else F.lit(0).cast("long")
-    text_key = ["doc_id", "variant"] if ids_repeat else ["doc_id"]
-
-    shared = _gather_masks(_shared_anchors(identified, window_words), ["doc_id"]).checkpoint()
-    strategy = _join_strategy(shared)
-    candidates = identified.join(shared.hint(strategy), "doc_id").withColumn("variant", variant)
-    removals = _gather_masks(_repeated_windows(candidates, window_words), text_key)
-    # Once the texts had to be shuffled, both joins stay in one plan and share that shuffle.
-    if strategy == "broadcast":
-        removals = removals.checkpoint()
-        strategy = _join_strategy(removals)
-    masked = rows.where(F.col("doc_id").isNull()).unionByName(
-        identified.withColumn("variant", variant).join(removals.hint(strategy), text_key, "left"),
-        allowMissingColumns=True,
-    )
+    rows, has_id = documents.select("doc_id", "text"), F.isnotnull("doc_id")
+    # A needless cast stays in only one branch of the plan, which then gets a shuffle of its own.
+    if rows.dtypes[0][1] != "bigint":
+        rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
+    marked = _find_repeats(rows.where(has_id), window_words)
+    marked = marked.unionByName(rows.where(~has_id), allowMissingColumns=True)
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,6 +248,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
                 words = split_words(texts)
                 starts = _masked_positions(batch["masks"][chunk], words)
                 is_removed = covered_by_windows(starts, window_words, len(words.codes))
+                is_removed |= _inside_spans(batch["spans"][chunk], words, 1)
                 removed = np.flatnonzero(is_removed)
                 removed_before = np.searchsorted(removed, words.offsets)
                 kept = pa.LargeListArray.from_arrays(
@@ -302,7 +277,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
         "doc_id long, n_words long, n_removed long, text string, "
         "removed_spans array<struct<start: long, end: long>>"
     )
-    return masked.drop("variant").mapInArrow(cut_partition, schema)
+    return marked.mapInArrow(cut_partition, schema)
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:

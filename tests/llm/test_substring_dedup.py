@@ -7,14 +7,13 @@ from hashlib import sha256
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.functions.hashing import scramble
 from tablewright.llm import substring_dedup
-from tablewright.llm.substring_dedup import (
-    passage_removals,
-    remove_repeated_passages,
-    window_anchors,
-)
-from tablewright.llm.text import run_starts, scramble, window_hashes
+from tablewright.llm.recompression import long_symbols, window_anchors, window_symbols
+from tablewright.llm.substring_dedup import passage_removals, remove_repeated_passages
+from tablewright.llm.text import run_starts
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, shuffles_of, with_clashing_columns, words_of
 from tests.tables import settings
 
@@ -38,21 +37,55 @@ def all_windows(rows, width: int) -> list[tuple]:
 def test_equal_windows_have_equal_anchors_in_any_surroundings(width, alphabet):
     rng = np.random.default_rng(0)
     words = scramble(rng.integers(0, alphabet, 3000))
-    anchors = window_anchors(words, window_hashes(words, width), width)
+    anchors = window_anchors(words, width)
     for start in rng.integers(0, len(anchors), 300):
         alone = words[start : start + width]
-        assert window_anchors(alone, window_hashes(alone, width), width) == [anchors[start]]
+        assert window_anchors(alone, width) == [anchors[start]]
+
+
+@pytest.mark.parametrize("width", [1, 2, 13, 50])
+@pytest.mark.parametrize("rarity", [0, 0.02, 0.5])
+def test_windows_get_the_same_name_only_if_their_words_are_the_same(width, rarity):
+    words = scramble(np.random.default_rng(1).random(20_000) < rarity)
+    starts = np.arange(len(words) - width + 1)
+    spellings = [words[start : start + width].tobytes() for start in starts]
+    names = window_symbols(words, starts, width).tolist()
+    assert len(set(names)) == len(set(spellings)) == len(set(zip(names, spellings)))
+
+
+def test_long_symbols_are_shared_by_a_copy_and_by_the_inside_of_a_quotation():
+    original = np.arange(3000)
+    texts = [original, [], np.r_[np.arange(-7, 0), original[500:2500], -9], original, [1, 2]]
+    words = scramble(np.concatenate(texts).astype(np.int64))
+    offsets = np.cumsum([0, *map(len, texts)])
+    spellings, is_repeated = {}, np.zeros(len(words), bool)
+    for start, end, name in sorted(zip(*long_symbols(words, offsets, 13))):
+        assert not ((start < offsets) & (offsets < end)).any()
+        is_repeated[start:end] |= name in spellings
+        assert spellings.setdefault(name, words[start:end].tobytes()) == words[start:end].tobytes()
+    first, _, quotation, copy, short = np.split(is_repeated, offsets[1:-1])
+    assert not first.any() and quotation.mean() > 0.7 and copy.all() and not short.any()
+
+
+def test_a_name_that_is_everywhere_is_spread_over_the_tasks(spark):
+    symbols = spark.range(4000).toDF("doc_id").withColumn("name", F.sign(F.col("doc_id") + 1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compared = substring_dedup._compare_names(symbols, symbols.sample(0.05, seed=0))
+        rows = compared.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.doc_id for row in rows if not row.repeats] == [0] and all(r.shares for r in rows)
+    assert max(Counter(row.task for row in rows).values()) < 700
 
 
 @pytest.mark.parametrize("width, density", [(13, 0.35), (50, 0.12)])
 def test_neighbouring_windows_share_anchors(width, density):
     words = scramble(np.arange(50_000))
-    assert run_starts(window_anchors(words, window_hashes(words, width), width)).mean() < density
+    assert run_starts(window_anchors(words, width)).mean() < density
 
 
 @pytest.mark.parametrize("width, broadcast_bytes", [(13, 2**20), (13, -1), (4, 2**20), (50, 2**20)])
 def test_removals_equal_brute_force(table, monkeypatch, width, broadcast_bytes):
     monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(substring_dedup, "SAMPLED_DOCUMENTS", 100)
     rng = random.Random(0)
     long_text = words_of(prose(rng, 40_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(long_text)]
