@@ -9,12 +9,14 @@ Pairs never become rows. Identical texts are joined once. A bucket compares sket
 only which of its texts hang together. The neighbourhoods that this gives are then compared exactly,
 tile by tile, and a tile reports a count of links and one link per text. So no false link is made,
 and rows stay linear in the input. In a large neighbourhood, the texts close to its centre are
-proved to be all linked and are not compared with each other. Only the others, its rim, meet every
-tile. That takes time in the rim's size times the neighbourhood's, spread over any number of tasks.
+proved to be all linked and are not compared with each other. The others, its rim, are tiled by the
+buckets they share, and a text meets only the tiles that hold a text of one of its buckets. So the
+work follows the candidate pairs: a long chain of edits costs time in proportion to its length.
 
 Words are compared as they are. A text that is shorter than a shingle is one shingle, so null and
 empty texts and those of white space alone are copies of each other. Rows that are repeated, or
-have the same or no `doc_id`, are separate documents. An empty table gives an empty result.
+have the same or no `doc_id`, are separate documents. A very long text is compared whole, and takes
+that much more of a tile. An empty table gives an empty result.
 """
 
 import math
@@ -29,9 +31,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.hashing import scramble
 from tablewright.llm.components import connected_components, label_components
-from tablewright.llm.text import run_starts, scramble, split_words, text_chunks, window_hashes
-from tablewright.operators.parallelism import salt_hot_keys
+from tablewright.llm.text import run_starts, split_words, text_chunks, window_hashes
+from tablewright.operators.parallelism import salt_hot_keys, stage_if_large
 from tablewright.sources.folders import scratch_folder
 
 # Each text is represented by its smallest shingle under this many random orders.
@@ -41,6 +44,8 @@ DENSE_SHARE = 0.75
 DENSITY_SAMPLES = 64
 # A text counts as at least this many words in a tile, which bounds the texts per tile.
 MIN_TILE_WEIGHT = 512
+# Texts that share a bucket go to the tiles in pieces of up to this share of one.
+HOME_SHARE = 1 / 8
 MAX_BROADCAST_TEXTS = 500_000
 
 EDGE_SCHEMA = "node long, hub long"
@@ -315,8 +320,43 @@ def _core_nodes(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return tiles_with_centres.applyInArrow(select_core, "node long")
 
 
-def _verify(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Count the links within each neighbourhood exactly, every pair in just one place.
+def _tile_pairs(placed: DataFrame, edges: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give each text its `tile`, once for every `other` tile in which it has a candidate.
+
+    The candidates are the texts that the `edges` tie to the same hub. The core's tiles have
+    negative numbers and meet only those of the rim.
+    """
+    ends = F.explode(F.array("node", "hub")).alias("node")
+    buckets = edges.select(F.col("hub").alias("bucket"), ends).distinct()
+    homes = placed.join(buckets.groupBy("node").agg(F.min("bucket").alias("home")), "node")
+    homes = homes.checkpoint()
+    weight = F.sum(F.greatest("n_shingles", F.lit(MIN_TILE_WEIGHT)))
+    pieces = F.ceil(weight / (HOME_SHARE * settings.tile_words)).alias("pieces")
+    crowded = homes.groupBy("home").agg(pieces).where(F.col("pieces") > 1)
+    homes, crowded = salt_hot_keys(homes, stage_if_large(crowded), ["home"])
+    lot = F.hash("home") + F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
+    tile = F.when(F.col("in_core"), -1 - F.pmod(F.xxhash64("node"), "core_tiles"))
+    tile = tile.otherwise(F.pmod(lot, "rim_tiles")).alias("tile")
+    tiled = homes.join(crowded, ["home", "salt"], "left")
+    tiled = tiled.select("hub", "node", "copies", "core_tiles", tile).checkpoint()
+
+    # Until the end, -1 stands for all tiles of the core, which keeps a huge core's rows linear.
+    other = F.col("other")
+    seats = buckets.join(tiled.select("node", F.greatest("tile", F.lit(-1)).alias("other")), "node")
+    seats = seats.checkpoint()
+    present = stage_if_large(seats.drop("node").distinct())
+    guests, present = salt_hot_keys(seats.drop("other"), present, ["bucket"])
+    visits = guests.join(present, ["bucket", "salt"]).select("node", "other").distinct()
+    others = F.when(other < 0, F.sequence(-F.col("core_tiles"), other)).otherwise(F.array(other))
+    return (
+        tiled.join(visits, "node")
+        .where(F.greatest("tile", other) >= 0)
+        .select("hub", "node", "copies", "tile", F.explode(others).alias("other"))
+    )
+
+
+def _verify(members: DataFrame, edges: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Count the links among the candidates exactly, every pair in just one place.
 
     That place is the core, or else a pair of tiles. In each, a linked text gives one row: a `hub`
     that it is connected with, and the number of documents there that it is linked to.
@@ -351,19 +391,12 @@ def _verify(members: DataFrame, settings: JoinSettings) -> DataFrame:
         found = pa.table({"node": nodes, "hub": hubs, "n_links": n_links})
         return found.take(np.flatnonzero(n_links))
 
-    # The core's tiles have negative numbers and meet only those of the rim.
-    tile = F.when(in_core, -1 - F.pmod(F.xxhash64("node"), "core_tiles")).otherwise(
-        F.pmod(F.xxhash64("node"), "rim_tiles")
-    )
-    others = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_tiles")), F.col("rim_tiles") - 1)
-    compared = placed.where(F.col("rim_tiles") > 0)
-    if flagged.count() <= MAX_BROADCAST_TEXTS:
+    compared = _tile_pairs(placed.where(F.col("rim_tiles") > 0), edges, settings).checkpoint()
+    if compared.count() <= MAX_BROADCAST_TEXTS:
         compared = F.broadcast(compared)
     tile_links = (
         members.select("node", "text")
         .join(compared, "node")
-        .withColumn("tile", tile)
-        .select("hub", "node", "copies", "text", "tile", F.explode(others).alias("other"))
         .withColumn("first_tile", F.least("tile", "other"))
         .withColumn("second_tile", F.greatest("tile", "other"))
         .groupBy("hub", "first_tile", "second_tile")
@@ -390,7 +423,8 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     texts = spark.read.parquet(f"{folder}/texts")
 
-    neighbourhoods = connected_components(_candidate_edges(texts, settings), settings.block_edges)
+    edges = _candidate_edges(texts, settings).distinct().checkpoint()
+    neighbourhoods = connected_components(edges, settings.block_edges)
     first_copy = _row_key(F.col("first_id"), F.col("digest"))
     members = neighbourhoods.join(texts.select("node", first_copy, "copies", "n_shingles"), "node")
     if neighbourhoods.count() <= MAX_BROADCAST_TEXTS:
@@ -402,7 +436,7 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
         .dropDuplicates(["node"])
         .write.parquet(f"{folder}/members", compression="zstd")
     )
-    links = _verify(spark.read.parquet(f"{folder}/members"), settings).checkpoint()
+    links = _verify(spark.read.parquet(f"{folder}/members"), edges, settings).checkpoint()
 
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = (

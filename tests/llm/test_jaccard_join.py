@@ -7,9 +7,9 @@ from itertools import combinations
 import pytest
 
 from tablewright.llm import jaccard_join
+from tablewright.llm.components import connected_components
 from tablewright.llm.jaccard_join import (
     JoinSettings,
-    connected_components,
     drop_near_duplicates,
     jaccard_self_join,
     near_duplicate_classes,
@@ -78,7 +78,8 @@ def test_close_copies_are_linked_without_comparing_their_tiles(table):
     rows = [(node, 0, 2, 196, edited(rng, original, 1)) for node in range(300)]
     members = table("node long, hub long, copies long, n_shingles long, text string", *rows)
     # Had the 30 tiles been compared, each text would have given 30 rows.
-    links = jaccard_join._verify(members, JoinSettings(tile_words=5120))
+    one_bucket = members.select("node", "hub")
+    links = jaccard_join._verify(members, one_bucket, JoinSettings(tile_words=5120))
     assert sorted(links.collect()) == [(node, 0, 598) for node in range(300)]
 
 
@@ -91,11 +92,30 @@ def test_links_across_core_and_rim_are_each_counted_once(table):
     settings = JoinSettings(tile_words=10_000)
     assert 30 < jaccard_join._core_nodes(members, settings).count() < 120
     found = Counter()
-    for link in jaccard_join._verify(members, settings).collect():
+    for link in jaccard_join._verify(members, members.select("node", "hub"), settings).collect():
         found[link.node] += link.n_links
     assert found == Counter({node: n_links for node, _, n_links, _ in all_pairs(enumerate(texts))})
 
 
+def test_a_chain_of_edits_is_compared_in_linear_time(table, monkeypatch):
+    tile_pairs, copies = jaccard_join._tile_pairs, []
+
+    def counting(*arguments):
+        pairs = tile_pairs(*arguments).checkpoint()
+        copies.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counting)
+    for length in (4000, 8000):
+        # Each text is a window on one long one, and is linked to three neighbours on each side.
+        rows = [(n, " ".join(f"w{k}" for k in range(3 * n, 3 * n + 100))) for n in range(length)]
+        found = jaccard_self_join(table(TEXTS, *rows)).collect()
+        links = [min(n, 3) + min(length - 1 - n, 3) for n in range(length)]
+        assert sorted(found) == [(n, 0, links[n], length) for n in range(length)]
+    # Sending every text to every tile would take 16,000 and 64,000 copies.
+    assert copies[1] < 2.7 * copies[0] and copies[1] < 28_000
+
+
 def test_more_runs_follow_when_the_paths_went_deep(table, monkeypatch):
     batches = []
 
