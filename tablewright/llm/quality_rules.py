@@ -7,9 +7,12 @@ that the second leaves out what the first found to be junk. Histograms of short
 so they get a wider limit, and below a minimum length they are not judged at all.
 
 Base rules come first and reject very short and very repetitive texts, among them null and empty
-ones. A document with a null `lang` is compared with the language whose common words it uses most.
-One whose language has no reference is judged by the base rules alone. Every input row gives one
-output row, even if it is repeated or has no `doc_id`; further input columns are ignored.
+ones. A document with a null `lang` is compared with the language whose common words it uses most,
+the first by name on a tie. If it uses none, or if a document's language is too rare to have a
+reference, its characters are compared with those of the whole corpus. Only a corpus that is itself
+too small for a reference is judged by the base rules alone. A very long text is counted whole.
+Every input row gives one output row, even if it is repeated or has no `doc_id`; further input
+columns are ignored.
 """
 
 import math
@@ -28,12 +31,14 @@ from tablewright.llm.text import (
     LINE_FEED,
     SYMBOL,
     WORD_PATTERN,
+    Words,
     count_character_classes,
     count_duplicate_lines,
     count_repeated_words,
     split_words,
     text_chunks,
 )
+from tablewright.operators.parallelism import salt_hot_keys, stage
 from tablewright.sources.folders import shared_folder
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -54,66 +59,85 @@ class Rules:
     # The limits widen by this many times the divergence that sampling alone would cause.
     noise_allowance: float = 2.0
     common_words: int = 24
-    # The languages with most documents get a reference. This bounds what is broadcast.
-    max_languages: int = 1000
+    # A missing `lang` is guessed among so many of the languages with most documents.
+    guessed_languages: int = 100
     min_reference_documents: int = 10
 
 
-def _common_words(documents: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """Per language, the lower-case words that occur in most of its documents."""
-    languages = (
-        documents.where(F.col("lang").isNotNull())
-        .groupBy("lang")
-        .count()
-        .where(F.col("count") >= rules.min_reference_documents)
-        .orderBy(F.desc("count"), "lang")
-        .limit(rules.max_languages)
-    )
+def _common_words(documents: DataFrame, rules: Rules) -> DataFrame:
+    """Per language with enough documents, the lower-case words that most of them hold."""
+    languages = documents.groupBy("lang").agg(F.count("*").alias("n_documents"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    rows = (
-        documents.join(F.broadcast(languages), "lang", "left_semi")
+    return stage(
+        documents.where(F.col("lang").isNotNull())
         .select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= rules.common_words)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("word")))
-        .collect()
+        .agg(F.sort_array(F.collect_list("word")).alias("common"))
+        .join(languages.where(F.col("n_documents") >= rules.min_reference_documents), "lang")
     )
-    return dict(sorted(rows))
 
 
-def _profile(documents: DataFrame, common: dict[str, list[str]], rules: Rules) -> DataFrame:
+def _find_words(words: Words, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per use of a wanted word, in any case: the text that uses it, and the word's place."""
+    found = pc.index_in(pc.utf8_lower(words.vocabulary), wanted.cast(pa.large_string()))
+    found = found.fill_null(-1).to_numpy()[words.codes]
+    return words.owners[found >= 0], found[found >= 0]
+
+
+def _guess_languages(words: Words, is_open: np.ndarray, common: pa.ListArray) -> np.ndarray:
+    """For each open text, which list of `common` words it uses most; -1 if it uses none."""
+    vocabulary = common.flatten().unique()
+    owners, found = _find_words(words, vocabulary)
+    owners, found = owners[is_open[owners]], found[is_open[owners]]
+    guesses, most = np.full(len(is_open), -1), np.zeros(len(is_open))
+    for language, own in enumerate(common):
+        is_own = pc.is_in(vocabulary, own.values).to_numpy(zero_copy_only=False)
+        uses = np.bincount(owners, is_own[found], len(is_open))
+        guesses[uses > most], most = language, np.maximum(uses, most)
+    return guesses
+
+
+def _count_common_words(words: Words, common: pa.ListArray, width: int) -> np.ndarray:
+    """A row per text that counts its uses of each word in its own list."""
+    listed = common.flatten().dictionary_encode()
+    texts, size = pc.list_parent_indices(common).to_numpy(), len(listed.dictionary)
+    cells = texts * width + np.arange(len(texts)) - np.searchsorted(texts, texts)
+    owners, found = _find_words(words, listed.dictionary)
+    entries = pc.index_in(owners * size + found, pa.array(texts * size + listed.indices.to_numpy()))
+    uses = np.bincount(cells[entries.drop_null().to_numpy()], minlength=len(common) * width)
+    return uses.reshape(-1, width)
+
+
+def _profile(documents: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
     """Per document, the base counts, the language to compare it with, and its two histograms."""
-    # The first row of `columns` stands for "no language"; the last column counts no word.
-    languages = [None, *common]
-    vocabulary = sorted({word for words in common.values() for word in words})
-    places = {word: place for place, word in enumerate(vocabulary)}
-    columns = np.full((len(languages), rules.common_words), len(vocabulary))
-    for row, words in zip(columns[1:], common.values()):
-        row[: len(words)] = [places[word] for word in words]
+    largest = common.orderBy(F.desc("n_documents"), "lang").limit(rules.guessed_languages)
+    guessed = largest.toArrow().sort_by("lang")
+    names, lists = (guessed[name].combine_chunks() for name in ("lang", "common"))
+    documents, common = salt_hot_keys(documents, common.drop("n_documents"), ["lang"])
+    documents = documents.join(common, ["lang", "salt"], "left").withColumn(
+        "reference_lang", F.when(F.col("common").isNotNull(), F.col("lang"))
+    )
 
     def profile_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_languages = pa.array(languages, pa.string())
-        known_words = pa.array(vocabulary, pa.large_string())
         for batch in batches:
             for rows, texts in text_chunks(batch["text"]):
                 words = split_words(texts)
                 n_words = np.diff(words.offsets)
                 characters = count_character_classes(texts)
 
-                found = pc.index_in(pc.utf8_lower(words.vocabulary), known_words)
-                found = found.fill_null(-1).to_numpy()[words.codes]
-                uses = np.zeros((len(texts), len(vocabulary) + 1), np.int32)
-                np.add.at(uses, (words.owners[found >= 0], found[found >= 0]), 1)
-
-                declared = batch["lang"][rows].cast(pa.string())
-                language = pc.index_in(declared, known_languages).fill_null(0).to_numpy().copy()
-                is_open = declared.is_null().to_numpy(zero_copy_only=False)
-                language[is_open] = uses[is_open][:, columns].sum(axis=2).argmax(axis=1)
-                counts = np.take_along_axis(uses, columns[language], axis=1)
+                language, own = batch["reference_lang"][rows], batch["common"][rows]
+                is_open = batch["lang"][rows].is_null().to_numpy(zero_copy_only=False)
+                if is_open.any():
+                    guesses = _guess_languages(words, is_open, lists)
+                    choices = np.where(guesses < 0, len(lists) + np.arange(len(texts)), guesses)
+                    language = pa.concat_arrays([names.cast(language.type), language]).take(choices)
+                    own = pa.concat_arrays([lists.cast(own.type), own]).take(choices)
+                counts = _count_common_words(words, own, rules.common_words)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows],
@@ -122,7 +146,7 @@ def _profile(documents: DataFrame, common: dict[str, list[str]], rules: Rules) -
                         "n_symbols": characters[:, SYMBOL],
                         "n_dup_lines": count_duplicate_lines(texts),
                         "n_repeat_words": count_repeated_words(words, rules.repeat_window),
-                        "reference_lang": known_languages.take(language),
+                        "reference_lang": language,
                         "n_characters": characters.sum(axis=1),
                         "characters": list(characters),
                         "words": list(np.column_stack([counts, n_words - counts.sum(axis=1)])),
@@ -152,16 +176,19 @@ def _judge(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFrame:
     n_characters, n_words = F.col("n_characters"), F.col("n_words")
     character_shares = [F.avg(F.col("characters")[i] / n_characters) for i in CHARACTER_CLASSES]
     word_shares = [F.avg(F.col("words")[i] / n_words) for i in range(rules.common_words + 1)]
-    references = (
+    references = stage(
         examples.where(n_words > 0)
-        .groupBy("reference_lang")
+        .rollup("reference_lang")
         .agg(
+            (F.grouping_id() == 1).alias("is_corpus"),
             F.array(*character_shares).alias("usual_characters"),
             F.array(*word_shares).alias("usual_words"),
             F.count("*").alias("n_examples"),
         )
         .where(F.col("n_examples") >= rules.min_reference_documents)
     )
+    of_corpus = references.where(F.col("is_corpus")).select("usual_characters").scalar()
+    profiles, references = salt_hot_keys(profiles, references, ["reference_lang"])
 
     def distance(histogram: str, total: Column, least: int) -> Column:
         usual = F.col(f"usual_{histogram}")
@@ -186,7 +213,8 @@ def _judge(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFrame:
         "word_distance": distance("words", n_words, rules.min_histogram_words),
     }
     return (
-        profiles.join(F.broadcast(references), "reference_lang", "left")
+        profiles.join(references, ["reference_lang", "salt"], "left")
+        .withColumn("usual_characters", F.coalesce("usual_characters", of_corpus))
         .withColumns(distances)
         .withColumn("kept", ~F.col("base_failed") & (overall <= 1))
     )
@@ -197,7 +225,8 @@ def apply_quality_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFra
 
     `word_chars` counts the code points in words, `n_symbols` the characters `#*$%&|<>`,
     `n_dup_lines` the lines with a word that equal an earlier one, and `n_repeat_words` the words
-    in windows that the text holds more than once. A distance that was not judged is null.
+    in windows that the text holds more than once. A distance that was not judged is null, and so is
+    the `reference_lang` of a text that has no language to be compared with.
     """
     shared_folder(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text", "lang")

@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -72,6 +74,15 @@ def test_fit_finds_the_prior_and_the_minimum_of_the_non_negative_risk(table, jun
     assert risk(weights) <= min(risk(weights + nudge) for nudge in nudges) + 1e-4
     assert (features @ weights > 0).tolist() == [good for *_, good in rows]
 
+    # An independent fit: descent along numerical gradients, from zero and with shrinking steps.
+    trial, tried = np.zeros(len(weights)), []
+    for step in range(1, 1500):
+        slope = np.array([risk(trial + h) - risk(trial - h) for h in 1e-6 * np.eye(len(trial))])
+        tried.append(trial := trial - slope / np.linalg.norm(slope) / math.sqrt(step))
+    best = min(tried, key=risk)
+    assert risk(weights) == pytest.approx(risk(best), abs=2e-3)
+    assert np.corrcoef(features @ weights, features @ best)[0, 1] > 0.99
+
 
 def test_scores_ignore_held_out_labels_language_and_source(spark, tmp_path):
     rows = mixture(200, 0.2)
@@ -155,6 +166,59 @@ def test_each_histogram_rejects_what_diverges_and_spares_what_it_cannot_judge(ta
     assert verdicts["short keywords"].word_distance is None
 
 
+def plain_verdicts(rows: list[tuple[str, str | None]]) -> list[bool]:
+    """The default rules, text by text."""
+    words = [[word.lower() for word in words_of(text)] for text, _ in rows]
+    common = {}
+    for lang, size in sorted(Counter(lang for _, lang in rows if lang).items()):
+        holders = Counter(w for own, row in zip(words, rows) if row[1] == lang for w in set(own))
+        if size >= 10:
+            common[lang] = sorted(holders, key=lambda word: (-holders[word], word))[:24]
+
+    classes = [r"[a-zà-ÿß]", r"[A-ZÀ-Þ]", r"\d", r" ", r"\n", r"[#*$%&|<>]", r"[!?]", r"\.", r"\+"]
+    profiles = []
+    for (text, lang), own in zip(rows, words):
+        uses = {name: sum(map(own.count, listed)) for name, listed in common.items()}
+        lang = lang or (max(uses, key=uses.get) if any(uses.values()) else None)
+        counts = [own.count(word) for word in common.get(lang, [])]
+        characters = np.array([len(re.findall(one, text)) for one in classes]) / len(text)
+        profiles.append((lang, characters, np.r_[counts, len(own) - sum(counts)] / len(own)))
+
+    def strain(shares: np.ndarray, examples: list[np.ndarray], limit: float, n_words: int) -> float:
+        usual = np.mean(examples, axis=0)
+        middles = np.tile((shares + usual) / 2, 2)
+        bits = sum(p * math.log2(p / m) for p, m in zip([*shares, *usual], middles) if p)
+        return bits / 2 / (limit**2 + (len(shares) - 1) / (4 * math.log(2) * n_words))
+
+    passed = kept = [not base_counts(text)[-1] for text, _ in rows]
+    for _ in range(2):
+        examples, kept = list(compress(profiles, kept)), []
+        for (lang, characters, shares), own, has_passed in zip(profiles, words, passed):
+            peers = [example for example in examples if example[0] == lang and lang in common]
+            peers = peers if len(peers) >= 10 else []
+            strains = [strain(characters, [one[1] for one in peers or examples], 0.15, len(own))]
+            if peers and len(own) >= 30:
+                strains.append(strain(shares, [one[2] for one in peers], 0.2, len(own)))
+            kept.append(has_passed and math.hypot(*strains) <= 1)
+    return kept
+
+
+def test_verdicts_equal_plain_python_and_no_language_shelters_junk(table, any_size):
+    rng = random.Random(4)
+    # Deliberately corrupted text: symbols and digits without any common word.
+    noise = " ".join("".join(rng.choices("#*$%&0123456789", k=5)) for _ in range(300))
+    rows = [(noise, lang) for lang in ("en", None, "rare")] + [(prose(rng, 300, "es"), "es")]
+    for lang in ["en", "de"] * 70:
+        words, damage = words_of(prose(rng, rng.randint(20, 300), lang)), rng.random() ** 4
+        harm = rng.choice([str.upper, lambda word: word + "##", lambda word: word * 2])
+        text = " ".join(harm(word) if rng.random() < damage else word for word in words)
+        rows.append((text, rng.choice([lang, lang, None])))
+    documents = table(WITH_LANG, *[(n, *row) for n, row in enumerate(rows)])
+    kept = [row.kept for row in apply_quality_rules(documents).orderBy("doc_id").collect()]
+    assert kept == plain_verdicts(rows)
+    assert kept[:4] == [False, False, False, True] and 90 < sum(kept) < 135
+
+
 def test_jensen_shannon_distance(table):
     rows = [([3, 1], 4, [0.75, 0.25]), ([2, 0], 2, [0.0, 1.0]), ([5, 0], 5, [0.5, 0.5])]
     frame = table("counts array<long>, total long, usual array<double>", *rows)
