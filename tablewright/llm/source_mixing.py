@@ -1,15 +1,18 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations alone.
 
 The mix is a row of shards, each a fixed number of blocks of equally many words. Blocks go to the
-sources as seats go to parties: one by one to the highest quotient `target / (2 * blocks + 1)`.
-That gives every shard whole-number quotas and keeps every prefix of the mix close to the weights.
+sources as seats go to parties: one by one to the highest quotient `claim / (2 * blocks + 1)`, where
+the claim is the number of blocks that the source's target begins. That gives every shard
+whole-number quotas and keeps every prefix of the mix close to the weights. A source's last block is
+filled only up to its target, so even a source that is smaller than a block gets just its share.
 A source fills its blocks from its documents in a seeded random order, and starts over when it has
 used them all, so no document is repeated before the others have had their turn.
 
 A document's size is its number of words; null and empty texts have none and are never taken. A
 null source is a source of its own, which sorts last. Rows that are repeated, or have the same or
-no `doc_id`, are separate documents. An empty table gives an empty mix. With the same seed and the
-same rows, the mix is the same however they are partitioned.
+no `doc_id`, are separate documents. A very long text runs over as many blocks as it needs. An empty
+table gives an empty mix. With the same seed and the same rows, the mix is the same however they are
+partitioned.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,9 +42,7 @@ class Recipe:
     share: float = 1.0
     # No source is read more often. What it cannot supply goes to the others, by weight.
     max_epochs: int = 3
-    # Blocks shrink as far as needed to give the smallest target `min_blocks` of them.
-    max_block_words: int = 1024
-    min_blocks: int = 200
+    block_words: int = 1024
     shard_words: int = 2**22
     seed: int = 0
 
@@ -94,33 +95,41 @@ def _apportion(targets: DataFrame, recipe: Recipe) -> DataFrame:
     rounding for a slightly smaller and a slightly larger house brackets each result, which leaves
     only about two quotients per source to be ranked.
     """
-    targets = targets.where(F.col("target") > 0)
-    n_sources, total, smallest = targets.agg(F.count("*"), F.sum("target"), F.min("target")).first()
-    block_words = int(min(max((smallest or 0) // recipe.min_blocks, 1), recipe.max_block_words))
-    n_blocks = round(round(total or 0) / block_words)
+    block_words, spark = recipe.block_words, targets.sparkSession
+    claims = (
+        targets.select(*SOURCE, F.round("target").cast("long").alias("words"))
+        .where(F.col("words") > 0)
+        .withColumn("claim", F.ceil(F.col("words") / block_words))
+    )
+    n_sources, n_blocks = claims.agg(F.count("*"), F.coalesce(F.sum("claim"), F.lit(0))).first()
     shard_blocks = max(recipe.shard_words // block_words, 1)
-    shards = F.sequence(F.lit(0).cast("long"), F.lit(max(n_blocks - 1, 0) // shard_blocks))
+    last_shard = max(n_blocks - 1, 0) // shard_blocks
+    # The sources are few rows, so they are dealt out before each meets all of the shards.
+    n_groups = min(last_shard + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    groups = F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1))
 
     house = F.least((F.col("shard") + 1) * shard_blocks, F.lit(n_blocks))
-    share, slack = F.col("target") / (total or 1), n_sources / 2 + 1
+    share, slack = F.col("claim") / max(n_blocks, 1), n_sources / 2 + 1
     same_house = Window.partitionBy("shard")
-    by_quotient = same_house.orderBy(F.desc(F.col("target") / (2 * F.col("seat") + 1)), *SOURCE)
+    by_quotient = same_house.orderBy(F.desc(F.col("claim") / (2 * F.col("seat") + 1)), *SOURCE)
     n_certain = F.sum(F.when(F.col("seat") == F.col("certain"), F.col("certain"))).over(same_house)
     blocks_before = F.lag("so_far", 1, 0).over(Window.partitionBy(*SOURCE).orderBy("shard"))
     return (
-        targets.select(*SOURCE, "target", F.explode(shards).alias("shard"))
+        claims.withColumn("group", F.explode(groups))
+        .repartition(n_groups, "group")
+        .withColumn("shard", F.explode(F.sequence("group", F.lit(last_shard), F.lit(n_groups))))
         .withColumn("certain", F.greatest(F.floor(share * (house - slack) + 0.5), F.lit(0)))
         .withColumn("possible", F.floor(share * (house + slack) + 0.5))
         .withColumn("seat", F.explode(F.sequence("certain", "possible")))
         .withColumn("won", F.row_number().over(by_quotient) <= house - n_certain)
-        .groupBy("shard", *SOURCE)
+        .groupBy("shard", *SOURCE, "words")
         .agg((F.min("certain") + F.count_if("won")).alias("so_far"))
         .select(
             "shard",
             *SOURCE,
             (F.col("so_far") - blocks_before).alias("blocks"),
             (blocks_before * block_words).alias("quota_start"),
-            (F.col("so_far") * block_words).alias("quota_end"),
+            F.least(F.col("so_far") * block_words, "words").alias("quota_end"),
         )
         .where(F.col("blocks") > 0)
     )

@@ -1,5 +1,6 @@
 """Source mixing against seat-by-seat apportionment and step-by-step resharing."""
 
+import math
 import random
 from collections import Counter
 
@@ -41,7 +42,7 @@ def assert_meets_targets(found, rows) -> None:
         own = [row for row in found if row.source == source]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
         assert own[0].target == pytest.approx(target)
-        assert sum(row.taken for row in own) == pytest.approx(target, rel=0.01, abs=1)
+        assert sum(row.taken for row in own) == pytest.approx(target, abs=0.501)
 
 
 def test_sample_corpus_meets_its_targets_without_python(spark, medium_data):
@@ -66,12 +67,13 @@ def test_capped_sources_and_odd_rows_under_any_partitioning(spark, table):
 def test_quotas_follow_the_highest_quotients_and_spans_fill_them(table):
     rows = skewed_rows()
     documents = with_clashing_columns(table(SOURCED, *rows))
-    mix = Mix(documents, Recipe(max_block_words=16, min_blocks=1, shard_words=16 * 50))
+    mix = Mix(documents, Recipe(block_words=16, shard_words=16 * 50))
     uptake = mix.uptake().collect()
     targets = {name: 0 for name in expected_targets(rows)} | {r.source: r.target for r in uptake}
     seats, expected = Counter(), Counter()
-    for seat in range(round(sum(targets.values()) / 16)):
-        winner = max(targets, key=lambda name: targets[name] / (2 * seats[name] + 1))
+    claims = {name: math.ceil(round(target) / 16) for name, target in targets.items()}
+    for seat in range(sum(claims.values())):
+        winner = max(claims, key=lambda name: claims[name] / (2 * seats[name] + 1))
         seats[winner] += 1
         expected[seat // 50, winner] += 1
     assert {(row.shard, row.source): row.blocks for row in mix.quotas().collect()} == expected
@@ -90,6 +92,12 @@ def test_quotas_follow_the_highest_quotients_and_spans_fill_them(table):
     assert Counter(row.doc_id for row in mixed.collect()) == copies
 
 
+def test_a_tiny_source_gets_one_short_block_and_leaves_the_others_whole(table):
+    rows = [(n, "word " * 100, "ab"[n % 2]) for n in range(300)] + [(300, "just three words", "c")]
+    quotas = Mix(table(SOURCED, *rows)).quotas().collect()
+    assert sorted(quotas) == [(0, "a", 10, 9998), (0, "b", 20, 19_996), (0, "c", 1, 9)]
+
+
 def test_named_weights(table):
     rows = [(n, "a b c d e", source) for n, source in enumerate(["x", "y", None] * 20)]
     mix = Mix(table(SOURCED, *rows), Recipe({"x": 1, None: 4}, share=0.5))
