@@ -7,8 +7,9 @@ as rejected if even that is higher than nearly all unseen texts of the language
 
 Models see lower-case letters and marks; every run of other characters is one space. A text that
 is null or has no letter is `und`, as is every text if there was nothing to learn from. Rows with
-a null `lang` teach nothing. Repeated rows count as often as they occur, and every input row gives
-one output row.
+a null `lang` teach nothing. Of languages that fit equally well, the first in code point order wins.
+A very long text is scored whole. Repeated rows count as often as they occur, and every input row
+gives one output row.
 """
 
 import unicodedata
@@ -21,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import map_characters, scramble, text_chunks, window_hashes
+from tablewright.functions.hashing import scramble
+from tablewright.llm.text import map_characters, text_chunks, window_hashes
 from tablewright.sources.folders import shared_folder
 
 UNDETERMINED = "und"
@@ -33,6 +35,8 @@ DISCOUNT = 0.75
 ALPHABET_SIZE = 2**16
 # The models together hold at most this many n-grams, of 24 bytes each with their contexts.
 MAX_NGRAMS = 4_000_000
+# N-grams that are equally frequent are kept or left out in this many lots.
+PRUNING_LOTS = 256
 
 CALIBRATION_FOLDS = 10
 MIN_CALIBRATION_TEXTS = 20
@@ -113,7 +117,30 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _smooth(counts: DataFrame, order: int, per_level: int) -> dict[str, tuple[np.ndarray, ...]]:
+def _commonest(grams: DataFrame, per_level: int) -> DataFrame:
+    """Keep at most so many n-grams of each language and length, by a threshold on their count.
+
+    The threshold is read off a histogram of the counts, so no task sorts a language's n-grams.
+    """
+    lot = F.pmod(F.xxhash64("gram"), F.lit(PRUNING_LOTS))
+    grams = grams.withColumn("grade", F.col("count") * PRUNING_LOTS + lot)
+    from_the_top = Window.partitionBy("lang", "length").orderBy(F.desc("grade"))
+    thresholds = (
+        grams.groupBy("lang", "length", "grade")
+        .count()
+        .withColumn("kept", F.sum("count").over(from_the_top))
+        .where(F.col("kept") <= per_level)
+        .groupBy("lang", "length")
+        .agg(F.min("grade").alias("least"))
+    )
+    # Each threshold keeps an n-gram, so there are fewer of them than the models will hold.
+    graded = grams.join(F.broadcast(thresholds), ["lang", "length"])
+    return graded.where(F.col("grade") >= F.col("least"))
+
+
+def _smooth(
+    counts: DataFrame, order: int, per_level: int | None
+) -> dict[str, tuple[np.ndarray, ...]]:
     """Turn counts of the longest n-grams into each language's sorted hash arrays.
 
     A shorter n-gram counts the distinct characters that precede it. Its weight is its discounted
@@ -127,17 +154,14 @@ def _smooth(counts: DataFrame, order: int, per_level: int) -> dict[str, tuple[np
 
     # A context has at most one row per character of the alphabet.
     same_context = Window.partitionBy("lang", "context")
-    by_count = Window.partitionBy("lang", "length").orderBy(F.desc("count"), "gram")
-    stored = (
+    weighted = (
         levels.withColumn("length", F.length("gram"))
         .withColumn("context", F.left("gram", F.col("length") - 1))
         .withColumn("weight", (F.col("count") - DISCOUNT) / F.sum("count").over(same_context))
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= per_level)
-        .select("lang", "gram", "context", "weight")
-        .toArrow()
-        .sort_by("gram")
     )
+    if per_level:
+        weighted = _commonest(weighted, per_level)
+    stored = weighted.select("lang", "gram", "context", "weight").toArrow().sort_by("gram")
 
     tables = {}
     for language in sorted(stored["lang"].unique().to_pylist()):
@@ -194,7 +218,8 @@ class LanguageModels:
         """A struct of `lang_pred`, `score`, `cross_entropy`, `n_scored` and `rejected`.
 
         `lang_pred` is the best language even if it is rejected, and `score` its probability among
-        the known ones. An `und` text scores 0, has no cross-entropy and is rejected.
+        the known ones and an unknown one that fits as well as the limit of rejection. A rejected
+        text thus scores below a half. An `und` text scores 0, has no cross-entropy and is rejected.
         """
         order, names = self.order, [*self.tables, UNDETERMINED]
         typical, margin = np.array([self.limits.get(name, (0, np.inf)) for name in names]).T
@@ -207,9 +232,10 @@ class LanguageModels:
             best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
             odds = np.exp2((lowest[:, None] - entropies) * lengths[:, None])
             limit = typical[best] + margin[best] * np.sqrt(1 + NOISY_LENGTH / lengths.clip(1))
+            unknown = np.exp2(((lowest - limit) * lengths.clip(1)).clip(max=1000))
             columns = {
                 "lang_pred": pa.array(names).take(np.where(is_known, best, len(names) - 1)),
-                "score": is_known / odds.sum(axis=1),
+                "score": is_known / (odds.sum(axis=1) + unknown),
                 "cross_entropy": pa.array(lowest, mask=~is_known),
                 "n_scored": lengths,
                 "rejected": ~is_known | (lowest > limit),
@@ -253,13 +279,14 @@ def _calibrate(
 def fit_language_models(
     labelled: DataFrame,
     order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
+    max_ngrams: int | None = MAX_NGRAMS,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
 ) -> LanguageModels:
     """Learn a model for every `lang` from all of its `text`; other columns are ignored.
 
     Rejection is calibrated on a tenth of the texts, by pilot models that have not seen them. A
-    language with too few such texts is never rejected.
+    language with too few such texts is never rejected. With `max_ngrams` None, nothing is pruned,
+    and every task must have room for all n-grams.
     """
     shared_folder(labelled.sparkSession)
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
@@ -268,7 +295,7 @@ def fit_language_models(
     )
     counts = _count_ngrams(labelled, order).checkpoint()
     n_languages = counts.select("lang").distinct().count()
-    per_level = max(max_ngrams // (order * max(n_languages, 1)), 1)
+    per_level = max_ngrams and max(max_ngrams // (order * max(n_languages, 1)), 1)
 
     pilot_counts = counts.select("lang", "gram", F.col("pilot_count").alias("count")).dropna()
     pilot = LanguageModels(order, _smooth(pilot_counts, order, per_level))

@@ -25,9 +25,10 @@ def predictions(table, models, texts):
     return [row.found for row in frame.orderBy("doc_id").collect()]
 
 
-def trigrams(text: str) -> list[str]:
-    padded = "  " + "".join(word + " " for word in re.findall(r"[^\W\d_]+", text.lower()))
-    return [padded[n : n + 3] for n in range(len(padded) - 2)]
+def ngrams(text: str, order: int) -> list[str]:
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    padded = " " * (order - 1) + "".join(word + " " for word in words)
+    return [padded[n : n + order] for n in range(len(padded) - order + 1)]
 
 
 def kneser_ney(counts: Counter, gram: str) -> float:
@@ -40,17 +41,18 @@ def kneser_ney(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(followers) * lower) / sum(followers)
 
 
-def test_cross_entropies_are_those_of_interpolated_kneser_ney(table):
+@pytest.mark.parametrize(("order", "max_ngrams"), [(3, None), (4, 10**6)])
+def test_cross_entropies_are_those_of_interpolated_kneser_ney(table, order, max_ngrams):
     rng = random.Random(0)
     rows = [(lang, prose(rng, 40, lang)) for lang in ["en", "de", "es"] * 3]
     rows += rows[:1]
-    models = fit_language_models(with_clashing_columns(table(LABELLED, *rows)), order=3)
+    models = fit_language_models(with_clashing_columns(table(LABELLED, *rows)), order, max_ngrams)
     texts = [prose(rng, 8, lang) for lang in ["en", "de", "es"]] + ["Zzq, 12 thing!", "a"]
     for text, found in zip(texts, predictions(table, models, texts)):
         entropies = {}
         for lang in ["en", "de", "es"]:
-            counts = Counter(gram for own, seen in rows if own == lang for gram in trigrams(seen))
-            bits = [-math.log2(kneser_ney(counts, gram)) for gram in trigrams(text)]
+            counts = Counter(g for own, seen in rows if own == lang for g in ngrams(seen, order))
+            bits = [-math.log2(kneser_ney(counts, gram)) for gram in ngrams(text, order)]
             entropies[lang] = sum(bits) / len(bits)
         assert found.lang_pred == min(entropies, key=entropies.get)
         assert found.cross_entropy == pytest.approx(min(entropies.values()), rel=1e-5)
@@ -65,6 +67,13 @@ def test_pruned_models_reject_an_unknown_language_but_few_known_texts(table):
     assert {row.lang_pred for row in found[::2]} == {"en"}
     assert sum(row.rejected for row in found[::2]) <= 8
     assert all(row.rejected for row in found[1::2])
+    assert all((row.score < 0.5) == row.rejected for row in found)
+
+
+def test_languages_that_fit_equally_share_the_score_and_the_first_wins(table):
+    models = fit_language_models(table(LABELLED, ("b", "same words"), ("a", "same words")))
+    (found,) = predictions(table, models, ["some word"])
+    assert (found.lang_pred, found.score) == ("a", 0.5)
 
 
 def test_held_out_accuracy(spark, medium_data):
@@ -92,3 +101,7 @@ def test_everything_is_undetermined_after_an_empty_table(table):
     models = fit_language_models(table(LABELLED))
     assert [row.lang_pred for row in predictions(table, models, ["words", None])] == ["und"] * 2
     assert predictions(table, models, []) == []
+
+
+def test_empty_corpus(spark, tmp_path):
+    assert language_predictions(spark, write_corpus(tmp_path, [])).collect() == []
