@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import text_chunks
+from tablewright.llm.text import run_starts, text_chunks
 from tablewright.llm.tokenizing import ENCODER_CHUNK_BYTES, encoder_per_worker
 from tablewright.sources.folders import shared_folder
 
@@ -26,6 +27,8 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 # Pieces are dealt at random into pools of about this many, and one task packs a pool.
 POOL_PIECES = 2**15
+# Pools are smaller where the pieces bring their ids along, which are up to 4 KiB each.
+LADEN_POOL_PIECES = 2**13
 
 
 @dataclass(frozen=True)
@@ -107,14 +110,10 @@ def vector_best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray
     return np.array(sequences, np.int64), np.array(offsets, np.int64)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES
-) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces, whose `length` must not exceed a sequence's.
-
-    Columns of those two names are replaced, and all others are carried along. A piece that fills
-    a sequence is not shuffled. Sequence ids are unique but not consecutive.
-    """
+def _deal_into_pools(
+    pieces: DataFrame, capacity: Capacity, pool_pieces: int
+) -> tuple[GroupedData, DataFrame]:
+    """The pools of the pieces that leave room for others, and the pieces that fill a sequence."""
     shared_folder(pieces.sparkSession)
     # Every piece starts as a sequence of its own. The checkpoint fixes these ids for all retries.
     rows = (
@@ -129,39 +128,59 @@ def pack_pieces(
     )
     is_full = F.col("length") >= capacity.tokens
     n_pools = rows.where(~is_full).count() // pool_pieces + 1
+    pool = F.pmod(F.xxhash64("sequence_id"), F.lit(n_pools))
+    return rows.where(~is_full).withColumn("pool", pool).groupBy("pool"), rows.where(is_full)
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("sequence_id", "ascending")])
-        openers, offsets = vector_best_fit(pool["length"].to_numpy(), capacity)
-        return (
-            pool.select(["row", "length"])
-            .append_column("sequence_id", pool["sequence_id"].take(openers))
-            .append_column("offset", pa.array(offsets))
-        )
 
-    packed = (
-        rows.where(~is_full)
-        .withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(n_pools)))
-        .groupBy("pool")
-        .applyInArrow(pack_pool, rows.schema)
+def _pack_pool(pool: pa.Table, capacity: Capacity) -> pa.Table:
+    pool = pool.sort_by([("length", "descending"), ("sequence_id", "ascending")])
+    openers, offsets = vector_best_fit(pool["length"].to_numpy(), capacity)
+    return (
+        pool.select(["row", "length"])
+        .append_column("sequence_id", pool["sequence_id"].take(openers))
+        .append_column("offset", pa.array(offsets))
     )
-    return packed.unionByName(rows.where(is_full)).select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence, its `ids` end to end and the `doc_ids` and `lengths` of its pieces."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            ids.alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.length").alias("lengths"),
+def pack_pieces(
+    pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES
+) -> DataFrame:
+    """Add `sequence_id` and `offset` to pieces, whose `length` must not exceed a sequence's.
+
+    Columns of those two names are replaced, and all others are carried along. A piece that fills
+    a sequence is not shuffled. Sequence ids are unique but not consecutive.
+    """
+    pools, full = _deal_into_pools(pieces, capacity, pool_pieces)
+    packed = pools.applyInArrow(lambda pool: _pack_pool(pool, capacity), full.schema)
+    return packed.unionByName(full).select("row.*", "sequence_id", "offset")
+
+
+def pack_sequences(
+    pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = LADEN_POOL_PIECES
+) -> DataFrame:
+    """Pack what `cut_into_pieces` gave into sequences that are ready to train on.
+
+    A sequence has its `ids` end to end, and for each of its pieces the document, the start in that
+    document and the length, from which a trainer masks attention. The task that packs a pool also
+    joins its ids, so they are shuffled at most once.
+    """
+    pools, full = _deal_into_pools(pieces, capacity, pool_pieces)
+    listed = ["doc_id", "start", "length"]
+    lists = [F.array(f"row.{name}").alias(f"{name}s") for name in listed]
+    alone = full.select("sequence_id", "row.ids", *lists)
+
+    def assemble(pool: pa.Table) -> pa.Table:
+        in_order = [("sequence_id", "ascending"), ("offset", "ascending")]
+        placed = _pack_pool(pool, capacity).sort_by(in_order)
+        firsts = np.flatnonzero(run_starts(placed["sequence_id"].to_numpy()))
+        offsets, rows = np.append(firsts, len(placed)), placed["row"].combine_chunks()
+        ids = pc.binary_join(pa.ListArray.from_arrays(offsets, rows.field("ids")), b"")
+        return pa.table(
+            {"sequence_id": placed["sequence_id"].take(firsts), "ids": ids}
+            | {f"{name}s": pa.ListArray.from_arrays(offsets, rows.field(name)) for name in listed}
         )
-    )
+
+    return pools.applyInArrow(assemble, alone.schema.toNullable()).unionByName(alone)
 
 
 def packing_plan(documents: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:

@@ -3,12 +3,25 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablewright.llm.packing import END_ID, TOKENIZER_FILE
+from tablewright.llm.tokenizing import read_tokenizer
 from tests.llm.corpus import DOCUMENTS, junk, prose, with_clashing_columns, write_corpus
 
 
+def pieces_of(sequences) -> list[tuple]:
+    """Every piece of the sequences: its document, its start there and its ids."""
+    pieces = []
+    for row in sequences:
+        parts = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
+        pieces += zip(row.doc_ids, row.starts, (part.tolist() for part in parts), strict=True)
+    return pieces
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     clean = [prose(rng, rng.randint(80, 600)) for _ in range(150)]
@@ -20,16 +33,24 @@ def test_every_stage_takes_effect(spark, tmp_path):
     labels = [(n, int(n < 200)) for n in texts if n % 2 and n < 300] + [(None, None)]
     folder = write_corpus(tmp_path, [*rows, rows[50]], labels)
 
-    pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
+    sequences = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     columns = spark.read.parquet(f"{folder}/documents.parquet").dtypes
     assert all(stage.dtypes == columns for stage in stages[:-1])
-    good, unique, distinct, mixed, _ = (Counter(row.doc_id for row in s.collect()) for s in stages)
+    good, unique, distinct, mixed = (Counter(r.doc_id for r in s.collect()) for s in stages[:-1])
     assert good == Counter([*range(150), 50, *range(300, 310), *range(410, 420)])
     assert unique == Counter([*range(10, 150), *range(300, 310), *range(410, 420)])
     assert distinct == Counter([*range(10, 150), *range(300, 310)])
     assert set(mixed) < set(distinct) and max(mixed.values()) == 2
-    assert Counter(row.doc_id for row in pieces if row.piece == 0) == mixed
+    tokenizer, stored = Tokenizer.from_str(read_tokenizer(TOKENIZER_FILE)), Counter()
+    for doc_id, start, ids in pieces_of(sequences):
+        stored.update((doc_id, place, token) for place, token in enumerate(ids, start))
+    assert stored == {
+        (doc_id, place, token): copies
+        for doc_id, copies in mixed.items()
+        for encoded in [tokenizer.encode(texts[doc_id], add_special_tokens=False)]
+        for place, token in enumerate([*encoded.ids, END_ID])
+    }
 
 
 def test_empty_corpus(spark, tmp_path):
@@ -50,7 +71,7 @@ def stage_on_odd_rows(spark, table, tmp_path):
 
     def run(stage) -> list:
         result = stage(spark, documents, folder)
-        if stage is not corpus_pipeline.pack_sequences:
+        if stage is not corpus_pipeline.fill_sequences:
             assert result.dtypes == documents.dtypes
         return result.collect()
 
@@ -79,8 +100,9 @@ def test_mixing_on_odd_rows_takes_no_empty_text_and_favours_the_heavier_source(s
 
 
 def test_packing_on_odd_rows_places_every_row(stage_on_odd_rows):
-    pieces = stage_on_odd_rows(corpus_pipeline.pack_sequences)
-    firsts = Counter(row.doc_id for row in pieces if row.piece == 0)
+    sequences = stage_on_odd_rows(corpus_pipeline.fill_sequences)
+    pieces = pieces_of(sequences)
+    firsts = Counter(doc_id for doc_id, start, _ in pieces if start == 0)
     assert firsts == Counter([*range(66), 61, None])
-    assert [row.length for row in pieces if row.doc_id in (63, 64)] == [1, 1]
-    assert max(row.offset + row.length for row in pieces) == 1024
+    assert [ids for doc_id, _, ids in pieces if doc_id in (63, 64)] == [[END_ID]] * 2
+    assert max(len(row.ids) for row in sequences) == 4 * 1024

@@ -15,9 +15,9 @@ from tokenizers import Tokenizer, normalizers
 from tablewright.llm import packing, token_store
 from tablewright.llm.packing import (
     Capacity,
-    assemble_sequences,
     cut_into_pieces,
     pack_pieces,
+    pack_sequences,
     packed_pieces,
     vector_best_fit,
 )
@@ -141,6 +141,28 @@ def test_best_fit_takes_the_tightest_sequence_under_every_limit():
     assert place([7, 4, 3, 3], attention_share=0.3) == [(0, 0), (1, 0), (1, 4), (3, 0)]
 
 
+@pytest.mark.parametrize("capacity", [Capacity(), Capacity(1024, 4, 0.5, (1.0, 0.5, 2.0))])
+def test_placement_equals_trying_every_open_sequence(capacity):
+    lengths = sorted(np.random.default_rng(3).geometric(1 / 250, 600).clip(max=1024), reverse=True)
+    limits = (capacity.tokens, capacity.documents, capacity.attention_share * capacity.tokens**2)
+
+    def unused(pieces: list[int]) -> list[float]:
+        used = (sum(pieces), len(pieces), sum(length**2 for length in pieces))
+        return [1 - amount / limit for amount, limit in zip(used, limits)]
+
+    sequences, expected = {}, []
+    for piece, length in enumerate(lengths):
+        norms = {
+            opener: np.dot(capacity.weights, np.square(room))
+            for opener, pieces in sequences.items()
+            if min(room := unused([*pieces, length])) >= 0
+        }
+        opener = min(norms, key=norms.get, default=piece)
+        expected.append((opener, sum(sequences.setdefault(opener, []))))
+        sequences[opener].append(length)
+    assert list(zip(*vector_best_fit(np.array(lengths), capacity))) == expected
+
+
 def test_sequences_hold_every_token_once_and_keep_all_limits(table):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(rng, 20_000)]
@@ -163,7 +185,7 @@ def test_sequences_hold_every_token_once_and_keep_all_limits(table):
     for row in found:
         assert 4 * row.offset == len(contents[row.sequence_id])
         contents[row.sequence_id] += row.ids
-    sequences = assemble_sequences(packed).collect()
+    sequences = pack_sequences(pieces, capacity, pool_pieces=100).collect()
     assert {row.sequence_id: row.ids for row in sequences} == contents
     for lengths in (np.array(row.lengths) for row in sequences):
         assert lengths.sum() <= 64 and len(lengths) <= 4
