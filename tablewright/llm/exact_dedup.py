@@ -6,7 +6,7 @@ rows are shuffled and grouped by their SHA-256. False positives cost time, never
 
 Texts are equal when they are identical, and a null text equals the empty one. Of equal texts,
 exactly one row stays: the one with the largest `doc_id`, where null is the smallest, or one of
-the rows that share it. An empty table gives an empty result.
+the rows that share it. A very long text is hashed whole. An empty table gives an empty result.
 """
 
 from functools import reduce

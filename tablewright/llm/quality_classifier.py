@@ -9,6 +9,7 @@ from the same two samples (Garg et al., 2021). Every training step sums over all
 Only the text is an input of a score. A null text counts as empty, and a text without words scores
 0. Without any trusted document nothing is learned and all other texts score 0.5. Repeated rows
 count as often as they occur, a null `doc_id` is never trusted, and an empty table gives no rows.
+A very long text is described whole, and counts as one row like any other.
 """
 
 from collections.abc import Iterator

@@ -11,7 +11,7 @@ succeed enter the manifest, so a lost executor cannot corrupt a store. A file ho
 
 A null text is stored as an empty one, which is the end id alone. Rows without a `doc_id` come
 first, and rows that share one are all stored, in order of their text. Other columns are ignored.
-An empty table gives an empty store.
+A very long text is encoded whole and stays in one file. An empty table gives an empty store.
 """
 
 import struct
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.text import run_starts, text_chunks
 from tablewright.llm.tokenizing import ENCODER_CHUNK_BYTES, encoder_per_worker
 from tablewright.operators.ordered import over_order, running_sum
-from tablewright.sources.folders import find_paths, full_uri, scratch_folder, shared_folder
+from tablewright.sources.folders import arrow_uri, find_paths, scratch_folder, shared_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -165,7 +165,7 @@ def write_token_store(
     shared_folder(spark)
     if find_paths(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds a token store. Choose another folder.")
-    uri = full_uri(spark, path)
+    uri = arrow_uri(spark, path)
     get_encoder = encoder_per_worker(spark, tokenizer_file, end_id)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +231,7 @@ def read_token_store(
     The ids are little-endian unsigned 32-bit integers in one binary value. With `between`, only
     the documents in that closed range of ids are read.
     """
-    uri = full_uri(spark, path)
+    uri = arrow_uri(spark, path)
     files = spark.read.schema(f"{FILE_COLUMNS}, start long").parquet(f"{path}/manifest")
     if between:
         lowest, highest = between

@@ -61,7 +61,7 @@ def test_the_longest_rule_decides_odd_urls(table, any_size):
 
 def test_links_are_found_in_any_spelling_and_resolved(table):
     targets = {
-        '<link rel="canonical" href="https://b.org/1?x=1&amp;copy=2">': "https://b.org/1?x=1&copy=2",
+        '<link rel="canonical" href="http://b.org/1?x=1&amp;copy=2">': "http://b.org/1?x=1&copy=2",
         "<LINK HREF='../up' REL='alternate Canonical'/>": "https://a.org/up",
         "<link\nrel=canonical href=//c.org/2>": "https://c.org/2",
         '<base href="http://d.org/in/"><link rel="canonical" href="3">': "http://d.org/in/3",
