@@ -3,8 +3,8 @@
 The stages filter by quality, drop exact and then near duplicates, mix the sources and pack the
 result. Each works on all that the one before kept, and its output is stored as Parquet, so a lost
 executor costs only the tasks it was running. All but the last return the columns they were given,
-whatever those are named. How a stage treats nulls, empty texts, repeated rows and empty tables is
-described in its operator's module.
+whatever those are named. Texts of any length are taken whole. How a stage treats nulls, empty
+texts, repeated rows and empty tables is described in its operator's module.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.exact_dedup import drop_exact_duplicates
 from tablewright.llm.jaccard_join import drop_near_duplicates
-from tablewright.llm.packing import packing_plan
+from tablewright.llm.packing import cut_into_pieces, pack_sequences
 from tablewright.llm.quality_classifier import drop_low_quality
 from tablewright.llm.source_mixing import Mix
 from tablewright.sources.folders import scratch_folder
@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix(docs).documents()
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence of 1,024 tokens."""
-    return packing_plan(docs)
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every row, repeats included, and pack the ids into sequences of 1,024 tokens."""
+    return pack_sequences(cut_into_pieces(docs))
 
 
 STAGES = [
@@ -49,12 +49,12 @@ STAGES = [
     ("exact_dedup", remove_copies),
     ("jaccard_join", remove_near_copies),
     ("source_mixing", mix_sources),
-    ("packing", pack_sequences),
+    ("packing", fill_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take all documents through the stages and return the packed pieces.
+    """Take all documents through the stages and return the sequences with their token ids.
 
     With an `output_dir`, every stage's table stays there under the stage's name.
     """
