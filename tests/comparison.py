@@ -2,11 +2,13 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import SCHEMAS
 
@@ -62,6 +64,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None
     assert_rows(frame, expected.fetchall())
 
 
+@contextmanager
+def count_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the number of Spark jobs that it ran."""
+    context, group, counted = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counted
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    counted.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert counted[0]
+
+
 def read_lines(folder: Path) -> list[str]:
     """The lines of the text files that Spark wrote into a folder."""
     parts = sorted(folder.glob("part-*"))

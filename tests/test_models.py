@@ -1,7 +1,7 @@
 """Models: exact fits against NumPy, the others by their quality on held-out rows.
 
-MLlib spends a fixed fraction of a second on every boosted tree, so the jobs get small ensembles
-here. The quality bars are the ones that the full-size settings must meet as well.
+Every boosted tree costs a Spark job, so the jobs get small ensembles here. The quality bars are
+the ones that the full-size settings must meet as well.
 """
 
 import hashlib
@@ -10,13 +10,10 @@ import inspect
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tablewright.operators.training import feature_vectors
-from tablewright.operators.trees import Cut
 from tablewright.plans import (
     credit_risk,
     customers,
@@ -27,11 +24,13 @@ from tablewright.plans import (
     price_series,
     review_texts,
 )
+from tablewright.trees.boosting import Boosting
+from tablewright.trees.forest import Forest
 from tests.comparison import assert_rows, connect, read_lines, read_records, read_report
 from tests.tables import INF, write_table
 
-SMALL_BOOSTING = credit_risk.RISK_MODEL | {"maxIter": 8, "maxDepth": 3, "stepSize": 0.2}
-SMALL_FOREST = Cut(trees=15, max_depth=5)
+SMALL_BOOSTING = credit_risk.RISK_MODEL._replace(trees=8, max_depth=3, learning_rate=0.2)
+SMALL_FOREST = Forest(trees=15, max_depth=5)
 
 
 def pairwise_auc(rows) -> float:
@@ -186,9 +185,9 @@ def test_risk_model_from_preparation_to_scoring(spark, medium_data, tmp_path):
     rows = credit_risk.train_model(spark, medium_data, tmp_path, SMALL_BOOSTING).toPandas()
     auc = pairwise_auc(rows[rows.split == "test"])
     assert auc >= 0.75 and read_report(tmp_path, "metrics")["auc"] == pytest.approx(auc)
-    pipeline, settings = credit_risk.load_model(spark, f"{tmp_path}/model")
-    assert "region_North" in settings["features"]
-    assert len(settings["features"]) == pipeline.stages[-1].numFeatures
+    features = read_report(tmp_path / "model", "settings")["features"]
+    assert "region_North" in features
+    assert len(features) == len(credit_risk.load_model(spark, f"{tmp_path}/model").trees.inputs)
 
     scores = credit_risk.score_with_saved_model(spark, medium_data, tmp_path).toPandas()
     accepted = credit_risk.request_validation(spark, medium_data).where(F.col("accepted"))
@@ -199,7 +198,7 @@ def test_risk_model_from_preparation_to_scoring(spark, medium_data, tmp_path):
 
 
 def test_tracked_run_on_hostile_rows(spark, odd_data, tmp_path):
-    params = credit_risk.RISK_MODEL | {"maxIter": 2, "maxDepth": 2}
+    params = credit_risk.RISK_MODEL._replace(trees=2, max_depth=2)
     (run,) = credit_risk.tracked_run(spark, odd_data, tmp_path, params).collect()
     labelled = default_models.split_and_folds(spark, odd_data).count()
     assert (run.status, run.n_estimators, run.labelled_rows) == ("FINISHED", 2, labelled)
@@ -207,30 +206,32 @@ def test_tracked_run_on_hostile_rows(spark, odd_data, tmp_path):
     assert run.run_id in read_lines(tmp_path / "artifacts" / run.run_id / "summary.md")[0]
 
 
-@pytest.mark.parametrize(
-    ("losses", "stop"), [([3, 2, 2, 2, 1], 4), ([3, 4, 2, 5, 1, 1], None), ([1, 2, 3, 0], 3)]
-)
-def test_patience_counts_from_the_first_lowest_loss(losses, stop):
-    assert default_models.patience_runs_out(losses, 2) == stop
-
-
 def test_early_stopping_keeps_the_model_with_the_lowest_loss(spark, medium_data):
-    params = default_models.BOOSTING | {"maxIter": 40, "maxDepth": 2, "stepSize": 0.4}
-    history = default_models.early_stopping(spark, medium_data, params, patience=2).toPandas()
+    params = default_models.LONG_BOOSTING._replace(max_depth=2, learning_rate=0.4, patience=2)
+    history = default_models.early_stopping(spark, medium_data, params).toPandas()
     (best,) = history[history.is_best].itertuples()
     assert list(history.boost_round) == list(range(1, best.boost_round + 3))
     assert best.val_loss == history.val_loss.min() and best.test_auc >= 0.75
 
 
-def test_the_first_trees_score_like_a_model_of_only_those(spark, small_data):
-    rows = default_models.risk_rows(spark.read.parquet(f"{small_data}/credit_applications.parquet"))
-    booster = GBTClassifier(labelCol="y_true", maxDepth=3)
-    short, long = [booster.setMaxIter(trees).fit(rows) for trees in (3, 5)]
-    scored = short.transform(rows)
-    auc = BinaryClassificationEvaluator(labelCol="y_true", numBins=0).evaluate(scored)
-    assert default_models.aucs_of_first_trees(long, rows, [3]) == pytest.approx([auc])
-    loss = np.mean([-np.log(row.probability[row.y_true]) for row in scored.collect()])
-    assert loss == pytest.approx(long.evaluateEachIteration(rows)[2] / 2)
+def test_published_trees_add_up_and_leave_an_input_out(spark, medium_data, tmp_path):
+    settings = default_models.BASELINE_BOOSTING._replace(trees=6)
+    rows = default_models.tree_table(spark, medium_data, tmp_path, settings).collect()
+    nodes = {(row.tree, row.node): row for row in rows}
+    train_rows = default_models.split_and_folds(spark, medium_data).dropna().count()
+    for (tree, number), node in nodes.items():
+        if number == 1:
+            assert node.n_rows == pytest.approx(0.9 * train_rows, rel=0.03)
+            assert len({row.feature for row in rows if row.tree == tree} - {None}) <= 6
+        if node.feature is None:
+            assert node.leaf_value == pytest.approx(-0.05 * node.grad / (node.hess + 1))
+            assert (node.threshold, node.missing_left) == (None, None) and number < 32
+            continue
+        sums = np.array([nodes[tree, 2 * number + side][5:8] for side in (0, 1)])
+        assert tuple(sums.sum(axis=0)) == node[5:8] and node.leaf_value is None
+        _, grad, hess = sums.T
+        assert hess.min() >= 1 and (grad**2 / (hess + 1)).sum() > node.grad**2 / (node.hess + 1)
+    assert read_report(tmp_path, "test_metrics")["roc_auc"] >= 0.75
 
 
 def test_weighting_the_rare_class_raises_recall(spark, medium_data):
@@ -261,11 +262,11 @@ def test_classifier_comparison(spark, medium_data):
 
 def test_each_tuning_stage_starts_from_the_last_winner(spark, medium_data):
     stages = {
-        "count": (2, {"maxIter": [1, 5], "stepSize": [0.2]}),
-        "shape": (2, {"maxDepth": [1, 3]}),
+        "count": (2, {"trees": [1, 5], "learning_rate": [0.2]}),
+        "shape": (2, {"max_depth": [1, 3]}),
     }
     trials = default_models.staged_tuning(spark, medium_data, stages)
-    rows = trials.withColumn("trees", F.get_json_object("params", "$.maxIter")).toPandas()
+    rows = trials.withColumn("trees", F.get_json_object("params", "$.trees")).toPandas()
     assert list(rows.trees[rows.is_best]) == ["5", "5"]
     assert list(rows.is_best) == list(rows.cv_auc == rows.groupby("stage").cv_auc.transform("max"))
     (test_auc,) = rows.test_auc.dropna()
@@ -282,7 +283,7 @@ def test_grade_forest(spark, medium_data, tmp_path):
 @pytest.mark.parametrize(
     ("job", "settings"),
     [
-        (loan_amounts.boosted_regression, SMALL_BOOSTING),
+        (loan_amounts.boosted_regression, SMALL_BOOSTING._replace(loss="squared")),
         (
             loan_amounts.forest_search,
             {
@@ -290,7 +291,7 @@ def test_grade_forest(spark, medium_data, tmp_path):
                 "max_depth": [1, 5],
                 "min_split_rows": [2],
                 "min_leaf_rows": [1],
-                "split_features": ["sqrt"],
+                "split_inputs": ["sqrt"],
             },
         ),
     ],
@@ -304,12 +305,12 @@ def test_tree_models_explain_loan_amounts(spark, medium_data, tmp_path, job, set
 
 
 def test_requests_are_scored_by_a_freshly_trained_model(spark, small_data):
-    scores = credit_risk.score_requests(spark, small_data, params=SMALL_BOOSTING).toPandas()
+    scores = credit_risk.score_requests(spark, small_data, settings=SMALL_BOOSTING).toPandas()
     assert len(scores) and scores.request_id.is_unique and scores.score.between(0, 1).all()
 
 
 def test_grid_numbers_and_ranks_every_combination(spark, medium_data, tmp_path):
-    params = default_models.GRID_BOOSTING | {"maxIter": 3}
+    params = default_models.GRID_BOOSTING._replace(trees=3)
     rows = sorted(default_models.parameter_grid(spark, medium_data, tmp_path, params).collect())
     grid = [(d, rate, share) for d in (2, 4, 6) for rate in (0.03, 0.1) for share in (0.7, 1)]
     assert [row[:4] for row in rows] == [(n, *setting) for n, setting in enumerate(grid, 1)]
@@ -319,13 +320,6 @@ def test_grid_numbers_and_ranks_every_combination(spark, medium_data, tmp_path):
     assert [row["candidate"] for row in reported] == [row.candidate for row in ranked[:5]]
 
 
-def test_the_second_fit_reaches_past_the_lowest_loss():
-    rounds = np.arange(2000)
-    losses = 0.4 + 0.1 * np.exp(-rounds / 90) + 4e-5 * rounds
-    stop = default_models.patience_runs_out(losses, 60)
-    assert 180 < stop <= default_models.expected_stop(losses[:180], 60) < 2 * stop
-
-
 def few_applications(spark, data_dir: str, folder, **changes) -> str:
     rows = spark.read.parquet(f"{data_dir}/credit_applications.parquet").head(120)
     return write_table(folder, "credit_applications", [row.asDict() | changes for row in rows])
@@ -333,13 +327,13 @@ def few_applications(spark, data_dir: str, folder, **changes) -> str:
 
 def test_trees_split_even_a_small_table(spark, small_data, tmp_path):
     data = few_applications(spark, small_data, tmp_path)
-    rows = default_models.feature_importance(spark, data, SMALL_BOOSTING | {"maxIter": 3})
+    rows = default_models.feature_importance(spark, data, SMALL_BOOSTING._replace(trees=3))
     assert rows.toPandas().gain_share.sum() == pytest.approx(1)
 
 
 def test_one_class_gives_no_splits_and_no_auc(spark, small_data, tmp_path):
     data = few_applications(spark, small_data, tmp_path, defaulted=0)
-    rows = default_models.feature_importance(spark, data, SMALL_BOOSTING | {"maxIter": 1})
+    rows = default_models.feature_importance(spark, data, SMALL_BOOSTING._replace(trees=1))
     assert_rows(rows.select("split_count", "gain_share", "auc_drop"), [(0, 0, None)] * 7)
 
 
@@ -360,7 +354,7 @@ def test_training_without_labelled_rows_stops_with_a_message(spark, tmp_path, jo
 
 
 def test_the_jobs_default_to_full_size_ensembles():
-    def default(job, name: str = "params"):
+    def default(job, name: str = "settings"):
         return inspect.signature(job).parameters[name].default
 
     boosted = {
@@ -370,18 +364,20 @@ def test_the_jobs_default_to_full_size_ensembles():
         default_models.early_stopping: (2000, 4, 0.03),
         default_models.imbalance_weighting: (300, 4, 0.05),
         default_models.feature_importance: (300, 4, 0.05),
-        default_models.parameter_grid: (250, None, None),
+        default_models.tree_table: (300, 4, 0.05),
         loan_amounts.boosted_regression: (500, 4, 0.05),
     }
     for job, expected in boosted.items():
-        assert tuple(map(default(job).get, ["maxIter", "maxDepth", "stepSize"])) == expected
-    assert default(default_models.classifier_comparison, "boosting")["maxIter"] == 400
-    assert default(default_models.classifier_comparison, "forest") == Cut(500, 30, 2)
-    assert default(loan_grades.forest_classifier, "size") == Cut(500, 30, 2)
+        assert default(job)[:3] == expected
+    assert default(default_models.classifier_comparison, "boosting").trees == 400
+    assert default(default_models.parameter_grid) == Boosting(trees=250, input_share=0.9)
+    assert default(default_models.classifier_comparison, "forest") == Forest(500, None, 2, 1)
+    assert default(loan_grades.forest_classifier, "forest") == Forest(500, None, 2, 1)
 
     stages = list(default(default_models.staged_tuning, "stages").values())
     assert [draws for draws, _ in stages] == [10, 12, 12]
-    assert stages[0][1]["maxIter"] == [200, 300, 500, 800] and stages[0][1]["stepSize"][0] == 0.01
-    settings = loan_amounts.draw_forest_settings(default(loan_amounts.forest_search, "space"))
-    assert len({tuple(setting.values()) for setting in settings}) == 20
-    assert {setting["trees"] for setting in settings} == {200, 300, 500, 800}
+    assert stages[0][1]["trees"] == [200, 300, 500, 800]
+    assert stages[0][1]["learning_rate"][0] == 0.01
+    settings = loan_amounts.draw_forests(default(loan_amounts.forest_search, "space"))
+    assert len(set(settings)) == 20
+    assert {setting.trees for setting in settings} == {200, 300, 500, 800}
