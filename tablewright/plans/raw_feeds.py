@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.json_records import DECIMAL_NUMBER, json_object
+from tablewright.operators.ordered import over_order, position
 from tablewright.operators.parallelism import run_concurrently, spread_over_cores
 from tablewright.sources.folders import find_paths, output_folder, scratch_folder
 from tablewright.sources.schemas import RAW_LINES
@@ -42,19 +43,28 @@ LOG_FIELDS = {
 
 # So many rows does a typical reader look at before it settles on the column types.
 SNIFFED_ROWS = 200
+PART_LINES = 1_000_000
 
 
-def restore_files(archive: DataFrame, feed: str, landing_dir: str) -> None:
-    """Write each archived file of a feed as it came: in one piece, and line by line in order.
+def restore_files(
+    archive: DataFrame, feed: str, landing_dir: str, part_lines: int = PART_LINES
+) -> None:
+    """Write each archived file of a feed line by line in order, cut into parts that fit a task.
 
-    A file gets a subfolder of `<landing_dir>/<feed>` that is named after it.
+    A file gets a subfolder of `<landing_dir>/<feed>` that is named after it, with one numbered
+    subfolder per part. Every part of a CSV file begins with the header.
     """
+    lines = archive.where(F.col("feed") == feed).select("file_name", "line_id", "line")
+    row, line = F.col("row"), F.col("line")
+    needs_header = (row > 0) & (row % part_lines == 0) & F.lit(feed == "users_csv")
+    written = F.when(needs_header, F.concat(F.lit(f"{CSV_HEADER}\n"), line)).otherwise(line)
     (
-        archive.where(F.col("feed") == feed)
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
+        over_order(lines, ["file_name"], ["line_id"], row=position())
+        .withColumn("part", F.floor(row / part_lines))
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", "row")
+        .select("file_name", "part", written)
+        .write.partitionBy("file_name", "part")
         .text(f"{landing_dir}/{feed}")
     )
 

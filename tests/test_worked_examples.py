@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import (
+    image_analysis,
     loan_exploration,
+    orders_and_stock,
     price_series,
     raw_feeds,
     retrieval,
+    review_texts,
     run_tracking,
     salaries,
     sales,
@@ -224,5 +227,144 @@ def test_archived_files_are_restored_whole_and_in_order(table, tmp_path):
     archive = table(SCHEMAS["raw_lines"], *lines).repartition(4)
     raw_feeds.restore_files(archive, "users_csv", str(tmp_path))
     for first in (0, 1):
-        restored = read_lines(tmp_path / "users_csv" / f"file_name={first}.csv")
+        restored = read_lines(tmp_path / "users_csv" / f"file_name={first}.csv" / "part=0")
         assert restored == [f"line {n}" for n in range(first, 20, 2)]
+
+
+def test_a_large_file_is_restored_in_parts_that_each_have_the_header(table, tmp_path, large):
+    lines = [raw_feeds.CSV_HEADER, *(f"U{n}" for n in range(1, 250))]
+    rows = [(7 * n, "users_csv", "big.csv", line) for n, line in enumerate(lines)]
+    archive = table(SCHEMAS["raw_lines"], *rows).repartition(4)
+    raw_feeds.restore_files(archive, "users_csv", str(tmp_path), part_lines=100)
+    parts = [read_lines(tmp_path / f"users_csv/file_name=big.csv/part={n}") for n in range(3)]
+    assert parts == [lines[:100], [lines[0], *lines[100:200]], [lines[0], *lines[200:]]]
+
+
+def test_cube_tells_a_missing_value_from_a_total_and_scans_the_orders_once(spark, tmp_path):
+    products = [{"product_id": 1, "category": "Toys", "cost_price": 1.0, "sell_price": 10.0}]
+    write_table(tmp_path, "shop_products", products)
+    write_table(tmp_path, "shop_customers", [{"customer_id": 1, "country": "DE"}, (2,)])
+    day = date(2024, 7, 1)
+    orders = [(1, 1, 1, day, 1, 0.0), (2, 2, 1, day, 2, 0.0), (3, 9, 1, None, 6, 0.0)]
+    orders += [(4, 9, 8, day, None, 0.0), (5, 1, 1, day, 0, 0.0)]
+    cube = sales.sales_cube(spark, write_table(tmp_path, "shop_orders", orders))
+    rows = {row[:6]: row[6:] for row in cube.collect()}
+    assert len(rows) == 3 + 3 * 3 + 3 * 2 + 1
+    assert rows["DE", "Toys", "2024-Q3", False, False, False] == (2, 3, 30, 15)
+    assert rows[None, None, None, True, True, True] == (4, 9, 90, 30)
+    assert rows[None, None, None, False, True, True] == (2, 6, 60, 60)
+    assert rows[None, None, None, True, False, True] == (1, 0, 0, None)
+    assert rows[None, None, None, True, True, False] == (1, 6, 60, 60)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [order_id") == 1
+    assert sales.sales_cube(spark, write_table(tmp_path, "shop_orders", [])).isEmpty()
+
+
+def test_any_condition_can_be_given_as_text_and_nan_never_meets_one(spark, tmp_path):
+    incomes = [10.0, NAN, None, INF, 1.0]
+    rows = [{"application_id": n, "income": x, "region": "North"} for n, x in enumerate(incomes)]
+    data = write_table(tmp_path, "credit_applications", rows)
+
+    def extracted(condition: str) -> list[int]:
+        found = loan_exploration.condition_extract(spark, data, condition)
+        return sorted(row.application_id for row in found.collect())
+
+    assert extracted("income > 5") == [0, 3]
+    assert extracted("region == 'north' or (2 * income <= 2 and region != 'East')") == [4]
+    problems = {"income >": "malformed", "wage > 1": "no column `wage`", "age + 1": "no valid"}
+    for condition, message in problems.items():
+        with pytest.raises(ValueError, match=message):
+            extracted(condition)
+
+
+def test_daily_panel_fills_quiet_days_and_restarts_its_total_each_year(spark, tmp_path):
+    first = date(2023, 12, 30)
+    orders = [(0, 7), (2, 1), (2, 1), (3, -4), (7, 14), (8, 5)]
+    rows = [(n, 1, 1, first + timedelta(days), units) for n, (days, units) in enumerate(orders)]
+    panel = orders_and_stock.daily_sales_panel(spark, write_table(tmp_path, "shop_orders", rows))
+    days = [first + timedelta(n) for n in range(9)]
+    units, totals = [7, 0, 2, 0, 0, 0, 0, 14, 5], [7, 7, 2, 2, 2, 2, 2, 16, 21]
+    means, changes = [None] * 6 + [9 / 7, 16 / 7, 3], [None] * 7 + [100, None]
+    assert_rows(panel, zip(days, units, means, [None] * 9, totals, changes))
+
+
+def test_salary_statistics_with_tied_top_earners_and_a_group_without_salaries(spark, tmp_path):
+    names = ["row_no", "emp_id", "dept", "salary", "bonus", "rating"]
+    staff = [(2, 20, "Eng", 70, 5, 4.0), (1, 10, "Eng", 70, None, NAN), (3, 30, "Eng", 10, 1, 4.5)]
+    staff += [(4, 40, "Eng", None, None, 3.9), (5, 50, None, None, None, 5.0)]
+    data = write_table(tmp_path, "employees", [dict(zip(names, row)) for row in staff])
+    expected = [
+        ("Eng", None, 4, 50, 70, math.sqrt(1200), 10, 70, 6, 10, 2, 0.5, 40, 40),
+        (None, None, 1, None, None, None, None, None, 0, None, 1, 1, None, None),
+    ]
+    assert_rows(salaries.salary_statistics(spark, data), expected)
+
+
+def test_whiskers_end_at_salaries_but_never_inside_the_box(spark, tmp_path):
+    levels = {"Mid": [1, 50, 52, 54, 60], "Senior": [0, 100, 100, 100], "Junior": [7], None: [1]}
+    staff = [{"job_level": level, "salary": pay} for level, own in levels.items() for pay in own]
+    expected = [
+        ("Mid", 5, 50, 52, 54, 50, 60, 1, 0),
+        ("Senior", 4, 75, 100, 100, 75, 100, 1, 0),
+        ("Junior", 1, 7, 7, 7, 7, 7, 0, 0),
+    ]
+    data = write_table(tmp_path, "employees", staff)
+    assert_rows(salaries.salary_box_plot(spark, data), expected)
+
+
+def test_each_fill_strategy_on_leading_inner_and_trailing_gaps(spark, tmp_path):
+    prices = [None, 2.0, NAN, 8.0, INF]
+    quotes = [(n, 1, datetime(2024, 1, 1), price) for n, price in enumerate(prices)]
+    data = write_table(tmp_path, "price_history", [*quotes, (9, 2, datetime(2024, 1, 1), None)])
+    filled = {
+        "drop": (2, 5, math.sqrt(18)),  # 2 8
+        "median": (5, 5, math.sqrt(18 / 4)),  # 5 2 5 8 5
+        "ffill_bfill": (5, 4.4, math.sqrt(43.2 / 4)),  # 2 2 2 8 8
+        "interpolate": (4, 5.75, math.sqrt(24.75 / 3)),  # 2 5 8 8
+    }
+    expected = [(1, name, *figures) for name, figures in filled.items()]
+    expected += [(2, name, 0, None, None) for name in filled]
+    assert_rows(price_series.fill_strategies(spark, data), expected)
+
+
+def test_a_late_line_changes_the_types_that_the_first_ones_suggest(spark, tmp_path):
+    lines = [raw_feeds.CSV_HEADER, "", *['U1,2024-02-29, -3 ,"A, B",5,N/A'] * 200]
+    lines += ["7,2023-02-29,4.5,,much"]
+    rows = [(n, "users_csv", "a.csv", line) for n, line in enumerate(lines)]
+    found = raw_feeds.schema_inference(spark, write_table(tmp_path, "raw_lines", rows))
+    expected = [
+        ("user_id", 201, 1, 1, 0, "string", "string"),
+        ("signup_date", 201, 0, 0, 200, "string", "date"),
+        ("age", 201, 200, 201, 0, "double", "bigint"),
+        ("city", 200, 0, 0, 0, "string", "string"),
+        ("income", 201, 200, 200, 0, "string", "bigint"),
+        ("is_paid", 0, 0, 0, 0, "string", "string"),
+    ]
+    assert_rows(found.drop("file_name"), expected)
+
+
+def test_reviews_are_encoded_by_the_vocabulary_of_the_train_rows(spark, tmp_path):
+    texts = ["Good, GOOD café!", "b2 " * 32 + "late", *[None] * 6, "late new", "caf"]
+    reviews = [(n, text, n % 2) for n, text in enumerate(texts)]
+    found = review_texts.encoded_dataset(spark, write_table(tmp_path, "reviews", reviews[::-1]))
+    ids, lengths = [[2, 2, 3], [4] * 32, *[[]] * 6, [5, 1], [3]], [3, 33, *[0] * 6, 2, 1]
+    splits, padded = ["train"] * 8 + ["val", "test"], [(own + [0] * 32)[:32] for own in ids]
+    assert_rows(found, zip(range(10), splits, [0, 1] * 5, padded, lengths))
+
+
+def test_contrastive_loss_when_two_captions_are_the_same(spark, tmp_path):
+    east, north = [3.0] + [0.0] * 63, [0.0, 2.0] + [0.0] * 62
+    pairs = [(1, 1, 0, east, east), (2, 1, 0, north, east), (3, 1, 0, [0.0] * 64, east)]
+    pairs += [(n, 2, 0, east, north) for n in range(10, 43)]
+    found = retrieval.contrastive_batch_loss(spark, write_table(tmp_path, "image_pairs", pairs))
+    text_loss = math.log(1 + math.exp(-1 / 0.07)) + 1 / 0.07 / 2
+    first = (1, 0, 2, math.log(2), text_loss, (math.log(2) + text_loss) / 2)
+    assert_rows(found, [first, (2, 0, 32, *[math.log(32)] * 3), (2, 1, 1, 0, 0, 0)])
+
+
+def test_boxes_overlap_unless_they_only_touch_or_are_invalid(spark, tmp_path):
+    corners = [(0, 0, 2, 2), (1, 1, 3, 3), (2, 0, 4, 1), (2, 2, 0, 0), (0, 0, 2, 2), (0, 0, 9, NAN)]
+    boxes = [(*box, 0.5, n) for n, box in enumerate(corners)]
+    images = [{"pair_id": 1, "boxes": boxes}, {"pair_id": 2, "boxes": boxes[:1]}, {"pair_id": 3}]
+    found = image_analysis.box_overlaps(spark, write_table(tmp_path, "image_pairs", images))
+    assert_rows(found, [(1, 0, 1, 1, 1 / 7), (1, 0, 4, 4, 1), (1, 1, 4, 1, 1 / 7)])
