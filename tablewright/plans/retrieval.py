@@ -4,7 +4,7 @@ No pair of vectors ever becomes a row. Spark cuts the vectors into tiles of boun
 similarities exist only inside one matrix product per tile, which emits `k` rows per query. For
 the searches, queries and candidates are tables with an `id` and a non-zero `vector`.
 
-A group of more candidates than a tile holds is first divided into cells of nearby vectors. A query
+A group of more candidates than a tile holds is first divided into cells by k-means. A query
 then meets only the cells that could still improve on what its own cell gave it. This is exact.
 """
 
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ _QUERIES_PER_PRODUCT = 64
 _PROBE_QUERIES = 400
 _MAX_HASH_TABLES = 256
 _FEWEST_BUCKETS = 16
-_BALLS_PER_CELL = 16
+# The centres of cells are fitted in a few rounds, to about this many sampled candidates per cell.
+_FITTING_ROUNDS = 2
+_FITTING_ROWS = 64
 # A bound on a cosine is widened by this much, far more than rounding can move it.
 _BOUND_SLACK = 1e-5
 
@@ -172,7 +176,7 @@ def _cover_with_balls(cell: pa.Table) -> pa.Table:
     """
     points = _unit_rows(cell["vector"])
     seeds, closeness, owners = [], np.full(len(points), -np.inf), np.zeros(len(points), int)
-    while len(seeds) < _BALLS_PER_CELL and closeness.min() < 1 - _BOUND_SLACK:
+    while len(seeds) < 2 * math.sqrt(len(points)) and closeness.min() < 1 - _BOUND_SLACK:
         seeds.append(closeness.argmin())
         cosines = points @ points[seeds[-1]]
         owners[cosines > closeness] = seeds[-1]
@@ -208,19 +212,49 @@ def _cells_within_reach(tile: pa.Table, keys: Sequence[str]) -> pa.Table:
     return queries.select([*keys, "id"]).take(asked).append_column("cell", pa.array(cells[reached]))
 
 
-def _winners_by_cells(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) -> DataFrame:
-    """Search large groups cell by cell. Rows marked `is_pivot` are the centres of the cells."""
-    is_query, cell_keys = F.col("is_query"), [*keys, "cell"]
-    roles = vectors.select(*keys, "id", "vector", is_query.alias("asks"), "is_pivot")
+def _place_in_cells(
+    vectors: DataFrame, centres: DataFrame, keys: Sequence[str], tile_rows: int
+) -> DataFrame:
+    """Give each vector the id of its group's closest centre as its `cell`."""
+    roles = vectors.select(*keys, "id", "vector", F.col("is_query").alias("asks"))
     homing = roles.withColumn("is_query", F.lit(True)).unionByName(
-        roles.where(F.col("is_pivot")).withColumn("is_query", F.lit(False))
+        centres.withColumns({"asks": F.lit(False), "is_query": F.lit(False)})
     )
     homes = (
-        _tile_winners(homing.drop("is_pivot"), keys, 1, tile_rows)
+        _tile_winners(homing, keys, 1, tile_rows)
         .groupBy(*keys, F.col("query_id").alias("id"), F.col("query_asks").alias("is_query"))
         .agg(F.max(F.struct("score", "match_id"))["match_id"].alias("cell"))
     )
-    placed = vectors.drop("is_pivot").join(homes, [*keys, "id", "is_query"]).checkpoint()
+    return vectors.join(homes, [*keys, "id", "is_query"])
+
+
+def _fit_centres(vectors: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """Run k-means on the candidates with a low `lot`, starting from those whose lot is 0.
+
+    Poor centres would make the search slower, never wrong.
+    """
+    sample = vectors.where(F.col("lot") < _FITTING_ROWS).checkpoint()
+    centres = sample.where(F.col("lot") == 0).select(*keys, "id", "vector")
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
+    has_direction = F.exists("mean", lambda entry: entry != 0)
+    centre = F.when(has_direction, F.col("mean")).otherwise(F.col("member")).alias("vector")
+    for _ in range(_FITTING_ROUNDS):
+        centres = (
+            _place_in_cells(sample, centres, keys, tile_rows)
+            .groupBy(*keys, "cell")
+            .agg(mean.cast(vectors.schema["vector"].dataType), F.first("vector"))
+            .toDF(*keys, "id", "mean", "member")
+            .select(*keys, "id", centre)
+            .checkpoint()
+        )
+    return centres
+
+
+def _winners_by_cells(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) -> DataFrame:
+    """Search large groups cell by cell. Candidates have a random `lot` below the size of a cell."""
+    is_query, cell_keys = F.col("is_query"), [*keys, "cell"]
+    centres = _fit_centres(vectors, keys, tile_rows)
+    placed = _place_in_cells(vectors.drop("lot"), centres, keys, tile_rows).checkpoint()
     queries, candidates = placed.where(is_query), placed.where(~is_query)
 
     closest_first = Window.partitionBy(*keys, "query_id").orderBy(F.desc("score"), "match_id")
@@ -266,13 +300,13 @@ def _closest(vectors: DataFrame, keys: Sequence[str], k: int, tile_rows: int) ->
     else:
         salted, large_groups = salt_hot_keys(vectors, large_groups, keys)
         small = salted.join(large_groups, [*keys, "salt"], "left_anti").select(*vectors.columns)
-        # Every vector meets every pivot, so cells grow once there would be more of them than rows
+        # Every vector meets every centre, so cells grow once there would be more of them than rows
         # in one.
         cell_rows = F.greatest(F.lit(tile_rows), F.floor(F.sqrt("rows")))
-        is_drawn = F.pmod(F.xxhash64(F.lit(SEED), "id"), cell_rows) == 0
-        is_pivot = ~is_query & (is_drawn | (F.col("id") == F.col("first_id")))
+        lot = F.pmod(F.xxhash64(F.lit(SEED), "id"), cell_rows)
+        lot = F.when(~is_query, F.when(F.col("id") == F.col("first_id"), 0).otherwise(lot))
         large = salted.join(large_groups, [*keys, "salt"])
-        large = large.select(*vectors.columns, is_pivot.alias("is_pivot")).checkpoint()
+        large = large.select(*vectors.columns, lot.alias("lot")).checkpoint()
         winners = _tile_winners(small, keys, k, None).unionByName(
             _winners_by_cells(large, keys, k, tile_rows)
         )

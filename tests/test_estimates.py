@@ -88,7 +88,9 @@ def test_exact_neighbors_do_not_depend_on_the_tiles(table, tile_rows):
     assert_rows(found.select("query_id", "place", "match_id"), expected)
 
 
-def test_work_on_a_clustered_gallery_grows_far_slower_than_its_pairs(table, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Every pair of vectors that a search multiplies is added to the last entry of this list."""
     compare, compared = retrieval._tile_winners, []
 
     def counting(vectors, keys, *arguments):
@@ -97,6 +99,26 @@ def test_work_on_a_clustered_gallery_grows_far_slower_than_its_pairs(table, monk
         return compare(vectors, keys, *arguments)
 
     monkeypatch.setattr(retrieval, "_tile_winners", counting)
+    return compared
+
+
+def test_the_sample_vectors_as_one_gallery_are_searched_exactly_in_a_third_of_their_pairs(
+    spark, samples, compared
+):
+    pairs = spark.read.parquet(f"{samples}/sf0.1/image_pairs.parquet")
+    texts, images = (
+        pairs.where(retrieval.is_usable(name)).select("pair_id", name).toDF("id", "vector")
+        for name in ("text_vec", "image_vec")
+    )
+    results = []
+    for tile_rows in (10_000, 200):
+        compared.append(0)
+        found = exact_neighbors(texts, images, 3, tile_rows)
+        results.append(sorted(found.select("query_id", "place", "match_id").collect()))
+    assert results[0] == results[1] and compared[1] < compared[0] / 3
+
+
+def test_work_on_a_clustered_gallery_grows_far_slower_than_its_pairs(table, compared):
     rng = np.random.default_rng(0)
     schema = f"pair_id long, gallery_id long, label int, image_vec {VECTOR}, text_vec {VECTOR}"
     for clusters in (20, 40):
