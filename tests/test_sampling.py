@@ -8,6 +8,7 @@ import pytest
 
 from tablewright.operators.training import random_split
 from tablewright.plans.default_models import split_and_folds
+from tablewright.plans.image_analysis import epoch_augmentation
 from tablewright.plans.review_texts import epoch_batches
 from tablewright.plans.salaries import bootstrap_sample
 from tests.comparison import assert_rows
@@ -64,3 +65,28 @@ def test_bootstrap_draws_as_many_rows_as_there_are(spark, medium_data):
 @pytest.mark.parametrize(("rows", "drawn"), [([(7, 1)], [(7, 1, None, 1)]), ([], [])])
 def test_bootstrap_of_one_row_or_none(spark, tmp_path, rows, drawn):
     assert_rows(bootstrap_sample(spark, write_table(tmp_path, "employees", rows)), drawn)
+
+
+def test_every_epoch_shifts_and_mirrors_the_train_images_anew(spark, tmp_path):
+    pixels = np.random.default_rng(0).integers(0, 256, (200, 3, 4, 4))
+    images = [
+        {"pair_id": n, "label": n % 10, "pixels": image.ravel().tolist()}
+        for n, image in enumerate(pixels)
+    ]
+    flaws = [{"label": 10}, {"label": None}, {"pixels": [1] * 47}, {"pixels": [1] * 47 + [None]}]
+    images += [images[0] | {"pair_id": -1 - n} | flaw for n, flaw in enumerate(flaws)]
+    rows = epoch_augmentation(spark, write_table(tmp_path, "image_pairs", images)).collect()
+    expected = [(n, epoch, n % 10) for n in range(200) for epoch in range(1, 9)]
+    assert sorted(row[:3] for row in rows) == expected
+    for row in rows:
+        padded = np.pad(pixels[row.pair_id], [(0, 0), (1, 1), (1, 1)])
+        moved = padded[:, 1 + row.dy : 5 + row.dy, 1 + row.dx : 5 + row.dx]
+        mirrored = moved[:, :, ::-1] if row.flipped else moved
+        assert row.augmented == ((mirrored / 255 - 0.5) / 0.5).ravel().tolist()
+
+    assert Counter(row[4:7] for row in rows if row.split == "val") == {(0, 0, False): 20 * 8}
+    moves = Counter(row[4:7] for row in rows if row.split == "train")
+    assert len(moves) == 18 and all(abs(n - 80) < 40 for n in moves.values())
+    with as_if_large(spark):
+        reversed_table = write_table(tmp_path, "image_pairs", images[::-1])
+        assert sorted(epoch_augmentation(spark, reversed_table).collect()) == sorted(rows)

@@ -5,13 +5,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import FileSystem
 from pyspark.sql import functions as F
 
 from tablewright.sources.folders import (
     CHECKPOINT_SETTING,
+    arrow_uri,
     has_quoted_line_breaks,
     output_folder,
     shared_folder,
+    temporary_folder,
 )
 from tablewright.sources.schemas import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tablewright.sources.stores import UpsertTable
@@ -63,6 +66,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_temporary_folder_goes_with_its_block(spark):
+    with temporary_folder(spark) as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+    assert Path(folder).parent.exists() and not Path(folder).exists()
+
+
+def test_paths_are_named_as_pyarrow_knows_them(spark):
+    assert arrow_uri(spark, "s3a://bucket/a store") == "s3://bucket/a%20store"
+    assert arrow_uri(spark, "hdfs://name-node:8020/store") == "hdfs://name-node:8020/store"
+    assert FileSystem.from_uri(arrow_uri(spark, "/data/a store"))[1] == "/data/a store"
+
+
 def test_a_batch_counts_once_and_only_when_finished(spark, table, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), "a int", ["a"])
     assert stored.current_rows().isEmpty()

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tablewright.streaming import jobs
+from tablewright.plans import credit_risk
+from tablewright.streaming import credit_service, jobs
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.tables import settings, write_table
 
@@ -84,3 +86,43 @@ def test_a_folder_that_starts_with_one_file_takes_in_later_ones(spark, tmp_path)
         write_table(tmp_path, "employees", [{"row_no": row_no, "emp_id": 7}], part=str(row_no))
         people = jobs.first_employee_record(spark, str(tmp_path), tmp_path / "out")
     assert_rows(people.select("emp_id", "row_no", "times_seen"), [(7, 1, 2)])
+
+
+def test_credit_stream_scores_like_the_batch_job_and_moves_on_to_a_newer_model(
+    spark, small_data, tmp_path, monkeypatch
+):
+    data, output = str(tmp_path), f"{tmp_path}/out"
+    rows = shuffled_rows(small_data, "api_requests")
+    small = credit_risk.RISK_MODEL._replace(trees=3)
+    write_table(tmp_path, "api_requests", rows[0::3], part="first")
+    write_table(tmp_path, "api_requests", rows[1::3], part="second")
+    with pytest.raises(FileNotFoundError, match="Publish one first"):
+        credit_service.serve_requests(spark, data, output)
+    credit_service.publish_model(spark, small_data, output, small)
+    write = DataFrameWriter.parquet
+
+    def write_then_crash(writer, path):
+        write(writer, path)
+        if path.endswith("scores/batch=1"):
+            raise OSError("lost before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(DataFrameWriter, "parquet", write_then_crash)
+        credit_service.credit_scoring(spark, data, output)
+
+    credit_service.publish_model(spark, small_data, output, small._replace(learning_rate=0.5))
+    write_table(tmp_path, "api_requests", rows, part="third")
+    answers = credit_service.credit_scoring(spark, data, output)
+
+    checked = credit_risk.request_validation(spark, data, f"{tmp_path}/batch")
+    assert_rows(answers.select("request_id", "accepted"), checked.drop("failed_fields").collect())
+    rejects = spark.read.parquet(f"{output}/quarantine").drop("batch")
+    assert_rows(rejects, spark.read.parquet(f"{tmp_path}/batch/quarantine").collect())
+    accepted = spark.read.parquet(f"{tmp_path}/batch/accepted")
+    came_early = F.col("request_id").isin([row["request_id"] for row in rows[0::3] + rows[1::3]])
+    for version, is_own in ((1, came_early), (2, ~came_early)):
+        model = credit_risk.load_model(spark, f"{output}/models/{version}")
+        expected = credit_risk.score_accepted(accepted.where(is_own), model).drop("is_online")
+        found = answers.where(F.col("model_version") == version).select(*expected.columns)
+        assert not found.isEmpty()
+        assert_rows(found, expected.collect())
