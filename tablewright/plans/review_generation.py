@@ -7,15 +7,16 @@ the reviews meet the table as they meet a vocabulary.
 
 import sys
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.parallelism import spread_over_cores
+from tablewright.operators.parallelism import spread_over_cores, stage
 from tablewright.operators.training import SEED
 from tablewright.plans.review_texts import match_vocabulary, split_in_id_order
-from tablewright.sources.folders import find_paths, output_folder, scratch_folder
+from tablewright.sources.folders import find_paths, output_folder
 from tablewright.sources.schemas import REVIEWS
 
 CONTEXT_LENGTH = 6
@@ -37,6 +38,7 @@ def _target_grams(reviews: DataFrame) -> DataFrame:
         F.sequence(F.lit(2), F.char_length("text")),
         lambda first: F.array_join(F.slice("characters", first, CONTEXT_LENGTH + 1), ""),
     )
+    # Exploding a list of one keeps Spark from moving the split into the loop over the characters.
     return reviews.withColumn("characters", F.explode(F.array(characters))).select(
         "review_id", "split", F.posexplode_outer(grams).alias("offset", "token")
     )
@@ -115,20 +117,16 @@ def character_model(
     reviews = reviews.where(F.char_length("text") >= 2)
     split = F.when(split_in_id_order(reviews) == "train", "train").otherwise("test")
     targets = _target_grams(spread_over_cores(reviews, "review_id").withColumn("split", split))
-    folder = scratch_folder(spark)
-
-    def store(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     # Grams that occur only in test reviews are scored too, but count for nothing.
     in_train = F.count_if(F.col("split") == "train").alias("count")
-    grams = store(targets.groupBy("token").agg(in_train, F.count("*").alias("frequency")), "grams")
-    scored = None
+    grams = stage(targets.groupBy("token").agg(in_train, F.count("*").alias("frequency")))
+    scored, orders = None, []
     for length in range(1, CONTEXT_LENGTH + 2):
-        scored = store(_interpolate(grams, length, scored), f"orders/length={length}")
-    seen = spark.read.parquet(f"{folder}/orders").where(F.col("count") > 0)
-    model = seen.select("context", "character", "weight", "backoff")
+        scored = stage(_interpolate(grams, length, scored))
+        seen = scored.where(F.col("count") > 0)
+        orders.append(seen.select("context", "character", "weight", "backoff"))
+    model = reduce(DataFrame.union, orders)
     model.orderBy("context").write.mode("overwrite").parquet(f"{output_dir}/model")
 
     table = scored.select("token", "frequency", "probability", "best.character")
