@@ -1,6 +1,7 @@
 """The command line: run one job on an input folder, with its outputs in another."""
 
 import argparse
+import ast
 import importlib
 import inspect
 import logging
@@ -97,6 +98,20 @@ def _find_job(name: str) -> Job:
         raise argparse.ArgumentTypeError(f"there is no job named {name}") from None
 
 
+def _job_arguments(job: Job, assignments: Sequence[str]) -> dict:
+    """Read `name=value` as text for a job's text parameters, and as a literal for the others."""
+    parameters, arguments = inspect.signature(job).parameters, {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        default = parameters[name].default if name in parameters else None
+        if type(default) not in (str, int, float, tuple):
+            raise ValueError(f"The job has no text, number or list parameter named {name}.")
+        try:
+            arguments[name] = text if isinstance(default, str) else ast.literal_eval(text)
+        except (SyntaxError, ValueError):
+            raise ValueError(f"{name} must be written like {default!r}.") from None
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job named on the command line; the result is the exit status."""
     listing = [f"  {name:20} {job.__doc__.splitlines()[0]}" for name, job in COMMANDS.items()]
@@ -112,6 +127,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("--input", required=True, help="the folder that the job reads")
     parser.add_argument("--output", required=True, help="the folder for the job's outputs")
     parser.add_argument("--where", help="keep only the result rows that meet this SQL condition")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="set a job's parameter"
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -123,7 +141,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     writes_files = "output_dir" in inspect.signature(options.job).parameters
     try:
         output_dir = output_folder(spark, options.output, RESULT_FOLDER)
-        result = options.job(spark, options.input, *([output_dir] if writes_files else []))
+        folders = [options.input, output_dir] if writes_files else [options.input]
+        result = options.job(spark, *folders, **_job_arguments(options.job, options.set))
         if options.where:
             result = result.where(options.where)
     except (FileNotFoundError, FileExistsError, ValueError, AnalysisException) as error:

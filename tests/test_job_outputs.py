@@ -78,6 +78,7 @@ def test_sales_report_from_the_command_line_replaces_its_outputs(spark, tmp_path
         ("ingest-users", "Put the sign-up files"),
         ("credit-train", "Prepare the features first"),
         ("credit-score", "Train the model first"),
+        ("credit-serve", "Publish one first"),
     ],
 )
 def test_missing_input_stops_a_command_with_advice(spark, tmp_path, capsys, command, advice):
@@ -93,6 +94,17 @@ def test_any_job_runs_by_its_path(spark, small_data, tmp_path):
         cli.main(["no-such-job", *folders])
 
 
+def test_a_parameter_of_a_job_is_set_from_the_command_line(spark, small_data, tmp_path, capsys):
+    folders = ["--input", small_data, "--output", str(tmp_path)]
+    command = ["plans.loan_exploration.condition_extract", *folders, "--set", "columns=['age']"]
+    assert cli.main([*command, "--set", "condition=age == 40"]) == 0
+    stored = spark.read.parquet(str(tmp_path / cli.RESULT_FOLDER))
+    assert_rows(stored.drop("application_id").distinct(), [(40,)])
+    for mistake, advice in (("condition=age ==", "malformed"), ("limit=3", "named limit")):
+        assert cli.main([*command, "--set", mistake]) == 1
+        assert advice in capsys.readouterr().err
+
+
 def test_a_condition_given_as_text_filters_the_result(spark, small_data, tmp_path, capsys):
     command = ["plans.workforce.top_earners", "--input", small_data, "--output", str(tmp_path)]
     earners = workforce.top_earners(spark, small_data).collect()
