@@ -72,16 +72,14 @@ def _directory_level(
     )
 
 
-def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Add each row's `shard`, replacing a column of that name and keeping all others.
-
-    A shard is named `h` and its prefix, such as `h0110`; its overflow shards are `h0110-1` and on.
-    """
+def _assign(documents: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with their `shard`, and the bits of prefix that an even split would need."""
     shared_folder(documents.sparkSession)
     unsettled = documents.select(_address().alias("address"), _row_bytes().alias("n_bytes"))
     unsettled = unsettled.checkpoint()
     total_bytes = unsettled.agg(F.sum("n_bytes")).first()[0] or 0
-    first_depth, last_depth = 0, (total_bytes // max_bytes).bit_length() + SPARE_BITS
+    even_depth = (total_bytes // max_bytes).bit_length()
+    first_depth, last_depth = 0, even_depth + SPARE_BITS
 
     rows = documents.select(
         F.struct("*").alias("row"), _address().alias("address"), F.lit(None).alias("found")
@@ -117,14 +115,25 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     prefix = F.concat(F.lit("h"), F.substring(F.bin("bucket"), 2, HASH_BITS))
     shard = F.concat_ws("-", prefix, F.when(F.col("page") > 0, F.col("page")))
     columns = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() != "shard"]
-    return paged.select(*columns, shard.alias("shard"))
+    return paged.select(*columns, shard.alias("shard")), even_depth
+
+
+def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Add each row's `shard`, replacing a column of that name and keeping all others.
+
+    A shard is named `h` and its prefix, such as `h0110`; its overflow shards are `h0110-1` and on.
+    """
+    return _assign(documents, max_bytes)[0]
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
     """Write one Parquet file per shard to `shards`, and a `directory` of them, in a new folder."""
-    sharded = assign_shards(documents, max_bytes)
+    sharded, depth = _assign(documents, max_bytes)
+    # Hashing the names would give some tasks many shards. A prefix as the number gives each one.
+    prefix, page = (F.regexp_extract("shard", r"^h([01]*)-?(\d*)", group) for group in (1, 2))
+    task = F.conv(F.rpad(prefix, max(depth, 1), "0"), 2, 10).cast("int")
     (
-        sharded.repartition("shard")
+        sharded.repartitionById(2**depth, task + F.coalesce(page.try_cast("int"), F.lit(0)))
         .sortWithinPartitions("shard", "doc_id")
         .write.partitionBy("shard")
         .parquet(f"{path}/shards", compression="zstd")
