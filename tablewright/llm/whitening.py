@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tablewright.llm.columns import unpack_row
-from tablewright.operators.parallelism import stage_if_large
+from tablewright.operators.parallelism import stage
 from tablewright.sources.folders import scratch_folder
 
 BLOCK_VALUES = 2**19
@@ -43,9 +43,14 @@ REPORTED_COMPONENTS = 4
 
 
 def is_finite_vector(vector: Column) -> Column:
-    """Tell whether a vector is not null and has only finite entries."""
-    is_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-    return is_finite.eqNullSafe(True)
+    """Tell whether a vector is not null and has only finite entries.
+
+    Unlike `forall`, this runs in generated code. NaN counts as the largest value, and
+    `array_contains` gives null for a list that holds a null.
+    """
+    entries = vector.cast("array<double>")
+    is_bounded = F.coalesce(F.array_max(entries), F.lit(0.0)) < math.inf
+    return is_bounded & F.array_contains(entries, -math.inf).eqNullSafe(False)
 
 
 def _is_usable(vector: Column, dimensions: int) -> Column:
@@ -268,16 +273,16 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
     finite = embeddings.where(is_finite_vector(F.col("embedding")))
-    points = finite.select("vec_id", on_grid.alias("point"))
-    distinct = stage_if_large(points.select("point").distinct())
+    points = stage(finite.select("vec_id", on_grid.alias("point")))
+    distinct = stage(points.select("point").distinct())
     whitening = fit_whitening(distinct, "point", REPORTED_COMPONENTS)
 
     n, deviation = _exact_deviation(distinct, len(whitening.mean))
     # Two hashes, 128 bits in all, tell which whitened rows came from the same point.
     origin = F.struct(F.xxhash64("point"), F.xxhash64(F.lit(1), "point"))
     described = points.withColumns({"deviation": deviation, "origin": origin})
-    whitened = stage_if_large(whitening.transform(described, "point"))
-    _, spread = covariance(stage_if_large(whitened.dropDuplicates(["origin"])), "point")
+    whitened = stage(whitening.transform(described, "point"))
+    _, spread = covariance(stage(whitened.dropDuplicates(["origin"])), "point")
     identity_error = np.abs(spread - np.eye(len(spread))).max(initial=0)
 
     explained = F.lit((whitening.variances / whitening.total_variance).tolist())
