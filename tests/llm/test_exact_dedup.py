@@ -30,6 +30,7 @@ def expected_rows(rows):
 def test_groups_of_every_size_are_found_even_by_a_saturated_filter(table, filter_words):
     texts = [f"text {n}" for n in range(400) for _ in range(1 + n % 7 * (n % 3 == 0))]
     texts += ["everywhere"] * 700 + ODD_TEXTS * 2 + ["One", "one "]
+    texts += ["long " * 500_000 + ending for ending in ("a", "a", "b")]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, -50))
     found = find_exact_duplicates(table(TEXTS, *rows).repartition(5), filter_words)
