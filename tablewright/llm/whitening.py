@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ PANEL_BLOCKS = 2**16
 # A variance below this share of the largest is rounding error.
 LEAST_VARIANCE_SHARE = 1e-11
 
+_STORED_SCHEMA = "component long, variance double, vector array<double>"
+
 GRID_STEPS = 256
 REPORTED_COMPONENTS = 4
 
@@ -228,6 +231,25 @@ class Whitening:
         unusable = frame.where(~is_usable).withColumn(column, emptied)
         return reduce(DataFrame.union, whitened, unusable)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the whitening in a new folder, so that later vectors can join the same space.
+
+        The table has a row per `component`. Row 0 holds the mean and the total variance.
+        """
+        rows = {
+            "component": range(len(self.variances) + 1),
+            "variance": [self.total_variance, *self.variances],
+            "vector": pa.array([self.mean, *self.components.T], pa.list_(pa.float64())),
+        }
+        spark.createDataFrame(pa.table(rows), _STORED_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a whitening that `save` wrote. Its size follows from the dimensions alone."""
+        rows = spark.read.schema(_STORED_SCHEMA).parquet(path).toArrow().sort_by("component")
+        vectors, variances = np.stack(rows["vector"].to_numpy()), rows["variance"].to_numpy()
+        return cls(vectors[0], vectors[1:].T, variances[1:], float(variances[0]))
+
 
 def fit_whitening(frame: DataFrame, column: str, n_components: int | None = None) -> Whitening:
     """Find the principal components of a column's vectors: all, or those of largest variance.

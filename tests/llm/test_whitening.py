@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import whitening
-from tablewright.llm.whitening import fit_whitening, whitened_components
+from tablewright.llm.whitening import Whitening, fit_whitening, whitened_components
 from tests.llm.corpus import with_clashing_columns
 from tests.tables import write_table
 
@@ -89,3 +89,16 @@ def test_only_components_with_variance_are_returned(spark, tmp_path, vectors, ex
     found = whitened_components(spark, folder).orderBy("vec_id", "component").collect()
     assert [row.explained for row in found] == pytest.approx(explained * len(vectors))
     assert all(row.identity_error < 1e-10 for row in found)
+
+
+@pytest.mark.parametrize("fitted", [[], [[1.0, 2.0]], [[1.0, 2.0], [3.0, 1.0], [0.0, 7.0]]])
+def test_a_stored_whitening_treats_new_vectors_like_the_fitted_one(spark, table, tmp_path, fitted):
+    schema, path = "id long, vector array<double>", str(tmp_path / "whitening")
+    original = fit_whitening(table(schema, *enumerate(fitted)), "vector")
+    original.save(spark, path)
+    stored = Whitening.load(spark, path)
+    np.testing.assert_equal(vars(stored), vars(original))
+
+    later = table(schema, (0, [5.0, -1.0]), (1, None))
+    expected = sorted(original.transform(later, "vector").collect())
+    assert sorted(stored.transform(later, "vector").collect()) == expected
