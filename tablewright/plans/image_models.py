@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.parallelism import spread_over_cores
 from tablewright.operators.training import SEED, shuffle
 from tablewright.plans.image_analysis import MID_GREY, PIXELS, gram_with_sums
 from tablewright.plans.retrieval import DIMENSIONS, batch_losses, gallery_recall, is_usable
-from tablewright.sources.folders import find_paths, output_folder, shared_folder
+from tablewright.sources.folders import find_paths, output_folder, shared_folder, temporary_folder
 from tablewright.sources.schemas import IMAGE_PAIRS
 
 # The penalties that the encoders are tried with, relative to the mean variance of their inputs.
@@ -84,11 +85,11 @@ def _canonical_encoders(mean: np.ndarray, covariance: np.ndarray, ridge: float)
 def _with_encoder_inputs(pairs: DataFrame) -> DataFrame:
     """Add the pixels on the scale of -1 to 1 as `image`, and the caption at length 1 as `text`."""
     squares = F.aggregate("text_vec", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return pairs.withColumn("text_length", F.sqrt(squares)).select(
-        *pairs.columns,
-        F.transform("pixels", lambda pixel: pixel / MID_GREY - 1).alias("image"),
-        F.transform("text_vec", lambda x: x / F.col("text_length")).alias("text"),
-    )
+    # Inside a function of the entries, the length would be summed anew for every one of them.
+    lengths = F.array_repeat(F.sqrt(squares), F.size("text_vec"))
+    text = F.zip_with("text_vec", lengths, lambda x, length: x / length)
+    image = F.transform("pixels", lambda pixel: pixel / MID_GREY - 1)
+    return pairs.select(*pairs.columns, image.alias("image"), text.alias("text"))
 
 
 def embed_pairs(pairs: DataFrame, encoders: Layers) -> DataFrame:
@@ -121,6 +122,7 @@ def dual_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
     train = _with_encoder_inputs(rows.where(F.col("split") == "train"))
     mean, covariance = _moments(train.select(F.concat("image", "text")), PIXELS + DIMENSIONS)
+    rows = spread_over_cores(rows, "pair_id")
 
     # The retrieval measures work per gallery, so each split is handed to them as one.
     as_galleries = [
@@ -134,8 +136,12 @@ def dual_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = No
     for ridge in RIDGES:
         encoders = _canonical_encoders(mean, covariance, ridge)
         embedded = embed_pairs(rows.where(F.col("split") != "test"), encoders)
-        losses = batch_losses(embedded.select(*as_galleries))
-        by_split = dict(losses.groupBy("gallery_id").agg(F.avg("loss")).collect())
+        galleries = embedded.select(*as_galleries)
+        # Cutting batches scans its input several times, and would encode every pair in each scan.
+        with temporary_folder(spark) as folder:
+            galleries.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/pairs")
+            losses = batch_losses(spark.read.schema(galleries.schema).parquet(f"{folder}/pairs"))
+            by_split = dict(losses.groupBy("gallery_id").agg(F.avg("loss")).collect())
         trials.append((ridge, by_split.get("train"), by_split.get("val")))
     report = spark.createDataFrame(trials, "ridge double, train_loss double, val_loss double")
     report.coalesce(1).write.mode("overwrite").json(f"{output_dir}/losses")

@@ -1,7 +1,9 @@
 """The common space of thumbnails and captions, and the thumbnail code, on held-out rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import image_models
 from tests.comparison import read_records, read_report
@@ -52,3 +54,16 @@ def test_a_single_pair_still_gets_finite_results(spark, tmp_path):
     assert image.restored == [1.0] * 48 and np.isfinite(image.latent).all()
     with pytest.raises(FileNotFoundError, match="Train the model first"):
         image_models.load_layers(spark, f"{tmp_path}/model")
+
+
+def test_every_candidate_encodes_a_pair_only_once(spark, small_data, monkeypatch):
+    encoded, apply_layer = spark.sparkContext.accumulator(0), image_models.apply_layer
+
+    @F.arrow_udf("array<double>")
+    def counted(vectors: pa.Array) -> pa.Array:
+        encoded.add(len(vectors))
+        return vectors
+
+    monkeypatch.setattr(image_models, "apply_layer", lambda *a, **k: counted(apply_layer(*a, **k)))
+    splits = image_models.dual_encoder(spark, small_data).toPandas().split
+    assert encoded.value == 2 * (len(image_models.RIDGES) * sum(splits != "test") + len(splits))
