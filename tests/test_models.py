@@ -260,6 +260,27 @@ def test_classifier_comparison(spark, medium_data):
     assert (rows[["cv_mean", "test_auc"]] >= 0.75).all(axis=None)
 
 
+def test_the_compared_forest_grows_once_boosting_has_ended(spark, small_data, monkeypatch):
+    events = []
+
+    def record(name: str) -> None:
+        train = getattr(default_models, name)
+
+        def recorded(*arguments, **options):
+            events.append(f"{name} begins")
+            result = train(*arguments, **options)
+            events.append(f"{name} ends")
+            return result
+
+        monkeypatch.setattr(default_models, name, recorded)
+
+    steps = ["boost", "fit_forest", "held_out_votes"]
+    for name in steps:
+        record(name)
+    default_models.classifier_comparison(spark, small_data, None, Forest(2), Boosting(trees=2))
+    assert events == [f"{name} {event}" for name in steps for event in ("begins", "ends")]
+
+
 def test_each_tuning_stage_starts_from_the_last_winner(spark, medium_data):
     stages = {
         "count": (2, {"trees": [1, 5], "learning_rate": [0.2]}),
